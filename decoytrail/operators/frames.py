@@ -1,0 +1,71 @@
+"""Small helpers for building and running DataFrames."""
+
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import reduce
+from typing import Any
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def stack(*frames: DataFrame) -> DataFrame:
+    """Union by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str | Column], **columns: str) -> DataFrame:
+    """Group by ``keys`` and compute the named SQL aggregates."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in columns.items()))
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A handful of rows as a local relation, whose size the optimizer knows and which needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(_arrow_table(rows, to_arrow_schema(struct)), struct)
+
+
+def unroll(rows: DataFrame, first: str, count: str, name: str) -> DataFrame:
+    """Repeat each row ``count`` times, with ``name`` counting up from ``first``. Both are SQL expressions.
+
+    A long run is cut into stretches that are shuffled apart before they are expanded, so no task or array holds it.
+    """
+    stretches = (
+        rows.where(f"{count} > 0")
+        .selectExpr("*", f"{first} + {count} - 1 AS _last", f"greatest(ceil(sqrt({count})), 256) AS _stride")
+        .selectExpr("*", f"explode(sequence(bigint({first}), _last, _stride)) AS _from")
+    )
+    return stretches.repartition(*stretches.columns).selectExpr(
+        *rows.columns, f"explode(sequence(_from, least(_from + _stride - 1, _last))) AS {name}"
+    )
+
+
+def solve_groups(
+    rows: DataFrame, key: str, solve: Callable[[list[dict[str, Any]]], Iterable[Sequence]], schema: str
+) -> DataFrame:
+    """Call ``solve`` inside a task with the rows of each group, whose size the caller must have checked.
+
+    Rows travel as Arrow batches and not through pandas, which would turn 64-bit ids with nulls into inexact floats.
+    """
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def solve_group(group: pa.Table) -> pa.Table:
+        return _arrow_table(solve(group.to_pylist()), layout)
+
+    return rows.groupBy(key).applyInArrow(solve_group, schema)
+
+
+def _arrow_table(rows: Iterable[Sequence], layout: pa.Schema) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(layout.names, row, strict=True)) for row in rows], layout)
+
+
+def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+    """Run independent pieces of Spark work at the same time, so that each fills the other's idle slots."""
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
+    return [future.result() for future in futures]
