@@ -8,14 +8,14 @@ its nodes belongs to the greedy matching whatever happens elsewhere, so all such
 from collections.abc import Iterator
 from itertools import cycle
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decoytrail.operators.frames import aggregate, solve_groups, stack
+from decoytrail.operators.frames import aggregate, first_rows, solve_groups, stack
 from decoytrail.operators.joins import lookup
-from decoytrail.operators.matching import similar_sets
 from decoytrail.operators.ordering import numbered
-from decoytrail.operators.similarity import SetIndex
+from decoytrail.operators.similarity import Search, SetIndex
+from decoytrail.operators.subsets import with_shared_values
 from decoytrail.settings import task_rows
 from decoytrail.storage.scratch import Staged, stage
 
@@ -56,12 +56,17 @@ def _classes(index: SetIndex, unpaired: DataFrame) -> tuple[DataFrame, DataFrame
     ``(side, id, set_id)`` and the similar classes as ``(obs_set, base_set, score)``.
     """
     nodes = unpaired.selectExpr("IF(obs_id IS NULL, 'base', 'obs') AS side", "nvl(obs_id, base_id) AS id", "set_id")
-    traits = ["side", "size", "shared"]
-    nodes = lookup(nodes, index.sets.selectExpr("set_id", "size(features) AS size", "shared"), ["set_id"])
-    names = aggregate(nodes, traits, set_id="min(set_id)")
-    free = stage(lookup(nodes.drop("set_id"), names, traits).select("side", "id", "set_id"))
-    observed, base = (index.sets.join(free.where(f"side = '{s}'"), "set_id", "left_semi") for s in ("obs", "base"))
-    return free, similar_sets(index, observed, base)
+    traits = ["is_observed", "size", "shared"]
+    sets = stage(
+        with_shared_values(index.sets.where("n_obs != n_base")).selectExpr(
+            "*", "n_obs > n_base AS is_observed", "size(features) AS size"
+        )
+    )
+    named = stage(lookup(sets, aggregate(sets, traits, name="min(set_id)"), traits))
+    free = lookup(nodes, named, ["set_id"]).selectExpr("side", "id", "name AS set_id")
+    classes = named.where("set_id = name").select("set_id", "features", "is_observed")
+    similar = Search(index, classes.where("is_observed"), classes.where("NOT is_observed")).all()
+    return free, similar.selectExpr("set_id AS obs_set", "partner_set AS base_set", "score")
 
 
 def _members(free: DataFrame, side: str) -> DataFrame:
@@ -84,14 +89,9 @@ def _seat_guests(class_pairs: DataFrame, free: DataFrame, host: str, guest: str)
     """
     host_set, guest_set = f"{host}_set", f"{guest}_set"
     offers = class_pairs.selectExpr("*", f"named_struct('loss', -score, 'id', {host}_head) AS offer")
-    choice = F.row_number().over(Window.partitionBy(guest_set).orderBy("offer"))
-    top_two = aggregate(
-        offers.withColumn("choice", choice).where("choice <= 2"),
-        [guest_set],
-        best="min(offer)",
-        second="max(IF(choice = 2, offer, NULL))",
-    )
-    offers = lookup(offers, top_two, [guest_set])
+    top_two = first_rows(offers, [guest_set], ["offer"], 2)
+    choices = aggregate(top_two, [guest_set], best="min(offer)", second="max(IF(place = 2, offer, NULL))")
+    offers = lookup(offers, choices, [guest_set])
     willing = lookup(_members(free, guest), offers.where("offer = best"), [guest_set])
     # Of a class that prefers another host, the head alone is enough to end the run.
     queue = stack(

@@ -8,7 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +24,12 @@ def aggregate(rows: DataFrame, keys: Sequence[str | Column], **columns: str) ->
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in columns.items()))
 
 
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], limit: int) -> DataFrame:
+    """The first few rows of each group, with their ``place`` from 1. Spark trims groups before the shuffle too."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(f"place <= {limit}")
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows as a local relation, whose size the optimizer knows and which needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -1,14 +1,14 @@
 """Link observed nodes to the base nodes they resemble. See ``similarity`` for how the search works."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decoytrail.functions.features import jaccard
 from decoytrail.operators.components import connected_labels
-from decoytrail.operators.frames import aggregate, stack
+from decoytrail.operators.frames import aggregate, first_rows, stack
 from decoytrail.operators.joins import fan_out_join, lookup
-from decoytrail.operators.similarity import KEY, SetIndex, meet, value_sets
-from decoytrail.settings import THRESHOLD
+from decoytrail.operators.similarity import Search, SetIndex, value_sets
+from decoytrail.settings import THRESHOLD, crowd_size
 from decoytrail.storage.scratch import stage
 
 
@@ -29,116 +29,53 @@ def best_matches(index: SetIndex) -> DataFrame:
     The lowest base id wins a tie. Nothing beats an equal set, so only sets that the base lacks are searched for.
     """
     on = [*index.by, "features"]
-    in_base = index.sets.where("first_base IS NOT NULL")
-    filed = aggregate(index.entries(in_base), KEY, base_id="min(first_base)")
-    offers = meet(index.probes(index.sets.where("first_base IS NULL")).select(*KEY, "set_id", "score"), filed)
-    per_score = aggregate(offers, ["set_id", "score"], base_id="min(base_id)")
-    nearest = aggregate(per_score, ["set_id"], base_id="max_by(base_id, score)", score="max(score)")
-    best = (
-        index.sets.where("first_obs IS NOT NULL")
-        .join(nearest, "set_id", "left")
-        .selectExpr(*on, "coalesce(first_base, base_id) AS base_id", "IF(first_base IS NULL, score, 1D) AS score")
-        .where("base_id IS NOT NULL")
+    in_base = index.sets.where("n_base > 0")
+    offers = Search(index, index.sets.where("n_base = 0"), in_base).leading("first_base")
+    nearest = aggregate(offers, on, best="min(struct(-score AS loss, first_base))")
+    best = stack(
+        in_base.where("n_obs > 0").selectExpr(*on, "first_base AS base_id", "1D AS score"),
+        nearest.selectExpr(*on, "best.first_base AS base_id", "-best.loss AS score"),
     )
     return lookup(index.observed, best, on).select(*index.by, "obs_id", "base_id", "score")
 
 
-def similar_sets(index: SetIndex, observed_sets: DataFrame, base_sets: DataFrame) -> DataFrame:
-    """All similar pairs between two selections of ``index.sets``: ``(obs_set, base_set, score)``."""
-    probes = index.probes(observed_sets).selectExpr(*KEY, "set_id AS obs_set", "score")
-    entries = index.entries(base_sets).selectExpr(*KEY, "set_id AS base_set")
-    different = fan_out_join(probes, entries.hint("merge"), KEY).where("obs_set != base_set")
-    equal = observed_sets.join(base_sets, "set_id", "left_semi")
-    return stack(
-        aggregate(different, ["obs_set", "base_set"], score="max(score)"),
-        equal.selectExpr("set_id AS obs_set", "set_id AS base_set", "1D AS score"),
-    )
-
-
 def similar_pairs(index: SetIndex) -> DataFrame:
     """Every pair of an observed and a base node above the threshold: ``(obs_id, base_id, score)``."""
-    sets = index.sets
-    set_pairs = stage(similar_sets(index, sets.where("first_obs IS NOT NULL"), sets.where("first_base IS NOT NULL")))
-    observed = index.with_set_id(index.observed).withColumnRenamed("set_id", "obs_set")
-    base = index.with_set_id(index.base).selectExpr("set_id AS base_set", "base_id")
-    pairs = fan_out_join(fan_out_join(set_pairs, observed, ["obs_set"]), base, ["base_set"])
+    pairs = Search(index, index.sets.where("n_obs > 0"), index.sets.where("n_base > 0")).all()
+    observed = index.with_set_id(index.observed)
+    base = index.with_set_id(index.base).selectExpr("set_id AS partner_set", "base_id")
+    has_few_copies = index.most_copies <= crowd_size(pairs.sparkSession)
+    for nodes, on in ((observed, ["set_id"]), (base, ["partner_set"])):
+        pairs = lookup(pairs, nodes, on) if has_few_copies else fan_out_join(stage(pairs), nodes, on)
     return pairs.select(*index.by, "obs_id", "base_id", "score")
 
 
-def partner_counts(index: SetIndex, asking: DataFrame, weights: DataFrame) -> DataFrame:
-    """Count the partners of the sets in ``asking`` by score, without listing them.
-
-    ``weights`` has ``features`` and one or more count columns that say how many nodes of some kind have that set.
-    The result has ``set_id``, ``score`` and the sum of each count column over the partners with exactly that score.
-
-    A partner that shares ``j`` values is met under ``C(j, k)`` keys of ``k`` values. Inclusion and exclusion turns
-    the totals per ``k`` back into the number of partners per ``j``.
-    """
-    counts = [name for name in weights.columns if name != "features"]
-    filed = aggregate(
-        index.entries(index.sets.join(weights, "features")), KEY, **{f"all_{name}": f"sum({name})" for name in counts}
-    )
-    asking = asking.join(weights, "features", "left").fillna(0, counts)
-    # A set also meets itself, but only by its shared values. It is taken out here and added with score 1 below.
-    meetings = aggregate(
-        meet(index.probes(asking), filed),
-        ["set_id", "size", "partner_size", "overlap"],
-        **{name: f"sum(all_{name} - IF(partner_size = size, {name}, 0))" for name in counts},
-    )
-    factor = """IF((overlap - exact) % 2 = 0, 1, -1)
-                * (factorial(overlap) DIV (factorial(exact) * factorial(overlap - exact)))"""
-    different = (
-        meetings.selectExpr("*", "explode(sequence(1, overlap)) AS exact")
-        .selectExpr(
-            "set_id",
-            "exact / (size + partner_size - exact) AS score",
-            *(f"{factor} * {name} AS {name}" for name in counts),
-        )
-        .where(f"score > {index.threshold}D")
-    )
-    equal = asking.selectExpr("set_id", "1D AS score", *counts)
-    totals = aggregate(stack(different, equal), ["set_id", "score"], **{name: f"sum({name})" for name in counts})
-    return totals.where(" OR ".join(f"{name} > 0" for name in counts))
-
-
 def top_candidates(index: SetIndex, limit: int = 3) -> DataFrame:
     """The best few base nodes per observed node: ``(obs_id, place, base_id, score, n_candidates, n_tied)``.
 
-    The two counts include the candidates beyond ``limit``. Only the lowest ids under each key can reach a top place,
-    since all nodes under a key have at least the key's score.
+    The two counts include the candidates beyond ``limit``. The best nodes are among the first nodes of the best sets.
     """
-    leaders = _first_rows(index.base, ["features"], ["base_id"], limit).drop("place").join(index.sets, "features")
-    filed = _first_rows(index.entries(leaders).select(*KEY, "base_id"), list(KEY), ["base_id"], limit)
-    asking = index.sets.where("first_obs IS NOT NULL")
-    offers = stack(
-        meet(index.probes(asking), filed).select("set_id", "base_id", "score"),
-        leaders.selectExpr("set_id", "base_id", "1D AS score"),
-    )
-    scored = aggregate(offers, ["set_id", "base_id"], score="max(score)")
-    top = _first_rows(scored, ["set_id"], [F.desc("score"), "base_id"], limit)
-    counts = partner_counts(index, asking, aggregate(index.base, ["features"], n_tied="count(*)")).selectExpr(
-        "*", "sum(n_tied) OVER (PARTITION BY set_id) AS n_candidates"
+    search = Search(index, index.sets.where("n_obs > 0"), index.sets.where("n_base > 0"))
+    partners = aggregate(search.leading("first_base", limit), ["set_id", "partner_set"], score="max(score)")
+    leaders = first_rows(index.with_set_id(index.base), ["set_id"], ["base_id"], limit)
+    offers = lookup(partners, leaders.selectExpr("set_id AS partner_set", "base_id"), ["partner_set"])
+    top = first_rows(offers, ["set_id"], [F.desc("score"), "base_id"], limit)
+    counts = search.totals("n_base").selectExpr(
+        "set_id", "score", "sum(n_base) OVER (PARTITION BY set_id) AS n_candidates", "n_base AS n_tied"
     )
     return lookup(index.with_set_id(index.observed), top.join(counts, ["set_id", "score"]), ["set_id"]).select(
         "obs_id", "place", "base_id", "score", "n_candidates", "n_tied"
     )
 
 
-def _first_rows(rows: DataFrame, keys: list[str], order: list[str | Column], limit: int) -> DataFrame:
-    """The first rows of each group with their ``place``. Spark trims each group before the shuffle too."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(f"place <= {limit}")
-
-
 def lookalike_labels(nodes: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Give nodes the same ``label`` exactly if a chain of similar nodes joins them: ``(id, label)``.
 
-    Each set is linked only to the first set under each key it probes. Since similarity is mutual, that connects the
-    same sets as linking it to all of them.
+    In a crowd, a set is linked only to the first partner under each key. Since similarity is mutual, that connects
+    the same sets as linking it to all of them.
     """
     index = SetIndex(nodes.limit(0), nodes, threshold)
-    filed = aggregate(index.entries(index.sets), KEY, dst="min(set_id)")
-    links = meet(index.probes(index.sets), filed).selectExpr("set_id AS src", "dst")
+    links = Search(index, index.sets, index.sets).leading("partner_set").selectExpr("set_id AS src", "partner_set AS dst")
     labels = connected_labels(links).withColumnRenamed("id", "set_id")
     return lookup(index.with_set_id(index.base), labels, ["set_id"], "left").selectExpr(
         "base_id AS id", "coalesce(label, set_id) AS label"

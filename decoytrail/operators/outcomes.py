@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from decoytrail.functions.features import attributes
 from decoytrail.operators.frames import aggregate, literal_rows
 from decoytrail.operators.joins import lookup, with_flag
-from decoytrail.operators.matching import best_matches, partner_counts
-from decoytrail.operators.similarity import SetIndex
+from decoytrail.operators.matching import best_matches
+from decoytrail.operators.similarity import Search, SetIndex, value_sets
+from decoytrail.storage.scratch import stage
 
 
 def valuable_ids(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -96,13 +97,16 @@ def outcomes_by_truth(classified: DataFrame, observed: DataFrame, base: DataFram
 
 def cover_of_valuable_nodes(index: SetIndex, base: DataFrame, node_changes: DataFrame) -> DataFrame:
     """For each valuable base node, count its look-alikes, the decoys among them and the matches that expose it."""
-    observed = with_flag(index.observed, listed(node_changes, "added", "obs_id"), "is_added")
-    weights = aggregate(observed, ["features"], n_lookalikes="count(*)", n_decoys="count_if(is_added)")
-    valuable = index.with_set_id(index.base.join(valuable_ids(base).withColumnRenamed("id", "base_id"), "base_id"))
+    decoys = index.observed.join(listed(node_changes, "added", "obs_id").distinct(), "obs_id")
+    observed_sets = index.sets.where("n_obs > 0").join(
+        aggregate(decoys, ["features"], n_decoys="count(*)"), "features", "left"
+    )
+    valuable = stage(index.with_set_id(value_sets(base.where("valuable_data"))).withColumnRenamed("id", "base_id"))
+    search = Search(index, index.sets.join(valuable.select("set_id").distinct(), "set_id"), observed_sets.fillna(0))
     cover = aggregate(
-        partner_counts(index, index.sets.join(valuable, "set_id", "left_semi"), weights),
+        search.totals("n_obs", "n_decoys"),
         ["set_id"],
-        n_lookalikes="sum(n_lookalikes)",
+        n_lookalikes="sum(n_obs)",
         n_decoys="sum(n_decoys)",
         best_decoy_score="max(IF(n_decoys > 0, score, NULL))",
     )

@@ -1,32 +1,28 @@
-"""Exact Jaccard search over small sets, without candidate pairs.
+"""Exact Jaccard search over the value sets of nodes, in work that is linear in the nodes and the results.
 
-Sets of sizes ``a`` and ``b`` that share ``k`` values score at least ``k / (a + b - k)``. A node's set has at most nine
-values, so its large subsets can be listed. A set is filed under the keys *(subset, own size)*, and a set that
-looks for partners probes exactly those keys that prove a score above the threshold. Hence:
+Equal sets are merged first. Similar sets are then found by a prefix filter (Wang, Li and Feng, 2012): if a set may
+lack at most ``m`` of its values in a partner, the two largest values they share are among its ``m + 2`` largest. So
+pairs of those values serve as join keys, and what meets under a key is scored. Any fixed order of the values would
+be correct. Largest first needs no statistics and leaves out 0 and 1, which nearly every set holds.
 
-* Whatever meets under a key is a true result. Values that occur in nearly every set cost nothing extra, whereas an
-  index on single values or prefixes turns quadratic as the data outgrows its value ranges.
-* The filed sets can be aggregated per key before the join. The best partner, the top few partners and the number
-  of partners are found in linear work, even if a third of all nodes resemble each other.
-
-Two reductions come first. Equal sets are merged. A value that only one distinct set holds cannot be shared, so it is
-left out of that set's subsets.
-
-A key is a 128-bit hash of the subset and size, wide enough to rule out collisions at any realistic number of rows.
+A key that many sets hold on both sides would pair them all. Such *crowded* sets are instead searched by their
+subsets, which costs more per set but never forms a pair in vain; see ``subsets``.
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from decoytrail.functions.features import value_set
 from decoytrail.operators.frames import aggregate, stack
 from decoytrail.operators.joins import lookup
-from decoytrail.settings import THRESHOLD
-from decoytrail.storage.scratch import Staged
+from decoytrail.operators.subsets import SubsetSearch, with_shared_values
+from decoytrail.settings import THRESHOLD, crowd_size, task_rows
+from decoytrail.storage.scratch import Staged, stage
 
-KEY = ("key_high", "key_low")
+# Keys from beyond a set's five largest values are "deep". They are rarely needed and the least selective.
+SHALLOW_PLACES = 5
 
 
 def value_sets(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -34,103 +30,159 @@ def value_sets(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return nodes.select(*by, "id", value_set().alias("features"))
 
 
-def meet(probes: DataFrame, filed: DataFrame) -> DataFrame:
-    """Join probes to what is filed under their keys, reduced to a few rows per key.
-
-    Spark estimates both sides by their size before the subsets were listed, so the hint keeps it from broadcasting.
-    """
-    return lookup(probes, filed.hint("merge"), KEY)
-
-
 class SetIndex:
-    """The distinct value sets of two snapshots, and the keys under which similar ones meet.
+    """The distinct value sets of two snapshots.
 
     Args:
         observed: Nodes of the later snapshot.
         base: Nodes of the known snapshot.
         threshold: Partners score strictly above it.
-        by: Columns that name separate networks. Sets of different networks never meet.
+        by: Columns that name separate networks. Sets of different networks are never partners.
+        deep: Whether to use deep keys. Without them a set has at most ten keys at any threshold, and a pair can be
+            missed only if one set has more than three values that the other lacks.
 
     Attributes:
         observed: ``(obs_id, features)`` for every observed node.
         base: ``(base_id, features)`` for every base node.
-        sets: One row per distinct set: ``set_id``, ``features``, the values that some other set holds too as
-            ``shared``, and the lowest ids that have it as ``first_obs`` and ``first_base``, null if there is none.
+        sets: One row per distinct set: ``set_id``, ``features``, how many nodes have it as ``n_obs`` and ``n_base``,
+            and the lowest such base id as ``first_base``.
+        most_copies: The largest number of nodes in one snapshot that have the same set.
     """
 
     def __init__(
-        self, observed: DataFrame, base: DataFrame, threshold: float = THRESHOLD, by: Sequence[str] = ()
+        self,
+        observed: DataFrame,
+        base: DataFrame,
+        threshold: float = THRESHOLD,
+        by: Sequence[str] = (),
+        deep: bool = True,
     ) -> None:
         if not 0 <= threshold < 1:
             raise ValueError(f"threshold must be at least 0 and below 1, got {threshold}")
         self.threshold = threshold
         self.by = by
+        self._deep = deep
         self.observed = value_sets(observed, by).withColumnRenamed("id", "obs_id")
         self.base = value_sets(base, by).withColumnRenamed("id", "base_id")
-
-        nodes = stack(self.observed, self.base)
-        set_hash = F.xxhash64(*by, "features")
-        values = nodes.withColumn("set_hash", set_hash).selectExpr(*by, "set_hash", "explode_outer(features) AS value")
-        holders = aggregate(values, [*by, "value"], set_hash="min(set_hash)", last_hash="max(set_hash)")
-        unshared = aggregate(holders.where("set_hash = last_hash"), ["set_hash"], unshared="collect_list(value)")
+        sets = aggregate(
+            stack(self.observed, self.base),
+            [*by, "features"],
+            n_obs="count(obs_id)",
+            n_base="count(base_id)",
+            first_base="min(base_id)",
+        )
         staged = Staged(
-            aggregate(nodes, [*by, "features"], first_obs="min(obs_id)", first_base="min(base_id)")
-            .withColumn("set_hash", set_hash)
-            .join(unshared, "set_hash", "left")
-            .selectExpr(
-                *by,
-                "monotonically_increasing_id() AS set_id",
-                "features",
-                "nvl(array_except(features, unshared), features) AS shared",
-                "first_obs",
-                "first_base",
-            ),
+            sets.selectExpr("*", "monotonically_increasing_id() AS set_id"),
             smallest="coalesce(min(size(features)), 1)",
             largest="coalesce(max(size(features)), 1)",
+            most_copies="coalesce(max(greatest(n_obs, n_base)), 0)",
         )
         self.sets = staged.rows
-        self._smallest, self._largest = staged["smallest"], staged["largest"]
+        self.sizes = range(staged["smallest"], staged["largest"] + 1)
+        self.most_copies: int = staged["most_copies"]
 
     def with_set_id(self, nodes: DataFrame) -> DataFrame:
         """Replace the ``features`` of ``nodes`` by their ``set_id``."""
         on = [*self.by, "features"]
         return lookup(nodes, self.sets.select(*on, "set_id"), on).drop("features")
 
-    def entries(self, sets: DataFrame) -> DataFrame:
-        """Repeat each given row of ``sets`` for every ``KEY`` under which it can be found."""
-        return self._with_key(self._subsets(sets), "size")
+    def keyed(self, sets: DataFrame, side: int) -> DataFrame:
+        """Repeat each of the ``sets`` for every ``key`` that it has on ``side`` 1 or -1 of a search."""
+        cases = []
+        for size in self.sizes:
+            keys = (f"named_struct('lane', {lane}, 'i', {i}, 'j', {j})" for lane, i, j in self._key_places(size, side))
+            cases.append(f"WHEN {size} THEN array({', '.join(keys)})")
+        content = ", ".join([*self.by, "lane", "element_at(features, -i)", "element_at(features, -j)"])
+        return sets.selectExpr("*", f"inline(CASE size(features) {' '.join(cases)} END)").selectExpr(
+            *sets.columns, f"xxhash64({content}) AS key"
+        )
 
-    def probes(self, sets: DataFrame) -> DataFrame:
-        """Repeat each given row of ``sets`` for every ``KEY`` that a partner may be filed under.
+    def _key_places(self, size: int, side: int) -> list[tuple[int, int, int]]:
+        """The keys of a set of ``size`` as ``(lane, i, j)``: its ``i``-th and ``j``-th largest values.
 
-        A partner under that key has ``partner_size`` values, shares at least ``overlap`` of them and scores at least
-        ``score``. The highest such score of a pair is its true score, unless the two sets are equal.
+        Keys meet only within a lane. Shallow keys use lane 0. Each side has a lane for its deep keys, which the other
+        side enters only with sets of a size that calls for them.
         """
-        sizes = f"sequence(greatest(overlap, {self._smallest}), {self._largest})"
-        probes = (
-            self._subsets(sets)
-            .selectExpr("*", f"explode({sizes}) AS partner_size")
-            .selectExpr("*", "overlap / (size + partner_size - overlap) AS score")
-            .where(f"score > {self.threshold}D")
-        )
-        return self._with_key(probes, "partner_size")
+        # Where a single shared value can be enough for different sets, keys are single values.
+        width = 1 if 1 / max(self.sizes[0], 2) > self.threshold else 2
+        depth = max(self._may_lack(size, other) for other in self.sizes) + width
+        places = [(chosen[0], chosen[-1]) for chosen in combinations(range(1, min(depth, size) + 1), min(width, size))]
+        keys = [(0, i, j) for i, j in places if j <= SHALLOW_PLACES]
+        if self._deep:
+            keys += [(side, i, j) for i, j in places if j > SHALLOW_PLACES]
+            if any(self._may_lack(other, size) + width > SHALLOW_PLACES for other in self.sizes):
+                keys += [(-side, i, j) for i, j in places]
+        return keys
+
+    def _may_lack(self, size: int, partner_size: int) -> int:
+        """The most values of a set that a partner of the given size can be without."""
+        overlaps = range(1, min(size, partner_size) + 1)
+        return size - min((k for k in overlaps if k / (size + partner_size - k) > self.threshold), default=size)
+
+
+class Search:
+    """The partners that some sets of an index have among others. A set that is in both selections is its own partner.
 
-    def _subsets(self, sets: DataFrame) -> DataFrame:
-        """One row per subset of the shared values that is large enough for some partner, as a bit mask."""
-
-        def large_enough(overlap: str) -> str:
-            return f"{overlap} / (size + greatest({self._smallest} - {overlap}, 0)) > {self.threshold}D"
+    Args:
+        index: Where the sets come from.
+        asking: Rows of ``index.sets``.
+        partners: Rows of ``index.sets``, to which further columns may be added.
+    """
 
-        return (
-            sets.selectExpr("*", "size(features) AS size")
-            .where(large_enough("size(shared)"))
-            .selectExpr("*", "explode(sequence(1, shiftleft(1, size(shared)) - 1)) AS mask")
-            .selectExpr("*", "bit_count(mask) AS overlap")
-            .where(large_enough("overlap"))
+    def __init__(self, index: SetIndex, asking: DataFrame, partners: DataFrame) -> None:
+        spark = asking.sparkSession
+        self._own = [*index.by, "set_id", "features"]
+        self._crowd = None
+        asking = asking.select(*self._own)
+        probes, entries = index.keyed(asking, 1), index.keyed(partners, -1)
+        load = probes.groupBy("key").count()
+        n_probes, busiest = load.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+
+        # Under any other key, one side is small, so the candidates are at most crowd_size times the keys.
+        is_large, is_listed = f"count > {crowd_size(spark)}", "true"
+        if busiest > crowd_size(spark):
+            crowded = Staged(load.where(is_large).join(entries.groupBy("key").count().where(is_large), "key", "semi"))
+            if crowded.count:
+                members = lookup(stack(probes, entries), crowded.rows, ["key"], "left_semi").select(*self._own)
+                shared = stage(with_shared_values(members.distinct(), index.by).select("set_id", "shared"))
+                self._crowd = SubsetSearch(
+                    asking.join(shared, "set_id"), partners.join(shared, "set_id"), index.threshold, index.sizes, index.by
+                )
+                probes = index.keyed(asking.join(shared.selectExpr("set_id", "1 AS in_crowd"), "set_id", "left"), 1)
+                probes = lookup(probes, crowded.rows, ["key"], "left_anti")
+                entries = index.keyed(partners.join(shared.selectExpr("set_id", "1 AS partner_in_crowd"), "set_id", "left"), -1)
+                is_listed = "in_crowd IS NULL OR partner_in_crowd IS NULL"
+
+        # Spark would size the probes as they were before their keys were listed, so the join is chosen here.
+        probes = probes.hint("broadcast" if n_probes <= 2 * task_rows(spark) else "merge")
+        entries = entries.withColumnsRenamed({"set_id": "partner_set", "features": "partner_features"})
+        overlap = "IF(set_id = partner_set, size(features), size(array_intersect(features, partner_features)))"
+        self._listed = (
+            lookup(entries, probes, ["key", *index.by])
+            .selectExpr("*", f"{overlap} AS overlap")
+            .selectExpr("*", "overlap / (size(features) + size(partner_features) - overlap) AS score")
+            .where(f"({is_listed}) AND score > {index.threshold}D")
         )
 
-    def _with_key(self, subsets: DataFrame, size: str) -> DataFrame:
-        # The hash skips nulls, so it depends on the chosen values and not on their places in the set.
-        chosen = [f"IF(bit_get(mask, {place}) = 1, get(shared, {place}), NULL)" for place in range(self._largest)]
-        content = ", ".join([*self.by, size, *chosen])
-        return subsets.selectExpr("*", *(f"xxhash64('{half}', {content}) AS {half}" for half in KEY))
+    def all(self) -> DataFrame:
+        """Every ``(set_id, partner_set, score)``."""
+        pairs = self._listed.select("set_id", "partner_set", "score").distinct()
+        return stack(pairs, self._crowd.all()) if self._crowd else pairs
+
+    def leading(self, order: str, limit: int = 1) -> DataFrame:
+        """Enough partners to settle each asking set's first ``limit`` by falling score and then rising ``order``.
+
+        ``order`` is a column of the partners that differs between them. The result has that column, ``partner_set``,
+        ``score`` and the asking set's ``set_id`` and ``features``. A pair may repeat, also with too low a score, but
+        the first ``limit`` partners do occur with their true score.
+        """
+        offers = self._listed.select(*self._own, *dict.fromkeys(["partner_set", order]), "score")
+        return stack(offers, self._crowd.leading(order, limit).select(*offers.columns)) if self._crowd else offers
+
+    def totals(self, *counts: str) -> DataFrame:
+        """``(set_id, score)`` with the sums of the partners' columns ``counts`` over all partners of that score."""
+        terms = self._listed.select("set_id", "partner_set", "score", *counts).distinct()
+        if self._crowd:
+            terms = stack(terms, self._crowd.terms(counts))
+        totals = aggregate(terms, ["set_id", "score"], **{name: f"sum({name})" for name in counts})
+        return totals.where(" OR ".join(f"{name} > 0" for name in counts))

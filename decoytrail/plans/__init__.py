@@ -1,5 +1,5 @@
 """Named queries. Each takes a session and a folder of input tables and returns a DataFrame.
 
 Queries that also write something accept an ``output`` folder and use a scratch folder without one. The ``*_sql``
-modules state the same results in plain DuckDB SQL, by brute force, for the tests to compare with.
+modules state the same results in plain DuckDB SQL, for the tests to compare with.
 """

@@ -8,7 +8,7 @@ from decoytrail.jobs.audit import classified_matches, index_nodes
 from decoytrail.operators import alignment, matching, outcomes, topology
 from decoytrail.operators.components import describe_groups
 from decoytrail.operators.frames import stack
-from decoytrail.operators.similarity import value_sets
+from decoytrail.operators.similarity import SetIndex, value_sets
 from decoytrail.sources.tables import Tables
 from decoytrail.storage.scratch import stage
 
@@ -41,8 +41,13 @@ def similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find nearly all pairs above the threshold, with exact scores, from fewer keys per node than the exact join."""
-    return matching.similar_pairs(index_nodes(Tables(spark, data_dir)))
+    """Find nearly all pairs above the threshold, with exact scores, leaving out the least selective join keys.
+
+    Those keys are the first to get crowded as the data grows. Without them, the only pairs that can be missed join a
+    set of nine values to one that holds five of them.
+    """
+    tables = Tables(spark, data_dir)
+    return matching.similar_pairs(SetIndex(tables["observed_nodes"], tables["base_nodes"], deep=False))
 
 
 def best_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ REPORT_NAME = "attacks.txt"
 
 TASK_ROWS_KEY = "spark.decoytrail.taskRows"
 HUB_LINKS_KEY = "spark.decoytrail.hubLinks"
+CROWD_SIZE_KEY = "spark.decoytrail.crowdSize"
 
 
 @dataclass(frozen=True)
@@ -56,3 +57,8 @@ def task_rows(spark: SparkSession) -> int:
 def hub_links(spark: SparkSession) -> int:
     """Most outgoing links that are packed into one row. A node with more is a hub and is sampled by joins."""
     return int(spark.conf.get(HUB_LINKS_KEY, "2000"))
+
+
+def crowd_size(spark: SparkSession) -> int:
+    """Most sets under one similarity key that are compared one by one with each set of the other side."""
+    return int(spark.conf.get(CROWD_SIZE_KEY, "100"))
