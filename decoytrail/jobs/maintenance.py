@@ -6,14 +6,15 @@ Each merge is one commit of just the rows that differ, so repeating a merge chan
 from pyspark.sql import DataFrame, SparkSession
 
 from decoytrail import schemas
+from decoytrail.functions.features import value_set
 from decoytrail.operators.frames import aggregate
 from decoytrail.operators.graph import links
 from decoytrail.operators.history import newer_scans
 from decoytrail.operators.matching import best_matches, match_changes
-from decoytrail.operators.similarity import SetIndex
+from decoytrail.operators.similarity import SetIndex, value_sets
 from decoytrail.settings import THRESHOLD
 from decoytrail.sources.node_lines import malformed_lines, parse_lines
-from decoytrail.storage.scratch import Staged, stage
+from decoytrail.storage.scratch import Staged
 from decoytrail.storage.tables import StoredTable
 
 QUARANTINED_LINES = f"{schemas.NODE_LINES}, reason STRING"
@@ -54,39 +55,46 @@ class NodeStore:
         """Store a snapshot's nodes."""
         self.table.replace(nodes.selectExpr("*", "bigint(NULL) AS line_id", "timestamp(NULL) AS scanned_at"))
 
-    def apply(self, lines: DataFrame) -> DataFrame:
-        """Merge in rescan lines, which may come in any order. Returns the nodes that are new or have changed."""
+    def apply(self, lines: DataFrame) -> None:
+        """Merge in rescan lines, which may come in any order and any batches."""
         rejected = Staged(malformed_lines(lines).join(self.quarantine.read(), "line_id", "left_anti"))
         if rejected.count:
             self.quarantine.merge(rejected.rows)
-        before = self.table.read()
-        winners = Staged(newer_scans(parse_lines(lines), before))
+        winners = Staged(newer_scans(parse_lines(lines), self.table.read()))
         if winners.count:
             self.table.merge(winners.rows)
-        return winners.rows.join(before, list(schemas.NODE_COLUMNS), "left_anti")
 
 
 class MatchStore:
-    """The best match of each observed node against one base snapshot."""
+    """The best match of each observed node against one base snapshot.
+
+    A second table remembers the value set with which each node was last matched. It is written after the matches, so
+    a refresh that stops half way is completed by the next.
+    """
 
     def __init__(self, base_nodes: DataFrame, folder: str, threshold: float = THRESHOLD) -> None:
-        columns = "obs_id BIGINT, base_id BIGINT, score DOUBLE"
-        self.table = StoredTable(base_nodes.sparkSession, f"{folder}/matches", columns, ["obs_id"])
+        spark = base_nodes.sparkSession
+        self.table = StoredTable(spark, f"{folder}/matches", "obs_id BIGINT, base_id BIGINT, score DOUBLE", ["obs_id"])
+        self._matched_as = StoredTable(spark, f"{folder}/matched_sets", "id BIGINT, features ARRAY<BIGINT>", ["id"])
         self._base_nodes = base_nodes
         self._threshold = threshold
 
     def start_from(self, nodes: DataFrame) -> None:
         """Match all nodes and store the result."""
         self.table.replace(self._match(nodes))
-
-    def refresh(self, changed_nodes: DataFrame) -> DataFrame:
-        """Match only the given nodes again, merge the result, and return how their matches differ."""
-        changed_nodes = stage(changed_nodes)
-        old = self.table.read().join(changed_nodes.selectExpr("id AS obs_id"), "obs_id", "left_semi")
-        differences = Staged(match_changes(old, self._match(changed_nodes)))
+        self._matched_as.replace(value_sets(nodes))
+
+    def refresh(self, nodes: DataFrame) -> DataFrame:
+        """Match again those of ``nodes`` that are new or whose values changed, and return the matches that differ."""
+        with_sets = nodes.withColumn("features", value_set())
+        changed = Staged(with_sets.join(self._matched_as.read(), ["id", "features"], "left_anti"))
+        old = self.table.read().join(changed.rows.selectExpr("id AS obs_id"), "obs_id", "left_semi")
+        differences = Staged(match_changes(old, self._match(changed.rows)))
         if differences.count:
             new = differences.rows.selectExpr("obs_id", "new_base_id AS base_id", "new_score AS score")
             self.table.merge(new.where("base_id IS NOT NULL"), new.where("base_id IS NULL"))
+        if changed.count:
+            self._matched_as.merge(changed.rows)
         return differences.rows
 
     def _match(self, nodes: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decoytrail import schemas
 from decoytrail.operators.coverage import WalkResults
 from decoytrail.operators.frames import aggregate, side_by_side, stack
 from decoytrail.operators.joins import lookup
@@ -14,11 +13,12 @@ from decoytrail.operators.matching import best_matches
 from decoytrail.operators.outcomes import by_node, classify, valuable_ids
 from decoytrail.operators.report import report_lines, report_pieces
 from decoytrail.operators.similarity import SetIndex
-from decoytrail.operators.site_walks import SITE, walk_sites
+from decoytrail.operators.site_walks import walk_sites
 from decoytrail.operators.walks import steps_of
+from decoytrail.schemas import SITE
 from decoytrail.settings import DEFAULTS, THRESHOLD, AuditSettings
 from decoytrail.sources import snapshots
-from decoytrail.sources.manifests import node_changes, read_manifest_files
+from decoytrail.sources.manifests import node_changes, read_manifests
 from decoytrail.storage.scratch import Staged, stage
 from decoytrail.storage.tables import StoredTable, write_table
 from decoytrail.storage.text_files import write_text_files
@@ -114,13 +114,6 @@ class Sites:
         return WalkResults.of(steps_of(walks, SITE), by_node(outcomes.where("outcome IS NOT NULL"), SITE), self.ids)
 
 
-def read_manifests(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read a table of manifests or, if ``file_format`` is ``text``, a folder of manifest files."""
-    if file_format == "text":
-        return read_manifest_files(spark, path)
-    return spark.read.schema(schemas.MANIFESTS).format(file_format).load(path)
-
-
 def audit_sites(
     spark: SparkSession,
     snapshot_path: str,

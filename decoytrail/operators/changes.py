@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from decoytrail.functions.features import attributes, differing_attributes
 from decoytrail.operators.frames import aggregate, stack
 from decoytrail.operators.graph import edge_ends
-from decoytrail.operators.joins import with_flag
+from decoytrail.operators.joins import lookup
 from decoytrail.schemas import CHANGES, EDGE_PAYLOAD
 
 
@@ -26,60 +26,61 @@ def node_diff(observed: DataFrame, base: DataFrame, by: Sequence[str] = ()) -> D
     )
 
 
-def _against_log(observed: DataFrame, base: DataFrame, node_changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each ``(node_id, change)`` that is true or logged, with ``is_true`` and its ``n_entries`` in the log."""
-    key = [*by, "node_id", "change"]
-    claims = stack(
-        node_diff(observed, base, by).selectExpr(*key, "true AS is_true"),
-        node_changes.selectExpr(*key, "false AS is_true"),
+def link_diff(observed: DataFrame, base: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(src, dst, change, n_base, n_observed)`` for every link whose edges differ as multisets.
+
+    Equal edges are counted on each side first, so a link's edges are never gathered into a list.
+    """
+    link = [*by, "src", "dst"]
+    edges = stack(observed.selectExpr("*", "true AS is_observed"), base.selectExpr("*", "false AS is_observed"))
+    per_edge = aggregate(
+        edges, [*link, *EDGE_PAYLOAD], n_base="count_if(NOT is_observed)", n_observed="count_if(is_observed)"
+    )
+    per_link = aggregate(
+        per_edge, link, differs="bool_or(n_base != n_observed)", n_base="sum(n_base)", n_observed="sum(n_observed)"
     )
+    change = "CASE WHEN n_base = 0 THEN 'added' WHEN n_observed = 0 THEN 'removed' ELSE 'modified' END"
+    return per_link.where("differs").selectExpr(*link, f"{change} AS change", "n_base", "n_observed")
+
+
+def net_link_changes(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Restate each entry of an edge log as what the log says about its link overall.
+
+    A modified edge is often logged as removed and added as well, so a link listed in several ways counts as modified.
+    """
+    link = [*by, "src", "dst"]
+    entries = log.where(F.col("change").isin(*CHANGES))
+    overall = aggregate(entries, link, change="IF(min(change) = max(change), min(change), 'modified')")
+    return lookup(entries.select(*link), overall, link)
+
+
+def _against_log(true_changes: DataFrame, log: DataFrame, subject: Sequence[str]) -> DataFrame:
+    """Each change that is true or logged, with ``is_true`` and its ``n_entries`` in the log."""
+    key = [*subject, "change"]
+    claims = stack(true_changes.selectExpr(*key, "true AS is_true"), log.selectExpr(*key, "false AS is_true"))
     return aggregate(claims, key, is_true="bool_or(is_true)", n_entries="count_if(NOT is_true)")
 
 
-def log_discrepancies(observed: DataFrame, base: DataFrame, node_changes: DataFrame) -> DataFrame:
-    """True changes that are ``unlogged`` and log entries that are ``unfounded``, marked if the node is valuable."""
-    valuable = observed.unionByName(base).where("valuable_data").selectExpr("id AS node_id")
-    discrepancies = _against_log(observed, base, node_changes).where("is_true != (n_entries > 0)")
-    return with_flag(discrepancies, valuable, "valuable").selectExpr(
-        "node_id", "change", "IF(is_true, 'unlogged', 'unfounded') AS status", "n_entries", "valuable"
+def log_discrepancies(true_changes: DataFrame, log: DataFrame, subject: Sequence[str]) -> DataFrame:
+    """True changes that are ``unlogged`` and entries that are ``unfounded``. ``subject`` names what was changed."""
+    return (
+        _against_log(true_changes, log, subject)
+        .where("is_true != (n_entries > 0)")
+        .selectExpr(*subject, "change", "IF(is_true, 'unlogged', 'unfounded') AS status", "n_entries")
     )
 
 
-def log_agreement(networks: DataFrame, observed: DataFrame, base: DataFrame, node_changes: DataFrame) -> DataFrame:
-    """For each row of ``networks`` and kind of change, count the ids that changed, that are listed, and both."""
-    by = networks.columns
+def log_agreement(networks: DataFrame, true_changes: DataFrame, log: DataFrame, subject: Sequence[str]) -> DataFrame:
+    """For each row of ``networks`` and kind of change, count the subjects that changed, that are listed, and both."""
+    key = [*networks.columns, "change"]
     counts = aggregate(
-        _against_log(observed, base, node_changes, by),
-        [*by, "change"],
+        _against_log(true_changes, log, [*networks.columns, *subject]),
+        key,
         n_actual="count_if(is_true)",
         n_listed="count_if(n_entries > 0)",
         n_agreed="count_if(is_true AND n_entries > 0)",
     )
-    return networks.withColumn("change", F.explode(F.lit(list(CHANGES)))).join(counts, [*by, "change"], "left").fillna(0)
-
-
-def edge_diff(observed: DataFrame, base: DataFrame, edge_changes: DataFrame) -> DataFrame:
-    """The links whose edges differ as multisets, with whether the log has that very change.
-
-    Equal edges are counted on each side first, so a link's edges are never gathered into a list.
-    """
-    edges = stack(observed.selectExpr("*", "true AS is_observed"), base.selectExpr("*", "false AS is_observed"))
-    per_edge = aggregate(
-        edges, ["src", "dst", *EDGE_PAYLOAD], n_base="count_if(NOT is_observed)", n_observed="count_if(is_observed)"
-    )
-    per_link = aggregate(
-        per_edge,
-        ["src", "dst"],
-        differs="bool_or(n_base != n_observed)",
-        n_base="sum(n_base)",
-        n_observed="sum(n_observed)",
-    )
-    changed = per_link.where("differs").selectExpr(
-        "*", "CASE WHEN n_base = 0 THEN 'added' WHEN n_observed = 0 THEN 'removed' ELSE 'modified' END AS change"
-    )
-    return with_flag(changed, edge_changes.select("src", "dst", "change"), "logged").select(
-        "src", "dst", "change", "n_base", "n_observed", "logged"
-    )
+    return networks.withColumn("change", F.explode(F.lit(list(CHANGES)))).join(counts, key, "left").fillna(0)
 
 
 def degree_profile(

@@ -13,10 +13,10 @@ from decoytrail.operators.frames import solve_groups, stack
 from decoytrail.operators.graph import vertex_ids
 from decoytrail.operators.joins import lookup
 from decoytrail.operators.walks import start_order, steps_of
+from decoytrail.schemas import SITE
 from decoytrail.settings import AuditSettings, task_rows
 from decoytrail.storage.scratch import Staged, stage
 
-SITE = ["site_id"]
 WALKS = "site_id BIGINT, walk_id BIGINT, path ARRAY<BIGINT>"
 
 

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from decoytrail.jobs import audit, sites
-from decoytrail.operators.changes import log_agreement
+from decoytrail.operators.changes import link_diff, log_agreement, net_link_changes, node_diff
 from decoytrail.operators.coverage import WalkResults
 from decoytrail.operators.covering import covering_walks
 from decoytrail.operators.frames import side_by_side
 from decoytrail.operators.walks import steps_of
+from decoytrail.schemas import SITE
 from decoytrail.settings import COVERAGE, COVERAGE_PERCENTS, SAMPLE_COVERAGE, AuditSettings
+from decoytrail.sources.manifests import edge_changes
+from decoytrail.sources.snapshots import edge_table
 from decoytrail.sources.tables import Tables
 from decoytrail.storage.scratch import scratch_folder, stage
 
@@ -42,10 +45,20 @@ def site_match_outcomes(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def site_manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for each site and kind of change how far its manifest agrees with its two snapshots."""
+    """Count for each site and kind of change how far the node lists of its manifest agree with its snapshots."""
     records, manifests = _site_files(spark, data_dir)
     loaded = sites.Sites.load(records, manifests, sites.take_inventory(records, manifests))
-    return log_agreement(loaded.ids, loaded.observed_nodes, loaded.base_nodes, loaded.node_changes)
+    changed = node_diff(loaded.observed_nodes, loaded.base_nodes, SITE)
+    return log_agreement(loaded.ids, changed, loaded.node_changes, ["node_id"])
+
+
+def site_edge_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each site and kind of change how far the edge lists of its manifest agree with its snapshots."""
+    records, manifests = _site_files(spark, data_dir)
+    site_ids = sites.take_inventory(records, manifests).where("reason IS NULL").select(SITE)
+    edges = edge_table(records)
+    changed = link_diff(edges.where("snapshot = 'observed'"), edges.where("snapshot = 'base'"), SITE)
+    return log_agreement(site_ids, changed, net_link_changes(edge_changes(manifests), SITE), ["src", "dst"])
 
 
 def site_audit_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

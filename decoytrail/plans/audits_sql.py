@@ -1,6 +1,15 @@
 """DuckDB statements of the results in ``audits`` that involve no random draw."""
 
-from decoytrail.plans.sql_views import MANIFEST_CHANGES, SCORE, SITE_GRAPHS, differ, value_sets
+from decoytrail.plans.loading_sql import EDGE_LIST
+from decoytrail.plans.sql_views import (
+    MANIFEST_CHANGES,
+    SCORE,
+    SITE_GRAPHS,
+    differ,
+    link_diff,
+    net_link_changes,
+    value_sets,
+)
 
 _SITES = f"""{SITE_GRAPHS}, {MANIFEST_CHANGES},
     sites AS (
@@ -24,13 +33,9 @@ SELECT site_id, id AS obs_id, base_id, score, CASE
     END AS outcome
 FROM seen LEFT JOIN best USING (site_id, id)"""
 
-SITE_MANIFEST_RECONCILE = f"""
-WITH {_SITES},
-    actual AS (
-        SELECT site_id, CASE WHEN b.f IS NULL THEN 'added' WHEN o.f IS NULL THEN 'removed' ELSE 'modified' END AS change,
-               id AS node_id
-        FROM seen o FULL JOIN known b USING (site_id, id) WHERE {differ("o", "b")}),
-    listed AS (SELECT DISTINCT site_id, change, node_id FROM listed_nodes),
+
+def _agreement(actual: str, listed: str) -> str:
+    return f"""WITH {_SITES}, actual AS ({actual}), listed AS ({listed}),
     tagged AS (
         SELECT *, 'actual' AS tag FROM actual UNION ALL SELECT *, 'listed' FROM listed
         UNION ALL SELECT *, 'agreed' FROM (FROM actual INTERSECT FROM listed))
@@ -38,3 +43,18 @@ SELECT site_id, change, count(*) FILTER (tag = 'actual') AS n_actual, count(*) F
        count(*) FILTER (tag = 'agreed') AS n_agreed
 FROM (FROM sites, (VALUES ('added'), ('modified'), ('removed')) c(change)) LEFT JOIN tagged USING (site_id, change)
 GROUP BY site_id, change"""
+
+
+SITE_MANIFEST_RECONCILE = _agreement(
+    f"""SELECT site_id, id, CASE WHEN b.f IS NULL THEN 'added' WHEN o.f IS NULL THEN 'removed' ELSE 'modified' END change
+        FROM seen o FULL JOIN known b USING (site_id, id) WHERE {differ("o", "b")}""",
+    "SELECT DISTINCT site_id, node_id, change FROM listed_nodes",
+)
+
+_LINK = "site_id, src, dst"
+_OBSERVED, _BASE = (f"(FROM ({EDGE_LIST}) WHERE snapshot = '{name}')" for name in ("observed", "base"))
+
+SITE_EDGE_RECONCILE = _agreement(
+    f"SELECT {_LINK}, change FROM ({link_diff(_OBSERVED, _BASE, _LINK)})",
+    f"SELECT {_LINK}, change FROM ({net_link_changes('listed_edges', _LINK)})",
+)

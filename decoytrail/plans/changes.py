@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from decoytrail.jobs.maintenance import LinkStore, MatchStore, NodeStore
 from decoytrail.operators import changes, history
 from decoytrail.operators.frames import side_by_side
+from decoytrail.operators.joins import with_flag
+from decoytrail.operators.outcomes import valuable_ids
 from decoytrail.sources.node_lines import parse_lines
 from decoytrail.sources.tables import Tables
 from decoytrail.storage.scratch import scratch_folder
@@ -19,13 +21,23 @@ def node_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def node_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find node changes that the log misses and log entries that never happened."""
     tables = Tables(spark, data_dir)
-    return changes.log_discrepancies(tables["observed_nodes"], tables["base_nodes"], tables["node_changes"])
+    discrepancies = changes.log_discrepancies(node_snapshot_diff(spark, data_dir), tables["node_changes"], ["node_id"])
+    valuable = valuable_ids(tables["observed_nodes"].union(tables["base_nodes"]))
+    return with_flag(discrepancies, valuable.withColumnRenamed("id", "node_id"), "valuable")
 
 
 def edge_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the true edge changes, and say of each whether the log has it."""
     tables = Tables(spark, data_dir)
-    return changes.edge_diff(tables["observed_edges"], tables["base_edges"], tables["edge_changes"])
+    changed = changes.link_diff(tables["observed_edges"], tables["base_edges"])
+    return with_flag(changed, tables["edge_changes"].select("src", "dst", "change"), "logged")
+
+
+def edge_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find edge changes that the log misses and log entries that never happened, before the log is applied."""
+    tables = Tables(spark, data_dir)
+    changed = changes.link_diff(tables["observed_edges"], tables["base_edges"])
+    return changes.log_discrepancies(changed, changes.net_link_changes(tables["edge_changes"]), ["src", "dst"])
 
 
 def degree_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +64,7 @@ def apply_edge_changes(spark: SparkSession, data_dir: str, output: str | None =
 
 def upsert_node_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the rescan lines into the stored nodes, which start as the observed ones, and return them."""
-    store = NodeStore(spark, output or scratch_folder(spark, "store"))
-    _apply_rescans(Tables(spark, data_dir), store)
-    return store.table.read()
+    return _rescanned_nodes(Tables(spark, data_dir), output or scratch_folder(spark, "store"))
 
 
 def incremental_rematch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,14 +72,14 @@ def incremental_rematch(spark: SparkSession, data_dir: str, output: str | None =
     tables = Tables(spark, data_dir)
     output = output or scratch_folder(spark, "store")
     matches = MatchStore(tables["base_nodes"], output)
-    _, changed_nodes = side_by_side(
-        spark,
-        lambda: matches.start_from(tables["observed_nodes"]),
-        lambda: _apply_rescans(tables, NodeStore(spark, output)),
+    _, nodes = side_by_side(
+        spark, lambda: matches.start_from(tables["observed_nodes"]), lambda: _rescanned_nodes(tables, output)
     )
-    return matches.refresh(changed_nodes)
+    return matches.refresh(nodes)
 
 
-def _apply_rescans(tables: Tables, store: NodeStore) -> DataFrame:
+def _rescanned_nodes(tables: Tables, output: str) -> DataFrame:
+    store = NodeStore(tables.spark, output)
     store.start_from(tables["observed_nodes"])
-    return store.apply(tables["node_lines"])
+    store.apply(tables["node_lines"])
+    return store.table.read()

@@ -1,7 +1,16 @@
 """DuckDB statements of the results in ``changes``."""
 
-from decoytrail.plans.sql_views import ATTRIBUTE_LIST, PAIRS, SCANS, best_of, differ, similar_pairs
-from decoytrail.schemas import ATTRIBUTES, EDGE_PAYLOAD
+from decoytrail.plans.sql_views import (
+    ATTRIBUTE_LIST,
+    PAIRS,
+    SCANS,
+    best_of,
+    differ,
+    link_diff,
+    net_link_changes,
+    similar_pairs,
+)
+from decoytrail.schemas import ATTRIBUTES
 
 _DIFFERING = ", ".join(f"IF(o.{name} != b.{name}, '{name}', NULL)" for name in ATTRIBUTES)
 
@@ -18,17 +27,16 @@ SELECT node_id, change, IF(is_true, 'unlogged', 'unfounded') AS status, coalesce
        node_id IN (SELECT id FROM (FROM base_nodes UNION FROM observed_nodes) WHERE valuable_data) AS valuable
 FROM actual FULL JOIN logged USING (node_id, change) WHERE is_true IS NULL OR n IS NULL"""
 
-_PAYLOADS = f"list_sort(list(struct_pack({', '.join(EDGE_PAYLOAD)})))"
+_LINK_DIFF = link_diff("observed_edges", "base_edges", "src, dst")
 
 EDGE_SNAPSHOT_DIFF = f"""
-WITH changed AS (
-    SELECT src, dst, CASE WHEN b IS NULL THEN 'added' WHEN o IS NULL THEN 'removed' ELSE 'modified' END AS change,
-           coalesce(len(b), 0) AS n_base, coalesce(len(o), 0) AS n_observed
-    FROM (SELECT src, dst, {_PAYLOADS} AS b FROM base_edges GROUP BY src, dst)
-         FULL JOIN (SELECT src, dst, {_PAYLOADS} AS o FROM observed_edges GROUP BY src, dst) USING (src, dst)
-    WHERE b IS DISTINCT FROM o)
 SELECT *, EXISTS (FROM edge_changes e WHERE e.src = c.src AND e.dst = c.dst AND e.change = c.change) AS logged
-FROM changed c"""
+FROM ({_LINK_DIFF}) c"""
+
+EDGE_LOG_RECONCILE = f"""
+SELECT src, dst, change, IF(n IS NULL, 'unlogged', 'unfounded') AS status, coalesce(n, 0) AS n_entries
+FROM ({_LINK_DIFF}) FULL JOIN ({net_link_changes("edge_changes", "src, dst")}) USING (src, dst, change)
+WHERE n IS NULL OR n_base IS NULL"""
 
 DEGREE_CHANGES = """
 WITH counted AS (

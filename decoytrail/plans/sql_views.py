@@ -1,6 +1,6 @@
 """Named subqueries that several of the DuckDB statements beside the queries share."""
 
-from decoytrail.schemas import ATTRIBUTES, INTEGER_ATTRIBUTES, NODE_COLUMNS
+from decoytrail.schemas import ATTRIBUTES, EDGE_PAYLOAD, INTEGER_ATTRIBUTES, NODE_COLUMNS
 
 ATTRIBUTE_LIST = ", ".join(ATTRIBUTES)
 COMMON = "(" + " + ".join(f"coalesce(list_contains(b.f, o.f[{place}])::INT, 0)" for place in range(1, 10)) + ")"
@@ -43,6 +43,22 @@ def differ(left: str, right: str) -> str:
     return "(" + " OR ".join(f"{left}.{name} IS DISTINCT FROM {right}.{name}" for name in ATTRIBUTES) + ")"
 
 
+def link_diff(observed: str, base: str, link: str) -> str:
+    """The links whose sorted lists of edges differ between two edge tables."""
+    edges = f"list_sort(list(struct_pack({', '.join(EDGE_PAYLOAD)})))"
+    return f"""SELECT {link}, CASE WHEN b IS NULL THEN 'added' WHEN o IS NULL THEN 'removed' ELSE 'modified' END AS change,
+               coalesce(len(b), 0) AS n_base, coalesce(len(o), 0) AS n_observed
+        FROM (SELECT {link}, {edges} AS b FROM {base} GROUP BY {link})
+             FULL JOIN (SELECT {link}, {edges} AS o FROM {observed} GROUP BY {link}) USING ({link})
+        WHERE b IS DISTINCT FROM o"""
+
+
+def net_link_changes(log: str, link: str) -> str:
+    """What an edge log says about each link overall, with its number of entries as ``n``."""
+    return f"""SELECT {link}, IF(count(DISTINCT change) = 1, min(change), 'modified') AS change, count(*) AS n
+        FROM {log} WHERE change IN ('added', 'modified', 'removed') GROUP BY {link}"""
+
+
 def kept_steps(coverage: float) -> str:
     """The steps, with outcomes, of the logged walks that are kept at ``coverage``. Needs ``PROGRESS``."""
     return f"""SELECT h.* FROM hits h JOIN progress USING (walk_id)

@@ -23,6 +23,9 @@ EDGE_PAYLOAD = ("action_type", "from_id", "to_id", "resulting_value", "cost")
 
 CHANGES = ("added", "modified", "removed")
 
+# The column that tells the small networks apart. Node ids mean nothing outside their site.
+SITE = ["site_id"]
+
 NODES = ", ".join(f"{name} {kind}" for name, kind in NODE_TYPES.items())
 EDGES = "src BIGINT, dst BIGINT, action_type INT, from_id INT, to_id INT, resulting_value INT, cost DOUBLE"
 NODE_CHANGES = "change STRING, node_id BIGINT, anchor_id BIGINT"

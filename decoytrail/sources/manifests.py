@@ -26,26 +26,33 @@ SECTION_HEADER = r"\A(Nodes|Edges):"
 LIST_HEADER = r"\A\t(Modified|Removed|Added):"
 ID = r"[ \t]*+([0-9]++)[ \t]*+"
 
-SITE_IN_PATH = r"site_([0-9]+)"
+SITE_IN_PATH = r"site_([0-9]+)\b"
 
 
-def read_manifest_files(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
-    """Read one manifest file, or all files below a folder, as ``(site_id, file_name, content)``.
+def read_manifests(spark: SparkSession, path: str, file_format: str = "text", missing_ok: bool = False) -> DataFrame:
+    """Read manifests as ``(site_id, file_name, content)``. A missing path is an error unless ``missing_ok``.
 
-    ``file_name`` is the path from the last ``site_<number>`` on, and that number is the ``site_id``. A file without
-    one keeps its bare name and has no site. A missing path is an error unless ``missing_ok``.
+    With the format ``text``, ``path`` is one manifest file or a folder that is searched at any depth. ``file_name`` is
+    then the path from the last ``site_<number>`` on, and that number is the ``site_id``; a file without one keeps its
+    bare name and has no site. Any other format reads a table that already has the three columns.
     """
     try:
+        if file_format != "text":
+            return spark.read.schema(schemas.MANIFESTS).format(file_format).load(path)
         files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     except AnalysisException as error:
         if missing_ok and error.getCondition() == "PATH_NOT_FOUND":
             return literal_rows(spark, [], schemas.MANIFESTS)
         raise
-    return files.selectExpr(
-        rf"try_cast(regexp_extract(_metadata.file_path, r'.*/{SITE_IN_PATH}\b') AS BIGINT) AS site_id",
-        rf"""coalesce(nullif(regexp_extract(_metadata.file_path, r'.*/({SITE_IN_PATH}\b.*)'), ''),
-                      _metadata.file_name) AS file_name""",
-        "value AS content",
+    # Spark's scan skips empty files, but an empty manifest says that nothing changed, so the listing leads.
+    without_scheme = "regexp_replace({}, '^[^/]*/+', '/') AS path"
+    listing = literal_rows(spark, zip(files.inputFiles()), "uri STRING").selectExpr(without_scheme.format("uri"))
+    contents = files.selectExpr(without_scheme.format("_metadata.file_path"), "value")
+    return listing.join(contents, "path", "left").selectExpr(
+        rf"try_cast(regexp_extract(path, r'.*/{SITE_IN_PATH}') AS BIGINT) AS site_id",
+        rf"""coalesce(nullif(regexp_extract(path, r'.*/({SITE_IN_PATH}.*)'), ''), substring_index(path, '/', -1))
+             AS file_name""",
+        "coalesce(value, '') AS content",
     )
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from decoytrail import settings
+from tests.odd_tables import odd_rows, write_tables
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -37,6 +38,12 @@ def sample_dir(request: pytest.FixtureRequest) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample", "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder with the tables of ``odd_tables``."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], None]]:
     """Change session settings for one test."""

@@ -1,4 +1,4 @@
-"""Every named query on the sample tables: against its SQL, against brute force, or by the rules it must obey."""
+"""Every named query on the sample and the odd tables: against its SQL, against brute force, or by its rules."""
 
 import importlib.util
 import math
@@ -16,17 +16,20 @@ from tests import brute_force
 from tests.sample import Sample
 from tests.support import assert_same_rows, rows_of
 
+# The odd tables have two dozen nodes, linked at random, so there is no pattern in them for a model to find.
+ENOUGH_TO_JUDGE = 100
+
 
 def statement_of(name):
     module = f"{named_queries()[name].__module__}_sql"
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-@pytest.fixture(scope="module")
-def sample(spark, sample_dir, request):
-    selected = [item.name for item in request.session.items if item.module is request.module]
-    tables = Sample(spark, sample_dir)
-    tables.run([name for name in named_queries() if any(f"test_{name}" in test or f"[{name}]" in test for test in selected)])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def sample(spark, request):
+    selected = " ".join(item.name for item in request.session.items if request.param in item.name)
+    tables = Sample(spark, request.getfixturevalue(request.param))
+    tables.run([name for name in named_queries() if name in selected])
     return tables
 
 
@@ -282,40 +285,36 @@ def test_approx_daily_coverage_is_close(sample):
         assert row[2:] == pytest.approx((len(today), len(so_far)), rel=0.05, abs=3)
 
 
-def held_out_quality(records, label, score):
+def assert_rivals(records, label, simple_score):
+    """On the held-out rows, the model ranks as well as a simple score does, up to the noise of a small sample."""
     assert all(0 <= row["probability"] <= 1 for row in records)
-    return brute_force.area_under_curve((score(row), row[label]) for row in records if row["held_out"])
+    if len(records) >= ENOUGH_TO_JUDGE:
+        held_out = [row for row in records if row["held_out"]]
+        learned = brute_force.area_under_curve((row["probability"], row[label]) for row in held_out)
+        simple = brute_force.area_under_curve((simple_score(row), row[label]) for row in held_out)
+        n_positive = sum(row[label] for row in held_out)
+        assert learned >= simple - (0 if n_positive >= 50 else 0.5 / math.sqrt(n_positive))
 
 
 def test_decoy_classifier_rivals_ranking_by_fewest_edges(sample):
-    nodes, n_edges = sample.records("decoy_classifier"), Counter(end for ends in sample.edges for end in ends)
     added = sample.ids("SELECT node_id FROM node_changes WHERE change = 'added'")
     expected = [(node, node in added, node % 5 == 0) for node in sample.nodes]
     assert_same_rows(sample["decoy_classifier"].drop_columns("probability"), expected)
-    simple = held_out_quality(nodes, "is_added", lambda row: -n_edges[row["id"]])
-    assert held_out_quality(nodes, "is_added", lambda row: row["probability"]) >= simple - noise(nodes, "is_added")
+    n_edges = Counter(end for ends in sample.edges for end in ends)
+    assert_rivals(sample.records("decoy_classifier"), "is_added", lambda row: -n_edges[row["id"]])
 
 
 def test_valuable_node_classifier_rivals_ranking_by_stored_value(sample):
-    nodes, stored = sample.records("valuable_node_classifier"), dict(sample.sql("SELECT id, stored_value FROM observed_nodes"))
-    assert sorted(row["id"] for row in nodes) == sorted(sample.nodes)
-    simple = held_out_quality(nodes, "valuable_data", lambda row: stored[row["id"]])
-    learned = held_out_quality(nodes, "valuable_data", lambda row: row["probability"])
-    assert learned >= simple - noise(nodes, "valuable_data")
-
-
-def noise(records, label):
-    """How far an area under the curve may fall short by chance, given the number of held-out positives."""
-    n_positive = sum(row[label] and row["held_out"] for row in records)
-    return 0.02 if n_positive >= 100 else 0.5 / math.sqrt(n_positive)
+    expected = [(node, node in sample.valuable, node % 5 == 0) for node in sample.nodes]
+    assert_same_rows(sample["valuable_node_classifier"].drop_columns("probability"), expected)
+    stored = dict(sample.sql("SELECT id, stored_value FROM observed_nodes"))
+    assert_rivals(sample.records("valuable_node_classifier"), "valuable_data", lambda row: stored[row["id"]])
 
 
-def test_learned_matcher_beats_ranking_by_score(sample):
-    pairs = sample.records("learned_matcher")
+def test_learned_matcher_rivals_ranking_by_score(sample):
     expected = [(obs_id, base_id, score, obs_id == base_id, obs_id % 5 == 0) for obs_id, base_id, score in sample.pairs]
     assert_same_rows(sample["learned_matcher"].drop_columns("probability"), expected)
-    simple = held_out_quality(pairs, "is_same", lambda row: row["score"])
-    assert held_out_quality(pairs, "is_same", lambda row: row["probability"]) >= simple
+    assert_rivals(sample.records("learned_matcher"), "is_same", lambda row: row["score"])
 
 
 def test_walk_embeddings_put_adjacent_nodes_close(sample):
@@ -325,16 +324,19 @@ def test_walk_embeddings_put_adjacent_nodes_close(sample):
     assert all(len(vector) == 16 and vector @ vector == pytest.approx(1) for vector in vectors.values())
     adjacent = sample.sql(
         """SELECT DISTINCT least(a.node_id, b.node_id), greatest(a.node_id, b.node_id)
-           FROM walk_steps a JOIN walk_steps b ON a.walk_id = b.walk_id AND a.step + 1 = b.step AND a.node_id != b.node_id"""
+           FROM walk_steps a JOIN walk_steps b ON a.walk_id = b.walk_id AND a.step::BIGINT + 1 = b.step
+           WHERE a.node_id != b.node_id"""
     )
     dice, nodes = random.Random(1), sorted(vectors)
     scored = [(vectors[a] @ vectors[b], True) for a, b in adjacent]
     scored += [(vectors[a] @ vectors[b], False) for a, b in (dice.sample(nodes, 2) for _ in range(5000))]
-    assert brute_force.area_under_curve(scored) >= 0.85
+    if len(nodes) >= ENOUGH_TO_JUDGE:
+        assert brute_force.area_under_curve(scored) >= 0.85
 
 
 def test_node_anomaly_scores_rank_added_nodes_high(sample):
     nodes = sorted(sample.records("node_anomaly_scores"), key=lambda row: (-row["anomaly_score"], row["id"]))
     known = sample.ids("SELECT id FROM base_nodes")
     assert [row["rank"] for row in nodes] == list(range(1, len(sample.nodes) + 1))
-    assert brute_force.area_under_curve((row["anomaly_score"], row["id"] not in known) for row in nodes) >= 0.8
+    if len(nodes) >= ENOUGH_TO_JUDGE:
+        assert brute_force.area_under_curve((row["anomaly_score"], row["id"] not in known) for row in nodes) >= 0.8
