@@ -1,15 +1,37 @@
-"""Random draws as SQL expressions.
+"""Random draws as SQL expressions, and their twins for Python code inside tasks.
 
 A draw is a hash of the seed and of what is being decided. Unlike ``rand``, it is the same for any input order or
 partitioning and after a task is retried.
 """
 
+from xxhash import xxh64_intdigest
+
+# Spark's xxhash64 starts from this seed, and seeds each further argument with the hash so far.
+FIRST_HASH_SEED = 42
+
 
 def draw(seed: int, purpose: str, *subject: str) -> str:
-    """A uniform 64-bit integer. Draws that differ in ``purpose`` or in a ``subject`` expression are independent."""
-    return f"xxhash64({seed}L, '{purpose}', {', '.join(subject)})"
+    """A uniform 64-bit integer. Draws that differ in ``purpose`` or in an integer of ``subject`` are independent."""
+    return f"xxhash64({seed}L, '{purpose}', {', '.join(f'bigint({part})' for part in subject)})"
+
+
+def draw_value(seed: int, purpose: str, *subject: int) -> int:
+    """The value of ``draw``."""
+    return extended(xxh64_intdigest(purpose, extended(FIRST_HASH_SEED, seed) % 2**64), *subject)
+
+
+def extended(drawn: int, *subject: int) -> int:
+    """The value that a draw would have had with these integers added to its subject."""
+    for part in subject:
+        drawn = xxh64_intdigest(part.to_bytes(8, "little", signed=True), drawn % 2**64)
+    return (drawn + 2**63) % 2**64 - 2**63
 
 
 def uniform(drawn: str) -> str:
     """Turn a draw into a double strictly between 0 and 1."""
     return f"((shiftrightunsigned({drawn}, 12) + 0.5D) / {2.0**52}D)"
+
+
+def uniform_value(drawn: int) -> float:
+    """The value of ``uniform``."""
+    return ((drawn % 2**64 >> 12) + 0.5) / 2.0**52

@@ -9,7 +9,7 @@ from decoytrail.schemas import ATTRIBUTES, INTEGER_ATTRIBUTES
 def nearest_integer(column: str) -> Column:
     """The nearest 64-bit integer, with halves going up; null for NaN and values out of range.
 
-    Spark's ``round`` sends -2.5 to -3, and ``floor(x + 0.5)`` is wrong just below a half.
+    Spark's own rounding sends -2.5 to -3, and ``floor(x + 0.5)`` is wrong just below a half.
     """
     return F.expr(
         f"""CASE WHEN {column} >= {-2.0**63}D AND {column} < {2.0**63}D

@@ -114,8 +114,7 @@ def _seat_guests(class_pairs: DataFrame, free: DataFrame, host: str, guest: str)
 def _finish_in_one_task(class_pairs: DataFrame, free: DataFrame) -> DataFrame:
     """Go through the last pairs in order. The caller has checked that they are few."""
     pairs = class_pairs.join(_members(free, "obs"), "obs_set").join(_members(free, "base"), "base_set")
-    last = pairs.selectExpr("obs_id", "base_id", "score", "0 AS bin")
-    return solve_groups(last, "bin", _accept_in_order, "obs_id BIGINT, base_id BIGINT, score DOUBLE")
+    return solve_groups(pairs, [], _accept_in_order, "obs_id BIGINT, base_id BIGINT, score DOUBLE")
 
 
 def _accept_in_order(pairs: list[dict]) -> Iterator[tuple[int, int, float]]:

@@ -40,7 +40,7 @@ def connected_labels(link_rows: DataFrame) -> DataFrame:
         if remaining.count <= task_rows(link_rows.sparkSession):
             break
 
-    labels = solve_groups(_as_one_bin(remaining.rows), "bin", _union_find, LABELS)
+    labels = solve_groups(remaining.rows, [], _union_find, LABELS)
     for layer in reversed(layers):
         labels = lookup(layer, labels.selectExpr("id AS label", "label AS root"), ["label"], "left").selectExpr(
             "id", "coalesce(root, label) AS label"
@@ -98,14 +98,10 @@ def split_into_pieces(link_rows: Staged) -> Pieces:
     """Separate what can be solved piece by piece in memory from what needs further distributed work."""
     limit = task_rows(link_rows.rows.sparkSession)
     if link_rows.count <= limit:
-        return Pieces(_as_one_bin(link_rows.rows), None)
+        return Pieces(link_rows.rows.withColumn("bin", F.lit(0)), None)
     labels = connected_labels(link_rows.rows).selectExpr("id AS src", "label AS piece")
     labelled = stage(lookup(link_rows.rows, labels, ["src"]))
     oversized = Staged(labelled.groupBy("piece").count().where(f"count > {limit}").select("piece"))
     small = lookup(labelled, oversized.rows, ["piece"], "left_anti")
     bins = small.selectExpr("*", f"pmod(xxhash64(piece), {link_rows.count // limit + 1}) AS bin")
     return Pieces(bins, Staged(lookup(labelled, oversized.rows, ["piece"], "left_semi")) if oversized.count else None)
-
-
-def _as_one_bin(link_rows: DataFrame) -> DataFrame:
-    return link_rows.withColumn("bin", F.lit(0))

@@ -2,28 +2,24 @@
 
 The rule is sequential, but its result is the one fixed point of a parallel pass: note the lowest walk on each node
 (its *claim*), then redo all walks, each avoiding the nodes claimed by lower ones. Walks below the first one that
-changed are final. Two things make a few passes enough, about 13 for 30,000 walks and growing with the logarithm:
-
-* A hop is a race in which each link has a fixed random time and the fastest open link wins. That is a uniform choice
-  among the open edges, and it changes only if the winner closes or a faster link opens.
-* Only one walk ever leaves a matched node, so the race there can belong to the node and not to the walk. A walk that
-  takes over a node then follows the trail of the one it displaced, and disturbs little else.
+changed are final, and the nodes they hold leave the graph. Hops are drawn so that they rarely change when claims do
+(see ``races``), which keeps the number of passes logarithmic in the number of walks.
 """
 
 import logging
 import math
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from decoytrail.functions.draws import draw, uniform
-from decoytrail.operators.frames import aggregate, stack
+from decoytrail.operators.frames import aggregate, solve_groups, stack
 from decoytrail.operators.graph import weighted_links
 from decoytrail.operators.hubs import HubHops
 from decoytrail.operators.joins import lookup, with_flag
+from decoytrail.operators.races import Walker, race_winner
 from decoytrail.operators.walks import HOPS_PER_PLAN, NEVER, steps_of
-from decoytrail.settings import DEFAULTS, AuditSettings, hub_links
+from decoytrail.settings import DEFAULTS, AuditSettings, hub_links, task_rows
 from decoytrail.storage.scratch import Staged, stage
 
 log = logging.getLogger(__name__)
@@ -47,50 +43,60 @@ def covering_walks(
     Args:
         edges: ``(src, dst)``.
         starts: ``(start_id, walk_id)``; a lower id walks earlier.
-        matched: The distinct ``node_id`` values that a walk takes by visiting them.
+        matched: A stored table of the distinct ``node_id`` values that a walk takes by visiting them.
         settings: Gives the walk length and the seed.
         visited: ``(node_id, first_walk)`` from walks that ran before these.
         enough: Walks may be left out once those before them are known to hold this many matched nodes.
-        by: Columns that name separate networks.
+        by: Integer columns that name separate networks.
     """
-    link_rows, hubs = _links_and_hubs(edges, matched, settings.seed, by)
+    columns = [*by, "start_id", "walk_id", "path"]
+    link_rows, n_links, hubs = _prepare_links(edges, matched, settings.seed, by)
     walks = Staged(starts.selectExpr(*by, "start_id", "walk_id", "array(start_id) AS path"), unsettled="min(walk_id)")
-    for number in count(1):
-        unsettled = walks["unsettled"]
-        if unsettled is None:
-            return walks.rows.select(*by, "start_id", "walk_id", "path")
-        settled = walks.rows.where(f"walk_id < {unsettled}").select(*by, "start_id", "walk_id", "path")
+    while (unsettled := walks["unsettled"]) is not None:
+        settled = walks.rows.where(f"walk_id < {unsettled}").select(*columns)
         moving = walks.rows.where(f"walk_id >= {unsettled}")
-
         claims = _claims(walks.rows, visited, by)
-        menus = Staged(_menus(link_rows, claims, unsettled, by), covered=f"count_if(own_claim < {unsettled})")
-        log.info("pass %d: the walks before %d are final and cover %d nodes", number, unsettled, menus["covered"])
-        if menus["covered"] >= enough:
+        is_taken = f"coalesce(own_claim < {unsettled}, false)"
+        menus = Staged(
+            _menus(link_rows, claims, unsettled, by),
+            n_taken=f"count_if({is_taken})",
+            n_open_links=f"coalesce(sum(IF({is_taken}, 0, size(options))), 0)",
+        )
+        log.info("the walks before number %d are final and hold %d matched nodes", unsettled, menus["n_taken"])
+        if menus["n_taken"] >= enough:
             return settled
+        open_menus = menus.rows.where(f"NOT {is_taken}")
+
+        # The last passes change only a few walks each. One task does that sooner, if what is left of the graph fits.
+        rows_left = max(menus["n_open_links"], menus.count - menus["n_taken"], walks.count)
+        if not hubs and menus["n_open_links"] <= n_links / 2 and rows_left <= task_rows(edges.sparkSession):
+            return stack(settled, _finish_in_memory(moving, open_menus, settings, by))
+
         if hubs:
             moving = hubs.with_hops(moving, claims, settings.max_walk_length)
-        redone = _walk_again(moving, menus.rows, settings, by)
+        redone = _walk_again(moving, open_menus, settings, by)
         previous, walks = walks, Staged(stack(settled, redone), unsettled="min(IF(has_changed, walk_id, NULL))")
         previous.discard()
         menus.discard()
+    return walks.rows.select(*columns)
 
 
-def _links_and_hubs(
+def _prepare_links(
     edges: DataFrame, matched: DataFrame, seed: int, by: Sequence[str]
-) -> tuple[DataFrame, HubHops | None]:
-    """Store the links, with whether their ``dst`` can be claimed, and set those of hubs apart.
+) -> tuple[DataFrame, int, HubHops | None]:
+    """Store the links, with whether their ``dst`` can be claimed, count them, and set those of hubs apart.
 
     Every matched node also gets a link of weight 0 to itself, by which it learns its own claim.
     """
-    link_rows = stage(with_flag(weighted_links(edges, by), matched.selectExpr(*by, "node_id AS dst"), "is_claimable"))
-    node = [*by, "src"]
-    hub_ids = Staged(link_rows.groupBy(*node).count().where(f"count > {hub_links(edges.sparkSession)}").drop("count"))
-    hubs = None
-    if hub_ids.count:
-        hubs = HubHops(lookup(link_rows, hub_ids.rows, node, "left_semi"), seed, by)
-        link_rows = stage(lookup(link_rows, hub_ids.rows, node, "left_anti"))
+    stored = Staged(with_flag(weighted_links(edges, by), matched.selectExpr(*by, "node_id AS dst"), "is_claimable"))
+    link_rows, hubs, node = stored.rows, None, [*by, "src"]
+    hub_ids = link_rows.groupBy(*node).count().where(f"count > {hub_links(edges.sparkSession)}")
+    if not hub_ids.isEmpty():
+        hub_ids = stage(hub_ids)
+        hubs = HubHops(lookup(link_rows, hub_ids, node, "left_semi"), seed, by)
+        link_rows = stage(lookup(link_rows, hub_ids, node, "left_anti"))
     loops = matched.selectExpr(*by, "node_id AS src", "node_id AS dst", "0L AS weight", "true AS is_claimable")
-    return stack(link_rows, loops), hubs
+    return stack(link_rows, loops), stored.count, hubs
 
 
 def _claims(walks: DataFrame, visited: DataFrame | None, by: Sequence[str]) -> DataFrame:
@@ -115,12 +121,8 @@ def _menus(link_rows: DataFrame, claims: DataFrame, unsettled: int, by: Sequence
 
 
 def _walk_again(walks: DataFrame, menus: DataFrame, settings: AuditSettings, by: Sequence[str]) -> DataFrame:
-    """Redo the walks under the claims in ``menus``, and say of each whether it ``has_changed``."""
-    visit_no = "size(path) - size(array_remove(path, node))"
-    lot = draw(settings.seed, "race", *by, "node", visit_no, "IF(own_claim IS NULL, walk_id, 0)", "o.dst")
-    finishers = f"""transform(filter(options, o -> o.claim >= walk_id),
-                              o -> struct(-ln({uniform(lot)}) / o.weight AS time, o.dst))"""
-    winner = f"array_min({finishers}).dst"
+    """Redo the walks under the claims in ``menus``, one join per hop, and say of each whether it ``has_changed``."""
+    winner = race_winner(settings.seed, by)
     carried = [*by, "start_id", "walk_id"]
     if HubHops.COLUMN in walks.columns:
         winner = f"coalesce({winner}, {HubHops.NEXT_NODE})"
@@ -131,14 +133,30 @@ def _walk_again(walks: DataFrame, menus: DataFrame, settings: AuditSettings, by:
         may_move = f"size(path) = {step} AND coalesce(own_claim, {NEVER}) >= walk_id"
         walks = (
             walks.join(menus, [*by, "node"], "left")
-            .selectExpr(*carried, "previous", "path", "node", f"IF({may_move}, {winner}, NULL) AS next")
+            .selectExpr(*carried, "previous", "path", f"IF({may_move}, {winner}, NULL) AS next")
             .selectExpr(
                 *carried,
                 "previous",
                 "IF(next IS NULL, path, concat(path, array(next))) AS path",
-                "coalesce(next, start_id) AS node",
+                # An ended walk joins on an arbitrary key, so such walks neither pile up in one task nor fetch a menu.
+                "coalesce(next, xxhash64(walk_id)) AS node",
             )
         )
         if step % HOPS_PER_PLAN == 0:
             walks = stage(walks)
     return walks.selectExpr(*by, "start_id", "walk_id", "path", "path != previous AS has_changed")
+
+
+def _finish_in_memory(moving: DataFrame, menus: DataFrame, settings: AuditSettings, by: Sequence[str]) -> DataFrame:
+    rows = stack(moving.select(*by, "start_id", "walk_id"), menus)
+    schema = ", ".join([*(f"{name} BIGINT" for name in (*by, "start_id", "walk_id")), "path ARRAY<BIGINT>"])
+    return stage(solve_groups(rows, by, partial(_walk_in_order, settings, by), schema))
+
+
+def _walk_in_order(settings: AuditSettings, by: Sequence[str], rows: list[dict]) -> Iterator[tuple]:
+    network = [rows[0][name] for name in by]
+    menus = [row for row in rows if row["node"] is not None]
+    link_rows = ((menu["node"], option["dst"], option["weight"]) for menu in menus for option in menu["options"])
+    walker = Walker(link_rows, {menu["node"] for menu in menus if menu["own_claim"] is not None}, settings, network)
+    for walk_id, start_id in sorted((row["walk_id"], row["start_id"]) for row in rows if row["node"] is None):
+        yield *network, start_id, walk_id, walker.walk(walk_id, start_id)

@@ -38,7 +38,7 @@ def nearest_targets(link_rows: DataFrame, targets: DataFrame) -> DataFrame:
         if has_stalled or remaining.count <= task_rows(targets.sparkSession):
             small, remaining = split_into_pieces(remaining)
             entered = lookup(small, frontier.rows.selectExpr("id AS dst", "nearest_id"), ["dst"], "left")
-            found.append(solve_groups(entered, "bin", partial(_search_in_memory, hops), DISTANCES))
+            found.append(solve_groups(entered, ["bin"], partial(_search_in_memory, hops), DISTANCES))
             if remaining is None:
                 return stack(*found)
         open_links, n_open = remaining.rows.select("src", "dst"), remaining.count

@@ -52,18 +52,19 @@ def unroll(rows: DataFrame, first: str, count: str, name: str) -> DataFrame:
 
 
 def solve_groups(
-    rows: DataFrame, key: str, solve: Callable[[list[dict[str, Any]]], Iterable[Sequence]], schema: str
+    rows: DataFrame, keys: Sequence[str], solve: Callable[[list[dict[str, Any]]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """Call ``solve`` inside a task with the rows of each group, whose size the caller must have checked.
 
-    Rows travel as Arrow batches and not through pandas, which would turn 64-bit ids with nulls into inexact floats.
+    Without keys all rows are one group. They travel as Arrow batches and not through pandas, which would turn 64-bit
+    ids with nulls into inexact floats.
     """
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def solve_group(group: pa.Table) -> pa.Table:
         return _arrow_table(solve(group.to_pylist()), layout)
 
-    return rows.groupBy(key).applyInArrow(solve_group, schema)
+    return rows.groupBy(*keys).applyInArrow(solve_group, schema)
 
 
 def _arrow_table(rows: Iterable[Sequence], layout: pa.Schema) -> pa.Table:

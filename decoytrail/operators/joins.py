@@ -10,7 +10,7 @@ from decoytrail.settings import task_rows
 from decoytrail.storage.scratch import Staged, stage
 
 # A task can stream this many times more rows than it may hold in memory.
-STREAMED_ROWS_FACTOR = 20
+STREAMED_ROWS_FACTOR = 10
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

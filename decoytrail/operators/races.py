@@ -1,0 +1,72 @@
+"""How a covering walk chooses its next node, once as SQL and once for a graph that fits a task. The two agree exactly.
+
+A hop is a race: each link draws an exponential time, faster in proportion to its number of edges, and the fastest open
+link wins. That is a uniform choice among the open edges, and it changes only if the winner closes or a faster link
+opens.
+
+Only one walk ever leaves a matched node, so the times there can belong to the node and the number of the visit. A walk
+that takes such a node over from a later one then follows the same trail, and disturbs little else. At an unmatched
+node, which many walks may cross, each walk has times of its own.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+
+from decoytrail.functions.draws import draw, draw_value, extended, uniform, uniform_value
+from decoytrail.settings import AuditSettings
+
+
+def race_winner(seed: int, by: Sequence[str]) -> str:
+    """SQL for the next node of the walk ``(walk_id, path)`` at ``node``, or null if no link is open.
+
+    ``own_claim`` is null at an unmatched node. ``options`` is an array of ``(dst, weight, claim)``, where a link is
+    open to the walks up to its claim.
+    """
+    visit_no = "size(path) - size(array_remove(path, node))"
+    lot = draw(seed, "race", *by, "node", visit_no, "IF(own_claim IS NULL, walk_id, 0)", "o.dst")
+    return f"""array_min(transform(filter(options, o -> o.claim >= walk_id),
+                                   o -> struct(-ln({uniform(lot)}) / o.weight AS time, o.dst))).dst"""
+
+
+class Walker:
+    """Runs covering walks one after the other over a graph in memory.
+
+    Args:
+        link_rows: ``(src, dst, weight)``.
+        matched: The nodes that a walk takes by visiting them.
+        settings: Gives the walk length and the seed.
+        network: The values of the columns that name the network.
+    """
+
+    def __init__(
+        self,
+        link_rows: Iterable[tuple[int, int, int]],
+        matched: set[int],
+        settings: AuditSettings,
+        network: Sequence[int],
+    ) -> None:
+        self._options = defaultdict(list)
+        for src, dst, weight in link_rows:
+            self._options[src].append((dst, weight))
+        self._matched = matched
+        self._max_length = settings.max_walk_length
+        self._races = draw_value(settings.seed, "race", *network)
+        self.taken: set[int] = set()
+
+    def walk(self, walk_id: int, start: int) -> list[int]:
+        """Run the next walk and take the matched nodes on it."""
+        path = [start]
+        while start not in self.taken and len(path) < self._max_length:
+            node = path[-1]
+            race = extended(self._races, node, path.count(node), 0 if node in self._matched else walk_id)
+            finishers = [
+                (-math.log(uniform_value(extended(race, dst))) / weight, dst)
+                for dst, weight in self._options[node]
+                if dst not in self.taken
+            ]
+            if not finishers:
+                break
+            path.append(min(finishers)[1])
+        self.taken |= self._matched.intersection(path)
+        return path

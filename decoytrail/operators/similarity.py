@@ -94,7 +94,7 @@ class SetIndex:
             cases.append(f"WHEN {size} THEN array({', '.join(keys)})")
         content = ", ".join([*self.by, "lane", "element_at(features, -i)", "element_at(features, -j)"])
         return sets.selectExpr("*", f"inline(CASE size(features) {' '.join(cases)} END)").selectExpr(
-            *sets.columns, f"xxhash64({content}) AS key"
+            *sets.columns, f"xxhash64({content}) AS key", "lane = 0 AND j <= 2 AS is_leading"
         )
 
     def _key_places(self, size: int, side: int) -> list[tuple[int, int, int]]:
@@ -154,12 +154,12 @@ class Search:
                 is_listed = "in_crowd IS NULL OR partner_in_crowd IS NULL"
 
         # Spark would size the probes as they were before their keys were listed, so the join is chosen here.
-        probes = probes.hint("broadcast" if n_probes <= 2 * task_rows(spark) else "merge")
+        probes = probes.hint("broadcast" if n_probes <= task_rows(spark) else "merge")
         entries = entries.withColumnsRenamed({"set_id": "partner_set", "features": "partner_features"})
-        overlap = "IF(set_id = partner_set, size(features), size(array_intersect(features, partner_features)))"
         self._listed = (
-            lookup(entries, probes, ["key", *index.by])
-            .selectExpr("*", f"{overlap} AS overlap")
+            lookup(entries.drop("is_leading"), probes, ["key", *index.by])
+            .where("is_leading OR set_id != partner_set")
+            .selectExpr("*", "size(array_intersect(features, partner_features)) AS overlap")
             .selectExpr("*", "overlap / (size(features) + size(partner_features) - overlap) AS score")
             .where(f"({is_listed}) AND score > {index.threshold}D")
         )

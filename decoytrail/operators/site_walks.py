@@ -1,20 +1,21 @@
 """Covering walks for many separate networks at once."""
 
-import random
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from decoytrail.functions.draws import draw_value
 from decoytrail.operators.coverage import cut_each_network, first_visits
 from decoytrail.operators.covering import covering_walks
-from decoytrail.operators.frames import solve_groups, stack
+from decoytrail.operators.frames import aggregate, solve_groups, stack
 from decoytrail.operators.graph import vertex_ids
 from decoytrail.operators.joins import lookup
+from decoytrail.operators.races import Walker
 from decoytrail.operators.walks import start_order, steps_of
 from decoytrail.schemas import SITE
-from decoytrail.settings import AuditSettings, task_rows
+from decoytrail.settings import AuditSettings, hub_links, task_rows
 from decoytrail.storage.scratch import Staged, stage
 
 WALKS = "site_id BIGINT, walk_id BIGINT, path ARRAY<BIGINT>"
@@ -25,13 +26,14 @@ def walk_sites(nodes: DataFrame, edges: DataFrame, settings: AuditSettings) -> D
 
     ``nodes`` has ``(site_id, id, is_matched)`` and ``edges`` has ``(site_id, src, dst)``.
 
-    A site that fits a task is walked there, at the cost of one shuffle for all such sites. Larger sites go through
-    the distributed passes of ``covering_walks``, which follow the same rules.
+    A site that fits a task is walked there, at the cost of one shuffle for all such sites. Sites that are larger or
+    have a hub go through the distributed passes of ``covering_walks``. Both ways give the same walks.
     """
+    spark = nodes.sparkSession
     rows = stack(nodes.selectExpr("site_id", "id AS src", "is_matched"), edges.select("site_id", "src", "dst"))
-    oversized = Staged(rows.groupBy(SITE).count().where(f"count > {task_rows(nodes.sparkSession)}").select(SITE))
-    small = lookup(rows, oversized.rows, SITE, "left_anti")
-    walks = solve_groups(small, "site_id", partial(_walk_in_memory, settings), WALKS)
+    sizes = aggregate(rows.groupBy("site_id", "src").count(), SITE, n_rows="sum(count)", busiest="max(count)")
+    oversized = Staged(sizes.where(f"n_rows > {task_rows(spark)} OR busiest > {hub_links(spark)}").select(SITE))
+    walks = solve_groups(lookup(rows, oversized.rows, SITE, "left_anti"), SITE, partial(_walk_in_memory, settings), WALKS)
     if oversized.count:
         large = (stage(lookup(table, oversized.rows, SITE, "left_semi")) for table in (nodes, edges))
         walks = stack(walks, _walk_distributed(*large, settings))
@@ -42,31 +44,18 @@ def _walk_distributed(nodes: DataFrame, edges: DataFrame, settings: AuditSetting
     matched = nodes.where("is_matched").selectExpr("site_id", "id AS node_id")
     starts = start_order(vertex_ids(nodes, edges, SITE), settings.seed, SITE)
     walks = covering_walks(edges, starts, matched, settings, by=SITE)
-    targets = nodes.groupBy(SITE).count().selectExpr("site_id", f"count * {settings.coverage}D AS target")
+    targets = aggregate(nodes, SITE, target=f"count(*) * {settings.coverage}D")
     return cut_each_network(walks, first_visits(steps_of(walks, SITE), matched, SITE), targets, SITE).drop("start_id")
 
 
 def _walk_in_memory(settings: AuditSettings, rows: list[dict]) -> Iterator[tuple[int, int, list[int]]]:
     site_id = rows[0]["site_id"]
-    is_matched = {row["src"]: row["is_matched"] for row in rows if row["dst"] is None}
-    edges = sorted((row["src"], row["dst"]) for row in rows if row["dst"] is not None)
-    vertices = sorted(set(is_matched).union(*edges))
-    neighbors = defaultdict(list)
-    for src, dst in edges:
-        neighbors[src].append(dst)
-
-    dice, taken = random.Random(f"{settings.seed}:{site_id}"), set()
-    for walk_id, start in enumerate(dice.sample(vertices, len(vertices)), start=1):
-        if len(taken) >= len(is_matched) * settings.coverage:
+    nodes = {row["src"] for row in rows if row["dst"] is None}
+    weights = Counter((row["src"], row["dst"]) for row in rows if row["dst"] is not None)
+    matched = {row["src"] for row in rows if row["is_matched"]}
+    walker = Walker(((*link, weight) for link, weight in weights.items()), matched, settings, [site_id])
+    lots = sorted((draw_value(settings.seed, "start", site_id, vertex), vertex) for vertex in nodes.union(*weights))
+    for walk_id, (_, start) in enumerate(lots, start=1):
+        if len(walker.taken) >= len(nodes) * settings.coverage:
             return
-        path = [start]
-        while start not in taken and len(path) < settings.max_walk_length and (options := neighbors[path[-1]]):
-            # An edge found closed is thrown away for good, so the whole site takes linear time.
-            slot = dice.randrange(len(options))
-            if options[slot] in taken:
-                options[slot] = options[-1]
-                options.pop()
-            else:
-                path.append(options[slot])
-        taken.update(node for node in path if is_matched.get(node))
-        yield site_id, walk_id, path
+        yield site_id, walk_id, walker.walk(walk_id, start)

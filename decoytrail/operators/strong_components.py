@@ -29,7 +29,7 @@ def strong_labels(link_rows: DataFrame) -> DataFrame:
         regions = stage(_regions(remaining.rows, attempt))
         found.append(regions.where("is_upstream AND is_downstream").selectExpr("id", "pivot_id AS label"))
         small, remaining = split_into_pieces(Staged(_links_on_possible_cycles(remaining.rows, regions)))
-        found.append(solve_groups(small, "bin", _components_in_memory, LABELS))
+        found.append(solve_groups(small, ["bin"], _components_in_memory, LABELS))
         if remaining is None:
             return stack(*found)
 

@@ -1,4 +1,4 @@
-"""Judge look-alike pairs by their connections, which matching on attributes ignores.
+"""Compare look-alike pairs by their connections, which matching on attributes ignores.
 
 ``pairs`` is always a stored table of ``(obs_id, base_id, score)``, since it is read several times.
 """

@@ -51,7 +51,7 @@ DEFAULTS = AuditSettings()
 
 def task_rows(spark: SparkSession) -> int:
     """Most rows of one group that a single task may hold in memory. Larger groups are worked on by joins."""
-    return int(spark.conf.get(TASK_ROWS_KEY, "50000"))
+    return int(spark.conf.get(TASK_ROWS_KEY, "100000"))
 
 
 def hub_links(spark: SparkSession) -> int:

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from decoytrail import schemas
 from decoytrail.operators.frames import literal_rows
 from decoytrail.sources import manifests, snapshots
 from decoytrail.sources.node_lines import MalformedLineError, format_lines, malformed_lines, parse_lines

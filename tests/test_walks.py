@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -129,26 +129,23 @@ def test_covering_walks_have_the_distribution_of_sequential_walks(spark, configu
     assert_frequencies(zip(local[::2], local[1::2], strict=True), series_chances([0, 1], 5))
 
 
-def test_small_and_large_sites_follow_the_same_rules(spark, configure):
-    configure({settings.TASK_ROWS_KEY: 40})
-    dice, sizes = random.Random(3), {1: 1, 2: 9, 3: 25, 4: 30}
-    nodes = [(site, n, dice.random() < (0.5 if site == 4 else 0.95)) for site, size in sizes.items() for n in range(size)]
-    edges = [(site, dice.randint(0, size), dice.randint(0, size)) for site, size in sizes.items() for _ in range(2 * size - 2)]
-    series = defaultdict(list)
-    for site, walk_id, path in rows_of(
-        walk_sites(
-            literal_rows(spark, nodes, "site_id BIGINT, id BIGINT, is_matched BOOLEAN"),
-            literal_rows(spark, edges, "site_id BIGINT, src BIGINT, dst BIGINT"),
-            AuditSettings(max_walk_length=3, coverage=0.7),
-        )
-    ):
-        series[site].append(path)
-        assert walk_id == len(series[site])
+def test_sites_get_the_same_walks_in_memory_and_distributed(spark, configure):
+    dice, sizes = random.Random(3), {1: 1, 2: 9, 3: 25, -4: 30}
+    nodes = [(site, n, dice.random() < (0.5 if site < 0 else 0.9)) for site in sizes for n in range(sizes[site])]
+    edges = [(site, *dice.choices(range(-1, n), k=2)) for site, n in sizes.items() for _ in range(3 * n - 3)]
+    node_rows = literal_rows(spark, nodes, "site_id BIGINT, id BIGINT, is_matched BOOLEAN")
+    edge_rows = literal_rows(spark, edges, "site_id BIGINT, src BIGINT, dst BIGINT")
+    options = AuditSettings(max_walk_length=5, coverage=0.7)
+    in_memory = rows_of(walk_sites(node_rows, edge_rows, options))
+    configure({settings.TASK_ROWS_KEY: 2})
+    assert rows_of(walk_sites(node_rows, edge_rows, options)) == in_memory
+
     for site, size in sizes.items():
+        paths = [path for own, _, path in in_memory if own == site]
         own_edges = [ends for own, *ends in edges if own == site]
         matched = {n for own, n, is_matched in nodes if own == site and is_matched}
-        covered = brute_force.assert_legal_series(series[site], brute_force.adjacency(own_edges), matched, 0.7 * size, 3)
-        assert len(covered) >= 0.7 * size or len(series[site]) == len(set(range(size)).union(*own_edges))
+        covered = brute_force.assert_legal_series(paths, brute_force.adjacency(own_edges), matched, 0.7 * size, 5)
+        assert len(covered) >= 0.7 * size or len(paths) == len(set(range(size)).union(*own_edges))
 
 
 def test_monitors_are_greedy_when_the_busiest_nodes_overlap(spark):
