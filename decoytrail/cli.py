@@ -13,7 +13,6 @@ from decoytrail.plans.catalog import named_queries
 from decoytrail.settings import AuditSettings
 from decoytrail.sources.manifests import read_manifests
 from decoytrail.sources.snapshots import read_records
-from decoytrail.storage.tables import write_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -61,7 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("query", help="run a named query")
     command.add_argument("name", choices=named_queries(), metavar="name")
     command.add_argument("data", help="folder of input tables")
-    command.add_argument("--output", help="write the table 'result' and the query's own output here, instead of showing")
+    command.add_argument("--output", help="keep the tables, reports or stream state that the query writes here")
+    command.add_argument("--result", help="write the result as Parquet to this new folder instead of showing its start")
     command.set_defaults(run=_query)
 
     commands.add_parser("list", help="describe the named queries").set_defaults(run=_list_queries)
@@ -101,8 +101,8 @@ def _query(args: argparse.Namespace) -> None:
     query = named_queries()[args.name]
     options = {"output": args.output} if "output" in inspect.signature(query).parameters else {}
     result = query(_session(), args.data, **options)
-    if args.output:
-        write_table(result, args.output, "result")
+    if args.result:
+        result.write.parquet(args.result)
     else:
         result.show(truncate=100)
 

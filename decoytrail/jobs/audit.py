@@ -151,7 +151,7 @@ def _advance(tables: Tables, state: AuditState, folder: str, output: str) -> Dat
     settings_row = literal_rows(spark, [(json.dumps(asdict(settings)),)], "settings STRING")
     vertices, *_ = side_by_side(
         spark,
-        lambda: write_table(_vertex_table(state, walks), output, "vertices"),
+        lambda: write_table(_vertex_table(state, walks), output, "vertices", replace=True),
         lambda: publish_report(results, valuable_ids(tables["base_nodes"]), output, settings, FIGURES_ONLY),
         lambda: write_table(walks.where(f"walk_id > {n_saved}"), folder, "walks"),
         lambda: write_table(results.reached.where(f"first_walk > {n_saved}"), folder, "visited"),

@@ -29,6 +29,6 @@ def publish_report(
     side_by_side(
         valuable.sparkSession,
         partial(write_text_files, pieces, output),
-        *(partial(write_table, ids, output, name) for name, ids in id_tables.items()),
+        *(partial(write_table, ids, output, name, replace=True) for name, ids in id_tables.items()),
     )
     return f"{output}/{settings.report_name}"

@@ -52,8 +52,8 @@ def take_inventory(records: DataFrame, manifests: DataFrame) -> DataFrame:
     inventory = Staged(
         counts.selectExpr("*", f"{reason} AS reason"), n_lacking=f"count({lacking})", example=f"min({lacking})"
     )
-    if inventory["n_lacking"]:
-        log.warning("%d site(s) have an empty node or edge list, first %d", inventory["n_lacking"], inventory["example"])
+    if n_lacking := inventory["n_lacking"]:
+        log.warning("%d site(s) have an empty node or edge list, such as site %d", n_lacking, inventory["example"])
     return inventory.rows
 
 
@@ -65,9 +65,10 @@ def list_sizes(inventory: DataFrame) -> DataFrame:
     )
 
 
-def write_skipped_sites(inventory: DataFrame, output: str) -> DataFrame:
+def write_skipped_sites(inventory: DataFrame, output: str, replace: bool = False) -> DataFrame:
     """Write the sites that cannot be audited, with the reason, as the table ``skipped_sites``."""
-    return write_table(inventory.where("reason IS NOT NULL").select("site_id", "reason"), output, "skipped_sites")
+    skipped = inventory.where("reason IS NOT NULL").select("site_id", "reason")
+    return write_table(skipped, output, "skipped_sites", replace)
 
 
 @dataclass(frozen=True)
@@ -137,7 +138,9 @@ def audit_sites(
     valuable = valuable_ids(sites.base_nodes, SITE)
     file = F.format_string("site_%d/%s", "site_id", F.lit(settings.report_name))
     pieces = report_pieces(results, valuable, settings.coverage).withColumn("file", file)
-    side_by_side(spark, lambda: write_text_files(pieces, output), lambda: write_skipped_sites(inventory, output))
+    side_by_side(
+        spark, lambda: write_text_files(pieces, output), lambda: write_skipped_sites(inventory, output, replace=True)
+    )
     return report_lines(results, valuable, settings.coverage)
 
 

@@ -41,7 +41,8 @@ def anomaly_scores(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     histograms = graded.unpivot([], signals, "signal", "grade").groupBy("signal", "grade").count().collect()
     scored = graded.select("id", *(_surprise(name, histograms).alias(f"{name}_surprise") for name in signals))
     scored = scored.selectExpr("*", f"{' + '.join(scored.columns[1:])} AS anomaly_score")
-    return numbered(scored, [], [F.desc("anomaly_score"), "id"], "place").selectExpr(*scored.columns, "place + 1 AS rank")
+    ranked = numbered(scored, [], [F.desc("anomaly_score"), "id"], "place")
+    return ranked.selectExpr(*scored.columns, "place + 1 AS rank")
 
 
 def _signed_log(name: str) -> str:

@@ -12,7 +12,6 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from decoytrail.functions.features import attributes
 from decoytrail.operators.frames import aggregate, literal_rows, stack
@@ -33,6 +32,9 @@ VALUE_INPUTS = (*INTEGER_ATTRIBUTES, "stored_value")
 DECOY_INPUTS = (*ATTRIBUTES, *CONNECTION_FIGURES)
 PAIR_INPUTS = ("score", "n_equal", "n_common", "n_union", "neighbor_score", *(f"same_{name}" for name in ATTRIBUTES))
 
+FOREST = {"numTrees": 16, "maxDepth": 6, "featureSubsetStrategy": "0.5"}
+TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 # One id in this many is kept out of training, so that a model can be judged on nodes it has not seen.
 HOLD_OUT_EVERY = 5
 
@@ -54,7 +56,7 @@ def with_pair_evidence(
     """Add the ``PAIR_INPUTS`` to a stored table of pairs: which fields agree, and how the neighbours compare."""
     compared = shared_neighbors(pairs, observed_edges, base_edges)
     for side, nodes in (("obs", observed_nodes), ("base", base_nodes)):
-        compared = lookup(compared, nodes.select(F.col("id").alias(f"{side}_id"), attributes().alias(side)), [f"{side}_id"])
+        compared = lookup(compared, nodes.select("id", attributes()).toDF(f"{side}_id", side), [f"{side}_id"])
     return (
         compared.selectExpr("*", *(f"int(obs.{name} = base.{name}) AS same_{name}" for name in ATTRIBUTES))
         .selectExpr("*", f"{' + '.join(f'same_{name}' for name in ATTRIBUTES)} AS n_equal")
@@ -75,10 +77,8 @@ class Classifier:
         examples = rows.where("NOT held_out").selectExpr(*numbers.values(), f"double({label}) AS label", "1D AS weight")
         # A faint prior of one example per label keeps the model defined when a label, or all data, is missing.
         prior = literal_rows(rows.sparkSession, [(0.0, 1e-3), (1.0, 1e-3)], "label DOUBLE, weight DOUBLE")
-        training = stack(examples, prior).fillna(0).withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-        forest = RandomForestClassifier(
-            numTrees=16, maxDepth=6, featureSubsetStrategy="0.5", weightCol="weight", probabilityCol="chances", seed=seed
-        )
+        training = stack(examples, prior).fillna(0).withMetadata("label", TWO_CLASSES)
+        forest = RandomForestClassifier(**FOREST, weightCol="weight", probabilityCol="chances", seed=seed)
         assembler = VectorAssembler(inputCols=list(numbers), outputCol="features")
         # The copy sheds the training summary, which holds on to the session and cannot be sent to tasks.
         return cls(Pipeline(stages=[assembler, forest]).fit(training).copy())
@@ -89,9 +89,9 @@ class Classifier:
         return cls(PipelineModel.load(path))
 
     def save(self, output: str) -> str:
-        """Write the model as ``model`` inside ``output``, in place of an earlier one, and return its path."""
+        """Write the model as ``model`` inside ``output`` and return its path."""
         path = f"{output}/model"
-        self.model.write().overwrite().save(path)
+        self.model.save(path)
         return path
 
     def score(self, rows: DataFrame) -> DataFrame:

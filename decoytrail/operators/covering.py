@@ -20,7 +20,7 @@ from decoytrail.operators.joins import lookup, with_flag
 from decoytrail.operators.races import Walker, race_winner
 from decoytrail.operators.walks import HOPS_PER_PLAN, NEVER, steps_of
 from decoytrail.settings import DEFAULTS, AuditSettings, hub_links, task_rows
-from decoytrail.storage.scratch import Staged, stage
+from decoytrail.storage.scratch import Staged, scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
@@ -50,15 +50,14 @@ def covering_walks(
         by: Integer columns that name separate networks.
     """
     columns = [*by, "start_id", "walk_id", "path"]
-    link_rows, n_links, hubs = _prepare_links(edges, matched, settings.seed, by)
+    link_rows, n_links, hubs = _prepare_links(edges, matched, settings, by)
     walks = Staged(starts.selectExpr(*by, "start_id", "walk_id", "array(start_id) AS path"), unsettled="min(walk_id)")
     while (unsettled := walks["unsettled"]) is not None:
         settled = walks.rows.where(f"walk_id < {unsettled}").select(*columns)
         moving = walks.rows.where(f"walk_id >= {unsettled}")
-        claims = _claims(walks.rows, visited, by)
         is_taken = f"coalesce(own_claim < {unsettled}, false)"
         menus = Staged(
-            _menus(link_rows, claims, unsettled, by),
+            _menus(link_rows, _claims(walks.rows, visited, by), unsettled, by),
             n_taken=f"count_if({is_taken})",
             n_open_links=f"coalesce(sum(IF({is_taken}, 0, size(options))), 0)",
         )
@@ -68,21 +67,21 @@ def covering_walks(
         open_menus = menus.rows.where(f"NOT {is_taken}")
 
         # The last passes change only a few walks each. One task does that sooner, if what is left of the graph fits.
-        rows_left = max(menus["n_open_links"], menus.count - menus["n_taken"], walks.count)
-        if not hubs and menus["n_open_links"] <= n_links / 2 and rows_left <= task_rows(edges.sparkSession):
+        is_late = menus["n_open_links"] <= n_links / 2
+        fits = max(menus["n_open_links"], menus.count, walks.count) <= task_rows(edges.sparkSession)
+        if is_late and fits and not (hubs and hubs.any_open(menus.rows, unsettled)):
             return stack(settled, _finish_in_memory(moving, open_menus, settings, by))
 
-        if hubs:
-            moving = hubs.with_hops(moving, claims, settings.max_walk_length)
-        redone = _walk_again(moving, open_menus, settings, by)
-        previous, walks = walks, Staged(stack(settled, redone), unsettled="min(IF(has_changed, walk_id, NULL))")
-        previous.discard()
-        menus.discard()
+        with scratch_scope() as spent:
+            redone = _walk_again(hubs.with_hops(moving, menus.rows) if hubs else moving, open_menus, settings, by)
+            spent += [walks, menus]
+            walks = Staged(stack(settled, redone), unsettled="min(IF(has_changed, walk_id, NULL))")
+            spent.remove(walks)
     return walks.rows.select(*columns)
 
 
 def _prepare_links(
-    edges: DataFrame, matched: DataFrame, seed: int, by: Sequence[str]
+    edges: DataFrame, matched: DataFrame, settings: AuditSettings, by: Sequence[str]
 ) -> tuple[DataFrame, int, HubHops | None]:
     """Store the links, with whether their ``dst`` can be claimed, count them, and set those of hubs apart.
 
@@ -93,7 +92,7 @@ def _prepare_links(
     hub_ids = link_rows.groupBy(*node).count().where(f"count > {hub_links(edges.sparkSession)}")
     if not hub_ids.isEmpty():
         hub_ids = stage(hub_ids)
-        hubs = HubHops(lookup(link_rows, hub_ids, node, "left_semi"), seed, by)
+        hubs = HubHops(lookup(link_rows, hub_ids, node, "left_semi"), settings, by)
         link_rows = stage(lookup(link_rows, hub_ids, node, "left_anti"))
     loops = matched.selectExpr(*by, "node_id AS src", "node_id AS dst", "0L AS weight", "true AS is_claimable")
     return stack(link_rows, loops), stored.count, hubs

@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from decoytrail.functions.draws import draw
-from decoytrail.operators.frames import aggregate, stack, unroll
+from decoytrail.operators.frames import aggregate, side_by_side, stack, unroll
 from decoytrail.operators.joins import lookup
-from decoytrail.operators.walks import NEVER, edge_slots, steps_of
+from decoytrail.operators.races import VISIT_NO
+from decoytrail.operators.walks import NEVER, edge_slots
+from decoytrail.settings import AuditSettings
 from decoytrail.storage.scratch import Staged, stage
 
-# Each attempt lets the walks that are still searching try this many times more slots than the last.
-TRIES_GROWTH = 8
+# An attempt shares this many tries among the walks that are still searching, within the limits below.
+TRIES_PER_ATTEMPT = 1_000_000
+# Each walk gets between these many times more tries than in its last attempt.
+TRIES_GROWTH = (8, 256)
 
 
 class HubHops:
@@ -26,55 +30,81 @@ class HubHops:
     """
 
     COLUMN = "hub_hops"
-    NEXT_NODE = f"get(filter({COLUMN}, h -> h.step = size(path) - 1 AND h.src = node), 0).dst"
+    NEXT_NODE = f"get(filter({COLUMN}, h -> h.src = node AND h.visit_no = {VISIT_NO}), 0).dst"
 
-    def __init__(self, link_rows: DataFrame, seed: int, by: Sequence[str]) -> None:
-        self._seed = seed
+    def __init__(self, link_rows: DataFrame, settings: AuditSettings, by: Sequence[str]) -> None:
+        self._settings = settings
         self._by = by
         self._hub = [*by, "src"]
         # Edges that can never be claimed have the lowest slots.
         self._slots = stage(edge_slots(link_rows, ["is_claimable", "dst"], by))
         self._sizes = stage(aggregate(self._slots, self._hub, n_slots="count(*)", n_free="count_if(NOT is_claimable)"))
 
-    def with_hops(self, walks: DataFrame, claims: DataFrame, max_length: int) -> DataFrame:
-        """Add ``hub_hops``: where the walk goes, under ``claims``, from each hub on its path."""
-        slots = stage(
-            lookup(self._slots, claims, [*self._by, "dst"], "left").selectExpr(
-                *self._slots.columns, f"coalesce(IF(is_claimable, claim, NULL), {NEVER}) AS claim"
-            )
+    def with_hops(self, walks: DataFrame, claims: DataFrame) -> DataFrame:
+        """Add ``hub_hops``, where each walk goes from the hubs on its path, unless no walk is at one.
+
+        ``claims`` gives the ``own_claim`` of each ``node``, which is null or missing for an unmatched one.
+        """
+        slots, visits = side_by_side(
+            walks.sparkSession,
+            lambda: stage(self._with_claim(self._slots, claims, "dst")),
+            lambda: Staged(self._visits(walks, claims)),
         )
-        steps = steps_of(walks, self._by).where(f"step < {max_length - 1}").withColumnRenamed("node_id", "src")
-        searching = lookup(steps, self._sizes, self._hub)
-        hops = searching.limit(0).selectExpr("*", "bigint(NULL) AS dst")
-        first_try, n_tries = 0, TRIES_GROWTH
-        while True:
-            attempt = Staged(self._try_slots(searching, hops, slots, first_try, n_tries), n_found="count(dst)")
-            hops = stack(hops, attempt.rows.where("dst IS NOT NULL"))
-            if attempt["n_found"] == attempt.count:
-                break
-            searching = attempt.rows.where("dst IS NULL").drop("dst")
-            first_try, n_tries = first_try + n_tries, n_tries * TRIES_GROWTH
+        unsolved, n_unsolved = visits.rows, visits.count
+        found, first_try, n_tries = [], 0, 1
+        while n_unsolved:
+            fewest, most = (n_tries * factor for factor in TRIES_GROWTH)
+            n_tries = min(max(TRIES_PER_ATTEMPT // n_unsolved, fewest), most)
+            attempt = Staged(self._try_slots(unsolved, found, slots, first_try, n_tries), n_found="count(dst)")
+            found.append(attempt.rows.where("dst IS NOT NULL"))
+            unsolved, n_unsolved = attempt.rows.where("dst IS NULL").drop("dst"), attempt.count - attempt["n_found"]
+            first_try += n_tries
+        if not found:
+            return walks
         walk = [*self._by, "walk_id"]
-        return walks.join(aggregate(hops, walk, **{self.COLUMN: "collect_list(struct(step, src, dst))"}), walk, "left")
+        hops = aggregate(stack(*found), walk, **{self.COLUMN: "collect_list(struct(src, visit_no, dst))"})
+        return walks.join(hops, walk, "left")
+
+    def any_open(self, claims: DataFrame, walk_id: int) -> bool:
+        """Whether some hub is open to the given walk."""
+        return not self._with_claim(self._sizes, claims, "src").where(f"claim >= {walk_id}").isEmpty()
+
+    def _with_claim(self, rows: DataFrame, claims: DataFrame, end: str) -> DataFrame:
+        joined = lookup(rows, claims.selectExpr(*self._by, f"node AS {end}", "own_claim"), [*self._by, end], "left")
+        return joined.selectExpr(*rows.columns, f"coalesce(own_claim, {NEVER}) AS claim")
+
+    def _visits(self, walks: DataFrame, claims: DataFrame) -> DataFrame:
+        """The visits to open hubs that need a hop: those ``on_path``, and spare ones for a new path that has more."""
+        max_length = self._settings.max_walk_length
+        departures = walks.selectExpr(*self._by, "walk_id", f"slice(path, 1, {max_length - 1}) AS path")
+        nodes = departures.selectExpr("*", "explode(array_distinct(path)) AS node")
+        open_hubs = self._with_claim(self._sizes, claims, "src")
+        return (
+            lookup(nodes.selectExpr(*self._by, "walk_id", "node AS src", f"{VISIT_NO} AS n"), open_hubs, self._hub)
+            .where("claim >= walk_id")
+            .selectExpr("*", f"explode(sequence(1, greatest(n + 1, {max_length // 2}))) AS visit_no")
+            .selectExpr(*self._hub, "walk_id", "visit_no", "visit_no <= n AS on_path", "n_slots", "n_free")
+        )
 
     def _try_slots(
-        self, searching: DataFrame, hops: DataFrame, slots: DataFrame, first_try: int, n_tries: int
+        self, visits: DataFrame, found: list[DataFrame], slots: DataFrame, first_try: int, n_tries: int
     ) -> DataFrame:
-        """Add the ``dst`` of the first open slot tried, or null. Walks for which nothing is open are dropped."""
-        takers = aggregate(hops, [*self._by, "dst"], taker="min(walk_id)")
-        claimable = lookup(slots.where("is_claimable"), takers, [*self._by, "dst"], "left")
-        last_open = aggregate(claimable, self._hub, open_until="max(least(claim, taker))")
+        """Add the ``dst`` of the first open slot tried, or null. Visits for which nothing is open are dropped."""
+        claimable = slots.where("is_claimable")
+        if found:
+            takers = aggregate(stack(*found).where("on_path"), [*self._by, "dst"], taker="min(walk_id)")
+            claimable = lookup(claimable, takers, [*self._by, "dst"], "left")
+            claimable = claimable.selectExpr(*self._hub, "least(claim, taker) AS claim")
         hopeful = (
-            lookup(searching, last_open, self._hub, "left")
-            .selectExpr(*searching.columns, "IF(open_until >= walk_id, n_slots, n_free) AS n_candidates")
+            lookup(visits, aggregate(claimable, self._hub, open_until="max(claim)"), self._hub, "left")
+            .selectExpr(*visits.columns, "IF(open_until >= walk_id, n_slots, n_free) AS n_candidates")
             .where("n_candidates > 0")
         )
-        drawn = draw(self._seed, "try", *self._by, "walk_id", "step", "try_no")
-        tries = unroll(hopeful, f"{first_try}L", f"{n_tries}L", "try_no").selectExpr(
-            "*", f"pmod({drawn}, n_candidates) AS slot"
-        )
+        drawn = draw(self._settings.seed, "try", *self._hub, "walk_id", "visit_no", "try_no")
+        tries = unroll(hopeful, f"{first_try}L", f"{n_tries}L", "try_no")
+        tries = tries.selectExpr("*", f"pmod({drawn}, n_candidates) AS slot")
         return aggregate(
             lookup(tries, slots, [*self._hub, "slot"], "left"),
-            searching.columns,
+            visits.columns,
             dst="min_by(dst, IF(claim >= walk_id, try_no, NULL))",
         )

@@ -1,5 +1,6 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -31,16 +32,19 @@ def with_flag(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
     return lookup(rows, marked, members.columns, "left").withColumn(name, F.expr(f"{name} IS NOT NULL"))
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str], n_rows: float = math.inf) -> DataFrame:
     """Inner join where a key may repeat on both sides, for results that call for every such combination.
 
     Adaptive execution sees only input sizes, while here it is the output of a key that can swamp a task. So the
     output of each key is counted first. Where it is too large, the key's bigger side is dealt out over shards and its
-    smaller side is copied to each. Both inputs are read twice and should be cheap to read.
+    smaller side is copied to each. Both inputs are read twice and should be cheap to read. A caller that knows the
+    size of the whole output passes it as ``n_rows``, which saves the counting if it is small.
     """
     spark = left.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shard_rows = STREAMED_ROWS_FACTOR * task_rows(spark)
+    if n_rows <= shard_rows:
+        return left.join(right, list(on))
     keys = stack(left.selectExpr(*on, "true AS is_left"), right.selectExpr(*on, "false AS is_left"))
     hot_keys = Staged(
         aggregate(keys, on, n_left="count_if(is_left)", n_right="count_if(NOT is_left)")

@@ -75,8 +75,8 @@ def lookalike_labels(nodes: DataFrame, threshold: float = THRESHOLD) -> DataFram
     the same sets as linking it to all of them.
     """
     index = SetIndex(nodes.limit(0), nodes, threshold)
-    links = Search(index, index.sets, index.sets).leading("partner_set").selectExpr("set_id AS src", "partner_set AS dst")
-    labels = connected_labels(links).withColumnRenamed("id", "set_id")
+    links = Search(index, index.sets, index.sets).leading("partner_set")
+    labels = connected_labels(links.selectExpr("set_id AS src", "partner_set AS dst")).withColumnRenamed("id", "set_id")
     return lookup(index.with_set_id(index.base), labels, ["set_id"], "left").selectExpr(
         "base_id AS id", "coalesce(label, set_id) AS label"
     )

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from decoytrail.storage.scratch import stage
+from decoytrail.storage.scratch import Staged
 
 # Each pass of order_statistics fixes this many bits of the answer.
 HISTOGRAM_BITS = 11
@@ -26,45 +26,54 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str | Column]
+    n_slices: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> "OrderedGroups":
         """Slice ``rows``. The slices are stored because their bounds come from a sample and must not move."""
-        ranged = rows.repartitionByRange(*keys, *order)
-        return cls(stage(ranged.withColumn("_slice", F.spark_partition_id())), keys, order)
+        ranged = rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice", "0 AS _all")
+        sliced = Staged(ranged, n_slices="coalesce(max(_slice) + 1, 0)")
+        return cls(sliced.rows, keys or ["_all"], order, sliced["n_slices"])
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop("_slice")
+        return self.sliced.drop("_slice", "_all")
 
     def with_sum_before(self, name: str, value: str) -> "OrderedGroups":
         """Add the sum of the SQL expression ``value`` over the group's earlier rows, 0 for the first."""
-        return self._with_running(name, value, F.sum, "coalesce(_within, 0) + coalesce(_carried, 0)")
+        return self._with_running(F.sum, value, -1, f"coalesce(_within, 0) + coalesce(_carried, 0) AS {name}")
 
     def with_max_before(self, name: str, value: str) -> "OrderedGroups":
         """Add the largest ``value`` among the group's earlier rows, null for the first."""
-        return self._with_running(name, value, F.max, "greatest(_within, _carried)")
+        return self._with_running(F.max, value, -1, f"greatest(_within, _carried) AS {name}")
+
+    def with_union_so_far(self, name: str, sketch: str) -> "OrderedGroups":
+        """Add the union of the HyperLogLog column ``sketch`` over this row and the group's earlier ones."""
+        union = f"hll_union(_within, coalesce(_carried, _within)) AS {name}"
+        return self._with_running(F.hll_union_agg, sketch, Window.currentRow, union)
 
     def _with_running(
-        self, name: str, value: str, aggregate: Callable[[Column], Column], combine: str
+        self, function: Callable[[Column], Column], value: str, last_row: int, result: str
     ) -> "OrderedGroups":
-        part = [*self.keys, "_slice"]
-        earlier_rows = Window.partitionBy(*part).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
-        earlier_slices = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        # Only a slice's first group can have begun earlier, so this has at most one row per partition.
-        carried = (
-            self.sliced.groupBy(*part)
-            .agg(aggregate(F.expr(value)).alias("_part"))
-            .select(*part, aggregate(F.col("_part")).over(earlier_slices).alias("_carried"))
-            .where("_carried IS NOT NULL")
-        )
-        running = (
-            self.sliced.withColumn("_within", aggregate(F.expr(value)).over(earlier_rows))
-            .join(F.broadcast(carried), part, "left")
-            .selectExpr(*self.sliced.columns, f"{combine} AS {name}")
-        )
-        return replace(self, sliced=running)
+        """Add ``result``, made of the aggregate ``_within`` the slice and that ``_carried`` from earlier ones."""
+        part, aggregate = [*self.keys, "_slice"], function(F.expr(value))
+        rows_so_far = Window.partitionBy(*part).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, last_row)
+        running = self.sliced.withColumn("_within", aggregate.over(rows_so_far))
+        if self.n_slices > 1:
+            earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+            # Only a slice's first group can have begun earlier, so this has at most one row per slice.
+            carries = (
+                self.sliced.groupBy(*part)
+                .agg(aggregate.alias("_part"))
+                .withColumns({"_carried": function(F.col("_part")).over(earlier), "_n": F.count("*").over(earlier)})
+                .where("_n > 0")
+                .select(*part, "_carried")
+            )
+            running = running.join(F.broadcast(carries), part, "left")
+        else:
+            running = running.withColumn("_carried", F.lit(None))
+        return replace(self, sliced=running.selectExpr(*self.sliced.columns, result))
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:

@@ -16,6 +16,9 @@ from collections.abc import Iterable, Sequence
 from decoytrail.functions.draws import draw, draw_value, extended, uniform, uniform_value
 from decoytrail.settings import AuditSettings
 
+# How often the walk has stood at the node, this time included.
+VISIT_NO = "size(path) - size(array_remove(path, node))"
+
 
 def race_winner(seed: int, by: Sequence[str]) -> str:
     """SQL for the next node of the walk ``(walk_id, path)`` at ``node``, or null if no link is open.
@@ -23,8 +26,7 @@ def race_winner(seed: int, by: Sequence[str]) -> str:
     ``own_claim`` is null at an unmatched node. ``options`` is an array of ``(dst, weight, claim)``, where a link is
     open to the walks up to its claim.
     """
-    visit_no = "size(path) - size(array_remove(path, node))"
-    lot = draw(seed, "race", *by, "node", visit_no, "IF(own_claim IS NULL, walk_id, 0)", "o.dst")
+    lot = draw(seed, "race", *by, "node", VISIT_NO, "IF(own_claim IS NULL, walk_id, 0)", "o.dst")
     return f"""array_min(transform(filter(options, o -> o.claim >= walk_id),
                                    o -> struct(-ln({uniform(lot)}) / o.weight AS time, o.dst))).dst"""
 

@@ -69,8 +69,8 @@ def report_pieces(results: WalkResults, valuable: DataFrame, coverage: float, la
         valuable.selectExpr(*by, "'valuable' AS list", "id"),
         results.reached.selectExpr(*by, "outcome AS list", "node_id AS id"),
     )
-    line_no = " ".join(f"WHEN '{name}' THEN {number}" for name, number in list_lines.items())
-    placed = ids.selectExpr(*by, f"CASE list {line_no} END AS line_no", f"shiftright(id, {PIECE_BITS}) AS position", "id")
+    cases = " ".join(f"WHEN '{name}' THEN {number}" for name, number in list_lines.items())
+    placed = ids.selectExpr("*", f"CASE list {cases} END AS line_no", f"shiftright(id, {PIECE_BITS}) AS position")
     stretches = aggregate(
         placed.where("line_no IS NOT NULL"),
         [*by, "line_no", "position"],

@@ -24,6 +24,9 @@ from decoytrail.storage.scratch import Staged, stage
 # Keys from beyond a set's five largest values are "deep". They are rarely needed and the least selective.
 SHALLOW_PLACES = 5
 
+# The two sides of a search.
+ASKING, PARTNER = 1, -1
+
 
 def value_sets(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Reduce nodes to ``(id, features)``."""
@@ -87,7 +90,7 @@ class SetIndex:
         return lookup(nodes, self.sets.select(*on, "set_id"), on).drop("features")
 
     def keyed(self, sets: DataFrame, side: int) -> DataFrame:
-        """Repeat each of the ``sets`` for every ``key`` that it has on ``side`` 1 or -1 of a search."""
+        """Repeat each of the ``sets`` for every ``key`` that it has on one side. One key per set ``is_leading``."""
         cases = []
         for size in self.sizes:
             keys = (f"named_struct('lane', {lane}, 'i', {i}, 'j', {j})" for lane, i, j in self._key_places(size, side))
@@ -132,37 +135,30 @@ class Search:
     def __init__(self, index: SetIndex, asking: DataFrame, partners: DataFrame) -> None:
         spark = asking.sparkSession
         self._own = [*index.by, "set_id", "features"]
-        self._crowd = None
         asking = asking.select(*self._own)
-        probes, entries = index.keyed(asking, 1), index.keyed(partners, -1)
+        probes, entries = index.keyed(asking, ASKING), index.keyed(partners, PARTNER)
         load = probes.groupBy("key").count()
         n_probes, busiest = load.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-
-        # Under any other key, one side is small, so the candidates are at most crowd_size times the keys.
-        is_large, is_listed = f"count > {crowd_size(spark)}", "true"
-        if busiest > crowd_size(spark):
-            crowded = Staged(load.where(is_large).join(entries.groupBy("key").count().where(is_large), "key", "semi"))
-            if crowded.count:
-                members = lookup(stack(probes, entries), crowded.rows, ["key"], "left_semi").select(*self._own)
-                shared = stage(with_shared_values(members.distinct(), index.by).select("set_id", "shared"))
-                self._crowd = SubsetSearch(
-                    asking.join(shared, "set_id"), partners.join(shared, "set_id"), index.threshold, index.sizes, index.by
-                )
-                probes = index.keyed(asking.join(shared.selectExpr("set_id", "1 AS in_crowd"), "set_id", "left"), 1)
-                probes = lookup(probes, crowded.rows, ["key"], "left_anti")
-                entries = index.keyed(partners.join(shared.selectExpr("set_id", "1 AS partner_in_crowd"), "set_id", "left"), -1)
-                is_listed = "in_crowd IS NULL OR partner_in_crowd IS NULL"
-
         # Spark would size the probes as they were before their keys were listed, so the join is chosen here.
-        probes = probes.hint("broadcast" if n_probes <= task_rows(spark) else "merge")
-        entries = entries.withColumnsRenamed({"set_id": "partner_set", "features": "partner_features"})
-        self._listed = (
-            lookup(entries.drop("is_leading"), probes, ["key", *index.by])
-            .where("is_leading OR set_id != partner_set")
-            .selectExpr("*", "size(array_intersect(features, partner_features)) AS overlap")
-            .selectExpr("*", "overlap / (size(features) + size(partner_features) - overlap) AS score")
-            .where(f"({is_listed}) AND score > {index.threshold}D")
+        join = "broadcast" if n_probes <= task_rows(spark) else "merge"
+        may_be_crowded = busiest > crowd_size(spark)
+        crowded_keys = Staged(_busy_keys(probes).intersect(_busy_keys(entries))) if may_be_crowded else None
+        if crowded_keys is None or not crowded_keys.count:
+            self._crowd = None
+            self._listed = _scored_meetings(index, probes.hint(join), entries)
+            return
+
+        members = lookup(stack(probes, entries), crowded_keys.rows, ["key"], "left_semi").select(*self._own).distinct()
+        crowd = stage(with_shared_values(members, index.by).select("set_id", "shared"))
+        self._crowd = SubsetSearch(
+            asking.join(crowd, "set_id"), partners.join(crowd, "set_id"), index.threshold, index.sizes, index.by
         )
+        # A pair with both sets in the crowd is found there. Any other pair shares a key that is not crowded.
+        asking = asking.join(crowd.selectExpr("set_id", "true AS in_crowd"), "set_id", "left")
+        partners = partners.join(crowd.selectExpr("set_id", "true AS partner_in_crowd"), "set_id", "left")
+        probes = lookup(index.keyed(asking, ASKING), crowded_keys.rows, ["key"], "left_anti")
+        meetings = _scored_meetings(index, probes.hint(join), index.keyed(partners, PARTNER))
+        self._listed = meetings.where("in_crowd IS NULL OR partner_in_crowd IS NULL")
 
     def all(self) -> DataFrame:
         """Every ``(set_id, partner_set, score)``."""
@@ -186,3 +182,19 @@ class Search:
             terms = stack(terms, self._crowd.terms(counts))
         totals = aggregate(terms, ["set_id", "score"], **{name: f"sum({name})" for name in counts})
         return totals.where(" OR ".join(f"{name} > 0" for name in counts))
+
+
+def _busy_keys(keyed: DataFrame) -> DataFrame:
+    return keyed.groupBy("key").count().where(f"count > {crowd_size(keyed.sparkSession)}").select("key")
+
+
+def _scored_meetings(index: SetIndex, probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Score the sets that share a key. No key is busy on both sides, so the work is linear in the keys."""
+    entries = entries.drop("is_leading").withColumnsRenamed({"set_id": "partner_set", "features": "partner_features"})
+    return (
+        lookup(entries, probes, ["key", *index.by])
+        .where("is_leading OR set_id != partner_set")
+        .selectExpr("*", "size(array_intersect(features, partner_features)) AS overlap")
+        .selectExpr("*", "overlap / (size(features) + size(partner_features) - overlap) AS score")
+        .where(f"score > {index.threshold}D")
+    )

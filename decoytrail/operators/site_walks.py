@@ -33,7 +33,8 @@ def walk_sites(nodes: DataFrame, edges: DataFrame, settings: AuditSettings) -> D
     rows = stack(nodes.selectExpr("site_id", "id AS src", "is_matched"), edges.select("site_id", "src", "dst"))
     sizes = aggregate(rows.groupBy("site_id", "src").count(), SITE, n_rows="sum(count)", busiest="max(count)")
     oversized = Staged(sizes.where(f"n_rows > {task_rows(spark)} OR busiest > {hub_links(spark)}").select(SITE))
-    walks = solve_groups(lookup(rows, oversized.rows, SITE, "left_anti"), SITE, partial(_walk_in_memory, settings), WALKS)
+    small = lookup(rows, oversized.rows, SITE, "left_anti")
+    walks = solve_groups(small, SITE, partial(_walk_in_memory, settings), WALKS)
     if oversized.count:
         large = (stage(lookup(table, oversized.rows, SITE, "left_semi")) for table in (nodes, edges))
         walks = stack(walks, _walk_distributed(*large, settings))

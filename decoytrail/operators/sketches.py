@@ -1,4 +1,4 @@
-"""Answers from small, mergeable summaries."""
+"""Estimates from sketches and samples, whose size does not grow with the data."""
 
 from datetime import date
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from decoytrail.functions.times import utc_date
 from decoytrail.operators.frames import aggregate
+from decoytrail.operators.ordering import OrderedGroups
+from decoytrail.settings import SEED
 
 # Sketches of 2 ** 14 registers have a standard error of 0.8% and take at most 16 KB.
 DAILY_SKETCH_BITS = 14
@@ -19,12 +21,13 @@ def daily_summaries(log: DataFrame) -> DataFrame:
 
 
 def coverage_over_time(summaries: DataFrame) -> DataFrame:
-    """Estimate the distinct nodes of each day and of all days up to it. The window sees one row per calendar day."""
-    return summaries.selectExpr(
+    """Estimate the distinct nodes of each day and of all days up to it."""
+    days = OrderedGroups.of(summaries, [], ["seen_day"]).with_union_so_far("so_far", "nodes").rows
+    return days.selectExpr(
         "seen_day",
         "n_steps",
         "hll_sketch_estimate(nodes) AS nodes_today",
-        "hll_sketch_estimate(hll_union_agg(nodes) OVER (ORDER BY seen_day)) AS nodes_so_far",
+        "hll_sketch_estimate(so_far) AS nodes_so_far",
     )
 
 
@@ -34,13 +37,15 @@ def nodes_between(summaries: DataFrame, first_day: date, last_day: date) -> int:
     return days.selectExpr("hll_sketch_estimate(hll_union_agg(nodes))").first()[0]
 
 
-def busiest_targets(edges: DataFrame, share: float = 0.002) -> DataFrame:
-    """``(node_id, n_edges)`` for the nodes at which at least ``share`` of the edges end.
+def busiest_targets(edges: DataFrame, share: float = 0.002, seed: int = SEED) -> DataFrame:
+    """``(node_id, n_edges)`` for every node at which ``share`` of the edges end, and for none below half of that.
 
-    A first scan keeps a fixed number of counters, which cannot lose a node of half that share. A second scan counts
-    those candidates exactly. Neither shuffles more than the counters.
+    The counts come from a uniform sample, so the shuffle does not grow with the table. The sample is so large that an
+    error of half the share is at least ten standard deviations: 25 million edges by default. A smaller table is
+    counted in full.
     """
-    # There are at most 2 / share candidates, whatever the size of the table.
-    candidates = edges.stat.freqItems(["dst"], share / 2).selectExpr("explode(dst_freqItems) AS node_id")
-    ends = edges.selectExpr("dst AS node_id").join(F.broadcast(candidates), "node_id", "left_semi")
-    return aggregate(ends, ["node_id"], n_edges="count(*)").where(f"n_edges >= {share} * {edges.count()}L")
+    n_edges = max(edges.count(), 1)
+    fraction = min((10 / share) ** 2 / n_edges, 1.0)
+    ends = edges.selectExpr("dst AS node_id").sample(fraction, seed)
+    counts = aggregate(ends, ["node_id"], n_edges=f"bigint(count(*) / {fraction}D)")
+    return counts.where(f"n_edges >= {0.75 * share * n_edges}D")

@@ -41,7 +41,8 @@ class SubsetSearch:
         self, asking: DataFrame, partners: DataFrame, threshold: float, sizes: range, by: Sequence[str]
     ) -> None:
         self._threshold, self._sizes, self._by = threshold, sizes, by
-        self._itself = partners.join(asking, "set_id", "left_semi").selectExpr("*", "set_id AS partner_set", "1D AS score")
+        on_both_sides = partners.join(asking, "set_id", "left_semi")
+        self._itself = on_both_sides.selectExpr("*", "set_id AS partner_set", "1D AS score")
         self._entries = (
             self._with_key(self._subsets(partners), "size")
             .withColumnRenamed("set_id", "partner_set")

@@ -1,7 +1,4 @@
-"""Compare look-alike pairs by their connections, which matching on attributes ignores.
-
-``pairs`` is always a stored table of ``(obs_id, base_id, score)``, since it is read several times.
-"""
+"""Compare look-alike pairs by their connections, which matching on attributes ignores."""
 
 from pyspark.sql import DataFrame
 
@@ -9,26 +6,62 @@ from decoytrail.functions.features import jaccard
 from decoytrail.operators import graph
 from decoytrail.operators.frames import aggregate, stack
 from decoytrail.operators.joins import fan_out_join, lookup
-from decoytrail.storage.scratch import stage
+from decoytrail.storage.scratch import Staged, stage
 
 PAIR = ["obs_id", "base_id"]
 
 
+class IdLists:
+    """Lists of distinct ids, of several kinds, kept as rows so that a list may be of any length.
+
+    The methods take rows that each name two lists, by ``left_kind`` and ``left_owner`` and likewise on the right. They
+    only ever go through the shorter of the two, so comparing many small nodes with a hub stays cheap.
+
+    Args:
+        **kinds: For each kind of list, a table of two columns: the owner of a list and an item on it.
+    """
+
+    def __init__(self, **kinds: DataFrame) -> None:
+        tagged = (rows.toDF("owner", "item").selectExpr("*", f"'{kind}' AS kind") for kind, rows in kinds.items())
+        self._items = stage(stack(*tagged).distinct())
+
+    def measure(self, rows: DataFrame) -> Staged:
+        """Store ``rows`` with ``left_length`` and ``right_length``."""
+        lengths = aggregate(self._items, ["owner", "kind"], length="count(*)")
+        for side in ("left", "right"):
+            names = [f"{side}_{name}" for name in lengths.columns]
+            rows = lookup(rows, lengths.toDF(*names), names[:2], "left").fillna(0, names[2:])
+        return Staged(rows, n_items="coalesce(sum(least(left_length, right_length)), 0)")
+
+    def items_of_shorter(self, measured: Staged) -> DataFrame:
+        """Repeat each row for every ``item`` of its shorter list. Adds ``is_left`` and the name of the other list."""
+        chosen = measured.rows.selectExpr("*", "left_length <= right_length AS is_left").selectExpr(
+            "*",
+            *(f"IF(is_left, left_{name}, right_{name}) AS {name}" for name in ("owner", "kind")),
+            *(f"IF(is_left, right_{name}, left_{name}) AS other_{name}" for name in ("owner", "kind")),
+        )
+        return fan_out_join(chosen, self._items, ["owner", "kind"], measured["n_items"])
+
+    def common_items(self, measured: Staged) -> DataFrame:
+        """Repeat each row for every ``item`` that is on both of its lists."""
+        others = self._items.selectExpr("item", "owner AS other_owner", "kind AS other_kind")
+        return lookup(self.items_of_shorter(measured), others, others.columns, "left_semi")
+
+
 def shared_neighbors(pairs: DataFrame, observed_edges: DataFrame, base_edges: DataFrame) -> DataFrame:
     """Add ``n_common``, ``n_union`` and ``neighbor_score``, which compare the two nodes' sets of neighbours.
 
     A neighbour is another node joined by an edge in either direction, in the node's own snapshot.
     """
-    neighbors = _lists(
-        graph.both_ways(observed_edges.select("src", "dst").where("src != dst")),
-        graph.both_ways(base_edges.select("src", "dst").where("src != dst")),
+    neighbors = IdLists(
+        observed=graph.both_ways(observed_edges.select("src", "dst").where("src != dst")),
+        base=graph.both_ways(base_edges.select("src", "dst").where("src != dst")),
     )
-    sized = _with_lengths(pairs, neighbors)
-    common = aggregate(_common_items(sized, neighbors), PAIR, n_common="count(*)")
+    measured = neighbors.measure(_naming_own_lists(pairs))
     return (
-        sized.join(common, PAIR, "left")
+        measured.rows.join(aggregate(neighbors.common_items(measured), PAIR, n_common="count(*)"), PAIR, "left")
         .fillna(0, ["n_common"])
-        .selectExpr(*pairs.columns, "n_common", "obs_length + base_length - n_common AS n_union")
+        .selectExpr(*pairs.columns, "n_common", "left_length + right_length - n_common AS n_union")
         .withColumn("neighbor_score", jaccard("n_common", "n_union"))
     )
 
@@ -36,96 +69,51 @@ def shared_neighbors(pairs: DataFrame, observed_edges: DataFrame, base_edges: Da
 def simrank(
     pairs: DataFrame, observed_edges: DataFrame, base_edges: DataFrame, iterations: int = 5, own_share: float = 0.2
 ) -> DataFrame:
-    """Add ``simrank``: a pair is alike if its nodes lead to pairs that are alike.
+    """Add ``simrank`` to a stored table of pairs: a pair is alike if its nodes lead to pairs that are alike.
 
     Only the given pairs have a similarity, at first their score. Each iteration sets it to ``own_share`` of the score
     plus the rest of the mean over all combinations of the two nodes' out-neighbours. Combinations that are not a pair
     add nothing, so they are counted but never listed.
     """
-    successors = _lists(observed_edges, base_edges)
-    sized = _with_lengths(pairs, successors)
-    supports = stage(_successor_pairs(sized, successors))
-    own = sized.selectExpr(*PAIR, "score", "double(obs_length) * base_length AS n_combinations")
+    lists = IdLists(
+        observed=observed_edges.select("src", "dst"),
+        base=base_edges.select("src", "dst"),
+        base_partners=pairs.select("obs_id", "base_id"),
+        observed_partners=pairs.select("base_id", "obs_id"),
+    )
+    measured = lists.measure(_naming_own_lists(pairs))
+    supports = stage(_successor_pairs(measured, lists))
+    own = measured.rows.selectExpr(*PAIR, "score", "double(left_length) * right_length AS n_combinations")
     mean = "coalesce(try_divide(sum(simrank), max(n_combinations)), 0)"
+    update = f"{own_share}D * max(score) + {1 - own_share}D * {mean}"
     state = pairs.selectExpr(*PAIR, "score", "score AS simrank")
     for _ in range(iterations):
         previous = state.selectExpr("obs_id AS next_obs", "base_id AS next_base", "simrank")
         inbox = lookup(supports, previous, ["next_obs", "next_base"]).select(*PAIR, "simrank")
-        state = aggregate(
-            stack(inbox, own), PAIR, score="max(score)", simrank=f"{own_share}D * max(score) + {1 - own_share}D * {mean}"
-        )
+        state = aggregate(stack(inbox, own), PAIR, score="max(score)", simrank=update)
     return state
 
 
-def _successor_pairs(sized: DataFrame, successors: DataFrame) -> DataFrame:
+def _naming_own_lists(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr(
+        "*", "'observed' AS left_kind", "obs_id AS left_owner", "'base' AS right_kind", "base_id AS right_owner"
+    )
+
+
+def _successor_pairs(measured: Staged, lists: IdLists) -> DataFrame:
     """For each pair, the pairs ``(next_obs, next_base)`` that its two nodes lead to.
 
     The node with fewer successors steps first. The partners of where it lands are then intersected with the
     successors of the other node.
     """
-    stepped = stage(_shorter_lists(sized, successors))
-    # Lists 0 and 1 are the successors in the observed and the base snapshot, lists 2 and 3 the partners there.
-    partners = sized.selectExpr("stack(2, 2, obs_id, base_id, 3, base_id, obs_id) AS (list, owner, item)")
-    lists = stack(successors, partners)
-    lengths = aggregate(partners, ["list", "owner"], n_partners="count(*)")
-    choices = lookup(
-        stepped.selectExpr(
-            *PAIR, "list = 0 AS obs_first", "list + 2 AS list", "item AS owner", "other_list", "other", "other_length"
-        ),
-        lengths,
-        ["list", "owner"],
-    ).selectExpr("*", "n_partners <= other_length AS by_partners")
-    second_steps = fan_out_join(
-        choices.selectExpr(
-            *PAIR,
-            "obs_first",
-            "owner AS landed",
-            "IF(by_partners, list, other_list) AS list",
-            "IF(by_partners, owner, other) AS owner",
-            "IF(by_partners, other_list, list) AS other_list",
-            "IF(by_partners, other, owner) AS other",
-        ),
-        lists,
-        ["list", "owner"],
-    )
-    return _also_in_other_list(second_steps, lists).selectExpr(
-        *PAIR, "IF(obs_first, landed, item) AS next_obs", "IF(obs_first, item, landed) AS next_base"
-    )
-
-
-def _lists(observed_edges: DataFrame, base_edges: DataFrame) -> DataFrame:
-    """Store each node's distinct ``dst`` values as ``(list, owner, item)``; list 0 is observed and list 1 base."""
-    sides = (
-        edges.selectExpr(f"{number} AS list", "src AS owner", "dst AS item")
-        for number, edges in enumerate((observed_edges, base_edges))
-    )
-    return stage(stack(*sides).distinct())
-
-
-def _with_lengths(pairs: DataFrame, lists: DataFrame) -> DataFrame:
-    for number, side in enumerate(("obs", "base")):
-        owners = lists.where(f"list = {number}").selectExpr(f"owner AS {side}_id")
-        pairs = lookup(pairs, aggregate(owners, [f"{side}_id"], **{f"{side}_length": "count(*)"}), [f"{side}_id"], "left")
-    return stage(pairs.fillna(0, ["obs_length", "base_length"]))
-
-
-def _shorter_lists(sized: DataFrame, lists: DataFrame) -> DataFrame:
-    """Repeat each pair for every ``item`` of its shorter list, so that a hub's many look-alikes stay cheap."""
-    chosen = sized.selectExpr("*", "obs_length <= base_length AS by_obs").selectExpr(
+    stepped = lists.items_of_shorter(measured).selectExpr(
         *PAIR,
-        "IF(by_obs, 0, 1) AS list",
-        "IF(by_obs, obs_id, base_id) AS owner",
-        "IF(by_obs, 1, 0) AS other_list",
-        "IF(by_obs, base_id, obs_id) AS other",
-        "greatest(obs_length, base_length) AS other_length",
+        "is_left AS observed_first",
+        "IF(is_left, 'base_partners', 'observed_partners') AS left_kind",
+        "item AS left_owner",
+        "other_kind AS right_kind",
+        "other_owner AS right_owner",
+    )
+    return lists.common_items(lists.measure(stepped)).selectExpr(
+        *PAIR, "IF(observed_first, left_owner, item) AS next_obs", "IF(observed_first, item, left_owner) AS next_base"
     )
-    return fan_out_join(chosen, lists, ["list", "owner"])
-
-
-def _also_in_other_list(items: DataFrame, lists: DataFrame) -> DataFrame:
-    others = lists.selectExpr("list AS other_list", "owner AS other", "item")
-    return lookup(items, others, ["item", "other", "other_list"], "left_semi")
-
-
-def _common_items(sized: DataFrame, lists: DataFrame) -> DataFrame:
-    return _also_in_other_list(_shorter_lists(sized, lists), lists)

@@ -98,7 +98,8 @@ class OpenHops:
         )
         ordered = OrderedGroups.of(merged, ["src"], [F.desc("open_until"), F.asc_nulls_last("dst")])
         counted = stage(ordered.with_sum_before("n_before", "weight").rows)
-        self._walks = counted.where("dst IS NULL AND n_before > 0").selectExpr("walk_id", "src", "n_before AS n_choices")
+        can_move = counted.where("dst IS NULL AND n_before > 0")
+        self._walks = can_move.selectExpr("walk_id", "src", "n_before AS n_choices")
         placed = counted.where("dst IS NOT NULL").select("src", "dst", "n_before", "weight")
         self._slots = unroll(placed, "n_before", "weight", "slot").select("src", "slot", "dst")
 

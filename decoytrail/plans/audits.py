@@ -25,13 +25,16 @@ def exposure_audit_resume(spark: SparkSession, data_dir: str, output: str | None
     """Audit in two runs: to half coverage, and then from the saved state to 90%."""
     output = output or scratch_folder(spark, "audit")
     audit.run_audit(spark, data_dir, output, AuditSettings(coverage=SAMPLE_COVERAGE))
-    return audit.resume_audit(spark, data_dir, output, COVERAGE).select("node_id", "outcome", "walk_id", "path", "run_no")
+    vertices = audit.resume_audit(spark, data_dir, output, COVERAGE)
+    return vertices.select("node_id", "outcome", "walk_id", "path", "run_no")
 
 
 def exposure_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare outcomes and walk statistics across coverage targets, by cutting one series of walks at each."""
     tables = Tables(spark, data_dir)
-    starts, outcomes = side_by_side(spark, lambda: audit.walk_starts(tables), lambda: stage(audit.node_outcomes(tables)))
+    starts, outcomes = side_by_side(
+        spark, lambda: audit.walk_starts(tables), lambda: stage(audit.node_outcomes(tables))
+    )
     walks = covering_walks(tables["observed_edges"], starts, outcomes.select("node_id"))
     return WalkResults.of(steps_of(walks), outcomes).curve(tables["observed_nodes"].count(), COVERAGE_PERCENTS)
 

@@ -46,7 +46,8 @@ GROUP BY site_id, change"""
 
 
 SITE_MANIFEST_RECONCILE = _agreement(
-    f"""SELECT site_id, id, CASE WHEN b.f IS NULL THEN 'added' WHEN o.f IS NULL THEN 'removed' ELSE 'modified' END change
+    f"""SELECT site_id, id,
+               CASE WHEN b.f IS NULL THEN 'added' WHEN o.f IS NULL THEN 'removed' ELSE 'modified' END AS change
         FROM seen o FULL JOIN known b USING (site_id, id) WHERE {differ("o", "b")}""",
     "SELECT DISTINCT site_id, node_id, change FROM listed_nodes",
 )

@@ -54,7 +54,8 @@ WITH {SCANS},
         SELECT *, struct_pack({ATTRIBUTE_LIST}) AS fields FROM scans
         QUALIFY row_number() OVER (PARTITION BY id, scanned_at ORDER BY line_id DESC) = 1),
     marked AS (
-        SELECT *, fields IS DISTINCT FROM lag(fields) OVER (PARTITION BY id ORDER BY scanned_at) AS is_new FROM instants),
+        SELECT *, fields IS DISTINCT FROM lag(fields) OVER (PARTITION BY id ORDER BY scanned_at) AS is_new
+        FROM instants),
     numbered AS (
         SELECT *, sum(is_new::INT) OVER (PARTITION BY id ORDER BY scanned_at)::INT AS version_no FROM marked)
 SELECT id, version_no, min(scanned_at) AS valid_from,

@@ -28,7 +28,7 @@ def embedded_node_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_json_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the snapshots as nested JSON lines, load the files, and return control totals of what was loaded."""
     path = f"{output or scratch_folder(spark, 'export')}/snapshots_json"
-    Tables(spark, data_dir)["site_snapshots"].write.mode("overwrite").json(path)
+    Tables(spark, data_dir)["site_snapshots"].write.json(path)
     return snapshots.control_totals(snapshots.read_records(spark, path, "json"))
 
 
@@ -49,7 +49,9 @@ def read_edge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select("site_id", "line_no", "file_name", "change", "src", "dst")
 
 
-def parse_node_records(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
+def parse_node_records(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Turn rescan lines into typed rows. Malformed lines are quarantined or, if ``strict``, fail the job."""
     lines = Tables(spark, data_dir)["node_lines"]
     return loading.load_node_lines(lines, output or scratch_folder(spark, "scans"), strict)
@@ -58,5 +60,5 @@ def parse_node_records(spark: SparkSession, data_dir: str, output: str | None =
 def format_node_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the observed nodes as text files in the node record format, and return the lines."""
     lines = node_lines.format_lines(Tables(spark, data_dir)["observed_nodes"])
-    lines.select("line").write.mode("overwrite").text(f"{output or scratch_folder(spark, 'export')}/node_lines")
+    lines.select("line").write.text(f"{output or scratch_folder(spark, 'export')}/node_lines")
     return lines

@@ -78,7 +78,8 @@ def walk_log_validation(spark: SparkSession, data_dir: str, output: str | None =
 def approx_daily_coverage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one small summary per day, and estimate from them the distinct nodes walked on and up to each day."""
     summaries = sketches.daily_summaries(Tables(spark, data_dir)["walk_steps"])
-    return sketches.coverage_over_time(write_table(summaries, output or scratch_folder(spark, "days"), "daily_summaries"))
+    stored = write_table(summaries, output or scratch_folder(spark, "days"), "daily_summaries")
+    return sketches.coverage_over_time(stored)
 
 
 def coverage_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,8 +79,7 @@ def approx_valuable_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hubs at which at least 0.2% of a snapshot's edges end."""
+    """Find the hubs at which 0.2% of a snapshot's edges end. Nodes with over 0.1% may be listed too."""
     tables = Tables(spark, data_dir)
-    return stack(
-        *(busiest_targets(tables[f"{name}_edges"]).selectExpr(f"'{name}' AS snapshot", "*") for name in ("base", "observed"))
-    )
+    hubs = {snapshot: busiest_targets(tables[f"{snapshot}_edges"]) for snapshot in ("base", "observed")}
+    return stack(*(rows.selectExpr(f"'{snapshot}' AS snapshot", "*") for snapshot, rows in hubs.items()))

@@ -4,7 +4,8 @@ from decoytrail.plans.sql_views import ATTRIBUTE_LIST, CLASSIFIED, VERTICES
 
 GRAPH_VERTICES = f"""
 WITH {VERTICES}
-SELECT v.id, n.id IS NOT NULL AS has_record, {ATTRIBUTE_LIST} FROM vertices v LEFT JOIN observed_nodes n ON n.id = v.id"""
+SELECT v.id, n.id IS NOT NULL AS has_record, {ATTRIBUTE_LIST}
+FROM vertices v LEFT JOIN observed_nodes n ON n.id = v.id"""
 
 DECOY_FREE_ROUTES = f"""
 WITH RECURSIVE {CLASSIFIED},

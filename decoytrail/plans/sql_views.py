@@ -46,7 +46,8 @@ def differ(left: str, right: str) -> str:
 def link_diff(observed: str, base: str, link: str) -> str:
     """The links whose sorted lists of edges differ between two edge tables."""
     edges = f"list_sort(list(struct_pack({', '.join(EDGE_PAYLOAD)})))"
-    return f"""SELECT {link}, CASE WHEN b IS NULL THEN 'added' WHEN o IS NULL THEN 'removed' ELSE 'modified' END AS change,
+    return f"""SELECT {link},
+               CASE WHEN b IS NULL THEN 'added' WHEN o IS NULL THEN 'removed' ELSE 'modified' END AS change,
                coalesce(len(b), 0) AS n_base, coalesce(len(o), 0) AS n_observed
         FROM (SELECT {link}, {edges} AS b FROM {base} GROUP BY {link})
              FULL JOIN (SELECT {link}, {edges} AS o FROM {observed} GROUP BY {link}) USING ({link})

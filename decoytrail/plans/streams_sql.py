@@ -20,7 +20,8 @@ WITH {HITS},
         SELECT *, epoch_us(seen_at) - epoch_us(lag(seen_at) OVER (PARTITION BY node_id ORDER BY seen_at)) AS gap
         FROM hits WHERE outcome = 'failed'),
     numbered AS (
-        SELECT *, count(*) FILTER (gap > 21600000000) OVER (PARTITION BY node_id ORDER BY seen_at) AS incident FROM gaps)
+        SELECT *, count(*) FILTER (gap > 21600000000) OVER (PARTITION BY node_id ORDER BY seen_at) AS incident
+        FROM gaps)
 SELECT node_id, min(seen_at) AS first_seen_at, max(seen_at) AS last_seen_at, base_id,
        count(*) AS n_hits, count(DISTINCT walk_id) AS n_walks
 FROM numbered GROUP BY node_id, base_id, incident"""

@@ -63,7 +63,7 @@ def node_changes(manifests: DataFrame) -> DataFrame:
     """
     source = _identity(manifests)
     lists = _lists(manifests, "Nodes")
-    added = _id_pairs(lists.where("change = 'added'")).selectExpr(*source, "change", "dst AS node_id", "src AS anchor_id")
+    added = _id_pairs(lists.where("change = 'added'"))
     inline = lists.where(r"change != 'added' AND btrim(remainder, ' \t') != ''")
     latest = aggregate(inline, [*source, "change"], items=r"btrim(max_by(remainder, line_no), ' \t')")
     listed = (
@@ -71,7 +71,7 @@ def node_changes(manifests: DataFrame) -> DataFrame:
         .selectExpr(*source, "change", rf"try_cast(regexp_extract(item, r'\A{ID}\z') AS BIGINT) AS node_id")
         .where("node_id IS NOT NULL")
     )
-    return stack(added, listed)
+    return stack(added.selectExpr(*source, "change", "dst AS node_id", "src AS anchor_id"), listed)
 
 
 def edge_changes(manifests: DataFrame) -> DataFrame:

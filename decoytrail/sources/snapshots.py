@@ -43,7 +43,8 @@ def rejected_records(records: DataFrame, nodes: DataFrame) -> DataFrame:
                       WHEN kind = 'node' THEN 'incomplete_node'
                       WHEN kind = 'edge' THEN 'missing_endpoint'
                       ELSE 'unknown_kind' END"""
-    return records.where(f"NOT ({IS_EDGE})").join(nodes, "record_id", "left_anti").selectExpr("*", f"{reason} AS reason")
+    left_over = records.where(f"NOT ({IS_EDGE})").join(nodes, "record_id", "left_anti")
+    return left_over.selectExpr("*", f"{reason} AS reason")
 
 
 def control_totals(records: DataFrame) -> DataFrame:

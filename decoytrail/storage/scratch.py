@@ -88,12 +88,15 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Discard whatever is staged inside the block when it ends, so that long-running jobs do not fill the disk."""
+def scratch_scope() -> Iterator[list[Staged]]:
+    """Discard whatever is staged inside the block when it ends, so that loops and streams do not fill the disk.
+
+    Yields the list of what will be discarded, which the block may change.
+    """
     made: list[Staged] = []
     token = _scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _scope.reset(token)
         for staged in made:

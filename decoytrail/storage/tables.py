@@ -1,4 +1,4 @@
-"""Output tables: plain ones that a run replaces, and stored ones that change by all-or-nothing commits."""
+"""Output tables: plain ones that are written whole, and stored ones that change by all-or-nothing commits."""
 
 import uuid
 from collections.abc import Iterator, Sequence
@@ -16,10 +16,13 @@ from decoytrail.storage import paths
 MAX_LIVE_COMMITS = 16
 
 
-def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table ``name`` inside ``output``, in place of an earlier one, and read it back."""
+def write_table(rows: DataFrame, output: str, name: str, replace: bool = False) -> DataFrame:
+    """Write ``rows`` as the Parquet table ``name`` inside ``output`` and read it back.
+
+    An earlier table of that name is an error unless ``replace`` is set. Nothing else in ``output`` is touched.
+    """
     path = f"{output}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

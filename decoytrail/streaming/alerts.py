@@ -19,7 +19,8 @@ from decoytrail.streaming.job import StreamJob
 INCIDENT_GAP = timedelta(hours=6)
 
 HITS = "node_id BIGINT, base_id BIGINT, walk_id BIGINT, step INT, seen_at TIMESTAMP"
-INCIDENTS = "node_id BIGINT, first_seen_at TIMESTAMP, last_seen_at TIMESTAMP, base_id BIGINT, n_hits BIGINT, n_walks BIGINT"
+INCIDENTS = """node_id BIGINT, first_seen_at TIMESTAMP, last_seen_at TIMESTAMP,
+               base_id BIGINT, n_hits BIGINT, n_walks BIGINT"""
 INCIDENT_KEY = ["node_id", "first_seen_at"]
 
 
@@ -46,7 +47,9 @@ def incidents_of(hits: DataFrame, gap: timedelta = INCIDENT_GAP) -> DataFrame:
     ).drop("incident")
 
 
-def raise_decoy_alerts(reports: DataFrame, classified: DataFrame, output: str, gap: timedelta = INCIDENT_GAP) -> StreamJob:
+def raise_decoy_alerts(
+    reports: DataFrame, classified: DataFrame, output: str, gap: timedelta = INCIDENT_GAP
+) -> StreamJob:
     """Keep the tables ``hits`` and ``incidents`` for the nodes whose outcome in ``classified`` is ``failed``."""
     spark = reports.sparkSession
     decoys = stage(classified.where("outcome = 'failed'").selectExpr("obs_id AS node_id", "base_id"))

@@ -97,7 +97,8 @@ def watch_new_links(reports: DataFrame, base_edges: DataFrame, output: str) -> S
     """Append to the table ``hops`` each hop between consecutive steps for which the base network has no edge."""
     table = StoredTable(reports.sparkSession, f"{output}/hops", HOPS)
     # A step is the end of one hop and the beginning of the next.
-    halves = reports.where("node_id IS NOT NULL").dropDuplicates(STEP).selectExpr(
+    steps = reports.where("node_id IS NOT NULL").dropDuplicates(STEP)
+    halves = steps.selectExpr(
         "walk_id",
         "stack(2, step, NULL, node_id, seen_at, try_add(step, 1), node_id, NULL, NULL) AS (step, src, dst, seen_at)",
     )
@@ -105,6 +106,8 @@ def watch_new_links(reports: DataFrame, base_edges: DataFrame, output: str) -> S
     hops = aggregate(halves, STEP, src="max(src)", dst="max(dst)", seen_at="max(seen_at)").dropna(subset=["src", "dst"])
 
     def append_unknown(complete: DataFrame, batch_id: int) -> None:
-        table.append(lookup(complete, links(base_edges), ["src", "dst"], "left_anti"), batch_id)
+        # The base edges are first narrowed to the batch's links, so a small batch scans them but shuffles none.
+        known = links(lookup(base_edges, links(complete), ["src", "dst"], "left_semi"))
+        table.append(lookup(complete, known, ["src", "dst"], "left_anti"), batch_id)
 
     return StreamJob.of_batches(hops, append_unknown, output, table)

@@ -59,7 +59,7 @@ def _node_lines(dice: random.Random) -> list[tuple]:
         return f"NodeObject({','.join(map(str, row))})"
 
     lines = [line(_machine(dice.choice([4, 4, 6, 17, 40, 60]), dice.choice([4, 6, 30]))) for _ in range(40)]
-    lines += [line(_machine(8, stored=1e-5)), line(_machine(10, 31)), line(_machine(-1)), line(node(5, 2**31)), None, ""]
+    lines += [*map(line, [_machine(8, stored=1e-5), _machine(10, 31), _machine(-1), node(5, 2**31)]), None, ""]
     return [(line_id, at(dice.randrange(8)), text) for line_id, text in enumerate(lines)]
 
 
@@ -71,7 +71,8 @@ def _sites(dice: random.Random) -> dict[str, list[tuple]]:
     sound = [("node", row, None) for row in machines] + [edge_record(*dice.choices(machines, k=2)) for _ in range(8)]
     odd = [
         *[("node", _machine(7, 3), None), ("node", _machine(3, 50), None), ("node", _machine(8, 51, math.nan), None)],
-        *[("node", None, None), ("node", (9, None, *machines[0][2:]), None), ("Node", machines[0], None), (None, None, None)],
+        *[("node", None, None), ("node", (9, None, *machines[0][2:]), None)],
+        *[("Node", machines[0], None), (None, None, None)],
         *[("edge", None, None), edge_record(None, machines[0]), edge_record(machines[0], _machine(99), math.nan)],
         *[edge_record((5, *[None] * 9), _machine(7, 3), math.inf), edge_record(machines[1], machines[1], None)],
     ]
@@ -86,7 +87,8 @@ def _sites(dice: random.Random) -> dict[str, list[tuple]]:
         (4, "observed"): sound,
     }
     records = [(*file, *record) for file, content in files.items() for record in content]
-    manifest = "Edges:\r\n\tAdded:\r\n5: 7\r\nNodes:\r\n\tModified: [1, ?]\r\n\tRemoved: [5]\r\n\tAdded:\r\n\t\t5: 7\r\n"
+    lines = ["Edges:", "\tAdded:", "5: 7", "Nodes:", "\tModified: [1, ?]", "\tRemoved: [5]", "\tAdded:", "\t\t5: 7", ""]
+    manifest = "\r\n".join(lines)
     contents = {1: manifest, 2: "", 3: manifest, 4: None, 5: "junk"}
     return {
         "site_snapshots": [(record_id, *record) for record_id, record in enumerate(records)],
@@ -98,7 +100,8 @@ def odd_rows() -> dict[str, list[tuple]]:
     """The rows of each input table."""
     dice, nodes = random.Random(7), _nodes()
     ids = [row[0] for row in nodes["observed_nodes"]] + [300]
-    return nodes | _edges(dice, ids) | _sites(dice) | {"walk_steps": _walk_steps(dice, ids), "node_lines": _node_lines(dice)}
+    graphs = nodes | _edges(dice, ids) | _sites(dice)
+    return graphs | {"walk_steps": _walk_steps(dice, ids), "node_lines": _node_lines(dice)}
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:

@@ -23,11 +23,11 @@ class Sample:
 
     def run(self, names: list[str]) -> None:
         """Run queries ahead of their tests, several at a time, since small jobs leave most cores idle."""
-        queries = named_queries()
         with ThreadPoolExecutor(4) as pool:
-            for name in names:
-                if name not in self._results:
-                    self._results[name] = pool.submit(lambda query: query(self._spark, self._folder).toArrow(), queries[name])
+            self._results |= {name: pool.submit(self._result, name) for name in names if name not in self._results}
+
+    def _result(self, name: str) -> pa.Table:
+        return named_queries()[name](self._spark, self._folder).toArrow()
 
     def __getitem__(self, name: str) -> pa.Table:
         self.run([name])

@@ -94,5 +94,6 @@ def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     for name in TABLE_SCHEMAS:
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
-            connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
     return connection

@@ -42,7 +42,8 @@ def test_doubles_have_the_fewest_digits(spark):
 
 def test_days_and_hours_are_those_of_utc(spark):
     instants = [at(24, -1), at(24), datetime(1969, 12, 31, 23, 30, tzinfo=UTC)]
-    assert evaluate(spark, utc_date("x"), instants, "TIMESTAMP") == [date(2025, 3, 3), date(2025, 3, 4), date(1969, 12, 31)]
+    days = [date(2025, 3, 3), date(2025, 3, 4), date(1969, 12, 31)]
+    assert evaluate(spark, utc_date("x"), instants, "TIMESTAMP") == days
     assert evaluate(spark, utc_hour("x"), instants, "TIMESTAMP") == [at(23), at(24), instants[2].replace(minute=0)]
 
 

@@ -92,11 +92,12 @@ def test_site_summaries_are_finished_once(tables, tmp_path):
 
 
 def test_every_record_and_line_lands_in_exactly_one_table(spark, odd_dir, tmp_path):
-    loading.read_graph(spark, odd_dir, str(tmp_path / "graph"))
-    record_ids = [n for name in ("nodes", "edges", "quarantine") for n in column(tmp_path / "graph" / name, "record_id")]
+    graph = tmp_path / "graph"
+    loading.read_graph(spark, odd_dir, str(graph))
+    record_ids = [n for name in ("nodes", "edges", "quarantine") for n in column(graph / name, "record_id")]
     assert sorted(record_ids) == list(range(len(odd_rows()["site_snapshots"])))
     reasons = {"repeated_node_id", "incomplete_node", "missing_endpoint", "unknown_kind"}
-    assert set(column(tmp_path / "graph" / "quarantine", "reason")) == reasons
+    assert set(column(graph / "quarantine", "reason")) == reasons
 
     loading.parse_node_records(spark, odd_dir, str(tmp_path))
     line_ids = column(tmp_path / "scans", "line_id") + column(tmp_path / "quarantine", "line_id")

@@ -63,7 +63,9 @@ def test_only_deep_keys_find_a_set_that_shares_just_its_smallest_values(spark):
     assert matching.similar_pairs(SetIndex(large, small, deep=False)).isEmpty()
 
 
-@pytest.mark.parametrize(("threshold", "is_large"), [(0, False), (0.3, False), (0.5, False), (0.3, True), (0.5, True), (0.8, True)])
+@pytest.mark.parametrize(
+    ("threshold", "is_large"), [(0, False), (0.3, False), (0.5, False), (0.3, True), (0.5, True), (0.8, True)]
+)
 def test_search_equals_brute_force(spark, request, threshold, is_large):
     if is_large:
         request.getfixturevalue("as_if_large")
@@ -114,8 +116,9 @@ def test_decoy_cover_of_a_crowd(spark, as_if_large):
 
 def test_a_decoy_is_an_added_observed_id_or_a_modified_base_id(spark):
     base = node_frame(spark, [node(1, 0, valuable=True), node(2, 0, valuable=True), node(3, 0)])
-    entries = [("modified", 2), ("modified", 2), ("modified", 4), ("added", 100), ("Added", 5), ("removed", 1), ("added", 3)]
-    log = literal_rows(spark, [(change, node_id, 1) for change, node_id in entries], schemas.NODE_CHANGES)
-    expected = [(1, 1, "success"), (2, 2, "failed"), (100, 1, "failed"), (4, 1, "success"), (5, 1, "success"), (3, 3, "skipped")]
+    entries = {"modified": [2, 2, 4], "added": [100, 3], "Added": [5], "removed": [1]}
+    log = literal_rows(spark, [(change, n, 1) for change, ids in entries.items() for n in ids], schemas.NODE_CHANGES)
+    outcomes = {"success": [(1, 1), (4, 1), (5, 1)], "failed": [(2, 2), (100, 1)], "skipped": [(3, 3)]}
+    expected = [(*pair, outcome) for outcome, pairs in outcomes.items() for pair in pairs]
     matches = literal_rows(spark, [row[:2] for row in expected], "obs_id BIGINT, base_id BIGINT")
     assert_same_rows(classify(matches, base, log), expected)

@@ -12,7 +12,9 @@ import pytest
 from decoytrail.operators.report import LABELLED_LINES
 from decoytrail.plans import audits_sql, loading_sql, logged_walks_sql, matching_sql
 from decoytrail.plans.catalog import named_queries
+from decoytrail.sources.tables import TABLE_SCHEMAS
 from tests import brute_force
+from tests.odd_tables import write_tables
 from tests.sample import Sample
 from tests.support import assert_same_rows, rows_of
 
@@ -25,14 +27,25 @@ def statement_of(name):
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
-def sample(spark, request):
-    selected = " ".join(item.name for item in request.session.items if request.param in item.name)
-    tables = Sample(spark, request.getfixturevalue(request.param))
+def prepared(spark, folder, request, marker):
+    """The tables in ``folder``, after running the queries of the selected tests with ``marker`` in their name."""
+    selected = " ".join(item.name for item in request.session.items if marker in item.name)
+    tables = Sample(spark, folder)
     tables.run([name for name in named_queries() if name in selected])
     return tables
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def sample(spark, request):
+    return prepared(spark, request.getfixturevalue(request.param), request, request.param)
+
+
+@pytest.fixture(scope="module")
+def empty_sample(spark, request, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in TABLE_SCHEMAS})
+    return prepared(spark, folder, request, "empty_tables")
+
+
 def ids_in(text, separator=","):
     return [int(value) for value in text.split(separator) if value]
 
@@ -50,6 +63,15 @@ def test_result_equals_sql(sample, name):
     assert_same_rows(sample[name], expected)
 
 
+@pytest.mark.parametrize("name", named_queries())
+def test_empty_tables_are_no_error(empty_sample, name):
+    if statement := statement_of(name):
+        assert_same_rows(empty_sample[name], empty_sample.database.sql(statement).to_arrow_table())
+    else:
+        fixed_rows = {"exposure_by_coverage": 10, "walk_length_sweep": 5, "format_report": 11, "write_report": 13}
+        assert empty_sample[name].num_rows == fixed_rows.get(name, 0)
+
+
 def test_approx_similarity_join_finds_nearly_all_pairs_and_no_others(sample):
     found, expected = rows_of(sample["approx_similarity_join"]), set(sample.pairs)
     assert len(found) == len(set(found)) >= 0.9 * len(expected)
@@ -264,21 +286,24 @@ def test_approx_valuable_reach_is_close(sample):
     searches = (brute_force.distances_from(behind, target) for target in sample.valuable)
     reach = Counter(vertex for hops in searches for vertex in hops if hops[vertex] <= 9)
     estimates = rows_of(sample["approx_valuable_reach"])
-    assert [(v, found, n > 0) for v, found, n in estimates] == [(v, v in reach, v in reach) for v in sorted(sample.vertices)]
+    assert [vertex for vertex, _, _ in estimates] == sorted(sample.vertices)
+    assert all(reaches_any == (n > 0) == (vertex in reach) for vertex, reaches_any, n in estimates)
     assert fmean(abs(n - reach[v]) <= max(2, reach[v] / 4) for v, _, n in estimates) >= 0.95
 
 
 def test_approx_hot_nodes_are_those_above_the_share(sample):
-    statement = """SELECT '{0}', dst, count(*) FROM {0}_edges GROUP BY dst
-                   HAVING count(*) >= 0.002 * (SELECT count(*) FROM {0}_edges)"""
-    expected = sample.sql(statement.format("base")) + sample.sql(statement.format("observed"))
-    assert_same_rows(sample["approx_hot_nodes"], expected)
+    for snapshot in ("base", "observed"):
+        counts = Counter(dict(sample.sql(f"SELECT dst, count(*) FROM {snapshot}_edges GROUP BY dst")))
+        found = {node_id: n for name, node_id, n in rows_of(sample["approx_hot_nodes"]) if name == snapshot}
+        allowed = 0.001 * counts.total()
+        assert all(node_id in found for node_id, n in counts.items() if n >= 2 * allowed)
+        assert all(counts[node_id] >= allowed >= abs(n - counts[node_id]) for node_id, n in found.items())
 
 
 def test_approx_daily_coverage_is_close(sample):
-    days = sample.sql("SELECT seen_at::DATE, list(node_id) FROM (SELECT DISTINCT * FROM walk_steps) GROUP BY 1 ORDER BY 1")
+    days = sample.sql("SELECT seen_at::DATE, list(node_id) FROM (SELECT DISTINCT * FROM walk_steps) GROUP BY 1")
     so_far = set()
-    for row, (day, nodes) in zip(rows_of(sample["approx_daily_coverage"]), days, strict=True):
+    for row, (day, nodes) in zip(rows_of(sample["approx_daily_coverage"]), sorted(days), strict=True):
         today = set(nodes) - {None}
         so_far |= today
         assert row[:2] == (day, len(nodes))

@@ -1,14 +1,16 @@
-"""The joins and orderings that must stay parallel when one key is hot."""
+"""The joins, orderings and estimates that must stay parallel when one key is hot."""
 
 import random
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
 from decoytrail.operators.frames import aggregate, literal_rows, unroll
 from decoytrail.operators.joins import fan_out_join, lookup
 from decoytrail.operators.ordering import OrderedGroups, numbered, order_statistics
-from tests.support import assert_same_rows, id_frame
+from decoytrail.operators.sketches import busiest_targets, coverage_over_time, daily_summaries
+from tests.support import assert_same_rows, id_frame, rows_of
 
 
 def largest_share(rows):
@@ -59,7 +61,20 @@ def test_running_values_cross_the_slices_of_a_hot_group(spark, as_if_large):
 
 def test_a_whole_table_is_numbered_across_slices(spark, as_if_large):
     ids = list(accumulate(range(1, 200)))
-    assert_same_rows(numbered(id_frame(spark, ids), [], [F.desc("id")], "place"), zip(ids[::-1], range(199), strict=True))
+    places = numbered(id_frame(spark, ids), [], [F.desc("id")], "place")
+    assert_same_rows(places.select("place", "id"), enumerate(reversed(ids)))
+
+
+def test_sketches_are_merged_across_slices(spark, as_if_large):
+    log = spark.range(40).selectExpr("id AS walk_id", "0 AS step", "id DIV 2 AS node_id", "id * 86400 AS second")
+    days = coverage_over_time(daily_summaries(log.withColumn("seen_at", F.timestamp_seconds("second"))))
+    assert [row[1:] for row in rows_of(days)] == [(1, 1, day // 2 + 1) for day in range(40)]
+
+
+def test_hubs_are_found_from_a_sample(spark):
+    edges = spark.range(1_000_000).selectExpr("CASE WHEN id % 3 = 0 THEN 1 WHEN id % 18 = 1 THEN 2 ELSE -id END AS dst")
+    found = dict(rows_of(busiest_targets(edges, share=0.05)))
+    assert found == pytest.approx({1: 333_334, 2: 55_556}, abs=25_000)
 
 
 def test_order_statistics_handle_repeats_and_the_whole_range(spark):

@@ -25,7 +25,11 @@ def lines_frame(spark, lines):
 
 
 def test_valid_lines_are_typed(spark):
-    lines = [record("0" * 30 + "9", "2147483647", "1.0E-4", "FALSE"), record(str(2**63 - 1), stored=".5"), record(stored="5.e+1")]
+    lines = [
+        record("0" * 30 + "9", "2147483647", "1.0E-4", "FALSE"),
+        record(str(2**63 - 1), stored=".5"),
+        record(stored="5.e+1"),
+    ]
     expected = [(0, 9, 2**31 - 1, 1e-4, False), (1, 2**63 - 1, 1, 0.5, True), (2, 1, 1, 50.0, True)]
     parsed = parse_lines(lines_frame(spark, lines), strict=True)
     assert_same_rows(parsed.select("line_id", "id", "children", "stored_value", "valuable_data"), expected)
@@ -34,7 +38,8 @@ def test_valid_lines_are_typed(spark):
 def test_malformed_lines_are_set_aside_with_a_reason(spark):
     cases = dict.fromkeys([None, ""], "empty")
     cases |= dict.fromkeys([record(str(2**63)), record(children=str(2**31))], "number_too_large")
-    cases |= dict.fromkeys([record() + "\n", record() * 2, record().lower(), record()[:-1], f" {record()}"], "bad_format")
+    valid = record()
+    cases |= dict.fromkeys([f"{valid}\n", valid * 2, valid.lower(), valid[:-1], f" {valid}"], "bad_format")
     cases |= {record(children=text): "bad_format" for text in ["-1", "+1", " 1", "", "١", "1,1"]}
     cases |= {record(stored=text): "bad_format" for text in ["NaN", ".", "1.2.3", "1E", "-1.0", "1d"]}
     cases |= {record(flag=text): "bad_format" for text in ["yes", "1", "falſe"]}
@@ -83,7 +88,7 @@ def test_junk_in_a_manifest_is_ignored_and_closes_nothing(spark):
         "15: 16",
     ]
     manifest = literal_rows(spark, [("\n".join(lines),)], "content STRING")
-    assert_same_rows(manifests.node_changes(manifest), [("modified", 8, None), ("modified", 8, None), ("added", 16, 15)])
+    assert_same_rows(manifests.node_changes(manifest), [("modified", 8, None)] * 2 + [("added", 16, 15)])
     assert_same_rows(manifests.edge_changes(manifest), [(7, "removed", 3, 3)])
 
 

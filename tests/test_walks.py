@@ -22,7 +22,8 @@ STARTS = "walk_id BIGINT, start_id BIGINT"
 
 def cover(spark, edges, start_ids, matched, **options):
     starts = literal_rows(spark, enumerate(start_ids, start=1), STARTS)
-    result = covering_walks(edge_frame(spark, edges), starts, id_frame(spark, matched, "node_id"), AuditSettings(**options))
+    matched = id_frame(spark, matched, "node_id")
+    result = covering_walks(edge_frame(spark, edges), starts, matched, AuditSettings(**options))
     return [path for _, path in rows_of(result.select("walk_id", "path"))]
 
 
@@ -58,7 +59,8 @@ def test_open_hops_at_a_hub(spark, as_if_large):
         edge_frame(spark, edges),
         literal_rows(spark, first_walks.items(), "node_id BIGINT, first_walk BIGINT"),
     )
-    expected = [(w, src, dst) for w, here in positions for src, dst in edges if src == here and first_walks.get(dst, w) >= w]
+    every_hop = [(walk_id, src, dst) for walk_id, here in positions for src, dst in edges if src == here]
+    expected = [(walk_id, src, dst) for walk_id, src, dst in every_hop if first_walks.get(dst, walk_id) >= walk_id]
     assert_same_rows(hops.all(), expected)
     drawn = rows_of(hops.sample())
     assert {walk_id: n for walk_id, _, n, _ in drawn} == Counter(walk_id for walk_id, _, _ in expected)
@@ -151,5 +153,6 @@ def test_sites_get_the_same_walks_in_memory_and_distributed(spark, configure):
 def test_monitors_are_greedy_when_the_busiest_nodes_overlap(spark):
     dice = random.Random(4)
     paths = [set(range(100, 120))] * 30 + [set(dice.sample(range(40), 3)) for _ in range(60)]
-    steps = literal_rows(spark, [(w, n) for w, path in enumerate(paths) for n in [*path, None]], "walk_id INT, node_id BIGINT")
+    rows = [(walk_id, node_id) for walk_id, path in enumerate(paths) for node_id in [*path, None]]
+    steps = literal_rows(spark, rows, "walk_id BIGINT, node_id BIGINT")
     assert_same_rows(place_monitors(steps, 50), brute_force.greedy_monitors(paths, 50))
