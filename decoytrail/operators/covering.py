@@ -122,25 +122,23 @@ def _menus(link_rows: DataFrame, claims: DataFrame, unsettled: int, by: Sequence
 def _walk_again(walks: DataFrame, menus: DataFrame, settings: AuditSettings, by: Sequence[str]) -> DataFrame:
     """Redo the walks under the claims in ``menus``, one join per hop, and say of each whether it ``has_changed``."""
     winner = race_winner(settings.seed, by)
-    carried = [*by, "start_id", "walk_id"]
+    carried = [*by, "start_id", "walk_id", "previous"]
     if HubHops.COLUMN in walks.columns:
         winner = f"coalesce({winner}, {HubHops.NEXT_NODE})"
         carried.append(HubHops.COLUMN)
-
-    walks = walks.selectExpr(*carried, "path AS previous", "array(start_id) AS path", "start_id AS node")
+    choose = ["path", f"IF(is_moving AND coalesce(own_claim, {NEVER}) >= walk_id, {winner}, NULL) AS next"]
+    advance = [
+        "IF(next IS NULL, path, concat(path, array(next))) AS path",
+        # An ended walk joins on an arbitrary key, so such walks neither pile up in one task nor fetch a menu.
+        "coalesce(next, xxhash64(walk_id)) AS node",
+        "next IS NOT NULL AS is_moving",
+    ]
+
+    walks = walks.withColumnRenamed("path", "previous").selectExpr(
+        *carried, "array(start_id) AS path", "start_id AS node", "true AS is_moving"
+    )
     for step in range(1, settings.max_walk_length):
-        may_move = f"size(path) = {step} AND coalesce(own_claim, {NEVER}) >= walk_id"
-        walks = (
-            walks.join(menus, [*by, "node"], "left")
-            .selectExpr(*carried, "previous", "path", f"IF({may_move}, {winner}, NULL) AS next")
-            .selectExpr(
-                *carried,
-                "previous",
-                "IF(next IS NULL, path, concat(path, array(next))) AS path",
-                # An ended walk joins on an arbitrary key, so such walks neither pile up in one task nor fetch a menu.
-                "coalesce(next, xxhash64(walk_id)) AS node",
-            )
-        )
+        walks = walks.join(menus, [*by, "node"], "left").selectExpr(*carried, *choose).selectExpr(*carried, *advance)
         if step % HOPS_PER_PLAN == 0:
             walks = stage(walks)
     return walks.selectExpr(*by, "start_id", "walk_id", "path", "path != previous AS has_changed")

@@ -7,12 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decoytrail.operators.frames import aggregate, stack
-from decoytrail.settings import task_rows
+from decoytrail.settings import narrow_rows
 from decoytrail.storage.scratch import Staged, stage
 
-# A task can stream this many times more rows than it may hold in memory.
-STREAMED_ROWS_FACTOR = 10
-
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
@@ -42,7 +39,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str], n_rows: f
     """
     spark = left.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shard_rows = STREAMED_ROWS_FACTOR * task_rows(spark)
+    shard_rows = narrow_rows(spark)
     if n_rows <= shard_rows:
         return left.join(right, list(on))
     keys = stack(left.selectExpr(*on, "true AS is_left"), right.selectExpr(*on, "false AS is_left"))

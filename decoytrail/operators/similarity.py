@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 
 from decoytrail.functions.features import value_set
 from decoytrail.operators.frames import aggregate, stack
-from decoytrail.operators.joins import lookup
+from decoytrail.operators.joins import lookup, with_flag
 from decoytrail.operators.subsets import SubsetSearch, with_shared_values
-from decoytrail.settings import THRESHOLD, crowd_size, task_rows
+from decoytrail.settings import THRESHOLD, crowd_size, narrow_rows
 from decoytrail.storage.scratch import Staged, stage
 
 # Keys from beyond a set's five largest values are "deep". They are rarely needed and the least selective.
@@ -89,16 +89,15 @@ class SetIndex:
         on = [*self.by, "features"]
         return lookup(nodes, self.sets.select(*on, "set_id"), on).drop("features")
 
-    def keyed(self, sets: DataFrame, side: int) -> DataFrame:
-        """Repeat each of the ``sets`` for every ``key`` that it has on one side. One key per set ``is_leading``."""
+    def keys(self, sets: DataFrame, side: int) -> DataFrame:
+        """``(set_id, key)`` for every key that the given ``sets`` have on one side of a search."""
         cases = []
         for size in self.sizes:
             keys = (f"named_struct('lane', {lane}, 'i', {i}, 'j', {j})" for lane, i, j in self._key_places(size, side))
             cases.append(f"WHEN {size} THEN array({', '.join(keys)})")
         content = ", ".join([*self.by, "lane", "element_at(features, -i)", "element_at(features, -j)"])
-        return sets.selectExpr("*", f"inline(CASE size(features) {' '.join(cases)} END)").selectExpr(
-            *sets.columns, f"xxhash64({content}) AS key", "lane = 0 AND j <= 2 AS is_leading"
-        )
+        places = sets.selectExpr("*", f"inline(CASE size(features) {' '.join(cases)} END)")
+        return places.selectExpr("set_id", f"xxhash64({content}) AS key")
 
     def _key_places(self, size: int, side: int) -> list[tuple[int, int, int]]:
         """The keys of a set of ``size`` as ``(lane, i, j)``: its ``i``-th and ``j``-th largest values.
@@ -133,36 +132,31 @@ class Search:
     """
 
     def __init__(self, index: SetIndex, asking: DataFrame, partners: DataFrame) -> None:
-        spark = asking.sparkSession
         self._own = [*index.by, "set_id", "features"]
         asking = asking.select(*self._own)
-        probes, entries = index.keyed(asking, ASKING), index.keyed(partners, PARTNER)
-        load = probes.groupBy("key").count()
-        n_probes, busiest = load.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-        # Spark would size the probes as they were before their keys were listed, so the join is chosen here.
-        join = "broadcast" if n_probes <= task_rows(spark) else "merge"
-        may_be_crowded = busiest > crowd_size(spark)
-        crowded_keys = Staged(_busy_keys(probes).intersect(_busy_keys(entries))) if may_be_crowded else None
-        if crowded_keys is None or not crowded_keys.count:
-            self._crowd = None
-            self._listed = _scored_meetings(index, probes.hint(join), entries)
-            return
-
-        members = lookup(stack(probes, entries), crowded_keys.rows, ["key"], "left_semi").select(*self._own).distinct()
-        crowd = stage(with_shared_values(members, index.by).select("set_id", "shared"))
-        self._crowd = SubsetSearch(
-            asking.join(crowd, "set_id"), partners.join(crowd, "set_id"), index.threshold, index.sizes, index.by
+        candidates, crowd_ids = _candidates(index.keys(asking, ASKING), index.keys(partners, PARTNER))
+        self._crowd = None
+        if crowd_ids is not None:
+            crowd = stage(with_shared_values(index.sets.join(crowd_ids, "set_id"), index.by).select("set_id", "shared"))
+            self._crowd = SubsetSearch(
+                asking.join(crowd, "set_id"), partners.join(crowd, "set_id"), index.threshold, index.sizes, index.by
+            )
+            # A pair with both sets in the crowd is found there, and must not be counted twice.
+            for side in ("set_id", "partner_set"):
+                candidates = with_flag(candidates, crowd.selectExpr(f"set_id AS {side}"), f"{side}_in_crowd")
+            candidates = candidates.where("NOT (set_id_in_crowd AND partner_set_in_crowd)")
+
+        partners = partners.withColumnsRenamed({"set_id": "partner_set", "features": "partner_features"})
+        self._listed = (
+            lookup(lookup(candidates, asking, ["set_id"]), partners, ["partner_set", *index.by])
+            .selectExpr("*", "size(array_intersect(features, partner_features)) AS overlap")
+            .selectExpr("*", "overlap / (size(features) + size(partner_features) - overlap) AS score")
+            .where(f"score > {index.threshold}D")
         )
-        # A pair with both sets in the crowd is found there. Any other pair shares a key that is not crowded.
-        asking = asking.join(crowd.selectExpr("set_id", "true AS in_crowd"), "set_id", "left")
-        partners = partners.join(crowd.selectExpr("set_id", "true AS partner_in_crowd"), "set_id", "left")
-        probes = lookup(index.keyed(asking, ASKING), crowded_keys.rows, ["key"], "left_anti")
-        meetings = _scored_meetings(index, probes.hint(join), index.keyed(partners, PARTNER))
-        self._listed = meetings.where("in_crowd IS NULL OR partner_in_crowd IS NULL")
 
     def all(self) -> DataFrame:
         """Every ``(set_id, partner_set, score)``."""
-        pairs = self._listed.select("set_id", "partner_set", "score").distinct()
+        pairs = self._listed.select("set_id", "partner_set", "score")
         return stack(pairs, self._crowd.all()) if self._crowd else pairs
 
     def leading(self, order: str, limit: int = 1) -> DataFrame:
@@ -177,24 +171,31 @@ class Search:
 
     def totals(self, *counts: str) -> DataFrame:
         """``(set_id, score)`` with the sums of the partners' columns ``counts`` over all partners of that score."""
-        terms = self._listed.select("set_id", "partner_set", "score", *counts).distinct()
+        terms = self._listed.select("set_id", "score", *counts)
         if self._crowd:
             terms = stack(terms, self._crowd.terms(counts))
         totals = aggregate(terms, ["set_id", "score"], **{name: f"sum({name})" for name in counts})
         return totals.where(" OR ".join(f"{name} > 0" for name in counts))
 
 
-def _busy_keys(keyed: DataFrame) -> DataFrame:
-    return keyed.groupBy("key").count().where(f"count > {crowd_size(keyed.sparkSession)}").select("key")
-
+def _candidates(probes: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The distinct ``(set_id, partner_set)`` that share an uncrowded key, and the ids of sets with a crowded one.
 
-def _scored_meetings(index: SetIndex, probes: DataFrame, entries: DataFrame) -> DataFrame:
-    """Score the sets that share a key. No key is busy on both sides, so the work is linear in the keys."""
-    entries = entries.drop("is_leading").withColumnsRenamed({"set_id": "partner_set", "features": "partner_features"})
-    return (
-        lookup(entries, probes, ["key", *index.by])
-        .where("is_leading OR set_id != partner_set")
-        .selectExpr("*", "size(array_intersect(features, partner_features)) AS overlap")
-        .selectExpr("*", "overlap / (size(features) + size(partner_features) - overlap) AS score")
-        .where(f"score > {index.threshold}D")
-    )
+    An uncrowded key has few sets on one side or the other, so the candidates are linear in the number of keys.
+    """
+    spark = probes.sparkSession
+    is_busy = f"count > {crowd_size(spark)}"
+    load = probes.groupBy("key").count()
+    n_probes, n_busy = load.selectExpr("coalesce(sum(count), 0)", f"count_if({is_busy})").first()
+    crowd_ids = None
+    if n_busy:
+        crowded = Staged(entries.groupBy("key").count().where(is_busy).join(load.where(is_busy), "key", "left_semi"))
+        if crowded.count:
+            members = lookup(stack(probes, entries), crowded.rows, ["key"], "left_semi")
+            crowd_ids = stage(members.select("set_id").distinct())
+            probes = lookup(probes, crowded.rows, ["key"], "left_anti")
+
+    # Spark would size both sides as they were before their keys were listed, so the join is chosen here.
+    probes = probes.hint("broadcast" if n_probes <= narrow_rows(spark) else "merge")
+    meetings = entries.withColumnRenamed("set_id", "partner_set").join(probes, "key")
+    return meetings.select("set_id", "partner_set").distinct(), crowd_ids

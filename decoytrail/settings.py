@@ -54,6 +54,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_KEY, "100000"))
 
 
+def narrow_rows(spark: SparkSession) -> int:
+    """Most rows of a few numbers that are broadcast, or that one key may send through one task of a join."""
+    return 10 * task_rows(spark)
+
+
 def hub_links(spark: SparkSession) -> int:
     """Most outgoing links that are packed into one row. A node with more is a hub and is sampled by joins."""
     return int(spark.conf.get(HUB_LINKS_KEY, "2000"))
