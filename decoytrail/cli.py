@@ -4,13 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
 
 from decoytrail.jobs import audit, sites
 from decoytrail.plans.catalog import named_queries
-from decoytrail.settings import AuditSettings
+from decoytrail.settings import DEFAULTS, AuditSettings
 from decoytrail.sources.manifests import read_manifests
 from decoytrail.sources.snapshots import read_records
 
@@ -29,8 +29,7 @@ def _parser() -> argparse.ArgumentParser:
 
     settings = argparse.ArgumentParser(add_help=False)
     for field in fields(AuditSettings):
-        option = f"--{field.name.replace('_', '-')}"
-        settings.add_argument(option, type=field.type, default=field.default, help="default: %(default)s")
+        settings.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, help=f"usually {field.default}")
     site_files = argparse.ArgumentParser(add_help=False)
     site_files.add_argument("snapshots", help="file or folder of snapshot records")
     site_files.add_argument("manifests", help="table of manifests, or folder of manifest files")
@@ -57,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--stop-after", type=int, help="end the run after this many batches")
     command.set_defaults(run=_summarize_sites)
 
-    command = commands.add_parser("query", help="run a named query")
+    command = commands.add_parser("query", parents=[settings], help="run a named query")
     command.add_argument("name", choices=named_queries(), metavar="name")
     command.add_argument("data", help="folder of input tables")
     command.add_argument("--output", help="keep the tables, reports or stream state that the query writes here")
@@ -72,8 +71,9 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("decoytrail").getOrCreate()
 
 
-def _settings(args: argparse.Namespace) -> AuditSettings:
-    return AuditSettings(**{field.name: getattr(args, field.name) for field in fields(AuditSettings)})
+def _settings(args: argparse.Namespace, defaults: AuditSettings = DEFAULTS) -> AuditSettings:
+    given = {field.name: getattr(args, field.name) for field in fields(AuditSettings)}
+    return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 
 def _audit(args: argparse.Namespace) -> None:
@@ -99,7 +99,15 @@ def _summarize_sites(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     query = named_queries()[args.name]
-    options = {"output": args.output} if "output" in inspect.signature(query).parameters else {}
+    parameters, options = inspect.signature(query).parameters, {}
+    if "settings" in parameters:
+        options["settings"] = _settings(args, parameters["settings"].default)
+    elif _settings(args) != DEFAULTS:
+        raise SystemExit(f"{args.name} has no settings")
+    if "output" in parameters:
+        options["output"] = args.output
+    elif args.output:
+        raise SystemExit(f"{args.name} writes nothing but its result; use --result")
     result = query(_session(), args.data, **options)
     if args.result:
         result.write.parquet(args.result)

@@ -8,70 +8,38 @@ An output folder holds
 * ``state``, from which a later run can continue to a higher coverage.
 """
 
-import json
 import logging
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from decoytrail.frames import literal_rows, side_by_side, stack
 from decoytrail.functions.text import joined
+from decoytrail.jobs.network import Network
 from decoytrail.jobs.reports import publish_report
 from decoytrail.operators.coverage import WalkResults
 from decoytrail.operators.covering import covering_walks
-from decoytrail.operators.frames import literal_rows, side_by_side, stack
-from decoytrail.operators.graph import vertex_ids
 from decoytrail.operators.joins import with_flag
-from decoytrail.operators.matching import best_matches
-from decoytrail.operators.outcomes import by_node, classify, valuable_ids
+from decoytrail.operators.outcomes import by_node
 from decoytrail.operators.report import FIGURES_ONLY
-from decoytrail.operators.similarity import SetIndex
-from decoytrail.operators.walks import start_order, steps_of
-from decoytrail.settings import DEFAULTS, SEED, THRESHOLD, AuditSettings
-from decoytrail.sources.tables import Tables
+from decoytrail.operators.walks import steps_of
+from decoytrail.settings import DEFAULTS, AuditSettings
 from decoytrail.storage.tables import CommitLog, write_table
 
 log = logging.getLogger(__name__)
 
-WALKS = "start_id BIGINT, walk_id BIGINT, path ARRAY<BIGINT>, run_no INT"
+MATCHES = "obs_id BIGINT, base_id BIGINT, score DOUBLE, outcome STRING"
+STARTS = "start_id BIGINT, walk_id BIGINT"
+WALKS = f"{STARTS}, path ARRAY<BIGINT>, run_no INT"
 VISITED = "node_id BIGINT, first_walk BIGINT"
-
-
-def index_nodes(tables: Tables, threshold: float = THRESHOLD) -> SetIndex:
-    """Index the nodes of both snapshots for similarity search."""
-    return SetIndex(tables["observed_nodes"], tables["base_nodes"], threshold)
-
-
-def matched_nodes(tables: Tables) -> DataFrame:
-    """The ``node_id`` of each observed node that has a match."""
-    return best_matches(index_nodes(tables)).selectExpr("obs_id AS node_id")
-
-
-def classified_matches(tables: Tables, threshold: float = THRESHOLD) -> DataFrame:
-    """``(obs_id, base_id, score, outcome)`` for each observed node that has a match."""
-    return classify(best_matches(index_nodes(tables, threshold)), tables["base_nodes"], tables["node_changes"])
-
-
-def node_outcomes(tables: Tables) -> DataFrame:
-    """``(node_id, outcome)`` for each observed node that has a match."""
-    return by_node(classified_matches(tables))
-
-
-def observed_vertices(tables: Tables) -> DataFrame:
-    """The ``id`` of every vertex of the observed snapshot."""
-    return vertex_ids(tables["observed_nodes"], tables["observed_edges"])
-
-
-def walk_starts(tables: Tables, seed: int = SEED) -> DataFrame:
-    """``(start_id, walk_id)``: the observed vertices in random order."""
-    return start_order(observed_vertices(tables), seed)
+SETTINGS = "settings STRING"
 
 
 @dataclass(frozen=True)
 class AuditState:
     """Everything that the runs so far have decided."""
 
-    settings: AuditSettings
     matches: DataFrame
     starts: DataFrame
     walks: DataFrame
@@ -79,23 +47,22 @@ class AuditState:
     n_runs: int
 
     @classmethod
-    def begin(cls, tables: Tables, settings: AuditSettings, folder: str) -> "AuditState":
+    def begin(cls, network: Network, folder: str) -> "AuditState":
         """Match the nodes and draw the start order, and save both in ``folder``."""
-        spark = tables.spark
+        spark = network.spark
         matches, starts = side_by_side(
             spark,
-            lambda: write_table(classified_matches(tables, settings.threshold), folder, "matches"),
-            lambda: write_table(walk_starts(tables, settings.seed), folder, "starts"),
+            lambda: write_table(network.classified(), folder, "matches"),
+            lambda: write_table(network.starts(), folder, "starts"),
         )
-        return cls(settings, matches, starts, literal_rows(spark, [], WALKS), literal_rows(spark, [], VISITED), 0)
+        return cls(matches, starts, literal_rows(spark, [], WALKS), literal_rows(spark, [], VISITED), 0)
 
     @classmethod
     def load(cls, spark: SparkSession, folders: list[str]) -> "AuditState":
         """Read what the runs saved, given their folders in order."""
         return cls(
-            AuditSettings(**json.loads(spark.read.parquet(f"{folders[-1]}/settings").first()[0])),
-            spark.read.parquet(f"{folders[0]}/matches"),
-            spark.read.parquet(f"{folders[0]}/starts"),
+            spark.read.schema(MATCHES).parquet(f"{folders[0]}/matches"),
+            spark.read.schema(STARTS).parquet(f"{folders[0]}/starts"),
             spark.read.schema(WALKS).parquet(*(f"{folder}/walks" for folder in folders)),
             spark.read.schema(VISITED).parquet(*(f"{folder}/visited" for folder in folders)),
             len(folders),
@@ -104,12 +71,12 @@ class AuditState:
 
 def run_audit(spark: SparkSession, data_dir: str, output: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Audit the network in ``data_dir`` from the beginning, replacing earlier output. Returns the vertex table."""
-    tables = Tables(spark, data_dir)
+    network = Network(spark, data_dir, settings)
     for name in ("base_nodes", "base_edges", "observed_nodes", "observed_edges"):
-        if tables[name].isEmpty():
+        if network[name].isEmpty():
             log.warning("%s is empty; the audit goes on without it", name)
     with CommitLog(spark, f"{output}/state").commit(full=True) as folder:
-        return _advance(tables, AuditState.begin(tables, settings, folder), folder, output)
+        return _advance(network, AuditState.begin(network, folder), folder, output)
 
 
 def resume_audit(spark: SparkSession, data_dir: str, output: str, coverage: float) -> DataFrame:
@@ -121,22 +88,21 @@ def resume_audit(spark: SparkSession, data_dir: str, output: str, coverage: floa
     saved = [commit.folder for commit in runs.live()]
     if not saved:
         raise FileNotFoundError(f"no finished audit to resume in {output}")
-    state = AuditState.load(spark, saved)
-    if coverage < state.settings.coverage:
-        raise ValueError(f"the saved audit already has coverage {state.settings.coverage}, above {coverage}")
-    state = replace(state, settings=replace(state.settings, coverage=coverage))
+    settings = AuditSettings.from_json(spark.read.schema(SETTINGS).parquet(f"{saved[-1]}/settings").first().settings)
+    if coverage < settings.coverage:
+        raise ValueError(f"the saved audit already has coverage {settings.coverage}, above {coverage}")
+    network = Network(spark, data_dir, replace(settings, coverage=coverage))
     with runs.commit(full=False) as folder:
-        return _advance(Tables(spark, data_dir), state, folder, output)
+        return _advance(network, AuditState.load(spark, saved), folder, output)
 
 
-def _advance(tables: Tables, state: AuditState, folder: str, output: str) -> DataFrame:
+def _advance(network: Network, state: AuditState, folder: str, output: str) -> DataFrame:
     """Add walks up to the coverage target, save them in ``folder`` and publish the results of all runs."""
-    spark, settings = tables.spark, state.settings
-    target = tables["observed_nodes"].count() * settings.coverage
+    spark, settings, target = network.spark, network.settings, network.target()
     outcomes = by_node(state.matches)
     n_saved = state.walks.count()
     new_walks = covering_walks(
-        tables["observed_edges"],
+        network["observed_edges"],
         state.starts.where(f"walk_id > {n_saved}"),
         outcomes.select("node_id"),
         settings,
@@ -148,14 +114,13 @@ def _advance(tables: Tables, state: AuditState, folder: str, output: str) -> Dat
     cutoff = results.cutoff(target)
     walks, results = walks.where(cutoff.keeps("walk_id")), results.up_to(cutoff)
 
-    settings_row = literal_rows(spark, [(json.dumps(asdict(settings)),)], "settings STRING")
     vertices, *_ = side_by_side(
         spark,
         lambda: write_table(_vertex_table(state, walks), output, "vertices", replace=True),
-        lambda: publish_report(results, valuable_ids(tables["base_nodes"]), output, settings, FIGURES_ONLY),
+        lambda: publish_report(results, network.valuable(), output, settings, FIGURES_ONLY),
         lambda: write_table(walks.where(f"walk_id > {n_saved}"), folder, "walks"),
         lambda: write_table(results.reached.where(f"first_walk > {n_saved}"), folder, "visited"),
-        lambda: write_table(settings_row, folder, "settings"),
+        lambda: write_table(literal_rows(spark, [(settings.to_json(),)], SETTINGS), folder, "settings"),
     )
     return vertices
 

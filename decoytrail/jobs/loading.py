@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from decoytrail.operators.frames import side_by_side
+from decoytrail.frames import side_by_side
 from decoytrail.operators.graph import induced_edges
 from decoytrail.operators.joins import lookup
-from decoytrail.operators.walk_log import step_problems
 from decoytrail.sources import snapshots
 from decoytrail.sources.node_lines import malformed_lines, parse_lines
 from decoytrail.storage.tables import write_table
@@ -29,9 +28,9 @@ def load_node_lines(lines: DataFrame, output: str, strict: bool = False) -> Data
     return write_table(scans, output, "scans")
 
 
-def load_walk_log(log: DataFrame, nodes: DataFrame, edges: DataFrame, output: str) -> DataFrame:
-    """Write the sound walks as ``clean`` and all others, whole, as ``quarantine``. Returns their ``problems``."""
-    problems = write_table(step_problems(log, nodes, edges), output, "problems")
+def load_walk_log(log: DataFrame, problems: DataFrame, output: str) -> DataFrame:
+    """Write the ``problems``, the walks without any as ``clean`` and all others as ``quarantine``; return the first."""
+    problems = write_table(problems, output, "problems")
     steps, faulty = log.distinct(), problems.select("walk_id").distinct()
     side_by_side(
         log.sparkSession,

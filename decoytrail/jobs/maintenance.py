@@ -6,8 +6,8 @@ Each merge is one commit of just the rows that differ, so repeating a merge chan
 from pyspark.sql import DataFrame, SparkSession
 
 from decoytrail import schemas
+from decoytrail.frames import aggregate
 from decoytrail.functions.features import value_set
-from decoytrail.operators.frames import aggregate
 from decoytrail.operators.graph import links
 from decoytrail.operators.history import newer_scans
 from decoytrail.operators.matching import best_matches, match_changes

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from decoytrail.frames import side_by_side
 from decoytrail.operators.coverage import WalkResults
-from decoytrail.operators.frames import side_by_side
 from decoytrail.operators.report import LAYOUT, Layout, report_pieces
 from decoytrail.settings import AuditSettings
 from decoytrail.storage.tables import write_table

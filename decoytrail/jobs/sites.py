@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from decoytrail.frames import aggregate, side_by_side, stack
 from decoytrail.operators.coverage import WalkResults
-from decoytrail.operators.frames import aggregate, side_by_side, stack
 from decoytrail.operators.joins import lookup
 from decoytrail.operators.matching import best_matches
 from decoytrail.operators.outcomes import by_node, classify, valuable_ids
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 LISTS = [(snapshot, kind) for snapshot in ("base", "observed") for kind in ("node", "edge")]
 SUMMARIES = """site_id BIGINT, n_nodes BIGINT, n_matched BIGINT, n_valuable BIGINT,
-               n_walks BIGINT, n_covered BIGINT, n_success BIGINT, n_failed BIGINT"""
+               n_walks BIGINT, n_covered BIGINT, n_success BIGINT, n_failed BIGINT, settings STRING"""
 
 
 def take_inventory(records: DataFrame, manifests: DataFrame) -> DataFrame:
@@ -151,6 +151,7 @@ def summarize_sites(sites: Sites, settings: AuditSettings = DEFAULTS) -> DataFra
         aggregate(outcomes, SITE, n_nodes="count(*)", n_matched="count(outcome)")
         .join(aggregate(sites.base_nodes, SITE, n_valuable="count_if(valuable_data)"), SITE)
         .join(sites.walk(outcomes, settings).summary(), SITE)
+        .withColumn("settings", F.lit(settings.to_json()))
     )
 
 
@@ -170,6 +171,8 @@ def store_site_summaries(
     ``stop_after`` ends the run after that many batches, for instance to fit a maintenance window.
     """
     table = StoredTable(records.sparkSession, path, SUMMARIES)
+    if (stored := table.read().first()) and AuditSettings.from_json(stored.settings) != settings:
+        raise ValueError(f"the table at {path} was begun with other settings: {stored.settings}")
     auditable = take_inventory(records, manifests).where("reason IS NULL")
     pending = Staged(
         auditable.join(table.read(), SITE, "left_anti").selectExpr("*", f"pmod(hash(site_id), {n_batches}) AS batch"),
@@ -177,4 +180,4 @@ def store_site_summaries(
     )
     for batch in pending["batches"][:stop_after]:
         table.append(summarize_sites(Sites.load(records, manifests, pending.rows.where(f"batch = {batch}")), settings))
-    return table.read()
+    return table.read().drop("settings")

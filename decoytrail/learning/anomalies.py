@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from decoytrail.operators.frames import aggregate
+from decoytrail.frames import aggregate
 from decoytrail.operators.graph import degrees
 from decoytrail.operators.ordering import numbered
 from decoytrail.schemas import ATTRIBUTES

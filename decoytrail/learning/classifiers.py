@@ -13,8 +13,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from decoytrail.frames import aggregate, literal_rows, stack
 from decoytrail.functions.features import attributes
-from decoytrail.operators.frames import aggregate, literal_rows, stack
 from decoytrail.operators.graph import edge_ends
 from decoytrail.operators.joins import lookup
 from decoytrail.operators.topology import shared_neighbors
@@ -53,7 +53,7 @@ def with_connections(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def with_pair_evidence(
     pairs: DataFrame, observed_nodes: DataFrame, base_nodes: DataFrame, observed_edges: DataFrame, base_edges: DataFrame
 ) -> DataFrame:
-    """Add the ``PAIR_INPUTS`` to a stored table of pairs: which fields agree, and how the neighbours compare."""
+    """Add the ``PAIR_INPUTS`` to each pair: which fields agree, and how the neighbours compare."""
     compared = shared_neighbors(pairs, observed_edges, base_edges)
     for side, nodes in (("obs", observed_nodes), ("base", base_nodes)):
         compared = lookup(compared, nodes.select("id", attributes()).toDF(f"{side}_id", side), [f"{side}_id"])

@@ -6,8 +6,8 @@ distributed table throughout, whereas Spark's Word2Vec holds all of them in the
 
 from pyspark.sql import DataFrame
 
+from decoytrail.frames import aggregate
 from decoytrail.functions.draws import draw, uniform
-from decoytrail.operators.frames import aggregate
 from decoytrail.operators.graph import both_ways, gather, links
 from decoytrail.operators.walk_log import distinct_steps
 from decoytrail.settings import SEED

@@ -11,7 +11,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decoytrail.operators.frames import aggregate, first_rows, solve_groups, stack
+from decoytrail.frames import aggregate, first_rows, solve_groups, stack
 from decoytrail.operators.joins import lookup
 from decoytrail.operators.ordering import numbered
 from decoytrail.operators.similarity import Search, SetIndex

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from decoytrail.frames import aggregate, stack
 from decoytrail.functions.features import attributes, differing_attributes
-from decoytrail.operators.frames import aggregate, stack
 from decoytrail.operators.graph import edge_ends
 from decoytrail.operators.joins import lookup
 from decoytrail.schemas import CHANGES, EDGE_PAYLOAD

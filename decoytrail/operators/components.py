@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decoytrail.operators.frames import aggregate, solve_groups
+from decoytrail.frames import aggregate, solve_groups
 from decoytrail.operators.graph import both_ways
 from decoytrail.operators.joins import lookup
 from decoytrail.settings import task_rows

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decoytrail.operators.frames import aggregate, literal_rows, side_by_side, stack
+from decoytrail.frames import aggregate, literal_rows, side_by_side, stack
 from decoytrail.operators.joins import lookup
 from decoytrail.operators.ordering import numbered, order_statistics
 from decoytrail.storage.scratch import stage

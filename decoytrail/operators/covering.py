@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from decoytrail.operators.frames import aggregate, solve_groups, stack
+from decoytrail.frames import aggregate, solve_groups, stack
 from decoytrail.operators.graph import weighted_links
 from decoytrail.operators.hubs import HubHops
 from decoytrail.operators.joins import lookup, with_flag

@@ -6,8 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from decoytrail.frames import aggregate, solve_groups, stack
 from decoytrail.operators.components import split_into_pieces
-from decoytrail.operators.frames import aggregate, solve_groups, stack
 from decoytrail.operators.joins import lookup
 from decoytrail.settings import task_rows
 from decoytrail.storage.scratch import Staged

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from decoytrail.operators.frames import aggregate, stack
+from decoytrail.frames import aggregate, stack
 from decoytrail.operators.joins import lookup
 from decoytrail.schemas import ATTRIBUTES
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from decoytrail.frames import aggregate
 from decoytrail.functions.features import attributes
-from decoytrail.operators.frames import aggregate
 from decoytrail.operators.ordering import OrderedGroups
 from decoytrail.storage.scratch import stage
 

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from decoytrail.frames import aggregate, side_by_side, stack, unroll
 from decoytrail.functions.draws import draw
-from decoytrail.operators.frames import aggregate, side_by_side, stack, unroll
 from decoytrail.operators.joins import lookup
 from decoytrail.operators.races import VISIT_NO
 from decoytrail.operators.walks import NEVER, edge_slots

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decoytrail.operators.frames import aggregate, stack
+from decoytrail.frames import aggregate, stack
 from decoytrail.settings import narrow_rows
 from decoytrail.storage.scratch import Staged, stage
 

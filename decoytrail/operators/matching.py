@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from decoytrail.frames import aggregate, first_rows, stack
 from decoytrail.functions.features import jaccard
 from decoytrail.operators.components import connected_labels
-from decoytrail.operators.frames import aggregate, first_rows, stack
 from decoytrail.operators.joins import fan_out_join, lookup
 from decoytrail.operators.similarity import Search, SetIndex, value_sets
 from decoytrail.settings import THRESHOLD, crowd_size

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decoytrail.operators.frames import aggregate, literal_rows
+from decoytrail.frames import aggregate, literal_rows
 from decoytrail.operators.joins import lookup
 from decoytrail.storage.scratch import stage
 

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from decoytrail.frames import aggregate, literal_rows
 from decoytrail.functions.features import attributes
-from decoytrail.operators.frames import aggregate, literal_rows
 from decoytrail.operators.joins import lookup, with_flag
 from decoytrail.operators.matching import best_matches
 from decoytrail.operators.similarity import Search, SetIndex, value_sets

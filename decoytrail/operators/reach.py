@@ -5,8 +5,8 @@ Each function passes messages along the links once per hop.
 
 from pyspark.sql import DataFrame
 
+from decoytrail.frames import aggregate
 from decoytrail.operators import graph
-from decoytrail.operators.frames import aggregate
 from decoytrail.operators.graph import gather
 from decoytrail.operators.joins import lookup
 from decoytrail.settings import MAX_WALK_LENGTH
@@ -16,10 +16,10 @@ from decoytrail.storage.scratch import stage
 REACH_SKETCH_BITS = 8
 
 
-def expected_traffic(nodes: DataFrame, edges: DataFrame, max_length: int = MAX_WALK_LENGTH) -> DataFrame:
+def expected_traffic(vertex_ids: DataFrame, edges: DataFrame, max_length: int = MAX_WALK_LENGTH) -> DataFrame:
     """With one independent walk from every vertex, the expected ``visits`` to each and ``endings`` at it."""
     out_degrees = aggregate(edges.selectExpr("src AS id"), ["id"], n_out="count(*)")
-    own = stage(graph.vertex_ids(nodes, edges).join(out_degrees, "id", "left"))
+    own = stage(vertex_ids.join(out_degrees, "id", "left"))
     incoming = stage(graph.reverse(graph.weighted_links(edges)))
     # After k hops, "visits" covers the steps 0 to k and "standing" step k alone.
     state = own.selectExpr("*", "1D AS visits", "1D AS standing")
@@ -37,10 +37,10 @@ def expected_traffic(nodes: DataFrame, edges: DataFrame, max_length: int = MAX_W
 
 
 def outcome_chances(
-    nodes: DataFrame, edges: DataFrame, outcomes: DataFrame, max_length: int = MAX_WALK_LENGTH
+    vertex_ids: DataFrame, edges: DataFrame, outcomes: DataFrame, max_length: int = MAX_WALK_LENGTH
 ) -> DataFrame:
     """The exact chance that a walk from each vertex holds a success, a failure, or a success and no failure."""
-    own = stage(graph.vertex_ids(nodes, edges).join(outcomes.withColumnRenamed("node_id", "id"), "id", "left"))
+    own = stage(vertex_ids.join(outcomes.withColumnRenamed("node_id", "id"), "id", "left"))
     outgoing = stage(graph.weighted_links(edges))
     # The chances for the rest of a walk that has ended. p_clear, no failure, is tracked so that zeros stay exact.
     at_the_end = {"p_success": "0D", "p_failed": "0D", "p_clear": "1D", "p_undetected": "0D"}
@@ -79,7 +79,7 @@ def safe_routes(edges: DataFrame, outcomes: DataFrame, max_length: int = MAX_WAL
 
 
 def estimated_reach(
-    nodes: DataFrame, edges: DataFrame, targets: DataFrame, max_length: int = MAX_WALK_LENGTH
+    vertex_ids: DataFrame, edges: DataFrame, targets: DataFrame, max_length: int = MAX_WALK_LENGTH
 ) -> DataFrame:
     """Estimate how many distinct targets each vertex can reach: ``(id, reaches_any, n_reachable)``.
 
@@ -90,8 +90,7 @@ def estimated_reach(
     state = own = stage(aggregate(targets, ["id"], sketch=f"hll_sketch_agg(id, {REACH_SKETCH_BITS})"))
     for _ in range(max_length - 1):
         state = gather(outgoing, state, ["sketch"], own, sketch="hll_union_agg(sketch)")
-    return (
-        graph.vertex_ids(nodes, edges)
-        .join(state.selectExpr("id", "hll_sketch_estimate(sketch) AS estimate"), "id", "left")
-        .selectExpr("id", "estimate IS NOT NULL AS reaches_any", "coalesce(estimate, 0) AS n_reachable")
+    estimates = state.selectExpr("id", "hll_sketch_estimate(sketch) AS estimate")
+    return vertex_ids.join(estimates, "id", "left").selectExpr(
+        "id", "estimate IS NOT NULL AS reaches_any", "coalesce(estimate, 0) AS n_reachable"
     )

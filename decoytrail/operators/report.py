@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from decoytrail.frames import aggregate, stack
 from decoytrail.functions.text import double_text
 from decoytrail.operators.coverage import WalkResults
-from decoytrail.operators.frames import aggregate, stack
 
 # The lines of the report format in order, as label and field. None is an empty line.
 LAYOUT = (

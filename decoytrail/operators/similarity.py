@@ -14,8 +14,8 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
+from decoytrail.frames import aggregate, stack
 from decoytrail.functions.features import value_set
-from decoytrail.operators.frames import aggregate, stack
 from decoytrail.operators.joins import lookup, with_flag
 from decoytrail.operators.subsets import SubsetSearch, with_shared_values
 from decoytrail.settings import THRESHOLD, crowd_size, narrow_rows

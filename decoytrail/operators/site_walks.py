@@ -6,10 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from decoytrail.frames import aggregate, solve_groups, stack
 from decoytrail.functions.draws import draw_value
 from decoytrail.operators.coverage import cut_each_network, first_visits
 from decoytrail.operators.covering import covering_walks
-from decoytrail.operators.frames import aggregate, solve_groups, stack
 from decoytrail.operators.graph import vertex_ids
 from decoytrail.operators.joins import lookup
 from decoytrail.operators.races import Walker

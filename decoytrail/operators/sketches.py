@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from decoytrail.frames import aggregate
 from decoytrail.functions.times import utc_date
-from decoytrail.operators.frames import aggregate
 from decoytrail.operators.ordering import OrderedGroups
 from decoytrail.settings import SEED
 

@@ -6,9 +6,9 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
+from decoytrail.frames import aggregate, side_by_side, solve_groups, stack
 from decoytrail.operators.components import LABELS, split_into_pieces
 from decoytrail.operators.distances import nearest_targets
-from decoytrail.operators.frames import aggregate, side_by_side, solve_groups, stack
 from decoytrail.operators.graph import degrees, reverse
 from decoytrail.operators.joins import lookup
 from decoytrail.storage.scratch import Staged, stage

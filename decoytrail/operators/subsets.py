@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from decoytrail.operators.frames import aggregate, first_rows, stack
+from decoytrail.frames import aggregate, first_rows, stack
 from decoytrail.operators.joins import fan_out_join, lookup
 
 KEY = ["key_high", "key_low"]

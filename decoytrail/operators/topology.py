@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from decoytrail.frames import aggregate, stack
 from decoytrail.functions.features import jaccard
 from decoytrail.operators import graph
-from decoytrail.operators.frames import aggregate, stack
 from decoytrail.operators.joins import fan_out_join, lookup
 from decoytrail.storage.scratch import Staged, stage
 

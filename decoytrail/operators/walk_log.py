@@ -6,8 +6,8 @@ Functions that take a ``log`` accept it as delivered, with repeated rows. None o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from decoytrail.frames import aggregate
 from decoytrail.functions.text import joined
-from decoytrail.operators.frames import aggregate
 from decoytrail.operators.graph import vertex_ids
 from decoytrail.operators.joins import lookup, with_flag
 from decoytrail.schemas import ATTRIBUTES

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from decoytrail.frames import aggregate, stack, unroll
 from decoytrail.functions.draws import draw
-from decoytrail.operators.frames import aggregate, stack, unroll
 from decoytrail.operators.graph import weighted_links
 from decoytrail.operators.joins import fan_out_join, lookup
 from decoytrail.operators.ordering import OrderedGroups, numbered

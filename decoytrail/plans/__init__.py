@@ -1,5 +1,6 @@
 """Named queries. Each takes a session and a folder of input tables and returns a DataFrame.
 
-Queries that also write something accept an ``output`` folder and use a scratch folder without one. The ``*_sql``
-modules state the same results in plain DuckDB SQL, for the tests to compare with.
+Queries that match or walk accept ``settings``. Those that also write something accept an ``output`` folder, and use
+scratch space without one. The ``*_sql`` modules state the results under the default settings in plain DuckDB SQL, for
+the tests to compare with.
 """

@@ -1,50 +1,57 @@
 """Queries that run whole audits, of the large network or of every site."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from decoytrail.frames import side_by_side
 from decoytrail.jobs import audit, sites
+from decoytrail.jobs.network import Network
 from decoytrail.operators.changes import link_diff, log_agreement, net_link_changes, node_diff
 from decoytrail.operators.coverage import WalkResults
 from decoytrail.operators.covering import covering_walks
-from decoytrail.operators.frames import side_by_side
 from decoytrail.operators.walks import steps_of
 from decoytrail.schemas import SITE
-from decoytrail.settings import COVERAGE, COVERAGE_PERCENTS, SAMPLE_COVERAGE, AuditSettings
+from decoytrail.settings import COVERAGE_PERCENTS, DEFAULTS, HALF_COVERAGE, AuditSettings
 from decoytrail.sources.manifests import edge_changes
 from decoytrail.sources.snapshots import edge_table
 from decoytrail.sources.tables import Tables
 from decoytrail.storage.scratch import scratch_folder, stage
 
 
-def exposure_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Match the nodes, label the decoys, walk at random until 90% is covered, and say what was reached."""
-    return audit.run_audit(spark, data_dir, output or scratch_folder(spark, "audit")).drop("run_no")
+def exposure_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: AuditSettings = DEFAULTS
+) -> DataFrame:
+    """Match the nodes, label the decoys, walk at random up to the coverage target, and say what was reached."""
+    return audit.run_audit(spark, data_dir, output or scratch_folder(spark, "audit"), settings).drop("run_no")
 
 
-def exposure_audit_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Audit in two runs: to half coverage, and then from the saved state to 90%."""
+def exposure_audit_resume(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: AuditSettings = DEFAULTS
+) -> DataFrame:
+    """Audit in two runs: to half coverage, and then from the saved state to the coverage target."""
     output = output or scratch_folder(spark, "audit")
-    audit.run_audit(spark, data_dir, output, AuditSettings(coverage=SAMPLE_COVERAGE))
-    vertices = audit.resume_audit(spark, data_dir, output, COVERAGE)
+    audit.run_audit(spark, data_dir, output, replace(settings, coverage=HALF_COVERAGE.coverage))
+    vertices = audit.resume_audit(spark, data_dir, output, settings.coverage)
     return vertices.select("node_id", "outcome", "walk_id", "path", "run_no")
 
 
-def exposure_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_by_coverage(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Compare outcomes and walk statistics across coverage targets, by cutting one series of walks at each."""
-    tables = Tables(spark, data_dir)
-    starts, outcomes = side_by_side(
-        spark, lambda: audit.walk_starts(tables), lambda: stage(audit.node_outcomes(tables))
-    )
-    walks = covering_walks(tables["observed_edges"], starts, outcomes.select("node_id"))
-    return WalkResults.of(steps_of(walks), outcomes).curve(tables["observed_nodes"].count(), COVERAGE_PERCENTS)
+    network = Network(spark, data_dir, settings)
+    starts, outcomes = side_by_side(spark, network.starts, lambda: stage(network.outcomes()))
+    walks = covering_walks(network["observed_edges"], starts, outcomes.select("node_id"), settings)
+    return WalkResults.of(steps_of(walks), outcomes).curve(network.n_nodes(), COVERAGE_PERCENTS)
 
 
-def site_match_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def site_match_outcomes(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: AuditSettings = DEFAULTS
+) -> DataFrame:
     """Match and label every observed node of every site, and write which sites were left out and why."""
     records, manifests = _site_files(spark, data_dir)
     inventory = sites.take_inventory(records, manifests)
     sites.write_skipped_sites(inventory, output or scratch_folder(spark, "sites"))
-    return sites.Sites.load(records, manifests, inventory).outcomes()
+    return sites.Sites.load(records, manifests, inventory).outcomes(settings.threshold)
 
 
 def site_manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,19 +71,23 @@ def site_edge_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_agreement(site_ids, changed, net_link_changes(edge_changes(manifests), SITE), ["src", "dst"])
 
 
-def site_audit_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def site_audit_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: AuditSettings = DEFAULTS
+) -> DataFrame:
     """Audit every site from its raw files, write one text report per site, and return the reports' lines."""
     tables = Tables(spark, data_dir)
     output = output or scratch_folder(spark, "sites")
-    return sites.audit_sites(spark, tables.path("site_snapshots"), tables.path("site_manifests"), output)
+    return sites.audit_sites(spark, tables.path("site_snapshots"), tables.path("site_manifests"), output, settings)
 
 
-def site_audit_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def site_audit_restart(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: AuditSettings = DEFAULTS
+) -> DataFrame:
     """Fill the table of site summaries in two runs: the first stops half way and the second audits the rest."""
     records, manifests = _site_files(spark, data_dir)
     path = f"{output or scratch_folder(spark, 'sites')}/site_summaries"
-    sites.store_site_summaries(records, manifests, path, n_batches=2, stop_after=1)
-    return sites.store_site_summaries(records, manifests, path)
+    sites.store_site_summaries(records, manifests, path, settings, n_batches=2, stop_after=1)
+    return sites.store_site_summaries(records, manifests, path, settings)
 
 
 def _site_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from decoytrail.frames import side_by_side
 from decoytrail.jobs.maintenance import LinkStore, MatchStore, NodeStore
 from decoytrail.operators import changes, history
-from decoytrail.operators.frames import side_by_side
 from decoytrail.operators.joins import with_flag
 from decoytrail.operators.outcomes import valuable_ids
 from decoytrail.sources.node_lines import parse_lines

@@ -28,7 +28,7 @@ def embedded_node_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_json_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the snapshots as nested JSON lines, load the files, and return control totals of what was loaded."""
     path = f"{output or scratch_folder(spark, 'export')}/snapshots_json"
-    Tables(spark, data_dir)["site_snapshots"].write.json(path)
+    snapshots.export_records(Tables(spark, data_dir)["site_snapshots"], path, "json")
     return snapshots.control_totals(snapshots.read_records(spark, path, "json"))
 
 

@@ -1,15 +1,16 @@
 """Queries over the walks that probes have logged."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from decoytrail.jobs import loading
-from decoytrail.jobs.audit import matched_nodes, node_outcomes
+from decoytrail.jobs.network import Network
 from decoytrail.jobs.reports import publish_report
 from decoytrail.operators import coverage, sketches, walk_log
 from decoytrail.operators.monitors import place_monitors
-from decoytrail.operators.outcomes import valuable_ids
 from decoytrail.operators.report import report_lines
-from decoytrail.settings import COVERAGE, COVERAGE_PERCENTS, SAMPLE_COVERAGE, AuditSettings
+from decoytrail.settings import COVERAGE_PERCENTS, DEFAULTS, HALF_COVERAGE, AuditSettings
 from decoytrail.sources.tables import Tables
 from decoytrail.storage.scratch import scratch_folder, stage
 from decoytrail.storage.tables import write_table
@@ -29,50 +30,53 @@ def walk_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return walk_log.length_statistics(Tables(spark, data_dir)["walk_steps"])
 
 
-def node_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_coverage(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Measure the share of the observed nodes that are matched and lie on a logged walk."""
-    tables = Tables(spark, data_dir)
-    n_nodes = tables["observed_nodes"].count()
-    return coverage.first_visits(tables["walk_steps"], matched_nodes(tables)).selectExpr(
+    network = Network(spark, data_dir, settings)
+    n_nodes = network.n_nodes()
+    return coverage.first_visits(network["walk_steps"], network.matched()).selectExpr(
         "count(*) AS covered", f"{n_nodes}L AS n_nodes", f"try_divide(count(*), {n_nodes}L) AS fraction"
     )
 
 
-def walk_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_outcomes(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Give each logged walk's length and the successful and failed nodes it met."""
-    tables = Tables(spark, data_dir)
-    return walk_log.outcomes_per_walk(tables["walk_steps"], node_outcomes(tables))
+    network = Network(spark, data_dir, settings)
+    return walk_log.outcomes_per_walk(network["walk_steps"], network.outcomes())
 
 
-def success_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def success_ratio(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Give the share of logged walks that reached a real valuable node."""
-    tables = Tables(spark, data_dir)
-    return walk_log.share_of_successful_walks(tables["walk_steps"], node_outcomes(tables))
+    network = Network(spark, data_dir, settings)
+    return walk_log.share_of_successful_walks(network["walk_steps"], network.outcomes())
 
 
-def outcome_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcome_sets(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """List the distinct successful and failed nodes over all logged walks, with the size of each set."""
-    tables = Tables(spark, data_dir)
-    return walk_log.walked_outcome_sets(tables["walk_steps"], node_outcomes(tables))
+    network = Network(spark, data_dir, settings)
+    return walk_log.walked_outcome_sets(network["walk_steps"], network.outcomes())
 
 
-def first_failure_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_failure_stop(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Show what each logged walk would have gained and lost had its first decoy stopped it."""
-    tables = Tables(spark, data_dir)
-    return walk_log.gains_until_caught(tables["walk_steps"], node_outcomes(tables))
+    network = Network(spark, data_dir, settings)
+    return walk_log.gains_until_caught(network["walk_steps"], network.outcomes())
 
 
-def monitor_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_placement(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Choose ten nodes to watch, so that most logged walks that reach valuable data pass one of them."""
-    tables = Tables(spark, data_dir)
-    return place_monitors(walk_log.successful_walks(tables["walk_steps"], node_outcomes(tables)), N_MONITORS)
+    network = Network(spark, data_dir, settings)
+    return place_monitors(walk_log.successful_walks(network["walk_steps"], network.outcomes()), N_MONITORS)
 
 
-def walk_log_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def walk_log_validation(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: AuditSettings = DEFAULTS
+) -> DataFrame:
     """Separate sound logged walks from those that break the rules or are incomplete, and return the problems."""
     tables = Tables(spark, data_dir)
-    output = output or scratch_folder(spark, "walk-log")
-    return loading.load_walk_log(tables["walk_steps"], tables["observed_nodes"], tables["observed_edges"], output)
+    log = tables["walk_steps"]
+    problems = walk_log.step_problems(log, tables["observed_nodes"], tables["observed_edges"], settings.max_walk_length)
+    return loading.load_walk_log(log, problems, output or scratch_folder(spark, "walk-log"))
 
 
 def approx_daily_coverage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -82,57 +86,59 @@ def approx_daily_coverage(spark: SparkSession, data_dir: str, output: str | None
     return sketches.coverage_over_time(stored)
 
 
-def coverage_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the logged walks, in order, until they cover 90% of the observed nodes."""
-    return walk_log.distinct_steps(_kept_steps(Tables(spark, data_dir), COVERAGE))
+def coverage_cutoff(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
+    """Keep the logged walks, in order, until the coverage target is met."""
+    return walk_log.distinct_steps(_kept_steps(Network(spark, data_dir, settings)))
 
 
-def sampled_subgraph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sampled_subgraph(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: AuditSettings = HALF_COVERAGE
+) -> DataFrame:
     """Write the graph that the logged walks span up to half coverage, and return its edges."""
-    tables = Tables(spark, data_dir)
-    steps = _kept_steps(tables, SAMPLE_COVERAGE)
+    network = Network(spark, data_dir, settings)
     output = output or scratch_folder(spark, "sample")
-    _, edges = loading.export_sample(steps, tables["observed_nodes"], tables["observed_edges"], output)
+    _, edges = loading.export_sample(_kept_steps(network), network["observed_nodes"], network["observed_edges"], output)
     return edges
 
 
-def sample_degree_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_degree_bias(spark: SparkSession, data_dir: str, settings: AuditSettings = HALF_COVERAGE) -> DataFrame:
     """Measure how strongly the logged walks up to half coverage favour well-connected nodes."""
-    tables = Tables(spark, data_dir)
-    sampled = _kept_steps(tables, SAMPLE_COVERAGE).selectExpr("node_id AS id")
-    return walk_log.sampling_bias(tables["observed_nodes"], tables["observed_edges"], sampled)
+    network = Network(spark, data_dir, settings)
+    sampled = _kept_steps(network).selectExpr("node_id AS id")
+    return walk_log.sampling_bias(network["observed_nodes"], network["observed_edges"], sampled)
 
 
-def logged_coverage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def logged_coverage_curve(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Replay the logged walks to show outcomes and walk statistics at each coverage level."""
-    tables = Tables(spark, data_dir)
-    curve = _results(tables).curve(tables["observed_nodes"].count(), COVERAGE_PERCENTS)
+    network = Network(spark, data_dir, settings)
+    curve = _results(network).curve(network.n_nodes(), COVERAGE_PERCENTS)
     figures = [name for name in curve.columns if name not in ("coverage_pct", "target")]
     return curve.selectExpr("coverage_pct", "n_covered >= target AS target_met", *figures)
 
 
-def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render the report on the logged walks up to 90% coverage as its eleven labelled lines."""
-    tables = Tables(spark, data_dir)
-    results = _results(tables)
-    kept = results.up_to(results.cutoff(tables["observed_nodes"].count() * COVERAGE))
-    return report_lines(kept, valuable_ids(tables["base_nodes"]), COVERAGE)
+def format_report(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
+    """Render the report on the logged walks up to the coverage target as its eleven labelled lines."""
+    network = Network(spark, data_dir, settings)
+    results = _results(network)
+    return report_lines(results.up_to(results.cutoff(network.target())), network.valuable(), settings.coverage)
 
 
-def write_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def write_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: AuditSettings = DEFAULTS
+) -> DataFrame:
     """Publish an interim report at half coverage, replace it by the final one, and return the lines of the file."""
-    tables = Tables(spark, data_dir)
+    network = Network(spark, data_dir, settings)
     output = output or scratch_folder(spark, "report")
-    results, n_nodes = _results(tables), tables["observed_nodes"].count()
-    for share in (SAMPLE_COVERAGE, COVERAGE):
-        kept = results.up_to(results.cutoff(n_nodes * share))
-        path = publish_report(kept, valuable_ids(tables["base_nodes"]), output, AuditSettings(coverage=share))
+    results, n_nodes = _results(network), network.n_nodes()
+    for level in (replace(settings, coverage=HALF_COVERAGE.coverage), settings):
+        kept = results.up_to(results.cutoff(n_nodes * level.coverage))
+        path = publish_report(kept, network.valuable(), output, level)
     return read_text_file(spark, path)
 
 
-def _kept_steps(tables: Tables, share: float) -> DataFrame:
-    return coverage.kept_steps(tables["walk_steps"], matched_nodes(tables), tables["observed_nodes"].count() * share)
+def _kept_steps(network: Network) -> DataFrame:
+    return coverage.kept_steps(network["walk_steps"], network.matched(), network.target())
 
 
-def _results(tables: Tables) -> coverage.WalkResults:
-    return coverage.WalkResults.of(walk_log.distinct_steps(tables["walk_steps"]), stage(node_outcomes(tables)))
+def _results(network: Network) -> coverage.WalkResults:
+    return coverage.WalkResults.of(walk_log.distinct_steps(network["walk_steps"]), stage(network.outcomes()))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from decoytrail.frames import stack
 from decoytrail.functions.text import joined
-from decoytrail.jobs.audit import classified_matches, index_nodes
+from decoytrail.jobs.network import Network
 from decoytrail.operators import alignment, matching, outcomes, topology
 from decoytrail.operators.components import describe_groups
-from decoytrail.operators.frames import stack
 from decoytrail.operators.similarity import SetIndex, value_sets
+from decoytrail.settings import DEFAULTS, AuditSettings
 from decoytrail.sources.tables import Tables
 from decoytrail.storage.scratch import stage
 
@@ -17,7 +18,7 @@ THRESHOLD_PERCENTS = (50, 60, 70, 80, 90)
 
 def valuable_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the base nodes that are flagged as holding valuable data."""
-    return outcomes.valuable_ids(Tables(spark, data_dir)["base_nodes"])
+    return Network(spark, data_dir).valuable()
 
 
 def feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,48 +36,48 @@ def jaccard_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.own_record_scores(tables["observed_nodes"], tables["base_nodes"])
 
 
-def similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def similarity_join(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Find every pair of an observed and a base node that scores above the threshold."""
-    return matching.similar_pairs(index_nodes(Tables(spark, data_dir)))
+    return matching.similar_pairs(Network(spark, data_dir, settings).index())
 
 
-def approx_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similarity_join(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Find nearly all pairs above the threshold, with exact scores, leaving out the least selective join keys.
 
-    Those keys are the first to get crowded as the data grows. Without them, the only pairs that can be missed join a
-    set of nine values to one that holds five of them.
+    Those keys are the first to get crowded as the data grows or the threshold falls. At the default threshold, the
+    only pairs that can be missed without them join a set of nine values to one that holds five of them.
     """
     tables = Tables(spark, data_dir)
-    return matching.similar_pairs(SetIndex(tables["observed_nodes"], tables["base_nodes"], deep=False))
+    index = SetIndex(tables["observed_nodes"], tables["base_nodes"], settings.threshold, deep=False)
+    return matching.similar_pairs(index)
 
 
-def best_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_match(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Link each observed node to its most similar base node, if one scores above the threshold."""
-    return matching.best_matches(index_nodes(Tables(spark, data_dir)))
+    return matching.best_matches(Network(spark, data_dir, settings).index())
 
 
-def classify_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_matches(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Label each match as a real valuable node (success), a decoy (failed) or of no interest (skipped)."""
-    return classified_matches(Tables(spark, data_dir))
+    return Network(spark, data_dir, settings).classified()
 
 
-def top_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_match_candidates(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Show each observed node's three best base nodes and how many compete, to bring out ambiguous matches."""
-    return matching.top_candidates(index_nodes(Tables(spark, data_dir)))
+    return matching.top_candidates(Network(spark, data_dir, settings).index())
 
 
-def one_to_one_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_to_one_matches(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Align the snapshots greedily, best score first, so that no base node is claimed twice."""
-    return alignment.one_to_one(index_nodes(Tables(spark, data_dir)))
+    return alignment.one_to_one(Network(spark, data_dir, settings).index())
 
 
-def lookalike_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookalike_groups(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Group the base nodes that chains of look-alikes connect, among which a match is easily mistaken."""
     nodes = Tables(spark, data_dir)["base_nodes"]
-    labels = matching.lookalike_labels(nodes)
     return describe_groups(
         nodes.select("id", "valuable_data"),
-        labels,
+        matching.lookalike_labels(nodes, settings.threshold),
         group_id="min(id)",
         group_size="count(*)",
         n_valuable="count_if(valuable_data)",
@@ -85,32 +86,33 @@ def lookalike_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the precision, recall and outcomes of matching change as the threshold rises."""
-    tables = Tables(spark, data_dir)
+    network = Network(spark, data_dir, AuditSettings(threshold=min(THRESHOLD_PERCENTS) / 100))
     return outcomes.accuracy_by_threshold(
-        classified_matches(tables), tables["observed_nodes"], tables["base_nodes"], THRESHOLD_PERCENTS
+        network.classified(), network["observed_nodes"], network["base_nodes"], THRESHOLD_PERCENTS
     )
 
 
-def verified_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def verified_outcomes(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Compare outcomes with what really happened to each node, which exposes decoys that pass as successes."""
-    tables = Tables(spark, data_dir)
-    return outcomes.outcomes_by_truth(classified_matches(tables), tables["observed_nodes"], tables["base_nodes"])
+    network = Network(spark, data_dir, settings)
+    return outcomes.outcomes_by_truth(network.classified(), network["observed_nodes"], network["base_nodes"])
 
 
-def decoy_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def decoy_cover(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Show for each valuable base node how many decoys imitate it and how many matches still expose it."""
-    tables = Tables(spark, data_dir)
-    return outcomes.cover_of_valuable_nodes(index_nodes(tables), tables["base_nodes"], tables["node_changes"])
+    network = Network(spark, data_dir, settings)
+    return outcomes.cover_of_valuable_nodes(network.index(), network["base_nodes"], network["node_changes"])
 
 
-def neighborhood_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighborhood_similarity(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Compare the neighbours of each look-alike pair; a machine shares many with itself and an imitation few."""
     tables = Tables(spark, data_dir)
-    pairs = stage(similarity_join(spark, data_dir))
+    pairs = similarity_join(spark, data_dir, settings)
     return topology.shared_neighbors(pairs, tables["observed_edges"], tables["base_edges"])
 
 
-def simrank_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def simrank_matches(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Rescore each look-alike pair by how alike the nodes are that its two sides lead to."""
     tables = Tables(spark, data_dir)
-    return topology.simrank(stage(similarity_join(spark, data_dir)), tables["observed_edges"], tables["base_edges"])
+    pairs = stage(similarity_join(spark, data_dir, settings))
+    return topology.simrank(pairs, tables["observed_edges"], tables["base_edges"])

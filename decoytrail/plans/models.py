@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from decoytrail.jobs.audit import index_nodes
+from decoytrail.jobs.network import Network
 from decoytrail.learning import classifiers
 from decoytrail.learning.anomalies import anomaly_scores
 from decoytrail.learning.classifiers import Classifier, with_held_out
@@ -36,7 +36,7 @@ def learned_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which look-alike pairs are the same machine, from field agreement and neighbours as well as the score."""
     tables = Tables(spark, data_dir)
     pairs = classifiers.with_pair_evidence(
-        stage(similar_pairs(index_nodes(tables))),
+        similar_pairs(Network(spark, data_dir).index()),
         tables["observed_nodes"],
         tables["base_nodes"],
         tables["observed_edges"],

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from decoytrail.jobs.audit import node_outcomes, observed_vertices
+from decoytrail.frames import stack
+from decoytrail.jobs.network import Network
 from decoytrail.operators import graph, reach
 from decoytrail.operators.components import connected_labels, describe_groups
 from decoytrail.operators.distances import nearest_targets
-from decoytrail.operators.frames import stack
 from decoytrail.operators.joins import with_flag
 from decoytrail.operators.outcomes import valuable_ids
 from decoytrail.operators.sketches import busiest_targets
 from decoytrail.operators.strong_components import exits, strong_labels
+from decoytrail.settings import DEFAULTS, AuditSettings
 from decoytrail.sources.tables import Tables
 from decoytrail.storage.scratch import stage
 
@@ -34,11 +35,11 @@ def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_traps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the strongly connected regions, and flag those that a walk can never leave."""
-    tables = Tables(spark, data_dir)
-    links = graph.links(tables["observed_edges"])
+    network = Network(spark, data_dir)
+    links = graph.links(network["observed_edges"])
     labels = stage(strong_labels(links))
     return describe_groups(
-        with_flag(observed_vertices(tables), exits(links, labels), "is_exit"),
+        with_flag(network.vertices(), exits(links, labels), "is_exit"),
         labels,
         component_id="min(id)",
         component_size="count(*)",
@@ -48,34 +49,35 @@ def walk_traps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hops_to_valuable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each vertex's distance to the nearest node that holds valuable data, or null if it can reach none."""
-    tables = Tables(spark, data_dir)
-    distances = nearest_targets(tables["observed_edges"], valuable_ids(tables["observed_nodes"]))
-    return observed_vertices(tables).join(distances, "id", "left")
+    network = Network(spark, data_dir)
+    distances = nearest_targets(network["observed_edges"], valuable_ids(network["observed_nodes"]))
+    return network.vertices().join(distances, "id", "left")
 
 
-def decoy_free_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def decoy_free_routes(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Find the cheapest and the shortest way to a real valuable node that avoids all decoys, within one walk."""
-    tables = Tables(spark, data_dir)
-    return reach.safe_routes(tables["observed_edges"], stage(node_outcomes(tables)))
+    network = Network(spark, data_dir, settings)
+    return reach.safe_routes(network["observed_edges"], stage(network.outcomes()), settings.max_walk_length)
 
 
-def outcome_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcome_probabilities(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Compute for each start the exact chance that a random walk reaches valuable data or hits a decoy."""
-    tables = Tables(spark, data_dir)
-    return reach.outcome_chances(tables["observed_nodes"], tables["observed_edges"], node_outcomes(tables))
+    network = Network(spark, data_dir, settings)
+    edges = network["observed_edges"]
+    return reach.outcome_chances(network.vertices(), edges, network.outcomes(), settings.max_walk_length)
 
 
-def expected_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_visits(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Score vertices by the traffic that random walks bring them, which shows the choke points."""
-    tables = Tables(spark, data_dir)
-    return reach.expected_traffic(tables["observed_nodes"], tables["observed_edges"])
+    network = Network(spark, data_dir, settings)
+    return reach.expected_traffic(network.vertices(), network["observed_edges"], settings.max_walk_length)
 
 
-def approx_valuable_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_valuable_reach(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Estimate how many valuable nodes lie within one walk's length of each vertex."""
-    tables = Tables(spark, data_dir)
-    nodes = tables["observed_nodes"]
-    return reach.estimated_reach(nodes, tables["observed_edges"], valuable_ids(nodes))
+    network = Network(spark, data_dir, settings)
+    targets = valuable_ids(network["observed_nodes"])
+    return reach.estimated_reach(network.vertices(), network["observed_edges"], targets, settings.max_walk_length)
 
 
 def approx_hot_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

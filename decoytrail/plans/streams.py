@@ -5,60 +5,59 @@ Run again with the same ``output``, each takes in only the files that have arriv
 
 from pyspark.sql import DataFrame, SparkSession
 
-from decoytrail.jobs.audit import classified_matches, matched_nodes, node_outcomes
-from decoytrail.sources.tables import Tables
+from decoytrail.jobs.network import Network
 from decoytrail.storage.scratch import scratch_folder, stage
 from decoytrail.streaming import alerts, manifests, rescans, walks
 
 
 def stream_walk_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load walk reports into a table by day, each step exactly once."""
-    tables, output = _locations(spark, data_dir, output)
-    return walks.ingest(tables.stream("walk_steps"), output).catch_up()
+    network, output = _locations(spark, data_dir, output)
+    return walks.ingest(network.stream("walk_steps"), output).catch_up()
 
 
 def stream_visited_nodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the table of visited nodes current, as feedback for later walks."""
-    tables, output = _locations(spark, data_dir, output)
-    return walks.track_visited_nodes(tables.stream("walk_steps"), stage(matched_nodes(tables)), output).catch_up()
+    network, output = _locations(spark, data_dir, output)
+    return walks.track_visited_nodes(network.stream("walk_steps"), stage(network.matched()), output).catch_up()
 
 
 def stream_decoy_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an incident when walks touch a decoy, taking hits up to six hours apart as one."""
-    tables, output = _locations(spark, data_dir, output)
-    return alerts.raise_decoy_alerts(tables.stream("walk_steps"), classified_matches(tables), output).catch_up()
+    network, output = _locations(spark, data_dir, output)
+    return alerts.raise_decoy_alerts(network.stream("walk_steps"), network.classified(), output).catch_up()
 
 
 def stream_hourly_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count walk activity per hour and outcome."""
-    tables, output = _locations(spark, data_dir, output)
-    return walks.count_hourly_outcomes(tables.stream("walk_steps"), stage(node_outcomes(tables)), output).catch_up()
+    network, output = _locations(spark, data_dir, output)
+    return walks.count_hourly_outcomes(network.stream("walk_steps"), stage(network.outcomes()), output).catch_up()
 
 
 def stream_walk_paths(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reassemble whole walks from step reports that arrive out of order."""
-    tables, output = _locations(spark, data_dir, output)
-    return walks.assemble_paths(tables.stream("walk_steps"), output).catch_up()
+    network, output = _locations(spark, data_dir, output)
+    return walks.assemble_paths(network.stream("walk_steps"), output).catch_up()
 
 
 def stream_new_link_hops(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Record each hop over a link that the base network did not have."""
-    tables, output = _locations(spark, data_dir, output)
-    return walks.watch_new_links(tables.stream("walk_steps"), tables["base_edges"], output).catch_up()
+    network, output = _locations(spark, data_dir, output)
+    return walks.watch_new_links(network.stream("walk_steps"), network["base_edges"], output).catch_up()
 
 
 def stream_rescan_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse, match and classify rescan lines, keeping each node's current outcome."""
-    tables, output = _locations(spark, data_dir, output)
-    lines = tables.stream("node_lines")
-    return rescans.classify_rescans(lines, tables["base_nodes"], tables["node_changes"], output).catch_up()
+    network, output = _locations(spark, data_dir, output)
+    lines = network.stream("node_lines")
+    return rescans.classify_rescans(lines, network["base_nodes"], network["node_changes"], output).catch_up()
 
 
 def stream_manifest_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn manifests into change tables, and count the changes per site."""
-    tables, output = _locations(spark, data_dir, output)
-    return manifests.load_manifests(tables.stream("site_manifests"), output).catch_up()
+    network, output = _locations(spark, data_dir, output)
+    return manifests.load_manifests(network.stream("site_manifests"), output).catch_up()
 
 
-def _locations(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Tables, str]:
-    return Tables(spark, data_dir), output or scratch_folder(spark, "stream")
+def _locations(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Network, str]:
+    return Network(spark, data_dir), output or scratch_folder(spark, "stream")

@@ -3,59 +3,62 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from decoytrail.frames import side_by_side
 from decoytrail.functions.text import joined
-from decoytrail.jobs.audit import matched_nodes, node_outcomes, observed_vertices, walk_starts
+from decoytrail.jobs.network import Network
 from decoytrail.operators import coverage, covering, walk_log, walks
-from decoytrail.operators.frames import side_by_side
 from decoytrail.operators.joins import with_flag
-from decoytrail.settings import SAMPLE_COVERAGE
+from decoytrail.settings import DEFAULTS, HALF_COVERAGE, AuditSettings
 from decoytrail.sources.tables import Tables
 from decoytrail.storage.scratch import stage
 
 WALK_LENGTHS = (1, 2, 5, 10, 20)
 
 
-def start_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def start_order(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Put all vertices in a reproducible random order, to serve as walk starts."""
-    return walk_starts(Tables(spark, data_dir))
+    return Network(spark, data_dir, settings).starts()
 
 
-def random_walks(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_walks(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Run an independent random walk from every vertex."""
-    tables = Tables(spark, data_dir)
+    network = Network(spark, data_dir, settings)
     return (
-        walks.independent_walks(tables["observed_edges"], observed_vertices(tables))
+        walks.independent_walks(network["observed_edges"], network.vertices(), settings.max_walk_length, settings.seed)
         .selectExpr("start_id", "size(path) > 1 AS moved", "size(path) AS walk_len", "path")
         .withColumn("path", joined("path"))
     )
 
 
-def followup_walks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run an independent walk from every vertex, avoiding what the logged walks visited up to half coverage."""
-    tables = Tables(spark, data_dir)
-    visits = stage(coverage.first_visits(tables["walk_steps"], matched_nodes(tables)))
-    [cutoff] = coverage.cutoffs(visits, [tables["observed_nodes"].count() * SAMPLE_COVERAGE])
+def followup_walks(spark: SparkSession, data_dir: str, settings: AuditSettings = HALF_COVERAGE) -> DataFrame:
+    """Run an independent walk from every vertex, avoiding what the logged walks took up to half coverage."""
+    network = Network(spark, data_dir, settings)
+    visits = stage(coverage.first_visits(network["walk_steps"], network.matched()))
+    [cutoff] = coverage.cutoffs(visits, [network.target()])
     visited = visits.where(cutoff.keeps("first_walk"))
-    paths = walks.independent_walks(walks.edges_avoiding(tables["observed_edges"], visited), observed_vertices(tables))
+    open_edges = walks.edges_avoiding(network["observed_edges"], visited)
+    paths = walks.independent_walks(open_edges, network.vertices(), settings.max_walk_length, settings.seed)
     return with_flag(paths, visited.selectExpr("node_id AS start_id"), "start_visited").select(
         "start_id", "start_visited", F.expr("size(path) > 1 AS moved"), joined("path").alias("path")
     )
 
 
-def covering_walks(spark: SparkSession, data_dir: str) -> DataFrame:
+def covering_walks(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Walk from every vertex in random order, never stepping onto a matched node that an earlier walk took."""
-    tables = Tables(spark, data_dir)
-    starts, matched = side_by_side(spark, lambda: walk_starts(tables), lambda: stage(matched_nodes(tables)))
-    return covering.covering_walks(tables["observed_edges"], starts, matched).withColumn("path", joined("path"))
+    network = Network(spark, data_dir, settings)
+    starts, matched = side_by_side(spark, network.starts, lambda: stage(network.matched()))
+    paths = covering.covering_walks(network["observed_edges"], starts, matched, settings)
+    return paths.withColumn("path", joined("path"))
 
 
-def walk_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_length_sweep(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Estimate how the limit on walk length changes the chances of a success and of hitting a decoy."""
-    tables = Tables(spark, data_dir)
-    paths, outcomes = side_by_side(
+    network = Network(spark, data_dir, settings)
+    edges = network["observed_edges"]
+    outcomes, paths = side_by_side(
         spark,
-        lambda: walks.independent_walks(tables["observed_edges"], observed_vertices(tables), max(WALK_LENGTHS)),
-        lambda: node_outcomes(tables),
+        network.outcomes,
+        lambda: walks.independent_walks(edges, network.vertices(), max(WALK_LENGTHS), settings.seed),
     )
     return coverage.results_by_length(paths, outcomes, WALK_LENGTHS)
 
@@ -66,17 +69,17 @@ def out_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return walks.next_hops(walk_log.positions(tables["walk_steps"]), tables["observed_edges"])
 
 
-def unvisited_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+def unvisited_neighbors(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """List each logged walk's possible next hops that lead to no node taken by an earlier walk."""
-    return _open_hops(Tables(spark, data_dir)).all()
+    return _open_hops(Network(spark, data_dir, settings)).all()
 
 
-def sample_neighbor(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_neighbor(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Advance each logged walk by one hop, drawn uniformly among the edges that are open to it."""
-    return _open_hops(Tables(spark, data_dir)).sample()
+    return _open_hops(Network(spark, data_dir, settings)).sample(settings.seed)
 
 
-def _open_hops(tables: Tables) -> walks.OpenHops:
-    log = tables["walk_steps"]
-    visited = coverage.first_visits(log, matched_nodes(tables))
-    return walks.OpenHops(walk_log.positions(log), tables["observed_edges"], visited)
+def _open_hops(network: Network) -> walks.OpenHops:
+    log = network["walk_steps"]
+    visited = coverage.first_visits(log, network.matched())
+    return walks.OpenHops(walk_log.positions(log), network["observed_edges"], visited)

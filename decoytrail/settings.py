@@ -1,12 +1,12 @@
 """Settings of an audit, and the size limits that choose between execution strategies."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
 MAX_WALK_LENGTH = 10
 COVERAGE = 0.9
-SAMPLE_COVERAGE = 0.5
 COVERAGE_PERCENTS = tuple(range(10, 101, 10))
 THRESHOLD = 0.5
 SEED = 42
@@ -45,8 +45,18 @@ class AuditSettings:
         if not self.report_name or "/" in self.report_name:
             raise ValueError(f"report_name must be a plain file name, got {self.report_name!r}")
 
+    def to_json(self) -> str:
+        """The settings as text, to be stored with the results they produced."""
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "AuditSettings":
+        """Read what ``to_json`` wrote."""
+        return cls(**json.loads(text))
+
 
 DEFAULTS = AuditSettings()
+HALF_COVERAGE = AuditSettings(coverage=0.5)
 
 
 def task_rows(spark: SparkSession) -> int:

@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from decoytrail import schemas
-from decoytrail.operators.frames import aggregate, literal_rows, stack
+from decoytrail.frames import aggregate, literal_rows, stack
 
 # The manifest format.
 SECTION_HEADER = r"\A(Nodes|Edges):"

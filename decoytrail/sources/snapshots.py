@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from decoytrail import schemas
+from decoytrail.frames import aggregate
 from decoytrail.functions.features import attributes
-from decoytrail.operators.frames import aggregate
 from decoytrail.operators.joins import lookup
 from decoytrail.schemas import ATTRIBUTES, EDGE_PAYLOAD, NODE_COLUMNS
 
@@ -19,6 +19,11 @@ def read_records(spark: SparkSession, path: str, file_format: str = "parquet") -
     return spark.read.schema(schemas.SNAPSHOT_RECORDS).option("mode", "FAILFAST").format(file_format).load(path)
 
 
+def export_records(records: DataFrame, path: str, file_format: str) -> None:
+    """Write records to a new folder, in a format that ``read_records`` reads back without loss."""
+    records.write.format(file_format).save(path)
+
+
 def node_table(records: DataFrame) -> DataFrame:
     """One row per site, snapshot and node id. Of several records of a node, the first in the file counts."""
     return aggregate(

@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +18,8 @@ from decoytrail.storage import paths
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+_RUN_ID = uuid.uuid4().hex
+_run_folders: set[str] = set()
 _scope: ContextVar[list["Staged"] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -34,19 +35,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _run_folder(spark: SparkSession, shared: str) -> str:
-    """Make this run's own folder inside the shared one. It is removed when the application exits."""
-    folder = f"{shared}/decoytrail-{uuid.uuid4().hex}"
-    file_system, location = paths.resolve(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts as long as the application."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path inside this run's own folder, which is removed when the application exits."""
+    run_folder = f"{shared_folder(spark)}/decoytrail-{_RUN_ID}"
+    if run_folder not in _run_folders:
+        file_system, location = paths.resolve(spark, run_folder)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+        _run_folders.add(run_folder)
+    return f"{run_folder}/{label}-{uuid.uuid4().hex}"
 
 
 class Staged:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from decoytrail.operators.frames import literal_rows
+from decoytrail.frames import literal_rows
 from decoytrail.storage import paths
 
 # A keyed table is rewritten whole once it has this many commits, which bounds the work of reading it.

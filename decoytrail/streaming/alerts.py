@@ -9,8 +9,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from decoytrail.frames import aggregate, stack
 from decoytrail.functions.times import later_by_over, period_number
-from decoytrail.operators.frames import aggregate, stack
 from decoytrail.operators.joins import lookup
 from decoytrail.storage.scratch import Staged, stage
 from decoytrail.storage.tables import StoredTable

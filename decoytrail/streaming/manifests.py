@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from decoytrail import schemas
-from decoytrail.operators.frames import aggregate, side_by_side, stack
+from decoytrail.frames import aggregate, side_by_side, stack
 from decoytrail.sources.manifests import edge_changes, node_changes
 from decoytrail.storage.tables import StoredTable
 from decoytrail.streaming.job import StreamJob

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from decoytrail import schemas
+from decoytrail.frames import aggregate, stack
 from decoytrail.functions.times import HOUR, later_by_over, utc_date, utc_hour
-from decoytrail.operators.frames import aggregate, stack
 from decoytrail.operators.graph import links
 from decoytrail.operators.joins import lookup
 from decoytrail.storage.tables import StoredTable

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from decoytrail import schemas
-from decoytrail.operators.frames import literal_rows
+from decoytrail.frames import literal_rows
 from decoytrail.sources.tables import TABLE_SCHEMAS
 
 

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from decoytrail import AuditSettings
+from decoytrail.frames import literal_rows
 from decoytrail.functions.features import nearest_integer
 from decoytrail.functions.text import double_text
 from decoytrail.functions.times import utc_date, utc_hour
-from decoytrail.operators.frames import literal_rows
 from tests.support import at
 
 

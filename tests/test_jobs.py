@@ -88,9 +88,20 @@ def test_site_summaries_are_finished_once(tables, tmp_path):
     assert len(first) == 1 and first[0] in both and [row[0] for row in both] == [1, 2]
     finished = files_in(tmp_path)
     sites.store_site_summaries(*inputs)
+    with pytest.raises(ValueError, match="other settings"):
+        cli.main(["summaries", *map(tables.path, ["site_snapshots", "site_manifests"]), str(tmp_path), "--seed", "1"])
     assert files_in(tmp_path) == finished
 
 
+def test_a_named_query_runs_with_the_given_settings(spark, odd_dir, tmp_path, capsys):
+    cli.main(["list"])
+    assert "best_match" in capsys.readouterr().out
+    cli.main(["query", "best_match", odd_dir, "--threshold", "0.95", "--result", str(tmp_path / "result")])
+    assert set(column(tmp_path / "result", "score")) == {1.0}
+    with pytest.raises(SystemExit, match="has no settings"):
+        cli.main(["query", "edge_list", odd_dir, "--seed", "1"])
+
+
 def test_every_record_and_line_lands_in_exactly_one_table(spark, odd_dir, tmp_path):
     graph = tmp_path / "graph"
     loading.read_graph(spark, odd_dir, str(graph))

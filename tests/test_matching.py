@@ -6,9 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from decoytrail import schemas
+from decoytrail.frames import literal_rows, side_by_side
 from decoytrail.operators import matching
 from decoytrail.operators.alignment import one_to_one
-from decoytrail.operators.frames import literal_rows, side_by_side
 from decoytrail.operators.outcomes import classify, cover_of_valuable_nodes
 from decoytrail.operators.similarity import SetIndex
 from tests import brute_force

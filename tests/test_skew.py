@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from decoytrail.operators.frames import aggregate, literal_rows, unroll
+from decoytrail.frames import aggregate, literal_rows, unroll
 from decoytrail.operators.joins import fan_out_join, lookup
 from decoytrail.operators.ordering import OrderedGroups, numbered, order_statistics
 from decoytrail.operators.sketches import busiest_targets, coverage_over_time, daily_summaries

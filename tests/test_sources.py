@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from decoytrail.operators.frames import literal_rows
+from decoytrail.frames import literal_rows
 from decoytrail.sources import manifests, snapshots
 from decoytrail.sources.node_lines import MalformedLineError, format_lines, malformed_lines, parse_lines
 from tests.support import assert_same_rows, node, node_frame, rows_of

@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from decoytrail.operators.frames import literal_rows
+from decoytrail.frames import literal_rows
 from decoytrail.storage import scratch, tables
 from decoytrail.storage.text_files import read_text_file, write_text_files
 from tests.support import assert_same_rows

@@ -8,10 +8,10 @@ from itertools import product
 import pytest
 
 from decoytrail import AuditSettings, settings
+from decoytrail.frames import literal_rows, side_by_side
 from decoytrail.operators import walks
 from decoytrail.operators.coverage import WalkResults
 from decoytrail.operators.covering import covering_walks
-from decoytrail.operators.frames import literal_rows, side_by_side
 from decoytrail.operators.monitors import place_monitors
 from decoytrail.operators.site_walks import walk_sites
 from tests import brute_force
