@@ -8,12 +8,14 @@ from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
 
-from decoytrail.jobs import audit, sites
+from decoytrail.jobs import audit, loading, sites
 from decoytrail.plans.catalog import named_queries
 from decoytrail.settings import DEFAULTS, AuditSettings
 from decoytrail.sources.manifests import read_manifests
 from decoytrail.sources.snapshots import read_records
 
+FORMATS = ("parquet", "orc", "json")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -34,8 +36,16 @@ def _parser() -> argparse.ArgumentParser:
     site_files.add_argument("snapshots", help="file or folder of snapshot records")
     site_files.add_argument("manifests", help="table of manifests, or folder of manifest files")
     site_files.add_argument("output")
-    site_files.add_argument("--snapshot-format", choices=["parquet", "orc", "json"], default="parquet")
-    site_files.add_argument("--manifest-format", choices=["parquet", "orc", "json", "text"], default="parquet")
+    site_files.add_argument("--snapshot-format", choices=FORMATS, default="parquet")
+    site_files.add_argument("--manifest-format", choices=[*FORMATS, "text"], default="parquet")
+
+    command = commands.add_parser("import", help="turn one network's raw files into a folder of input tables")
+    command.add_argument("base", help="records of the known snapshot")
+    command.add_argument("observed", help="records of the later snapshot")
+    command.add_argument("manifest", help="text file that lists the changes")
+    command.add_argument("data", help="folder for the tables")
+    command.add_argument("--snapshot-format", choices=FORMATS, default="parquet")
+    command.set_defaults(run=_import)
 
     command = commands.add_parser("audit", parents=[settings], help="audit one large network")
     command.add_argument("data", help="folder of input tables")
@@ -76,6 +86,11 @@ def _settings(args: argparse.Namespace, defaults: AuditSettings = DEFAULTS) -> A
     return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 
+def _import(args: argparse.Namespace) -> None:
+    base, observed = (read_records(_session(), path, args.snapshot_format) for path in (args.base, args.observed))
+    loading.import_network(base, observed, read_manifests(_session(), args.manifest), args.data)
+
+
 def _audit(args: argparse.Namespace) -> None:
     audit.run_audit(_session(), args.data, args.output, _settings(args))
 

@@ -56,13 +56,13 @@ def solve_groups(
 ) -> DataFrame:
     """Call ``solve`` inside a task with the rows of each group, whose size the caller must have checked.
 
-    Without keys all rows are one group. They travel as Arrow batches and not through pandas, which would turn 64-bit
-    ids with nulls into inexact floats.
+    Without keys all rows are one group. The rows are converted from Arrow here, because ``applyInPandas`` would turn
+    64-bit ids with nulls into inexact floats.
     """
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def solve_group(group: pa.Table) -> pa.Table:
-        return _arrow_table(solve(group.to_pylist()), layout)
+        return _arrow_table(solve(group.to_pandas(integer_object_nulls=True).to_dict("records")), layout)
 
     return rows.groupBy(*keys).applyInArrow(solve_group, schema)
 

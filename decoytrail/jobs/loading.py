@@ -1,12 +1,15 @@
 """Turn raw deliveries into clean tables, and keep whatever is rejected in a ``quarantine`` table beside them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from decoytrail.frames import side_by_side
 from decoytrail.operators.graph import induced_edges
 from decoytrail.operators.joins import lookup
 from decoytrail.sources import snapshots
+from decoytrail.sources.manifests import edge_changes, node_changes
 from decoytrail.sources.node_lines import malformed_lines, parse_lines
+from decoytrail.storage.scratch import stage
 from decoytrail.storage.tables import write_table
 
 
@@ -21,6 +24,21 @@ def load_snapshots(records: DataFrame, output: str) -> tuple[DataFrame, DataFram
     return nodes, edges
 
 
+def import_network(base: DataFrame, observed: DataFrame, manifests: DataFrame, data_dir: str) -> None:
+    """Turn one network's two raw snapshots and its manifest into the input tables of an audit, in a new folder.
+
+    The records need no site or snapshot name, and are numbered in reading order if they have no ``record_id``.
+    """
+    for snapshot, records in (("base", base), ("observed", observed)):
+        record_id = F.coalesce("record_id", F.monotonically_increasing_id())
+        records = stage(records.withColumns({"record_id": record_id, "snapshot": F.lit(snapshot), "site_id": F.lit(0)}))
+        nodes = write_table(snapshots.node_table(records), data_dir, f"{snapshot}_nodes.parquet")
+        write_table(snapshots.edge_table(records), data_dir, f"{snapshot}_edges.parquet")
+        write_table(snapshots.rejected_records(records, nodes), data_dir, f"{snapshot}_quarantine.parquet")
+    write_table(node_changes(manifests), data_dir, "node_changes.parquet")
+    write_table(edge_changes(manifests), data_dir, "edge_changes.parquet")
+
+
 def load_node_lines(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Write the parsed lines as ``scans`` and return them. If ``strict``, a malformed line fails the job instead."""
     scans = parse_lines(lines, strict)

@@ -10,7 +10,7 @@ from decoytrail.frames import aggregate
 from decoytrail.functions.features import value_set
 from decoytrail.operators.graph import links
 from decoytrail.operators.history import newer_scans
-from decoytrail.operators.matching import best_matches, match_changes
+from decoytrail.operators.matching import best_matches, match_batch, match_changes
 from decoytrail.operators.similarity import SetIndex, value_sets
 from decoytrail.settings import THRESHOLD
 from decoytrail.sources.node_lines import malformed_lines, parse_lines
@@ -81,7 +81,7 @@ class MatchStore:
 
     def start_from(self, nodes: DataFrame) -> None:
         """Match all nodes and store the result."""
-        self.table.replace(self._match(nodes))
+        self.table.replace(best_matches(SetIndex(nodes, self._base_nodes, self._threshold)))
         self._matched_as.replace(value_sets(nodes))
 
     def refresh(self, nodes: DataFrame) -> DataFrame:
@@ -89,13 +89,10 @@ class MatchStore:
         with_sets = nodes.withColumn("features", value_set())
         changed = Staged(with_sets.join(self._matched_as.read(), ["id", "features"], "left_anti"))
         old = self.table.read().join(changed.rows.selectExpr("id AS obs_id"), "obs_id", "left_semi")
-        differences = Staged(match_changes(old, self._match(changed.rows)))
+        differences = Staged(match_changes(old, match_batch(changed, self._base_nodes, self._threshold)))
         if differences.count:
             new = differences.rows.selectExpr("obs_id", "new_base_id AS base_id", "new_score AS score")
             self.table.merge(new.where("base_id IS NOT NULL"), new.where("base_id IS NULL"))
         if changed.count:
             self._matched_as.merge(changed.rows)
         return differences.rows
-
-    def _match(self, nodes: DataFrame) -> DataFrame:
-        return best_matches(SetIndex(nodes, self._base_nodes, self._threshold))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from decoytrail.frames import aggregate
 from decoytrail.functions.draws import draw, uniform
-from decoytrail.operators.graph import both_ways, gather, links
+from decoytrail.operators.graph import both_ways, links, propagate
 from decoytrail.operators.walk_log import distinct_steps
 from decoytrail.settings import SEED
 from decoytrail.storage.scratch import stage
@@ -29,10 +29,10 @@ def embed_walks(log: DataFrame, dimensions: int = 16, iterations: int = 3, seed:
     axes = [f"x{axis}" for axis in range(dimensions)]
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
     state = own.selectExpr("*", *(f"{uniform(draw(seed, axis, 'id'))} - 0.5D AS {axis}" for axis in axes))
+    message, sums = [f"{axis} * scale AS {axis}" for axis in axes], {axis: f"sum({axis})" for axis in axes}
     for _ in range(iterations):
         scaled = state.selectExpr("*", f"pull / {length} AS scale")
-        message = [f"{axis} * scale AS {axis}" for axis in axes]
-        state = gather(adjacent, scaled, message, own, pull="max(pull)", **{axis: f"sum({axis})" for axis in axes})
+        state = propagate(adjacent, scaled, 1, message, own, pull="max(pull)", **sums)
 
     embeddings = state.selectExpr("*", f"{length} AS length").selectExpr(
         "id AS node_id", f"array({', '.join(f'{axis} / length' for axis in axes)}) AS embedding"

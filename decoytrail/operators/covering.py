@@ -14,11 +14,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from decoytrail.frames import aggregate, solve_groups, stack
-from decoytrail.operators.graph import weighted_links
+from decoytrail.operators.graph import HOPS_PER_PLAN, weighted_links
 from decoytrail.operators.hubs import HubHops
 from decoytrail.operators.joins import lookup, with_flag
 from decoytrail.operators.races import Walker, race_winner
-from decoytrail.operators.walks import HOPS_PER_PLAN, NEVER, steps_of
+from decoytrail.operators.walks import NEVER, steps_of
 from decoytrail.settings import DEFAULTS, AuditSettings, hub_links, task_rows
 from decoytrail.storage.scratch import Staged, scratch_scope, stage
 

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 from decoytrail.frames import aggregate, stack
 from decoytrail.operators.joins import lookup
 from decoytrail.schemas import ATTRIBUTES
+from decoytrail.storage.scratch import stage
+
+# A chain of joins is stored after this many hops, which keeps plans small for any walk length.
+HOPS_PER_PLAN = 10
 
 
 def vertex_ids(nodes: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -66,18 +70,25 @@ def induced_edges(edges: DataFrame, ids: DataFrame) -> DataFrame:
     return kept.select(*edges.columns)
 
 
-def gather(link_rows: DataFrame, state: DataFrame, message: Sequence[str], own: DataFrame, **combine: str) -> DataFrame:
-    """One step of message passing: every vertex combines what the vertices it links to know.
+def propagate(
+    link_rows: DataFrame, state: DataFrame, hops: int, message: Sequence[str], own: DataFrame, **combine: str
+) -> DataFrame:
+    """Message passing: at each hop, every vertex combines what the vertices it links to know.
 
     Args:
-        link_rows: ``src``, ``dst`` and whatever else the message needs.
-        state: One row per ``id``.
+        link_rows: A stored table of ``src``, ``dst`` and whatever else the message needs.
+        state: One row per ``id``, before the first hop.
+        hops: How often to pass messages.
         message: Named SQL expressions over a link and the state of its ``dst``, which are sent to its ``src``.
         own: Rows by ``id`` that count as one more message. Columns that only one kind has are null in the other.
         **combine: Aggregates over a vertex's messages, which make its new state.
 
-    Messages are combined before the shuffle, so a hub's inbox is never gathered in one place. When steps are chained
-    in one plan, Spark shuffles the links once and reuses them.
+    Messages are combined before the shuffle, so a hub's inbox is never gathered in one place. The hops of one plan
+    share a single shuffle of the links.
     """
-    inbox = lookup(link_rows, state.withColumnRenamed("id", "dst"), ["dst"]).selectExpr("src AS id", *message)
-    return aggregate(stack(inbox, own), ["id"], **combine)
+    for hop in range(1, hops + 1):
+        inbox = lookup(link_rows, state.withColumnRenamed("id", "dst"), ["dst"]).selectExpr("src AS id", *message)
+        state = aggregate(stack(inbox, own), ["id"], **combine)
+        if hop % HOPS_PER_PLAN == 0:
+            state = stage(state)
+    return state

@@ -7,9 +7,9 @@ from decoytrail.frames import aggregate, first_rows, stack
 from decoytrail.functions.features import jaccard
 from decoytrail.operators.components import connected_labels
 from decoytrail.operators.joins import fan_out_join, lookup
-from decoytrail.operators.similarity import Search, SetIndex, value_sets
+from decoytrail.operators.similarity import Search, SetIndex, possible_partners, value_sets
 from decoytrail.settings import THRESHOLD, crowd_size
-from decoytrail.storage.scratch import stage
+from decoytrail.storage.scratch import Staged, stage
 
 
 def own_record_scores(observed: DataFrame, base: DataFrame) -> DataFrame:
@@ -39,6 +39,11 @@ def best_matches(index: SetIndex) -> DataFrame:
     return lookup(index.observed, best, on).select(*index.by, "obs_id", "base_id", "score")
 
 
+def match_batch(batch: Staged, base: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The ``best_matches`` of a stored batch of nodes that may be far smaller than the base."""
+    return best_matches(SetIndex(batch.rows, possible_partners(base, batch, threshold), threshold))
+
+
 def similar_pairs(index: SetIndex) -> DataFrame:
     """Every pair of an observed and a base node above the threshold: ``(obs_id, base_id, score)``."""
     pairs = Search(index, index.sets.where("n_obs > 0"), index.sets.where("n_base > 0")).all()

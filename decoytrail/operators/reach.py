@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from decoytrail.frames import aggregate
 from decoytrail.operators import graph
-from decoytrail.operators.graph import gather
 from decoytrail.operators.joins import lookup
 from decoytrail.settings import MAX_WALK_LENGTH
 from decoytrail.storage.scratch import stage
@@ -22,17 +21,16 @@ def expected_traffic(vertex_ids: DataFrame, edges: DataFrame, max_length: int =
     own = stage(vertex_ids.join(out_degrees, "id", "left"))
     incoming = stage(graph.reverse(graph.weighted_links(edges)))
     # After k hops, "visits" covers the steps 0 to k and "standing" step k alone.
-    state = own.selectExpr("*", "1D AS visits", "1D AS standing")
-    for _ in range(max_length - 1):
-        state = gather(
-            incoming,
-            state,
-            ["visits * weight / n_out AS visits", "standing * weight / n_out AS standing"],
-            own,
-            n_out="max(n_out)",
-            visits="1 + coalesce(sum(visits), 0)",
-            standing="coalesce(sum(standing), 0)",
-        )
+    state = graph.propagate(
+        incoming,
+        own.selectExpr("*", "1D AS visits", "1D AS standing"),
+        max_length - 1,
+        ["visits * weight / n_out AS visits", "standing * weight / n_out AS standing"],
+        own,
+        n_out="max(n_out)",
+        visits="1 + coalesce(sum(visits), 0)",
+        standing="coalesce(sum(standing), 0)",
+    )
     return state.selectExpr("id", "visits", "IF(n_out IS NULL, visits, standing) AS endings")
 
 
@@ -40,25 +38,26 @@ def outcome_chances(
     vertex_ids: DataFrame, edges: DataFrame, outcomes: DataFrame, max_length: int = MAX_WALK_LENGTH
 ) -> DataFrame:
     """The exact chance that a walk from each vertex holds a success, a failure, or a success and no failure."""
-    own = stage(vertex_ids.join(outcomes.withColumnRenamed("node_id", "id"), "id", "left"))
+    flags = outcomes.selectExpr("node_id AS id", "outcome = 'success' AS is_success", "outcome = 'failed' AS is_decoy")
+    own = stage(vertex_ids.join(flags, "id", "left"))
     outgoing = stage(graph.weighted_links(edges))
     # The chances for the rest of a walk that has ended. p_clear, no failure, is tracked so that zeros stay exact.
     at_the_end = {"p_success": "0D", "p_failed": "0D", "p_clear": "1D", "p_undetected": "0D"}
 
-    def including(outcome: str, rest: dict[str, str]) -> dict[str, str]:
+    def including(is_success: str, is_decoy: str, rest: dict[str, str]) -> dict[str, str]:
         return {
-            "p_success": f"IF({outcome} = 'success', 1D, {rest['p_success']})",
-            "p_failed": f"IF({outcome} = 'failed', 1D, {rest['p_failed']})",
-            "p_clear": f"IF({outcome} = 'failed', 0D, {rest['p_clear']})",
-            "p_undetected": f"""CASE {outcome} WHEN 'failed' THEN 0D WHEN 'success' THEN {rest["p_clear"]}
-                                ELSE {rest["p_undetected"]} END""",
+            "p_success": f"IF({is_success}, 1D, {rest['p_success']})",
+            "p_failed": f"IF({is_decoy}, 1D, {rest['p_failed']})",
+            "p_clear": f"IF({is_decoy}, 0D, {rest['p_clear']})",
+            "p_undetected": f"IF({is_decoy}, 0D, IF({is_success}, {rest['p_clear']}, {rest['p_undetected']}))",
         }
 
-    state = own.selectExpr("id", *(f"{sql} AS {name}" for name, sql in including("outcome", at_the_end).items()))
+    alone = including("is_success", "is_decoy", at_the_end)
+    state = own.selectExpr("id", *(f"{sql} AS {name}" for name, sql in alone.items()))
     message = ["weight", *(f"weight * {name} AS {name}" for name in at_the_end)]
     onward = {name: f"coalesce(sum({name}) / sum(weight), {ended})" for name, ended in at_the_end.items()}
-    for _ in range(max_length - 1):
-        state = gather(outgoing, state, message, own, **including("any_value(outcome, true)", onward))
+    combine = including("max(is_success)", "max(is_decoy)", onward)
+    state = graph.propagate(outgoing, state, max_length - 1, message, own, **combine)
     return state.select("id", "p_success", "p_failed", "p_undetected")
 
 
@@ -71,11 +70,11 @@ def safe_routes(edges: DataFrame, outcomes: DataFrame, max_length: int = MAX_WAL
     # A decoy without outgoing links never gets a route, so no route can lead through it.
     decoys = outcomes.where("outcome = 'failed'").selectExpr("node_id AS src")
     outgoing = stage(lookup(aggregate(usable, ["src", "dst"], cost="min(cost)"), decoys, ["src"], "left_anti"))
-    state = goals = outcomes.where("outcome = 'success'").selectExpr("node_id AS id", "0D AS min_cost", "0 AS min_hops")
-    for _ in range(max_length - 1):
-        message = ["cost + min_cost AS min_cost", "1 + min_hops AS min_hops"]
-        state = gather(outgoing, state, message, goals, min_cost="min(min_cost)", min_hops="min(min_hops)")
-    return state
+    goals = outcomes.where("outcome = 'success'").selectExpr("node_id AS id", "0D AS min_cost", "0 AS min_hops")
+    message = ["cost + min_cost AS min_cost", "1 + min_hops AS min_hops"]
+    return graph.propagate(
+        outgoing, goals, max_length - 1, message, goals, min_cost="min(min_cost)", min_hops="min(min_hops)"
+    )
 
 
 def estimated_reach(
@@ -87,9 +86,8 @@ def estimated_reach(
     reach a target have a sketch, which keeps ``reaches_any`` exact.
     """
     outgoing = stage(graph.links(edges.where("src != dst")))
-    state = own = stage(aggregate(targets, ["id"], sketch=f"hll_sketch_agg(id, {REACH_SKETCH_BITS})"))
-    for _ in range(max_length - 1):
-        state = gather(outgoing, state, ["sketch"], own, sketch="hll_union_agg(sketch)")
+    own = stage(aggregate(targets, ["id"], sketch=f"hll_sketch_agg(id, {REACH_SKETCH_BITS})"))
+    state = graph.propagate(outgoing, own, max_length - 1, ["sketch"], own, sketch="hll_union_agg(sketch)")
     estimates = state.selectExpr("id", "hll_sketch_estimate(sketch) AS estimate")
     return vertex_ids.join(estimates, "id", "left").selectExpr(
         "id", "estimate IS NOT NULL AS reaches_any", "coalesce(estimate, 0) AS n_reachable"

@@ -1,38 +1,43 @@
 """Exact Jaccard search over the value sets of nodes, in work that is linear in the nodes and the results.
 
-Equal sets are merged first. Similar sets are then found by a prefix filter (Wang, Li and Feng, 2012): if a set may
-lack at most ``m`` of its values in a partner, the two largest values they share are among its ``m + 2`` largest. So
-pairs of those values serve as join keys, and what meets under a key is scored. Any fixed order of the values would
-be correct. Largest first needs no statistics and leaves out 0 and 1, which nearly every set holds.
+Equal sets are merged first. The distinct sets are then joined on a few keys each (see ``prefixes``), and what meets
+under a key is scored.
 
 A key that many sets hold on both sides would pair them all. Such *crowded* sets are instead searched by their
-subsets, which costs more per set but never forms a pair in vain; see ``subsets``.
+subsets, which costs more per set but never forms a pair in vain (see ``subsets``).
 """
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 
 from decoytrail.frames import aggregate, stack
 from decoytrail.functions.features import value_set
 from decoytrail.operators.joins import lookup, with_flag
+from decoytrail.operators.prefixes import ASKING, PARTNER, PrefixKeys
 from decoytrail.operators.subsets import SubsetSearch, with_shared_values
 from decoytrail.settings import THRESHOLD, crowd_size, narrow_rows
 from decoytrail.storage.scratch import Staged, stage
 
-# Keys from beyond a set's five largest values are "deep". They are rarely needed and the least selective.
-SHALLOW_PLACES = 5
-
-# The two sides of a search.
-ASKING, PARTNER = 1, -1
-
 
 def value_sets(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Reduce nodes to ``(id, features)``."""
     return nodes.select(*by, "id", value_set().alias("features"))
 
 
+def possible_partners(base: DataFrame, batch: Staged, threshold: float = THRESHOLD) -> DataFrame:
+    """Narrow ``base`` to a superset of the nodes that resemble one of the ``batch``, if the batch is small.
+
+    This takes one scan and no shuffle of the base, which is what makes matching a few nodes at a time affordable.
+    """
+    keys = PrefixKeys(threshold)
+    if batch.count * max(len(keys.places(size, ASKING)) for size in keys.sizes) > narrow_rows(base.sparkSession):
+        return base
+    wanted = keys.added_to(value_sets(batch.rows), ASKING).select("key").hint("broadcast")
+    offered = keys.added_to(base.withColumn("features", value_set()), PARTNER)
+    return offered.join(wanted, "key", "left_semi").select(*base.columns).distinct()
+
+
 class SetIndex:
     """The distinct value sets of two snapshots.
 
@@ -41,14 +46,14 @@ class SetIndex:
         base: Nodes of the known snapshot.
         threshold: Partners score strictly above it.
         by: Columns that name separate networks. Sets of different networks are never partners.
-        deep: Whether to use deep keys. Without them a set has at most ten keys at any threshold, and a pair can be
-            missed only if one set has more than three values that the other lacks.
+        deep: Whether to use all keys. Without the deep ones a few pairs may be missed; see ``PrefixKeys``.
 
     Attributes:
         observed: ``(obs_id, features)`` for every observed node.
         base: ``(base_id, features)`` for every base node.
         sets: One row per distinct set: ``set_id``, ``features``, how many nodes have it as ``n_obs`` and ``n_base``,
             and the lowest such base id as ``first_base``.
+        keys: The join keys that suit these sets.
         most_copies: The largest number of nodes in one snapshot that have the same set.
     """
 
@@ -62,9 +67,7 @@ class SetIndex:
     ) -> None:
         if not 0 <= threshold < 1:
             raise ValueError(f"threshold must be at least 0 and below 1, got {threshold}")
-        self.threshold = threshold
         self.by = by
-        self._deep = deep
         self.observed = value_sets(observed, by).withColumnRenamed("id", "obs_id")
         self.base = value_sets(base, by).withColumnRenamed("id", "base_id")
         sets = aggregate(
@@ -81,7 +84,7 @@ class SetIndex:
             most_copies="coalesce(max(greatest(n_obs, n_base)), 0)",
         )
         self.sets = staged.rows
-        self.sizes = range(staged["smallest"], staged["largest"] + 1)
+        self.keys = PrefixKeys(threshold, range(staged["smallest"], staged["largest"] + 1), by, deep)
         self.most_copies: int = staged["most_copies"]
 
     def with_set_id(self, nodes: DataFrame) -> DataFrame:
@@ -89,38 +92,6 @@ class SetIndex:
         on = [*self.by, "features"]
         return lookup(nodes, self.sets.select(*on, "set_id"), on).drop("features")
 
-    def keys(self, sets: DataFrame, side: int) -> DataFrame:
-        """``(set_id, key)`` for every key that the given ``sets`` have on one side of a search."""
-        cases = []
-        for size in self.sizes:
-            keys = (f"named_struct('lane', {lane}, 'i', {i}, 'j', {j})" for lane, i, j in self._key_places(size, side))
-            cases.append(f"WHEN {size} THEN array({', '.join(keys)})")
-        content = ", ".join([*self.by, "lane", "element_at(features, -i)", "element_at(features, -j)"])
-        places = sets.selectExpr("*", f"inline(CASE size(features) {' '.join(cases)} END)")
-        return places.selectExpr("set_id", f"xxhash64({content}) AS key")
-
-    def _key_places(self, size: int, side: int) -> list[tuple[int, int, int]]:
-        """The keys of a set of ``size`` as ``(lane, i, j)``: its ``i``-th and ``j``-th largest values.
-
-        Keys meet only within a lane. Shallow keys use lane 0. Each side has a lane for its deep keys, which the other
-        side enters only with sets of a size that calls for them.
-        """
-        # Where a single shared value can be enough for different sets, keys are single values.
-        width = 1 if 1 / max(self.sizes[0], 2) > self.threshold else 2
-        depth = max(self._may_lack(size, other) for other in self.sizes) + width
-        places = [(chosen[0], chosen[-1]) for chosen in combinations(range(1, min(depth, size) + 1), min(width, size))]
-        keys = [(0, i, j) for i, j in places if j <= SHALLOW_PLACES]
-        if self._deep:
-            keys += [(side, i, j) for i, j in places if j > SHALLOW_PLACES]
-            if any(self._may_lack(other, size) + width > SHALLOW_PLACES for other in self.sizes):
-                keys += [(-side, i, j) for i, j in places]
-        return keys
-
-    def _may_lack(self, size: int, partner_size: int) -> int:
-        """The most values of a set that a partner of the given size can be without."""
-        overlaps = range(1, min(size, partner_size) + 1)
-        return size - min((k for k in overlaps if k / (size + partner_size - k) > self.threshold), default=size)
-
 
 class Search:
     """The partners that some sets of an index have among others. A set that is in both selections is its own partner.
@@ -134,12 +105,13 @@ class Search:
     def __init__(self, index: SetIndex, asking: DataFrame, partners: DataFrame) -> None:
         self._own = [*index.by, "set_id", "features"]
         asking = asking.select(*self._own)
-        candidates, crowd_ids = _candidates(index.keys(asking, ASKING), index.keys(partners, PARTNER))
+        keys = index.keys
+        candidates, crowd_ids = _candidates(keys.added_to(asking, ASKING), keys.added_to(partners, PARTNER))
         self._crowd = None
         if crowd_ids is not None:
             crowd = stage(with_shared_values(index.sets.join(crowd_ids, "set_id"), index.by).select("set_id", "shared"))
             self._crowd = SubsetSearch(
-                asking.join(crowd, "set_id"), partners.join(crowd, "set_id"), index.threshold, index.sizes, index.by
+                asking.join(crowd, "set_id"), partners.join(crowd, "set_id"), keys.threshold, keys.sizes, index.by
             )
             # A pair with both sets in the crowd is found there, and must not be counted twice.
             for side in ("set_id", "partner_set"):
@@ -151,7 +123,7 @@ class Search:
             lookup(lookup(candidates, asking, ["set_id"]), partners, ["partner_set", *index.by])
             .selectExpr("*", "size(array_intersect(features, partner_features)) AS overlap")
             .selectExpr("*", "overlap / (size(features) + size(partner_features) - overlap) AS score")
-            .where(f"score > {index.threshold}D")
+            .where(f"score > {keys.threshold}D")
         )
 
     def all(self) -> DataFrame:
@@ -184,6 +156,7 @@ def _candidates(probes: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataF
     An uncrowded key has few sets on one side or the other, so the candidates are linear in the number of keys.
     """
     spark = probes.sparkSession
+    probes, entries = probes.select("set_id", "key"), entries.select("set_id", "key")
     is_busy = f"count > {crowd_size(spark)}"
     load = probes.groupBy("key").count()
     n_probes, n_busy = load.selectExpr("coalesce(sum(count), 0)", f"count_if({is_busy})").first()

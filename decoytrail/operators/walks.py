@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from decoytrail.frames import aggregate, stack, unroll
 from decoytrail.functions.draws import draw
-from decoytrail.operators.graph import weighted_links
+from decoytrail.operators.graph import HOPS_PER_PLAN, weighted_links
 from decoytrail.operators.joins import fan_out_join, lookup
 from decoytrail.operators.ordering import OrderedGroups, numbered
 from decoytrail.settings import MAX_WALK_LENGTH, SEED
@@ -20,9 +20,6 @@ from decoytrail.storage.scratch import stage
 # Stands for the first walk of a node that no walk has visited.
 NEVER = "9223372036854775807L"
 
-# Walks are stored after this many hops, which keeps plans small for any walk length.
-HOPS_PER_PLAN = 10
-
 
 def start_order(vertex_ids: DataFrame, seed: int = SEED, by: Sequence[str] = ()) -> DataFrame:
     """Number the vertices from 1 in uniformly random order: ``(start_id, walk_id)``."""

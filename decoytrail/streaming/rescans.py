@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 
 from decoytrail.jobs.maintenance import QUARANTINED_LINES
 from decoytrail.operators.history import newer_scans
-from decoytrail.operators.matching import best_matches
+from decoytrail.operators.matching import match_batch
 from decoytrail.operators.outcomes import classify
-from decoytrail.operators.similarity import SetIndex
 from decoytrail.settings import THRESHOLD
 from decoytrail.sources.node_lines import malformed_lines, parse_lines
 from decoytrail.storage.scratch import Staged
@@ -31,7 +30,7 @@ def classify_rescans(
         quarantine.append(malformed_lines(batch), batch_id)
         scans = Staged(newer_scans(parse_lines(batch), outcomes.read().withColumnRenamed("obs_id", "id")))
         if scans.count:
-            classified = classify(best_matches(SetIndex(scans.rows, base_nodes, threshold)), base_nodes, node_changes)
+            classified = classify(match_batch(scans, base_nodes, threshold), base_nodes, node_changes)
             described = scans.rows.withColumnRenamed("id", "obs_id").join(classified, "obs_id", "left")
             outcomes.merge(described, batch_id=batch_id)
 

@@ -12,7 +12,7 @@ from decoytrail.learning.classifiers import Classifier, with_connections
 from decoytrail.operators.matching import best_matches
 from decoytrail.operators.similarity import SetIndex
 from decoytrail.operators.sketches import nodes_between
-from decoytrail.plans import changes_sql, loading, logged_walks, models
+from decoytrail.plans import changes_sql, loading, loading_sql, logged_walks, models
 from decoytrail.sources.tables import Tables
 from tests.odd_tables import odd_rows
 from tests.support import assert_same_rows, at, duck, rows_of
@@ -54,6 +54,22 @@ def test_an_audit_is_published_resumed_and_replaced(spark, odd_dir, tmp_path):
     assert "Mean Number of Nodes in a Walk: null" in (tmp_path / "report.txt").read_text().splitlines()
 
 
+def test_raw_files_of_one_network_are_imported(spark, tables, tmp_path):
+    for snapshot in ("base", "observed"):
+        records = tables["site_snapshots"].where(f"site_id = 1 AND snapshot = '{snapshot}'")
+        records.select("kind", "node", "edge").write.json(str(tmp_path / snapshot))
+    (tmp_path / "changes.yaml").write_bytes(odd_rows()["site_manifests"][0][2].encode())
+    paths = [str(tmp_path / name) for name in ("base", "observed", "changes.yaml", "data")]
+    cli.main(["import", *paths, "--snapshot-format", "json"])
+
+    imported, database = Tables(spark, paths[-1]), duck(tables.folder)
+    for name, statement in (("observed_nodes", loading_sql.READ_GRAPH), ("observed_edges", loading_sql.EDGE_LIST)):
+        expected = database.sql(statement).filter("site_id = 1 AND snapshot = 'observed'").to_arrow_table()
+        assert_same_rows(imported[name], expected.select(imported[name].columns))
+    assert_same_rows(imported["node_changes"], [("modified", 1, None), ("removed", 5, None), ("added", 7, 5)])
+    assert_same_rows(imported["edge_changes"], [("added", 5, 7)])
+
+
 def test_sites_get_a_report_or_a_reason(tables, tmp_path, caplog):
     tables["site_snapshots"].write.json(str(tmp_path / "records"))
     for _, name, content in odd_rows()["site_manifests"]:

@@ -10,6 +10,7 @@ from decoytrail.frames import literal_rows, side_by_side
 from decoytrail.operators import matching
 from decoytrail.operators.alignment import one_to_one
 from decoytrail.operators.outcomes import classify, cover_of_valuable_nodes
+from decoytrail.operators.prefixes import ASKING, PARTNER, PrefixKeys
 from decoytrail.operators.similarity import SetIndex
 from tests import brute_force
 from tests.support import assert_same_rows, node, node_frame, rows_of
@@ -56,6 +57,18 @@ def test_a_score_at_the_threshold_is_no_match(spark):
     assert matching.similar_pairs(index).isEmpty()
 
 
+@pytest.mark.parametrize("threshold", [0, 0.1, 0.25, 1 / 3, 0.49, 0.5, 0.7, 0.95])
+def test_similar_sets_always_share_a_key(threshold):
+    dice = random.Random(1)
+    for _ in range(3000):
+        left, right = (sorted(dice.sample(range(12), dice.randint(1, 9))) for _ in range(2))
+        if len({*left} & {*right}) / len({*left, *right}) > threshold:
+            smaller, larger = sorted(map(len, (left, right)))
+            keys = PrefixKeys(threshold, range(dice.randint(1, smaller), dice.randint(larger, 9) + 1))
+            asked = {(lane, left[-i], left[-j]) for lane, i, j in keys.places(len(left), ASKING)}
+            assert asked & {(lane, right[-i], right[-j]) for lane, i, j in keys.places(len(right), PARTNER)}
+
+
 def test_only_deep_keys_find_a_set_that_shares_just_its_smallest_values(spark):
     large, small = node_frame(spark, [node(1, 2, 3, 4, 5, 6, 7, 8, 9)]), node_frame(spark, [node(2, 2, 3, 4, 5)])
     assert rows_of(matching.similar_pairs(SetIndex(large, small))) == [(1, 2, 5 / 9)]
