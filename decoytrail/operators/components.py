@@ -100,7 +100,7 @@ def split_into_pieces(link_rows: Staged) -> Pieces:
     if link_rows.count <= limit:
         return Pieces(link_rows.rows.withColumn("bin", F.lit(0)), None)
     labels = connected_labels(link_rows.rows).selectExpr("id AS src", "label AS piece")
-    labelled = stage(lookup(link_rows.rows, labels, ["src"]))
+    labelled = stage(lookup(link_rows.rows, labels, ["src"], "left").withColumn("piece", F.coalesce("piece", "src")))
     oversized = Staged(labelled.groupBy("piece").count().where(f"count > {limit}").select("piece"))
     small = lookup(labelled, oversized.rows, ["piece"], "left_anti")
     bins = small.selectExpr("*", f"pmod(xxhash64(piece), {link_rows.count // limit + 1}) AS bin")

@@ -1,79 +1,114 @@
-"""Breadth-first search from many targets at once, without a limit on depth."""
+"""Distances to the nearest of many targets, without a limit on depth.
 
+The search goes level by level while its frontier is wide. Once that thins out, what is left of a network is mostly
+chains and islands, which would need many more levels for little gain. So each piece of the rest that fits a task is
+finished there, and chains in the larger pieces are bridged by longer links before the search goes on.
+
+An *offer* is a known way ``(id, hops, nearest_id)`` from a vertex to a target, not yet known to be the best.
+"""
+
+import heapq
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from decoytrail.frames import aggregate, solve_groups, stack
 from decoytrail.operators.components import split_into_pieces
+from decoytrail.operators.graph import degrees, edges_avoiding, induced_edges
 from decoytrail.operators.joins import lookup
 from decoytrail.settings import task_rows
-from decoytrail.storage.scratch import Staged
+from decoytrail.storage.scratch import Staged, stage
 
 DISTANCES = "id BIGINT, hops INT, nearest_id BIGINT"
 
 
 def nearest_targets(link_rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """``(id, hops, nearest_id)`` for each vertex from which a target can be reached; the lowest id wins a tie.
-
-    The search goes level by level while its frontier is wide. Once the frontier thins out, the links of the vertices
-    reached are dropped. What is left of a network by then is mostly chains and islands, which would need many more
-    levels for little gain, so each such piece is finished inside a task. Only large pieces go on level by level.
-    """
-    open_links, n_open = link_rows.select("src", "dst").where("src != dst"), None
-    frontier = Staged(targets.selectExpr("id", "0 AS hops", "id AS nearest_id"))
-    found, hops = [frontier.rows], 0
+    """``(id, hops, nearest_id)`` for each vertex from which a target can be reached; the lowest id wins a tie."""
+    open_links = link_rows.where("src != dst").selectExpr("src", "dst", "1 AS length")
+    offers = targets.selectExpr("id", "0 AS hops", "id AS nearest_id")
+    found, bridged, n_open = [offers.limit(0)], [], None
     while True:
-        levels = _search_while_wide(open_links, frontier, hops)
-        frontier, hops = levels[-1], hops + len(levels) - 1
-        found += [level.rows for level in levels[1:]]
-        if not frontier.count:
-            return stack(*found)
-
-        reached = stack(*(level.rows for level in levels)).selectExpr("id AS src")
-        remaining = Staged(lookup(open_links, reached, ["src"], "left_anti"))
-        has_stalled = n_open is not None and remaining.count > n_open / 2
-        if has_stalled or remaining.count <= task_rows(targets.sparkSession):
-            small, remaining = split_into_pieces(remaining)
-            entered = lookup(small, frontier.rows.selectExpr("id AS dst", "nearest_id"), ["dst"], "left")
-            found.append(solve_groups(entered, ["bin"], partial(_search_in_memory, hops), DISTANCES))
-            if remaining is None:
-                return stack(*found)
-        open_links, n_open = remaining.rows.select("src", "dst"), remaining.count
-
-
-def _search_while_wide(open_links: DataFrame, frontier: Staged, hops: int) -> list[Staged]:
-    """Return ``frontier``, which lies at ``hops``, and the levels after it, up to an empty or thin one.
-
-    The deeper the search already is, the more levels it takes before a pause, so pauses are logarithmic in number.
+        # The deeper the search already is, the more levels it takes at a stretch, so pauses are few.
+        levels, offers = _settle_while_wide(open_links, offers, min_levels=len(found) // 4)
+        found += levels
+        if offers is None:
+            break
+        # Offers travel with the links of their piece as loops.
+        loops = offers.selectExpr("id AS src", "id AS dst", "hops", "nearest_id")
+        rest = Staged(stack(edges_avoiding(open_links, stack(*levels)), loops))
+        has_stalled = n_open is not None and rest.count > n_open / 2
+        if has_stalled or rest.count <= task_rows(targets.sparkSession):
+            small, rest = split_into_pieces(rest)
+            found.append(stage(solve_groups(small, ["bin"], _search_in_memory, DISTANCES)))
+            if rest is None:
+                break
+        open_links, n_open = rest.rows.where("src != dst").select("src", "dst", "length"), rest.count
+        offers = rest.rows.where("src = dst").selectExpr("src AS id", "hops", "nearest_id")
+        if has_stalled:
+            open_links, removed = _bridge_chains(open_links, offers, n_open)
+            bridged += removed
+
+    for out_links in reversed(bridged):
+        best = aggregate(_offers_from(stack(*found), out_links), ["id"], best="min(struct(hops, nearest_id))")
+        found.append(stage(best.select("id", "best.*")))
+    return stack(*found)
+
+
+def _offers_from(settled: DataFrame, link_rows: DataFrame) -> DataFrame:
+    ways = lookup(link_rows, settled.withColumnRenamed("id", "dst"), ["dst"])
+    return ways.selectExpr("src AS id", "hops + length AS hops", "nearest_id")
+
+
+def _settle_while_wide(
+    open_links: DataFrame, offers: DataFrame, min_levels: int
+) -> tuple[list[DataFrame], DataFrame | None]:
+    """Accept the shortest offers, level after level, until few are left. Returns the levels and any open offers."""
+    levels, sizes = [], []
+    while (current := Staged(offers, shortest="min(hops)")).count:
+        if len(levels) > min_levels and current.count <= min(sizes[-1], sum(sizes) / 3):
+            return levels, current.rows
+        sizes.append(current.count)
+        levels.append(current.rows.where(f"hops = {current['shortest']}"))
+        offers = stack(current.rows.where(f"hops > {current['shortest']}"), _offers_from(levels[-1], open_links))
+        offers = aggregate(offers, ["id", "hops"], nearest_id="min(nearest_id)").join(stack(*levels), "id", "left_anti")
+    return levels, None
+
+
+def _bridge_chains(open_links: DataFrame, offers: DataFrame, n_links: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Replace vertices that merely pass ways on by direct links, as long as that shrinks the graph markedly.
+
+    Each pass takes out such vertices that are not next to each other, which is a third of any chain. Returns the new
+    links and, per pass, the outgoing links of the vertices taken out, from which their distances follow later.
     """
-    levels = [frontier]
-    while levels[-1].count:
-        offers = lookup(open_links, levels[-1].rows.selectExpr("id AS dst", "hops", "nearest_id"), ["dst"])
-        nearest = aggregate(offers, ["src"], hops="min(hops) + 1", nearest_id="min(nearest_id)")
-        reached = stack(*(level.rows for level in levels))
-        levels.append(Staged(nearest.withColumnRenamed("src", "id").join(reached, "id", "left_anti")))
-        is_thin = levels[-1].count <= min(levels[-2].count, sum(level.count for level in levels) / 4)
-        if is_thin and len(levels) > hops / 4:
+    removed = []
+    while n_links > task_rows(offers.sparkSession):
+        thin = stage(degrees(open_links).where("n_in <= 2 AND n_out <= 2").join(offers, "id", "left_anti"))
+        loser = f"IF(xxhash64({n_links}L, src) < xxhash64({n_links}L, dst), src, dst) AS id"
+        chosen = Staged(thin.join(induced_edges(open_links, thin).selectExpr(loser), "id", "left_anti"))
+        if chosen.count < n_links / 10:
             break
-    return levels
-
-
-def _search_in_memory(hops: int, link_rows: list[dict]) -> Iterator[tuple[int, int, int]]:
-    """Continue the search from the ``dst`` vertices that have a ``nearest_id``, which lie at ``hops``."""
-    sources, frontier, found = defaultdict(list), {}, set()
-    for link in link_rows:
-        sources[link["dst"]].append(link["src"])
-        if link["nearest_id"] is not None:
-            frontier[link["dst"]] = link["nearest_id"]
-    while frontier:
-        hops, offers = hops + 1, {}
-        for vertex, nearest in frontier.items():
-            for source in sources[vertex]:
-                if source not in found:
-                    offers[source] = min(nearest, offers.get(source, nearest))
-        yield from ((vertex, hops, nearest) for vertex, nearest in offers.items())
-        found.update(offers)
-        frontier = offers
+        outgoing = stage(lookup(open_links, chosen.rows.selectExpr("id AS src"), ["src"]))
+        bridges = lookup(open_links, outgoing.toDF("dst", "beyond", "extra"), ["dst"]).where("src != beyond")
+        bridges = bridges.selectExpr("src", "beyond AS dst", "length + extra AS length")
+        kept = edges_avoiding(open_links, chosen.rows)
+        shorter = Staged(aggregate(stack(kept, bridges), ["src", "dst"], length="min(length)"))
+        removed.append(outgoing)
+        open_links, n_links = shorter.rows, shorter.count
+    return open_links, removed
+
+
+def _search_in_memory(rows: list[dict]) -> Iterator[tuple[int, int, int]]:
+    """Dijkstra's algorithm, backwards from the offers."""
+    incoming, settled = defaultdict(list), set()
+    offers = sorted((row["hops"], row["nearest_id"], row["src"]) for row in rows if row["length"] is None)
+    for row in rows:
+        if row["length"] is not None:
+            incoming[row["dst"]].append((row["src"], row["length"]))
+    while offers:
+        hops, nearest_id, vertex = heapq.heappop(offers)
+        if vertex not in settled:
+            settled.add(vertex)
+            yield vertex, hops, nearest_id
+            for source, length in incoming[vertex]:
+                heapq.heappush(offers, (hops + length, nearest_id, source))

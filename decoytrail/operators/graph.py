@@ -64,9 +64,18 @@ def degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def induced_edges(edges: DataFrame, ids: DataFrame) -> DataFrame:
     """The edges with both ends among the distinct ``id`` values given."""
+    return _filter_ends(edges, ids, "left_semi")
+
+
+def edges_avoiding(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """The edges with neither end among the distinct ``id`` values given."""
+    return _filter_ends(edges, ids, "left_anti")
+
+
+def _filter_ends(edges: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     kept = edges
     for end in ("src", "dst"):
-        kept = lookup(kept, ids.selectExpr(f"id AS {end}"), [end], "left_semi")
+        kept = lookup(kept, ids.selectExpr(f"id AS {end}"), [end], how)
     return kept.select(*edges.columns)
 
 

@@ -57,13 +57,6 @@ def independent_walks(
     return walks.select("start_id", "path")
 
 
-def edges_avoiding(edges: DataFrame, visited: DataFrame) -> DataFrame:
-    """Drop the edges at the ``node_id`` values in ``visited``, so that walks neither enter nor leave those nodes."""
-    for end in ("src", "dst"):
-        edges = lookup(edges, visited.selectExpr(f"node_id AS {end}"), [end], "left_anti")
-    return edges
-
-
 def steps_of(walks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Turn ``(walk_id, path)`` into ``(walk_id, step, node_id)``, the form of logged walks."""
     return walks.selectExpr(*by, "walk_id", "posexplode(path) AS (step, node_id)")

@@ -7,6 +7,7 @@ from decoytrail.frames import side_by_side
 from decoytrail.functions.text import joined
 from decoytrail.jobs.network import Network
 from decoytrail.operators import coverage, covering, walk_log, walks
+from decoytrail.operators.graph import edges_avoiding
 from decoytrail.operators.joins import with_flag
 from decoytrail.settings import DEFAULTS, HALF_COVERAGE, AuditSettings
 from decoytrail.sources.tables import Tables
@@ -36,7 +37,7 @@ def followup_walks(spark: SparkSession, data_dir: str, settings: AuditSettings =
     visits = stage(coverage.first_visits(network["walk_steps"], network.matched()))
     [cutoff] = coverage.cutoffs(visits, [network.target()])
     visited = visits.where(cutoff.keeps("first_walk"))
-    open_edges = walks.edges_avoiding(network["observed_edges"], visited)
+    open_edges = edges_avoiding(network["observed_edges"], visited.selectExpr("node_id AS id"))
     paths = walks.independent_walks(open_edges, network.vertices(), settings.max_walk_length, settings.seed)
     return with_flag(paths, visited.selectExpr("node_id AS start_id"), "start_visited").select(
         "start_id", "start_visited", F.expr("size(path) > 1 AS moved"), joined("path").alias("path")

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+from decoytrail import settings
 from decoytrail.operators.components import connected_labels
 from decoytrail.operators.distances import nearest_targets
 from decoytrail.operators.strong_components import strong_labels
@@ -53,5 +54,7 @@ def test_distances_prefer_the_lowest_of_equally_near_targets(spark, as_if_large)
     assert_distances(spark, awkward_edges(), [25, 27, 30, 319, 318, BIG + 1, 999])
 
 
-def test_distances_along_a_long_chain_take_few_passes(spark):
-    assert_distances(spark, list(pairwise(range(5000))), [2500, 4999])
+def test_distances_along_chains_that_fit_no_task(spark, configure):
+    configure({settings.TASK_ROWS_KEY: 2000})
+    one_way, two_way = list(pairwise(range(3000))), list(pairwise(range(2999, 4000)))
+    assert_distances(spark, [*one_way, *two_way, *(pair[::-1] for pair in two_way), (10, 3500)], [1500, 3100, 3900])
