@@ -131,5 +131,4 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _list_queries(_: argparse.Namespace) -> None:
-    for name, query in named_queries().items():
-        print(f"{name:26}{inspect.getdoc(query).splitlines()[0]}")
+    print("\n".join(f"{name:26}{inspect.getdoc(query).splitlines()[0]}" for name, query in named_queries().items()))

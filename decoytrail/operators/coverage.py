@@ -80,7 +80,7 @@ class WalkResults:
     @classmethod
     def of(cls, steps: DataFrame, outcomes: DataFrame, networks: DataFrame | None = None) -> "WalkResults":
         """Compute and store the results. ``outcomes`` is a stored table of ``(node_id, outcome)``."""
-        by = networks.columns if networks else []
+        by = [] if networks is None else networks.columns
         per_walk = aggregate(
             lookup(steps, outcomes.where("outcome = 'success'"), [*by, "node_id"], "left"),
             [*by, "walk_id"],
@@ -93,7 +93,7 @@ class WalkResults:
     @property
     def by(self) -> list[str]:
         """The columns that name a network."""
-        return self.networks.columns if self.networks else []
+        return [] if self.networks is None else self.networks.columns
 
     def cutoff(self, target: float) -> Cutoff:
         """Where the walks of one network have covered ``target`` nodes."""
@@ -121,7 +121,8 @@ class WalkResults:
 
     def _events(self) -> DataFrame:
         events = stack(self.walks, self.reached.withColumnRenamed("first_walk", "walk_id"))
-        return stack(events, self.networks) if self.networks else events
+        # An otherwise empty row per network gives a summary also to a network without walks.
+        return events if self.networks is None else stack(events, self.networks)
 
 
 def _summarize(events: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,8 +11,9 @@ from decoytrail.operators.joins import lookup
 from decoytrail.settings import MAX_WALK_LENGTH
 from decoytrail.storage.scratch import stage
 
-# Sketches of 2 ** 8 registers have a standard error of 6.5% and fit in about 170 bytes.
-REACH_SKETCH_BITS = 8
+# Sketches of 2 ** 9 registers have a standard error of 4.6% and take about half a kilobyte. Most vertices reach
+# nearly the same targets, so their errors do not average out.
+REACH_SKETCH_BITS = 9
 
 
 def expected_traffic(vertex_ids: DataFrame, edges: DataFrame, max_length: int = MAX_WALK_LENGTH) -> DataFrame:

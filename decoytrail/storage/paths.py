@@ -18,6 +18,12 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return resolve(spark, path)[1].toUri().toASCIIString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file, rather than a folder or nothing."""
     file_system, location = resolve(spark, path)

@@ -19,11 +19,17 @@ MAX_LIVE_COMMITS = 16
 def write_table(rows: DataFrame, output: str, name: str, replace: bool = False) -> DataFrame:
     """Write ``rows`` as the Parquet table ``name`` inside ``output`` and read it back.
 
-    An earlier table of that name is an error unless ``replace`` is set. Nothing else in ``output`` is touched.
+    It is an error if something of that name is there. With ``replace``, an earlier table gives way instead, but only
+    one that was itself written with ``replace``, so a mistaken output path cannot destroy other data.
     """
-    path = f"{output}/{name}"
+    spark, path = rows.sparkSession, f"{output}/{name}"
+    marker = f"{output}/_replaceable/{name}"
+    if replace and not paths.exists(spark, marker):
+        if paths.exists(spark, path):
+            raise FileExistsError(f"{path} is not the output of an earlier run and will not be replaced")
+        paths.create_marker(spark, marker)
     rows.write.mode("overwrite" if replace else "errorifexists").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 class Commit(NamedTuple):

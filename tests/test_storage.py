@@ -32,6 +32,14 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(cluster)
 
 
+def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+    tables.write_table(spark.range(3), str(tmp_path), "ids", replace=True)
+    assert_same_rows(tables.write_table(spark.range(1), str(tmp_path), "ids", replace=True), [(0,)])
+    (tmp_path / "other").mkdir()
+    with pytest.raises(FileExistsError):
+        tables.write_table(spark.range(1), str(tmp_path), "other", replace=True)
+
+
 def test_merges_survive_rewrites_and_repeated_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_LIVE_COMMITS", 3)
     table, expected = tables.StoredTable(spark, str(tmp_path), SCHEMA, ["k"]), {}

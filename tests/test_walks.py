@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 from itertools import product
 
 import pytest
@@ -14,8 +15,10 @@ from decoytrail.operators.coverage import WalkResults
 from decoytrail.operators.covering import covering_walks
 from decoytrail.operators.monitors import place_monitors
 from decoytrail.operators.site_walks import walk_sites
+from decoytrail.plans import walks as plans
 from tests import brute_force
-from tests.support import assert_same_rows, edge_frame, id_frame, rows_of
+from tests.odd_tables import odd_rows
+from tests.support import add_file, assert_same_rows, edge_frame, id_frame, rows_of
 
 STARTS = "walk_id BIGINT, start_id BIGINT"
 
@@ -150,6 +153,19 @@ def test_sites_get_the_same_walks_in_memory_and_distributed(spark, configure):
         assert len(covered) >= 0.7 * size or len(paths) == len(set(range(size)).union(*own_edges))
 
 
+def test_draws_depend_on_the_seed_but_not_on_input_order(spark, odd_dir, tmp_path):
+    for name, rows in odd_rows().items():
+        for part in range(3):
+            add_file(tmp_path, name, rows[::-1][part::3])
+
+    def compare(query):
+        drawn = rows_of(query(spark, odd_dir))
+        assert rows_of(query(spark, str(tmp_path))) == drawn
+        assert rows_of(query(spark, odd_dir, AuditSettings(seed=1))) != drawn
+
+    side_by_side(spark, *(partial(compare, query) for query in (plans.start_order, plans.random_walks)))
+
+
 def test_monitors_are_greedy_when_the_busiest_nodes_overlap(spark):
     dice = random.Random(4)
     paths = [set(range(100, 120))] * 30 + [set(dice.sample(range(40), 3)) for _ in range(60)]
