@@ -37,7 +37,7 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield the names in a folder from last to first. A missing folder has none."""
-    file_system, pattern = resolve(spark, f"{folder}/*")
+    """Yield the names in a folder from last to first, except hidden ones. A missing folder has none."""
+    file_system, pattern = resolve(spark, f"{folder}/[^.]*")
     for entry in reversed(file_system.globStatus(pattern)):
         yield entry.getPath().getName()
