@@ -49,53 +49,53 @@ def covering_walks(
         enough: Walks may be left out once those before them are known to hold this many matched nodes.
         by: Integer columns that name separate networks.
     """
-    columns = [*by, "start_id", "walk_id", "path"]
-    link_rows, n_links, hubs = _prepare_links(edges, matched, settings, by)
+    spark, columns = edges.sparkSession, [*by, "start_id", "walk_id", "path"]
+    ordinary, of_hubs = _store_links(edges, matched, by)
+    hubs = of_hubs and HubHops(of_hubs.rows, settings, by)
+    # A link of weight 0 to itself tells each matched node its own claim.
+    loops = matched.selectExpr(*by, "node_id AS src", "node_id AS dst", "0L AS weight", "true AS is_claimable")
+    link_rows = stack(ordinary.rows, loops)
+
     walks = Staged(starts.selectExpr(*by, "start_id", "walk_id", "array(start_id) AS path"), unsettled="min(walk_id)")
     while (unsettled := walks["unsettled"]) is not None:
         settled = walks.rows.where(f"walk_id < {unsettled}").select(*columns)
         moving = walks.rows.where(f"walk_id >= {unsettled}")
-        is_taken = f"coalesce(own_claim < {unsettled}, false)"
         menus = Staged(
             _menus(link_rows, _claims(walks.rows, visited, by), unsettled, by),
-            n_taken=f"count_if({is_taken})",
-            n_open_links=f"coalesce(sum(IF({is_taken}, 0, size(options))), 0)",
+            n_taken="count_if(is_taken)",
+            n_open_links="coalesce(sum(IF(is_taken, 0, size(options))), 0)",
         )
         log.info("the walks before number %d are final and hold %d matched nodes", unsettled, menus["n_taken"])
         if menus["n_taken"] >= enough:
             return settled
-        open_menus = menus.rows.where(f"NOT {is_taken}")
 
         # The last passes change only a few walks each. One task does that sooner, if what is left of the graph fits.
-        is_late = menus["n_open_links"] <= n_links / 2
-        fits = max(menus["n_open_links"], menus.count, walks.count) <= task_rows(edges.sparkSession)
-        if is_late and fits and not (hubs and hubs.any_open(menus.rows, unsettled)):
-            return stack(settled, _finish_in_memory(moving, open_menus, settings, by))
+        n_links_left = menus["n_open_links"] + (of_hubs.count if hubs else 0)
+        is_late = menus["n_open_links"] <= ordinary.count / 2
+        if is_late and max(n_links_left, menus.count, walks.count) <= task_rows(spark):
+            rest = [moving.select(*by, "start_id", "walk_id"), menus.rows, *([of_hubs.rows] if hubs else [])]
+            return stack(settled, _finish_in_memory(stack(*rest), settings, by))
 
         with scratch_scope() as spent:
-            redone = _walk_again(hubs.with_hops(moving, menus.rows) if hubs else moving, open_menus, settings, by)
+            moving = hubs.with_hops(moving, menus.rows) if hubs else moving
+            redone = _walk_again(moving, menus.rows.where("NOT is_taken"), settings, by)
             spent += [walks, menus]
             walks = Staged(stack(settled, redone), unsettled="min(IF(has_changed, walk_id, NULL))")
             spent.remove(walks)
     return walks.rows.select(*columns)
 
 
-def _prepare_links(
-    edges: DataFrame, matched: DataFrame, settings: AuditSettings, by: Sequence[str]
-) -> tuple[DataFrame, int, HubHops | None]:
-    """Store the links, with whether their ``dst`` can be claimed, count them, and set those of hubs apart.
-
-    Every matched node also gets a link of weight 0 to itself, by which it learns its own claim.
-    """
+def _store_links(edges: DataFrame, matched: DataFrame, by: Sequence[str]) -> tuple[Staged, Staged | None]:
+    """The links, with whether their ``dst`` can be claimed: those of ordinary nodes, and those of hubs if any."""
     stored = Staged(with_flag(weighted_links(edges, by), matched.selectExpr(*by, "node_id AS dst"), "is_claimable"))
-    link_rows, hubs, node = stored.rows, None, [*by, "src"]
-    hub_ids = link_rows.groupBy(*node).count().where(f"count > {hub_links(edges.sparkSession)}")
-    if not hub_ids.isEmpty():
-        hub_ids = stage(hub_ids)
-        hubs = HubHops(lookup(link_rows, hub_ids, node, "left_semi"), settings, by)
-        link_rows = stage(lookup(link_rows, hub_ids, node, "left_anti"))
-    loops = matched.selectExpr(*by, "node_id AS src", "node_id AS dst", "0L AS weight", "true AS is_claimable")
-    return stack(link_rows, loops), stored.count, hubs
+    node = [*by, "src"]
+    hub_ids = stored.rows.groupBy(*node).count().where(f"count > {hub_links(edges.sparkSession)}")
+    if hub_ids.isEmpty():
+        return stored, None
+    hub_ids = stage(hub_ids)
+    ordinary, of_hubs = (Staged(lookup(stored.rows, hub_ids, node, how)) for how in ("left_anti", "left_semi"))
+    stored.discard()
+    return ordinary, of_hubs
 
 
 def _claims(walks: DataFrame, visited: DataFrame | None, by: Sequence[str]) -> DataFrame:
@@ -107,7 +107,10 @@ def _claims(walks: DataFrame, visited: DataFrame | None, by: Sequence[str]) -> D
 
 
 def _menus(link_rows: DataFrame, claims: DataFrame, unsettled: int, by: Sequence[str]) -> DataFrame:
-    """One row per ``node``: its ``own_claim``, null if it is unmatched, and the links that some walk may still take."""
+    """One row per ``node``, with the links that some walk may still take as its ``options``.
+
+    Its ``own_claim`` is null if it is unmatched, and it ``is_taken`` if a final walk holds it.
+    """
     claimed = lookup(link_rows, claims, [*by, "dst"], "left").selectExpr(
         *by, "src AS node", "dst", "weight", f"coalesce(IF(is_claimable, claim, NULL), {NEVER}) AS claim"
     )
@@ -116,7 +119,7 @@ def _menus(link_rows: DataFrame, claims: DataFrame, unsettled: int, by: Sequence
         [*by, "node"],
         own_claim="max(IF(weight = 0, claim, NULL))",
         options="collect_list(IF(weight > 0, struct(dst, weight, claim), NULL))",
-    )
+    ).selectExpr("*", f"coalesce(own_claim < {unsettled}, false) AS is_taken")
 
 
 def _walk_again(walks: DataFrame, menus: DataFrame, settings: AuditSettings, by: Sequence[str]) -> DataFrame:
@@ -144,16 +147,19 @@ def _walk_again(walks: DataFrame, menus: DataFrame, settings: AuditSettings, by:
     return walks.selectExpr(*by, "start_id", "walk_id", "path", "path != previous AS has_changed")
 
 
-def _finish_in_memory(moving: DataFrame, menus: DataFrame, settings: AuditSettings, by: Sequence[str]) -> DataFrame:
-    rows = stack(moving.select(*by, "start_id", "walk_id"), menus)
+def _finish_in_memory(rest: DataFrame, settings: AuditSettings, by: Sequence[str]) -> DataFrame:
+    """Run the remaining walks in order. ``rest`` mixes their starts, the menus and any links of hubs."""
     schema = ", ".join([*(f"{name} BIGINT" for name in (*by, "start_id", "walk_id")), "path ARRAY<BIGINT>"])
-    return stage(solve_groups(rows, by, partial(_walk_in_order, settings, by), schema))
+    return stage(solve_groups(rest, by, partial(_walk_in_order, settings, hub_links(rest.sparkSession), by), schema))
 
 
-def _walk_in_order(settings: AuditSettings, by: Sequence[str], rows: list[dict]) -> Iterator[tuple]:
+def _walk_in_order(settings: AuditSettings, most_links: int, by: Sequence[str], rows: list[dict]) -> Iterator[tuple]:
     network = [rows[0][name] for name in by]
     menus = [row for row in rows if row["node"] is not None]
-    link_rows = ((menu["node"], option["dst"], option["weight"]) for menu in menus for option in menu["options"])
-    walker = Walker(link_rows, {menu["node"] for menu in menus if menu["own_claim"] is not None}, settings, network)
-    for walk_id, start_id in sorted((row["walk_id"], row["start_id"]) for row in rows if row["node"] is None):
+    link_rows = [(menu["node"], option["dst"], option["weight"]) for menu in menus for option in menu["options"]]
+    link_rows += [(row["src"], row["dst"], row["weight"]) for row in rows if row.get("weight")]
+    matched = {menu["node"] for menu in menus if menu["own_claim"] is not None}
+    walker = Walker(link_rows, matched, network, settings, most_links)
+    walker.taken.update(menu["node"] for menu in menus if menu["is_taken"])
+    for walk_id, start_id in sorted((row["walk_id"], row["start_id"]) for row in rows if row["walk_id"] is not None):
         yield *network, start_id, walk_id, walker.walk(walk_id, start_id)

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from decoytrail.frames import aggregate, side_by_side, stack, unroll
-from decoytrail.functions.draws import draw
 from decoytrail.operators.joins import lookup
-from decoytrail.operators.races import VISIT_NO
+from decoytrail.operators.races import VISIT_NO, slot_tried
 from decoytrail.operators.walks import NEVER, edge_slots
 from decoytrail.settings import AuditSettings
 from decoytrail.storage.scratch import Staged, stage
@@ -19,11 +18,10 @@ TRIES_GROWTH = (8, 256)
 
 
 class HubHops:
-    """Chooses hops by rejection: a walk tries a fixed random sequence of slots and takes the first open one.
+    """Runs the tries of all walks at all hubs as joins; see ``races`` for how they are drawn.
 
-    Like a race, that is uniform and barely changes when claims do, but it never pairs all walks at a hub with all of
-    its edges. Tries would run long only when few edges are open, and each open edge is soon taken by some walk. The
-    walks after the last taker know that all claimable edges are closed, and draw from the others alone.
+    The walks at a hub are never paired with all of its edges. Tries run long only when few edges are open, and each
+    open edge is soon taken by some walk. The walks after the last taker know that all claimable edges are closed.
 
     Hops are worked out for the hubs on a walk's previous path. A walk that reaches a hub anew stops there, counts as
     changed, and moves on in the next pass.
@@ -65,10 +63,6 @@ class HubHops:
         hops = aggregate(stack(*found), walk, **{self.COLUMN: "collect_list(struct(src, visit_no, dst))"})
         return walks.join(hops, walk, "left")
 
-    def any_open(self, claims: DataFrame, walk_id: int) -> bool:
-        """Whether some hub is open to the given walk."""
-        return not self._with_claim(self._sizes, claims, "src").where(f"claim >= {walk_id}").isEmpty()
-
     def _with_claim(self, rows: DataFrame, claims: DataFrame, end: str) -> DataFrame:
         joined = lookup(rows, claims.selectExpr(*self._by, f"node AS {end}", "own_claim"), [*self._by, end], "left")
         return joined.selectExpr(*rows.columns, f"coalesce(own_claim, {NEVER}) AS claim")
@@ -100,9 +94,8 @@ class HubHops:
             .selectExpr(*visits.columns, "IF(open_until >= walk_id, n_slots, n_free) AS n_candidates")
             .where("n_candidates > 0")
         )
-        drawn = draw(self._settings.seed, "try", *self._hub, "walk_id", "visit_no", "try_no")
         tries = unroll(hopeful, f"{first_try}L", f"{n_tries}L", "try_no")
-        tries = tries.selectExpr("*", f"pmod({drawn}, n_candidates) AS slot")
+        tries = tries.selectExpr("*", f"{slot_tried(self._settings.seed, self._by)} AS slot")
         return aggregate(
             lookup(tries, slots, [*self._hub, "slot"], "left"),
             visits.columns,

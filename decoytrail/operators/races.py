@@ -7,11 +7,17 @@ opens.
 Only one walk ever leaves a matched node, so the times there can belong to the node and the number of the visit. A walk
 that takes such a node over from a later one then follows the same trail, and disturbs little else. At an unmatched
 node, which many walks may cross, each walk has times of its own.
+
+A hub has too many links to race. There a walk tries a fixed random sequence of slots and takes the first open one,
+which is as uniform and as steady. Edges to unmatched nodes have the lowest slots, and once all other edges are
+closed, only those are tried.
 """
 
 import math
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import accumulate, count
 
 from decoytrail.functions.draws import draw, draw_value, extended, uniform, uniform_value
 from decoytrail.settings import AuditSettings
@@ -31,44 +37,78 @@ def race_winner(seed: int, by: Sequence[str]) -> str:
                                    o -> struct(-ln({uniform(lot)}) / o.weight AS time, o.dst))).dst"""
 
 
+def slot_tried(seed: int, by: Sequence[str]) -> str:
+    """SQL for the slot below ``n_candidates`` that a walk tries at hub ``src``, by ``visit_no`` and ``try_no``."""
+    return f"pmod({draw(seed, 'try', *by, 'src', 'walk_id', 'visit_no', 'try_no')}, n_candidates)"
+
+
+class _Hub:
+    """The slots of one hub."""
+
+    def __init__(self, options: list[tuple[int, int]], matched: set[int]) -> None:
+        options = sorted(options, key=lambda option: (option[0] in matched, option[0]))
+        self._nodes = [dst for dst, _ in options]
+        self._slot_ends = list(accumulate(weight for _, weight in options))
+        self._n_free = sum(weight for dst, weight in options if dst not in matched)
+        self._maybe_open = [dst for dst in self._nodes if dst in matched]
+
+    def first_open(self, tries: int, taken: set[int]) -> int | None:
+        """Where the sequence of tries that belongs to the draw ``tries`` first finds an open edge."""
+        while self._maybe_open and self._maybe_open[-1] in taken:
+            self._maybe_open.pop()
+        n_candidates = self._slot_ends[-1] if self._maybe_open else self._n_free
+        if not n_candidates:
+            return None
+        tried = (self._nodes[bisect_right(self._slot_ends, extended(tries, n) % n_candidates)] for n in count())
+        return next(dst for dst in tried if dst not in taken)
+
+
 class Walker:
     """Runs covering walks one after the other over a graph in memory.
 
     Args:
-        link_rows: ``(src, dst, weight)``.
+        link_rows: ``(src, dst, weight)``. Links to taken nodes may be missing, except those of hubs.
         matched: The nodes that a walk takes by visiting them.
-        settings: Gives the walk length and the seed.
         network: The values of the columns that name the network.
+        settings: Gives the walk length and the seed.
+        hub_links: A node with more links is a hub.
     """
 
     def __init__(
         self,
         link_rows: Iterable[tuple[int, int, int]],
         matched: set[int],
-        settings: AuditSettings,
         network: Sequence[int],
+        settings: AuditSettings,
+        hub_links: int,
     ) -> None:
         self._options = defaultdict(list)
         for src, dst, weight in link_rows:
             self._options[src].append((dst, weight))
+        self._hubs = {src: _Hub(options, matched) for src, options in self._options.items() if len(options) > hub_links}
         self._matched = matched
         self._max_length = settings.max_walk_length
-        self._races = draw_value(settings.seed, "race", *network)
+        self._races, self._tries = (draw_value(settings.seed, purpose, *network) for purpose in ("race", "try"))
         self.taken: set[int] = set()
 
     def walk(self, walk_id: int, start: int) -> list[int]:
         """Run the next walk and take the matched nodes on it."""
         path = [start]
         while start not in self.taken and len(path) < self._max_length:
-            node = path[-1]
-            race = extended(self._races, node, path.count(node), 0 if node in self._matched else walk_id)
-            finishers = [
-                (-math.log(uniform_value(extended(race, dst))) / weight, dst)
-                for dst, weight in self._options[node]
-                if dst not in self.taken
-            ]
-            if not finishers:
+            following = self._next_node(walk_id, path[-1], path.count(path[-1]))
+            if following is None:
                 break
-            path.append(min(finishers)[1])
+            path.append(following)
         self.taken |= self._matched.intersection(path)
         return path
+
+    def _next_node(self, walk_id: int, node: int, visit_no: int) -> int | None:
+        if node in self._hubs:
+            return self._hubs[node].first_open(extended(self._tries, node, walk_id, visit_no), self.taken)
+        race = extended(self._races, node, visit_no, 0 if node in self._matched else walk_id)
+        finishers = [
+            (-math.log(uniform_value(extended(race, dst))) / weight, dst)
+            for dst, weight in self._options[node]
+            if dst not in self.taken
+        ]
+        return min(finishers)[1] if finishers else None

@@ -26,15 +26,14 @@ def walk_sites(nodes: DataFrame, edges: DataFrame, settings: AuditSettings) -> D
 
     ``nodes`` has ``(site_id, id, is_matched)`` and ``edges`` has ``(site_id, src, dst)``.
 
-    A site that fits a task is walked there, at the cost of one shuffle for all such sites. Sites that are larger or
-    have a hub go through the distributed passes of ``covering_walks``. Both ways give the same walks.
+    A site that fits a task is walked there, at the cost of one shuffle for all such sites. Larger sites go through
+    the distributed passes of ``covering_walks``. Both ways give the same walks.
     """
     spark = nodes.sparkSession
     rows = stack(nodes.selectExpr("site_id", "id AS src", "is_matched"), edges.select("site_id", "src", "dst"))
-    sizes = aggregate(rows.groupBy("site_id", "src").count(), SITE, n_rows="sum(count)", busiest="max(count)")
-    oversized = Staged(sizes.where(f"n_rows > {task_rows(spark)} OR busiest > {hub_links(spark)}").select(SITE))
+    oversized = Staged(rows.groupBy(SITE).count().where(f"count > {task_rows(spark)}").select(SITE))
     small = lookup(rows, oversized.rows, SITE, "left_anti")
-    walks = solve_groups(small, SITE, partial(_walk_in_memory, settings), WALKS)
+    walks = solve_groups(small, SITE, partial(_walk_in_memory, settings, hub_links(spark)), WALKS)
     if oversized.count:
         large = (stage(lookup(table, oversized.rows, SITE, "left_semi")) for table in (nodes, edges))
         walks = stack(walks, _walk_distributed(*large, settings))
@@ -49,12 +48,12 @@ def _walk_distributed(nodes: DataFrame, edges: DataFrame, settings: AuditSetting
     return cut_each_network(walks, first_visits(steps_of(walks, SITE), matched, SITE), targets, SITE).drop("start_id")
 
 
-def _walk_in_memory(settings: AuditSettings, rows: list[dict]) -> Iterator[tuple[int, int, list[int]]]:
+def _walk_in_memory(settings: AuditSettings, most_links: int, rows: list[dict]) -> Iterator[tuple[int, int, list[int]]]:
     site_id = rows[0]["site_id"]
     nodes = {row["src"] for row in rows if row["dst"] is None}
     weights = Counter((row["src"], row["dst"]) for row in rows if row["dst"] is not None)
     matched = {row["src"] for row in rows if row["is_matched"]}
-    walker = Walker(((*link, weight) for link, weight in weights.items()), matched, settings, [site_id])
+    walker = Walker(((*link, weight) for link, weight in weights.items()), matched, [site_id], settings, most_links)
     lots = sorted((draw_value(settings.seed, "start", site_id, vertex), vertex) for vertex in nodes.union(*weights))
     for walk_id, (_, start) in enumerate(lots, start=1):
         if len(walker.taken) >= len(nodes) * settings.coverage:

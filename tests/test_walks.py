@@ -14,6 +14,7 @@ from decoytrail.operators import walks
 from decoytrail.operators.coverage import WalkResults
 from decoytrail.operators.covering import covering_walks
 from decoytrail.operators.monitors import place_monitors
+from decoytrail.operators.races import Walker
 from decoytrail.operators.site_walks import walk_sites
 from decoytrail.plans import walks as plans
 from tests import brute_force
@@ -84,19 +85,20 @@ def test_a_taken_start_gives_one_node_and_coverage_keeps_the_crossing_walk(spark
     assert_same_rows(results.curve(4, [0, 50, 100]), expected)
 
 
-def test_covering_walks_through_hubs_are_legal_and_ignore_input_order(spark, as_if_large):
+def test_covering_walks_through_hubs_are_legal_and_equal_sequential_walks(spark, as_if_large, configure):
     dice = random.Random(2)
     edges = [(dice.randrange(60), dice.randrange(60)) for _ in range(90)]
-    edges += [pair for n in range(2, 60) for pair in ((n, n % 2), (n % 2, n))]
+    edges += [pair for n in range(2, 60) for pair in ((n, n % 2), (n % 2, n))] + [(0, 8)] * 5
     order, matched = dice.sample(range(60), 60), set(range(1, 55))
-    paths, again = side_by_side(
-        spark,
-        lambda: cover(spark, edges, order, matched, max_walk_length=4),
-        lambda: cover(spark, edges[::-1], order, matched, max_walk_length=4),
-    )
+    paths = cover(spark, edges, order, matched, max_walk_length=4)
     assert [path[0] for path in paths] == order
     brute_force.assert_legal_series(paths, brute_force.adjacency(edges), matched, math.inf, max_length=4)
-    assert paths == again
+
+    link_rows = [(*link, weight) for link, weight in Counter(edges).items()]
+    walker = Walker(link_rows, matched, [], AuditSettings(max_walk_length=4), settings.hub_links(spark))
+    assert paths == [walker.walk(walk_id, start) for walk_id, start in enumerate(order, start=1)]
+    configure({settings.TASK_ROWS_KEY: 1000})
+    assert paths == cover(spark, edges[::-1], order, matched, max_walk_length=4)
 
 
 # Two walks cross the unmatched node 2. The first may come back to it, and the second must avoid what the first took.
