@@ -5,7 +5,9 @@ disk in RocksDB, unless the session names another store. Jobs are exactly-once a
 unfinished batch with the same rows and number, and a table skips a batch number that it has already committed.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,21 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the unset ``STATE_DEFAULTS`` while one stream starts, which is when it copies the session's settings."""
+    with _starting:
+        missing = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        for key in missing:
+            spark.conf.set(key, STATE_DEFAULTS[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -54,14 +71,8 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the job, with a trigger such as ``processingTime="1 minute"``."""
-        missing = [key for key in STATE_DEFAULTS if self.spark.conf.get(key, None) is None]
-        for key in missing:
-            self.spark.conf.set(key, STATE_DEFAULTS[key])
-        try:
+        with _state_defaults(self.spark):
             return self.writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
-        finally:
-            for key in missing:
-                self.spark.conf.unset(key)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result table."""
