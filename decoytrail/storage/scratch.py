@@ -6,9 +6,10 @@ the data, so Spark broadcasts it only when it is in fact small; estimates carrie
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -57,6 +58,7 @@ class Staged:
     def __init__(self, rows: DataFrame, **measures: str) -> None:
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "stage")
+        self.name = self._folder.rpartition("/")[2]
         observation = Observation()
         aggregates = [F.expr(f"{sql} AS {name}") for name, sql in {"count": "count(*)", **measures}.items()]
         rows.observe(observation, *aggregates).write.parquet(self._folder)
@@ -98,3 +100,33 @@ def scratch_scope() -> Iterator[list[Staged]]:
         _scope.reset(token)
         for staged in made:
             staged.discard()
+
+
+def tidy(function: Callable[..., Any]) -> Callable[..., Any]:
+    """Make a function discard the tables that it staged, except those that its result reads.
+
+    The result is a DataFrame, a tuple that may hold DataFrames, or a value that reads no table.
+    """
+
+    @wraps(function)
+    def tidied(*args: Any, **kwargs: Any) -> Any:
+        with scratch_scope() as made:
+            result = function(*args, **kwargs)
+            parts = result if isinstance(result, tuple) else [result]
+            read = {name for part in parts if made and isinstance(part, DataFrame) for name in _folders_read(part)}
+            needed = [staged for staged in made if staged.name in read]
+            made[:] = [staged for staged in made if staged.name not in read]
+        if (outer_scope := _scope.get()) is not None:
+            outer_scope.extend(needed)
+        return result
+
+    return tidied
+
+
+def _folders_read(rows: DataFrame) -> Iterator[str]:
+    """The name of the first folder of each file scan in the plan."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            if (root := leaf.relation().location().rootPaths().headOption()).isDefined():
+                yield root.get().getName()
