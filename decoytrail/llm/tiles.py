@@ -1,0 +1,95 @@
+"""Exact near-duplicate links inside tiles: bounded sets of texts that one task compares."""
+
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, islice
+from operator import attrgetter
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from decoytrail.llm.batches import WordHasher, as_strings, row_slices
+from decoytrail.llm.probminhash import Bag, probability_jaccard, shingle_bags
+
+# A similarity this far below the threshold is taken for a rounding error, in double and in single precision.
+EXACT_TOLERANCE = 1e-9
+BOUND_TOLERANCE = 1e-3
+
+# Shingles per matrix product, and links per batch of the result.
+PRODUCT_COLUMNS = 2048
+LINKS_PER_BATCH = 10_000
+
+
+class Member(NamedTuple):
+    """A text in a tile. Members on the left are compared with those on the right, and one may be on both sides."""
+
+    tile: dict
+    label: int
+    on_left: bool
+    on_right: bool
+    bag: Bag
+
+
+def links_in_tiles(members: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Links ``(src, dst)`` that connect the labels of all members of a tile that are similar enough.
+
+    ``members`` has the first four fields of ``Member`` and ``text``. Members with one label are known to belong
+    together. A tile gives a spanning forest, so fewer links than it has members, however many pairs are similar.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = groupby(_members(batches, shingle_words), attrgetter("tile"))
+        links = (found for _, tile in tiles for found in spanning_links(list(tile), threshold))
+        while some := list(islice(links, LINKS_PER_BATCH)):
+            yield pa.record_batch(list(np.array(some, np.int64).T), ["src", "dst"])
+
+    dealt = members.select(*Member._fields[:-1], "text").repartition("tile").sortWithinPartitions("tile")
+    return dealt.mapInArrow(link, "src BIGINT, dst BIGINT")
+
+
+def spanning_links(members: Sequence[Member], threshold: float) -> Iterator[tuple[int, int]]:
+    """Verify those pairs of one tile that a bound cannot rule out and that are not connected yet."""
+    labels = np.array([member.label for member in members])
+    left = np.flatnonzero([member.on_left for member in members])
+    right = np.flatnonzero([member.on_right for member in members])
+    possible = similarity_bounds([member.bag for member in members], left, right) >= threshold - BOUND_TOLERANCE
+    for one, row in zip(left, possible, strict=True):
+        partners = right[row]
+        while len(partners := partners[labels[partners] != labels[one]]):
+            other, partners = partners[0], partners[1:]
+            if probability_jaccard(members[one].bag, members[other].bag) >= threshold - EXACT_TOLERANCE:
+                yield labels[one], labels[other]
+                labels[labels == labels[other]] = labels[one]
+
+
+def similarity_bounds(bags: Sequence[Bag], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """An upper bound on the probability Jaccard of each bag in ``left`` with each in ``right``.
+
+    If two bags have the shares ``f`` and ``g`` of their weight on common shingles, their similarity is at most
+    ``1 / (1 / f + 1 / g - 1)``, and exactly that where all weights are equal.
+    """
+    owners = np.repeat(np.arange(len(bags)), [len(bag.keys) for bag in bags])
+    shares = np.concatenate([bag.weights / bag.weights.sum() for bag in bags])
+    keys = np.concatenate([bag.keys for bag in bags])
+    _, shingles, n_owners = np.unique(keys, return_inverse=True, return_counts=True)
+    common = np.flatnonzero(n_owners[shingles] > 1)
+    owners, shares, columns = owners[common], shares[common], (np.cumsum(n_owners > 1) - 1)[shingles[common]]
+
+    f, g = np.zeros((2, len(left), len(right)), np.float32)
+    n_columns = columns.max(initial=-1) + 1
+    for first in range(0, n_columns, PRODUCT_COLUMNS):
+        part = (columns >= first) & (columns < first + PRODUCT_COLUMNS)
+        weights = np.zeros((len(bags), min(PRODUCT_COLUMNS, n_columns - first)), np.float32)
+        weights[owners[part], columns[part] - first] = shares[part]
+        present = np.sign(weights)
+        f += weights[left] @ present[right].T
+        g += present[left] @ weights[right].T
+    return np.divide(f * g, f + g - f * g, out=np.zeros_like(f), where=f > 0)
+
+
+def _members(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[Member]:
+    hasher = WordHasher()
+    for rows in row_slices(batches):
+        bags = shingle_bags(as_strings(rows["text"]), hasher, shingle_words)
+        yield from map(Member, *(rows[name].to_pylist() for name in Member._fields[:-1]), bags)
