@@ -1,30 +1,37 @@
 """Ordered walks that never step onto a matched node taken by an earlier walk.
 
 The rule is sequential, but its result is the one fixed point of a parallel pass: note the lowest walk on each node
-(its *claim*), then redo all walks, each avoiding the nodes claimed by lower ones. Walks below the first one that
-changed are final, and the nodes they hold leave the graph. Hops are drawn so that they rarely change when claims do
-(see ``races``), which keeps the number of passes logarithmic in the number of walks.
+(its *claim*), then redo the walks, each avoiding the nodes claimed by lower ones. Hops are drawn so that they rarely
+change when claims do (see ``tries``), which keeps the number of passes logarithmic in the number of walks.
+
+Every pass works on less than the one before. Walks below the first one that changed are final and are set aside, the
+nodes that they hold leave the graph, and of the other walks only those are redone that stand on or next to a node
+whose claim changed.
 """
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from decoytrail.frames import aggregate, solve_groups, stack
+from decoytrail.frames import aggregate, stack
 from decoytrail.operators.graph import HOPS_PER_PLAN, weighted_links
 from decoytrail.operators.hubs import HubHops
 from decoytrail.operators.joins import lookup, with_flag
-from decoytrail.operators.races import Walker, race_winner
-from decoytrail.operators.walks import NEVER, steps_of
-from decoytrail.settings import DEFAULTS, AuditSettings, hub_links, task_rows
-from decoytrail.storage.scratch import Staged, scratch_scope, stage
+from decoytrail.operators.tries import first_open
+from decoytrail.operators.walks import NEVER, edge_slots
+from decoytrail.settings import DEFAULTS, AuditSettings, hub_links
+from decoytrail.storage.scratch import Staged, scratch_scope, stage, tidy
 
 log = logging.getLogger(__name__)
 
+# The last walk that may stand on the node of a menu.
+OPEN_UNTIL = f"coalesce(own_claim, {NEVER})"
+
 
+@tidy
 def covering_walks(
     edges: DataFrame,
     starts: DataFrame,
@@ -38,7 +45,7 @@ def covering_walks(
     """Run one walk per start, as if one after the other, and return ``(start_id, walk_id, path)``.
 
     A walk whose start is taken has one node. Walks may revisit their own nodes, and any number may cross an unmatched
-    node.
+    node. The walks depend on the seed alone, not on any size limit or on the partitioning.
 
     Args:
         edges: ``(src, dst)``.
@@ -49,87 +56,110 @@ def covering_walks(
         enough: Walks may be left out once those before them are known to hold this many matched nodes.
         by: Integer columns that name separate networks.
     """
-    spark, columns = edges.sparkSession, [*by, "start_id", "walk_id", "path"]
-    ordinary, of_hubs = _store_links(edges, matched, by)
-    hubs = of_hubs and HubHops(of_hubs.rows, settings, by)
-    # A link of weight 0 to itself tells each matched node its own claim.
-    loops = matched.selectExpr(*by, "node_id AS src", "node_id AS dst", "0L AS weight", "true AS is_claimable")
-    link_rows = stack(ordinary.rows, loops)
-
+    columns = [*by, "start_id", "walk_id", "path"]
+    watched, hubs = _first_watch(edges, matched, settings, by)
     walks = Staged(starts.selectExpr(*by, "start_id", "walk_id", "array(start_id) AS path"), unsettled="min(walk_id)")
+    earlier = [] if visited is None else [visited.selectExpr(*by, "node_id AS dst", "first_walk AS walk_id")]
+    settled, n_taken, spent_menus = [], 0, []
     while (unsettled := walks["unsettled"]) is not None:
-        settled = walks.rows.where(f"walk_id < {unsettled}").select(*columns)
-        moving = walks.rows.where(f"walk_id >= {unsettled}")
-        menus = Staged(
-            _menus(link_rows, _claims(walks.rows, visited, by), unsettled, by),
-            n_taken="count_if(is_taken)",
-            n_open_links="coalesce(sum(IF(is_taken, 0, size(options))), 0)",
-        )
-        log.info("the walks before number %d are final and hold %d matched nodes", unsettled, menus["n_taken"])
-        if menus["n_taken"] >= enough:
-            return settled
-
-        # The last passes change only a few walks each. One task does that sooner, if what is left of the graph fits.
-        n_links_left = menus["n_open_links"] + (of_hubs.count if hubs else 0)
-        is_late = menus["n_open_links"] <= ordinary.count / 2
-        if is_late and max(n_links_left, menus.count, walks.count) <= task_rows(spark):
-            rest = [moving.select(*by, "start_id", "walk_id"), menus.rows, *([of_hubs.rows] if hubs else [])]
-            return stack(settled, _finish_in_memory(stack(*rest), settings, by))
-
+        visits = stack(walks.rows.selectExpr(*by, "explode(path) AS dst", "walk_id"), *earlier)
+        claims = aggregate(visits, [*by, "dst"], lowest="min(walk_id)")
+        menus = Staged(_menus(watched, claims, unsettled, by), n_taken="count_if(is_taken)")
+        n_taken += menus["n_taken"]
+        log.info("the walks before number %d are final and hold %d matched nodes", unsettled, n_taken)
+        settled.append(walks.rows.where(f"walk_id < {unsettled}").select(*columns))
+        if n_taken >= enough:
+            return stage(stack(*settled))
+
+        open_menus, moving = menus.rows.where("NOT is_taken"), walks.rows.where(f"walk_id >= {unsettled}")
         with scratch_scope() as spent:
-            moving = hubs.with_hops(moving, menus.rows) if hubs else moving
-            redone = _walk_again(moving, menus.rows.where("NOT is_taken"), settings, by)
-            spent += [walks, menus]
-            walks = Staged(stack(settled, redone), unsettled="min(IF(has_changed, walk_id, NULL))")
-            spent.remove(walks)
-    return walks.rows.select(*columns)
-
-
-def _store_links(edges: DataFrame, matched: DataFrame, by: Sequence[str]) -> tuple[Staged, Staged | None]:
-    """The links, with whether their ``dst`` can be claimed: those of ordinary nodes, and those of hubs if any."""
-    stored = Staged(with_flag(weighted_links(edges, by), matched.selectExpr(*by, "node_id AS dst"), "is_claimable"))
-    node = [*by, "src"]
-    hub_ids = stored.rows.groupBy(*node).count().where(f"count > {hub_links(edges.sparkSession)}")
-    if hub_ids.isEmpty():
-        return stored, None
-    hub_ids = stage(hub_ids)
-    ordinary, of_hubs = (Staged(lookup(stored.rows, hub_ids, node, how)) for how in ("left_anti", "left_semi"))
-    stored.discard()
-    return ordinary, of_hubs
-
-
-def _claims(walks: DataFrame, visited: DataFrame | None, by: Sequence[str]) -> DataFrame:
-    """The lowest walk on each node: ``(dst, claim)``."""
-    visits = steps_of(walks, by).selectExpr(*by, "node_id AS dst", "walk_id")
-    if visited is not None:
-        visits = stack(visits, visited.selectExpr(*by, "node_id AS dst", "first_walk AS walk_id"))
-    return aggregate(visits, [*by, "dst"], claim="min(walk_id)")
-
-
-def _menus(link_rows: DataFrame, claims: DataFrame, unsettled: int, by: Sequence[str]) -> DataFrame:
-    """One row per ``node``, with the links that some walk may still take as its ``options``.
-
-    Its ``own_claim`` is null if it is unmatched, and it ``is_taken`` if a final walk holds it.
+            disturbed = _disturbed(moving, open_menus, by)
+            disturbed = hubs.with_hops(stage(disturbed), open_menus) if hubs else disturbed
+            walks = Staged(
+                moving.join(walk_again(disturbed, open_menus, settings, by), [*by, "walk_id"], "left").selectExpr(
+                    *by, "start_id", "walk_id", "coalesce(new_path, path) AS path", "new_path != path AS has_changed"
+                ),
+                unsettled="min(IF(has_changed, walk_id, NULL))",
+            )
+            spent.keep(walks)
+            spent += spent_menus
+        watched, earlier, spent_menus = _still_watched(open_menus, by), [], [menus]
+    return stage(stack(*settled, walks.rows.select(*columns)))
+
+
+def _first_watch(
+    edges: DataFrame, matched: DataFrame, settings: AuditSettings, by: Sequence[str]
+) -> tuple[DataFrame, HubHops | None]:
+    """The rows by which nodes watch claims, and the hops out of hubs if there are any.
+
+    A ``node`` has a row ``(slot, dst, is_claimable, claim)`` for each of its edges, and one without a slot for itself.
+    A hub has only the latter.
     """
-    claimed = lookup(link_rows, claims, [*by, "dst"], "left").selectExpr(
-        *by, "src AS node", "dst", "weight", f"coalesce(IF(is_claimable, claim, NULL), {NEVER}) AS claim"
+    node = [*by, "node"]
+    link_rows = with_flag(weighted_links(edges, by), matched.selectExpr(*by, "node_id AS dst"), "is_claimable")
+    slots = stage(edge_slots(link_rows, ["is_claimable", "dst"], by).withColumnRenamed("src", "node"))
+    nodes = aggregate(
+        stack(slots, matched.selectExpr(*by, "node_id AS node")),
+        node,
+        n_slots="count(slot)",
+        n_free="count_if(NOT is_claimable)",
+        is_matched="bool_or(slot IS NULL)",
+    )
+    is_hub = F.col("n_slots") > hub_links(edges.sparkSession)
+    nodes = Staged(nodes.withColumn("is_hub", is_hub), hubs="count_if(is_hub)")
+    hubs = None
+    if nodes["hubs"]:
+        hub_ids = nodes.rows.where("is_hub").select(*node)
+        hubs = HubHops(stage(lookup(slots, hub_ids, node, "left_semi")), settings, by)
+        slots = lookup(slots, hub_ids, node, "left_anti")
+    own = nodes.rows.withColumnRenamed("is_matched", "is_claimable").selectExpr("*", "node AS dst")
+    return stack(slots, own).selectExpr("*", "bigint(NULL) AS claim"), hubs
+
+
+def _still_watched(menus: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Take menus apart again into rows like those of ``_first_watch``, with the claims that they were made under."""
+    own = f"struct(bigint(NULL) AS slot, node AS dst, own_claim IS NOT NULL AS is_claimable, {OPEN_UNTIL} AS claim)"
+    return menus.selectExpr(*by, "node", "n_slots", "n_free", "is_hub", f"inline(concat(options, array({own})))")
+
+
+def _menus(watched: DataFrame, claims: DataFrame, unsettled: int, by: Sequence[str]) -> DataFrame:
+    """One row per ``node``, with the edges that some walk may still take as its ``options``.
+
+    Its ``own_claim`` is null if it is unmatched, and it ``is_taken`` if a final walk holds it. It ``is_stirred`` if a
+    walk that stands there may now choose differently.
+    """
+    claimed = lookup(watched, claims, [*by, "dst"], "left").selectExpr(
+        "*", f"coalesce(IF(is_claimable, lowest, NULL), {NEVER}) AS new_claim"
     )
     return aggregate(
-        claimed.where(f"weight = 0 OR claim >= {unsettled}"),
+        claimed,
         [*by, "node"],
-        own_claim="max(IF(weight = 0, claim, NULL))",
-        options="collect_list(IF(weight > 0, struct(dst, weight, claim), NULL))",
-    ).selectExpr("*", f"coalesce(own_claim < {unsettled}, false) AS is_taken")
+        n_slots="max(n_slots)",
+        n_free="max(n_free)",
+        is_hub="max(is_hub)",
+        own_claim="max(IF(slot IS NULL AND is_claimable, new_claim, NULL))",
+        is_taken=f"bool_or(slot IS NULL AND new_claim < {unsettled})",
+        is_stirred="max(is_hub) OR bool_or(NOT new_claim <=> claim)",
+        options=f"""collect_list(struct(slot, dst, is_claimable, new_claim AS claim))
+                    FILTER (WHERE slot IS NOT NULL AND new_claim >= {unsettled})""",
+    )
+
 
+def _disturbed(walks: DataFrame, menus: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The walks that have a stirred node on their path."""
+    steps = walks.selectExpr(*by, "walk_id", "explode(path) AS node")
+    stirred = steps.join(menus.where("is_stirred"), [*by, "node"], "left_semi").select(*by, "walk_id").distinct()
+    return walks.join(stirred, [*by, "walk_id"], "left_semi")
 
-def _walk_again(walks: DataFrame, menus: DataFrame, settings: AuditSettings, by: Sequence[str]) -> DataFrame:
-    """Redo the walks under the claims in ``menus``, one join per hop, and say of each whether it ``has_changed``."""
-    winner = race_winner(settings.seed, by)
-    carried = [*by, "start_id", "walk_id", "previous"]
+
+def walk_again(walks: DataFrame, menus: DataFrame, settings: AuditSettings, by: Sequence[str] = ()) -> DataFrame:
+    """The ``new_path`` of each walk under the claims in ``menus``, with one join per hop."""
+    chosen = first_open(settings.seed, by)
+    carried = [*by, "walk_id"]
     if HubHops.COLUMN in walks.columns:
-        winner = f"coalesce({winner}, {HubHops.NEXT_NODE})"
+        chosen = f"coalesce({chosen}, {HubHops.NEXT_NODE})"
         carried.append(HubHops.COLUMN)
-    choose = ["path", f"IF(is_moving AND coalesce(own_claim, {NEVER}) >= walk_id, {winner}, NULL) AS next"]
+    choose = ["path", f"IF(is_moving AND {OPEN_UNTIL} >= walk_id, {chosen}, NULL) AS next"]
     advance = [
         "IF(next IS NULL, path, concat(path, array(next))) AS path",
         # An ended walk joins on an arbitrary key, so such walks neither pile up in one task nor fetch a menu.
@@ -137,29 +167,10 @@ def _walk_again(walks: DataFrame, menus: DataFrame, settings: AuditSettings, by:
         "next IS NOT NULL AS is_moving",
     ]
 
-    walks = walks.withColumnRenamed("path", "previous").selectExpr(
-        *carried, "array(start_id) AS path", "start_id AS node", "true AS is_moving"
-    )
+    walks = walks.selectExpr(*carried, "array(start_id) AS path", "start_id AS node", "true AS is_moving")
     for step in range(1, settings.max_walk_length):
+        # Both sides come straight from a shuffle, so adaptive execution splits the walks at a hot node.
         walks = walks.join(menus, [*by, "node"], "left").selectExpr(*carried, *choose).selectExpr(*carried, *advance)
         if step % HOPS_PER_PLAN == 0:
             walks = stage(walks)
-    return walks.selectExpr(*by, "start_id", "walk_id", "path", "path != previous AS has_changed")
-
-
-def _finish_in_memory(rest: DataFrame, settings: AuditSettings, by: Sequence[str]) -> DataFrame:
-    """Run the remaining walks in order. ``rest`` mixes their starts, the menus and any links of hubs."""
-    schema = ", ".join([*(f"{name} BIGINT" for name in (*by, "start_id", "walk_id")), "path ARRAY<BIGINT>"])
-    return stage(solve_groups(rest, by, partial(_walk_in_order, settings, hub_links(rest.sparkSession), by), schema))
-
-
-def _walk_in_order(settings: AuditSettings, most_links: int, by: Sequence[str], rows: list[dict]) -> Iterator[tuple]:
-    network = [rows[0][name] for name in by]
-    menus = [row for row in rows if row["node"] is not None]
-    link_rows = [(menu["node"], option["dst"], option["weight"]) for menu in menus for option in menu["options"]]
-    link_rows += [(row["src"], row["dst"], row["weight"]) for row in rows if row.get("weight")]
-    matched = {menu["node"] for menu in menus if menu["own_claim"] is not None}
-    walker = Walker(link_rows, matched, network, settings, most_links)
-    walker.taken.update(menu["node"] for menu in menus if menu["is_taken"])
-    for walk_id, start_id in sorted((row["walk_id"], row["start_id"]) for row in rows if row["walk_id"] is not None):
-        yield *network, start_id, walk_id, walker.walk(walk_id, start_id)
+    return walks.selectExpr(*by, "walk_id", "path AS new_path")

@@ -1,13 +1,13 @@
-"""Hops of covering walks out of hubs, the nodes whose links are too many to pack into one row."""
+"""Hops of covering walks out of hubs, the nodes whose edges are too many to pack into one row."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from decoytrail.frames import aggregate, side_by_side, stack, unroll
+from decoytrail.frames import aggregate, stack, unroll
 from decoytrail.operators.joins import lookup
-from decoytrail.operators.races import VISIT_NO, slot_tried
-from decoytrail.operators.walks import NEVER, edge_slots
+from decoytrail.operators.tries import VISIT_NO, slot_tried
+from decoytrail.operators.walks import NEVER
 from decoytrail.settings import AuditSettings
 from decoytrail.storage.scratch import Staged, stage
 
@@ -18,7 +18,7 @@ TRIES_GROWTH = (8, 256)
 
 
 class HubHops:
-    """Runs the tries of all walks at all hubs as joins; see ``races`` for how they are drawn.
+    """Runs the tries of all walks at all hubs as joins; see ``tries`` for how they are drawn.
 
     The walks at a hub are never paired with all of its edges. Tries run long only when few edges are open, and each
     open edge is soon taken by some walk. The walks after the last taker know that all claimable edges are closed.
@@ -30,23 +30,25 @@ class HubHops:
     COLUMN = "hub_hops"
     NEXT_NODE = f"get(filter({COLUMN}, h -> h.src = node AND h.visit_no = {VISIT_NO}), 0).dst"
 
-    def __init__(self, link_rows: DataFrame, settings: AuditSettings, by: Sequence[str]) -> None:
+    def __init__(self, slots: DataFrame, settings: AuditSettings, by: Sequence[str]) -> None:
+        self._slots = slots
         self._settings = settings
         self._by = by
-        self._hub = [*by, "src"]
-        # Edges that can never be claimed have the lowest slots.
-        self._slots = stage(edge_slots(link_rows, ["is_claimable", "dst"], by))
-        self._sizes = stage(aggregate(self._slots, self._hub, n_slots="count(*)", n_free="count_if(NOT is_claimable)"))
+        self._hub = [*by, "node"]
 
-    def with_hops(self, walks: DataFrame, claims: DataFrame) -> DataFrame:
+    def with_hops(self, walks: DataFrame, menus: DataFrame) -> DataFrame:
         """Add ``hub_hops``, where each walk goes from the hubs on its path, unless no walk is at one.
 
-        ``claims`` gives the ``own_claim`` of each ``node``, which is null or missing for an unmatched one.
+        ``menus`` has a row for every hub and every matched node, except those that a final walk holds.
         """
-        slots, visits = side_by_side(
-            walks.sparkSession,
-            lambda: stage(self._with_claim(self._slots, claims, "dst")),
-            lambda: Staged(self._visits(walks, claims)),
+        visits = Staged(self._visits(walks, menus))
+        if not visits.count:
+            return walks
+        claims = menus.selectExpr(*self._by, "node AS dst", "own_claim")
+        slots = stage(
+            lookup(self._slots, claims, [*self._by, "dst"], "left")
+            .selectExpr(*self._slots.columns, f"IF(is_claimable, own_claim, {NEVER}) AS claim")
+            .where("claim IS NOT NULL")
         )
         unsolved, n_unsolved = visits.rows, visits.count
         found, first_try, n_tries = [], 0, 1
@@ -57,27 +59,20 @@ class HubHops:
             found.append(attempt.rows.where("dst IS NOT NULL"))
             unsolved, n_unsolved = attempt.rows.where("dst IS NULL").drop("dst"), attempt.count - attempt["n_found"]
             first_try += n_tries
-        if not found:
-            return walks
         walk = [*self._by, "walk_id"]
-        hops = aggregate(stack(*found), walk, **{self.COLUMN: "collect_list(struct(src, visit_no, dst))"})
+        hops = aggregate(stack(*found), walk, **{self.COLUMN: "collect_list(struct(node AS src, visit_no, dst))"})
         return walks.join(hops, walk, "left")
 
-    def _with_claim(self, rows: DataFrame, claims: DataFrame, end: str) -> DataFrame:
-        joined = lookup(rows, claims.selectExpr(*self._by, f"node AS {end}", "own_claim"), [*self._by, end], "left")
-        return joined.selectExpr(*rows.columns, f"coalesce(own_claim, {NEVER}) AS claim")
-
-    def _visits(self, walks: DataFrame, claims: DataFrame) -> DataFrame:
+    def _visits(self, walks: DataFrame, menus: DataFrame) -> DataFrame:
         """The visits to open hubs that need a hop: those ``on_path``, and spare ones for a new path that has more."""
         max_length = self._settings.max_walk_length
         departures = walks.selectExpr(*self._by, "walk_id", f"slice(path, 1, {max_length - 1}) AS path")
         nodes = departures.selectExpr("*", "explode(array_distinct(path)) AS node")
-        open_hubs = self._with_claim(self._sizes, claims, "src")
         return (
-            lookup(nodes.selectExpr(*self._by, "walk_id", "node AS src", f"{VISIT_NO} AS n"), open_hubs, self._hub)
-            .where("claim >= walk_id")
+            lookup(nodes.selectExpr(*self._hub, "walk_id", f"{VISIT_NO} AS n"), menus.where("is_hub"), self._hub)
+            .where("own_claim IS NULL OR own_claim >= walk_id")
             .selectExpr("*", f"explode(sequence(1, greatest(n + 1, {max_length // 2}))) AS visit_no")
-            .selectExpr(*self._hub, "walk_id", "visit_no", "visit_no <= n AS on_path", "n_slots", "n_free")
+            .selectExpr(*self._hub, "walk_id", "visit_no", "visit_no <= n AS on_path", "own_claim", "n_slots", "n_free")
         )
 
     def _try_slots(
@@ -95,7 +90,8 @@ class HubHops:
             .where("n_candidates > 0")
         )
         tries = unroll(hopeful, f"{first_try}L", f"{n_tries}L", "try_no")
-        tries = tries.selectExpr("*", f"{slot_tried(self._settings.seed, self._by)} AS slot")
+        slot = slot_tried(self._settings.seed, self._by, "node", "visit_no", "n_candidates")
+        tries = tries.selectExpr("*", f"{slot} AS slot")
         return aggregate(
             lookup(tries, slots, [*self._hub, "slot"], "left"),
             visits.columns,

@@ -1,6 +1,6 @@
 """Covering walks for many separate networks at once."""
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -12,10 +12,10 @@ from decoytrail.operators.coverage import cut_each_network, first_visits
 from decoytrail.operators.covering import covering_walks
 from decoytrail.operators.graph import vertex_ids
 from decoytrail.operators.joins import lookup
-from decoytrail.operators.races import Walker
+from decoytrail.operators.tries import slots_tried
 from decoytrail.operators.walks import start_order, steps_of
 from decoytrail.schemas import SITE
-from decoytrail.settings import AuditSettings, hub_links, task_rows
+from decoytrail.settings import AuditSettings, task_rows
 from decoytrail.storage.scratch import Staged, stage
 
 WALKS = "site_id BIGINT, walk_id BIGINT, path ARRAY<BIGINT>"
@@ -33,7 +33,7 @@ def walk_sites(nodes: DataFrame, edges: DataFrame, settings: AuditSettings) -> D
     rows = stack(nodes.selectExpr("site_id", "id AS src", "is_matched"), edges.select("site_id", "src", "dst"))
     oversized = Staged(rows.groupBy(SITE).count().where(f"count > {task_rows(spark)}").select(SITE))
     small = lookup(rows, oversized.rows, SITE, "left_anti")
-    walks = solve_groups(small, SITE, partial(_walk_in_memory, settings, hub_links(spark)), WALKS)
+    walks = solve_groups(small, SITE, partial(_walk_in_memory, settings), WALKS)
     if oversized.count:
         large = (stage(lookup(table, oversized.rows, SITE, "left_semi")) for table in (nodes, edges))
         walks = stack(walks, _walk_distributed(*large, settings))
@@ -48,14 +48,31 @@ def _walk_distributed(nodes: DataFrame, edges: DataFrame, settings: AuditSetting
     return cut_each_network(walks, first_visits(steps_of(walks, SITE), matched, SITE), targets, SITE).drop("start_id")
 
 
-def _walk_in_memory(settings: AuditSettings, most_links: int, rows: list[dict]) -> Iterator[tuple[int, int, list[int]]]:
+def _walk_in_memory(settings: AuditSettings, rows: list[dict]) -> Iterator[tuple[int, int, list[int]]]:
     site_id = rows[0]["site_id"]
     nodes = {row["src"] for row in rows if row["dst"] is None}
-    weights = Counter((row["src"], row["dst"]) for row in rows if row["dst"] is not None)
     matched = {row["src"] for row in rows if row["is_matched"]}
-    walker = Walker(((*link, weight) for link, weight in weights.items()), matched, [site_id], settings, most_links)
-    lots = sorted((draw_value(settings.seed, "start", site_id, vertex), vertex) for vertex in nodes.union(*weights))
+    slots, taken = defaultdict(list), set()
+    edges = (row for row in rows if row["dst"] is not None)
+    for edge in sorted(edges, key=lambda row: (row["dst"] in matched, row["dst"])):
+        slots[edge["src"]].append(edge["dst"])
+
+    def next_node(walk_id: int, path: list[int]) -> int | None:
+        node, options = path[-1], slots[path[-1]]
+        open_ends = [dst for dst in options if dst not in taken]
+        if node in taken or not open_ends:
+            return None
+        n_candidates = len(open_ends if matched.isdisjoint(open_ends) else options)
+        subject = (site_id, node, 0 if node in matched else walk_id, path.count(node))
+        return next(options[n] for n in slots_tried(settings.seed, subject, n_candidates) if options[n] not in taken)
+
+    vertices = nodes.union(slots, *slots.values())
+    lots = sorted((draw_value(settings.seed, "start", site_id, vertex), vertex) for vertex in vertices)
     for walk_id, (_, start) in enumerate(lots, start=1):
-        if len(walker.taken) >= len(nodes) * settings.coverage:
+        if len(taken) >= len(nodes) * settings.coverage:
             return
-        yield site_id, walk_id, walker.walk(walk_id, start)
+        path = [start]
+        while len(path) < settings.max_walk_length and (following := next_node(walk_id, path)) is not None:
+            path.append(following)
+        taken |= matched.intersection(path)
+        yield site_id, walk_id, path

@@ -15,6 +15,7 @@ REPORT_NAME = "attacks.txt"
 TASK_ROWS_KEY = "spark.decoytrail.taskRows"
 HUB_LINKS_KEY = "spark.decoytrail.hubLinks"
 CROWD_SIZE_KEY = "spark.decoytrail.crowdSize"
+TABLE_BUCKETS_KEY = "spark.decoytrail.tableBuckets"
 
 
 @dataclass(frozen=True)
@@ -70,10 +71,15 @@ def narrow_rows(spark: SparkSession) -> int:
 
 
 def hub_links(spark: SparkSession) -> int:
-    """Most outgoing links that are packed into one row. A node with more is a hub and is sampled by joins."""
+    """Most outgoing edges that are packed into one row. A node with more is a hub; its hops are found by joins."""
     return int(spark.conf.get(HUB_LINKS_KEY, "2000"))
 
 
 def crowd_size(spark: SparkSession) -> int:
     """Most sets under one similarity key that are compared one by one with each set of the other side."""
     return int(spark.conf.get(CROWD_SIZE_KEY, "100"))
+
+
+def table_buckets(spark: SparkSession) -> int:
+    """Into how many buckets a new stored table is divided by its first key. A change touches only its own buckets."""
+    return int(spark.conf.get(TABLE_BUCKETS_KEY, spark.conf.get("spark.sql.shuffle.partitions")))

@@ -15,13 +15,14 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from decoytrail.frames import stack
 from decoytrail.storage import paths
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 _RUN_ID = uuid.uuid4().hex
 _run_folders: set[str] = set()
-_scope: ContextVar[list["Staged"] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar["Scope | None"] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,8 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="decoytrail-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -86,13 +86,50 @@ def stage(rows: DataFrame) -> DataFrame:
     return Staged(rows).rows
 
 
+class GrowingTable:
+    """Rows that a loop adds to. Parts are merged as they pile up, so a plan reads only logarithmically many."""
+
+    PARTS_PER_MERGE = 4
+
+    def __init__(self) -> None:
+        self._generations: list[list[DataFrame]] = []
+
+    def add(self, rows: DataFrame) -> None:
+        """Add rows that are already stored."""
+        for parts in self._generations:
+            parts.append(rows)
+            if len(parts) < self.PARTS_PER_MERGE:
+                return
+            rows = stage(stack(*parts))
+            parts.clear()
+        self._generations.append([rows])
+
+    @property
+    def rows(self) -> DataFrame:
+        """Everything added so far, which must be at least one part."""
+        return stack(*(part for parts in self._generations for part in parts))
+
+
+class Scope(list[Staged]):
+    """The staged tables that are discarded at the end of a ``scratch_scope``."""
+
+    def __init__(self, outer: "Scope | None") -> None:
+        self._outer = outer
+
+    def keep(self, staged: Staged) -> None:
+        """Let a table live as long as those of the enclosing scope."""
+        self.remove(staged)
+        if self._outer is not None:
+            self._outer.append(staged)
+
+
 @contextmanager
-def scratch_scope() -> Iterator[list[Staged]]:
+def scratch_scope() -> Iterator[Scope]:
     """Discard whatever is staged inside the block when it ends, so that loops and streams do not fill the disk.
 
     Yields the list of what will be discarded, which the block may change.
     """
-    made: list[Staged] = []
+    made = Scope(_scope.get())
     token = _scope.set(made)
     try:
         yield made
@@ -114,10 +151,8 @@ def tidy(function: Callable[..., Any]) -> Callable[..., Any]:
             result = function(*args, **kwargs)
             parts = result if isinstance(result, tuple) else [result]
             read = {name for part in parts if made and isinstance(part, DataFrame) for name in _folders_read(part)}
-            needed = [staged for staged in made if staged.name in read]
-            made[:] = [staged for staged in made if staged.name not in read]
-        if (outer_scope := _scope.get()) is not None:
-            outer_scope.extend(needed)
+            for staged in [staged for staged in made if staged.name in read]:
+                made.keep(staged)
         return result
 
     return tidied

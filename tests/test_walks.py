@@ -14,7 +14,6 @@ from decoytrail.operators import walks
 from decoytrail.operators.coverage import WalkResults
 from decoytrail.operators.covering import covering_walks
 from decoytrail.operators.monitors import place_monitors
-from decoytrail.operators.races import Walker
 from decoytrail.operators.site_walks import walk_sites
 from decoytrail.plans import walks as plans
 from tests import brute_force
@@ -85,7 +84,7 @@ def test_a_taken_start_gives_one_node_and_coverage_keeps_the_crossing_walk(spark
     assert_same_rows(results.curve(4, [0, 50, 100]), expected)
 
 
-def test_covering_walks_through_hubs_are_legal_and_equal_sequential_walks(spark, as_if_large, configure):
+def test_covering_walks_through_hubs_are_legal_and_the_same_under_any_size_limit(spark, as_if_large, configure):
     dice = random.Random(2)
     edges = [(dice.randrange(60), dice.randrange(60)) for _ in range(90)]
     edges += [pair for n in range(2, 60) for pair in ((n, n % 2), (n % 2, n))] + [(0, 8)] * 5
@@ -94,10 +93,7 @@ def test_covering_walks_through_hubs_are_legal_and_equal_sequential_walks(spark,
     assert [path[0] for path in paths] == order
     brute_force.assert_legal_series(paths, brute_force.adjacency(edges), matched, math.inf, max_length=4)
 
-    link_rows = [(*link, weight) for link, weight in Counter(edges).items()]
-    walker = Walker(link_rows, matched, [], AuditSettings(max_walk_length=4), settings.hub_links(spark))
-    assert paths == [walker.walk(walk_id, start) for walk_id, start in enumerate(order, start=1)]
-    configure({settings.TASK_ROWS_KEY: 1000})
+    configure({settings.HUB_LINKS_KEY: 1000, settings.TASK_ROWS_KEY: 1000})
     assert paths == cover(spark, edges[::-1], order, matched, max_walk_length=4)
 
 
@@ -144,7 +140,7 @@ def test_sites_get_the_same_walks_in_memory_and_distributed(spark, configure):
     edge_rows = literal_rows(spark, edges, "site_id BIGINT, src BIGINT, dst BIGINT")
     options = AuditSettings(max_walk_length=5, coverage=0.7)
     in_memory = rows_of(walk_sites(node_rows, edge_rows, options))
-    configure({settings.TASK_ROWS_KEY: 2})
+    configure({settings.TASK_ROWS_KEY: 2, settings.HUB_LINKS_KEY: 5})
     assert rows_of(walk_sites(node_rows, edge_rows, options)) == in_memory
 
     for site, size in sizes.items():
