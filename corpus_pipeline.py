@@ -62,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         with scratch_scope() as spent:
             result = Staged(apply_stage(spark, docs, sf_dir))
-            spent.remove(result)
+            spent.keep(result)
             spent.extend(previous)
         docs, previous = result.rows, [result]
     return docs
