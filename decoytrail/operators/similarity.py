@@ -46,7 +46,6 @@ class SetIndex:
         base: Nodes of the known snapshot.
         threshold: Partners score strictly above it.
         by: Columns that name separate networks. Sets of different networks are never partners.
-        deep: Whether to use all keys. Without the deep ones a few pairs may be missed; see ``PrefixKeys``.
 
     Attributes:
         observed: ``(obs_id, features)`` for every observed node.
@@ -58,12 +57,7 @@ class SetIndex:
     """
 
     def __init__(
-        self,
-        observed: DataFrame,
-        base: DataFrame,
-        threshold: float = THRESHOLD,
-        by: Sequence[str] = (),
-        deep: bool = True,
+        self, observed: DataFrame, base: DataFrame, threshold: float = THRESHOLD, by: Sequence[str] = ()
     ) -> None:
         if not 0 <= threshold < 1:
             raise ValueError(f"threshold must be at least 0 and below 1, got {threshold}")
@@ -84,7 +78,7 @@ class SetIndex:
             most_copies="coalesce(max(greatest(n_obs, n_base)), 0)",
         )
         self.sets = staged.rows
-        self.keys = PrefixKeys(threshold, range(staged["smallest"], staged["largest"] + 1), by, deep)
+        self.keys = PrefixKeys(threshold, range(staged["smallest"], staged["largest"] + 1), by)
         self.most_copies: int = staged["most_copies"]
 
     def with_set_id(self, nodes: DataFrame) -> DataFrame:

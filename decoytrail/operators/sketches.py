@@ -1,4 +1,4 @@
-"""Estimates from sketches and samples, whose size does not grow with the data."""
+"""Summaries whose size does not grow with the data."""
 
 from datetime import date
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from decoytrail.frames import aggregate
 from decoytrail.functions.times import utc_date
 from decoytrail.operators.ordering import OrderedGroups
-from decoytrail.settings import SEED
 
 # Sketches of 2 ** 14 registers have a standard error of 0.8% and take at most 16 KB.
 DAILY_SKETCH_BITS = 14
@@ -37,15 +36,10 @@ def nodes_between(summaries: DataFrame, first_day: date, last_day: date) -> int:
     return days.selectExpr("hll_sketch_estimate(hll_union_agg(nodes))").first()[0]
 
 
-def busiest_targets(edges: DataFrame, share: float = 0.002, seed: int = SEED) -> DataFrame:
-    """``(node_id, n_edges)`` for every node at which ``share`` of the edges end, and for none below half of that.
+def busiest_targets(edges: DataFrame, share: float = 0.002) -> DataFrame:
+    """``(node_id, n_edges)`` for every node at which at least ``share`` of the edges end, with exact counts.
 
-    The counts come from a uniform sample, so the shuffle does not grow with the table. The sample is so large that an
-    error of half the share is at least ten standard deviations: 25 million edges by default. A smaller table is
-    counted in full.
+    Edges are counted before the shuffle, so a hub sends one row per task.
     """
-    n_edges = max(edges.count(), 1)
-    fraction = min((10 / share) ** 2 / n_edges, 1.0)
-    ends = edges.selectExpr("dst AS node_id").sample(fraction, seed)
-    counts = aggregate(ends, ["node_id"], n_edges=f"bigint(count(*) / {fraction}D)")
-    return counts.where(f"n_edges >= {0.75 * share * n_edges}D")
+    counts = aggregate(edges.selectExpr("dst AS node_id"), ["node_id"], n_edges="count(*)")
+    return counts.where(F.col("n_edges") >= share * edges.count())

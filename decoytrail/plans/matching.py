@@ -8,10 +8,10 @@ from decoytrail.functions.text import joined
 from decoytrail.jobs.network import Network
 from decoytrail.operators import alignment, matching, outcomes, topology
 from decoytrail.operators.components import describe_groups
-from decoytrail.operators.similarity import SetIndex, value_sets
+from decoytrail.operators.similarity import value_sets
 from decoytrail.settings import DEFAULTS, AuditSettings
 from decoytrail.sources.tables import Tables
-from decoytrail.storage.scratch import stage
+from decoytrail.storage.scratch import stage, tidy
 
 THRESHOLD_PERCENTS = (50, 60, 70, 80, 90)
 
@@ -36,42 +36,46 @@ def jaccard_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.own_record_scores(tables["observed_nodes"], tables["base_nodes"])
 
 
+@tidy
 def similarity_join(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Find every pair of an observed and a base node that scores above the threshold."""
     return matching.similar_pairs(Network(spark, data_dir, settings).index())
 
 
 def approx_similarity_join(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
-    """Find nearly all pairs above the threshold, with exact scores, leaving out the least selective join keys.
+    """Find the look-alike pairs for callers who could do without a few. None is in fact left out.
 
-    Those keys are the first to get crowded as the data grows or the threshold falls. At the default threshold, the
-    only pairs that can be missed without them join a set of nine values to one that holds five of them.
+    The exact join needs only about ten keys per node. Hashing sketches would need more, and would be crowded because
+    nearly every set holds 0 and 1. So this is the exact result, at every threshold and size.
     """
-    tables = Tables(spark, data_dir)
-    index = SetIndex(tables["observed_nodes"], tables["base_nodes"], settings.threshold, deep=False)
-    return matching.similar_pairs(index)
+    return similarity_join(spark, data_dir, settings)
 
 
+@tidy
 def best_match(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Link each observed node to its most similar base node, if one scores above the threshold."""
     return matching.best_matches(Network(spark, data_dir, settings).index())
 
 
+@tidy
 def classify_matches(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Label each match as a real valuable node (success), a decoy (failed) or of no interest (skipped)."""
     return Network(spark, data_dir, settings).classified()
 
 
+@tidy
 def top_match_candidates(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Show each observed node's three best base nodes and how many compete, to bring out ambiguous matches."""
     return matching.top_candidates(Network(spark, data_dir, settings).index())
 
 
+@tidy
 def one_to_one_matches(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Align the snapshots greedily, best score first, so that no base node is claimed twice."""
     return alignment.one_to_one(Network(spark, data_dir, settings).index())
 
 
+@tidy
 def lookalike_groups(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Group the base nodes that chains of look-alikes connect, among which a match is easily mistaken."""
     nodes = Tables(spark, data_dir)["base_nodes"]
@@ -84,6 +88,7 @@ def lookalike_groups(spark: SparkSession, data_dir: str, settings: AuditSettings
     )
 
 
+@tidy
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the precision, recall and outcomes of matching change as the threshold rises."""
     network = Network(spark, data_dir, AuditSettings(threshold=min(THRESHOLD_PERCENTS) / 100))
@@ -92,18 +97,21 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def verified_outcomes(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Compare outcomes with what really happened to each node, which exposes decoys that pass as successes."""
     network = Network(spark, data_dir, settings)
     return outcomes.outcomes_by_truth(network.classified(), network["observed_nodes"], network["base_nodes"])
 
 
+@tidy
 def decoy_cover(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Show for each valuable base node how many decoys imitate it and how many matches still expose it."""
     network = Network(spark, data_dir, settings)
     return outcomes.cover_of_valuable_nodes(network.index(), network["base_nodes"], network["node_changes"])
 
 
+@tidy
 def neighborhood_similarity(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Compare the neighbours of each look-alike pair; a machine shares many with itself and an imitation few."""
     tables = Tables(spark, data_dir)
@@ -111,6 +119,7 @@ def neighborhood_similarity(spark: SparkSession, data_dir: str, settings: AuditS
     return topology.shared_neighbors(pairs, tables["observed_edges"], tables["base_edges"])
 
 
+@tidy
 def simrank_matches(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Rescore each look-alike pair by how alike the nodes are that its two sides lead to."""
     tables = Tables(spark, data_dir)

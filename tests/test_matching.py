@@ -12,8 +12,9 @@ from decoytrail.operators.alignment import one_to_one
 from decoytrail.operators.outcomes import classify, cover_of_valuable_nodes
 from decoytrail.operators.prefixes import ASKING, PARTNER, PrefixKeys
 from decoytrail.operators.similarity import SetIndex
+from decoytrail.plans.matching import approx_similarity_join
 from tests import brute_force
-from tests.support import assert_same_rows, node, node_frame, rows_of
+from tests.support import add_file, assert_same_rows, node, node_frame, rows_of
 
 
 def crowded_snapshots(seed, n_nodes=70):
@@ -73,7 +74,12 @@ def test_only_deep_keys_find_a_set_that_shares_just_its_smallest_values(spark):
     large, small = node_frame(spark, [node(1, 2, 3, 4, 5, 6, 7, 8, 9)]), node_frame(spark, [node(2, 2, 3, 4, 5)])
     assert rows_of(matching.similar_pairs(SetIndex(large, small))) == [(1, 2, 5 / 9)]
     assert rows_of(matching.similar_pairs(SetIndex(small, large))) == [(2, 1, 5 / 9)]
-    assert matching.similar_pairs(SetIndex(large, small, deep=False)).isEmpty()
+
+
+def test_the_approximate_join_finds_pairs_that_share_only_their_smallest_values(spark, tmp_path):
+    add_file(tmp_path, "observed_nodes", [node(n, *range(10 * n, 10 * n + 8)) for n in range(1, 61)])
+    add_file(tmp_path, "base_nodes", [node(n, *range(10 * n, 10 * n + 4)) for n in range(1, 61)])
+    assert_same_rows(approx_similarity_join(spark, str(tmp_path)), [(n, n, 5 / 9) for n in range(1, 61)])
 
 
 @pytest.mark.parametrize(

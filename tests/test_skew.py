@@ -6,10 +6,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from decoytrail import AuditSettings
 from decoytrail.frames import aggregate, literal_rows, unroll
+from decoytrail.operators.covering import walk_again
 from decoytrail.operators.joins import fan_out_join, lookup
 from decoytrail.operators.ordering import OrderedGroups, numbered, order_statistics
 from decoytrail.operators.sketches import busiest_targets, coverage_over_time, daily_summaries
+from decoytrail.operators.walks import NEVER, independent_walks
 from tests.support import assert_same_rows, id_frame, rows_of
 
 
@@ -18,7 +21,8 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_lookup_is_split_even_between_aggregations_on_its_key(spark, configure):
+@pytest.fixture
+def small_skew_limits(configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -27,6 +31,27 @@ def test_lookup_is_split_even_between_aggregations_on_its_key(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
+
+
+def test_both_kinds_of_hop_join_split_the_walks_at_a_hot_node(spark, small_skew_limits):
+    starts = spark.range(1, 40_000, 1, 8).selectExpr("xxhash64(id) AS id", "xxhash64(id) AS start_id", "id AS walk_id")
+    menus = starts.selectExpr(
+        "id AS node",
+        "1L AS n_slots",
+        "1L AS n_free",
+        "bigint(NULL) AS own_claim",
+        f"array(struct(0L AS slot, 0L AS dst, {NEVER} AS claim)) AS options",
+    )
+    edges = starts.select("id").union(spark.range(1)).selectExpr("id AS src", "0L AS dst")
+    for walks in (
+        independent_walks(edges, starts, max_length=3),
+        walk_again(starts, menus, AuditSettings(max_walk_length=3)),
+    ):
+        assert len(walks.collect()) == 39_999
+        assert "skew=true" in walks._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lookup_is_split_even_between_aggregations_on_its_key(spark, small_skew_limits):
     rows = spark.range(0, 30000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS node", "xxhash64(id) AS payload")
     table = aggregate(spark.range(30000).selectExpr("id AS node"), ["node"], n="count(*)")
     totals = aggregate(lookup(rows, table, ["node"]), ["node"], n="sum(n)", payload="max(payload)").where("n > 1")
@@ -71,10 +96,11 @@ def test_sketches_are_merged_across_slices(spark, as_if_large):
     assert [row[1:] for row in rows_of(days)] == [(1, 1, day // 2 + 1) for day in range(40)]
 
 
-def test_hubs_are_found_from_a_sample(spark):
-    edges = spark.range(1_000_000).selectExpr("CASE WHEN id % 3 = 0 THEN 1 WHEN id % 18 = 1 THEN 2 ELSE -id END AS dst")
-    found = dict(rows_of(busiest_targets(edges, share=0.05)))
-    assert found == pytest.approx({1: 333_334, 2: 55_556}, abs=25_000)
+@pytest.mark.parametrize("n_partitions", [1, 7])
+def test_hubs_are_counted_exactly_under_any_partitioning(spark, n_partitions):
+    dst = "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 18 = 1 THEN 2 ELSE -id END AS dst"
+    edges = spark.range(0, 180_000, 1, n_partitions).selectExpr(dst)
+    assert rows_of(busiest_targets(edges, share=0.05)) == [(1, 60_000), (2, 10_000)]
 
 
 def test_order_statistics_handle_repeats_and_the_whole_range(spark):
