@@ -1,5 +1,7 @@
 """Numbers and lists as text."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,10 +10,13 @@ def double_text(value: Column) -> Column:
     """The shortest decimal that reads back as the same double, such as ``8.0``, ``2.5E-4`` or ``1.25E7``.
 
     A cast to string has this layout, but before Java 19 it gives surplus digits for some values (2e23 becomes
-    ``1.9999999999999998E23``). The JSON library that ships with Spark has a correct writer.
+    ``1.9999999999999998E23``). No two decimals of up to 15 digits read as the same normal double, so a text that short
+    is right. The others are written again by the JSON library that ships with Spark.
     """
+    plain = value.cast("string")
+    is_doubtful = (F.length(F.substring_index(plain, "E", 1)) > 16) | (F.abs(value) < sys.float_info.min)
     writer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
-    return F.when(value.isNotNull(), F.java_method(writer, F.lit("toString"), value, F.lit(True)))
+    return F.when(is_doubtful, F.java_method(writer, F.lit("toString"), value, F.lit(True))).otherwise(plain)
 
 
 def joined(values: str | Column, separator: str = ",") -> Column:

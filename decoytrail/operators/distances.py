@@ -18,29 +18,31 @@ from decoytrail.operators.components import split_into_pieces
 from decoytrail.operators.graph import degrees, edges_avoiding, induced_edges
 from decoytrail.operators.joins import lookup
 from decoytrail.settings import task_rows
-from decoytrail.storage.scratch import Staged, stage
+from decoytrail.storage.scratch import GrowingTable, Staged, stage, tidy
 
 DISTANCES = "id BIGINT, hops INT, nearest_id BIGINT"
 
 
+@tidy
 def nearest_targets(link_rows: DataFrame, targets: DataFrame) -> DataFrame:
     """``(id, hops, nearest_id)`` for each vertex from which a target can be reached; the lowest id wins a tie."""
     open_links = link_rows.where("src != dst").selectExpr("src", "dst", "1 AS length")
     offers = targets.selectExpr("id", "0 AS hops", "id AS nearest_id")
-    found, bridged, n_open = [offers.limit(0)], [], None
+    found, bridged, n_open, depth = GrowingTable(), [], None, 0
     while True:
         # The deeper the search already is, the more levels it takes at a stretch, so pauses are few.
-        levels, offers = _settle_while_wide(open_links, offers, min_levels=len(found) // 4)
-        found += levels
+        settled, n_levels, offers = _settle_while_wide(open_links, offers, min_levels=depth // 4)
+        found.add(settled)
+        depth += n_levels
         if offers is None:
             break
         # Offers travel with the links of their piece as loops.
         loops = offers.selectExpr("id AS src", "id AS dst", "hops", "nearest_id")
-        rest = Staged(stack(edges_avoiding(open_links, stack(*levels)), loops))
+        rest = Staged(stack(edges_avoiding(open_links, settled), loops))
         has_stalled = n_open is not None and rest.count > n_open / 2
         if has_stalled or rest.count <= task_rows(targets.sparkSession):
             small, rest = split_into_pieces(rest)
-            found.append(stage(solve_groups(small, ["bin"], _search_in_memory, DISTANCES)))
+            found.add(stage(solve_groups(small, ["bin"], _search_in_memory, DISTANCES)))
             if rest is None:
                 break
         open_links, n_open = rest.rows.where("src != dst").select("src", "dst", "length"), rest.count
@@ -50,9 +52,9 @@ def nearest_targets(link_rows: DataFrame, targets: DataFrame) -> DataFrame:
             bridged += removed
 
     for out_links in reversed(bridged):
-        best = aggregate(_offers_from(stack(*found), out_links), ["id"], best="min(struct(hops, nearest_id))")
-        found.append(stage(best.select("id", "best.*")))
-    return stack(*found)
+        best = aggregate(_offers_from(found.rows, out_links), ["id"], best="min(struct(hops, nearest_id))")
+        found.add(stage(best.select("id", "best.*")))
+    return found.rows
 
 
 def _offers_from(settled: DataFrame, link_rows: DataFrame) -> DataFrame:
@@ -62,17 +64,18 @@ def _offers_from(settled: DataFrame, link_rows: DataFrame) -> DataFrame:
 
 def _settle_while_wide(
     open_links: DataFrame, offers: DataFrame, min_levels: int
-) -> tuple[list[DataFrame], DataFrame | None]:
-    """Accept the shortest offers, level after level, until few are left. Returns the levels and any open offers."""
-    levels, sizes = [], []
+) -> tuple[DataFrame, int, DataFrame | None]:
+    """Accept the shortest offers, level by level, until few are left. Returns those, their depth and the others."""
+    settled, sizes = GrowingTable(), []
+    settled.add(offers.limit(0))
     while (current := Staged(offers, shortest="min(hops)")).count:
-        if len(levels) > min_levels and current.count <= min(sizes[-1], sum(sizes) / 3):
-            return levels, current.rows
+        if len(sizes) > min_levels and current.count <= min(sizes[-1], sum(sizes) / 3):
+            return settled.rows, len(sizes), current.rows
         sizes.append(current.count)
-        levels.append(current.rows.where(f"hops = {current['shortest']}"))
-        offers = stack(current.rows.where(f"hops > {current['shortest']}"), _offers_from(levels[-1], open_links))
-        offers = aggregate(offers, ["id", "hops"], nearest_id="min(nearest_id)").join(stack(*levels), "id", "left_anti")
-    return levels, None
+        settled.add(level := current.rows.where(f"hops = {current['shortest']}"))
+        offers = stack(current.rows.where(f"hops > {current['shortest']}"), _offers_from(level, open_links))
+        offers = aggregate(offers, ["id", "hops"], nearest_id="min(nearest_id)").join(settled.rows, "id", "left_anti")
+    return settled.rows, len(sizes), None
 
 
 def _bridge_chains(open_links: DataFrame, offers: DataFrame, n_links: int) -> tuple[DataFrame, list[DataFrame]]:

@@ -20,6 +20,9 @@ from decoytrail.storage.scratch import stage
 # Stands for the first walk of a node that no walk has visited.
 NEVER = "9223372036854775807L"
 
+# The most slots that travel in one row when all open edges are listed.
+BLOCK_SLOTS = 128
+
 
 def start_order(vertex_ids: DataFrame, seed: int = SEED, by: Sequence[str] = ()) -> DataFrame:
     """Number the vertices from 1 in uniformly random order: ``(start_id, walk_id)``."""
@@ -87,16 +90,19 @@ class OpenHops:
             positions.selectExpr("src", "walk_id AS open_until", "walk_id"),
         )
         ordered = OrderedGroups.of(merged, ["src"], [F.desc("open_until"), F.asc_nulls_last("dst")])
-        counted = stage(ordered.with_sum_before("n_before", "weight").rows)
+        counted = ordered.with_sum_before("n_before", "weight").rows
         can_move = counted.where("dst IS NULL AND n_before > 0")
         self._walks = can_move.selectExpr("walk_id", "src", "n_before AS n_choices")
         placed = counted.where("dst IS NOT NULL").select("src", "dst", "n_before", "weight")
         self._slots = unroll(placed, "n_before", "weight", "slot").select("src", "slot", "dst")
 
     def all(self) -> DataFrame:
-        """One ``(walk_id, src, dst)`` per open edge."""
-        every_slot = unroll(self._walks, "0", "n_choices", "slot")
-        return lookup(every_slot, self._slots.hint("merge"), ["src", "slot"]).select("walk_id", "src", "dst")
+        """One ``(walk_id, src, dst)`` per open edge. Walks are joined to blocks of slots, which are expanded last."""
+        in_blocks = self._slots.selectExpr("*", f"slot DIV {BLOCK_SLOTS} AS block")
+        blocks = aggregate(in_blocks, ["src", "block"], ends="sort_array(collect_list(struct(slot, dst))).dst")
+        wanted = unroll(self._walks, "0", f"ceil(n_choices / {BLOCK_SLOTS})", "block")
+        open_ends = f"explode(slice(ends, 1, int(least(n_choices - block * {BLOCK_SLOTS}, {BLOCK_SLOTS})))) AS dst"
+        return lookup(wanted, blocks, ["src", "block"]).selectExpr("walk_id", "src", open_ends)
 
     def sample(self, seed: int = SEED) -> DataFrame:
         """One uniformly drawn open edge per walk that has any: ``(walk_id, src, n_choices, node_id)``."""
