@@ -13,6 +13,7 @@ from decoytrail.plans.catalog import named_queries
 from decoytrail.settings import DEFAULTS, AuditSettings
 from decoytrail.sources.manifests import read_manifests
 from decoytrail.sources.snapshots import read_records
+from decoytrail.sources.tables import Tables
 
 FORMATS = ("parquet", "orc", "json")
 
@@ -38,15 +39,26 @@ def _parser() -> argparse.ArgumentParser:
     site_files.add_argument("output")
     site_files.add_argument("--snapshot-format", choices=FORMATS, default="parquet")
     site_files.add_argument("--manifest-format", choices=[*FORMATS, "text"], default="parquet")
+    raw_files = argparse.ArgumentParser(add_help=False)
+    raw_files.add_argument("base", help="records of the known snapshot")
+    raw_files.add_argument("observed", help="records of the later snapshot")
+    raw_files.add_argument("manifest", help="text file that lists the changes")
+    raw_files.add_argument("--snapshot-format", choices=FORMATS, default="parquet")
 
-    command = commands.add_parser("import", help="turn one network's raw files into a folder of input tables")
-    command.add_argument("base", help="records of the known snapshot")
-    command.add_argument("observed", help="records of the later snapshot")
-    command.add_argument("manifest", help="text file that lists the changes")
+    command = commands.add_parser("report", parents=[raw_files, settings], help="audit raw files, with all id lists")
+    command.add_argument("output")
+    command.set_defaults(run=_report)
+
+    command = commands.add_parser("import", parents=[raw_files], help="turn one network's raw files into input tables")
     command.add_argument("data", help="folder for the tables")
-    command.add_argument("--snapshot-format", choices=FORMATS, default="parquet")
     command.set_defaults(run=_import)
 
+    command = commands.add_parser("export", help="turn one network's input tables into raw files")
+    command.add_argument("data", help="folder of input tables")
+    command.add_argument("output")
+    command.add_argument("--snapshot-format", choices=FORMATS, default="parquet")
+    command.set_defaults(run=_export)
+
     command = commands.add_parser("audit", parents=[settings], help="audit one large network")
     command.add_argument("data", help="folder of input tables")
     command.add_argument("output")
@@ -86,9 +98,17 @@ def _settings(args: argparse.Namespace, defaults: AuditSettings = DEFAULTS) -> A
     return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 
+def _report(args: argparse.Namespace) -> None:
+    files = (args.base, args.observed, args.manifest)
+    audit.audit_raw_files(_session(), *files, args.output, _settings(args), args.snapshot_format)
+
+
 def _import(args: argparse.Namespace) -> None:
-    base, observed = (read_records(_session(), path, args.snapshot_format) for path in (args.base, args.observed))
-    loading.import_network(base, observed, read_manifests(_session(), args.manifest), args.data)
+    loading.import_network(_session(), args.base, args.observed, args.manifest, args.data, args.snapshot_format)
+
+
+def _export(args: argparse.Namespace) -> None:
+    loading.export_network(Tables(_session(), args.data), args.output, args.snapshot_format)
 
 
 def _audit(args: argparse.Namespace) -> None:

@@ -4,7 +4,7 @@ An output folder holds
 
 * ``vertices``: every vertex with its match, its outcome, the walk that starts there and whether any walk reached it;
 * ``valuable_ids``, ``successful_ids`` and ``failed_ids``;
-* the text report, with the figures only, since id lists of any length are better read from the tables;
+* the text report, by default with the figures only, since id lists of any length are better read from the tables;
 * ``state``, from which a later run can continue to a higher coverage.
 """
 
@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 
 from decoytrail.frames import literal_rows, side_by_side, stack
 from decoytrail.functions.text import joined
+from decoytrail.jobs.loading import import_network
 from decoytrail.jobs.network import Network
 from decoytrail.jobs.reports import publish_report
 from decoytrail.operators.coverage import WalkResults
 from decoytrail.operators.covering import covering_walks
 from decoytrail.operators.joins import with_flag
 from decoytrail.operators.outcomes import by_node
-from decoytrail.operators.report import FIGURES_ONLY
+from decoytrail.operators.report import FIGURES_ONLY, LAYOUT, Layout
 from decoytrail.operators.walks import steps_of
 from decoytrail.settings import DEFAULTS, AuditSettings
+from decoytrail.storage.scratch import scratch_folder, tidy
 from decoytrail.storage.tables import CommitLog, write_table
 
 log = logging.getLogger(__name__)
@@ -33,7 +35,6 @@ MATCHES = "obs_id BIGINT, base_id BIGINT, score DOUBLE, outcome STRING"
 STARTS = "start_id BIGINT, walk_id BIGINT"
 WALKS = f"{STARTS}, path ARRAY<BIGINT>, run_no INT"
 VISITED = "node_id BIGINT, first_walk BIGINT"
-SETTINGS = "settings STRING"
 
 
 @dataclass(frozen=True)
@@ -69,34 +70,58 @@ class AuditState:
         )
 
 
-def run_audit(spark: SparkSession, data_dir: str, output: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
+@tidy
+def run_audit(
+    spark: SparkSession, data_dir: str, output: str, settings: AuditSettings = DEFAULTS, layout: Layout = FIGURES_ONLY
+) -> DataFrame:
     """Audit the network in ``data_dir`` from the beginning, replacing earlier output. Returns the vertex table."""
     network = Network(spark, data_dir, settings)
     for name in ("base_nodes", "base_edges", "observed_nodes", "observed_edges"):
         if network[name].isEmpty():
             log.warning("%s is empty; the audit goes on without it", name)
-    with CommitLog(spark, f"{output}/state").commit(full=True) as folder:
-        return _advance(network, AuditState.begin(network, folder), folder, output)
+    runs = CommitLog(spark, f"{output}/state")
+    folder = runs.new_folder()
+    vertices = _advance(network, AuditState.begin(network, runs.path(folder)), runs.path(folder), output, layout)
+    runs.commit({"folders": [folder], "settings": settings.to_json(), "layout": layout})
+    return vertices
+
 
+def audit_raw_files(
+    spark: SparkSession,
+    base: str,
+    observed: str,
+    manifest: str,
+    output: str,
+    settings: AuditSettings = DEFAULTS,
+    snapshot_format: str = "parquet",
+) -> str:
+    """Audit a network from its two raw snapshots and its manifest. Returns the path of the report, with id lists."""
+    data_dir = scratch_folder(spark, "network")
+    import_network(spark, base, observed, manifest, data_dir, snapshot_format)
+    run_audit(spark, data_dir, output, settings, LAYOUT)
+    return f"{output}/{settings.report_name}"
 
+
+@tidy
 def resume_audit(spark: SparkSession, data_dir: str, output: str, coverage: float) -> DataFrame:
     """Continue the audit saved in ``output`` to a higher coverage, with its other settings unchanged.
 
     The saved walks stay as they are, and the result equals that of a single run to ``coverage``.
     """
     runs = CommitLog(spark, f"{output}/state")
-    saved = [commit.folder for commit in runs.live()]
-    if not saved:
+    if not (saved := runs.latest()):
         raise FileNotFoundError(f"no finished audit to resume in {output}")
-    settings = AuditSettings.from_json(spark.read.schema(SETTINGS).parquet(f"{saved[-1]}/settings").first().settings)
+    settings = AuditSettings.from_json(saved["settings"])
     if coverage < settings.coverage:
         raise ValueError(f"the saved audit already has coverage {settings.coverage}, above {coverage}")
     network = Network(spark, data_dir, replace(settings, coverage=coverage))
-    with runs.commit(full=False) as folder:
-        return _advance(network, AuditState.load(spark, saved), folder, output)
+    state, folder = AuditState.load(spark, list(map(runs.path, saved["folders"]))), runs.new_folder()
+    vertices = _advance(network, state, runs.path(folder), output, saved["layout"])
+    runs.commit(saved | {"folders": [*saved["folders"], folder], "settings": network.settings.to_json()})
+    return vertices
 
 
-def _advance(network: Network, state: AuditState, folder: str, output: str) -> DataFrame:
+def _advance(network: Network, state: AuditState, folder: str, output: str, layout: Layout) -> DataFrame:
     """Add walks up to the coverage target, save them in ``folder`` and publish the results of all runs."""
     spark, settings, target = network.spark, network.settings, network.target()
     outcomes = by_node(state.matches)
@@ -117,10 +142,9 @@ def _advance(network: Network, state: AuditState, folder: str, output: str) -> D
     vertices, *_ = side_by_side(
         spark,
         lambda: write_table(_vertex_table(state, walks), output, "vertices", replace=True),
-        lambda: publish_report(results, network.valuable(), output, settings, FIGURES_ONLY),
+        lambda: publish_report(results, network.valuable(), output, settings, layout),
         lambda: write_table(walks.where(f"walk_id > {n_saved}"), folder, "walks"),
         lambda: write_table(results.reached.where(f"first_walk > {n_saved}"), folder, "visited"),
-        lambda: write_table(literal_rows(spark, [(settings.to_json(),)], SETTINGS), folder, "settings"),
     )
     return vertices
 

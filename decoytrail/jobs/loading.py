@@ -1,16 +1,22 @@
 """Turn raw deliveries into clean tables, and keep whatever is rejected in a ``quarantine`` table beside them."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decoytrail.frames import side_by_side
+from decoytrail.frames import literal_rows, side_by_side
 from decoytrail.operators.graph import induced_edges
 from decoytrail.operators.joins import lookup
 from decoytrail.sources import snapshots
-from decoytrail.sources.manifests import edge_changes, node_changes
+from decoytrail.sources.manifests import manifest_lines, read_large_manifest
 from decoytrail.sources.node_lines import malformed_lines, parse_lines
-from decoytrail.storage.scratch import stage
+from decoytrail.sources.tables import Tables
+from decoytrail.storage.scratch import stage, tidy
 from decoytrail.storage.tables import write_table
+from decoytrail.storage.text_files import write_text_files
+
+MANIFEST_NAME = "changes.yaml"
 
 
 def load_snapshots(records: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
@@ -24,19 +30,55 @@ def load_snapshots(records: DataFrame, output: str) -> tuple[DataFrame, DataFram
     return nodes, edges
 
 
-def import_network(base: DataFrame, observed: DataFrame, manifests: DataFrame, data_dir: str) -> None:
-    """Turn one network's two raw snapshots and its manifest into the input tables of an audit, in a new folder.
+@tidy
+def import_network(
+    spark: SparkSession, base: str, observed: str, manifest: str, data_dir: str, snapshot_format: str = "parquet"
+) -> None:
+    """Turn the paths of two raw snapshots and a manifest file into the input tables of an audit, in a new folder.
 
-    The records need no site or snapshot name, and are numbered in reading order if they have no ``record_id``.
+    The records need no site or snapshot name, and are numbered in reading order if they have no ``record_id``. A
+    missing path is an error before any table is written.
     """
-    for snapshot, records in (("base", base), ("observed", observed)):
+
+    def split(snapshot: str, records: DataFrame) -> None:
         record_id = F.coalesce("record_id", F.monotonically_increasing_id())
         records = stage(records.withColumns({"record_id": record_id, "snapshot": F.lit(snapshot), "site_id": F.lit(0)}))
         nodes = write_table(snapshots.node_table(records), data_dir, f"{snapshot}_nodes.parquet")
         write_table(snapshots.edge_table(records), data_dir, f"{snapshot}_edges.parquet")
         write_table(snapshots.rejected_records(records, nodes), data_dir, f"{snapshot}_quarantine.parquet")
-    write_table(node_changes(manifests), data_dir, "node_changes.parquet")
-    write_table(edge_changes(manifests), data_dir, "edge_changes.parquet")
+
+    known, seen = (snapshots.read_records(spark, path, snapshot_format) for path in (base, observed))
+    node_changes, edge_changes = read_large_manifest(spark, manifest)
+    side_by_side(
+        spark,
+        partial(split, "base", known),
+        partial(split, "observed", seen),
+        partial(write_table, node_changes, data_dir, "node_changes.parquet"),
+        partial(write_table, edge_changes, data_dir, "edge_changes.parquet"),
+    )
+
+
+def export_network(tables: Tables, folder: str, snapshot_format: str = "parquet") -> list[str]:
+    """The reverse of ``import_network``: write two raw snapshots and a manifest, and return their three paths.
+
+    A manifest cannot spell negative ids, so entries with one are left out, and a null or negative anchor becomes 0.
+    """
+
+    def export(snapshot: str) -> None:
+        records = snapshots.as_records(tables[f"{snapshot}_nodes"], tables[f"{snapshot}_edges"])
+        snapshots.export_records(records, f"{folder}/{snapshot}", snapshot_format)
+
+    file = F.lit(MANIFEST_NAME)
+    nodes = tables["node_changes"].where("node_id >= 0").withColumn("anchor_id", F.expr("greatest(anchor_id, 0)"))
+    lines = manifest_lines(
+        literal_rows(tables.spark, [(MANIFEST_NAME,)], "file STRING"),
+        nodes.withColumn("file", file),
+        tables["edge_changes"].where("src >= 0 AND dst >= 0").withColumn("file", file),
+    )
+    side_by_side(
+        tables.spark, partial(export, "base"), partial(export, "observed"), partial(write_text_files, lines, folder)
+    )
+    return [f"{folder}/{name}" for name in ("base", "observed", MANIFEST_NAME)]
 
 
 def load_node_lines(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:

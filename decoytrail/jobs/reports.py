@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from decoytrail.frames import side_by_side
 from decoytrail.operators.coverage import WalkResults
-from decoytrail.operators.report import LAYOUT, Layout, report_pieces
+from decoytrail.operators.report import LAYOUT, Layout, report_lines
 from decoytrail.settings import AuditSettings
 from decoytrail.storage.tables import write_table
 from decoytrail.storage.text_files import write_text_files
@@ -25,10 +25,10 @@ def publish_report(
         "successful_ids": results.reached.where("outcome = 'success'").selectExpr("node_id AS id"),
         "failed_ids": results.reached.where("outcome = 'failed'").selectExpr("node_id AS id"),
     }
-    pieces = report_pieces(results, valuable, settings.coverage, layout).withColumn("file", F.lit(settings.report_name))
+    lines = report_lines(results, valuable, settings.coverage, layout).withColumn("file", F.lit(settings.report_name))
     side_by_side(
         valuable.sparkSession,
-        partial(write_text_files, pieces, output),
+        partial(write_text_files, lines, output),
         *(partial(write_table, ids, output, name, replace=True) for name, ids in id_tables.items()),
     )
     return f"{output}/{settings.report_name}"

@@ -6,19 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decoytrail.frames import aggregate, side_by_side, stack
+from decoytrail.frames import aggregate, literal_rows, side_by_side, stack
+from decoytrail.jobs.loading import MANIFEST_NAME
+from decoytrail.operators.changes import link_diff, node_diff
 from decoytrail.operators.coverage import WalkResults
 from decoytrail.operators.joins import lookup
 from decoytrail.operators.matching import best_matches
 from decoytrail.operators.outcomes import by_node, classify, valuable_ids
-from decoytrail.operators.report import report_lines, report_pieces
+from decoytrail.operators.report import LAYOUT, report_lines
 from decoytrail.operators.similarity import SetIndex
 from decoytrail.operators.site_walks import walk_sites
 from decoytrail.operators.walks import steps_of
-from decoytrail.schemas import SITE
+from decoytrail.schemas import CHANGES, MANIFESTS, SITE
 from decoytrail.settings import DEFAULTS, THRESHOLD, AuditSettings
 from decoytrail.sources import snapshots
-from decoytrail.sources.manifests import node_changes, read_manifests
+from decoytrail.sources.manifests import manifest_lines, node_changes, read_manifests
 from decoytrail.storage.scratch import Staged, stage
 from decoytrail.storage.tables import StoredTable, write_table
 from decoytrail.storage.text_files import write_text_files
@@ -26,16 +28,20 @@ from decoytrail.storage.text_files import write_text_files
 log = logging.getLogger(__name__)
 
 LISTS = [(snapshot, kind) for snapshot in ("base", "observed") for kind in ("node", "edge")]
+HAS_EDGES = "base_edge > 0 AND observed_edge > 0"
 SUMMARIES = """site_id BIGINT, n_nodes BIGINT, n_matched BIGINT, n_valuable BIGINT,
                n_walks BIGINT, n_covered BIGINT, n_success BIGINT, n_failed BIGINT, settings STRING"""
 
 
-def take_inventory(records: DataFrame, manifests: DataFrame) -> DataFrame:
+def take_inventory(records: DataFrame, manifests: DataFrame | None = None) -> DataFrame:
     """Count what each site delivered, and warn if a list is empty.
 
     One row per site, with its usable records as ``base_node`` to ``observed_edge``, ``has_manifest``, and the
-    ``reason`` why it cannot be audited, or null. A site without edges can be.
+    ``reason`` why it cannot be audited, or null. A site without edges can be, and so can one without a manifest if
+    no ``manifests`` are given at all.
     """
+    needs_manifest = manifests is not None
+    manifests = manifests if needs_manifest else literal_rows(records.sparkSession, [], MANIFESTS)
     usable = {"node": snapshots.IS_NODE, "edge": snapshots.IS_EDGE}
     lists = {f"{snapshot}_{kind}": f"snapshot = '{snapshot}' AND {usable[kind]}" for snapshot, kind in LISTS}
     deliveries = stack(
@@ -45,9 +51,9 @@ def take_inventory(records: DataFrame, manifests: DataFrame) -> DataFrame:
     counts = aggregate(
         deliveries, SITE, has_manifest="count_if(is_manifest) > 0", **{name: f"count_if({name})" for name in lists}
     )
-    reason = """CASE WHEN NOT has_manifest THEN 'no_manifest'
-                     WHEN base_node = 0 THEN 'no_base_nodes'
-                     WHEN observed_node = 0 THEN 'no_observed_nodes' END"""
+    reason = f"""CASE WHEN {needs_manifest} AND NOT has_manifest THEN 'no_manifest'
+                      WHEN base_node = 0 THEN 'no_base_nodes'
+                      WHEN observed_node = 0 THEN 'no_observed_nodes' END"""
     lacking = f"IF(least({', '.join(lists)}) = 0, site_id, NULL)"
     inventory = Staged(
         counts.selectExpr("*", f"{reason} AS reason"), n_lacking=f"count({lacking})", example=f"min({lacking})"
@@ -127,7 +133,8 @@ def audit_sites(
 ) -> DataFrame:
     """Audit every site and return the lines of the reports as ``(site_id, line_no, line)``.
 
-    Writes ``site_<id>/<report name>`` for each audited site and the table ``skipped_sites`` inside ``output``.
+    Writes ``site_<id>/<report name>`` for each audited site and the table ``skipped_sites`` inside ``output``. The
+    earlier report of a site that is no longer audited is replaced by a line that gives the reason.
     """
     records = snapshots.read_records(spark, snapshot_path, snapshot_format)
     manifests = read_manifests(spark, manifest_path, manifest_format)
@@ -136,12 +143,55 @@ def audit_sites(
     results = sites.walk(stage(sites.outcomes(settings.threshold)), settings)
 
     valuable = valuable_ids(sites.base_nodes, SITE)
-    file = F.format_string("site_%d/%s", "site_id", F.lit(settings.report_name))
-    pieces = report_pieces(results, valuable, settings.coverage).withColumn("file", file)
+    lines = report_lines(results, valuable, settings.coverage, LAYOUT)
+    _publish(lines, inventory, output, settings.report_name, "Not audited: ")
+    return report_lines(results, valuable, settings.coverage)
+
+
+def derive_manifests(records: DataFrame, output: str) -> DataFrame:
+    """Write what really changed at each site as ``site_<id>/changes.yaml``, and return ``(site_id, content)``.
+
+    A site needs nodes in both snapshots; the others are listed in ``skipped_sites``, and an earlier manifest of theirs
+    is replaced by a comment. Links are listed only if both snapshots have edges, and a modified link stands in all
+    three lists. An added node's anchor is the lowest base node with an observed edge to it, or else the node itself.
+    """
+    inventory = take_inventory(records)
+    ids = inventory.where("reason IS NULL").select(SITE)
+    nodes = stage(lookup(snapshots.node_table(records), ids, SITE, "left_semi"))
+    known, seen = nodes.where("snapshot = 'base'"), nodes.where("snapshot = 'observed'")
+    edges = snapshots.edge_table(records)
+
+    from_known = lookup(edges.where("snapshot = 'observed'"), known.selectExpr("site_id", "id AS src"), [*SITE, "src"])
+    anchors = aggregate(from_known, [*SITE, F.col("dst").alias("node_id")], lowest="min(src)")
+    anchored = node_diff(seen, known, SITE).join(anchors, [*SITE, "node_id"], "left")
+    lists = F.when(F.col("change") == "modified", F.lit(list(CHANGES))).otherwise(F.array("change"))
+    links = changed_links(edges, inventory).withColumn("change", F.explode(lists))
+    lines = stage(manifest_lines(ids, anchored.withColumn("anchor_id", F.coalesce("lowest", "node_id")), links))
+
+    _publish(lines, inventory, output, MANIFEST_NAME, "# Not derived: ")
+    return aggregate(lines, SITE, content=r"concat_ws('\n', sort_array(collect_list(struct(line_no, line))).line, '')")
+
+
+def changed_links(edges: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The ``link_diff`` of the usable sites. An edge list that was not delivered says nothing about the links."""
+    comparable = lookup(edges, inventory.where(f"reason IS NULL AND {HAS_EDGES}"), SITE, "left_semi")
+    return link_diff(comparable.where("snapshot = 'observed'"), comparable.where("snapshot = 'base'"), SITE)
+
+
+def _publish(lines: DataFrame, inventory: DataFrame, output: str, name: str, notice: str) -> None:
+    """Write each site's lines and the skipped sites, and put a ``notice`` with the reason into outdated files."""
+    spark, file = lines.sparkSession, F.format_string("site_%d/%s", "site_id", F.lit(name))
+    earlier = read_manifests(spark, f"{output}/site_*/{name}", missing_ok=True)
+    outdated = (
+        earlier.where(F.col("file_name") == file)
+        .join(inventory, SITE, "left")
+        .where("reason IS NOT NULL OR base_node IS NULL")
+        .select("site_id", F.concat(F.lit(notice), F.coalesce("reason", F.lit("not_delivered"))).alias("line"))
+    )
+    files = stack(lines, outdated).withColumn("file", file)
     side_by_side(
-        spark, lambda: write_text_files(pieces, output), lambda: write_skipped_sites(inventory, output, replace=True)
+        spark, lambda: write_text_files(files, output), lambda: write_skipped_sites(inventory, output, replace=True)
     )
-    return report_lines(results, valuable, settings.coverage)
 
 
 def summarize_sites(sites: Sites, settings: AuditSettings = DEFAULTS) -> DataFrame:

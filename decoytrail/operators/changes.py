@@ -29,6 +29,7 @@ def node_diff(observed: DataFrame, base: DataFrame, by: Sequence[str] = ()) -> D
 def link_diff(observed: DataFrame, base: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(src, dst, change, n_base, n_observed)`` for every link whose edges differ as multisets.
 
+    ``has_lost`` and ``has_gained`` say whether the base, or the observed snapshot, has an edge that the other lacks.
     Equal edges are counted on each side first, so a link's edges are never gathered into a list.
     """
     link = [*by, "src", "dst"]
@@ -37,21 +38,37 @@ def link_diff(observed: DataFrame, base: DataFrame, by: Sequence[str] = ()) -> D
         edges, [*link, *EDGE_PAYLOAD], n_base="count_if(NOT is_observed)", n_observed="count_if(is_observed)"
     )
     per_link = aggregate(
-        per_edge, link, differs="bool_or(n_base != n_observed)", n_base="sum(n_base)", n_observed="sum(n_observed)"
+        per_edge,
+        link,
+        has_lost="bool_or(n_base > n_observed)",
+        has_gained="bool_or(n_base < n_observed)",
+        n_base="sum(n_base)",
+        n_observed="sum(n_observed)",
     )
     change = "CASE WHEN n_base = 0 THEN 'added' WHEN n_observed = 0 THEN 'removed' ELSE 'modified' END"
-    return per_link.where("differs").selectExpr(*link, f"{change} AS change", "n_base", "n_observed")
+    return per_link.where("has_lost OR has_gained").selectExpr(
+        *link, f"{change} AS change", "n_base", "n_observed", "has_lost", "has_gained"
+    )
 
 
-def net_link_changes(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Restate each entry of an edge log as what the log says about its link overall.
+def entries_by_link(true_changes: DataFrame, log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Restate the entries of an edge log, which are about single edges, so that they compare with ``link_diff``.
 
-    A modified edge is often logged as removed and added as well, so a link listed in several ways counts as modified.
+    ``removed`` is founded if the link lost an edge, ``added`` if it gained one, and ``modified`` if it is in both
+    snapshots and differs. Founded entries that cover all that happened to their link count as its true change. So one
+    ``removed`` explains the loss of a parallel edge, and ``removed`` with ``added`` explains an altered edge. Founded
+    entries that cover only a part are left out, and unfounded ones stay as they are.
     """
     link = [*by, "src", "dst"]
-    entries = log.where(F.col("change").isin(*CHANGES))
-    overall = aggregate(entries, link, change="IF(min(change) = max(change), min(change), 'modified')")
-    return lookup(entries.select(*link), overall, link)
+    entries = log.where(F.col("change").isin(*CHANGES)).selectExpr(*link, "change AS entry")
+    listed = aggregate(entries, link, **{f"lists_{change}": f"bool_or(entry = '{change}')" for change in CHANGES})
+    is_founded = "CASE entry WHEN 'removed' THEN has_lost WHEN 'added' THEN has_gained ELSE change = 'modified' END"
+    is_covered = "lists_modified AND change = 'modified' OR lists_removed >= has_lost AND lists_added >= has_gained"
+    return (
+        lookup(entries, listed.join(true_changes, link), link, "left")
+        .selectExpr(*link, f"IF({is_founded}, IF({is_covered}, change, NULL), entry) AS change")
+        .where("change IS NOT NULL")
+    )
 
 
 def _against_log(true_changes: DataFrame, log: DataFrame, subject: Sequence[str]) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from decoytrail.frames import aggregate
+from decoytrail.frames import aggregate, stack
 from decoytrail.functions.features import attributes
+from decoytrail.operators.joins import lookup
+from decoytrail.operators.matching import best_matches
 from decoytrail.operators.ordering import OrderedGroups
+from decoytrail.operators.outcomes import classify
+from decoytrail.operators.similarity import SetIndex
 from decoytrail.storage.scratch import stage
 
 # The order in which scans of one node supersede each other.
@@ -51,3 +55,35 @@ def versions(scans: DataFrame) -> DataFrame:
     return runs.join(following, ["id", "version_no"], "left").select(
         "id", "version_no", "valid_from", "valid_to", "n_scans", "attributes.*"
     )
+
+
+def steps_with_scan(log: DataFrame, scans: DataFrame) -> DataFrame:
+    """Each distinct ``(walk_id, step, node_id)`` with the ``line_id`` of the node's last scan at or before it.
+
+    Steps are sorted in among the scans of their node, in slices, so the two are never paired up.
+    """
+    steps = log.selectExpr("walk_id", "step", "node_id", "seen_at AS moment").distinct()
+    scanned = scans.selectExpr("id AS node_id", "scanned_at AS moment", "line_id")
+    events = stack(steps.where("node_id IS NOT NULL"), scanned)
+    timelines = OrderedGroups.of(events, ["node_id"], ["moment", "walk_id", "step", "line_id"])
+    known = timelines.with_max_before("scan", "IF(line_id IS NULL, NULL, struct(moment, line_id))").rows
+    located = known.where("walk_id IS NOT NULL").select("walk_id", "step", "node_id", "scan.line_id")
+    return stack(located, steps.where("node_id IS NULL").drop("moment"))
+
+
+def classify_scans(scans: DataFrame, base: DataFrame, node_changes: DataFrame, threshold: float) -> DataFrame:
+    """``(line_id, base_id, score, outcome)`` for each scan that has a match, as if it were its node's record."""
+    matches = best_matches(SetIndex(scans.drop("id").withColumnRenamed("line_id", "id"), base, threshold))
+    node_ids = scans.selectExpr("line_id", "id AS obs_id")
+    of_nodes = matches.withColumnRenamed("obs_id", "line_id").join(node_ids, "line_id")
+    return classify(of_nodes, base, node_changes).drop("obs_id")
+
+
+def outcomes_at_the_time(steps: DataFrame, rescanned: DataFrame, classified: DataFrame) -> DataFrame:
+    """Give each step the match of its scan, or without a scan that of the snapshot, and the ``snapshot_outcome``."""
+    match = "struct(base_id, score, outcome)"
+    judged = lookup(steps, rescanned.selectExpr("line_id", f"{match} AS of_scan"), ["line_id"], "left")
+    judged = lookup(judged, classified.selectExpr("obs_id AS node_id", f"{match} AS of_snapshot"), ["node_id"], "left")
+    return judged.selectExpr("*", "IF(line_id IS NULL, of_snapshot, of_scan) AS valid").selectExpr(
+        *steps.columns, "valid.*", "of_snapshot.outcome AS snapshot_outcome"
+    )

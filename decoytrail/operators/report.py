@@ -1,8 +1,4 @@
-"""The text report of an audit.
-
-A report is first built as *pieces*: a label or a bounded stretch of an id list each. Files are streamed from the
-pieces, so only a caller that asks for whole lines ever holds a whole list in one value.
-"""
+"""The text report of an audit."""
 
 from collections.abc import Sequence
 
@@ -36,14 +32,16 @@ ID_LISTS = ("valuable", "success", "failed")
 LABELLED_LINES = tuple(line for line in LAYOUT if line)
 FIGURES_ONLY = tuple(line for line in LABELLED_LINES if line[1] not in ID_LISTS)
 
-# Ids that agree in all but their last 16 bits share a piece.
+# Ids that agree in all but their last 16 bits are sorted and joined by one task.
 PIECE_BITS = 16
 
 Layout = Sequence[tuple[str, str] | None]
 
 
-def report_pieces(results: WalkResults, valuable: DataFrame, coverage: float, layout: Layout = LAYOUT) -> DataFrame:
-    """Render one report per network as ``(line_no, position, text, glue)``; see ``write_text_files``.
+def report_lines(
+    results: WalkResults, valuable: DataFrame, coverage: float, layout: Layout = LABELLED_LINES
+) -> DataFrame:
+    """Render one report per network as ``(line_no, line)``.
 
     ``coverage`` is the target that the report states, and ``valuable`` holds the ``id`` of the valuable base nodes.
     """
@@ -59,7 +57,7 @@ def report_pieces(results: WalkResults, valuable: DataFrame, coverage: float, la
         results.summary()
         .withColumns(values)
         .selectExpr(*by, f"posexplode(array({texts})) AS (index, text)")
-        .selectExpr(*by, "index + 1 AS line_no", "bigint(NULL) AS position", "text", "'' AS glue")
+        .selectExpr(*by, "index + 1 AS line_no", "text AS line")
     )
     list_lines = {line[1]: number for number, line in enumerate(layout, start=1) if line and line[1] in ID_LISTS}
     if not list_lines:
@@ -76,13 +74,6 @@ def report_pieces(results: WalkResults, valuable: DataFrame, coverage: float, la
         [*by, "line_no", "position"],
         text="array_join(CAST(sort_array(collect_list(id)) AS ARRAY<STRING>), ', ')",
     )
-    return stack(labels, stretches.withColumn("glue", F.lit(", ")))
-
-
-def report_lines(results: WalkResults, valuable: DataFrame, coverage: float) -> DataFrame:
-    """The eleven labelled lines of each report as ``(line_no, line)``."""
-    pieces = report_pieces(results, valuable, coverage, LABELLED_LINES)
-    lines = aggregate(pieces, [*results.by, "line_no"], texts="sort_array(collect_list(struct(position, text))).text")
-    return lines.selectExpr(
-        *results.by, "line_no", "concat(texts[0], array_join(slice(texts, 2, size(texts)), ', ')) AS line"
-    )
+    in_order = "sort_array(collect_list(struct(position, text))).text"
+    lists = aggregate(stretches, [*by, "line_no"], ids=f"array_join({in_order}, ', ')")
+    return labels.join(lists, [*by, "line_no"], "left").selectExpr(*by, "line_no", "concat_ws('', line, ids) AS line")

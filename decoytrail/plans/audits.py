@@ -5,9 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from decoytrail.frames import side_by_side
-from decoytrail.jobs import audit, sites
+from decoytrail.jobs import audit, loading, sites
 from decoytrail.jobs.network import Network
-from decoytrail.operators.changes import link_diff, log_agreement, net_link_changes, node_diff
+from decoytrail.operators.changes import entries_by_link, log_agreement, node_diff
 from decoytrail.operators.coverage import WalkResults
 from decoytrail.operators.covering import covering_walks
 from decoytrail.operators.walks import steps_of
@@ -16,7 +16,8 @@ from decoytrail.settings import COVERAGE_PERCENTS, DEFAULTS, HALF_COVERAGE, Audi
 from decoytrail.sources.manifests import edge_changes
 from decoytrail.sources.snapshots import edge_table
 from decoytrail.sources.tables import Tables
-from decoytrail.storage.scratch import scratch_folder, stage
+from decoytrail.storage.scratch import scratch_folder, stage, tidy
+from decoytrail.storage.text_files import read_text_file
 
 
 def exposure_audit(
@@ -36,6 +37,17 @@ def exposure_audit_resume(
     return vertices.select("node_id", "outcome", "walk_id", "path", "run_no")
 
 
+@tidy
+def raw_files_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: AuditSettings = DEFAULTS
+) -> DataFrame:
+    """Export the network as raw snapshots and a manifest, audit those files in one call, and return the full report."""
+    files = loading.export_network(Tables(spark, data_dir), scratch_folder(spark, "raw"))
+    report = audit.audit_raw_files(spark, *files, output or scratch_folder(spark, "audit"), settings)
+    return read_text_file(spark, report)
+
+
+@tidy
 def exposure_by_coverage(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Compare outcomes and walk statistics across coverage targets, by cutting one series of walks at each."""
     network = Network(spark, data_dir, settings)
@@ -44,6 +56,7 @@ def exposure_by_coverage(spark: SparkSession, data_dir: str, settings: AuditSett
     return WalkResults.of(steps_of(walks), outcomes).curve(network.n_nodes(), COVERAGE_PERCENTS)
 
 
+@tidy
 def site_match_outcomes(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: AuditSettings = DEFAULTS
 ) -> DataFrame:
@@ -54,6 +67,7 @@ def site_match_outcomes(
     return sites.Sites.load(records, manifests, inventory).outcomes(settings.threshold)
 
 
+@tidy
 def site_manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each site and kind of change how far the node lists of its manifest agree with its snapshots."""
     records, manifests = _site_files(spark, data_dir)
@@ -62,15 +76,28 @@ def site_manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_agreement(loaded.ids, changed, loaded.node_changes, ["node_id"])
 
 
+@tidy
 def site_edge_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for each site and kind of change how far the edge lists of its manifest agree with its snapshots."""
+    """Count for each site and kind of change how far the edge lists of its manifest agree with its snapshots.
+
+    ``has_edges`` is false where a snapshot came without edges. No change of a link can be confirmed there.
+    """
     records, manifests = _site_files(spark, data_dir)
-    site_ids = sites.take_inventory(records, manifests).where("reason IS NULL").select(SITE)
-    edges = edge_table(records)
-    changed = link_diff(edges.where("snapshot = 'observed'"), edges.where("snapshot = 'base'"), SITE)
-    return log_agreement(site_ids, changed, net_link_changes(edge_changes(manifests), SITE), ["src", "dst"])
+    inventory = sites.take_inventory(records, manifests).where("reason IS NULL")
+    changed = stage(sites.changed_links(edge_table(records), inventory))
+    entries = entries_by_link(changed, stage(edge_changes(manifests)), SITE)
+    counts = log_agreement(inventory.select(SITE), changed, entries, ["src", "dst"])
+    return counts.join(inventory.selectExpr("site_id", f"{sites.HAS_EDGES} AS has_edges"), SITE)
+
+
+@tidy
+def derive_site_manifests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every site's true change manifest from its two snapshots, for sites whose own is missing or wrong."""
+    records = Tables(spark, data_dir)["site_snapshots"]
+    return sites.derive_manifests(records, output or scratch_folder(spark, "manifests"))
 
 
+@tidy
 def site_audit_reports(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: AuditSettings = DEFAULTS
 ) -> DataFrame:
@@ -80,6 +107,7 @@ def site_audit_reports(
     return sites.audit_sites(spark, tables.path("site_snapshots"), tables.path("site_manifests"), output, settings)
 
 
+@tidy
 def site_audit_restart(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: AuditSettings = DEFAULTS
 ) -> DataFrame:

@@ -6,8 +6,8 @@ from decoytrail.plans.sql_views import (
     SCORE,
     SITE_GRAPHS,
     differ,
+    entries_by_link,
     link_diff,
-    net_link_changes,
     value_sets,
 )
 
@@ -53,9 +53,14 @@ SITE_MANIFEST_RECONCILE = _agreement(
 )
 
 _LINK = "site_id, src, dst"
-_OBSERVED, _BASE = (f"(FROM ({EDGE_LIST}) WHERE snapshot = '{name}')" for name in ("observed", "base"))
-
-SITE_EDGE_RECONCILE = _agreement(
+_DELIVERED = """SELECT site_id FROM edge_records WHERE snapshot = 'base'
+    INTERSECT SELECT site_id FROM edge_records WHERE snapshot = 'observed'"""
+_OBSERVED, _BASE = (
+    f"(FROM ({EDGE_LIST}) WHERE snapshot = '{name}' AND site_id IN ({_DELIVERED}))" for name in ("observed", "base")
+)
+_EDGE_AGREEMENT = _agreement(
     f"SELECT {_LINK}, change FROM ({link_diff(_OBSERVED, _BASE, _LINK)})",
-    f"SELECT {_LINK}, change FROM ({net_link_changes('listed_edges', _LINK)})",
+    f"SELECT {_LINK}, change FROM ({entries_by_link('listed_edges', _OBSERVED, _BASE, _LINK)})",
 )
+
+SITE_EDGE_RECONCILE = f"WITH {SITE_GRAPHS} SELECT *, site_id IN ({_DELIVERED}) AS has_edges FROM ({_EDGE_AGREEMENT})"

@@ -9,7 +9,7 @@ from decoytrail.operators.joins import with_flag
 from decoytrail.operators.outcomes import valuable_ids
 from decoytrail.sources.node_lines import parse_lines
 from decoytrail.sources.tables import Tables
-from decoytrail.storage.scratch import scratch_folder
+from decoytrail.storage.scratch import scratch_folder, stage, tidy
 
 
 def node_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,15 +29,16 @@ def node_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def edge_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the true edge changes, and say of each whether the log has it."""
     tables = Tables(spark, data_dir)
-    changed = changes.link_diff(tables["observed_edges"], tables["base_edges"])
+    changed = changes.link_diff(tables["observed_edges"], tables["base_edges"]).drop("has_lost", "has_gained")
     return with_flag(changed, tables["edge_changes"].select("src", "dst", "change"), "logged")
 
 
+@tidy
 def edge_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find edge changes that the log misses and log entries that never happened, before the log is applied."""
     tables = Tables(spark, data_dir)
-    changed = changes.link_diff(tables["observed_edges"], tables["base_edges"])
-    return changes.log_discrepancies(changed, changes.net_link_changes(tables["edge_changes"]), ["src", "dst"])
+    changed = stage(changes.link_diff(tables["observed_edges"], tables["base_edges"]))
+    return changes.log_discrepancies(changed, changes.entries_by_link(changed, tables["edge_changes"]), ["src", "dst"])
 
 
 def degree_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +49,13 @@ def degree_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def node_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn repeated rescans into each node's versions, with the period in which each was valid."""
     return history.versions(parse_lines(Tables(spark, data_dir)["node_lines"]))
 
 
+@tidy
 def apply_edge_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the edge change log into the stored links, which start as those of the base, and return them."""
     tables = Tables(spark, data_dir)
@@ -62,11 +65,13 @@ def apply_edge_changes(spark: SparkSession, data_dir: str, output: str | None =
     return store.table.read()
 
 
+@tidy
 def upsert_node_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the rescan lines into the stored nodes, which start as the observed ones, and return them."""
     return _rescanned_nodes(Tables(spark, data_dir), output or scratch_folder(spark, "store"))
 
 
+@tidy
 def incremental_rematch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the stored matches for just the nodes that rescans changed, and return the matches that differ."""
     tables = Tables(spark, data_dir)

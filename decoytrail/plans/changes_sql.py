@@ -6,8 +6,8 @@ from decoytrail.plans.sql_views import (
     SCANS,
     best_of,
     differ,
+    entries_by_link,
     link_diff,
-    net_link_changes,
     similar_pairs,
 )
 from decoytrail.schemas import ATTRIBUTES
@@ -35,7 +35,8 @@ FROM ({_LINK_DIFF}) c"""
 
 EDGE_LOG_RECONCILE = f"""
 SELECT src, dst, change, IF(n IS NULL, 'unlogged', 'unfounded') AS status, coalesce(n, 0) AS n_entries
-FROM ({_LINK_DIFF}) FULL JOIN ({net_link_changes("edge_changes", "src, dst")}) USING (src, dst, change)
+FROM ({_LINK_DIFF})
+FULL JOIN ({entries_by_link("edge_changes", "observed_edges", "base_edges", "src, dst")}) USING (src, dst, change)
 WHERE n IS NULL OR n_base IS NULL"""
 
 DEGREE_CHANGES = """

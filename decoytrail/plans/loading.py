@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from decoytrail.jobs import loading, sites
 from decoytrail.sources import manifests, node_lines, snapshots
 from decoytrail.sources.tables import Tables
-from decoytrail.storage.scratch import scratch_folder
+from decoytrail.storage.scratch import scratch_folder, tidy
 
 
 def read_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -32,6 +32,7 @@ def snapshot_json_load(spark: SparkSession, data_dir: str, output: str | None =
     return snapshots.control_totals(snapshots.read_records(spark, path, "json"))
 
 
+@tidy
 def check_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each site's usable nodes and edges, and warn of empty lists without failing."""
     tables = Tables(spark, data_dir)

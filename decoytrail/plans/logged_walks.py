@@ -4,15 +4,17 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from decoytrail.frames import side_by_side
 from decoytrail.jobs import loading
 from decoytrail.jobs.network import Network
 from decoytrail.jobs.reports import publish_report
-from decoytrail.operators import coverage, sketches, walk_log
+from decoytrail.operators import coverage, history, sketches, walk_log
 from decoytrail.operators.monitors import place_monitors
 from decoytrail.operators.report import report_lines
 from decoytrail.settings import COVERAGE_PERCENTS, DEFAULTS, HALF_COVERAGE, AuditSettings
+from decoytrail.sources.node_lines import parse_lines
 from decoytrail.sources.tables import Tables
-from decoytrail.storage.scratch import scratch_folder, stage
+from decoytrail.storage.scratch import scratch_folder, stage, tidy
 from decoytrail.storage.tables import write_table
 from decoytrail.storage.text_files import read_text_file
 
@@ -30,6 +32,7 @@ def walk_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return walk_log.length_statistics(Tables(spark, data_dir)["walk_steps"])
 
 
+@tidy
 def node_coverage(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Measure the share of the observed nodes that are matched and lie on a logged walk."""
     network = Network(spark, data_dir, settings)
@@ -39,30 +42,49 @@ def node_coverage(spark: SparkSession, data_dir: str, settings: AuditSettings =
     )
 
 
+@tidy
 def walk_outcomes(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Give each logged walk's length and the successful and failed nodes it met."""
     network = Network(spark, data_dir, settings)
     return walk_log.outcomes_per_walk(network["walk_steps"], network.outcomes())
 
 
+@tidy
 def success_ratio(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Give the share of logged walks that reached a real valuable node."""
     network = Network(spark, data_dir, settings)
     return walk_log.share_of_successful_walks(network["walk_steps"], network.outcomes())
 
 
+@tidy
 def outcome_sets(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """List the distinct successful and failed nodes over all logged walks, with the size of each set."""
     network = Network(spark, data_dir, settings)
     return walk_log.walked_outcome_sets(network["walk_steps"], network.outcomes())
 
 
+@tidy
 def first_failure_stop(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Show what each logged walk would have gained and lost had its first decoy stopped it."""
     network = Network(spark, data_dir, settings)
     return walk_log.gains_until_caught(network["walk_steps"], network.outcomes())
 
 
+@tidy
+def point_in_time_audit(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
+    """Judge each logged step by its node's latest rescan at that moment, beside the outcome in the snapshot."""
+    network = Network(spark, data_dir, settings)
+    scans = stage(parse_lines(network["node_lines"]))
+    steps, rescanned, classified = side_by_side(
+        spark,
+        lambda: history.steps_with_scan(network["walk_steps"], scans),
+        lambda: history.classify_scans(scans, network["base_nodes"], network["node_changes"], settings.threshold),
+        network.classified,
+    )
+    return history.outcomes_at_the_time(steps, rescanned, classified)
+
+
+@tidy
 def monitor_placement(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Choose ten nodes to watch, so that most logged walks that reach valuable data pass one of them."""
     network = Network(spark, data_dir, settings)
@@ -79,6 +101,7 @@ def walk_log_validation(
     return loading.load_walk_log(log, problems, output or scratch_folder(spark, "walk-log"))
 
 
+@tidy
 def approx_daily_coverage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one small summary per day, and estimate from them the distinct nodes walked on and up to each day."""
     summaries = sketches.daily_summaries(Tables(spark, data_dir)["walk_steps"])
@@ -86,11 +109,13 @@ def approx_daily_coverage(spark: SparkSession, data_dir: str, output: str | None
     return sketches.coverage_over_time(stored)
 
 
+@tidy
 def coverage_cutoff(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Keep the logged walks, in order, until the coverage target is met."""
     return walk_log.distinct_steps(_kept_steps(Network(spark, data_dir, settings)))
 
 
+@tidy
 def sampled_subgraph(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: AuditSettings = HALF_COVERAGE
 ) -> DataFrame:
@@ -101,6 +126,7 @@ def sampled_subgraph(
     return edges
 
 
+@tidy
 def sample_degree_bias(spark: SparkSession, data_dir: str, settings: AuditSettings = HALF_COVERAGE) -> DataFrame:
     """Measure how strongly the logged walks up to half coverage favour well-connected nodes."""
     network = Network(spark, data_dir, settings)
@@ -108,6 +134,7 @@ def sample_degree_bias(spark: SparkSession, data_dir: str, settings: AuditSettin
     return walk_log.sampling_bias(network["observed_nodes"], network["observed_edges"], sampled)
 
 
+@tidy
 def logged_coverage_curve(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Replay the logged walks to show outcomes and walk statistics at each coverage level."""
     network = Network(spark, data_dir, settings)
@@ -116,6 +143,7 @@ def logged_coverage_curve(spark: SparkSession, data_dir: str, settings: AuditSet
     return curve.selectExpr("coverage_pct", "n_covered >= target AS target_met", *figures)
 
 
+@tidy
 def format_report(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Render the report on the logged walks up to the coverage target as its eleven labelled lines."""
     network = Network(spark, data_dir, settings)
@@ -123,6 +151,7 @@ def format_report(spark: SparkSession, data_dir: str, settings: AuditSettings =
     return report_lines(results.up_to(results.cutoff(network.target())), network.valuable(), settings.coverage)
 
 
+@tidy
 def write_report(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: AuditSettings = DEFAULTS
 ) -> DataFrame:
@@ -130,9 +159,10 @@ def write_report(
     network = Network(spark, data_dir, settings)
     output = output or scratch_folder(spark, "report")
     results, n_nodes = _results(network), network.n_nodes()
-    for level in (replace(settings, coverage=HALF_COVERAGE.coverage), settings):
-        kept = results.up_to(results.cutoff(n_nodes * level.coverage))
-        path = publish_report(kept, network.valuable(), output, level)
+    levels = [replace(settings, coverage=HALF_COVERAGE.coverage), settings]
+    cutoffs = coverage.cutoffs(results.reached, [n_nodes * level.coverage for level in levels])
+    for level, cutoff in zip(levels, cutoffs, strict=True):
+        path = publish_report(results.up_to(cutoff), network.valuable(), output, level)
     return read_text_file(spark, path)
 
 

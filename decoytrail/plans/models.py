@@ -11,9 +11,10 @@ from decoytrail.operators.joins import with_flag
 from decoytrail.operators.matching import similar_pairs
 from decoytrail.operators.outcomes import listed
 from decoytrail.sources.tables import Tables
-from decoytrail.storage.scratch import scratch_folder, stage
+from decoytrail.storage.scratch import scratch_folder, stage, tidy
 
 
+@tidy
 def decoy_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn from the change log to recognise added nodes without the base snapshot, and save the model."""
     tables = Tables(spark, data_dir)
@@ -24,6 +25,7 @@ def decoy_classifier(spark: SparkSession, data_dir: str, output: str | None = No
     return classifier.score(nodes).select("id", "is_added", "held_out", "probability")
 
 
+@tidy
 def valuable_node_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the base which machines hold valuable data, and score the observed ones without their flag."""
     tables = Tables(spark, data_dir)
@@ -32,6 +34,7 @@ def valuable_node_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("id", "valuable_data", "held_out", "probability")
 
 
+@tidy
 def learned_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which look-alike pairs are the same machine, from field agreement and neighbours as well as the score."""
     tables = Tables(spark, data_dir)
@@ -47,11 +50,13 @@ def learned_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("obs_id", "base_id", "score", "is_same", "held_out", "probability")
 
 
+@tidy
 def walk_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a vector per node from the logged walks, so that nodes walked together lie close."""
     return embed_walks(Tables(spark, data_dir)["walk_steps"])
 
 
+@tidy
 def node_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the observed nodes by how out of place their attributes and connections look, to spot decoys."""
     tables = Tables(spark, data_dir)

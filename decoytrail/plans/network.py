@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from decoytrail.frames import stack
 from decoytrail.jobs.network import Network
-from decoytrail.operators import graph, reach
+from decoytrail.operators import graph, reach, segments
 from decoytrail.operators.components import connected_labels, describe_groups
 from decoytrail.operators.distances import nearest_targets
 from decoytrail.operators.joins import with_flag
@@ -13,7 +13,7 @@ from decoytrail.operators.sketches import busiest_targets
 from decoytrail.operators.strong_components import exits, strong_labels
 from decoytrail.settings import DEFAULTS, AuditSettings
 from decoytrail.sources.tables import Tables
-from decoytrail.storage.scratch import stage
+from decoytrail.storage.scratch import stage, tidy
 
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +22,7 @@ def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.vertices(tables["observed_nodes"], tables["observed_edges"])
 
 
+@tidy
 def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the network into its disconnected pieces, each of which needs walk starts of its own."""
     return describe_groups(
@@ -33,6 +34,7 @@ def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def walk_traps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the strongly connected regions, and flag those that a walk can never leave."""
     network = Network(spark, data_dir)
@@ -47,6 +49,22 @@ def walk_traps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
+def network_segments(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
+    """Find densely linked segments, the valuable nodes in each, and the gateways by which walks pass between them."""
+    neighbors = stage(segments.neighbor_pairs(Tables(spark, data_dir)["observed_edges"]))
+    labels = segments.segment_labels(neighbors, settings.seed)
+    described = describe_groups(
+        graph_vertices(spark, data_dir).select("id", "valuable_data"),
+        labels,
+        segment_id="min(id)",
+        segment_size="count(*)",
+        n_valuable="count_if(valuable_data)",
+    )
+    return with_flag(described, segments.gateways(neighbors, labels), "is_gateway")
+
+
+@tidy
 def hops_to_valuable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each vertex's distance to the nearest node that holds valuable data, or null if it can reach none."""
     network = Network(spark, data_dir)
@@ -54,12 +72,14 @@ def hops_to_valuable(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.vertices().join(distances, "id", "left")
 
 
+@tidy
 def decoy_free_routes(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Find the cheapest and the shortest way to a real valuable node that avoids all decoys, within one walk."""
     network = Network(spark, data_dir, settings)
     return reach.safe_routes(network["observed_edges"], stage(network.outcomes()), settings.max_walk_length)
 
 
+@tidy
 def outcome_probabilities(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Compute for each start the exact chance that a random walk reaches valuable data or hits a decoy."""
     network = Network(spark, data_dir, settings)
@@ -67,12 +87,14 @@ def outcome_probabilities(spark: SparkSession, data_dir: str, settings: AuditSet
     return reach.outcome_chances(network.vertices(), edges, network.outcomes(), settings.max_walk_length)
 
 
+@tidy
 def expected_visits(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Score vertices by the traffic that random walks bring them, which shows the choke points."""
     network = Network(spark, data_dir, settings)
     return reach.expected_traffic(network.vertices(), network["observed_edges"], settings.max_walk_length)
 
 
+@tidy
 def approx_valuable_reach(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Estimate how many valuable nodes lie within one walk's length of each vertex."""
     network = Network(spark, data_dir, settings)
@@ -81,7 +103,7 @@ def approx_valuable_reach(spark: SparkSession, data_dir: str, settings: AuditSet
 
 
 def approx_hot_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hubs at which 0.2% of a snapshot's edges end. Nodes with over 0.1% may be listed too."""
+    """Find the hubs at which 0.2% of a snapshot's edges end, by counting every edge."""
     tables = Tables(spark, data_dir)
     hubs = {snapshot: busiest_targets(tables[f"{snapshot}_edges"]) for snapshot in ("base", "observed")}
     return stack(*(rows.selectExpr(f"'{snapshot}' AS snapshot", "*") for snapshot, rows in hubs.items()))

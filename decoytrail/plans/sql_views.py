@@ -54,10 +54,21 @@ def link_diff(observed: str, base: str, link: str) -> str:
         WHERE b IS DISTINCT FROM o"""
 
 
-def net_link_changes(log: str, link: str) -> str:
-    """What an edge log says about each link overall, with its number of entries as ``n``."""
-    return f"""SELECT {link}, IF(count(DISTINCT change) = 1, min(change), 'modified') AS change, count(*) AS n
-        FROM {log} WHERE change IN ('added', 'modified', 'removed') GROUP BY {link}"""
+def entries_by_link(log: str, observed: str, base: str, link: str) -> str:
+    """The changes of links that an edge log explains or falsely claims, with the number of such entries as ``n``."""
+    seen, known = (f"SELECT {link}, {', '.join(EDGE_PAYLOAD)} FROM {edges}" for edges in (observed, base))
+    return f"""WITH diff AS ({link_diff(observed, base, link)}),
+        entries AS (SELECT {link}, change AS entry FROM {log} WHERE change IN ('added', 'modified', 'removed')),
+        moves AS (SELECT {link}, 'removed' AS entry FROM ({known} EXCEPT ALL {seen})
+                  UNION SELECT {link}, 'added' FROM ({seen} EXCEPT ALL {known})),
+        edits AS (SELECT {link}, change AS entry FROM diff WHERE change = 'modified'),
+        happened AS (FROM moves UNION FROM edits),
+        unexplained AS (SELECT {link} FROM (FROM moves EXCEPT FROM entries)
+                        EXCEPT SELECT {link} FROM (FROM edits INTERSECT FROM entries))
+        SELECT {link}, entry AS change, count(*) AS n FROM entries ANTI JOIN happened USING ({link}, entry) GROUP BY ALL
+        UNION ALL
+        SELECT {link}, change, count(*) FROM entries SEMI JOIN happened USING ({link}, entry)
+            JOIN diff USING ({link}) ANTI JOIN unexplained USING ({link}) GROUP BY ALL"""
 
 
 def kept_steps(coverage: float) -> str:

@@ -6,7 +6,7 @@ Run again with the same ``output``, each takes in only the files that have arriv
 from pyspark.sql import DataFrame, SparkSession
 
 from decoytrail.jobs.network import Network
-from decoytrail.storage.scratch import scratch_folder, stage
+from decoytrail.storage.scratch import scratch_folder, stage, tidy
 from decoytrail.streaming import alerts, manifests, rescans, walks
 
 
@@ -16,18 +16,21 @@ def stream_walk_ingest(spark: SparkSession, data_dir: str, output: str | None =
     return walks.ingest(network.stream("walk_steps"), output).catch_up()
 
 
+@tidy
 def stream_visited_nodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the table of visited nodes current, as feedback for later walks."""
     network, output = _locations(spark, data_dir, output)
     return walks.track_visited_nodes(network.stream("walk_steps"), stage(network.matched()), output).catch_up()
 
 
+@tidy
 def stream_decoy_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an incident when walks touch a decoy, taking hits up to six hours apart as one."""
     network, output = _locations(spark, data_dir, output)
     return alerts.raise_decoy_alerts(network.stream("walk_steps"), network.classified(), output).catch_up()
 
 
+@tidy
 def stream_hourly_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count walk activity per hour and outcome."""
     network, output = _locations(spark, data_dir, output)

@@ -11,16 +11,18 @@ from decoytrail.operators.graph import edges_avoiding
 from decoytrail.operators.joins import with_flag
 from decoytrail.settings import DEFAULTS, HALF_COVERAGE, AuditSettings
 from decoytrail.sources.tables import Tables
-from decoytrail.storage.scratch import stage
+from decoytrail.storage.scratch import stage, tidy
 
 WALK_LENGTHS = (1, 2, 5, 10, 20)
 
 
+@tidy
 def start_order(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Put all vertices in a reproducible random order, to serve as walk starts."""
     return Network(spark, data_dir, settings).starts()
 
 
+@tidy
 def random_walks(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Run an independent random walk from every vertex."""
     network = Network(spark, data_dir, settings)
@@ -31,6 +33,7 @@ def random_walks(spark: SparkSession, data_dir: str, settings: AuditSettings = D
     )
 
 
+@tidy
 def followup_walks(spark: SparkSession, data_dir: str, settings: AuditSettings = HALF_COVERAGE) -> DataFrame:
     """Run an independent walk from every vertex, avoiding what the logged walks took up to half coverage."""
     network = Network(spark, data_dir, settings)
@@ -44,6 +47,7 @@ def followup_walks(spark: SparkSession, data_dir: str, settings: AuditSettings =
     )
 
 
+@tidy
 def covering_walks(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Walk from every vertex in random order, never stepping onto a matched node that an earlier walk took."""
     network = Network(spark, data_dir, settings)
@@ -52,6 +56,7 @@ def covering_walks(spark: SparkSession, data_dir: str, settings: AuditSettings =
     return paths.withColumn("path", joined("path"))
 
 
+@tidy
 def walk_length_sweep(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Estimate how the limit on walk length changes the chances of a success and of hitting a decoy."""
     network = Network(spark, data_dir, settings)
@@ -64,17 +69,20 @@ def walk_length_sweep(spark: SparkSession, data_dir: str, settings: AuditSetting
     return coverage.results_by_length(paths, outcomes, WALK_LENGTHS)
 
 
+@tidy
 def out_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every edge by which a logged walk could leave its last known position."""
     tables = Tables(spark, data_dir)
     return walks.next_hops(walk_log.positions(tables["walk_steps"]), tables["observed_edges"])
 
 
+@tidy
 def unvisited_neighbors(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """List each logged walk's possible next hops that lead to no node taken by an earlier walk."""
     return _open_hops(Network(spark, data_dir, settings)).all()
 
 
+@tidy
 def sample_neighbor(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Advance each logged walk by one hop, drawn uniformly among the edges that are open to it."""
     return _open_hops(Network(spark, data_dir, settings)).sample(settings.seed)

@@ -15,26 +15,35 @@ with tabs and repeat keys. Anything that does not fit is ignored.
 A manifest is a row with its ``content``. The row's other columns identify it and are copied to every result.
 """
 
+import posixpath
+import re
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from decoytrail import schemas
 from decoytrail.frames import aggregate, literal_rows, stack
+from decoytrail.operators.ordering import OrderedGroups
+from decoytrail.storage import paths
+from decoytrail.storage.scratch import stage
+from decoytrail.storage.text_files import read_text_file
 
 # The manifest format.
-SECTION_HEADER = r"\A(Nodes|Edges):"
-LIST_HEADER = r"\A\t(Modified|Removed|Added):"
+HEADER = r"\A(Nodes|Edges|\tModified|\tRemoved|\tAdded):"
+HEADERS = ("Nodes:", "\tModified:", "\tRemoved:", "\tAdded:", "Edges:", "\tModified:", "\tAdded:", "\tRemoved:")
 ID = r"[ \t]*+([0-9]++)[ \t]*+"
 
-SITE_IN_PATH = r"site_([0-9]+)\b"
+SITE_IN_PATH = r"site_(-?[0-9]+)\b"
 
 
 def read_manifests(spark: SparkSession, path: str, file_format: str = "text", missing_ok: bool = False) -> DataFrame:
     """Read manifests as ``(site_id, file_name, content)``. A missing path is an error unless ``missing_ok``.
 
     With the format ``text``, ``path`` is one manifest file or a folder that is searched at any depth. ``file_name`` is
-    then the path from the last ``site_<number>`` on, and that number is the ``site_id``; a file without one keeps its
-    bare name and has no site. Any other format reads a table that already has the three columns.
+    then the path below that folder, and ``site_id`` is the number in the last ``site_<number>`` of the whole path, if
+    there is one. Any other format reads a table that already has the three columns.
     """
     try:
         if file_format != "text":
@@ -45,82 +54,146 @@ def read_manifests(spark: SparkSession, path: str, file_format: str = "text", mi
             return literal_rows(spark, [], schemas.MANIFESTS)
         raise
     # Spark's scan skips empty files, but an empty manifest says that nothing changed, so the listing leads.
-    without_scheme = "regexp_replace({}, '^[^/]*/+', '/') AS path"
-    listing = literal_rows(spark, zip(files.inputFiles()), "uri STRING").selectExpr(without_scheme.format("uri"))
-    contents = files.selectExpr(without_scheme.format("_metadata.file_path"), "value")
+    listing = _listing(files).select(_decoded_path("value"))
+    contents = files.select(_decoded_path("_metadata.file_path"), "value")
     return listing.join(contents, "path", "left").selectExpr(
         rf"try_cast(regexp_extract(path, r'.*/{SITE_IN_PATH}') AS BIGINT) AS site_id",
-        rf"""coalesce(nullif(regexp_extract(path, r'.*/({SITE_IN_PATH}.*)'), ''), substring_index(path, '/', -1))
-             AS file_name""",
+        f"substring(path, {len(_folder(spark, path)) + 2}) AS file_name",
         "coalesce(value, '') AS content",
     )
 
 
 def node_changes(manifests: DataFrame) -> DataFrame:
-    """One ``(change, node_id, anchor_id)`` per listed node, repeats included.
+    """One ``(change, node_id, anchor_id)`` per listed node, repeats included, without a shuffle.
 
-    Modified and removed ids stand on their header line, and a later such line replaces an earlier one.
+    Modified and removed ids stand on their header line, and a later such line replaces the manifest's earlier one.
     """
-    source = _identity(manifests)
-    lists = _lists(manifests, "Nodes")
-    added = _id_pairs(lists.where("change = 'added'"))
-    inline = lists.where(r"change != 'added' AND btrim(remainder, ' \t') != ''")
-    latest = aggregate(inline, [*source, "change"], items=r"btrim(max_by(remainder, line_no), ' \t')")
-    listed = (
-        latest.selectExpr("*", r"explode(split(regexp_replace(items, r'\A\[|\]\z', ''), ',')) AS item")
-        .selectExpr(*source, "change", rf"try_cast(regexp_extract(item, r'\A{ID}\z') AS BIGINT) AS node_id")
-        .where("node_id IS NOT NULL")
-    )
-    return stack(added.selectExpr(*source, "change", "dst AS node_id", "src AS anchor_id"), listed)
+    return _listed_nodes(_lists(manifests), _identity(manifests))
 
 
 def edge_changes(manifests: DataFrame) -> DataFrame:
-    """One ``(line_no, change, src, dst)`` per listed edge, repeats included."""
-    return _id_pairs(_lists(manifests, "Edges")).select(*_identity(manifests), "line_no", "change", "src", "dst")
+    """One ``(line_no, change, src, dst)`` per listed edge, repeats included, without a shuffle."""
+    return _listed_edges(_lists(manifests), _identity(manifests))
+
+
+def read_large_manifest(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The ``node_changes`` and ``edge_changes`` of one manifest file, whose lines are spread over many tasks."""
+    lines = read_text_file(spark, path).selectExpr("*", f"{_title('line')} AS title", f"{_items('line')} AS items")
+    placed = stage(
+        OrderedGroups.of(lines, [], ["line_no"])
+        .with_max_before("opening", "IF(title IN ('nodes', 'edges'), struct(line_no, title), NULL)")
+        .with_max_before("heading", "IF(title != '', struct(line_no, title), NULL)")
+        .rows.withColumn("section", F.col("opening.title"))
+    )
+    # Every other line is a list of its own, under the header before it.
+    single = placed.where("title = ''").selectExpr(
+        "section", "heading.title AS change", "line_no - 1 AS line_no", "array(line) AS lines"
+    )
+    inline = aggregate(placed.where("items != ''"), ["section", "title"], items="max_by(items, line_no)")
+    lists = stack(single, inline.withColumnRenamed("title", "change"))
+    return _listed_nodes(lists, []), _listed_edges(lists, [])
+
+
+def manifest_lines(networks: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The manifest of each row of ``networks``, as ``line`` and a ``line_no`` to sort by. Entries ascend, once each.
+
+    ``nodes`` has ``(change, node_id, anchor_id)`` and ``edges`` has ``(change, src, dst)``, besides the columns of
+    ``networks``. Unknown kinds of change are left out.
+    """
+    by = networks.columns
+    # The place in HEADERS of the list that an entry belongs to.
+    nodes = nodes.withColumn("part", F.expr("decode(change, 'modified', 1, 'removed', 2, 'added', 3)"))
+    edges = edges.withColumn("part", F.expr("decode(change, 'modified', 5, 'added', 6, 'removed', 7)"))
+    inline = aggregate(nodes.where("part < 3"), [*by, "part"], ids="sort_array(collect_set(node_id))")
+    bracketed = "' [' || concat_ws(', ', CAST(ids AS ARRAY<STRING>)) || ']'"
+    headers = (
+        networks.select("*", F.posexplode(F.lit(list(HEADERS))).alias("part", "header"))
+        .join(inline, [*by, "part"], "left")
+        .selectExpr(*by, "part", f"header || IF(part IN (1, 2), {bracketed}, '') AS line")
+    )
+    added = nodes.where("part = 3").selectExpr(*by, "part", "anchor_id AS src", "node_id AS dst")
+    pairs = added.union(edges.where("part IS NOT NULL").select(*added.columns)).distinct()
+    lines = stack(headers, pairs.selectExpr("*", r"'\t\t' || src || ': ' || dst AS line"))
+    return lines.selectExpr(*by, "struct(part, src, dst) AS line_no", "line")
+
+
+def _listing(files: DataFrame) -> DataFrame:
+    """The URIs of a scan's files. The list goes from Spark's file index to the executors without leaving the JVM."""
+    spark, collections = files.sparkSession, files.sparkSession._jvm.scala.collection
+    listed = collections.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    uris = spark._jsc.parallelize(collections.JavaConverters.seqAsJavaList(listed))
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris.rdd(), encoder).toDF(), spark)
+
+
+def _decoded_path(uri: str) -> Column:
+    return F.expr(f"url_decode(replace(regexp_replace({uri}, '^[^/]*(//[^/]*)?', ''), '+', '%2B')) AS path")
+
+
+def _folder(spark: SparkSession, path: str) -> str:
+    """The deepest folder that holds all files under ``path``, which may be a file or a pattern."""
+    folder = paths.resolve(spark, path)[1].toUri().getPath()
+    if paths.is_file(spark, path) or not paths.exists(spark, path):
+        folder = posixpath.dirname(re.split(r"[*?\[{]", folder)[0])
+    return folder.rstrip("/")
 
 
 def _identity(manifests: DataFrame) -> list[str]:
     return [name for name in manifests.columns if name != "content"]
 
 
-def _lists(manifests: DataFrame, section: str) -> DataFrame:
-    """One row per list in the named sections, with its ``change``."""
-    source = _identity(manifests)
-    whole = manifests.selectExpr(*source, "0 AS line_no", r"split(content, r'\r\n|\r|\n') AS lines")
-    sections = _blocks(whole, SECTION_HEADER, source).where(f"title = '{section}'")
-    return _blocks(sections, LIST_HEADER, source).selectExpr("*", "lower(title) AS change")
+def _title(line: str) -> str:
+    """SQL for the lower-cased name in a header line. It is empty for any other line."""
+    return rf"lower(btrim(regexp_extract({line}, r'{HEADER}'), '\t'))"
+
 
+def _items(line: str) -> str:
+    """SQL for what follows the name in a header line. It is empty for any other line."""
+    return rf"btrim(regexp_extract({line}, r'(?s){HEADER}(.*)', 2), ' \t')"
 
-def _blocks(rows: DataFrame, header: str, source: list[str]) -> DataFrame:
-    """Cut the ``lines`` that follow line ``line_no`` at each header, within the row and so without a shuffle.
 
-    A block has its header's ``title``, ``remainder`` and ``line_no``, and the ``lines`` up to the next header.
+def _lists(manifests: DataFrame) -> DataFrame:
+    """One row per header: its ``section``, its name as ``change``, its ``line_no`` and the ``lines`` up to the next.
+
+    ``items`` is the rest of the header line, unless a later header of the section and name has such a rest too.
     """
-    starts = f"filter(transform(lines, (line, i) -> IF(line RLIKE r'{header}', i, -1)), i -> i >= 0)"
-    block = """struct(lines[at] AS header, line_no + at + 1 AS header_no,
-                      slice(lines, at + 2, coalesce(get(starts, i + 1), size(lines)) - at - 1) AS body)"""
+    source = _identity(manifests)
+    starts = f"filter(transform(lines, (line, i) -> IF(line RLIKE r'{HEADER}', i, -1)), at -> at >= 0)"
+    titles = f"transform({starts}, at -> struct(at, {_title('lines[at]')} AS title, {_items('lines[at]')} AS items))"
+    section = "try_element_at(filter(titles, s -> s.at <= t.at AND s.title IN ('nodes', 'edges')), -1).title"
+    is_replaced = "exists(headers, o -> o.at > h.at AND o.items != '' AND o.title = h.title AND o.section = h.section)"
+    block = f"""struct(h.section, h.title AS change, IF({is_replaced}, '', h.items) AS items, h.at + 1 AS line_no,
+                       slice(lines, h.at + 2, coalesce(get(headers, i + 1).at, size(lines)) - h.at - 1) AS lines)"""
     return (
-        rows.selectExpr("*", f"{starts} AS starts")
-        .selectExpr(*source, f"inline(transform(starts, (at, i) -> {block}))")
-        .selectExpr(
-            *source,
-            f"regexp_extract(header, r'{header}') AS title",
-            f"regexp_replace(header, r'{header}', '') AS remainder",
-            "header_no AS line_no",
-            "body AS lines",
-        )
+        manifests.selectExpr(*source, r"split(content, r'\r\n|\r|\n') AS lines")
+        .selectExpr("*", f"{titles} AS titles")
+        .selectExpr("*", f"transform(titles, t -> struct(t.at, t.title, t.items, {section} AS section)) AS headers")
+        .selectExpr(*source, f"inline(transform(headers, (h, i) -> {block}))")
     )
 
 
-def _id_pairs(lists: DataFrame) -> DataFrame:
+def _listed_nodes(lists: DataFrame, source: Sequence[str]) -> DataFrame:
+    # An id on a header line is read like an added one, with an anchor that is then dropped.
+    inline = r"transform(split(regexp_replace(items, r'\A\[|\]\z', ''), ','), item -> '0:' || item)"
+    of_nodes = lists.where("section = 'nodes'").withColumn("lines", F.expr(f"IF(change = 'added', lines, {inline})"))
+    anchor = "IF(change = 'added', src, NULL) AS anchor_id"
+    return _id_pairs(of_nodes, source).selectExpr(*source, "change", "dst AS node_id", anchor)
+
+
+def _listed_edges(lists: DataFrame, source: Sequence[str]) -> DataFrame:
+    return _id_pairs(lists.where("section = 'edges'"), source)
+
+
+def _id_pairs(lists: DataFrame, source: Sequence[str]) -> DataFrame:
     """The lines of the lists that hold just two ids, as ``src`` and ``dst`` with their own ``line_no``."""
-    kept = [name for name in lists.columns if name not in ("line_no", "lines")]
     pair = rf"r'\A{ID}:{ID}\z'"
     return (
-        lists.selectExpr(*kept, "line_no", "posexplode(lines) AS (place, line)")
+        lists.where(F.col("change").isin(*schemas.CHANGES))
+        .selectExpr(*source, "change", "line_no", "posexplode(lines) AS (place, line)")
         .selectExpr(
-            *kept,
+            *source,
             "line_no + place + 1 AS line_no",
+            "change",
             f"try_cast(regexp_extract(line, {pair}, 1) AS BIGINT) AS src",
             f"try_cast(regexp_extract(line, {pair}, 2) AS BIGINT) AS dst",
         )

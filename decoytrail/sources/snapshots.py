@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from decoytrail import schemas
-from decoytrail.frames import aggregate
+from decoytrail.frames import aggregate, stack
 from decoytrail.functions.features import attributes
 from decoytrail.operators.joins import lookup
 from decoytrail.schemas import ATTRIBUTES, EDGE_PAYLOAD, NODE_COLUMNS
@@ -24,6 +24,19 @@ def export_records(records: DataFrame, path: str, file_format: str) -> None:
     records.write.format(file_format).save(path)
 
 
+def as_records(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """One snapshot as mixed ``(kind, node, edge)`` records. An end without a node row embeds only its id."""
+    described = nodes.selectExpr("id", f"struct({', '.join(NODE_COLUMNS)}) AS node")
+    embedded = []
+    for end, name in (("src", "from_node"), ("dst", "to_node")):
+        edges = lookup(edges, described.toDF(end, name), [end], "left")
+        embedded.append(f"struct({end} AS id, {', '.join(f'{name}.{field}' for field in ATTRIBUTES)}) AS {name}")
+    fields = ", ".join([EDGE_PAYLOAD[0], *embedded, *EDGE_PAYLOAD[1:]])
+    return stack(
+        described.selectExpr("'node' AS kind", "node"), edges.selectExpr("'edge' AS kind", f"struct({fields}) AS edge")
+    )
+
+
 def node_table(records: DataFrame) -> DataFrame:
     """One row per site, snapshot and node id. Of several records of a node, the first in the file counts."""
     return aggregate(

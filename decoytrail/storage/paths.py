@@ -1,6 +1,7 @@
 """Path operations through Hadoop, so that they reach every file system the session can read."""
 
-from collections.abc import Iterator
+import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -36,8 +37,33 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield the names in a folder from last to first, except hidden ones. A missing folder has none."""
-    file_system, pattern = resolve(spark, f"{folder}/[^.]*")
-    for entry in reversed(file_system.globStatus(pattern)):
-        yield entry.getPath().getName()
+def move(spark: SparkSession, source: JavaObject, path: str) -> None:
+    """Give a finished file its name, in place of an earlier file of that name."""
+    file_system, target = resolve(spark, path)
+    if file_system.isDirectory(target):
+        raise IsADirectoryError(path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(source, target):
+        # Most file systems replace a file only through this second interface.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(target.toUri(), file_system.getConf()).rename(source, target, options)
+
+
+def create_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, whole or not at all, and fail if it is already there."""
+    file_system, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}")
+    if exists(spark, path):
+        raise FileExistsError(path)
+    stream = file_system.create(draft, False)
+    stream.write(text.encode())
+    stream.close()
+    move(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

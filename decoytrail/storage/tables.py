@@ -1,19 +1,26 @@
 """Output tables: plain ones that are written whole, and stored ones that change by all-or-nothing commits."""
 
+import json
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from functools import reduce
-from typing import NamedTuple
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decoytrail.frames import literal_rows
+from decoytrail.frames import first_rows, literal_rows, stack
+from decoytrail.settings import table_buckets
 from decoytrail.storage import paths
+from decoytrail.storage.scratch import scratch_folder
 
-# A keyed table is rewritten whole once it has this many commits, which bounds the work of reading it.
-MAX_LIVE_COMMITS = 16
+# So many parts of one generation in a bucket are merged into one of the next. The parts that a reader opens, and the
+# times that a row is rewritten, therefore grow only with the logarithm of the number of commits.
+PARTS_PER_GENERATION = 8
+
+# The generation of a table that was written whole. It is never rewritten.
+WHOLE = 1000
 
 
 def write_table(rows: DataFrame, output: str, name: str, replace: bool = False) -> DataFrame:
@@ -32,57 +39,51 @@ def write_table(rows: DataFrame, output: str, name: str, replace: bool = False)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-class Commit(NamedTuple):
-    """A finished write. A ``full`` one supersedes all earlier commits."""
-
-    number: int
-    full: bool
-    folder: str
-
-
 class CommitLog:
-    """Numbered folders, each of which counts only once its marker file exists.
+    """Numbered notes, the latest of which says which data folders count.
 
-    Data is written first and the empty marker last, so a stop at any point leaves the old or the new state, also on
-    object stores without atomic renames. Nothing is overwritten or removed. One writer at a time is assumed.
+    Data is written first and the note last, so a stop at any point leaves the old or the new state. Nothing is
+    overwritten or removed. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
 
-    def _newest_first(self) -> Iterator[Commit]:
-        for name in paths.names_descending(self._spark, f"{self._path}/_commits"):
-            number, kind, _ = name.split("-")
-            yield Commit(int(number), kind == "full", f"{self._path}/{name}")
-
-    def next_number(self) -> int:
-        """The number after that of the latest commit, or 0."""
-        return next((commit.number + 1 for commit in self._newest_first()), 0)
-
-    def live(self) -> list[Commit]:
-        """The latest full commit and all later ones, oldest first."""
-        commits = []
-        for commit in self._newest_first():
-            commits.append(commit)
-            if commit.full:
-                break
-        return commits[::-1]
-
-    @contextmanager
-    def commit(self, full: bool, number: int | None = None) -> Iterator[str]:
-        """Yield a new folder to write into, and commit it if the block ends without an error."""
-        number = self.next_number() if number is None else number
-        name = f"{number:012d}-{'full' if full else 'delta'}-{uuid.uuid4().hex}"
-        yield f"{self._path}/{name}"
-        paths.create_marker(self._spark, f"{self._path}/_commits/{name}")
+    def new_folder(self) -> str:
+        """An unused name for a data folder."""
+        return f"data-{uuid.uuid4().hex}"
+
+    def path(self, folder: str) -> str:
+        """Where a data folder is."""
+        return f"{self._path}/{folder}"
+
+    def latest(self) -> dict[str, Any] | None:
+        """The state that was committed last, if any."""
+        n_commits = self._count()
+        return json.loads(paths.read_note(self._spark, self._note(n_commits - 1))) if n_commits else None
+
+    def commit(self, state: dict[str, Any]) -> None:
+        """Make ``state`` the latest."""
+        paths.create_note(self._spark, self._note(self._count()), json.dumps(state))
+
+    def _note(self, number: int) -> str:
+        return f"{self._path}/_commits/{number:012d}.json"
+
+    def _count(self) -> int:
+        """The notes have no gaps, so they are counted by bisection and never listed."""
+        limit = 1
+        while paths.exists(self._spark, self._note(limit)):
+            limit *= 16
+        return bisect_left(range(limit), True, key=lambda number: not paths.exists(self._spark, self._note(number)))
 
 
 class StoredTable:
     """A Parquet table that takes appends or, if it has keys, upserts and deletes.
 
-    A change writes only the changed rows; reading lays them over the last full version. Writers that may repeat a
-    change, such as a restarted stream, pass an ascending ``batch_id``: one that is already committed is skipped.
+    Rows are divided into buckets by a hash of the first key. A change adds a *part* with just the changed rows to each
+    bucket that it touches, and reading lays later parts over earlier ones. Writers that may repeat a change, such as a
+    restarted stream, pass an ascending ``batch_id``: one that is already committed is skipped.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()) -> None:
@@ -94,54 +95,96 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return self._log.next_number() > 0
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later commits do not affect the returned DataFrame."""
-        commits = self._log.live()
-        if not commits:
-            return self._empty
-        if not self._keys or len(commits) == 1:
-            return self._spark.read.schema(self._schema).parquet(*(commit.folder for commit in commits))
-        deltas = [
-            self._spark.read.schema(f"{self._schema}, _deleted BOOLEAN")
-            .parquet(commit.folder)
-            .withColumn("_commit", F.lit(commit.number))
-            for commit in commits[1:]
-        ]
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_commit"))
-        latest = reduce(DataFrame.union, deltas).withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return self._overlay(self._spark.read.schema(self._schema).parquet(commits[0].folder), latest)
+        return self._log.latest() is not None
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later commits do not affect the returned DataFrame.
+
+        With ``near``, only the buckets are read that the first key of those rows falls into.
+        """
+        state = self._state()
+        buckets = state["buckets"]
+        if near is not None and buckets:
+            wanted = {str(bucket) for (bucket,) in near.select(self._bucket(state)).distinct().collect()}
+            buckets = {bucket: parts for bucket, parts in buckets.items() if bucket in wanted}
+        oldest = self._rows((bucket, parts[:1]) for bucket, parts in buckets.items())
+        if any(len(parts) > 1 for parts in buckets.values()):
+            later = self._newest(self._rows((bucket, parts[1:]) for bucket, parts in buckets.items()))
+            oldest = stack(oldest.join(later, self._keys, "left_anti") if self._keys else oldest, later)
+        return oldest.where("NOT _deleted").select(*self._empty.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows.select(*self._empty.columns), full=True)
+        self._commit(self._state() | {"buckets": {}}, self._marked(rows), WHOLE)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to a table without keys."""
         if self._keys:
             raise ValueError("a table with keys changes by merge, not by append")
-        self._commit(rows.select(*self._empty.columns), full=False, batch_id=batch_id)
+        self._change(self._marked(rows), batch_id)
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, batch_id: int | None = None) -> None:
         """Insert or replace ``upserts`` and remove the keys in ``deletes``. A key may occur once in the two."""
         if not self._keys:
             raise ValueError("a table without keys changes by append, not by merge")
-        changes = upserts.select(*self._empty.columns, F.lit(False).alias("_deleted"))
-        if deletes is not None:
-            tombstones = deletes.select(*self._keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        if 0 < len(self._log.live()) < MAX_LIVE_COMMITS:
-            self._commit(changes, full=False, batch_id=batch_id)
-        else:
-            self._commit(self._overlay(self.read(), changes), full=True, batch_id=batch_id)
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        columns = self._empty.columns
-        untouched = rows.join(changes.select(*self._keys), self._keys, "left_anti")
-        return untouched.select(*columns).union(changes.where("NOT _deleted").select(*columns))
-
-    def _commit(self, rows: DataFrame, full: bool, batch_id: int | None = None) -> None:
-        if batch_id is None or batch_id >= self._log.next_number():
-            with self._log.commit(full, batch_id) as folder:
-                rows.write.parquet(folder)
+        tombstones = [] if deletes is None else [deletes.selectExpr(*self._keys, "true AS _deleted")]
+        self._change(stack(self._marked(upserts), *tombstones), batch_id)
+
+    def _state(self) -> dict[str, Any]:
+        """``buckets`` lists the parts of each bucket, oldest first, as their folder and generation."""
+        n_buckets = table_buckets(self._spark) if self._keys else 1
+        return self._log.latest() or {"version": 0, "batch_id": -1, "n_buckets": n_buckets, "buckets": {}}
+
+    def _bucket(self, state: dict[str, Any]) -> Column:
+        key = F.col(self._keys[0]).cast(self._empty.schema[self._keys[0]].dataType) if self._keys else F.lit(0)
+        return F.pmod(F.xxhash64(key), F.lit(state["n_buckets"])).alias("bucket")
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self._empty.columns, "false AS _deleted")
+
+    def _rows(self, chosen: Iterable[tuple[str, list]]) -> DataFrame:
+        schema = f"{self._schema}, _deleted BOOLEAN, _version BIGINT"
+        folders = [f"{self._log.path(folder)}/bucket={bucket}" for bucket, parts in chosen for folder, _ in parts]
+        return self._spark.read.schema(schema).parquet(*folders) if folders else literal_rows(self._spark, [], schema)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_rows(rows, self._keys, [F.desc("_version")], 1).drop("place") if self._keys else rows
+
+    def _change(self, rows: DataFrame, batch_id: int | None) -> None:
+        state = self._state()
+        if batch_id is None:
+            self._commit(state, rows, 0)
+        elif batch_id > state["batch_id"]:
+            self._commit(state | {"batch_id": batch_id}, rows, 0)
+
+    def _commit(self, state: dict[str, Any], rows: DataFrame, generation: int) -> None:
+        state["version"] += 1
+        buckets, crowded = state["buckets"], {}
+        folder, touched = self._write(rows.selectExpr("*", f"{state['version']}L AS _version"), state)
+        for bucket in touched:
+            parts = buckets.setdefault(bucket, [])
+            parts.append([folder, generation])
+            if full := [age for age, n in Counter(age for _, age in parts).items() if n >= PARTS_PER_GENERATION]:
+                crowded[bucket] = [part for part in parts if part[1] <= max(full)]
+        if crowded:
+            folder, _ = self._write(self._newest(self._rows(crowded.items())), state)
+            for bucket, parts in crowded.items():
+                buckets[bucket][-len(parts) :] = [[folder, parts[0][1] + 1]]
+        self._log.commit(state)
+
+    def _write(self, rows: DataFrame, state: dict[str, Any]) -> tuple[str, list[str]]:
+        """Write rows into a new folder, and return its name and the buckets that it has."""
+        folder = self._log.new_folder()
+        placed = rows.select("*", self._bucket(state))
+        placed = placed.hint("rebalance", "bucket") if self._keys else placed
+        placed.write.partitionBy("bucket").parquet(self._log.path(folder))
+        file_system, pattern = paths.resolve(self._spark, f"{self._log.path(folder)}/bucket=*")
+        return folder, [entry.getPath().getName().partition("=")[2] for entry in file_system.globStatus(pattern)]
+
+
+def bucketed_copy(rows: DataFrame, keys: Sequence[str]) -> StoredTable:
+    """A scratch copy of rows that do not change, from which each batch of a stream reads just its own buckets."""
+    spark, schema = rows.sparkSession, ", ".join(map(" ".join, rows.dtypes))
+    table = StoredTable(spark, scratch_folder(spark, "buckets"), schema, keys)
+    table.replace(rows)
+    return table

@@ -1,60 +1,39 @@
-"""Text files with chosen names, which Spark's own writers cannot produce."""
+"""Text files with chosen names, on any file system that the session can reach."""
 
-import posixpath
-import re
 import uuid
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import groupby
-from operator import attrgetter
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from decoytrail.operators.ordering import numbered
 from decoytrail.storage import paths
 
 
-def write_text_files(pieces: DataFrame, folder: str) -> None:
-    """Write UTF-8 files inside ``folder``, each in place of an earlier file of its name.
+def write_text_files(lines: DataFrame, folder: str) -> None:
+    """Write UTF-8 files inside ``folder``, each in place of an earlier file of its name. Every line ends in LF.
 
-    ``pieces`` has the columns ``file`` (a relative path), ``line_no``, ``position``, ``text`` and ``glue``. A line is
-    its pieces in order of position, with a piece's glue between it and the next.
-
-    Executors write the files in parallel and stream the pieces, so neither the number of files nor the length of a
-    line is limited by memory. A file gets its name only when complete, which makes task retries harmless. ``folder``
-    may be local or on HDFS, S3, GCS or Azure storage, reached with the credentials of the executors' environment.
+    ``lines`` has the columns ``file`` (a relative path), ``line`` and ``line_no``, by which a file's lines are sorted.
+    Spark's text writer puts the files into a hidden draft folder, in parallel and with the session's own credentials.
+    Only when all are complete are they renamed, one at a time, so a failed job leaves the earlier files as they were.
     """
-    uri = re.sub(r"^s3[an]:", "s3:", paths.as_uri(pieces.sparkSession, folder))
-    ordered = pieces.repartition("file").sortWithinPartitions("file", "line_no", "position")
-    ordered.foreachPartition(partial(_write_partition, uri))
+    spark, drafts = lines.sparkSession, f"{folder}/.drafts-{uuid.uuid4().hex}"
+    named = lines.selectExpr("hex(file) AS name", "line_no", "line")
+    writer = named.repartition("name").sortWithinPartitions("name", "line_no").drop("line_no").write.partitionBy("name")
+    file_system, location = paths.resolve(spark, drafts)
+    try:
+        writer.option("maxRecordsPerFile", 0).text(drafts, compression="none")
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            draft = entries.next().getPath()
+            if name := bytes.fromhex(draft.getName().partition("=")[2]).decode():
+                [part] = file_system.globStatus(draft.suffix("/part-*"))
+                paths.move(spark, part.getPath(), f"{folder}/{name}")
+    finally:
+        file_system.delete(location, True)
 
 
 def read_text_file(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of one file as ``(line_no, line)``, numbered from 1."""
-    return (
-        spark.read.text(path, wholetext=True)
-        .selectExpr(r"posexplode(split(value, '\n')) AS (position, line)")
-        .selectExpr("position + 1 AS line_no", "line")
+    """The lines of one file as ``(line_no, line)``, numbered from 1. A large file is read by many tasks."""
+    lines = spark.read.text(path).selectExpr(
+        "value AS line", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place"
     )
-
-
-def _write_partition(uri: str, pieces: Iterable[Row]) -> None:
-    file_system, folder = FileSystem.from_uri(uri)
-    for file, own_pieces in groupby(pieces, attrgetter("file")):
-        target = posixpath.join(folder, file)
-        parent = posixpath.dirname(target)
-        draft = posixpath.join(parent, f".draft-{uuid.uuid4().hex}")
-        file_system.create_dir(parent)
-        with file_system.open_output_stream(draft, buffer_size=1 << 16) as stream:
-            for text in _with_separators(own_pieces):
-                stream.write(text.encode())
-        file_system.move(draft, target)
-
-
-def _with_separators(pieces: Iterable[Row]) -> Iterator[str]:
-    previous = None
-    for piece in pieces:
-        if previous is not None:
-            yield previous.glue if piece.line_no == previous.line_no else "\n"
-        yield piece.text
-        previous = piece
+    return numbered(lines, [], ["block", "place"], "n_before").selectExpr("int(n_before + 1) AS line_no", "line")

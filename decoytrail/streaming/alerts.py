@@ -53,7 +53,7 @@ def raise_decoy_alerts(
     """Keep the tables ``hits`` and ``incidents`` for the nodes whose outcome in ``classified`` is ``failed``."""
     spark = reports.sparkSession
     decoys = stage(classified.where("outcome = 'failed'").selectExpr("obs_id AS node_id", "base_id"))
-    hits = StoredTable(spark, f"{output}/hits", HITS, ["walk_id", "step"])
+    hits = StoredTable(spark, f"{output}/hits", HITS, ["node_id", "walk_id", "step"])
     incidents = StoredTable(spark, f"{output}/incidents", INCIDENTS, INCIDENT_KEY)
 
     def update_incidents(steps: DataFrame, batch_id: int) -> None:
@@ -62,11 +62,12 @@ def raise_decoy_alerts(
             return
         hits.merge(new_hits.rows, batch_id=batch_id)
         earliest = aggregate(new_hits.rows, ["node_id"], since="min(seen_at)")
-        reopened = incidents.read().join(earliest, "node_id").where(~later_by_over("since", "last_seen_at", gap))
+        stored = incidents.read(near=new_hits.rows)
+        reopened = stored.join(earliest, "node_id").where(~later_by_over("since", "last_seen_at", gap))
         spans = aggregate(
             stack(earliest, reopened.selectExpr("node_id", "first_seen_at AS since")), ["node_id"], since="min(since)"
         )
-        affected = lookup(hits.read(), spans, ["node_id"]).where("seen_at >= since")
+        affected = lookup(hits.read(near=new_hits.rows), spans, ["node_id"]).where("seen_at >= since")
         current = stage(incidents_of(affected, gap))
         incidents.merge(current, reopened.join(current, INCIDENT_KEY, "left_anti"), batch_id)
 

@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame
 
+from decoytrail.functions.features import value_set
 from decoytrail.jobs.maintenance import QUARANTINED_LINES
 from decoytrail.operators.history import newer_scans
-from decoytrail.operators.matching import match_batch
+from decoytrail.operators.joins import lookup
+from decoytrail.operators.matching import best_matches
 from decoytrail.operators.outcomes import classify
+from decoytrail.operators.prefixes import ASKING, PARTNER, PrefixKeys
+from decoytrail.operators.similarity import SetIndex, value_sets
 from decoytrail.settings import THRESHOLD
 from decoytrail.sources.node_lines import malformed_lines, parse_lines
-from decoytrail.storage.scratch import Staged
-from decoytrail.storage.tables import StoredTable
+from decoytrail.storage.scratch import Staged, stage
+from decoytrail.storage.tables import StoredTable, bucketed_copy
 from decoytrail.streaming.job import StreamJob
 
 OUTCOMES = "obs_id BIGINT, line_id BIGINT, scanned_at TIMESTAMP, base_id BIGINT, score DOUBLE, outcome STRING"
@@ -20,17 +24,25 @@ def classify_rescans(
 ) -> StreamJob:
     """Keep the table ``outcomes``, which describes each node's latest valid line, and the table ``quarantine``.
 
-    A line that is older than the stored one is dropped before it is matched.
+    A line that is older than the stored one is dropped before it is matched. The base nodes are stored once under
+    their similarity keys, so a batch reads only the buckets of its own keys.
     """
     spark = lines.sparkSession
     quarantine = StoredTable(spark, f"{output}/quarantine", QUARANTINED_LINES)
     outcomes = StoredTable(spark, f"{output}/outcomes", OUTCOMES, ["obs_id"])
+    keys = PrefixKeys(threshold)
+    keyed_base = bucketed_copy(keys.added_to(base_nodes.withColumn("features", value_set()), PARTNER), ["key", "id"])
 
     def update_outcomes(batch: DataFrame, batch_id: int) -> None:
         quarantine.append(malformed_lines(batch), batch_id)
-        scans = Staged(newer_scans(parse_lines(batch), outcomes.read().withColumnRenamed("obs_id", "id")))
+        parsed = stage(parse_lines(batch))
+        stored = outcomes.read(near=parsed.selectExpr("id AS obs_id")).withColumnRenamed("obs_id", "id")
+        scans = Staged(newer_scans(parsed, stored))
         if scans.count:
-            classified = classify(match_batch(scans, base_nodes, threshold), base_nodes, node_changes)
+            wanted = stage(keys.added_to(value_sets(scans.rows), ASKING).select("key").distinct())
+            offered = lookup(keyed_base.read(near=wanted), wanted, ["key"], "left_semi")
+            partners = stage(offered.select(*base_nodes.columns).distinct())
+            classified = classify(best_matches(SetIndex(scans.rows, partners, threshold)), partners, node_changes)
             described = scans.rows.withColumnRenamed("id", "obs_id").join(classified, "obs_id", "left")
             outcomes.merge(described, batch_id=batch_id)
 

@@ -7,7 +7,7 @@ from decoytrail.frames import aggregate, stack
 from decoytrail.functions.times import HOUR, later_by_over, utc_date, utc_hour
 from decoytrail.operators.graph import links
 from decoytrail.operators.joins import lookup
-from decoytrail.storage.tables import StoredTable
+from decoytrail.storage.tables import StoredTable, bucketed_copy
 from decoytrail.streaming.job import StreamJob
 
 STEP = ["walk_id", "step"]
@@ -67,7 +67,7 @@ def _with_stored(rows: DataFrame, table: StoredTable, keys: list[str], **functio
     """Fold new rows into the stored rows of their keys, each column by its aggregate function."""
     columns = {name: f"{function}({name})" for name, function in functions.items()}
     new = aggregate(rows, keys, **columns)
-    return aggregate(stack(new, table.read().join(new, keys, "left_semi")), keys, **columns)
+    return aggregate(stack(new, table.read(near=new).join(new, keys, "left_semi")), keys, **columns)
 
 
 def assemble_paths(reports: DataFrame, output: str) -> StreamJob:
@@ -96,6 +96,7 @@ def assemble_paths(reports: DataFrame, output: str) -> StreamJob:
 def watch_new_links(reports: DataFrame, base_edges: DataFrame, output: str) -> StreamJob:
     """Append to the table ``hops`` each hop between consecutive steps for which the base network has no edge."""
     table = StoredTable(reports.sparkSession, f"{output}/hops", HOPS)
+    known = bucketed_copy(links(base_edges), ["src", "dst"])
     # A step is the end of one hop and the beginning of the next.
     steps = reports.where("node_id IS NOT NULL").dropDuplicates(STEP)
     halves = steps.selectExpr(
@@ -106,8 +107,6 @@ def watch_new_links(reports: DataFrame, base_edges: DataFrame, output: str) -> S
     hops = aggregate(halves, STEP, src="max(src)", dst="max(dst)", seen_at="max(seen_at)").dropna(subset=["src", "dst"])
 
     def append_unknown(complete: DataFrame, batch_id: int) -> None:
-        # The base edges are first narrowed to the batch's links, so a small batch scans them but shuffles none.
-        known = links(lookup(base_edges, links(complete), ["src", "dst"], "left_semi"))
-        table.append(lookup(complete, known, ["src", "dst"], "left_anti"), batch_id)
+        table.append(lookup(complete, known.read(near=complete), ["src", "dst"], "left_anti"), batch_id)
 
     return StreamJob.of_batches(hops, append_unknown, output, table)

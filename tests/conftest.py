@@ -37,7 +37,9 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir(request: pytest.FixtureRequest) -> str:
-    """A folder of sample tables."""
+    """A folder of sample tables. Tests that need it are skipped if ``TEST_DATA_DIR`` is not set."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample", "sf0.001"))
 
 

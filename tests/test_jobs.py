@@ -5,7 +5,7 @@ import logging
 import pyarrow.parquet as pq
 import pytest
 
-from decoytrail import cli
+from decoytrail import cli, settings
 from decoytrail.jobs import audit, sites
 from decoytrail.jobs.maintenance import LinkStore, MatchStore, NodeStore
 from decoytrail.learning.classifiers import Classifier, with_connections
@@ -31,7 +31,7 @@ def files_in(folder):
     return {file: file.read_bytes() for file in folder.rglob("*") if file.is_file()}
 
 
-def test_an_audit_is_published_resumed_and_replaced(spark, odd_dir, tmp_path):
+def test_an_audit_is_published_resumed_and_replaced(spark, odd_dir, tmp_path, configure):
     options = ["--max-walk-length", "3", "--seed", "7", "--report-name", "report.txt"]
     with pytest.raises(FileNotFoundError):
         audit.resume_audit(spark, odd_dir, str(tmp_path), 0.9)
@@ -40,6 +40,7 @@ def test_an_audit_is_published_resumed_and_replaced(spark, odd_dir, tmp_path):
     with pytest.raises(ValueError, match="already has coverage"):
         audit.resume_audit(spark, odd_dir, str(tmp_path), 0.1)
 
+    configure({settings.TASK_ROWS_KEY: 5})
     cli.main(["resume", odd_dir, str(tmp_path), "--coverage", "1"])
     assert saved.items() < files_in(tmp_path / "state").items()
     assert sorted(column(tmp_path / "failed_ids", "id")) == [0, 40, 41]
@@ -77,12 +78,16 @@ def test_sites_get_a_report_or_a_reason(tables, tmp_path, caplog):
             (tmp_path / "manifests" / name).parent.mkdir(parents=True)
             (tmp_path / "manifests" / name).write_bytes(content.encode())
     paths = [str(tmp_path / name) for name in ("records", "manifests", "out")]
+    (tmp_path / "out" / "site_4").mkdir(parents=True)
+    (tmp_path / "out" / "site_4" / "attacks.txt").write_text("the report of an earlier run")
     with caplog.at_level(logging.WARNING):
         cli.main(["sites", *paths, "--snapshot-format", "json", "--manifest-format", "text", "--coverage", "1"])
 
     assert "empty node or edge list" in caplog.text
     skipped = [(3, "no_observed_nodes"), (4, "no_manifest"), (5, "no_base_nodes")]
     assert_same_rows(pq.read_table(tmp_path / "out" / "skipped_sites"), skipped)
+    assert (tmp_path / "out" / "site_4" / "attacks.txt").read_text() == "Not audited: no_manifest\n"
+    assert not (tmp_path / "out" / "site_3").exists()
     assert (tmp_path / "out" / "site_2" / "attacks.txt").exists()
     assert (tmp_path / "out" / "site_1" / "attacks.txt").read_text().split("\n")[:9] == [
         "Nodes With Valuable Data: 0, 1, 2, 3, 4, 5",

@@ -69,6 +69,7 @@ def test_empty_tables_are_no_error(empty_sample, name):
         assert_same_rows(empty_sample[name], empty_sample.database.sql(statement).to_arrow_table())
     else:
         fixed_rows = {"exposure_by_coverage": 10, "walk_length_sweep": 5, "format_report": 11, "write_report": 13}
+        fixed_rows |= {"raw_files_audit": 13}
         assert empty_sample[name].num_rows == fixed_rows.get(name, 0)
 
 
@@ -143,11 +144,14 @@ def test_covering_walks_obey_the_sequential_rule(sample):
 
 def test_walk_length_sweep_is_near_the_exact_chances(sample):
     n = len(sample.vertices)
+    lengths = {1: dict.fromkeys(sample.vertices, 1)}
+    for limit in range(2, 21):
+        lengths[limit] = {v: 1 + fmean([lengths[limit - 1][w] for w in sample.neighbors[v]] or [0]) for v in lengths[1]}
     for max_len, n_walks, mean_len, success_ratio, failed_ratio in rows_of(sample["walk_length_sweep"]):
         chances = brute_force.outcome_chances(sample.neighbors, sample.outcomes, sample.vertices, max_len).values()
         tolerance = 3 / math.sqrt(n) if max_len > 1 else 1e-12
         assert n_walks == n
-        assert 1 <= mean_len <= max_len
+        assert mean_len == pytest.approx(fmean(lengths[max_len].values()), abs=(max_len - 1) * tolerance)
         assert success_ratio == pytest.approx(fmean(c[True, False] + c[True, True] for c in chances), abs=tolerance)
         assert failed_ratio == pytest.approx(fmean(c[False, True] + c[True, True] for c in chances), abs=tolerance)
 
@@ -206,6 +210,17 @@ def test_format_report_states_the_kept_walks(sample):
     assert [float(report[name]) for name in names] == pytest.approx(figures, rel=1e-15)
 
 
+def test_raw_files_audit_reports_the_walks_of_the_exposure_audit(sample):
+    report = report_fields([line for _, line in rows_of(sample["raw_files_audit"]) if line])
+    vertices = sample.records("exposure_audit")
+    paths = paths_in_order(vertices)
+    assert ids_in(report["valuable"], ", ") == sorted(sample.ids(matching_sql.VALUABLE_NODES))
+    assert (int(report["n_walks"]), float(report["mean_len"])) == (len(paths), pytest.approx(fmean(map(len, paths))))
+    for outcome in ("success", "failed"):
+        reached = [row["node_id"] for row in vertices if row["reached"] and row["outcome"] == outcome]
+        assert ids_in(report[outcome], ", ") == sorted(reached)
+
+
 def test_write_report_holds_only_the_final_report(sample):
     lines = [line for _, line in rows_of(sample["format_report"])]
     assert_same_rows(sample["write_report"], enumerate([lines[0], "", *lines[1:7], "", *lines[7:]], start=1))
@@ -267,6 +282,29 @@ def test_walk_traps_equal_brute_force(sample):
     assert_same_rows(sample["walk_traps"], expected)
 
 
+def test_network_segments_are_connected_and_beat_joining_closest_neighbours(sample):
+    links = {(src, dst) for ends in sample.edges for src, dst in (ends, ends[::-1]) if src != dst}
+    around = {vertex: set(others) for vertex, others in brute_force.adjacency(links).items()}
+    segment_of = {row["id"]: row["segment_id"] for row in sample.records("network_segments")}
+    inner = [(a, b) for a, b in links if segment_of[a] == segment_of[b]]
+    segments = brute_force.weak_components(sample.vertices, inner)
+    expected = [
+        (vertex, min(own), len(own), len(own & sample.valuable), not own.issuperset(around.get(vertex, ())))
+        for vertex, own in segments.items()
+    ]
+    assert_same_rows(sample["network_segments"], expected)
+
+    def modularity(groups):
+        degrees = (sum(len(around.get(vertex, ())) for vertex in group) for group in set(groups.values()))
+        return fmean(b in groups[a] for a, b in links) - sum((degree / len(links)) ** 2 for degree in degrees)
+
+    def distance(one, other):
+        return -len(around[one] & around[other]) / len(around[one] | around[other]), other
+
+    closest = [(vertex, min(distance(vertex, other) for other in own)[1]) for vertex, own in around.items()]
+    assert modularity(segments) >= modularity(brute_force.weak_components(sample.vertices, closest))
+
+
 def test_hops_to_valuable_equal_brute_force(sample):
     nearest = brute_force.nearest_targets(sample.edges, sample.valuable)
     assert_same_rows(sample["hops_to_valuable"], [(v, *nearest.get(v, (None, None))) for v in sample.vertices])

@@ -64,7 +64,7 @@ def test_a_manifest_lists_nodes_and_edges(spark, line_end):
     assert_same_rows(manifests.edge_changes(manifest), LISTED_EDGES)
 
 
-def test_junk_in_a_manifest_is_ignored_and_closes_nothing(spark):
+def test_junk_in_a_manifest_is_ignored_and_closes_nothing(spark, as_if_large, configure, tmp_path):
     lines = [
         "\tAdded:",
         "1: 1",
@@ -91,13 +91,24 @@ def test_junk_in_a_manifest_is_ignored_and_closes_nothing(spark):
     assert_same_rows(manifests.node_changes(manifest), [("modified", 8, None)] * 2 + [("added", 16, 15)])
     assert_same_rows(manifests.edge_changes(manifest), [(7, "removed", 3, 3)])
 
+    (tmp_path / "changes.yaml").write_text("\r".join(lines))
+    configure({"spark.sql.files.maxPartitionBytes": 60})
+    nodes, edges = manifests.read_large_manifest(spark, str(tmp_path / "changes.yaml"))
+    assert_same_rows(nodes, rows_of(manifests.node_changes(manifest)))
+    assert_same_rows(edges, [(7, "removed", 3, 3)])
+
 
 def test_manifest_files_are_found_below_a_folder(spark, tmp_path):
-    (tmp_path / "site_12").mkdir()
-    names = {"site_12/changes.yaml": 12, "site_7.yaml": 7, "loose.yaml": None}
-    for name in names:
-        (tmp_path / name).write_text(MANIFEST)
-    changes = manifests.node_changes(manifests.read_manifests(spark, str(tmp_path)))
+    names = {"a/site_12/changes.yaml": 12, "b/site_12/changes.yaml": 12, "site_7.yaml": 7}
+    names |= dict.fromkeys(["east/changes.yaml", "west/changes.yaml", "a+b 100%.yaml"])
+    folder = tmp_path / "my files"
+    for name in [*names, "empty.yaml"]:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(MANIFEST if name in names else "")
+    found = manifests.read_manifests(spark, str(folder))
+    assert_same_rows(found.where("content = ''"), [(None, "empty.yaml", "")])
+    assert_same_rows(manifests.read_manifests(spark, str(folder / "site_7.yaml")), [(7, "site_7.yaml", MANIFEST)])
+    changes = manifests.node_changes(found)
     assert_same_rows(changes, [(site_id, name, *row) for name, site_id in names.items() for row in LISTED_NODES])
 
 

@@ -14,7 +14,7 @@ from decoytrail.storage.text_files import read_text_file, write_text_files
 from tests.support import assert_same_rows
 
 SCHEMA = "k INT, v STRING"
-PIECES = "file STRING, line_no INT, position BIGINT, text STRING, glue STRING"
+LINES = "file STRING, line_no INT, line STRING"
 
 
 def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
@@ -26,6 +26,16 @@ def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not file.exists()
 
 
+def test_a_tidy_function_keeps_only_the_tables_that_its_result_reads(spark):
+    @scratch.tidy
+    def twice_staged():
+        return scratch.stage(scratch.stage(spark.range(3)).where("id > 0"))
+
+    with scratch.scratch_scope() as made:
+        assert_same_rows(twice_staged(), [(1,), (2,)])
+        assert len(made) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR_KEY):
@@ -41,7 +51,7 @@ def test_only_an_earlier_output_is_replaced(spark, tmp_path):
 
 
 def test_merges_survive_rewrites_and_repeated_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LIVE_COMMITS", 3)
+    monkeypatch.setattr(tables, "PARTS_PER_GENERATION", 2)
     table, expected = tables.StoredTable(spark, str(tmp_path), SCHEMA, ["k"]), {}
     changes = [({1: "a", 2: "b"}, [9]), ({2: None}, [1]), ({1: "c"}, []), ({3: "d"}, [2]), ({}, [1])]
     for batch_id, (upserts, deletes) in enumerate(changes):
@@ -49,7 +59,28 @@ def test_merges_survive_rewrites_and_repeated_batches(spark, tmp_path, monkeypat
         table.merge(literal_rows(spark, [(7, "replayed")], SCHEMA), batch_id=batch_id)
         expected = {k: v for k, v in (expected | upserts).items() if k not in deletes}
         assert_same_rows(table.read(), expected.items())
-    assert len(tables.CommitLog(spark, str(tmp_path)).live()) == 2
+
+
+def test_many_small_batches_touch_only_their_bucket_and_leave_few_parts(spark, tmp_path):
+    table, expected = tables.StoredTable(spark, str(tmp_path), SCHEMA, ["k"]), dict.fromkeys(range(100), "old")
+    table.replace(literal_rows(spark, expected.items(), SCHEMA))
+    first_files = set(table.read().inputFiles())
+    for batch_id in range(20):
+        table.merge(batch := literal_rows(spark, [(7, str(batch_id))], SCHEMA), batch_id=batch_id)
+    assert_same_rows(table.read(), (expected | {7: "19"}).items())
+
+    live_files, near_files = set(table.read().inputFiles()), set(table.read(near=batch).inputFiles())
+    assert len(first_files) == 4 and len(near_files & first_files) == 1
+    assert live_files == first_files | near_files and len(near_files) < tables.PARTS_PER_GENERATION
+
+
+def test_appended_parts_are_merged_without_losing_repeats(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_GENERATION", 2)
+    table = tables.StoredTable(spark, str(tmp_path), SCHEMA)
+    for batch_id in (0, 1, 1, 2, 3):
+        table.append(literal_rows(spark, [(1, "same")], SCHEMA), batch_id)
+    assert_same_rows(table.read(), [(1, "same")] * 4)
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
 
 
 def test_a_failed_merge_leaves_the_old_table(spark, tmp_path):
@@ -62,16 +93,20 @@ def test_a_failed_merge_leaves_the_old_table(spark, tmp_path):
     assert_same_rows(table.read(), [(1, "new")])
 
 
-def test_text_files_are_assembled_and_replaced(spark, tmp_path):
-    folder = tmp_path / "with space"
-    write_text_files(literal_rows(spark, [("a/r.txt", 1, None, "an earlier and longer text", "")], PIECES), str(folder))
-    pieces = [(3, 2, "z", ", "), (3, None, "ids: ", ""), (3, -1, "x, y", ", "), (1, None, "é", ""), (2, None, "", "")]
-    write_text_files(literal_rows(spark, [("a/r.txt", *piece) for piece in pieces], PIECES), f"file://{folder}")
-    assert [file.name for file in (folder / "a").iterdir()] == ["r.txt"]
-    assert_same_rows(read_text_file(spark, f"{folder}/a/r.txt"), [(1, "é"), (2, ""), (3, "ids: x, y, z")])
+@pytest.mark.parametrize("root", ["file://{}", "viewfs://reports/mount"])
+def test_text_files_are_sorted_and_replaced_on_any_hadoop_file_system(spark, tmp_path, root):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.reports.link./mount", tmp_path.as_uri())
+    folder = f"{root.format(tmp_path)}/with space"
+    write_text_files(literal_rows(spark, [("a/attacks.txt", 1, "an earlier and longer text")], LINES), folder)
+    lines = [("a/attacks.txt", 3, "ids: x, y"), ("a/attacks.txt", 1, "é"), ("a/attacks.txt", 2, ""), ("b", 1, "b")]
+    write_text_files(literal_rows(spark, lines, LINES), folder)
+
+    visible = [file for file in tmp_path.rglob("*") if file.is_file() and file.suffix != ".crc"]
+    assert {file.name: file.read_text("utf-8") for file in visible} == {"attacks.txt": "é\n\nids: x, y\n", "b": "b\n"}
+    assert_same_rows(read_text_file(spark, f"{folder}/a/attacks.txt"), [(1, "é"), (2, ""), (3, "ids: x, y")])
 
 
 def test_a_text_file_that_cannot_be_written_fails_the_job(spark, tmp_path):
     (tmp_path / "blocked").write_text("")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        write_text_files(literal_rows(spark, [("blocked/r.txt", 1, None, "text", "")], PIECES), str(tmp_path))
+        write_text_files(literal_rows(spark, [("blocked/r.txt", 1, "text")], LINES), str(tmp_path))
