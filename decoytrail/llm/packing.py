@@ -16,7 +16,7 @@ from decoytrail.frames import aggregate
 from decoytrail.llm.batches import SLICE_BYTES, flat_bytes, row_slices, slice_bounds
 from decoytrail.llm.corpus import row_key
 from decoytrail.llm.hilbert import curve_keys
-from decoytrail.llm.tokens import ENCODE_SLICE_BYTES, Encoder, Tokenization, as_uint32
+from decoytrail.llm.tokens import Tokenization, as_uint32, encoder_per_worker
 from decoytrail.operators.ordering import OrderedGroups, numbered
 from decoytrail.settings import SEED
 from decoytrail.storage.scratch import stage, tidy
@@ -70,11 +70,11 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH
 
 def _encoded(docs: DataFrame, tokenization: Tokenization, seed: int) -> DataFrame:
     """The ids and curve key of each row. ``id`` wraps ``doc_id`` in a struct, so that null is a key like any other."""
+    encoder = encoder_per_worker(docs.sparkSession, tokenization)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenization)
-        for rows in row_slices(batches, ENCODE_SLICE_BYTES):
-            ids = encoder.encode(rows["text"])
+        for rows in row_slices(batches):
+            ids = encoder().encode(rows["text"])
             data, byte_offsets = flat_bytes(ids)
             offsets = byte_offsets // tokenization.id_type.itemsize
             yield (

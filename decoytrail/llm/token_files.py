@@ -19,10 +19,9 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from decoytrail.llm.batches import flat_bytes, row_slices
-from decoytrail.llm.tokens import ENCODE_SLICE_BYTES, Encoder, Tokenization, as_uint32
+from decoytrail.llm.batches import SLICE_BYTES, flat_bytes, row_slices
+from decoytrail.llm.tokens import Encoder, Tokenization, as_uint32, encoder_per_worker
 from decoytrail.operators.ordering import OrderedGroups
 from decoytrail.storage import paths
 from decoytrail.storage.scratch import stage, tidy
@@ -64,11 +63,12 @@ def write_token_files(
     if paths.exists(docs.sparkSession, folder):
         raise FileExistsError(f"{folder} already exists")
     uri = _arrow_uri(docs.sparkSession, folder)
+    encoder, id_type = encoder_per_worker(docs.sparkSession, tokenization), tokenization.id_type
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             name = f"part-{TaskContext.get().partitionId():08d}.arrows"
-            sizes = _write_stream(uri, name, _sequences(chain([first], batches), tokenization, sequence_length))
+            sizes = _write_stream(uri, name, _sequences(chain([first], batches), encoder(), id_type, sequence_length))
             yield pa.RecordBatch.from_pylist([{"file": name, **sizes}])
 
     # The partition that a row comes from spreads copies of one row over several ranges.
@@ -96,7 +96,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             yield from _documents(_open_stream(f"{uri}/{entry['file']}"), entry["first_token"])
 
-    files = spark.read.parquet(f"{folder}/{MANIFEST}").select("file", "first_token").repartition(F.col("file"))
+    manifest = spark.read.parquet(f"{folder}/{MANIFEST}").select("file", "first_token")
+    # The manifest is tiny, so Spark would give all files to one task unless it is told a number.
+    files = manifest.repartition(max(manifest.count(), 1))
     return files.mapInArrow(read_files, "doc_id BIGINT, start BIGINT, ids BINARY")
 
 
@@ -125,11 +127,12 @@ def _write_stream(uri: str, name: str, batches: Iterator[pa.RecordBatch]) -> dic
     return {"n_sequences": n_sequences, "n_tokens": n_tokens}
 
 
-def _sequences(batches: Iterable[pa.RecordBatch], tokenization: Tokenization, length: int) -> Iterator[pa.RecordBatch]:
+def _sequences(
+    batches: Iterable[pa.RecordBatch], encoder: Encoder, id_type: np.dtype, length: int
+) -> Iterator[pa.RecordBatch]:
     """Encode documents and cut their ids into rows. What does not fill a row waits for the next documents."""
-    encoder = Encoder(tokenization)
-    ids, doc_ids, ends = np.zeros(0, tokenization.id_type), pa.array([], pa.int64()), np.zeros(0, np.int64)
-    for rows in row_slices(batches, ENCODE_SLICE_BYTES):
+    ids, doc_ids, ends = np.zeros(0, id_type), pa.array([], pa.int64()), np.zeros(0, np.int64)
+    for rows in row_slices(batches, SLICE_BYTES):
         data, offsets = flat_bytes(encoder.encode(rows["text"]))
         doc_ids = pa.concat_arrays([doc_ids, rows["doc_id"]])
         ends = np.append(ends, len(ids) + offsets[1:] // ids.itemsize)

@@ -2,26 +2,27 @@
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from decoytrail.llm.batches import as_strings, cut_bytes, flat_bytes
+from decoytrail.llm.batches import GOLDEN, as_strings, cut_bytes, flat_bytes
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
-# Words repeat more within a larger slice, and encoding needs little memory per byte.
-ENCODE_SLICE_BYTES = 4 << 20
-
-# A task remembers the ids of the first distinct fragments that it meets, up to so many bytes of them.
-REMEMBERED_BYTES = 4 << 20
+# A worker remembers the ids of fragments of up to so many bytes, in 2 ** MEMO_BITS slots and about 100 MB in all.
+MEMO_KEY_BYTES = 15
+MEMO_BITS = 21
+MEMO_ID_BYTES = 24 << 20
 
 # A byte that UTF-8 never uses, so that no merge crosses it, and how many words are joined by it.
 BARRIER = "\xff"
@@ -66,6 +67,63 @@ class Tokenization:
         return cls(tokenizer.to_str(), end_id, id_type, _works_by_words(tokenizer))
 
 
+def encoder_per_worker(spark: SparkSession, tokenization: Tokenization) -> Callable[[], "Encoder"]:
+    """A function that gives tasks an encoder, the same one for all tasks that a Python worker runs in a row.
+
+    A worker keeps its copy of a broadcast value between tasks, so that copy can hold the encoder with all it remembers.
+    """
+    holder = spark.sparkContext.broadcast([])
+
+    def encoder() -> Encoder:
+        if not holder.value:
+            holder.value.append(Encoder(tokenization))
+        return holder.value[0]
+
+    return encoder
+
+
+class Memo:
+    """Remembers what a function gives for short byte strings, in a table where a new string takes an old one's slot."""
+
+    def __init__(self, function: Callable[[pa.Array], pa.Array]) -> None:
+        self._function = function
+        self._keys = np.zeros((1 << MEMO_BITS, 2), np.uint64)
+        self._entries = np.zeros(1 << MEMO_BITS, np.int32)
+        self._data, self._offsets = bytearray(), array("q", [0])
+
+    def __call__(self, strings: pa.Array) -> pa.Array:
+        """The function's values, for which it is handed each distinct unknown string once."""
+        if len(self._data) > MEMO_ID_BYTES:
+            self._keys[:], self._data, self._offsets = 0, bytearray(), array("q", [0])
+        keys, is_short = self._as_keys(strings)
+        slots = ((keys[:, 0] * GOLDEN >> 29 ^ keys[:, 0] ^ keys[:, 1]) * GOLDEN >> 64 - MEMO_BITS).view(np.int64)
+        differences = self._keys.take(slots, axis=0) ^ keys
+        unknown = np.flatnonzero(differences[:, 0] | differences[:, 1])
+
+        distinct = strings.take(unknown).dictionary_encode()
+        entries = self._entries[slots]
+        entries[unknown] = len(self._offsets) - 1 + distinct.indices.to_numpy()
+        data, offsets = flat_bytes(self._function(distinct.dictionary))
+        self._offsets.frombytes((len(self._data) + offsets[1:]).tobytes())
+        self._data += data.tobytes()
+
+        newcomers = unknown[is_short[unknown]]
+        newcomers = newcomers[np.unique(slots[newcomers], return_index=True)[1]]
+        self._keys[slots[newcomers]], self._entries[slots[newcomers]] = keys[newcomers], entries[newcomers]
+        return cut_bytes(np.frombuffer(self._data, np.uint8), np.asarray(self._offsets)).take(entries)
+
+    @staticmethod
+    def _as_keys(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Sixteen bytes that hold a short string and its length plus one. No stored key equals that of a long one."""
+        data, offsets = flat_bytes(strings)
+        lengths = np.minimum(np.diff(offsets), MEMO_KEY_BYTES + 1)
+        windows = np.ndarray(len(data) + 1, "V16", np.append(data, np.zeros(16, np.uint8)), strides=1)
+        masks = (np.tri(17, 16, -1, np.uint8) * np.uint8([255] * MEMO_KEY_BYTES + [0])).view("<u8")
+        keys = windows[offsets[:-1]].view("<u8").reshape(-1, 2) & masks.take(lengths, axis=0)
+        keys.view(np.uint8)[:, -1] = lengths + 1
+        return keys, lengths <= MEMO_KEY_BYTES
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, followed by the end id.
 
@@ -83,9 +141,8 @@ class Encoder:
         self._spelling = np.arange(256, dtype="<u2")
         hidden = np.setdiff1d(self._spelling, VISIBLE_BYTES)
         self._spelling[hidden] = 0x100 + np.arange(len(hidden))
-        # The fragments met so far and their ids. The first, which is empty, stands for the end of a document.
-        self._fragments = pa.array([b""], pa.large_binary())
-        self._ids = pa.array([np.array(tokenization.end_id, self._id_type).tobytes()], pa.large_binary())
+        self._end_id = tokenization.end_id
+        self._memo = Memo(self._encode_fragments)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One binary value per text, which holds its ids in the tokenization's ``id_type``. Null counts as empty."""
@@ -99,16 +156,10 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
-        numbered = pa.chunked_array([self._fragments, cut_bytes(data, cuts)]).dictionary_encode()
-        numbers = np.concatenate([chunk.indices.to_numpy() for chunk in numbered.chunks])[len(self._fragments) :]
-        fragments = numbered.chunks[-1].dictionary
-        known = pa.concat_arrays([self._ids, self._encode_fragments(fragments[len(self._fragments) :])])
-        n_kept = np.searchsorted(flat_bytes(fragments)[1], REMEMBERED_BYTES) - 1
-        self._fragments, self._ids = fragments[:n_kept], known[:n_kept]
-
-        firsts = np.searchsorted(cuts, offsets)
-        ids, id_offsets = flat_bytes(known.take(np.insert(numbers, firsts[1:], 0)))
-        return cut_bytes(ids, id_offsets[firsts + np.arange(len(firsts))])
+        ids, id_offsets = flat_bytes(self._memo(cut_bytes(data, cuts)))
+        firsts = id_offsets[np.searchsorted(cuts, offsets)] // self._id_type.itemsize
+        with_ends = np.insert(ids.view(self._id_type), firsts[1:], self._end_id)
+        return cut_bytes(with_ends, (firsts + np.arange(len(firsts))) * self._id_type.itemsize)
 
     def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
         matches = pc.match_substring_regex(fragments.view(pa.large_string()), r"^ ?\pL+$")
