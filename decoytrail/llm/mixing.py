@@ -117,7 +117,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> Dat
     gives a number of words per unit of weight. That number rises while the assumption is true and falls afterwards,
     so its maximum is the right one.
     """
-    totals = Staged(aggregate(sizes, [F.col("source").alias("name")], source_size="sum(size)"), words="sum(source_size)")
+    per_source = aggregate(sizes, [F.col("source").alias("name")], source_size="sum(size)")
+    totals = Staged(per_source, words="sum(source_size)")
     if totals.count > MAX_SOURCES:
         raise ValueError(f"a mix takes at most {MAX_SOURCES} sources; group the {totals.count} sources first")
     given = aggregate(weights.select("source", "weight").where("weight > 0"), ["source"], weight="sum(double(weight))")

@@ -64,7 +64,7 @@ def spanning_links(members: Sequence[Member], threshold: float) -> Iterator[tupl
 
 
 def similarity_bounds(bags: Sequence[Bag], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """An upper bound on the probability Jaccard of each bag in ``left`` with each in ``right``.
+    """An upper bound on the probability Jaccard of each bag in ``left`` with each other bag in ``right``.
 
     If two bags have the shares ``f`` and ``g`` of their weight on common shingles, their similarity is at most
     ``1 / (1 / f + 1 / g - 1)``, and exactly that where all weights are equal.

@@ -104,7 +104,8 @@ def score_toxicity(
 def drop_toxic(docs: DataFrame, scores: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose score is below ``threshold``."""
     rejected = scores.where(F.col("score") >= threshold).select("row_key")
-    return lookup(docs.select(row_key(), F.struct("*").alias("row")), rejected, ["row_key"], "left_anti").select("row.*")
+    whole = docs.select(row_key(), F.struct("*").alias("row"))
+    return lookup(whole, rejected, ["row_key"], "left_anti").select("row.*")
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int) -> DataFrame:
