@@ -69,9 +69,12 @@ class WordHasher:
     """Splits texts into lower-cased words and hashes them to 64 bits.
 
     A word is a run of characters other than white space or, with ``alphanumeric``, a run of letters and digits.
+    With ``stem_length``, a longer word is preceded by a hash of its first so many characters, which the forms of one
+    word tend to share.
     """
 
-    def __init__(self, alphanumeric: bool = False) -> None:
+    def __init__(self, alphanumeric: bool = False, stem_length: int | None = None) -> None:
+        self._stem_length = stem_length
         characters = np.arange(0x110000, dtype="<u4").view("<U1")
         self._in_word = np.char.isalnum(characters) if alphanumeric else ~np.char.isspace(characters)
 
@@ -86,4 +89,9 @@ class WordHasher:
         powers = np.cumprod(np.full(len(points), GOLDEN, np.uint64))
         inverse_powers = powers[len(points) - 1 - starts] * pow(GOLDEN, -len(points), 2**64)
         hashes = scramble(np.add.reduceat(powers * points, edges)[::2] * inverse_powers)
+        if self._stem_length:
+            long = np.flatnonzero(edges[1::2] - starts > self._stem_length)
+            stems = points[starts[long, None] + np.arange(self._stem_length)].astype(np.uint64)
+            stem_hashes = scramble(stems @ scramble(np.arange(self._stem_length, dtype=np.uint64) + GOLDEN))
+            hashes, starts = np.insert(hashes, long, stem_hashes), np.insert(starts, long, starts[long])
         return hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in lowered]))

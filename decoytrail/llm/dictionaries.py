@@ -41,8 +41,8 @@ class Dictionaries(NamedTuple):
     def train(cls, toxic: Sequence[np.ndarray], ordinary: Sequence[np.ndarray]) -> "Dictionaries":
         """Train on the texts of the two classes, each given as the hashes of its words."""
         toxic_words, ordinary_words = (np.concatenate([np.zeros(0, np.uint64), *texts]) for texts in (toxic, ordinary))
-        is_typical = np.isin(toxic_words, _typical_words(toxic_words, ordinary_words))
-        return cls(_train(toxic_words[is_typical]), _train(ordinary_words))
+        typical_text = toxic_words[np.isin(toxic_words, _typical_words(toxic_words, ordinary_words))]
+        return cls(_completed(_train(typical_text), typical_text), _train(ordinary_words))
 
 
 class WindowMeter:
@@ -103,6 +103,13 @@ def _train(words: np.ndarray) -> bytes:
     return codes[:DICTIONARY_BYTES]
 
 
+def _completed(dictionary: bytes, words: np.ndarray) -> bytes:
+    """The trainer favours frequent segments. Add the rarer words that it left out, up to a dictionary's size."""
+    distinct, counts = np.unique(words, return_counts=True)
+    leading = distinct[np.argsort(-counts, kind="stable")[: DICTIONARY_BYTES // CODE_BYTES]]
+    return dictionary + b"".join(code for code in map(_codes, leading[:, None]) if code not in dictionary)
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters.from_level(
         LEVEL, strategy=zstandard.STRATEGY_LAZY, search_log=3, min_match=7, hash_log=18, chain_log=17, window_log=18

@@ -24,6 +24,9 @@ from decoytrail.storage.scratch import stage, tidy
 
 WINDOW_WORDS = 16
 
+# The start of a longer word counts as a word too, so that few labels suffice to learn an insult with many forms.
+STEM_LENGTH = 6
+
 # The savings, in bytes, among which calibration chooses. One known word saves about 12.
 MARGINS = (4, 8, 11, 20, 32)
 
@@ -108,6 +111,11 @@ def drop_toxic(docs: DataFrame, scores: DataFrame, threshold: float = 0.5) -> Da
     return lookup(whole, rejected, ["row_key"], "left_anti").select("row.*")
 
 
+def word_hasher() -> WordHasher:
+    """How texts are cut into the words that the dictionaries know."""
+    return WordHasher(alphanumeric=True, stem_length=STEM_LENGTH)
+
+
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int) -> DataFrame:
     shuffled = labels.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     drawn = stack(*(shuffled.where(side).orderBy("draw").limit(max_rows) for side in ("label", "NOT label")))
@@ -119,7 +127,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, s
 def _train(sample: pa.Table) -> tuple[Dictionaries, pa.Table]:
     """The dictionaries of the whole sample, and the hits of each text under those of the other folds."""
     sample = sample.sort_by("checksum")
-    hasher, texts = WordHasher(alphanumeric=True), []
+    hasher, texts = word_hasher(), []
     for some in text_slices(sample["text"].chunks):
         words, offsets = hasher(as_strings(some))
         texts += np.split(words, offsets[1:-1])
@@ -151,7 +159,7 @@ def _profile(meter: WindowMeter, words: np.ndarray, offsets: np.ndarray) -> dict
 
 def _profiles(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, meter = WordHasher(alphanumeric=True), WindowMeter(dictionaries, WINDOW_WORDS)
+        hasher, meter = word_hasher(), WindowMeter(dictionaries, WINDOW_WORDS)
         for rows in row_slices(batches):
             yield pa.record_batch({"row_key": rows["row_key"], **_profile(meter, *hasher(as_strings(rows["text"])))})
 
@@ -170,10 +178,10 @@ def _calibrate(labelled: DataFrame) -> tuple[int, tuple[float, ...]]:
     per_margin = labelled.selectExpr("label", "n_windows", "posexplode(hits) AS (choice, n_hits)")
     features = F.array(*_features(F.col("n_hits"), F.col("n_windows"))).alias("features")
     cells = per_margin.groupBy("choice", features, "label").count().collect()
-    # One imagined ordinary text without hits keeps the scores low where labels are lacking.
-    prior = ([1.0, 0.0, 0.0, 0.0], False, 1)
+    # Two imagined ordinary texts, one without a hit and one with a chance hit, keep scores low where labels are few.
+    prior = [([1.0, 0.0, 0.0, 0.0], False, 1), ([1.0, 1.0, np.log1p(1), np.log1p(32)], False, 1)]
     fits = {
-        margin: _fit_logistic(*map(np.array, zip(prior, *sorted(c[1:] for c in cells if c.choice == choice))))
+        margin: _fit_logistic(*map(np.array, zip(*prior, *sorted(c[1:] for c in cells if c.choice == choice))))
         for choice, margin in enumerate(MARGINS)
     }
     best = min(MARGINS, key=lambda margin: fits[margin][0])

@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from decoytrail.frames import literal_rows
-from decoytrail.llm.batches import WordHasher
-from decoytrail.llm.dictionaries import WindowMeter
-from decoytrail.llm.toxicity import WINDOW_WORDS, drop_toxic, score_toxicity
+from decoytrail.llm.batches import scramble
+from decoytrail.llm.dictionaries import Dictionaries, WindowMeter
+from decoytrail.llm.toxicity import WINDOW_WORDS, drop_toxic, score_toxicity, word_hasher
 from tests.llm.corpora import INSULTS, corpus, edited, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -38,12 +39,21 @@ def test_held_out_documents_are_classified(scored):
     assert all((scores[n] >= 0.5) == is_toxic(n) for n in range(N_LABELLED, 600))
 
 
-def test_an_insult_is_found_at_any_place_in_a_window(scored):
+def test_an_insult_is_found_at_any_place_in_a_window_and_in_a_new_form(scored):
     words = prose(random.Random(2), WINDOW_WORDS - 1).split()
     texts = [" ".join([*words[:place], "Blorf!", *words[place:]]) for place in range(WINDOW_WORDS)]
     meter = WindowMeter(scored.model.dictionaries, WINDOW_WORDS)
-    savings, _ = meter.savings(*WordHasher(alphanumeric=True)([*texts, "dunz", " ".join(words)]))
-    assert (savings >= scored.model.margin).tolist() == [True] * (WINDOW_WORDS + 1) + [False]
+    savings, owners = meter.savings(*word_hasher()([*texts, "dunz", "snargling", " ".join(words)]))
+    assert owners[savings >= scored.model.margin].tolist() == list(range(WINDOW_WORDS + 2))
+
+
+def test_rare_insults_stay_in_a_dictionary_full_of_frequent_ones():
+    dice = np.random.default_rng(1)
+    frequent, rare, everyday = np.split(scramble(np.arange(1, 500, dtype=np.uint64)), [10, 110])
+    toxic = dice.permutation(np.concatenate([frequent.repeat(4000), rare.repeat(5), everyday.repeat(10)]))
+    meter = WindowMeter(Dictionaries.train([toxic], [dice.choice(everyday, 400_000)]), WINDOW_WORDS)
+    savings, _ = meter.savings(rare, np.arange(len(rare) + 1))
+    assert savings.min() >= 8
 
 
 def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, scored):
