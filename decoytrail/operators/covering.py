@@ -159,18 +159,16 @@ def walk_again(walks: DataFrame, menus: DataFrame, settings: AuditSettings, by:
     if HubHops.COLUMN in walks.columns:
         chosen = f"coalesce({chosen}, {HubHops.NEXT_NODE})"
         carried.append(HubHops.COLUMN)
-    choose = ["path", f"IF(is_moving AND {OPEN_UNTIL} >= walk_id, {chosen}, NULL) AS next"]
-    advance = [
-        "IF(next IS NULL, path, concat(path, array(next))) AS path",
-        # An ended walk joins on an arbitrary key, so such walks neither pile up in one task nor fetch a menu.
-        "coalesce(next, xxhash64(walk_id)) AS node",
-        "next IS NOT NULL AS is_moving",
-    ]
-
-    walks = walks.selectExpr(*carried, "array(start_id) AS path", "start_id AS node", "true AS is_moving")
+    advanced = "IF(next IS NULL, path, concat(path, array(next)))"
+    hop = [f"{advanced} AS path", f"IF(next = node AND {OPEN_UNTIL} >= walk_id, {chosen}, NULL) AS next"]
+    # An ended walk joins on an arbitrary key, so such walks neither pile up in one task nor fetch a menu.
+    same_place = ["node = coalesce(next, xxhash64(walk_id))", *(f"{name} = menu_{name}" for name in by)]
+    menus = menus.withColumnsRenamed({name: f"menu_{name}" for name in by})
+
+    walks = walks.selectExpr(*carried, "array_repeat(0L, 0) AS path", "start_id AS next")
     for step in range(1, settings.max_walk_length):
         # Both sides come straight from a shuffle, so adaptive execution splits the walks at a hot node.
-        walks = walks.join(menus, [*by, "node"], "left").selectExpr(*carried, *choose).selectExpr(*carried, *advance)
+        walks = walks.join(menus, F.expr(" AND ".join(same_place)), "left").selectExpr(*carried, *hop)
         if step % HOPS_PER_PLAN == 0:
             walks = stage(walks)
-    return walks.selectExpr(*by, "walk_id", "path AS new_path")
+    return walks.selectExpr(*by, "walk_id", f"{advanced} AS new_path")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from decoytrail.frames import aggregate, stack, unroll
 from decoytrail.operators.joins import lookup
-from decoytrail.operators.tries import VISIT_NO, slot_tried
+from decoytrail.operators.tries import N_VISITS, VISIT_NO, slot_tried
 from decoytrail.operators.walks import NEVER
 from decoytrail.settings import AuditSettings
 from decoytrail.storage.scratch import Staged, stage
@@ -69,7 +69,7 @@ class HubHops:
         departures = walks.selectExpr(*self._by, "walk_id", f"slice(path, 1, {max_length - 1}) AS path")
         nodes = departures.selectExpr("*", "explode(array_distinct(path)) AS node")
         return (
-            lookup(nodes.selectExpr(*self._hub, "walk_id", f"{VISIT_NO} AS n"), menus.where("is_hub"), self._hub)
+            lookup(nodes.selectExpr(*self._hub, "walk_id", f"{N_VISITS} AS n"), menus.where("is_hub"), self._hub)
             .where("own_claim IS NULL OR own_claim >= walk_id")
             .selectExpr("*", f"explode(sequence(1, greatest(n + 1, {max_length // 2}))) AS visit_no")
             .selectExpr(*self._hub, "walk_id", "visit_no", "visit_no <= n AS on_path", "own_claim", "n_slots", "n_free")

@@ -15,8 +15,9 @@ from itertools import count
 
 from decoytrail.functions.draws import draw, draw_value, extended
 
-# How often the walk has stood at the node, this time included.
-VISIT_NO = "size(path) - size(array_remove(path, node))"
+# How often the node is on the path, and the number of the visit for a walk that now steps onto it.
+N_VISITS = "size(path) - size(array_remove(path, node))"
+VISIT_NO = f"{N_VISITS} + 1"
 
 # After so many tries per slot, the chance that an open slot was missed is below 1e-27.
 TRIES_PER_SLOT = 64
@@ -35,7 +36,7 @@ def slots_tried(seed: int, subject: Sequence[int], n_candidates: int) -> Iterato
 
 
 def first_open(seed: int, by: Sequence[str]) -> str:
-    """SQL for the next node of the walk ``(walk_id, path)`` at ``node``, or null if no edge is open.
+    """SQL for the next node of walk ``walk_id``, which has come to ``node`` by ``path``, or null if no edge is open.
 
     The node has ``n_slots`` edges, the first ``n_free`` of them to unmatched nodes. ``options`` is an array of
     ``(slot, dst, claim)``, where an edge is open to the walks up to its claim. Longer stretches of the sequence are

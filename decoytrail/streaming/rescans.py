@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from decoytrail.frames import stack
 from decoytrail.functions.features import value_set
 from decoytrail.jobs.maintenance import QUARANTINED_LINES
 from decoytrail.operators.history import newer_scans
@@ -25,13 +26,14 @@ def classify_rescans(
     """Keep the table ``outcomes``, which describes each node's latest valid line, and the table ``quarantine``.
 
     A line that is older than the stored one is dropped before it is matched. The base nodes are stored once under
-    their similarity keys, so a batch reads only the buckets of its own keys.
+    their similarity keys and the change log by node, so a batch reads only the buckets of its own keys.
     """
     spark = lines.sparkSession
     quarantine = StoredTable(spark, f"{output}/quarantine", QUARANTINED_LINES)
     outcomes = StoredTable(spark, f"{output}/outcomes", OUTCOMES, ["obs_id"])
     keys = PrefixKeys(threshold)
     keyed_base = bucketed_copy(keys.added_to(base_nodes.withColumn("features", value_set()), PARTNER), ["key", "id"])
+    log = bucketed_copy(node_changes.select("node_id", "change").distinct(), ["node_id", "change"])
 
     def update_outcomes(batch: DataFrame, batch_id: int) -> None:
         quarantine.append(malformed_lines(batch), batch_id)
@@ -42,7 +44,8 @@ def classify_rescans(
             wanted = stage(keys.added_to(value_sets(scans.rows), ASKING).select("key").distinct())
             offered = lookup(keyed_base.read(near=wanted), wanted, ["key"], "left_semi")
             partners = stage(offered.select(*base_nodes.columns).distinct())
-            classified = classify(best_matches(SetIndex(scans.rows, partners, threshold)), partners, node_changes)
+            entries = log.read(near=stack(scans.rows, partners).selectExpr("id AS node_id"))
+            classified = classify(best_matches(SetIndex(scans.rows, partners, threshold)), partners, entries)
             described = scans.rows.withColumnRenamed("id", "obs_id").join(classified, "obs_id", "left")
             outcomes.merge(described, batch_id=batch_id)
 

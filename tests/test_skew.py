@@ -29,25 +29,26 @@ def small_skew_limits(configure):
             "spark.sql.shuffle.partitions": 16,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
         }
     )
 
 
 def test_both_kinds_of_hop_join_split_the_walks_at_a_hot_node(spark, small_skew_limits):
     starts = spark.range(1, 40_000, 1, 8).selectExpr("xxhash64(id) AS id", "xxhash64(id) AS start_id", "id AS walk_id")
-    menus = starts.selectExpr(
-        "id AS node",
+    edges = starts.select("id").union(spark.range(1)).selectExpr("id AS src", "0L AS dst")
+    menus = edges.selectExpr(
+        "src AS node",
         "1L AS n_slots",
         "1L AS n_free",
         "bigint(NULL) AS own_claim",
         f"array(struct(0L AS slot, 0L AS dst, {NEVER} AS claim)) AS options",
     )
-    edges = starts.select("id").union(spark.range(1)).selectExpr("id AS src", "0L AS dst")
     for walks in (
         independent_walks(edges, starts, max_length=3),
         walk_again(starts, menus, AuditSettings(max_walk_length=3)),
     ):
-        assert len(walks.collect()) == 39_999
+        assert [path[1:] for _, path in walks.collect()] == [[0, 0]] * 39_999
         assert "skew=true" in walks._jdf.queryExecution().executedPlan().toString()
 
 
