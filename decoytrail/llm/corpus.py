@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from decoytrail.frames import literal_rows
 from decoytrail.functions.draws import uniform
 
-ROW_KEY = "row_key STRUCT<doc_id: BIGINT, checksum: BIGINT>"
+KEY_TYPE = "STRUCT<doc_id: BIGINT, checksum: BIGINT>"
+ROW_KEY = f"row_key {KEY_TYPE}"
 
 # Texts are sampled in levels, so many of which halve the share of texts that lie above.
 LEVELS_PER_HALVING = 16
@@ -16,8 +17,8 @@ LEVELS_PER_HALVING = 16
 
 def row_key(*content: str) -> Column:
     """``row_key``: the id and a checksum of the text and other ``content``, which tell rows with one id apart."""
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text", *content).alias("checksum")).alias("row_key")
+    # With the nullable type of a stored key, a join needs no cast and can reuse an earlier shuffle by this key.
+    return F.struct("doc_id", F.xxhash64("text", *content)).cast(KEY_TYPE).alias("row_key")
 
 
 def fetch_rows(docs: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:
