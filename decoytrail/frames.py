@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from decoytrail.settings import task_rows
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """Union by column name. A column that a frame lacks is null in its rows."""
@@ -36,6 +38,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(_arrow_table(rows, to_arrow_schema(struct)), struct)
 
 
+def compact(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Merge the partitions of about ``n_rows`` narrow rows down to what they need, which saves tasks and files."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, n_rows // task_rows(spark)))
+
+
 def unroll(rows: DataFrame, first: str, count: str, name: str) -> DataFrame:
     """Repeat each row ``count`` times, with ``name`` counting up from ``first``. Both are SQL expressions.
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decoytrail.frames import aggregate, solve_groups
+from decoytrail.frames import aggregate, compact, solve_groups
 from decoytrail.operators.graph import both_ways
 from decoytrail.operators.joins import lookup
 from decoytrail.settings import task_rows
@@ -18,7 +18,7 @@ LABELS = "id BIGINT, label BIGINT"
 CONTRACTION_RADIUS = 3
 
 
-def connected_labels(link_rows: DataFrame) -> DataFrame:
+def connected_labels(link_rows: DataFrame, radius: int = CONTRACTION_RADIUS) -> DataFrame:
     """Give linked vertices the same ``label`` exactly if they are connected: ``(id, label)``.
 
     A label is the id of some member. Vertices that have only self-loops are left out.
@@ -30,12 +30,12 @@ def connected_labels(link_rows: DataFrame) -> DataFrame:
     remaining = Staged(_undirected(link_rows))
     layers = []
     for level in count():
-        layers.append(stage(_leaders(remaining.rows, level)))
+        layers.append(stage(compact(_leaders(remaining.rows, level, radius), remaining.count)))
         contracted = remaining.rows
         for end in ("src", "dst"):
             renamed = layers[-1].selectExpr(f"id AS {end}", "label")
             contracted = lookup(contracted, renamed, [end]).drop(end).withColumnRenamed("label", end)
-        previous, remaining = remaining, Staged(_undirected(contracted))
+        previous, remaining = remaining, Staged(compact(_undirected(contracted), remaining.count))
         previous.discard()
         if remaining.count <= task_rows(link_rows.sparkSession):
             break
@@ -52,11 +52,11 @@ def _undirected(link_rows: DataFrame) -> DataFrame:
     return link_rows.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
-def _leaders(link_rows: DataFrame, level: int) -> DataFrame:
+def _leaders(link_rows: DataFrame, level: int, radius: int) -> DataFrame:
     first_ranking = f"min_by(label, xxhash64({level}, label))"
     neighbors = both_ways(link_rows)
     inbox = neighbors.selectExpr("src", f"IF(xxhash64({level}, src) < xxhash64({level}, dst), src, dst) AS label")
-    for _ in range(CONTRACTION_RADIUS - 1):
+    for _ in range(radius - 1):
         known = aggregate(inbox, ["src"], label=first_ranking).withColumnRenamed("src", "dst")
         inbox = lookup(neighbors, known, ["dst"])
     return aggregate(inbox, ["src"], label=first_ranking).withColumnRenamed("src", "id")
