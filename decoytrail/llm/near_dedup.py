@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decoytrail.frames import aggregate
+from decoytrail.frames import aggregate, compact
 from decoytrail.llm.batches import WordHasher, as_strings, row_slices
 from decoytrail.llm.corpus import ROW_KEY, fetch_rows, row_key
 from decoytrail.llm.probminhash import band_keys, shingle_bags, signatures
@@ -110,11 +110,12 @@ def _classes(docs: DataFrame, sketches: DataFrame, settings: NearDuplicateSettin
         load="first(load)",
         bands="first(bands)",
     )
-    nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
-    labelled = stage(_with_labels(nodes.drop("bands"), _connect(docs, nodes, settings)))
+    nodes = Staged(distinct.withColumn("node", F.monotonically_increasing_id()))
+    labels = _connect(docs, nodes.rows, settings)
+    labelled = stage(compact(_with_labels(nodes.rows.drop("bands"), labels), nodes.count))
     classes = aggregate(labelled, ["label"], keeper="min(best).row_key", class_size="sum(n_rows)")
     described = lookup(labelled, classes, ["label"])
-    return stage(described.selectExpr("content", "keeper", "class_size", "best.row_key = keeper AS is_keeper"))
+    return described.selectExpr("content", "keeper", "class_size", "best.row_key = keeper AS is_keeper")
 
 
 def _with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -132,13 +133,15 @@ def _connect(docs: DataFrame, nodes: DataFrame, settings: NearDuplicateSettings)
         return stage(links_in_tiles(tiles.join(texts, "node"), settings.shingle_words, settings.threshold))
 
     links = verified(_dealt_tiles(members.rows))
-    labels = stage(connected_labels(links))
+    # The links of a tile mostly fan out from one member, so a short reach contracts them well.
+    labels = stage(compact(connected_labels(links, radius=1), members.count))
     if not members["n_in_large"]:
         return labels
-    undecided = _undecided(_with_labels(members.rows.where("n_blocks > 1"), labels), texts, settings)
+    in_large = Staged(compact(_with_labels(members.rows.where("n_blocks > 1"), labels), members.count))
+    undecided = _undecided(in_large, texts, settings)
     if not undecided.count:
         return labels
-    return connected_labels(links.union(verified(_crossed_tiles(undecided.rows, settings))))
+    return connected_labels(links.union(verified(_crossed_tiles(undecided.rows, settings))), radius=1)
 
 
 def _circles(nodes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -150,8 +153,9 @@ def _circles(nodes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     entries = ranked.selectExpr("node", "draw", "explode(bands) AS bucket")
     shared = aggregate(entries, ["bucket"], circle="min(draw)", n="count(*)").where("n > 1").drop("n")
     memberships = lookup(entries.drop("draw"), shared, ["bucket"]).select("circle", "node").distinct()
-    members = stage(memberships.join(ranked.select("node", "draw", "load"), "node"))
-    return lookup(members, aggregate(members, ["circle"], n_blocks=_blocks("true", settings)), ["circle"])
+    members = Staged(memberships.join(ranked.select("node", "draw", "load"), "node"))
+    sizes = aggregate(members.rows, ["circle"], n_blocks=_blocks("true", settings))
+    return compact(lookup(members.rows, sizes, ["circle"]), members.count)
 
 
 def _blocks(condition: str, settings: NearDuplicateSettings) -> str:
@@ -165,18 +169,18 @@ def _dealt_tiles(members: DataFrame) -> DataFrame:
     return dealt.selectExpr(tile, "node", "node AS label", "true AS on_left", "true AS on_right")
 
 
-def _in_divided_circles(members: DataFrame) -> DataFrame:
-    divided = aggregate(members, ["circle"], is_divided="min(label) != max(label)").where("is_divided")
-    return lookup(members, divided.select("circle"), ["circle"], "left_semi")
+def _in_divided_circles(members: Staged) -> Staged:
+    divided = aggregate(members.rows, ["circle"], is_divided="min(label) != max(label)").where("is_divided")
+    return Staged(compact(lookup(members.rows, divided.select("circle"), ["circle"], "left_semi"), members.count))
 
 
-def _undecided(members: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> Staged:
+def _undecided(members: Staged, texts: DataFrame, settings: NearDuplicateSettings) -> Staged:
     """The members of large circles that may yet have a link to another class.
 
     A text cannot, if more than ``1 - threshold`` of its weight lies on shingles that no other class has. That rules
     out, at linear cost, the crowds of texts that merely share a passage or a template.
     """
-    members = stage(_in_divided_circles(stage(members)))
+    members = _in_divided_circles(members)
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -190,12 +194,12 @@ def _undecided(members: DataFrame, texts: DataFrame, settings: NearDuplicateSett
                 .append_column("share", np.concatenate([bag.weights / bag.weights.sum() for bag in bags]))
             )
 
-    labelled_texts = texts.join(members.select("node", "label").distinct(), "node")
+    labelled_texts = texts.join(members.rows.select("node", "label").distinct(), "node")
     shingles = labelled_texts.mapInArrow(list_shingles, "node BIGINT, label BIGINT, shingle BIGINT, share DOUBLE")
     private = aggregate(shingles, ["shingle"], is_private="min(label) = max(label)").where("is_private")
     apart = aggregate(lookup(shingles, private, ["shingle"], "left_semi"), ["node"], private_share="sum(share)")
     apart = apart.where(F.col("private_share") > 1 - settings.threshold + BOUND_TOLERANCE)
-    return Staged(_in_divided_circles(stage(members.join(apart, "node", "left_anti"))))
+    return _in_divided_circles(Staged(compact(members.rows.join(apart, "node", "left_anti"), members.count)))
 
 
 def _crossed_tiles(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
