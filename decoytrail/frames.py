@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from decoytrail.settings import task_rows
 
+# Fewer rows than this are not worth a task of their own.
+SPREAD_ROWS = 25_000
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """Union by column name. A column that a frame lacks is null in its rows."""
@@ -44,6 +47,12 @@ def compact(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.coalesce(max(spark.sparkContext.defaultParallelism, n_rows // task_rows(spark)))
 
 
+def spread(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
+    """Shuffle about ``n_rows`` rows that cost far more work than their bytes, by which Spark would merge the tasks."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(partitions, n_rows // SPREAD_ROWS + 1), *keys)
+
+
 def unroll(rows: DataFrame, first: str, count: str, name: str) -> DataFrame:
     """Repeat each row ``count`` times, with ``name`` counting up from ``first``. Both are SQL expressions.
 

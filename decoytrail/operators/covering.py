@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decoytrail.frames import aggregate, stack
+from decoytrail.frames import aggregate, compact, side_by_side, spread, stack
 from decoytrail.operators.graph import HOPS_PER_PLAN, weighted_links
 from decoytrail.operators.hubs import HubHops
 from decoytrail.operators.joins import lookup, with_flag
@@ -57,63 +57,73 @@ def covering_walks(
         by: Integer columns that name separate networks.
     """
     columns = [*by, "start_id", "walk_id", "path"]
-    watched, hubs = _first_watch(edges, matched, settings, by)
-    walks = Staged(starts.selectExpr(*by, "start_id", "walk_id", "array(start_id) AS path"), unsettled="min(walk_id)")
+    (watched, n_watched, hubs), walks = side_by_side(
+        edges.sparkSession,
+        lambda: _first_watch(edges, matched, settings, by),
+        lambda: Staged(starts.selectExpr(*columns[:-1], "array(start_id) AS path"), unsettled="min(walk_id)"),
+    )
     earlier = [] if visited is None else [visited.selectExpr(*by, "node_id AS dst", "first_walk AS walk_id")]
-    settled, n_taken, spent_menus = [], 0, []
+    settled, n_taken, n_walks, spent_menus = [], 0, walks.count, []
     while (unsettled := walks["unsettled"]) is not None:
         visits = stack(walks.rows.selectExpr(*by, "explode(path) AS dst", "walk_id"), *earlier)
         claims = aggregate(visits, [*by, "dst"], lowest="min(walk_id)")
-        menus = Staged(_menus(watched, claims, unsettled, by), n_taken="count_if(is_taken)")
+        menus = Staged(
+            _menus(watched, n_watched, claims, unsettled, by),
+            n_taken="count_if(is_taken)",
+            n_stirred="count_if(is_stirred AND NOT is_taken)",
+            n_watched="sum(IF(is_taken, 0, size(options) + 1))",
+        )
         n_taken += menus["n_taken"]
         log.info("the walks before number %d are final and hold %d matched nodes", unsettled, n_taken)
+        if not menus["n_stirred"]:
+            break
         settled.append(walks.rows.where(f"walk_id < {unsettled}").select(*columns))
         if n_taken >= enough:
-            return stage(stack(*settled))
+            return stage(compact(stack(*settled), n_walks))
 
-        open_menus, moving = menus.rows.where("NOT is_taken"), walks.rows.where(f"walk_id >= {unsettled}")
+        open_menus = menus.rows.where("NOT is_taken")
+        moving = walks.rows.where(f"walk_id >= {unsettled}").select(*columns)
         with scratch_scope() as spent:
-            disturbed = _disturbed(moving, open_menus, by)
+            calm, disturbed = _by_disturbance(moving, open_menus, by)
             disturbed = hubs.with_hops(stage(disturbed), open_menus) if hubs else disturbed
-            walks = Staged(
-                moving.join(walk_again(disturbed, open_menus, settings, by), [*by, "walk_id"], "left").selectExpr(
-                    *by, "start_id", "walk_id", "coalesce(new_path, path) AS path", "new_path != path AS has_changed"
-                ),
-                unsettled="min(IF(has_changed, walk_id, NULL))",
+            redone = walk_again(disturbed, open_menus, settings, by, kept=["start_id", "old_path"]).selectExpr(
+                *columns[:-1], "new_path AS path", "new_path != old_path AS has_changed"
             )
+            walks = Staged(stack(calm, redone), unsettled="min(IF(has_changed, walk_id, NULL))")
             spent.keep(walks)
             spent += spent_menus
-        watched, earlier, spent_menus = _still_watched(open_menus, by), [], [menus]
-    return stage(stack(*settled, walks.rows.select(*columns)))
+        watched, n_watched, earlier, spent_menus = _still_watched(open_menus, by), menus["n_watched"], [], [menus]
+    return stage(compact(stack(*settled, walks.rows.select(*columns)), n_walks))
 
 
 def _first_watch(
     edges: DataFrame, matched: DataFrame, settings: AuditSettings, by: Sequence[str]
-) -> tuple[DataFrame, HubHops | None]:
-    """The rows by which nodes watch claims, and the hops out of hubs if there are any.
+) -> tuple[DataFrame, int, HubHops | None]:
+    """The rows by which nodes watch claims, about how many they are, and the hops out of hubs if there are any.
 
     A ``node`` has a row ``(slot, dst, is_claimable, claim)`` for each of its edges, and one without a slot for itself.
     A hub has only the latter.
     """
     node = [*by, "node"]
     link_rows = with_flag(weighted_links(edges, by), matched.selectExpr(*by, "node_id AS dst"), "is_claimable")
-    slots = stage(edge_slots(link_rows, ["is_claimable", "dst"], by).withColumnRenamed("src", "node"))
+    most_slots = hub_links(edges.sparkSession)
+    numbered = Staged(edge_slots(link_rows, ["is_claimable", "dst"], by), n_hubs=f"count_if(slot = {most_slots})")
+    slots = numbered.rows.withColumnRenamed("src", "node")
     nodes = aggregate(
         stack(slots, matched.selectExpr(*by, "node_id AS node")),
         node,
         n_slots="count(slot)",
         n_free="count_if(NOT is_claimable)",
+        is_hub=f"count(slot) > {most_slots}",
         is_matched="bool_or(slot IS NULL)",
     )
-    is_hub = F.col("n_slots") > hub_links(edges.sparkSession)
-    nodes = Staged(nodes.withColumn("is_hub", is_hub), hubs="count_if(is_hub)")
     hubs = None
-    if nodes["hubs"]:
-        hub_ids = nodes.rows.where("is_hub").select(*node)
+    if numbered["n_hubs"]:
+        hub_ids = stage(slots.where(f"slot = {most_slots}").select(*node))
         hubs = HubHops(stage(lookup(slots, hub_ids, node, "left_semi")), settings, by)
         slots = lookup(slots, hub_ids, node, "left_anti")
-    own = nodes.rows.withColumnRenamed("is_matched", "is_claimable").selectExpr("*", "node AS dst")
-    return stack(slots, own).selectExpr("*", "bigint(NULL) AS claim"), hubs
+    own = nodes.withColumnRenamed("is_matched", "is_claimable").selectExpr("*", "node AS dst")
+    return stack(slots, own).selectExpr("*", "bigint(NULL) AS claim"), numbered.count, hubs
 
 
 def _still_watched(menus: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -122,7 +132,7 @@ def _still_watched(menus: DataFrame, by: Sequence[str]) -> DataFrame:
     return menus.selectExpr(*by, "node", "n_slots", "n_free", "is_hub", f"inline(concat(options, array({own})))")
 
 
-def _menus(watched: DataFrame, claims: DataFrame, unsettled: int, by: Sequence[str]) -> DataFrame:
+def _menus(watched: DataFrame, n_watched: int, claims: DataFrame, unsettled: int, by: Sequence[str]) -> DataFrame:
     """One row per ``node``, with the edges that some walk may still take as its ``options``.
 
     Its ``own_claim`` is null if it is unmatched, and it ``is_taken`` if a final walk holds it. It ``is_stirred`` if a
@@ -132,7 +142,7 @@ def _menus(watched: DataFrame, claims: DataFrame, unsettled: int, by: Sequence[s
         "*", f"coalesce(IF(is_claimable, lowest, NULL), {NEVER}) AS new_claim"
     )
     return aggregate(
-        claimed,
+        spread(claimed, n_watched, [*by, "node"]),
         [*by, "node"],
         n_slots="max(n_slots)",
         n_free="max(n_free)",
@@ -145,17 +155,20 @@ def _menus(watched: DataFrame, claims: DataFrame, unsettled: int, by: Sequence[s
     )
 
 
-def _disturbed(walks: DataFrame, menus: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The walks that have a stirred node on their path."""
+def _by_disturbance(walks: DataFrame, menus: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The walks that have no stirred node on their path, and with their ``old_path`` those that have one."""
     steps = walks.selectExpr(*by, "walk_id", "explode(path) AS node")
-    stirred = steps.join(menus.where("is_stirred"), [*by, "node"], "left_semi").select(*by, "walk_id").distinct()
-    return walks.join(stirred, [*by, "walk_id"], "left_semi")
+    stirred = steps.join(menus.where("is_stirred"), [*by, "node"], "left_semi").select(*by, "walk_id")
+    calm, disturbed = (walks.join(stirred, [*by, "walk_id"], how) for how in ("left_anti", "left_semi"))
+    return calm, disturbed.selectExpr("*", "path AS old_path")
 
 
-def walk_again(walks: DataFrame, menus: DataFrame, settings: AuditSettings, by: Sequence[str] = ()) -> DataFrame:
-    """The ``new_path`` of each walk under the claims in ``menus``, with one join per hop."""
+def walk_again(
+    walks: DataFrame, menus: DataFrame, settings: AuditSettings, by: Sequence[str] = (), kept: Sequence[str] = ()
+) -> DataFrame:
+    """The ``kept`` columns and the ``new_path`` of each walk under the claims in ``menus``, with one join per hop."""
     chosen = first_open(settings.seed, by)
-    carried = [*by, "walk_id"]
+    carried = [*by, "walk_id", *kept]
     if HubHops.COLUMN in walks.columns:
         chosen = f"coalesce({chosen}, {HubHops.NEXT_NODE})"
         carried.append(HubHops.COLUMN)
@@ -171,4 +184,4 @@ def walk_again(walks: DataFrame, menus: DataFrame, settings: AuditSettings, by:
         walks = walks.join(menus, F.expr(" AND ".join(same_place)), "left").selectExpr(*carried, *hop)
         if step % HOPS_PER_PLAN == 0:
             walks = stage(walks)
-    return walks.selectExpr(*by, "walk_id", f"{advanced} AS new_path")
+    return walks.selectExpr(*by, "walk_id", *kept, f"{advanced} AS new_path")
