@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from decoytrail import cli
-from decoytrail.plans import loading, logged_walks, streams
+from decoytrail.plans import loading, logged_walks, matching, streams, walks
 from tests.odd_tables import write_tables
 from tests.sample import Sample
 from tests.support import assert_same_rows, at, edge, node
@@ -31,6 +31,19 @@ STEPS = [(1, 0, 6, 0), (1, 1, 3, 0.25), (1, 2, 1, 0.5), (1, 3, 2, 0.75), (2, 0,
 STEPS += [(3, 0, 5, 7.5), (3, 1, None, 7.75), (4, 0, 5, 14)]
 LOG = [(*step, at(hour), at(4 if hour == 1.5 else hour)) for *step, hour in STEPS]
 
+# The raw records of site 1. Its observed file repeats id 2, has an edge to the unknown 9, and misspells a kind.
+SITE_RECORDS = [
+    ("base", "node", machine(1, 1, True), None),
+    ("base", "node", machine(2, 2, True), None),
+    ("base", "edge", None, (7, machine(1, 1, True), machine(2, 2, True), 8, 9, None, 0.25)),
+    ("observed", "node", machine(1, 1, True), None),
+    ("observed", "node", machine(2, 2, True), None),
+    ("observed", "node", machine(2, 4), None),
+    ("observed", "node", machine(6, 6), None),
+    ("observed", "edge", None, (7, machine(2, 4), machine(9, 9), 8, 9, 3, 0.5)),
+    ("observed", "Node", machine(3, 3), None),
+]
+
 TABLES = {
     "base_nodes": [machine(1, 1, True), machine(2, 2, True), machine(3, 3), machine(4, 4)],
     "observed_nodes": [
@@ -53,10 +66,52 @@ TABLES = {
         (5, at(3), "junk"),
     ],
     "site_manifests": [(1, "a", "Nodes:\n\tModified: [1, 1]\nEdges:\n\tRemoved:\n\t\t1: 2\n"), (2, "b", None)],
+    "site_snapshots": [(record_id, 1, *record) for record_id, record in enumerate(SITE_RECORDS)],
 }
+OBSERVED = {row[0]: row for row in TABLES["observed_nodes"]}
 
 EXPECTED = {
+    "read_graph": [
+        (1, "base", 1, 0, *machine(1, 1, True)[1:]),
+        (1, "base", 2, 1, *machine(2, 2, True)[1:]),
+        (1, "observed", 1, 3, *machine(1, 1, True)[1:]),
+        (1, "observed", 2, 4, *machine(2, 2, True)[1:]),
+        (1, "observed", 6, 6, *machine(6, 6)[1:]),
+    ],
+    "edge_list": [(2, 1, "base", 1, 2, 7, 8, 9, None, 0.25), (7, 1, "observed", 2, 9, 7, 8, 9, 3, 0.5)],
+    "embedded_node_conflicts": [(7, "from", 1, "observed", 2, "differs"), (7, "to", 1, "observed", 9, "missing")],
+    "snapshot_json_load": [(1, "base", 3, 2, 2, 1, 1, 0.25), (1, "observed", 6, 3, 2, 1, 0, 0.5)],
+    "check_inputs": [
+        (1, "base", "node", 2, False, True),
+        (1, "base", "edge", 1, False, True),
+        (1, "observed", "node", 4, False, True),
+        (1, "observed", "edge", 1, False, True),
+        *((2, snapshot, kind, 0, True, False) for snapshot in ("base", "observed") for kind in ("node", "edge")),
+    ],
+    "read_node_changes": [(1, "a", "modified", 1, None)] * 2,
+    "read_edge_changes": [(1, 5, "a", "removed", 1, 2)],
+    "site_match_outcomes": [(1, 1, 1, 1.0, "failed"), (1, 2, 2, 1.0, "success"), (1, 6, None, None, None)],
+    "site_manifest_reconcile": [(1, "added", 1, 0, 0), (1, "modified", 0, 1, 0), (1, "removed", 0, 0, 0)],
+    "parse_node_records": [
+        (1, at(0.5), *machine(1, 7)),
+        (2, at(1), *machine(1, 1, True)),
+        (3, at(2), *machine(1, 1, True)),
+        (4, at(0), *machine(6, 2, True)),
+    ],
+    "graph_vertices": [(node_id, True, *attributes) for node_id, *attributes in OBSERVED.values()],
     "valuable_nodes": [(1,), (2,)],
+    "feature_sets": [
+        *((*key, "1,10,11,12,13,14,15,16,17", 9) for key in [("base", 1), ("observed", 1), ("observed", 5)]),
+        *((*key, "1,20,21,22,23,24,25,26,27", 9) for key in [("base", 2), ("observed", 2)]),
+        ("base", 3, "0,30,31,32,33,34,35,36,37", 9),
+        ("observed", 3, "0,30,31,32,33,34,35,36,39", 9),
+        ("base", 4, "0,40,41,42,43,44,45,46,47", 9),
+        ("observed", 6, "0,60,61,62,63,64,65,66,67", 9),
+    ],
+    "jaccard_scores": [(1, 9, 9, 1.0), (2, 9, 9, 1.0), (3, 8, 10, 0.8)],
+    "similarity_join": [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 0.8), (5, 1, 1.0)],
+    "best_match": [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 0.8), (5, 1, 1.0)],
+    "decoy_cover": [(1, 2, 1, 1.0, 1), (2, 1, 0, None, 1)],
     "classify_matches": [(1, 1, 1.0, "success"), (2, 2, 1.0, "success"), (3, 3, 0.8, "skipped"), (5, 1, 1.0, "failed")],
     "verified_outcomes": [
         ("unchanged", "success", 2, 2),
@@ -79,8 +134,33 @@ EXPECTED = {
     "expected_visits": [(1, 5 / 3, 0.0), (2, 10 / 3, 10 / 3), (3, 2.0, 0.0), (5, 5 / 3, 5 / 3), (6, 1.0, 0.0)],
     "walk_length_stats": [(4, 1, 4, 10, 2.5)],
     "node_coverage": [(4, 5, 0.8)],
+    "walk_nodes": [(walk_id, step, *OBSERVED[node_id]) for walk_id, step, node_id, _ in STEPS if node_id],
+    "walk_outcomes": [(1, 4, "1,2", ""), (2, 3, "1,2", "5"), (3, 2, "", "5"), (4, 1, "", "5")],
+    "success_ratio": [(2, 4, 0.5)],
+    "outcome_sets": [("success", 1, 2), ("success", 2, 2), ("failed", 5, 1)],
+    "walk_log_validation": [(2, 1, "no_edge"), (2, 3, "gap"), (3, 1, "null_node")],
+    "coverage_cutoff": [step[:3] for step in STEPS],
+    "logged_coverage_curve": [
+        *((percent, True, 1, 3, 2, 0, 4, 4, 4.0, 1.0) for percent in (10, 20, 30, 40, 50, 60)),
+        *((percent, True, 2, 4, 2, 1, 3, 4, 3.5, 1.0) for percent in (70, 80)),
+        *((percent, False, 4, 4, 2, 1, 1, 4, 2.5, 0.5) for percent in (90, 100)),
+    ],
     "first_failure_stop": [(1, None, None, 2, 0), (2, 1, 5, 1, 1), (3, 0, 5, 0, 0), (4, 0, 5, 0, 0)],
     "sample_degree_bias": [(0, 1, 1, 1.0, 1.25), (1, 2, 1, 0.5, 0.625), (2, 2, 2, 1.0, 1.25)],
+    "node_snapshot_diff": [
+        (3, "modified", "stored_value"),
+        (4, "removed", None),
+        (5, "added", None),
+        (6, "added", None),
+    ],
+    "node_log_reconcile": [(6, "added", "unlogged", 0, False)],
+    "apply_edge_changes": [(3, 1, "kept"), (1, 2, "changed"), (2, 1, "new")],
+    "upsert_node_records": [
+        (*machine(1, 1, True), 3, at(2)),
+        (*machine(6, 2, True), 4, at(0)),
+        *((*OBSERVED[node_id], None, None) for node_id in (2, 3, 5)),
+    ],
+    "incremental_rematch": [(6, "gained", None, None, 2, 1.0)],
     "edge_snapshot_diff": [
         (1, 2, "modified", 1, 1, False),
         (3, 2, "modified", 2, 1, False),
@@ -163,6 +243,24 @@ def test_result_is_as_worked_out_by_hand(results, name):
     assert_same_rows(results[name], EXPECTED[name])
 
 
+def test_next_hops_skip_only_what_earlier_walks_took(spark, tmp_path):
+    steps = [(*step, at(), at()) for step in [(1, 0, 1), (2, 0, 5), (2, 1, 3), (3, 0, 6), (4, 0, 2)]]
+    data_dir = write_tables(tmp_path, TABLES | {"walk_steps": steps})
+    still_open = [(1, 1, 2), (2, 3, 2), (2, 3, 5)]
+    assert_same_rows(walks.out_neighbors(spark, data_dir), [*still_open, (2, 3, 1), (3, 6, 3), (3, 6, 3)])
+    assert_same_rows(walks.unvisited_neighbors(spark, data_dir), still_open)
+
+
+def test_twins_in_the_base_share_a_group_and_tie_as_candidates(spark, tmp_path):
+    base = [machine(1, 1, True), *(machine(node_id, 3) for node_id in (3, 7, 8)), machine(9, 3, True)]
+    data_dir = write_tables(tmp_path, TABLES | {"base_nodes": base})
+    groups = [(1, 1, 1, 1), *((node_id, 3, 4, 1) for node_id in (3, 7, 8, 9))]
+    assert_same_rows(matching.lookalike_groups(spark, data_dir), groups)
+    tied = [(3, 1, 3, 0.8, 4, 3), (3, 2, 7, 0.8, 4, 3), (3, 3, 8, 0.8, 4, 3)]
+    alone = [(1, 1, 1, 1.0, 1, 1), (5, 1, 1, 1.0, 1, 1)]
+    assert_same_rows(matching.top_match_candidates(spark, data_dir), tied + alone)
+
+
 def test_exports_are_written(spark, data_dir, tmp_path):
     loading.format_node_records(spark, data_dir, str(tmp_path))
     written = [text for file in (tmp_path / "node_lines").glob("part-*") for text in file.read_text().splitlines()]
