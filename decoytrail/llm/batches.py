@@ -1,11 +1,15 @@
 """Array helpers for the texts that a task receives from Spark."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+Tool = TypeVar("Tool")
 
 # Working arrays take some tens of bytes per byte of text, so this sets the memory that a Python worker needs.
 SLICE_BYTES = 1 << 20
@@ -18,6 +22,21 @@ GOLDEN = 0x9E3779B97F4A7C15
 SPLITMIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
+def per_worker(spark: SparkSession, make: Callable[[], Tool]) -> Callable[[], Tool]:
+    """A function that gives tasks what ``make`` returns, the same object for all tasks that a Python worker runs.
+
+    A worker keeps its copy of a broadcast value between tasks, so that copy can hold the object with all it remembers.
+    """
+    holder = spark.sparkContext.broadcast([])
+
+    def tool() -> Tool:
+        if not holder.value:
+            holder.value.append(make())
+        return holder.value[0]
+
+    return tool
+
+
 def slice_bounds(values: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive strings that hold at most ``max_bytes`` plus one string. No string is cut."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
@@ -37,7 +56,8 @@ def row_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
 
 def as_strings(texts: pa.Array) -> list[str]:
     """Python strings, with null as empty and U+FFFD in place of bytes that are not UTF-8."""
-    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+    raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [(text or b"").decode(errors="replace") for text in raw]
 
 
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:

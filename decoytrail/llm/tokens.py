@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from decoytrail.llm.batches import GOLDEN, as_strings, cut_bytes, flat_bytes
+from decoytrail.llm.batches import GOLDEN, as_strings, cut_bytes, flat_bytes, per_worker
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
@@ -68,18 +68,8 @@ class Tokenization:
 
 
 def encoder_per_worker(spark: SparkSession, tokenization: Tokenization) -> Callable[[], "Encoder"]:
-    """A function that gives tasks an encoder, the same one for all tasks that a Python worker runs in a row.
-
-    A worker keeps its copy of a broadcast value between tasks, so that copy can hold the encoder with all it remembers.
-    """
-    holder = spark.sparkContext.broadcast([])
-
-    def encoder() -> Encoder:
-        if not holder.value:
-            holder.value.append(Encoder(tokenization))
-        return holder.value[0]
-
-    return encoder
+    """A function that gives tasks an encoder, the same one for all tasks that a Python worker runs in a row."""
+    return per_worker(spark, lambda: Encoder(tokenization))
 
 
 class Memo:
