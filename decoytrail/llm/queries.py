@@ -1,13 +1,14 @@
 """The corpus operators as named queries: functions of a session and a folder of Parquet tables.
 
 They read ``documents (doc_id, text, lang, source)``, ``labels (doc_id, toxic)``, ``pages (page_id, url)`` and
-``embeddings (vec_id, embedding)``, and vocabulary files from the folder that ``TOKENIZER_DIR`` names.
+``embeddings (vec_id, embedding, label)``, and vocabulary files from the folder that ``TOKENIZER_DIR`` names.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decoytrail.frames import aggregate, literal_rows
+from decoytrail.llm.embedding_dedup import EmbeddingSettings, embedding_duplicates
 from decoytrail.llm.exact_dedup import exact_duplicate_groups
 from decoytrail.llm.language import fit_languages
 from decoytrail.llm.mixing import MixSettings, cyclic_weights, plan_mix
@@ -15,6 +16,7 @@ from decoytrail.llm.near_dedup import near_duplicate_classes
 from decoytrail.llm.packing import pack_documents
 from decoytrail.llm.segmentation import Vocabulary
 from decoytrail.llm.threshold_search import quantized, top_inner_products
+from decoytrail.llm.token_alignment import align_tokens, with_agreement
 from decoytrail.llm.token_files import read_token_files, write_token_files
 from decoytrail.llm.tokens import Tokenization, vocabulary_path
 from decoytrail.llm.toxicity import score_toxicity
@@ -23,6 +25,7 @@ from decoytrail.storage.scratch import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "byte_bpe_multi_50k.tiktoken"
+SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 
 MIX_WEIGHTS = [3.0, 1.0, 2.0]
 MIX = MixSettings(budget=1.5, max_epochs=2.0)
@@ -115,5 +118,19 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens align with its SentencePiece tokens, and how usual those links are."""
+    sizes = ["n_a", "n_b", "n_groups", "n_links"]
+    files = map(vocabulary_path, (TOKENIZER_FILE, SENTENCEPIECE_FILE))
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), *files, outputs=[*sizes, "groups", "id_pairs"])
+    digested = aligned.withColumn("groups_sha256", F.expr("IF(n_groups > 0, sha2(groups, 256), '')")).drop("groups")
+    return with_agreement(digested).select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding its links at a cosine of 0.98 within its label, and the vector of its group that stays."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), EmbeddingSettings(threshold=0.98))
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
