@@ -47,10 +47,14 @@ def compact(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.coalesce(max(spark.sparkContext.defaultParallelism, n_rows // task_rows(spark)))
 
 
+def partitions_for(spark: SparkSession, n_rows: float) -> int:
+    """Over how many partitions ``spread`` deals so many rows."""
+    return int(min(int(spark.conf.get("spark.sql.shuffle.partitions")), n_rows / SPREAD_ROWS + 1))
+
+
 def spread(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
     """Shuffle about ``n_rows`` rows that cost far more work than their bytes, by which Spark would merge the tasks."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(partitions, n_rows // SPREAD_ROWS + 1), *keys)
+    return rows.repartition(partitions_for(rows.sparkSession, n_rows), *keys)
 
 
 def unroll(rows: DataFrame, first: str, count: str, name: str) -> DataFrame:

@@ -4,9 +4,10 @@ A written table survives the loss of any executor and ends the lineage. It also
 the data, so Spark broadcasts it only when it is in fact small; estimates carried through a loop of joins cannot do so.
 """
 
+import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -15,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from decoytrail.frames import stack
+from decoytrail.frames import aggregate, partitions_for, spread, stack
 from decoytrail.storage import paths
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -56,15 +57,13 @@ class Staged:
     """
 
     def __init__(self, rows: DataFrame, **measures: str) -> None:
-        spark = rows.sparkSession
-        self._folder = scratch_folder(spark, "stage")
-        self.name = self._folder.rpartition("/")[2]
+        self.folder = scratch_folder(rows.sparkSession, "stage")
+        self.name = self.folder.rpartition("/")[2]
         observation = Observation()
         aggregates = [F.expr(f"{sql} AS {name}") for name, sql in {"count": "count(*)", **measures}.items()]
-        rows.observe(observation, *aggregates).write.parquet(self._folder)
+        self.rows = self._store(rows.observe(observation, *aggregates))
         self._figures = observation.get
         self.count: int = self._figures["count"]
-        self.rows = spark.read.schema(rows.schema).parquet(self._folder)
         if (scope := _scope.get()) is not None:
             scope.append(self)
 
@@ -73,13 +72,57 @@ class Staged:
 
     def rows_in(self, spark: SparkSession) -> DataFrame:
         """The stored rows as a DataFrame of another session."""
-        return spark.read.schema(self.rows.schema).parquet(self._folder)
+        return spark.read.schema(self.rows.schema).parquet(self.folder)
 
     def discard(self) -> None:
         """Remove the files that this object wrote. Nothing may read ``rows`` afterwards."""
-        file_system, location = paths.resolve(self.rows.sparkSession, self._folder)
+        file_system, location = paths.resolve(self.rows.sparkSession, self.folder)
         file_system.delete(location, True)
 
+    def _store(self, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(self.folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.folder)
+
+
+class Bucketed(Staged):
+    """A staged table in hash buckets, so that a join on its ``keys`` shuffles only the other side.
+
+    Args:
+        rows: What to store. To get one file per bucket, partition them as ``spread`` does or as another such table is.
+        keys: The columns that choose the bucket. No value of theirs may be hot, because a bucket cannot be split.
+        n_rows: Sets the number of buckets as in ``spread``. Tables with the same number join without any shuffle.
+        **measures: As for ``Staged``.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], n_rows: int, **measures: str) -> None:
+        self.keys, self._n_rows = list(keys), n_rows
+        self.n_buckets = partitions_for(rows.sparkSession, n_rows)
+        super().__init__(rows, **measures)
+
+    @staticmethod
+    def aggregate_for(rows: DataFrame, keys: Sequence[str], n_rows: int, **columns: str) -> DataFrame:
+        """Aggregate by ``keys`` into the partitions of a table of ``n_rows``. Only a small one has fewer than usual."""
+        is_small = partitions_for(rows.sparkSession, n_rows) < partitions_for(rows.sparkSession, math.inf)
+        return aggregate(spread(rows, n_rows, keys) if is_small else rows, keys, **columns)
+
+    def aggregate_alike(self, rows: DataFrame, **columns: str) -> DataFrame:
+        """Aggregate other rows by this table's keys, so that the result joins it without a further shuffle."""
+        return self.aggregate_for(rows, self.keys, self._n_rows, **columns)
+
+    def _store(self, rows: DataFrame) -> DataFrame:
+        # Spark learns of buckets only from its catalog. A DataFrame keeps that knowledge, so the entry can go at once.
+        spark, table = rows.sparkSession, f"spark_catalog.default.decoytrail_{uuid.uuid4().hex}"
+        rows.write.bucketBy(self.n_buckets, *self.keys).saveAsTable(table, format="parquet", path=self.folder)
+        try:
+            return spark.table(table)
+        finally:
+            spark.sql(f"DROP TABLE {table}")
+
+
+def read_together(parts: Sequence[Staged]) -> DataFrame:
+    """The rows of staged tables with the same columns, as a single scan."""
+    return parts[0].rows.sparkSession.read.schema(parts[0].rows.schema).parquet(*(part.folder for part in parts))
+
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return a DataFrame that reads the stored result."""
@@ -159,9 +202,9 @@ def tidy(function: Callable[..., Any]) -> Callable[..., Any]:
 
 
 def _folders_read(rows: DataFrame) -> Iterator[str]:
-    """The name of the first folder of each file scan in the plan."""
+    """The names of the folders that the file scans of the plan read."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     for leaf in map(leaves.apply, range(leaves.size())):
         if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
-            if (root := leaf.relation().location().rootPaths().headOption()).isDefined():
-                yield root.get().getName()
+            roots = leaf.relation().location().rootPaths().mkString("\n")
+            yield from (root.rpartition("/")[2] for root in roots.split("\n"))

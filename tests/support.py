@@ -1,7 +1,10 @@
 """Building small tables and comparing results."""
 
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -77,6 +80,33 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | Iterable
             )
 
 
+@dataclass
+class Work:
+    """What some Spark jobs did."""
+
+    read_rows: int = 0
+    shuffled_rows: int = 0
+    shuffled_bytes: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """Add up the metrics of the jobs that the block starts. They are filled in when it ends."""
+    work, group, context = Work(), uuid.uuid4().hex, spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stage_ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, stage_ids)):
+        work.read_rows += stage.inputRecords()
+        work.shuffled_rows += stage.shuffleWriteRecords()
+        work.shuffled_bytes += stage.shuffleWriteBytes()
+
+
 def add_file(folder: Path, name: str, rows: Iterable[Sequence] | pa.Table) -> None:
     """Add one Parquet file to the input table ``name`` in ``folder``."""
     layout = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
