@@ -4,9 +4,13 @@ The rule is sequential, but its result is the one fixed point of a parallel pass
 (its *claim*), then redo the walks, each avoiding the nodes claimed by lower ones. Hops are drawn so that they rarely
 change when claims do (see ``tries``), which keeps the number of passes logarithmic in the number of walks.
 
-Every pass works on less than the one before. Walks below the first one that changed are final and are set aside, the
-nodes that they hold leave the graph, and of the other walks only those are redone that stand on or next to a node
-whose claim changed.
+A pass shuffles only what the one before it changed. Changed paths change claims, changed claims stir the nodes that
+link to them (see ``menus``), and just those walks are redone to which a stirred node looks different. Paths are never
+rewritten: each pass adds its changes to a log.
+
+Starts are admitted in growing ranges. The first, small range takes the busiest matched nodes before crowds of walks
+can meet there, and shows which unmatched nodes will be busy. A range that the coverage target may not need waits
+until all before it are final, so no walk is computed beyond the range in which the target is reached.
 """
 
 import logging
@@ -17,18 +21,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decoytrail.frames import aggregate, compact, side_by_side, spread, stack
-from decoytrail.operators.graph import HOPS_PER_PLAN, weighted_links
+from decoytrail.operators.bloom import join_few
+from decoytrail.operators.graph import HOPS_PER_PLAN
 from decoytrail.operators.hubs import HubHops
-from decoytrail.operators.joins import lookup, with_flag
+from decoytrail.operators.menus import Menus
 from decoytrail.operators.tries import first_open
-from decoytrail.operators.walks import NEVER, edge_slots
-from decoytrail.settings import DEFAULTS, AuditSettings, hub_links
-from decoytrail.storage.scratch import Staged, scratch_scope, stage, tidy
+from decoytrail.operators.walks import NEVER
+from decoytrail.settings import DEFAULTS, AuditSettings, task_rows
+from decoytrail.storage.scratch import Staged, read_together, scratch_scope, stage, tidy
 
 log = logging.getLogger(__name__)
 
-# The last walk that may stand on the node of a menu.
-OPEN_UNTIL = f"coalesce(own_claim, {NEVER})"
+# The first range has the walks that one task could take. Each further one multiplies the admitted walks by this.
+RANGE_GROWTH = 8
+
+# What a hop needs to know of a node.
+MENU = ["node", "n_slots", "n_free", "is_hub", "own_claim", "dsts", "claims", "open_until"]
+OPEN_UNTIL = "array_max(slice(claims, int(least(n_free, size(claims))) + 1, size(claims))) AS open_until"
 
 
 @tidy
@@ -53,135 +62,153 @@ def covering_walks(
         matched: A stored table of the distinct ``node_id`` values that a walk takes by visiting them.
         settings: Gives the walk length and the seed.
         visited: ``(node_id, first_walk)`` from walks that ran before these.
-        enough: Walks may be left out once those before them are known to hold this many matched nodes.
+        enough: The result ends with the range of walks in which so many matched nodes, visited ones included, are held.
         by: Integer columns that name separate networks.
     """
-    columns = [*by, "start_id", "walk_id", "path"]
-    (watched, n_watched, hubs), walks = side_by_side(
+    fixed_visits = starts.selectExpr(*by, "start_id AS node", "walk_id")
+    if visited is not None:
+        fixed_visits = stack(fixed_visits, visited.selectExpr(*by, "node_id AS node", "first_walk AS walk_id"))
+    menus, stored_starts, n_visited = side_by_side(
         edges.sparkSession,
-        lambda: _first_watch(edges, matched, settings, by),
-        lambda: Staged(starts.selectExpr(*columns[:-1], "array(start_id) AS path"), unsettled="min(walk_id)"),
+        lambda: Menus(edges, matched, fixed_visits, by),
+        lambda: Staged(starts.select(*by, "start_id", "walk_id"), first="min(walk_id)", last="max(walk_id)"),
+        lambda: 0 if visited is None else visited.count(),
     )
-    earlier = [] if visited is None else [visited.selectExpr(*by, "node_id AS dst", "first_walk AS walk_id")]
-    settled, n_taken, n_walks, spent_menus = [], 0, walks.count, []
-    while (unsettled := walks["unsettled"]) is not None:
-        visits = stack(walks.rows.selectExpr(*by, "explode(path) AS dst", "walk_id"), *earlier)
-        claims = aggregate(visits, [*by, "dst"], lowest="min(walk_id)")
-        menus = Staged(
-            _menus(watched, n_watched, claims, unsettled, by),
-            n_taken="count_if(is_taken)",
-            n_stirred="count_if(is_stirred AND NOT is_taken)",
-            n_watched="sum(IF(is_taken, 0, size(options) + 1))",
-        )
-        n_taken += menus["n_taken"]
-        log.info("the walks before number %d are final and hold %d matched nodes", unsettled, n_taken)
-        if not menus["n_stirred"]:
-            break
-        settled.append(walks.rows.where(f"walk_id < {unsettled}").select(*columns))
-        if n_taken >= enough:
-            return stage(compact(stack(*settled), n_walks))
-
-        open_menus = menus.rows.where("NOT is_taken")
-        moving = walks.rows.where(f"walk_id >= {unsettled}").select(*columns)
-        with scratch_scope() as spent:
-            calm, disturbed = _by_disturbance(moving, open_menus, by)
-            disturbed = hubs.with_hops(stage(disturbed), open_menus) if hubs else disturbed
-            redone = walk_again(disturbed, open_menus, settings, by, kept=["start_id", "old_path"]).selectExpr(
-                *columns[:-1], "new_path AS path", "new_path != old_path AS has_changed"
-            )
-            walks = Staged(stack(calm, redone), unsettled="min(IF(has_changed, walk_id, NULL))")
-            spent.keep(walks)
-            spent += spent_menus
-        watched, n_watched, earlier, spent_menus = _still_watched(open_menus, by), menus["n_watched"], [], [menus]
-    return stage(compact(stack(*settled, walks.rows.select(*columns)), n_walks))
-
-
-def _first_watch(
-    edges: DataFrame, matched: DataFrame, settings: AuditSettings, by: Sequence[str]
-) -> tuple[DataFrame, int, HubHops | None]:
-    """The rows by which nodes watch claims, about how many they are, and the hops out of hubs if there are any.
-
-    A ``node`` has a row ``(slot, dst, is_claimable, claim)`` for each of its edges, and one without a slot for itself.
-    A hub has only the latter.
-    """
-    node = [*by, "node"]
-    link_rows = with_flag(weighted_links(edges, by), matched.selectExpr(*by, "node_id AS dst"), "is_claimable")
-    most_slots = hub_links(edges.sparkSession)
-    numbered = Staged(edge_slots(link_rows, ["is_claimable", "dst"], by), n_hubs=f"count_if(slot = {most_slots})")
-    slots = numbered.rows.withColumnRenamed("src", "node")
-    nodes = aggregate(
-        stack(slots, matched.selectExpr(*by, "node_id AS node")),
-        node,
-        n_slots="count(slot)",
-        n_free="count_if(NOT is_claimable)",
-        is_hub=f"count(slot) > {most_slots}",
-        is_matched="bool_or(slot IS NULL)",
-    )
-    hubs = None
-    if numbered["n_hubs"]:
-        hub_ids = stage(slots.where(f"slot = {most_slots}").select(*node))
-        hubs = HubHops(stage(lookup(slots, hub_ids, node, "left_semi")), settings, by)
-        slots = lookup(slots, hub_ids, node, "left_anti")
-    own = nodes.withColumnRenamed("is_matched", "is_claimable").selectExpr("*", "node AS dst")
-    return stack(slots, own).selectExpr("*", "bigint(NULL) AS claim"), numbered.count, hubs
-
-
-def _still_watched(menus: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Take menus apart again into rows like those of ``_first_watch``, with the claims that they were made under."""
-    own = f"struct(bigint(NULL) AS slot, node AS dst, own_claim IS NOT NULL AS is_claimable, {OPEN_UNTIL} AS claim)"
-    return menus.selectExpr(*by, "node", "n_slots", "n_free", "is_hub", f"inline(concat(options, array({own})))")
-
-
-def _menus(watched: DataFrame, n_watched: int, claims: DataFrame, unsettled: int, by: Sequence[str]) -> DataFrame:
-    """One row per ``node``, with the edges that some walk may still take as its ``options``.
-
-    Its ``own_claim`` is null if it is unmatched, and it ``is_taken`` if a final walk holds it. It ``is_stirred`` if a
-    walk that stands there may now choose differently.
+    walks = Walks(stored_starts.rows, stored_starts["first"] or 0, menus, settings, by)
+    needed = stored_starts["last"] if stored_starts.count and n_visited < enough else walks.last
+    while walks.last < needed or not walks.are_final:
+        if walks.are_final and enough < math.inf:
+            # Every start is claimed at the latest by its own walk, so the claims so far bound the walks that count.
+            needed = menus.claimed_by(enough, needed)
+        falls_short = walks.are_final or n_visited + walks.n_admitted * settings.max_walk_length < enough
+        if falls_short and walks.last < needed:
+            n_more = max(task_rows(edges.sparkSession), (RANGE_GROWTH - 1) * walks.n_admitted)
+            walks.run_pass(admit_until=min(walks.last + n_more, needed))
+        elif not walks.are_final:
+            walks.run_pass(admit_until=walks.last)
+    return stage(compact(walks.paths(), stored_starts.count))
+
+
+class Walks:
+    """The admitted walks, kept as their starts and a log of the changes that each pass made to their paths.
+
+    Attributes:
+        last: The highest ``walk_id`` admitted so far.
+        are_final: Whether the last pass changed nothing.
     """
-    claimed = lookup(watched, claims, [*by, "dst"], "left").selectExpr(
-        "*", f"coalesce(IF(is_claimable, lowest, NULL), {NEVER}) AS new_claim"
-    )
-    return aggregate(
-        spread(claimed, n_watched, [*by, "node"]),
-        [*by, "node"],
-        n_slots="max(n_slots)",
-        n_free="max(n_free)",
-        is_hub="max(is_hub)",
-        own_claim="max(IF(slot IS NULL AND is_claimable, new_claim, NULL))",
-        is_taken=f"bool_or(slot IS NULL AND new_claim < {unsettled})",
-        is_stirred="max(is_hub) OR bool_or(NOT new_claim <=> claim)",
-        options=f"""collect_list(struct(slot, dst, is_claimable, new_claim AS claim))
-                    FILTER (WHERE slot IS NOT NULL AND new_claim >= {unsettled})""",
-    )
 
+    def __init__(self, starts: DataFrame, first: int, menus: Menus, settings: AuditSettings, by: Sequence[str]) -> None:
+        self._starts = starts.selectExpr("*", "array(start_id) AS path")
+        self._first = self._first_unsettled = first
+        self._menus = menus
+        self._settings = settings
+        self._by, self._walk = by, [*by, "start_id", "walk_id"]
+        self._changes: list[Staged] = []
+        self._busy_nodes: Staged | None = None
+        self.last, self.are_final = first - 1, True
+
+    @property
+    def n_admitted(self) -> int:
+        """The most walks that one network can have among the admitted ones."""
+        return self.last - self._first + 1
+
+    def paths(self) -> DataFrame:
+        """The latest path of each admitted walk."""
+        versions = self._starts.where(f"walk_id <= {self.last}L").withColumn("pass_no", F.lit(0))
+        if self._changes:
+            versions = stack(versions, read_together(self._changes))
+        return aggregate(versions, self._walk, path="max_by(path, pass_no)")
+
+    def run_pass(self, admit_until: int) -> None:
+        """Redo the disturbed walks, run the new ones up to ``admit_until``, and revise the menus by what changed."""
+        due = [] if self.are_final else [self._disturbed()]
+        if admit_until > self.last:
+            due.append(self._starts.where(f"walk_id > {self.last}L AND walk_id <= {admit_until}L"))
+            self._busy_nodes = self._find_busy_nodes(admit_until - self._first + 1) if self.n_admitted else None
+            self.last = admit_until
+        with scratch_scope() as spent:
+            changes = Staged(self._redone(stack(*due)), first="min(walk_id)", n_pending="count_if(is_pending)")
+            spent.keep(changes)
+        self._changes.append(changes)
+        self.are_final = not changes.count
+        self._first_unsettled = self.last + 1 if self.are_final else changes["first"]
+        log.info("pass %d changed %d of the walks up to number %d", len(self._changes), changes.count, self.last)
+        if changes.count:
+            self._menus.revise(changes, self._first_unsettled)
+
+    def _redone(self, walks: DataFrame) -> DataFrame:
+        """Those of ``walks`` that take another ``path`` now, or whose hop out of a hub ``is_pending``."""
+        walks, busy = walks.selectExpr("*", "path AS old_path", "false AS is_pending"), None
+        if self._menus.hub_slots is not None:
+            walks = HubHops(self._menus, self._settings, self._by).with_hops(stage(walks))
+        if self._busy_nodes and self._busy_nodes.count:
+            busy = stage(self._menus.of(self._busy_nodes.rows))
+        redone = walk_again(walks, self._menus.rows, self._settings, self._by, busy)
+        return redone.selectExpr(
+            *self._walk,
+            "old_path",
+            f"{len(self._changes) + 1} AS pass_no",
+            # A plain filter would be pushed below the last hop, which would then be worked out twice.
+            "inline(filter(array(struct(path, is_pending)), new -> new.is_pending OR new.path != old_path))",
+        )
 
-def _by_disturbance(walks: DataFrame, menus: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The walks that have no stirred node on their path, and with their ``old_path`` those that have one."""
-    steps = walks.selectExpr(*by, "walk_id", "explode(path) AS node")
-    stirred = steps.join(menus.where("is_stirred"), [*by, "node"], "left_semi").select(*by, "walk_id")
-    calm, disturbed = (walks.join(stirred, [*by, "walk_id"], how) for how in ("left_anti", "left_semi"))
-    return calm, disturbed.selectExpr("*", "path AS old_path")
+    def _visits(self) -> DataFrame:
+        """Each ``node`` of every path that a walk has had. Its ``sign`` adds up to 1 for the latest path, else to 0."""
+        versions = self._starts.where(f"walk_id <= {self.last}L").withColumn("sign", F.lit(1))
+        logged = read_together(self._changes).selectExpr(*self._walk, "stack(2, path, 1, old_path, -1) AS (path, sign)")
+        return stack(versions, logged).selectExpr("*", "explode(path) AS node")
+
+    def _disturbed(self) -> DataFrame:
+        """The walks, with their latest path, to which something on or next to it has opened or closed."""
+        visits = self._visits().where(f"walk_id >= {self._first_unsettled}L")
+        stirred = join_few(visits, self._menus.stirred, self._menus.n_stirred, [*self._by, "node"])
+        affected = stirred.where("walk_id > stirred_after AND walk_id <= stirred_until")
+        if self._changes[-1]["n_pending"]:
+            affected = stack(affected, self._changes[-1].rows.where("is_pending").withColumn("sign", F.lit(1)))
+        affected = spread(affected, self._menus.n_stirred * self._settings.max_walk_length, self._walk)
+        return aggregate(affected, [*self._walk, "path"], total="sum(sign)").where("total > 0").drop("total")
+
+    def _find_busy_nodes(self, n_walks: int) -> Staged:
+        """The nodes on which, judging by the walks so far, more of ``n_walks`` will stand than a bucket should take."""
+        most_visits = max(task_rows(self._starts.sparkSession), n_walks / self._menus.n_buckets)
+        traffic = aggregate(self._visits(), [*self._by, "node"], n_visits="sum(sign)")
+        return Staged(traffic.where(f"n_visits > {most_visits * self.n_admitted / n_walks}D").drop("n_visits"))
 
 
 def walk_again(
-    walks: DataFrame, menus: DataFrame, settings: AuditSettings, by: Sequence[str] = (), kept: Sequence[str] = ()
+    walks: DataFrame, menus: DataFrame, settings: AuditSettings, by: Sequence[str] = (), busy: DataFrame | None = None
 ) -> DataFrame:
-    """The ``kept`` columns and the ``new_path`` of each walk under the claims in ``menus``, with one join per hop."""
-    chosen = first_open(settings.seed, by)
-    carried = [*by, "walk_id", *kept]
-    if HubHops.COLUMN in walks.columns:
-        chosen = f"coalesce({chosen}, {HubHops.NEXT_NODE})"
-        carried.append(HubHops.COLUMN)
-    advanced = "IF(next IS NULL, path, concat(path, array(next)))"
-    hop = [f"{advanced} AS path", f"IF(next = node AND {OPEN_UNTIL} >= walk_id, {chosen}, NULL) AS next"]
-    # An ended walk joins on an arbitrary key, so such walks neither pile up in one task nor fetch a menu.
-    same_place = ["node = coalesce(next, xxhash64(walk_id))", *(f"{name} = menu_{name}" for name in by)]
-    menus = menus.withColumnsRenamed({name: f"menu_{name}" for name in by})
+    """Give each walk its ``path`` from ``start_id`` under the claims in ``menus``, with one join per hop.
 
+    Adaptive execution cannot split a bucket. So walks at a node whose menu is also in the small table ``busy`` take it
+    from there, and do not go to that node's bucket.
+    """
+    may_leave = f"next = node AND coalesce(own_claim, {NEVER}) >= walk_id"
+    chosen = first_open(settings.seed, by)
+    carried = {name: name for name in walks.columns if name != "path"}
+    hop = carried | {"path": "IF(next IS NULL, path, concat(path, array(next)))"}
+    if HubHops.COLUMN in carried:
+        chosen = f"IF(is_hub, {HubHops.NEXT_NODE}, {chosen})"
+        hop["is_pending"] = f"is_pending OR ({may_leave} AND {HubHops.IS_PENDING}) IS TRUE"
+    hop["next"] = f"IF({may_leave}, {chosen}, NULL)"
+
+    def with_menus(rows: DataFrame, table: DataFrame, prefix: str, node: str) -> DataFrame:
+        # A walk that needs no menu joins on an arbitrary key, so such walks do not pile up in one task.
+        place = [f"{prefix}node = coalesce({node}, xxhash64(walk_id))", *(f"{x} = {prefix}menu_{x}" for x in by)]
+        return rows.join(table, F.expr(" AND ".join(place)), "left")
+
+    columns = [*MENU[:-1], OPEN_UNTIL, *(f"{name} AS menu_{name}" for name in by)]
+    menus = menus.selectExpr(*columns)
+    if busy is not None:
+        busy = busy.selectExpr(*columns).toDF(*(f"busy_{name}" for name in menus.columns))
     walks = walks.selectExpr(*carried, "array_repeat(0L, 0) AS path", "start_id AS next")
     for step in range(1, settings.max_walk_length):
-        # Both sides come straight from a shuffle, so adaptive execution splits the walks at a hot node.
-        walks = walks.join(menus, F.expr(" AND ".join(same_place)), "left").selectExpr(*carried, *hop)
+        if busy is None:
+            walks = with_menus(walks, menus, "", "next")
+        else:
+            walks = with_menus(with_menus(walks, busy, "busy_", "next"), menus, "", "IF(busy_node IS NULL, next, NULL)")
+            walks = walks.withColumns({name: F.coalesce(f"busy_{name}", name) for name in MENU})
+        walks = walks.selectExpr(*(f"{sql} AS {name}" if sql != name else name for name, sql in hop.items()))
         if step % HOPS_PER_PLAN == 0:
             walks = stage(walks)
-    return walks.selectExpr(*by, "walk_id", *kept, f"{advanced} AS new_path")
+    return walks.selectExpr(*carried, f"{hop['path']} AS path")

@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from decoytrail.frames import aggregate, stack, unroll
+from decoytrail.operators.bloom import join_few
 from decoytrail.operators.joins import lookup
+from decoytrail.operators.menus import Menus
 from decoytrail.operators.tries import N_VISITS, VISIT_NO, slot_tried
 from decoytrail.operators.walks import NEVER
 from decoytrail.settings import AuditSettings
@@ -16,84 +19,88 @@ TRIES_PER_ATTEMPT = 1_000_000
 # Each walk gets between these many times more tries than in its last attempt.
 TRIES_GROWTH = (8, 256)
 
+HOPS = "ARRAY<STRUCT<src: BIGINT, visit_no: INT, dst: BIGINT, is_guess: BOOLEAN>>"
+
 
 class HubHops:
-    """Runs the tries of all walks at all hubs as joins; see ``tries`` for how they are drawn.
+    """Runs the tries of some walks at hubs as joins; see ``tries`` for how they are drawn.
 
     The walks at a hub are never paired with all of its edges. Tries run long only when few edges are open, and each
-    open edge is soon taken by some walk. The walks after the last taker know that all claimable edges are closed.
+    open edge is soon taken by some walk. The walks after the last taker *guess* that all claimable edges are closed.
 
-    Hops are worked out for the hubs on a walk's previous path. A walk that reaches a hub anew stops there, counts as
-    changed, and moves on in the next pass.
+    Hops are worked out for the hubs on a walk's previous path. A walk that reaches a hub anew stops there. It is then
+    *pending*, like one that guessed, and is redone in the next pass.
     """
 
     COLUMN = "hub_hops"
-    NEXT_NODE = f"get(filter({COLUMN}, h -> h.src = node AND h.visit_no = {VISIT_NO}), 0).dst"
+    _HOP = f"get(filter({COLUMN}, h -> h.src = node AND h.visit_no = {VISIT_NO}), 0)"
+    NEXT_NODE = f"{_HOP}.dst"
+    IS_PENDING = f"is_hub AND coalesce({_HOP}.is_guess, true)"
 
-    def __init__(self, slots: DataFrame, settings: AuditSettings, by: Sequence[str]) -> None:
-        self._slots = slots
+    def __init__(self, menus: Menus, settings: AuditSettings, by: Sequence[str]) -> None:
+        self._menus = menus
         self._settings = settings
         self._by = by
         self._hub = [*by, "node"]
 
-    def with_hops(self, walks: DataFrame, menus: DataFrame) -> DataFrame:
-        """Add ``hub_hops``, where each walk goes from the hubs on its path, unless no walk is at one.
-
-        ``menus`` has a row for every hub and every matched node, except those that a final walk holds.
-        """
-        visits = Staged(self._visits(walks, menus))
+    def with_hops(self, walks: DataFrame) -> DataFrame:
+        """Add ``hub_hops`` to stored walks: where each goes from the hubs on its path."""
+        visits = Staged(self._visits(walks), first_walk="min(walk_id)")
         if not visits.count:
-            return walks
-        claims = menus.selectExpr(*self._by, "node AS dst", "own_claim")
-        slots = stage(
-            lookup(self._slots, claims, [*self._by, "dst"], "left")
-            .selectExpr(*self._slots.columns, f"IF(is_claimable, own_claim, {NEVER}) AS claim")
-            .where("claim IS NOT NULL")
-        )
+            return walks.withColumn(self.COLUMN, F.lit(None).cast(HOPS))
+        slots = stage(self._claimed_slots(visits.rows).where(f"claim >= {visits['first_walk']}L"))
         unsolved, n_unsolved = visits.rows, visits.count
-        found, first_try, n_tries = [], 0, 1
+        solved, first_try, n_tries = [], 0, 1
         while n_unsolved:
             fewest, most = (n_tries * factor for factor in TRIES_GROWTH)
             n_tries = min(max(TRIES_PER_ATTEMPT // n_unsolved, fewest), most)
-            attempt = Staged(self._try_slots(unsolved, found, slots, first_try, n_tries), n_found="count(dst)")
-            found.append(attempt.rows.where("dst IS NOT NULL"))
-            unsolved, n_unsolved = attempt.rows.where("dst IS NULL").drop("dst"), attempt.count - attempt["n_found"]
+            attempt = Staged(self._try(unsolved, solved, slots, first_try, n_tries), n_left="count_if(NOT is_solved)")
+            solved.append(attempt.rows.where("is_solved"))
+            unsolved, n_unsolved = attempt.rows.where("NOT is_solved").select(*unsolved.columns), attempt["n_left"]
             first_try += n_tries
-        walk = [*self._by, "walk_id"]
-        hops = aggregate(stack(*found), walk, **{self.COLUMN: "collect_list(struct(node AS src, visit_no, dst))"})
-        return walks.join(hops, walk, "left")
+        walk, hop = [*self._by, "walk_id"], "struct(node AS src, visit_no, dst, is_guess)"
+        return walks.join(aggregate(stack(*solved), walk, **{self.COLUMN: f"collect_list({hop})"}), walk, "left")
 
-    def _visits(self, walks: DataFrame, menus: DataFrame) -> DataFrame:
+    def _visits(self, walks: DataFrame) -> DataFrame:
         """The visits to open hubs that need a hop: those ``on_path``, and spare ones for a new path that has more."""
         max_length = self._settings.max_walk_length
         departures = walks.selectExpr(*self._by, "walk_id", f"slice(path, 1, {max_length - 1}) AS path")
         nodes = departures.selectExpr("*", "explode(array_distinct(path)) AS node")
+        counted = nodes.selectExpr(*self._hub, "walk_id", f"{N_VISITS} AS n")
         return (
-            lookup(nodes.selectExpr(*self._hub, "walk_id", f"{N_VISITS} AS n"), menus.where("is_hub"), self._hub)
+            lookup(counted, self._menus.rows.where("is_hub"), self._hub)
             .where("own_claim IS NULL OR own_claim >= walk_id")
             .selectExpr("*", f"explode(sequence(1, greatest(n + 1, {max_length // 2}))) AS visit_no")
             .selectExpr(*self._hub, "walk_id", "visit_no", "visit_no <= n AS on_path", "own_claim", "n_slots", "n_free")
         )
 
-    def _try_slots(
-        self, visits: DataFrame, found: list[DataFrame], slots: DataFrame, first_try: int, n_tries: int
+    def _claimed_slots(self, visits: DataFrame) -> DataFrame:
+        """The slots of just the visited hubs, with the ``claim`` on their ends."""
+        hubs = Staged(visits.select(*self._hub).distinct())
+        slots = join_few(self._menus.hub_slots, hubs.rows, hubs.count, self._hub)
+        ends = self._menus.of(slots.selectExpr(*self._by, "dst AS node"))
+        claims = ends.selectExpr(*self._by, "node AS dst", f"coalesce(own_claim, {NEVER}) AS claim")
+        return lookup(slots, claims, [*self._by, "dst"])
+
+    def _try(
+        self, visits: DataFrame, solved: list[DataFrame], slots: DataFrame, first_try: int, n_tries: int
     ) -> DataFrame:
-        """Add the ``dst`` of the first open slot tried, or null. Visits for which nothing is open are dropped."""
-        claimable = slots.where("is_claimable")
-        if found:
-            takers = aggregate(stack(*found).where("on_path"), [*self._by, "dst"], taker="min(walk_id)")
-            claimable = lookup(claimable, takers, [*self._by, "dst"], "left")
-            claimable = claimable.selectExpr(*self._hub, "least(claim, taker) AS claim")
-        hopeful = (
-            lookup(visits, aggregate(claimable, self._hub, open_until="max(claim)"), self._hub, "left")
-            .selectExpr(*visits.columns, "IF(open_until >= walk_id, n_slots, n_free) AS n_candidates")
-            .where("n_candidates > 0")
+        """Add the ``dst`` of the first open slot tried. A visit ``is_solved`` if it has one, or if nothing is open."""
+        claimable, taken_until = slots.where("is_claimable"), "claim"
+        if solved:
+            takers = aggregate(stack(*solved).where("on_path"), [*self._by, "dst"], taker="min(walk_id)")
+            claimable, taken_until = lookup(claimable, takers, [*self._by, "dst"], "left"), "least(claim, taker)"
+        limits = aggregate(claimable, self._hub, last_claim="max(claim)", open_until=f"max({taken_until})")
+        sized = lookup(visits, limits, self._hub, "left").selectExpr(
+            *visits.columns,
+            "nullif(IF(open_until >= walk_id, n_slots, n_free), 0) AS n_candidates",
+            "(open_until < walk_id AND last_claim >= walk_id) IS TRUE AS is_guess",
         )
-        tries = unroll(hopeful, f"{first_try}L", f"{n_tries}L", "try_no")
+        tries = unroll(sized, f"{first_try}L", f"IF(n_candidates IS NULL, 1L, {n_tries}L)", "try_no")
         slot = slot_tried(self._settings.seed, self._by, "node", "visit_no", "n_candidates")
-        tries = tries.selectExpr("*", f"{slot} AS slot")
         return aggregate(
-            lookup(tries, slots, [*self._hub, "slot"], "left"),
-            visits.columns,
+            lookup(tries.selectExpr("*", f"{slot} AS slot"), slots, [*self._hub, "slot"], "left"),
+            [*visits.columns, "is_guess"],
             dst="min_by(dst, IF(claim >= walk_id, try_no, NULL))",
+            is_solved="count_if(n_candidates IS NULL OR claim >= walk_id) > 0",
         )

@@ -38,13 +38,13 @@ def slots_tried(seed: int, subject: Sequence[int], n_candidates: int) -> Iterato
 def first_open(seed: int, by: Sequence[str]) -> str:
     """SQL for the next node of walk ``walk_id``, which has come to ``node`` by ``path``, or null if no edge is open.
 
-    The node has ``n_slots`` edges, the first ``n_free`` of them to unmatched nodes. ``options`` is an array of
-    ``(slot, dst, claim)``, where an edge is open to the walks up to its claim. Longer stretches of the sequence are
-    worked out only if the shorter ones find nothing.
+    The node has ``n_slots`` edges, the first ``n_free`` of them to unmatched nodes. The arrays ``dsts`` and ``claims``
+    give each slot's end and the last walk to which it is open, and ``open_until`` is the last for any matched end.
+    Longer stretches of the sequence are worked out only if the shorter ones find nothing.
     """
-    slot = slot_tried(seed, by, "node", VISIT_NO, "IF(size(open) > n_free, n_slots, n_free)")
-    found = f"get(array_intersect(transform(sequence(0L, last), try_no -> {slot}), open.slot), 0)"
-    chosen = f"""aggregate(array(3L, 2 * n_slots, {TRIES_PER_SLOT} * n_slots), bigint(NULL),
+    slot = slot_tried(seed, by, "node", VISIT_NO, "IF(open_until >= walk_id, n_slots, n_free)")
+    tried = f"transform(sequence(0L, last), try_no -> int({slot}))"
+    found = f"get(filter({tried}, slot -> claims[slot] >= walk_id), 0)"
+    chosen = f"""aggregate(array(3L, 4 * n_slots, {TRIES_PER_SLOT} * n_slots), int(NULL),
                            (chosen, last) -> coalesce(chosen, {found}))"""
-    place = f"IF(size(open) > 1, int(array_position(open.slot, {chosen})) - 1, 0)"
-    return f"transform(array(filter(options, o -> o.claim >= walk_id)), open -> get(open, {place}).dst)[0]"
+    return f"IF(open_until >= walk_id OR n_free > 0L, dsts[{chosen}], NULL)"

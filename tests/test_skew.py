@@ -6,14 +6,17 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from decoytrail import AuditSettings
+from decoytrail import AuditSettings, settings
 from decoytrail.frames import aggregate, literal_rows, unroll
+from decoytrail.operators import bloom
+from decoytrail.operators.bloom import join_few, without_few
 from decoytrail.operators.covering import walk_again
 from decoytrail.operators.joins import fan_out_join, lookup
 from decoytrail.operators.ordering import OrderedGroups, numbered, order_statistics
 from decoytrail.operators.sketches import busiest_targets, coverage_over_time, daily_summaries
 from decoytrail.operators.walks import NEVER, independent_walks
-from tests.support import assert_same_rows, id_frame, rows_of
+from decoytrail.storage.scratch import Bucketed
+from tests.support import assert_same_rows, id_frame, measured, rows_of
 
 
 def largest_share(rows):
@@ -41,16 +44,36 @@ def test_both_kinds_of_hop_join_split_the_walks_at_a_hot_node(spark, small_skew_
         "src AS node",
         "1L AS n_slots",
         "1L AS n_free",
+        "false AS is_hub",
         "bigint(NULL) AS own_claim",
-        f"array(struct(0L AS slot, 0L AS dst, {NEVER} AS claim)) AS options",
+        "array(0L) AS dsts",
+        f"array({NEVER}) AS claims",
     )
     for walks in (
         independent_walks(edges, starts, max_length=3),
-        walk_again(starts, menus, AuditSettings(max_walk_length=3)),
+        walk_again(starts, menus, AuditSettings(max_walk_length=3)).select("walk_id", "path"),
     ):
         assert [path[1:] for _, path in walks.collect()] == [[0, 0]] * 39_999
         assert "skew=true" in walks._jdf.queryExecution().executedPlan().toString()
 
+    in_buckets = Bucketed(menus.repartition("node"), ["node"], n_rows=10**9).rows
+    walks = walk_again(starts, in_buckets, AuditSettings(max_walk_length=3), busy=menus.where("node = 0"))
+    assert largest_share(walks.where("path = array(start_id, 0L, 0L)")) < 0.1
+
+
+def test_a_bloom_filter_keeps_most_rows_out_of_the_shuffle_and_changes_no_result(spark, configure, monkeypatch):
+    configure({settings.TASK_ROWS_KEY: 10, "spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(100_000).selectExpr("int(nullif(id, 7)) AS k", "id")
+    keys = spark.range(0, 100_000, 100).selectExpr("id AS k")
+    with measured(spark) as work:
+        assert_same_rows(join_few(rows, keys, 1000, ["k"]), [(n, n) for n in range(0, 100_000, 100)])
+        assert_same_rows(without_few(rows, keys, 1000).select("id"), zip(n for n in range(100_000) if n % 100))
+    assert work.shuffled_rows < 10_000
+
+    monkeypatch.setattr(bloom, "MAX_WORDS", bloom.PAGE_WORDS)
+    too_many = spark.range(0, 100_000, 2).selectExpr("id AS k")
+    assert_same_rows(without_few(rows, too_many, 50_000).select("id"), zip(range(1, 100_000, 2)))
+
 
 def test_lookup_is_split_even_between_aggregations_on_its_key(spark, small_skew_limits):
     rows = spark.range(0, 30000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS node", "xxhash64(id) AS payload")
