@@ -31,35 +31,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if it is already there."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, and fail if it is already there."""
     file_system, location = resolve(spark, path)
-    file_system.create(location, False).close()
-
-
-def move(spark: SparkSession, source: JavaObject, path: str) -> None:
-    """Give a finished file its name, in place of an earlier file of that name."""
-    file_system, target = resolve(spark, path)
-    if file_system.isDirectory(target):
-        raise IsADirectoryError(path)
-    file_system.mkdirs(target.getParent())
-    if not file_system.rename(source, target):
-        # Most file systems replace a file only through this second interface.
-        hadoop = spark._jvm.org.apache.hadoop.fs
-        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(target.toUri(), file_system.getConf()).rename(source, target, options)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
 
 
 def create_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, whole or not at all, and fail if it is already there."""
-    file_system, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}")
-    if exists(spark, path):
+    file_system, location = resolve(spark, path)
+    if file_system.exists(location):
         raise FileExistsError(path)
-    stream = file_system.create(draft, False)
-    stream.write(text.encode())
-    stream.close()
-    move(spark, draft, path)
+    create_file(spark, draft := f"{path}.{uuid.uuid4().hex}", text.encode())
+    if not file_system.rename(resolve(spark, draft)[1], location):
+        raise OSError(f"could not create {path}")
 
 
 def read_note(spark: SparkSession, path: str) -> str:

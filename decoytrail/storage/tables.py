@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from decoytrail.frames import first_rows, literal_rows, stack
 from decoytrail.settings import table_buckets
 from decoytrail.storage import paths
-from decoytrail.storage.scratch import scratch_folder
+from decoytrail.storage.key_lookups import SMALL_PAGES, key_filter
 
 # So many parts of one generation in a bucket are merged into one of the next. The parts that a reader opens, and the
 # times that a row is rewritten, therefore grow only with the logarithm of the number of commits.
@@ -34,7 +34,7 @@ def write_table(rows: DataFrame, output: str, name: str, replace: bool = False)
     if replace and not paths.exists(spark, marker):
         if paths.exists(spark, path):
             raise FileExistsError(f"{path} is not the output of an earlier run and will not be replaced")
-        paths.create_marker(spark, marker)
+        paths.create_file(spark, marker)
     rows.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -100,16 +100,18 @@ class StoredTable:
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table as it is now. Later commits do not affect the returned DataFrame.
 
-        With ``near``, only the buckets are read that the first key of those rows falls into.
+        With ``near``, only the buckets and pages are read that the first key of those rows falls into.
         """
         state = self._state()
-        buckets = state["buckets"]
+        buckets, is_near = state["buckets"], "true"
         if near is not None and buckets:
-            wanted = {str(bucket) for (bucket,) in near.select(self._bucket(state)).distinct().collect()}
+            places = near.select(*self._place(state))
+            is_near = f"_place IS NULL OR {key_filter(places, '_place')}"
+            wanted = {str(bucket) for (bucket,) in places.select("bucket").distinct().collect()}
             buckets = {bucket: parts for bucket, parts in buckets.items() if bucket in wanted}
-        oldest = self._rows((bucket, parts[:1]) for bucket, parts in buckets.items())
+        oldest = self._rows((bucket, parts[:1]) for bucket, parts in buckets.items()).where(is_near)
         if any(len(parts) > 1 for parts in buckets.values()):
-            later = self._newest(self._rows((bucket, parts[1:]) for bucket, parts in buckets.items()))
+            later = self._newest(self._rows((bucket, parts[1:]) for bucket, parts in buckets.items()).where(is_near))
             oldest = stack(oldest.join(later, self._keys, "left_anti") if self._keys else oldest, later)
         return oldest.where("NOT _deleted").select(*self._empty.columns)
 
@@ -135,15 +137,17 @@ class StoredTable:
         n_buckets = table_buckets(self._spark) if self._keys else 1
         return self._log.latest() or {"version": 0, "batch_id": -1, "n_buckets": n_buckets, "buckets": {}}
 
-    def _bucket(self, state: dict[str, Any]) -> Column:
+    def _place(self, state: dict[str, Any]) -> list[Column]:
+        """A row's ``bucket``, and a hash of its first key that begins with the bucket, by which parts are sorted."""
         key = F.col(self._keys[0]).cast(self._empty.schema[self._keys[0]].dataType) if self._keys else F.lit(0)
-        return F.pmod(F.xxhash64(key), F.lit(state["n_buckets"])).alias("bucket")
+        bucket = F.pmod(F.xxhash64(key), F.lit(state["n_buckets"])).alias("bucket")
+        return [bucket, (F.shiftleft(bucket, 40) + F.shiftrightunsigned(F.xxhash64(key), 24)).alias("_place")]
 
     def _marked(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self._empty.columns, "false AS _deleted")
 
     def _rows(self, chosen: Iterable[tuple[str, list]]) -> DataFrame:
-        schema = f"{self._schema}, _deleted BOOLEAN, _version BIGINT"
+        schema = f"{self._schema}, _deleted BOOLEAN, _version BIGINT, _place BIGINT"
         folders = [f"{self._log.path(folder)}/bucket={bucket}" for bucket, parts in chosen for folder, _ in parts]
         return self._spark.read.schema(schema).parquet(*folders) if folders else literal_rows(self._spark, [], schema)
 
@@ -175,16 +179,9 @@ class StoredTable:
     def _write(self, rows: DataFrame, state: dict[str, Any]) -> tuple[str, list[str]]:
         """Write rows into a new folder, and return its name and the buckets that it has."""
         folder = self._log.new_folder()
-        placed = rows.select("*", self._bucket(state))
-        placed = placed.hint("rebalance", "bucket") if self._keys else placed
-        placed.write.partitionBy("bucket").parquet(self._log.path(folder))
+        placed = rows.drop("_place").select("*", *self._place(state))
+        if self._keys:
+            placed = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "_place")
+        placed.write.options(**SMALL_PAGES if self._keys else {}).partitionBy("bucket").parquet(self._log.path(folder))
         file_system, pattern = paths.resolve(self._spark, f"{self._log.path(folder)}/bucket=*")
         return folder, [entry.getPath().getName().partition("=")[2] for entry in file_system.globStatus(pattern)]
-
-
-def bucketed_copy(rows: DataFrame, keys: Sequence[str]) -> StoredTable:
-    """A scratch copy of rows that do not change, from which each batch of a stream reads just its own buckets."""
-    spark, schema = rows.sparkSession, ", ".join(map(" ".join, rows.dtypes))
-    table = StoredTable(spark, scratch_folder(spark, "buckets"), schema, keys)
-    table.replace(rows)
-    return table

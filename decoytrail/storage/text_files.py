@@ -1,34 +1,23 @@
 """Text files with chosen names, on any file system that the session can reach."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from decoytrail.operators.ordering import numbered
-from decoytrail.storage import paths
+from decoytrail.storage.named_files import written_files
 
 
 def write_text_files(lines: DataFrame, folder: str) -> None:
     """Write UTF-8 files inside ``folder``, each in place of an earlier file of its name. Every line ends in LF.
 
     ``lines`` has the columns ``file`` (a relative path), ``line`` and ``line_no``, by which a file's lines are sorted.
-    Spark's text writer puts the files into a hidden draft folder, in parallel and with the session's own credentials.
-    Only when all are complete are they renamed, one at a time, so a failed job leaves the earlier files as they were.
+    All lines are computed before the first file is touched, so a job that fails on its data leaves the earlier files as
+    they were. Tasks then write and name the files in parallel. If that fails, each file is whole, the old or the new.
     """
-    spark, drafts = lines.sparkSession, f"{folder}/.drafts-{uuid.uuid4().hex}"
-    named = lines.selectExpr("hex(file) AS name", "line_no", "line")
-    writer = named.repartition("name").sortWithinPartitions("name", "line_no").drop("line_no").write.partitionBy("name")
-    file_system, location = paths.resolve(spark, drafts)
-    try:
-        writer.option("maxRecordsPerFile", 0).text(drafts, compression="none")
-        entries = file_system.listStatusIterator(location)
-        while entries.hasNext():
-            draft = entries.next().getPath()
-            if name := bytes.fromhex(draft.getName().partition("=")[2]).decode():
-                [part] = file_system.globStatus(draft.suffix("/part-*"))
-                paths.move(spark, part.getPath(), f"{folder}/{name}")
-    finally:
-        file_system.delete(location, True)
+    # A file costs far more than its bytes, by which Spark would merge the tasks.
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    encoded = lines.selectExpr("file", "line_no", r"binary(coalesce(line, '') || '\n') AS content")
+    in_order = encoded.repartition(n_tasks, "file").sortWithinPartitions("file", "line_no")
+    written_files(in_order.selectExpr("*", "true AS note"), folder).write.format("noop").mode("append").save()
 
 
 def read_text_file(spark: SparkSession, path: str) -> DataFrame:
