@@ -43,6 +43,7 @@ def stream_walk_paths(spark: SparkSession, data_dir: str, output: str | None = N
     return walks.assemble_paths(network.stream("walk_steps"), output).catch_up()
 
 
+@tidy
 def stream_new_link_hops(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Record each hop over a link that the base network did not have."""
     network, output = _locations(spark, data_dir, output)

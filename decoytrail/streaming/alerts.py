@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from decoytrail.frames import aggregate, stack
 from decoytrail.functions.times import later_by_over, period_number
 from decoytrail.operators.joins import lookup
+from decoytrail.storage.key_lookups import SortedTable
 from decoytrail.storage.scratch import Staged, stage
 from decoytrail.storage.tables import StoredTable
 from decoytrail.streaming.job import StreamJob
@@ -52,12 +53,13 @@ def raise_decoy_alerts(
 ) -> StreamJob:
     """Keep the tables ``hits`` and ``incidents`` for the nodes whose outcome in ``classified`` is ``failed``."""
     spark = reports.sparkSession
-    decoys = stage(classified.where("outcome = 'failed'").selectExpr("obs_id AS node_id", "base_id"))
+    failed = classified.where("outcome = 'failed'").selectExpr("obs_id AS node_id", "base_id")
+    decoys = SortedTable(stage(failed), "node_id")
     hits = StoredTable(spark, f"{output}/hits", HITS, ["node_id", "walk_id", "step"])
     incidents = StoredTable(spark, f"{output}/incidents", INCIDENTS, INCIDENT_KEY)
 
     def update_incidents(steps: DataFrame, batch_id: int) -> None:
-        new_hits = Staged(lookup(steps, decoys, ["node_id"]).distinct())
+        new_hits = Staged(lookup(steps, decoys.read(near=steps), ["node_id"]).distinct())
         if not new_hits.count:
             return
         hits.merge(new_hits.rows, batch_id=batch_id)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from decoytrail.storage.key_lookups import page_skipping
 from decoytrail.storage.scratch import Staged, scratch_scope
 from decoytrail.storage.tables import StoredTable
 
@@ -64,7 +65,7 @@ class StreamJob:
         spark = stream.sparkSession
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope():
+            with scratch_scope(), page_skipping(spark):
                 handle(Staged(batch).rows_in(spark), batch_id)
 
         return cls(spark, stream.writeStream.outputMode("update").foreachBatch(run_batch), output, result.read)

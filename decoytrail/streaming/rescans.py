@@ -13,8 +13,9 @@ from decoytrail.operators.prefixes import ASKING, PARTNER, PrefixKeys
 from decoytrail.operators.similarity import SetIndex, value_sets
 from decoytrail.settings import THRESHOLD
 from decoytrail.sources.node_lines import malformed_lines, parse_lines
+from decoytrail.storage.key_lookups import SortedTable
 from decoytrail.storage.scratch import Staged, stage
-from decoytrail.storage.tables import StoredTable, bucketed_copy
+from decoytrail.storage.tables import StoredTable
 from decoytrail.streaming.job import StreamJob
 
 OUTCOMES = "obs_id BIGINT, line_id BIGINT, scanned_at TIMESTAMP, base_id BIGINT, score DOUBLE, outcome STRING"
@@ -25,15 +26,16 @@ def classify_rescans(
 ) -> StreamJob:
     """Keep the table ``outcomes``, which describes each node's latest valid line, and the table ``quarantine``.
 
-    A line that is older than the stored one is dropped before it is matched. The base nodes are stored once under
-    their similarity keys and the change log by node, so a batch reads only the buckets of its own keys.
+    A line that is older than the stored one is dropped before it is matched. The base nodes are sorted once by
+    their similarity keys and the change log by node, so a batch reads only the pages of its own keys.
     """
     spark = lines.sparkSession
     quarantine = StoredTable(spark, f"{output}/quarantine", QUARANTINED_LINES)
     outcomes = StoredTable(spark, f"{output}/outcomes", OUTCOMES, ["obs_id"])
     keys = PrefixKeys(threshold)
-    keyed_base = bucketed_copy(keys.added_to(base_nodes.withColumn("features", value_set()), PARTNER), ["key", "id"])
-    log = bucketed_copy(node_changes.select("node_id", "change").distinct(), ["node_id", "change"])
+    keyed = keys.added_to(base_nodes.withColumn("features", value_set()), PARTNER)
+    keyed_base = SortedTable(keyed.select("key", *base_nodes.columns), "key")
+    log = SortedTable(node_changes.select("node_id", "change").distinct(), "node_id")
 
     def update_outcomes(batch: DataFrame, batch_id: int) -> None:
         quarantine.append(malformed_lines(batch), batch_id)

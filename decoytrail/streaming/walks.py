@@ -7,7 +7,9 @@ from decoytrail.frames import aggregate, stack
 from decoytrail.functions.times import HOUR, later_by_over, utc_date, utc_hour
 from decoytrail.operators.graph import links
 from decoytrail.operators.joins import lookup
-from decoytrail.storage.tables import StoredTable, bucketed_copy
+from decoytrail.storage.key_lookups import SortedTable
+from decoytrail.storage.scratch import stage
+from decoytrail.storage.tables import StoredTable
 from decoytrail.streaming.job import StreamJob
 
 STEP = ["walk_id", "step"]
@@ -31,45 +33,43 @@ def ingest(reports: DataFrame, output: str) -> StreamJob:
 
 
 def track_visited_nodes(reports: DataFrame, matched: DataFrame, output: str) -> StreamJob:
-    """Keep the table ``visited``: for each ``matched`` node on a walk, the first such walk and its visits."""
+    """Keep the table ``visited``: for each ``matched`` node on a walk, the first such walk and its visits.
+
+    The totals live in Spark's state store, so a batch writes its changed rows and never reads the table.
+    """
     table = StoredTable(reports.sparkSession, f"{output}/visited", VISITED, ["node_id"])
+    known = SortedTable(matched, "node_id")
+    totals = aggregate(
+        reports.where("node_id IS NOT NULL").dropDuplicates(STEP),
+        ["node_id"],
+        first_walk="min(walk_id)",
+        n_visits="count(*)",
+        first_seen_at="min(seen_at)",
+        last_seen_at="max(seen_at)",
+    )
 
-    def add_visits(steps: DataFrame, batch_id: int) -> None:
-        visits = steps.selectExpr(
-            "node_id", "walk_id AS first_walk", "1L AS n_visits", "seen_at AS first_seen_at", "seen_at AS last_seen_at"
-        )
-        totals = _with_stored(
-            visits, table, ["node_id"], first_walk="min", n_visits="sum", first_seen_at="min", last_seen_at="max"
-        )
-        table.merge(totals.join(matched, "node_id", "left_semi"), batch_id=batch_id)
+    def store_matched(changed: DataFrame, batch_id: int) -> None:
+        table.merge(changed.join(known.read(near=changed), "node_id", "left_semi"), batch_id=batch_id)
 
-    return StreamJob.of_batches(reports.dropDuplicates(STEP), add_visits, output, table)
+    return StreamJob.of_batches(totals, store_matched, output, table)
 
 
 def count_hourly_outcomes(reports: DataFrame, outcomes: DataFrame, output: str) -> StreamJob:
     """Keep the table ``hourly``: steps and walk starts per UTC hour and outcome of the node, or ``unmatched``."""
     keys = ["hour_start", "outcome"]
     table = StoredTable(reports.sparkSession, f"{output}/hourly", HOURLY, keys)
+    known = SortedTable(outcomes, "node_id")
 
     def add_counts(steps: DataFrame, batch_id: int) -> None:
-        counts = (
-            lookup(steps, outcomes, ["node_id"], "left")
-            .withColumn("hour_start", utc_hour("seen_at"))
-            .fillna("unmatched", ["outcome"])
-            .selectExpr(*keys, "1L AS n_steps", "bigint(step = 0) AS n_starts")
-        )
-        table.merge(_with_stored(counts, table, keys, n_steps="sum", n_starts="sum"), batch_id=batch_id)
+        labelled = lookup(steps, known.read(near=steps), ["node_id"], "left").fillna("unmatched", ["outcome"])
+        hourly = labelled.withColumn("hour_start", utc_hour("seen_at"))
+        new = stage(aggregate(hourly, keys, n_steps="count(*)", n_starts="count_if(step = 0)"))
+        both = stack(new, table.read(near=new).join(new, keys, "left_semi"))
+        table.merge(aggregate(both, keys, n_steps="sum(n_steps)", n_starts="sum(n_starts)"), batch_id=batch_id)
 
     return StreamJob.of_batches(reports.dropDuplicates(STEP), add_counts, output, table)
 
 
-def _with_stored(rows: DataFrame, table: StoredTable, keys: list[str], **functions: str) -> DataFrame:
-    """Fold new rows into the stored rows of their keys, each column by its aggregate function."""
-    columns = {name: f"{function}({name})" for name, function in functions.items()}
-    new = aggregate(rows, keys, **columns)
-    return aggregate(stack(new, table.read(near=new).join(new, keys, "left_semi")), keys, **columns)
-
-
 def assemble_paths(reports: DataFrame, output: str) -> StreamJob:
     """Keep the table ``walks``: one row per walk with the path known so far, corrected as late steps arrive."""
     table = StoredTable(reports.sparkSession, f"{output}/walks", PATHS, ["walk_id"])
@@ -96,7 +96,9 @@ def assemble_paths(reports: DataFrame, output: str) -> StreamJob:
 def watch_new_links(reports: DataFrame, base_edges: DataFrame, output: str) -> StreamJob:
     """Append to the table ``hops`` each hop between consecutive steps for which the base network has no edge."""
     table = StoredTable(reports.sparkSession, f"{output}/hops", HOPS)
-    known = bucketed_copy(links(base_edges), ["src", "dst"])
+    # Sorted by a hash of the link, so that a hop out of a hub does not read all the hub's links.
+    link_hash = "xxhash64(src, dst) AS link_hash"
+    known = SortedTable(links(base_edges).selectExpr("*", link_hash), "link_hash")
     # A step is the end of one hop and the beginning of the next.
     steps = reports.where("node_id IS NOT NULL").dropDuplicates(STEP)
     halves = steps.selectExpr(
@@ -107,6 +109,7 @@ def watch_new_links(reports: DataFrame, base_edges: DataFrame, output: str) -> S
     hops = aggregate(halves, STEP, src="max(src)", dst="max(dst)", seen_at="max(seen_at)").dropna(subset=["src", "dst"])
 
     def append_unknown(complete: DataFrame, batch_id: int) -> None:
-        table.append(lookup(complete, known.read(near=complete), ["src", "dst"], "left_anti"), batch_id)
+        candidates = known.read(near=complete.selectExpr(link_hash))
+        table.append(lookup(complete, candidates, ["src", "dst"], "left_anti"), batch_id)
 
     return StreamJob.of_batches(hops, append_unknown, output, table)

@@ -5,13 +5,13 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import CALL_COMMAND_NAME, Py4JJavaError
 from pyspark.errors import PySparkException
 
 from decoytrail.frames import literal_rows
-from decoytrail.storage import scratch, tables
+from decoytrail.storage import key_lookups, scratch, tables
 from decoytrail.storage.text_files import read_text_file, write_text_files
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, id_frame, measured
 
 SCHEMA = "k INT, v STRING"
 LINES = "file STRING, line_no INT, line STRING"
@@ -110,3 +110,49 @@ def test_a_text_file_that_cannot_be_written_fails_the_job(spark, tmp_path):
     (tmp_path / "blocked").write_text("")
     with pytest.raises((PySparkException, Py4JJavaError)):
         write_text_files(literal_rows(spark, [("blocked/r.txt", 1, "text")], LINES), str(tmp_path))
+
+
+def test_many_files_cost_the_application_no_more_than_few_and_a_failed_job_touches_none(spark, tmp_path, monkeypatch):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.sites.link./mount", tmp_path.as_uri())
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+
+    def counted(command, send=client.send_command, **options):
+        calls.append(command.startswith(CALL_COMMAND_NAME))
+        return send(command, **options)
+
+    def calls_to_publish(n_sites, line):
+        calls.clear()
+        lines = spark.range(n_sites).selectExpr("'site_' || id || '/r.txt' AS file", "1 AS line_no", f"{line} AS line")
+        write_text_files(lines, "viewfs://sites/mount")
+        return sum(calls)
+
+    monkeypatch.setattr(client, "send_command", counted)
+    assert calls_to_publish(3, "'old'") >= calls_to_publish(300, "string(id)") > 0
+    with pytest.raises((PySparkException, Py4JJavaError), match="stopped"):
+        calls_to_publish(300, "IF(id = 299, raise_error('stopped'), 'new')")
+    published = {str(file.relative_to(tmp_path)): file.read_text() for file in tmp_path.glob("*/[!.]*")}
+    assert published == {f"site_{n}/r.txt": f"{n}\n" for n in range(300)}
+
+
+def test_the_rows_read_for_a_batch_of_keys_do_not_follow_the_size_of_the_table(spark, tmp_path):
+    def rows_read(table, batch):
+        with key_lookups.page_skipping(spark), measured(spark) as work:
+            assert table.read(near=batch).count() == 2000
+        return work.read_rows
+
+    for n_rows in (400_000, 1_600_000):
+        rows = spark.range(n_rows).selectExpr("int(id) AS k", "'value' AS v")
+        batch = spark.range(0, n_rows, n_rows // 2000).selectExpr("int(id) AS k")
+        stored = tables.StoredTable(spark, str(tmp_path / str(n_rows)), SCHEMA, ["k"])
+        stored.replace(rows)
+        assert max(rows_read(table, batch) for table in (key_lookups.SortedTable(rows, "k"), stored)) < 2000 * 150
+    assert int(spark.conf.get(key_lookups.LIST_LENGTH_KEY)) < key_lookups.LIST_LENGTH
+
+
+def test_a_key_filter_loses_no_key(spark, monkeypatch):
+    ids = [-(2**63), -1, 0, 2**31, 2**63 - 1]
+    table = key_lookups.SortedTable(id_frame(spark, [*ids, 5]), "id")
+    assert_same_rows(table.read(near=id_frame(spark, [*ids, None])), zip(ids))
+    assert table.read(near=id_frame(spark, [])).isEmpty()
+    monkeypatch.setattr(key_lookups, "MAX_KEYS", 4)
+    assert table.read(near=id_frame(spark, ids)).count() == 6
