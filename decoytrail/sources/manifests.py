@@ -155,21 +155,34 @@ def _items(line: str) -> str:
 def _lists(manifests: DataFrame) -> DataFrame:
     """One row per header: its ``section``, its name as ``change``, its ``line_no`` and the ``lines`` up to the next.
 
-    ``items`` is the rest of the header line, unless a later header of the section and name has such a rest too.
+    ``items`` is the rest of the header line if that is the last line to list the modified or the removed nodes.
+    The headers are cut into sections first, so the work is linear in their number.
     """
     source = _identity(manifests)
-    starts = f"filter(transform(lines, (line, i) -> IF(line RLIKE r'{HEADER}', i, -1)), at -> at >= 0)"
-    titles = f"transform({starts}, at -> struct(at, {_title('lines[at]')} AS title, {_items('lines[at]')} AS items))"
-    section = "try_element_at(filter(titles, s -> s.at <= t.at AND s.title IN ('nodes', 'edges')), -1).title"
-    is_replaced = "exists(headers, o -> o.at > h.at AND o.items != '' AND o.title = h.title AND o.section = h.section)"
-    block = f"""struct(h.section, h.title AS change, IF({is_replaced}, '', h.items) AS items, h.at + 1 AS line_no,
-                       slice(lines, h.at + 2, coalesce(get(headers, i + 1).at, size(lines)) - h.at - 1) AS lines)"""
-    return (
-        manifests.selectExpr(*source, r"split(content, r'\r\n|\r|\n') AS lines")
-        .selectExpr("*", f"{titles} AS titles")
-        .selectExpr("*", f"transform(titles, t -> struct(t.at, t.title, t.items, {section} AS section)) AS headers")
-        .selectExpr(*source, f"inline(transform(headers, (h, i) -> {block}))")
+    starts = f"filter(transform(lines, (line, i) -> IF(line RLIKE r'{HEADER}', i, -1)), at -> at >= 0) AS starts"
+    header = f"""struct(at, coalesce(get(starts, i + 1), size(lines)) AS until,
+                        {_title("lines[at]")} AS title, {_items("lines[at]")} AS items)"""
+    openings = "filter(transform(headers, (h, i) -> IF(h.title IN ('nodes', 'edges'), i, -1)), i -> i >= 0) AS openings"
+    own_headers = "slice(headers, first + 1, coalesce(get(openings, n + 1), size(headers)) - first)"
+    placed = "struct(headers[first].title AS section, h.at, h.until, h.title, h.items)"
+    last_lists = (
+        f"array_max(filter(placed, h -> h.section = 'nodes' AND h.title = '{name}' AND h.items != '').at)"
+        for name in ("modified", "removed")
     )
+    block = """struct(h.section, h.title AS change, IF(array_contains(last_lists, h.at), h.items, '') AS items,
+                      h.at + 1 AS line_no, slice(lines, h.at + 2, h.until - h.at - 1) AS lines)"""
+    steps = [
+        r"split(content, r'\r\n|\r|\n') AS lines",
+        starts,
+        f"transform(starts, (at, i) -> {header}) AS headers",
+        openings,
+        f"flatten(transform(openings, (first, n) -> transform({own_headers}, h -> {placed}))) AS placed",
+        # As a generator, so that the optimizer cannot copy it into the loop that uses it.
+        f"explode(array(array({', '.join(last_lists)}))) AS last_lists",
+    ]
+    for step in steps:
+        manifests = manifests.selectExpr("*", step)
+    return manifests.selectExpr(*source, f"inline(transform(placed, h -> {block}))")
 
 
 def _listed_nodes(lists: DataFrame, source: Sequence[str]) -> DataFrame:

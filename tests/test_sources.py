@@ -98,6 +98,11 @@ def test_junk_in_a_manifest_is_ignored_and_closes_nothing(spark, as_if_large, co
     assert_same_rows(edges, [(7, "removed", 3, 3)])
 
 
+def test_a_manifest_may_repeat_its_headers_very_often(spark):
+    table = literal_rows(spark, [(MANIFEST * 5000,)], "content STRING").repartition(1)
+    assert_same_rows(manifests.node_changes(table), LISTED_NODES + LISTED_NODES[-1:] * 4999)
+
+
 def test_manifest_files_are_found_below_a_folder(spark, tmp_path):
     names = {"a/site_12/changes.yaml": 12, "b/site_12/changes.yaml": 12, "site_7.yaml": 7}
     names |= dict.fromkeys(["east/changes.yaml", "west/changes.yaml", "a+b 100%.yaml"])
