@@ -56,6 +56,7 @@ class LanguageModel:
 
         The whole text counts, however long, and no row is shuffled. A text that is null or has no letter is ``und``
         with score 0, as is every text if no language was learned. Ties go to the first language in sorted order.
+        This is a column expression, so repeated rows, other columns and empty tables pass through it as they are.
         """
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         if not self.languages:
@@ -80,7 +81,8 @@ def fit_languages(
     """Learn the piece probabilities of each ``lang`` from ``text``, by expectation maximisation on the executors.
 
     Rows without a language are ignored, and null or empty texts only count towards their language's prior. Repeated
-    rows count each time. A table without languages gives a model that answers ``und``.
+    rows count each time. A table without languages gives a model that answers ``und``. More than
+    ``MAX_LANGUAGES`` (500) are an error, because every task holds the model. Other columns are ignored.
 
     Args:
         docs: Training rows.

@@ -2,20 +2,14 @@
 
 import base64
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from decoytrail.llm.batches import cut_bytes, flat_bytes
-
-# A longer run of letters counts as several words. No byte is left out; pieces merely do not span such a break.
-MAX_WORD_BYTES = 63
-
-# Probabilities are multiplied by this for every byte, so that the sum for the longest word stays a normal double.
-BYTE_SCALE = 256.0
+from decoytrail.llm.batches import cut_bytes, flat_bytes, offsets_of
 
 
 class Vocabulary:
@@ -24,11 +18,10 @@ class Vocabulary:
     def __init__(self, pieces: Iterable[bytes]) -> None:
         ordered = sorted({*pieces, *(bytes([byte]) for byte in range(256))} - {b""})
         self.pieces = pa.array(ordered)
-        self.scales = BYTE_SCALE ** np.array([min(len(piece), MAX_WORD_BYTES + 1) for piece in ordered])
         prefixes = sorted({piece[:end] for piece in ordered for end in range(1, len(piece) + 1)})
         states = {b"": -1} | {prefix: state for state, prefix in enumerate(prefixes)}
         self._transitions = pd.Index([states[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes])
-        self._piece_at = np.full(len(prefixes), -1)
+        self._piece_at = np.full(len(prefixes), -1, np.int32)
         self._piece_at[[states[piece] for piece in ordered]] = np.arange(len(ordered))
 
     @classmethod
@@ -37,91 +30,76 @@ class Vocabulary:
         with open(path, "rb") as lines:
             return cls(base64.b64decode(line.split()[0]) for line in lines)
 
-    def matches(self, columns: list[np.ndarray], start: int) -> Iterator["Match"]:
-        """The pieces that begin at ``start``. ``columns[i]`` holds byte ``i`` of the words, longest words first."""
-        words = np.arange(len(columns[start]))
-        states = np.full(len(words), -1)
-        for end, column in enumerate(columns[start:], start + 1):
-            n_long_enough = np.searchsorted(words, len(column))
-            states = self._transitions.get_indexer(states[:n_long_enough] * 256 + column[words[:n_long_enough]])
-            in_trie = np.flatnonzero(states >= 0)
-            if not len(in_trie):
-                return
-            words, states = words[in_trie], states[in_trie]
+    def matches(self, data: np.ndarray, is_last: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The first byte, last byte and number of all pieces in ``data``. None goes past a byte that ``is_last``."""
+        firsts, states = np.arange(len(data), dtype=np.int32), np.full(len(data), -1)
+        for depth in count():
+            states = self._transitions.get_indexer(states * 256 + data[firsts + depth])
+            firsts, states = firsts[states >= 0], states[states >= 0]
             pieces = self._piece_at[states]
-            complete = np.flatnonzero(pieces >= 0)
-            yield Match(start, end, words[complete], pieces[complete])
-
-
-class Match(NamedTuple):
-    """The words that have a piece between two byte positions, and that piece."""
-
-    start: int
-    end: int
-    words: np.ndarray
-    pieces: np.ndarray
+            yield firsts[pieces >= 0], firsts[pieces >= 0] + depth, pieces[pieces >= 0]
+            goes_on = ~is_last[firsts + depth]
+            firsts, states = firsts[goes_on], states[goes_on]
+            if not len(firsts):
+                return
 
 
 class Lattice:
-    """All segmentations of some words, each of which is read with a space in front."""
+    """All segmentations of some words of any length, each of which is read with a space in front.
+
+    A *cell* stands for a word up to one of its bytes, and cell 0 for the empty beginning of every word. Each piece that
+    occurs is an *arc* between two cells. Cells are numbered by their place within the word, and arcs by the cell that
+    they reach, so one step handles a place in all words at once. Sums are kept as logarithms and cannot underflow.
+    """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array) -> None:
         data, offsets = flat_bytes(words)
-        self._vocabulary = vocabulary
-        self._order = np.argsort(-np.diff(offsets).astype(np.int16), kind="stable")
-        self._lengths = np.diff(offsets)[self._order] + 1
-        # How many words reach each position: all of them reach 0 and 1, and none the last.
-        self._reaching = np.searchsorted(-self._lengths, -np.arange(self._lengths.max(initial=1) + 2), side="right")
-        firsts = offsets[self._order]
-        self._columns = [np.full(len(words), ord(" "), np.uint8)]
-        self._columns += [data[firsts[:n_words] + place] for place, n_words in enumerate(self._reaching[2:-1])]
+        data, offsets = np.insert(data, offsets[:-1], ord(" ")), offsets + np.arange(len(offsets))
+        places = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+        cells = np.empty(len(data), np.int32)
+        cells[np.argsort(places, kind="stable")] = np.arange(1, len(data) + 1)
+        cells_before = np.roll(cells, 1) * (places > 0)
+        self._ends = cells[offsets[1:] - 1]
+
+        matches = vocabulary.matches(data, np.roll(places, -1) == 0)
+        firsts, lasts, pieces = map(np.concatenate, zip(*matches, strict=True))
+        order = np.argsort(targets := cells[lasts])
+        self._sources, self._targets, self._pieces = cells_before[firsts[order]], targets[order], pieces[order]
+        self._first_arcs = offsets_of(np.bincount(targets, minlength=1))
+        self._first_cells = offsets_of(np.bincount(places)) + 1
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
         """For each word and each column of piece probabilities, the log of the sum over all segmentations."""
-        forward = self._forward(self._matches(), probabilities * self._vocabulary.scales[:, None])
-        result = np.empty((len(self._order), probabilities.shape[1]))
-        result[self._order] = np.log(self._at_ends(forward)) - np.log(BYTE_SCALE) * self._lengths[:, None]
-        return result
+        return self._forward(np.log(probabilities))[self._ends]
 
     def expected_counts(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, averaged over the segmentations by their probability (forward-backward)."""
-        scaled = probabilities * self._vocabulary.scales
-        matches = list(self._matches())
-        forward = self._forward(matches, scaled)
-        shares = word_counts[self._order] / self._at_ends(forward)
-        backward = [shares[:n] * (self._lengths[:n] == place) for place, n in enumerate(self._reaching[:-1])]
-        counts = np.zeros(len(scaled))
-        for start, end, words, pieces in reversed(matches):
-            onward = scaled[pieces] * backward[end][words]
-            backward[start][words] += onward
-            np.add.at(counts, pieces, forward[start][words] * onward)
-        return counts
-
-    def _matches(self) -> Iterator[Match]:
-        for start in range(len(self._columns)):
-            yield from self._vocabulary.matches(self._columns, start)
-
-    def _forward(self, matches: Iterable[Match], scaled: np.ndarray) -> list[np.ndarray]:
-        """For each position, the summed weight of all ways to cut each word up to there."""
-        sums = [np.zeros((n_words, *scaled.shape[1:])) for n_words in self._reaching[:-1]]
-        sums[0][:] = 1
-        for start, end, words, pieces in matches:
-            sums[end][words] += sums[start].take(words, axis=0) * scaled.take(pieces, axis=0)
+        weights = np.log(probabilities)
+        sums = self._forward(weights)
+        # Each word's count flows back from its end, and divides among the arcs into a cell by their share of its sum.
+        uses = np.exp(sums[self._sources] + weights[self._pieces] - sums[self._targets])
+        flows = np.zeros(len(sums))
+        flows[self._ends] = word_counts
+        for end, first in pairwise(self._first_arcs[self._first_cells[::-1]]):
+            uses[first:end] *= flows[self._targets[first:end]]
+            np.add.at(flows, self._sources[first:end], uses[first:end])
+        return np.bincount(self._pieces, uses, len(probabilities))
+
+    def _forward(self, weights: np.ndarray) -> np.ndarray:
+        """For each cell, the log of the summed weight of all ways to cut its word up to there."""
+        sums = np.zeros((len(self._first_arcs) - 1, *weights.shape[1:]))
+        for first, end in pairwise(self._first_cells):
+            arcs = slice(self._first_arcs[first], self._first_arcs[end])
+            terms = sums.take(self._sources[arcs], axis=0) + weights.take(self._pieces[arcs], axis=0)
+            sums[first:end] = np.logaddexp.reduceat(terms, self._first_arcs[first:end] - arcs.start)
         return sums
 
-    def _at_ends(self, sums: list[np.ndarray]) -> np.ndarray:
-        return np.concatenate([at[n_longer:] for at, n_longer in zip(sums, self._reaching[1:], strict=True)][::-1])
-
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lower-cased words of all texts, and the text of each. ASCII characters other than letters divide words."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     data = np.insert(data, offsets, 0)
     inside = (data - ord("a") < 26) | (data >= 0x80)
-    run_starts, run_ends = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T
-    n_words = -((run_starts - run_ends) // MAX_WORD_BYTES)
-    lengths = np.full(n_words.sum(), MAX_WORD_BYTES)
-    lengths[n_words.cumsum() - 1] = (run_ends - run_starts - 1) % MAX_WORD_BYTES + 1
-    runs_per_text = np.diff(np.searchsorted(run_starts, offsets + np.arange(len(offsets))))
-    owners = np.repeat(np.repeat(np.arange(len(texts)), runs_per_text), n_words)
-    return cut_bytes(data[inside], np.append(0, lengths.cumsum())), owners
+    starts, ends = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T
+    words_per_text = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
+    return cut_bytes(data[inside], offsets_of(ends - starts)), np.repeat(np.arange(len(texts)), words_per_text)

@@ -1,6 +1,7 @@
 """Sums over segmentations against enumeration, and language identification on held-out texts."""
 
 import random
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 
 from decoytrail.llm.corpus import sample_per_label
 from decoytrail.llm.language import fit_languages
-from decoytrail.llm.segmentation import MAX_WORD_BYTES, Lattice, Vocabulary, split_words
+from decoytrail.llm.segmentation import Lattice, Vocabulary, split_words
 from tests.llm.corpora import SYLLABLES, corpus, prose
 from tests.support import rows_of
 
@@ -24,6 +25,13 @@ def segmentations(word, pieces):
             yield from ([pieces.index(word[:end]), *rest] for rest in segmentations(word[end:], pieces))
 
 
+def log_likelihood_slowly(word, chances):
+    spaced, sums = b" " + word, [Decimal(1)]
+    for end in range(1, len(spaced) + 1):
+        sums.append(sum(sums[at] * Decimal(chances.get(spaced[at:end], 0)) for at in range(max(end - 9, 0), end)))
+    return float(sums[-1].ln())
+
+
 def test_forward_and_backward_sums_equal_enumeration():
     pieces = VOCABULARY.pieces.to_pylist()
     probabilities = np.random.default_rng(1).dirichlet(np.ones(len(pieces)), 3).T
@@ -40,10 +48,21 @@ def test_forward_and_backward_sums_equal_enumeration():
     assert lattice.expected_counts(probabilities[:, 0], word_counts) == pytest.approx(uses)
 
 
-def test_words_are_lower_cased_and_long_runs_lose_no_byte():
-    words, owners = split_words(pa.array(["Élan, x1Y", None, "", "a" * (2 * MAX_WORD_BYTES + 1), "b"]))
-    assert words.to_pylist() == ["élan".encode(), b"x", b"y", *[b"a" * MAX_WORD_BYTES] * 2, b"a", b"b"]
-    assert owners.tolist() == [0, 0, 0, 3, 3, 3, 4]
+def test_a_long_run_without_spaces_equals_a_plain_dynamic_program():
+    pieces = VOCABULARY.pieces.to_pylist()
+    probabilities = np.random.default_rng(2).dirichlet(np.ones(len(pieces)))
+    word = "".join(random.Random(2).choices("aabbé", k=1000)).encode()
+    lattice = Lattice(VOCABULARY, pa.array([b"ab", word]))
+    expected = log_likelihood_slowly(word, dict(zip(pieces, probabilities, strict=True)))
+    assert lattice.log_likelihoods(probabilities[:, None])[1, 0] == pytest.approx(expected, rel=1e-12)
+    uses = lattice.expected_counts(probabilities, np.array([0, 1]))
+    assert uses @ list(map(len, pieces)) == pytest.approx(len(word) + 1)
+
+
+def test_words_are_lower_cased_and_long_runs_stay_whole():
+    words, owners = split_words(pa.array(["Élan, x1Y", None, "", "中" * 1000, "b"]))
+    assert words.to_pylist() == ["élan".encode(), b"x", b"y", "中".encode() * 1000, b"b"]
+    assert owners.tolist() == [0, 0, 0, 3, 4]
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +87,15 @@ def test_unseen_texts_get_their_language(spark, model):
     assert model.probabilities.sum(axis=0) == pytest.approx([1, 1, 1])
 
 
+def test_scores_are_the_posteriors_of_the_plain_dynamic_program(spark, model):
+    texts, pieces = ["e", "er ge", "einer", "ouверer"], model.vocabulary.pieces.to_pylist()
+    models = [dict(zip(pieces, column, strict=True)) for column in model.probabilities.T]
+    for text, (lang, score) in zip(texts, identified(spark, model, texts), strict=True):
+        sums = [sum(log_likelihood_slowly(word, chances) for word in text.encode().split()) for chances in models]
+        joint = np.exp(sums) * model.n_documents
+        assert (lang, score) == (model.languages[joint.argmax()], pytest.approx(joint.max() / joint.sum()))
+
+
 def test_odd_texts(spark, model):
     dice = random.Random(3)
     long_text = f"{prose(dice, 20_000, 'en')} {prose(dice, 60_000, 'de')}"
