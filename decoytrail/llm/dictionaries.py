@@ -7,7 +7,6 @@ texts use about as often. And it is stacked on the ordinary one, so ordinary wor
 """
 
 from collections.abc import Sequence
-from contextlib import suppress
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -23,6 +22,9 @@ DICTIONARY_BYTES = 1 << 16
 TRAINING_PIECE_WORDS = 64
 SEGMENT_BYTES = 64
 
+# The trainer needs about a dictionary's worth of text, so it reads on through so many words from the start again.
+REREAD_WORDS = DICTIONARY_BYTES // CODE_BYTES
+
 # A word is typical of toxic text if it is over so many times as frequent there, by this log-likelihood ratio.
 TYPICAL_FACTOR = 3.0
 TYPICAL_EVIDENCE = 3.5
@@ -93,26 +95,24 @@ def _typical_words(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
 
 
 def _train(words: np.ndarray) -> bytes:
-    """Text that fits a dictionary, or that the trainer refuses as too uniform, is its own dictionary."""
-    codes, step = _codes(words), TRAINING_PIECE_WORDS * CODE_BYTES
-    if len(codes) > DICTIONARY_BYTES:
-        pieces = [codes[start : start + step] for start in range(0, len(codes), step)]
-        with suppress(zstandard.ZstdError):
-            trained = zstandard.train_dictionary(DICTIONARY_BYTES, pieces, k=SEGMENT_BYTES, d=8, split_point=1.0)
-            return trained.as_bytes()
-    return codes[:DICTIONARY_BYTES]
+    """Run the zstandard trainer on all the words, however few or many they are."""
+    if not len(words):
+        return b""
+    codes, step = _codes(np.resize(words, len(words) + REREAD_WORDS)), TRAINING_PIECE_WORDS * CODE_BYTES
+    pieces = [codes[start : start + step] for start in range(0, len(codes), step)]
+    return zstandard.train_dictionary(DICTIONARY_BYTES, pieces, k=SEGMENT_BYTES, d=8, split_point=1.0).as_bytes()
 
 
 def _completed(dictionary: bytes, words: np.ndarray) -> bytes:
-    """The trainer favours frequent segments. Add the rarer words that it left out, up to a dictionary's size."""
-    distinct, counts = np.unique(words, return_counts=True)
-    leading = distinct[np.argsort(-counts, kind="stable")[: DICTIONARY_BYTES // CODE_BYTES]]
-    return dictionary + b"".join(code for code in map(_codes, leading[:, None]) if code not in dictionary)
+    """The trainer favours frequent segments. Add every word that it left out."""
+    return dictionary + b"".join(code for code in map(_codes, np.unique(words)[:, None]) if code not in dictionary)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    """A compressor whose window and tables reach all of the dictionary."""
+    bits = max(len(content) + DICTIONARY_BYTES, 2 * DICTIONARY_BYTES).bit_length()
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        LEVEL, strategy=zstandard.STRATEGY_LAZY, search_log=3, min_match=7, hash_log=18, chain_log=17, window_log=18
+        LEVEL, strategy=zstandard.STRATEGY_LAZY, search_log=3, min_match=6, hash_log=bits, chain_log=17, window_log=bits
     )
     dictionary = zstandard.ZstdCompressionDict(content + bytes(CODE_BYTES), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)

@@ -56,6 +56,20 @@ def test_rare_insults_stay_in_a_dictionary_full_of_frequent_ones():
     assert savings.min() >= 8
 
 
+@pytest.mark.parametrize("n_words", [1, 2, 50, 20_000])
+def test_every_toxic_word_is_in_the_dictionary_however_few_or_many_they_are(n_words):
+    words = scramble(np.arange(1, 2 * n_words + 1, dtype=np.uint64))
+    meter = WindowMeter(Dictionaries.train([words[:n_words]], []), WINDOW_WORDS)
+    savings, _ = meter.savings(words, np.arange(len(words) + 1))
+    assert savings[:n_words].min() >= 8 > savings[n_words:].max()
+
+
+def test_odd_texts_can_be_learned_from_with_toxic_labels_alone(spark):
+    rows = [(1, None), (2, ""), (3, "blorf dunz " * 100_000), (4, "blorf"), (4, "blorf")]
+    scores = score_toxicity(corpus(spark, rows), literal_rows(spark, [(n, 1) for n in range(1, 5)], LABELS)).scores
+    assert_same_rows(scores.selectExpr("doc_id", "n_hits"), [(1, 0), (2, 0), (3, 12_500), (4, 1), (4, 1)])
+
+
 def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, scored):
     dice = random.Random(3)
     long_and_clean = prose(dice, 50_000)
