@@ -1,9 +1,12 @@
 """Exact top-k search by inner product, with the threshold algorithm of Fagin, Lotem and Naor (2001).
 
-The candidates are dealt into shards and the queries into blocks, and a task searches one shard for one block. It sorts
-the shard by each dimension and reads these lists in step: from the top where a query's component is positive, from
-the bottom where it is negative. Every row met is scored in full. No row still unseen can score more than the values
-under the cursors do, so a query stops once its k-th score is above that bound. The shards' results are then merged.
+A task sorts a *shard* of the candidates by each dimension and reads these lists in step: from the top where a query's
+component is positive, from the bottom where it is negative. Every row met is scored in full. No row still unseen can
+score more than the values under the cursors do, so a query stops once its k-th score is above that bound.
+
+Shards are cut from *cells* of vectors that lie around the same pivot. A query first searches one promising shard, and
+the k-th score found there is its *floor*. It then goes only to the cells whose ball could hold a score that reaches the
+floor, and starts there with the floor in hand. On clustered vectors that leaves most shards out altogether.
 """
 
 import math
@@ -16,71 +19,148 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from decoytrail.frames import first_rows
-from decoytrail.storage.scratch import Staged, tidy
-
-# Below this squared length, the inner product of any two vectors fits a 64-bit integer.
-MAX_SQUARED_LENGTH = 2.0**62
+from decoytrail.frames import aggregate, first_rows
+from decoytrail.llm.batches import offsets_of
+from decoytrail.operators.joins import lookup
+from decoytrail.storage.scratch import Staged, stage, tidy
 
 # So many queries move their cursors together, and score the rows that any of them meets by one matrix product.
 QUERIES_IN_STEP = 64
 
+# The application collects the pivots, and every task holds them.
+MAX_CELLS = 1024
+CELLS_PER_SHARD = 2
+
+# Doubles hold all integers below this. Bounds on larger sums get a margin of this share of them.
+EXACT_DOUBLES = 2.0**53
+MARGIN = 1e-9
+
+# Scores of this size or more stand as plus or minus this value until it is clear that they are in the result.
+OVERFLOW = np.iinfo(np.int64).max
 UNSCORED = np.iinfo(np.int64).min
+
+QUERY = ["query_id", "variant"]
+SHARD = ["cell", "part"]
 FOUND = "query_id BIGINT, variant BIGINT, vec_id BIGINT, score BIGINT"
 
 
 def quantized(vector: str | Column, scale: int) -> Column:
-    """``floor(scale * x)`` for each component ``x``, or null where that is not finite or no 64-bit integer."""
+    """``floor(scale * x)`` for each component ``x`` as a double, however large, or null where ``x`` is not finite."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return (
+            F.when(F.abs(scaled) < EXACT_DOUBLES, F.floor(scaled).cast("double"))
+            .when(F.abs(scaled) < math.inf, scaled)
+            .when(F.abs(value) < math.inf, F.raise_error(f"{scale} times a component is too large for a double"))
+        )
 
     return F.transform(vector, component)
 
 
 @tidy
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, shard_rows: int = 8192, block_rows: int = 8192
+    queries: DataFrame, candidates: DataFrame, k: int, shard_rows: int = 8192, block_rows: int = 32_768
 ) -> DataFrame:
     """For each query the ``k`` candidates with the largest inner product, other than those with the query's own id.
 
-    Both tables have ``vec_id`` and ``vector``, an array of integers. Returns ``query_id``, ``rank`` from 1, ``vec_id``
-    and ``score``. Ties go to the smaller id, and a query with fewer than ``k`` candidates gets them all.
+    Both tables have ``vec_id`` and ``vector``, an array of integers or of whole, finite doubles. Returns ``query_id``,
+    ``rank`` from 1, ``vec_id`` and the exact ``score``. Ties go to the smaller id, and a query with fewer than ``k``
+    candidates gets them all. Components may be of any size. It is an error only if a score in the result is too large
+    for 64 bits.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector's length is 2^31 or more, so
-    that scores could overflow. Vectors may have any number of components, also none; missing ones count as 0. Equal
-    rows count once, and different vectors under one id are ranked separately. An empty table gives no rows.
+    A row takes no part if its id, its vector or a component is null. Vectors may have any number of components, also
+    none; missing ones count as 0. Equal rows count once, and different vectors under one id are ranked separately.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
 
     Args:
         queries: What to search for.
         candidates: What to search in.
         k: Results per query.
         shard_rows: About the most candidates that a task holds.
-        block_rows: About the most queries that a task holds.
+        block_rows: About the most queries that a task holds. A shard is copied and sorted once for so many.
     """
     if min(k, shard_rows, block_rows) < 1:
         raise ValueError("k, shard_rows and block_rows must be at least 1")
-    asking, offered = _usable(queries), _usable(candidates)
-    n_blocks, n_shards = math.ceil(asking.count / block_rows) or 1, math.ceil(offered.count / shard_rows) or 1
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = np.concatenate([np.zeros((0, 4), np.int64), *_search_shard(block, shard, k)])
-        return pa.table(list(found.T), ["query_id", "variant", "vec_id", "score"])
+    cells = Cells(Staged(_usable(candidates)), shard_rows)
+    asking = stage(cells.with_first_shard(_usable(queries).withColumnRenamed("vec_id", "query_id"), k))
+    found = _search(asking.withColumn("floor", F.lit(None).cast("bigint")), cells.members, k, block_rows)
+    if cells.n_shards > 1:
+        found = stage(found)
+        floors = aggregate(found, QUERY, floor=f"IF(count(*) = {k}, min(score), NULL)")
+        visits = cells.further_shards(asking.join(floors, QUERY, "left"))
+        found = found.union(_search(visits, cells.members, k, block_rows))
+    score = f"IF(abs(score) < {OVERFLOW}, score, raise_error('a score of query ' || query_id || ' exceeds 64 bits'))"
+    best = first_rows(found, QUERY, [F.desc("score"), "vec_id"], k)
+    return best.selectExpr("query_id", "place AS rank", "vec_id", f"{score} AS score")
+
+
+class Cells:
+    """The candidates, divided by the nearest of some sampled pivots. A large cell is dealt into several parts.
+
+    Attributes:
+        members: The candidates with their ``cell`` and ``part``, which together name a shard.
+        n_shards: The number of shards.
+    """
 
-    blocks = asking.rows.selectExpr(
-        "*", f"int(pmod(variant, {n_blocks})) AS block", f"explode(sequence(0, {n_shards - 1})) AS shard"
-    )
-    shards = offered.rows.selectExpr(
-        "*", f"explode(sequence(0, {n_blocks - 1})) AS block", f"int(pmod(variant, {n_shards})) AS shard"
-    )
-    per_shard = blocks.groupBy("block", "shard").cogroup(shards.groupBy("block", "shard")).applyInArrow(search, FOUND)
-    best = first_rows(per_shard, ["query_id", "variant"], [F.desc("score"), "vec_id"], k)
-    return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
+    def __init__(self, candidates: Staged, shard_rows: int) -> None:
+        n_cells = min(CELLS_PER_SHARD * (candidates.count // shard_rows) + 1, MAX_CELLS)
+        sample = candidates.rows.orderBy("variant").limit(n_cells).toArrow()["vector"]
+        self._pivots = pivots = _matrix(sample, 1).astype(np.float64) if len(sample) else np.zeros((1, 1))
+
+        @F.arrow_udf("cell BIGINT, distance DOUBLE")
+        def nearest(column: pa.Array) -> pa.Array:
+            vectors, centres = _alike(column, pivots)
+            own = (2 * vectors @ centres.T - (centres**2).sum(axis=1)).argmax(axis=1)
+            distances = np.linalg.norm(vectors - centres[own], axis=1)
+            return pa.StructArray.from_arrays([own, distances], ["cell", "distance"])
+
+        placed = stage(candidates.rows.withColumn("home", nearest("vector"))).select("*", "home.*").drop("home")
+        balls = aggregate(placed, ["cell"], size="count(*)", radius="max(distance)").toArrow()
+        filled, sizes, radii = (column.to_numpy() for column in balls.columns)
+        self._sizes, self._radii = np.zeros(len(pivots), np.int64), np.zeros(len(pivots))
+        self._sizes[filled], self._radii[filled] = sizes, radii
+        n_parts = -(self._sizes // -shard_rows)
+        self._parts_of_cell = F.expr(f"array({', '.join(f'{n}L' for n in n_parts)})[int(cell)]")
+        self.members = self._with_part(placed.drop("distance"))
+        self.n_shards = n_parts.sum()
+
+    def with_first_shard(self, queries: DataFrame, k: int) -> DataFrame:
+        """Send each query to one part of the cell whose pivot scores best for it, among those that can give a floor."""
+        pivots, is_too_small = self._pivots, self._sizes < min(k + 1, self._sizes.max())
+
+        @F.arrow_udf("BIGINT")
+        def most_promising(column: pa.Array) -> pa.Array:
+            vectors, centres = _alike(column, pivots)
+            return pa.array(np.where(is_too_small, -np.inf, vectors @ centres.T).argmax(axis=1))
+
+        return self._with_part(queries.withColumn("cell", most_promising("vector")))
+
+    def further_shards(self, queries: DataFrame) -> DataFrame:
+        """Send each query from its first shard to all others in which a score could reach its ``floor``."""
+        pivots, radii, is_empty = self._pivots, self._radii, self._sizes == 0
+
+        @F.arrow_udf("ARRAY<BIGINT>")
+        def within_reach(column: pa.Array, floors: pa.Array) -> pa.Array:
+            vectors, centres = _alike(column, pivots)
+            reach = radii + MARGIN * (radii + np.linalg.norm(centres, axis=1))
+            bounds = vectors @ centres.T + np.outer(np.linalg.norm(vectors, axis=1), reach)
+            is_open = ~(is_empty | (bounds < floors.to_numpy(zero_copy_only=False)[:, None]))
+            return pa.ListArray.from_arrays(offsets_of(is_open.sum(axis=1)).astype(np.int32), np.nonzero(is_open)[1])
+
+        routed = stage(queries.withColumn("cells", within_reach("vector", "floor")))
+        return (
+            routed.selectExpr(*QUERY, "vector", "floor", "struct(cell, part) AS searched", "explode(cells) AS cell")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), self._parts_of_cell - 1)))
+            .where("struct(cell, part) != searched")
+        )
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", F.pmod("variant", F.greatest(self._parts_of_cell, F.lit(1))))
 
 
 class Search(NamedTuple):
-    """For each query: the scores of the rows that it met, the k-th best of them, and how far it read the lists."""
+    """For each query: the scores of the rows that it met, the least that may be a result, and how far it read."""
 
     scores: np.ndarray
     kth_scores: np.ndarray
@@ -96,16 +176,16 @@ class SortedLists:
         self._rows = np.argsort(vectors, axis=0)
         self._values = np.take_along_axis(vectors, self._rows, axis=0).astype(np.float64)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Search:
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | int = UNSCORED) -> Search:
         """Read the lists in growing steps, until every query has stopped or every row was met."""
         n_rows = len(self._ids)
         scores = np.full((len(queries), n_rows), UNSCORED)
-        best = np.full((len(queries), min(k, n_rows)), UNSCORED)
+        best = np.full((min(k, n_rows), len(queries)), floors).T
         depths = np.zeros(len(queries), np.int64)
         unseen = np.ones(n_rows, bool)
-        # Doubles are exact, and much faster, while no sum can reach 2^53. Beyond that the bound gets a safety margin.
-        reach = np.abs(queries) @ np.abs(self._values[[0, -1]]).max(axis=0)
-        number, margins = (np.float64, 0 * reach) if reach.max() < 2.0**53 else (np.int64, 1e-9 * reach)
+        reach = np.abs(queries.astype(np.float64)) @ np.abs(self._values[[0, -1]]).max(axis=0)
+        is_small = reach.max() < EXACT_DOUBLES
+        margins = 0 * reach if is_small else MARGIN * reach
 
         running, depth = np.arange(len(queries)), 0
         while len(running) and unseen.any():
@@ -116,7 +196,7 @@ class SortedLists:
             met = np.union1d(from_top[unseen[from_top]], from_bottom[unseen[from_bottom]])
             unseen[met] = False
 
-            found = (weights.astype(number) @ self._vectors[met].T.astype(number)).astype(np.int64)
+            found = _exact_products(weights, self._vectors[met], is_small)
             found[query_ids[running, None] == self._ids[met]] = UNSCORED
             scores[np.ix_(running, met)] = found
             best[running] = np.partition(np.hstack([best[running], found]), len(met), axis=1)[:, len(met) :]
@@ -125,15 +205,45 @@ class SortedLists:
             depths[running] = depth
             # An unseen row that only equals the k-th score could still win by its id.
             kth_scores = best[running, 0]
-            running = running[(kth_scores == UNSCORED) | (kth_scores <= bounds + margins[running])]
+            running = running[(kth_scores == UNSCORED) | ~(kth_scores > bounds + margins[running])]
         return Search(scores, best[:, 0], depths)
 
 
-def _usable(rows: DataFrame) -> Staged:
-    typed = rows.selectExpr("bigint(vec_id)", "CAST(vector AS ARRAY<BIGINT>) AS vector")
-    squared_length = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
-    usable = typed.where(F.col("vec_id").isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
-    return Staged(usable.distinct().withColumn("variant", F.xxhash64("vec_id", "vector")))
+def _exact_products(left: np.ndarray, right: np.ndarray, is_small: bool) -> np.ndarray:
+    """All inner products, cut off at ``OVERFLOW``. Those that doubles might round are redone in Python's integers."""
+    as_left, as_right = left.astype(np.float64, copy=False), right.astype(np.float64, copy=False).T
+    if is_small:
+        return (as_left @ as_right).astype(np.int64)
+    is_exact = np.abs(as_left) @ np.abs(as_right) < EXACT_DOUBLES
+    products = np.where(is_exact, as_left @ as_right, 0).astype(np.int64)
+    for one, other in zip(*np.nonzero(~is_exact), strict=True):
+        product = sum(int(x) * int(y) for x, y in zip(left[one].tolist(), right[other].tolist(), strict=True))
+        products[one, other] = max(-OVERFLOW, min(product, OVERFLOW))
+    return products
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    number = "DOUBLE" if dict(rows.dtypes)["vector"] in ("array<float>", "array<double>") else "BIGINT"
+    typed = rows.selectExpr("bigint(vec_id)", f"CAST(vector AS ARRAY<{number}>) AS vector")
+    usable = typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+    return usable.distinct().withColumn("variant", F.xxhash64("vec_id", "vector"))
+
+
+def _search(visits: DataFrame, members: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """The best ``k`` of each shard for the queries that visit it. Shards without a visit are not searched."""
+
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+        found = np.concatenate([np.zeros((0, 4), np.int64), *_search_shard(block, shard, k)])
+        return pa.table(list(found.T), [*QUERY, "vec_id", "score"])
+
+    demand = Staged(aggregate(visits, SHARD, n_blocks=f"ceil(count(*) / {block_rows})"))
+    blocks = lookup(visits, demand.rows, SHARD).selectExpr(
+        *SHARD, *QUERY, "vector", "floor", "pmod(xxhash64(variant), n_blocks) AS block"
+    )
+    shards = lookup(members, demand.rows_in(members.sparkSession), SHARD).selectExpr(
+        *SHARD, "vec_id", "vector", "explode(sequence(0L, n_blocks - 1)) AS block"
+    )
+    return blocks.groupBy(*SHARD, "block").cogroup(shards.groupBy(*SHARD, "block")).applyInArrow(search, FOUND)
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> Iterator[np.ndarray]:
@@ -141,11 +251,12 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> Iterator[np.ndarr
     if not block.num_rows or not shard.num_rows:
         return
     width = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (block, shard)))
-    ids, query_ids, variants = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy(), block["variant"].to_numpy()
+    ids, query_ids, variants = shard["vec_id"].to_numpy(), block["query_id"].to_numpy(), block["variant"].to_numpy()
     lists, queries = SortedLists(ids, _matrix(shard["vector"], width)), _matrix(block["vector"], width)
+    floors = block["floor"].fill_null(UNSCORED).to_numpy()
     for first in range(0, len(queries), QUERIES_IN_STEP):
         group = slice(first, first + QUERIES_IN_STEP)
-        scores, kth_scores, _ = lists.search(query_ids[group], queries[group], k)
+        scores, kth_scores, _ = lists.search(query_ids[group], queries[group], k, floors[group])
         askers, rows = np.nonzero((scores >= kth_scores[:, None]) & (scores != UNSCORED))
         order = np.lexsort([ids[rows], -scores[askers, rows], askers])
         leading = order[np.arange(len(order)) - np.searchsorted(askers, askers) < k]
@@ -153,7 +264,15 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> Iterator[np.ndarr
         yield np.column_stack([query_ids[group][askers], variants[group][askers], ids[rows], scores[askers, rows]])
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
+def _matrix(vectors: pa.Array | pa.ChunkedArray, least_width: int) -> np.ndarray:
+    """The vectors as rows, filled up with zeros."""
+    lengths, components = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=least_width)), components.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = components
     return matrix
+
+
+def _alike(vectors: pa.Array, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors and pivots as matrices of doubles with the same number of columns."""
+    matrix = _matrix(vectors, pivots.shape[1]).astype(np.float64)
+    return matrix, np.pad(pivots, [(0, 0), (0, matrix.shape[1] - pivots.shape[1])])

@@ -5,8 +5,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from decoytrail.frames import literal_rows
+from decoytrail.llm import threshold_search
 from decoytrail.llm.threshold_search import UNSCORED, SortedLists, quantized, top_inner_products
 from tests.llm.corpora import with_clashes
 from tests.support import assert_same_rows
@@ -45,13 +47,34 @@ def test_a_query_stops_early_without_missing_a_tie():
 
 
 def test_odd_vectors(spark):
-    usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [-1] * 5000), (4, [2, 2])]
-    rows = table(spark, [*usable, usable[0], (5, None), (6, [9, None]), (None, [9, 9]), (7, [2**40])])
+    usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [-1] * 5000), (4, [2, 2]), (7, [2**60 + 1])]
+    rows = table(spark, [*usable, usable[0], (5, None), (6, [9, None]), (None, [9, 9])])
     assert_same_rows(top_inner_products(rows, rows, 9), brute_force(usable, usable, 9))
     assert top_inner_products(rows, table(spark, []), 9).isEmpty()
     assert top_inner_products(table(spark, []), rows, 9).isEmpty()
 
 
-def test_components_are_floored_and_those_out_of_range_become_null(spark):
-    rows = literal_rows(spark, [([0.5, -0.001, 0.999, math.nan, -math.inf, None, 1e30],)], "x ARRAY<FLOAT>")
-    assert rows.select(quantized("x", 256)).first()[0] == [128, -1, 255, None, None, None, None]
+def test_clustered_vectors_leave_most_shards_unvisited(spark, monkeypatch):
+    dice, visits, search = np.random.default_rng(2), [], threshold_search._search
+    monkeypatch.setattr(threshold_search, "_search", lambda *args: visits.append(args[:2]) or search(*args))
+    vectors = np.tile(dice.normal(size=(6, 32)), (200, 1)) * 100 + dice.normal(size=(1200, 32)) * 10
+    rows = list(enumerate(vectors.astype(int).tolist()))
+    found = top_inner_products(table(spark, rows[::25]), table(spark, rows), 5, shard_rows=60)
+    assert_same_rows(found, brute_force(rows[::25], rows, 5))
+    further, members = visits[1]
+    assert further.count() < 0.3 * len(rows[::25]) * members.select(*threshold_search.SHARD).distinct().count()
+
+
+def test_huge_vectors_take_part_and_only_a_result_that_overflows_is_an_error(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1e7, 0.0]), (2, [0.5, 3e38]), (3, [-3e38, 0.0])]
+    vectors = literal_rows(spark, rows, "vec_id BIGINT, x ARRAY<FLOAT>").withColumn("vector", quantized("x", 256))
+    query = vectors.where("vec_id = 0")
+    expected = [(0, 1, 1, 655_360_000_000), (0, 2, 2, 32_768)]
+    assert_same_rows(top_inner_products(query, vectors, 2, shard_rows=2), expected)
+    with pytest.raises(PySparkException, match="exceeds 64 bits"):
+        top_inner_products(query, vectors, 3).collect()
+
+
+def test_components_are_floored_and_those_not_finite_become_null(spark):
+    rows = literal_rows(spark, [([0.5, -0.001, 0.999, math.nan, -math.inf, None, 2.0**100],)], "x ARRAY<FLOAT>")
+    assert rows.select(quantized("x", 256)).first()[0] == [128, -1, 255, None, None, None, 2**108]
