@@ -5,14 +5,12 @@ fixed-size lists in uncompressed batches, so a reader that maps a file into memo
 copying. Each row also lists the documents that end in it, as ``doc_ids`` and ``doc_ends``. A file holds whole
 documents, and only its last row is padded. The Parquet table ``manifest`` lists the files and is written last.
 
-Executors reach the folder through ``pyarrow.fs``, with the credentials of their environment.
+Tasks write and read the files through the session's own file systems, with its settings and credentials.
 """
 
-import posixpath
-import re
-import uuid
+import io
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +21,22 @@ from pyspark.sql import DataFrame, SparkSession
 from decoytrail.llm.batches import SLICE_BYTES, flat_bytes, row_slices
 from decoytrail.llm.tokens import Encoder, Tokenization, as_uint32, encoder_per_worker
 from decoytrail.operators.ordering import OrderedGroups
+from decoytrail.settings import narrow_rows
 from decoytrail.storage import paths
+from decoytrail.storage.named_files import written_files
 from decoytrail.storage.scratch import stage, tidy
 from decoytrail.storage.tables import write_table
 
 MANIFEST = "manifest"
 
+# A file holds the ids of so many slices of text, about 32 MB of it, so that a reading task can take it whole.
+FILE_SLICES = 32
+
+CHUNKS = "file STRING, content BINARY, note STRUCT<n_sequences: BIGINT, n_tokens: BIGINT>"
+
 
 class TokenFile:
-    """Random access to the sequences of one file. A local file is mapped into memory; any other is read whole."""
+    """Random access to the sequences of one file, without Spark. A local file is mapped; any other is read whole."""
 
     def __init__(self, uri: str) -> None:
         self.table = _open_stream(uri).read_all()
@@ -49,33 +54,32 @@ class TokenFile:
 def write_token_files(
     docs: DataFrame, folder: str, tokenization: Tokenization, sequence_length: int = 2048
 ) -> DataFrame:
-    """Write the ids of ``docs`` into the new ``folder``, one file per shuffle partition, and return the manifest.
+    """Write the ids of ``docs`` into the new ``folder``, in files of bounded size, and return the manifest.
 
     The manifest has ``file``, ``n_sequences`` and ``n_tokens``, and as ``first_sequence`` and ``first_token`` their
     sums over the earlier files. A file gets its name only when it is complete, so retried tasks do no harm.
 
     A null or empty text is the end id alone, and a long one runs over as many rows as it needs. Every row is written,
     repeated ones too: null ids come first, and rows with one id are ordered by a hash of their text. An empty table
-    gives an empty manifest and no file.
+    gives an empty manifest and no file. Other columns are ignored whatever their names.
     """
     if sequence_length < 1:
         raise ValueError(f"sequence_length must be at least 1, got {sequence_length}")
     if paths.exists(docs.sparkSession, folder):
         raise FileExistsError(f"{folder} already exists")
-    uri = _arrow_uri(docs.sparkSession, folder)
     encoder, id_type = encoder_per_worker(docs.sparkSession, tokenization), tokenization.id_type
 
-    def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is not None:
-            name = f"part-{TaskContext.get().partitionId():08d}.arrows"
-            sizes = _write_stream(uri, name, _sequences(chain([first], batches), encoder(), id_type, sequence_length))
-            yield pa.RecordBatch.from_pylist([{"file": name, **sizes}])
+    def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = row_slices(batches, SLICE_BYTES)
+        for file_no, first in enumerate(slices):
+            sequences = _sequences(chain([first], islice(slices, FILE_SLICES - 1)), encoder(), id_type, sequence_length)
+            yield from _chunks(f"part-{TaskContext.get().partitionId():08d}-{file_no:06d}.arrows", sequences)
 
     # The partition that a row comes from spreads copies of one row over several ranges.
     order = ["doc_id", "checksum", "origin"]
     keyed = docs.selectExpr("bigint(doc_id)", "text", "xxhash64(text) AS checksum", "spark_partition_id() AS origin")
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    files = stage(ordered.mapInArrow(write_file, "file STRING, n_sequences BIGINT, n_tokens BIGINT"))
+    files = stage(written_files(ordered.mapInArrow(serialize, CHUNKS), folder).select("file", "note.*"))
     manifest = (
         OrderedGroups.of(files, [], ["file"])
         .with_sum_before("first_sequence", "n_sequences")
@@ -85,54 +89,58 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents in the files of ``folder``, each file streamed by an executor.
+    """The documents in the files of ``folder``, each file read by an executor. A missing file is an error.
 
     Returns ``doc_id``, ``start`` (the number of ids of all earlier documents, without padding) and ``ids``, the
     document's ids as unsigned little-endian 32-bit integers.
     """
-    uri = _arrow_uri(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _documents(_open_stream(f"{uri}/{entry['file']}"), entry["first_token"])
+        for batch in batches:
+            for content, first_token in zip(batch["content"], batch["first_token"].to_pylist(), strict=True):
+                yield from _documents(pa.ipc.open_stream(content.as_buffer()), first_token)
 
     manifest = spark.read.parquet(f"{folder}/{MANIFEST}").select("file", "first_token")
-    # The manifest is tiny, so Spark would give all files to one task unless it is told a number.
-    files = manifest.repartition(max(manifest.count(), 1))
+    n_files = manifest.count()
+    found = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.arrows")
+    files = found.selectExpr("substring_index(path, '/', -1) AS file", "content").join(
+        manifest.hint("broadcast") if n_files <= narrow_rows(spark) else manifest, "file"
+    )
+    if n_missing := n_files - files.count():
+        raise FileNotFoundError(f"{folder} lacks {n_missing} of the files in its manifest")
     return files.mapInArrow(read_files, "doc_id BIGINT, start BIGINT, ids BINARY")
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    return re.sub(r"^s3[an]:", "s3:", paths.as_uri(spark, folder))
-
-
 def _open_stream(uri: str) -> pa.RecordBatchStreamReader:
     file_system, path = FileSystem.from_uri(uri)
     is_local = isinstance(file_system, LocalFileSystem)
     return pa.ipc.open_stream(pa.memory_map(path) if is_local else file_system.open_input_stream(path))
 
 
-def _write_stream(uri: str, name: str, batches: Iterator[pa.RecordBatch]) -> dict[str, int]:
-    file_system, folder = FileSystem.from_uri(uri)
-    file_system.create_dir(folder)
-    draft = posixpath.join(folder, f".draft-{uuid.uuid4().hex}")
-    first = next(batches)
-    n_sequences = n_tokens = 0
-    with file_system.open_output_stream(draft) as sink, pa.ipc.new_stream(sink, first.schema) as writer:
+def _chunks(name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of one stream file in rows of ``CHUNKS``, each with the sizes so far."""
+    sink, first, sizes = io.BytesIO(), next(batches), {"n_sequences": 0, "n_tokens": 0}
+
+    def drained() -> pa.RecordBatch:
+        chunk = pa.record_batch({"file": [name], "content": [sink.getvalue()], "note": [sizes]})
+        sink.truncate(sink.seek(0))
+        return chunk
+
+    with pa.ipc.new_stream(sink, first.schema) as writer:
         for batch in chain([first], batches):
             writer.write_batch(batch)
-            n_sequences += batch.num_rows
-            n_tokens += batch["attention_mask"].values.true_count
-    file_system.move(draft, posixpath.join(folder, name))
-    return {"n_sequences": n_sequences, "n_tokens": n_tokens}
+            sizes["n_sequences"] += batch.num_rows
+            sizes["n_tokens"] += batch["attention_mask"].values.true_count
+            yield drained()
+    yield drained()
 
 
 def _sequences(
-    batches: Iterable[pa.RecordBatch], encoder: Encoder, id_type: np.dtype, length: int
+    slices: Iterable[pa.RecordBatch], encoder: Encoder, id_type: np.dtype, length: int
 ) -> Iterator[pa.RecordBatch]:
     """Encode documents and cut their ids into rows. What does not fill a row waits for the next documents."""
     ids, doc_ids, ends = np.zeros(0, id_type), pa.array([], pa.int64()), np.zeros(0, np.int64)
-    for rows in row_slices(batches, SLICE_BYTES):
+    for rows in slices:
         data, offsets = flat_bytes(encoder.encode(rows["text"]))
         doc_ids = pa.concat_arrays([doc_ids, rows["doc_id"]])
         ends = np.append(ends, len(ids) + offsets[1:] // ids.itemsize)

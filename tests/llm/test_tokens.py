@@ -49,6 +49,7 @@ def test_files_give_back_every_document_in_order(
     spark, as_if_large, tokenizer, tokenization, tmp_path, monkeypatch, length
 ):
     monkeypatch.setattr(token_files, "SLICE_BYTES", 2000)
+    monkeypatch.setattr(token_files, "FILE_SLICES", 3)
     dice = random.Random(2)
     rows = [(None, "no id"), (-5, None), (0, ""), (1, "# is the end id #"), (2, "twice"), (2, "twice")]
     rows += [(3, prose(dice, 20_000)), *((n, prose(dice, dice.randrange(12))) for n in range(4, 60)), (2**62, "last")]
@@ -76,6 +77,18 @@ def test_files_give_back_every_document_in_order(
             assert mask.to_pylist() == [place < len(own) for place in range(length)]
 
 
+def test_a_round_trip_on_a_file_system_that_only_the_session_knows(spark, tokenizer, tokenization, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.corpus.link./mount", tmp_path.as_uri())
+    folder, rows = "viewfs://corpus/mount/tokens", [(1, "one id"), (1, "with two texts"), (2, None)]
+    write_token_files(corpus(spark, rows), folder, tokenization)
+    stored = [(doc_id, unpacked(ids)) for doc_id, _, ids in read_token_files(spark, folder).collect()]
+    assert sorted(stored) == sorted((doc_id, plain_ids(tokenizer, text)) for doc_id, text in rows)
+
+    next((tmp_path / "tokens").glob("part-*")).unlink()
+    with pytest.raises(FileNotFoundError, match="lacks 1"):
+        read_token_files(spark, folder)
+
+
 def test_an_empty_table_gives_no_file_and_a_folder_is_never_reused(spark, tokenization, tmp_path):
     folder = str(tmp_path / "tokens")
     assert write_token_files(corpus(spark, []), folder, tokenization).isEmpty()
