@@ -5,8 +5,10 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from decoytrail.frames import literal_rows
+from decoytrail.frames import aggregate, literal_rows
 from decoytrail.functions.draws import uniform
+from decoytrail.operators.bloom import join_few, without_few
+from decoytrail.storage.scratch import Staged
 
 KEY_TYPE = "STRUCT<doc_id: BIGINT, checksum: BIGINT>"
 ROW_KEY = f"row_key {KEY_TYPE}"
@@ -24,12 +26,34 @@ def row_key(*content: str) -> Column:
 def fetch_rows(docs: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:
     """Add the struct ``row`` to ``wanted``: all columns of one row of ``docs`` whose ``key`` is its ``row_key``.
 
-    The documents are shuffled once, and rows that repeat a key are reduced to one before that.
+    This is for wanting most rows. All are shuffled once, and those that repeat a key are reduced to one before that.
     """
     whole = docs.select(key.alias("row_key"), F.struct("*").alias("row")).dropDuplicates(["row_key"])
     return wanted.join(whole, "row_key")
 
 
+def drop_rows(docs: DataFrame, keys: Staged) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is none of the distinct ``keys``. Few but those are ever shuffled."""
+    return without_few(_keyed(docs), keys.rows.select("row_key"), keys.count).select("row.*")
+
+
+def thin_out(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Leave one row of each group. ``members`` has ``row_key`` and ``kept`` for every row that is not alone in its own.
+
+    The other rows pass through without a shuffle. Of exact repeats of a kept row, one stays.
+    """
+    decisions = aggregate(members, ["row_key"], kept="any(kept)", n_rows="count(*)")
+    contested = Staged(decisions.where("NOT kept OR n_rows > 1"), n_repeated="count_if(kept)")
+    if not contested["n_repeated"]:
+        return drop_rows(docs, contested)
+    repeats = join_few(_keyed(docs), contested.rows.where("kept"), contested["n_repeated"], ["row_key"])
+    return drop_rows(docs, contested).union(repeats.dropDuplicates(["row_key"]).select("row.*"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key(), F.struct("*").alias("row"))
+
+
 def sample_per_label(rows: DataFrame, max_bytes: int, seed: int) -> DataFrame:
     """A random choice of whole rows that holds at most ``max_bytes`` of ``text`` for each of a few ``label`` values.
 

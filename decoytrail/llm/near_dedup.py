@@ -3,31 +3,45 @@
 1. Texts with the same weighted shingles become one *node*, so copies cost nothing further.
 2. Nodes that agree in a band of their signatures share a bucket. The buckets with the same first node make up that
    node's *circle*, so any two nodes that share a bucket share a circle.
-3. A task verifies a whole circle and returns a spanning forest of its links. A circle too large for that is dealt
-   into blocks twice at random, which joins a large group of near copies at linear cost.
-4. What this leaves open in large circles is settled exactly, block against block.
-
-No pairs are listed and no bucket is capped.
+3. Only the texts in circles are read again, to store their shingle hashes and a parity signature. Tasks compare the
+   signatures within each circle, which rules out most dissimilar pairs and no similar one.
+4. Each node proposes a few of the partners that remain, and each proposed pair is verified once, from the hashes. That
+   joins a group of near copies at linear cost. A circle too large for one task is dealt into blocks twice at random.
+5. Circles that may still hide a link between two classes are compared block against block, with ever more proposals
+   for each node, until none was held back.
+
+No bucket is capped, and a text is shuffled at most once. A crowd of texts that are made of the same parts without being
+near copies, such as pages from one template, does cost work that is quadratic in its size, though only on signatures.
 """
 
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decoytrail.frames import aggregate, compact
-from decoytrail.llm.batches import WordHasher, as_strings, row_slices
-from decoytrail.llm.corpus import ROW_KEY, fetch_rows, row_key
-from decoytrail.llm.probminhash import band_keys, shingle_bags, signatures
-from decoytrail.llm.tiles import BOUND_TOLERANCE, links_in_tiles
-from decoytrail.operators.components import connected_labels
+from decoytrail.frames import aggregate, compact, literal_rows
+from decoytrail.llm.batches import SLICE_BYTES, WordHasher, as_strings, row_slices, slice_bounds
+from decoytrail.llm.corpus import ROW_KEY, row_key, thin_out
+from decoytrail.llm.grids import crossed_tiles, solve_tiles, tile_name
+from decoytrail.llm.parities import SIGNATURE, SIGNATURE_COLUMNS, TOLERANCE, signature_columns, similarity_bounds
+from decoytrail.llm.probminhash import Bag, band_keys, probability_jaccard, shingle_bags, signatures
+from decoytrail.operators.bloom import join_few
+from decoytrail.operators.components import LABELS, connected_labels
 from decoytrail.operators.joins import lookup
 from decoytrail.settings import SEED
-from decoytrail.storage.scratch import Staged, stage, tidy
+from decoytrail.storage.scratch import Staged, read_together, stage, tidy
+
+# The partners that a node may propose at first, and the factor by which that quota grows.
+FIRST_QUOTA = 2
+QUOTA_GROWTH = 16
+
+# In a circle of more blocks than this, listing all shingles to thin it out costs less than crossing the blocks.
+CROWD_BLOCKS = 8
 
 # In a block, a text counts as at least so many shingles, which bounds the number of texts too.
 LEAST_LOAD = 512
@@ -51,7 +65,7 @@ class NearDuplicateSettings:
     shingle_words: int = 5
     n_bands: int = 32
     band_slots: int = 6
-    block_shingles: int = 1 << 18
+    block_shingles: int = 1 << 19
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -71,19 +85,41 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDuplicateSettings = DE
     Returns one row for each row of ``docs``: ``doc_id``, ``class_id`` (the smallest id of its class), ``class_size``
     and ``kept``, which marks the row with that id. Exact repeats of that row are marked too, and a null id is chosen
     only if the class has no other. Whole texts are compared, however long. A text shorter than a shingle matches only
-    the same words; null, empty and blank texts are one class. An empty table gives an empty result.
+    the same words; null, empty and blank texts are one class. A similarity equal to the threshold links. Other
+    columns are ignored whatever their names, and an empty table gives an empty result.
     """
-    sketches = stage(_sketches(docs, settings))
-    classed = lookup(sketches.select("row_key", "content"), _classes(docs, sketches, settings), ["content"])
-    return classed.selectExpr("row_key.doc_id", "keeper.doc_id AS class_id", "class_size", "row_key = keeper AS kept")
+    return _classed_rows(docs, settings).selectExpr("row_key.doc_id", "keeper.doc_id AS class_id", "class_size", "kept")
 
 
 @tidy
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = DEFAULTS) -> DataFrame:
     """Exactly one row of ``docs``, with all its columns, for each class of ``near_duplicate_classes``."""
-    classes = _classes(docs, stage(_sketches(docs, settings)), settings)
-    keepers = classes.where("is_keeper").selectExpr("keeper AS row_key")
-    return fetch_rows(docs, keepers, row_key()).select("row.*")
+    return thin_out(docs, _classed_rows(docs, settings).where("class_size > 1"))
+
+
+def propose_partners(threshold: float, quota: int, tile: pa.RecordBatch) -> pa.RecordBatch:
+    """For each member on the left, its first partners on the right by ``draw``, and one more if it exceeds its quota.
+
+    A partner is of another class, and the signatures do not rule it out.
+    """
+    labels, draws = tile["label"].to_numpy(), tile["draw"].to_numpy()
+    left, right = (np.flatnonzero(tile[side].to_numpy(zero_copy_only=False)) for side in ("on_left", "on_right"))
+    right = right[np.argsort(draws[right])]
+    proposers, partners = [], []
+    for one, bounds in zip(left, similarity_bounds(tile, left, right), strict=True):
+        own = right[(bounds >= threshold - 2 * TOLERANCE) & (labels[right] != labels[one])][: quota + 1]
+        proposers += [one] * len(own)
+        partners += own.tolist()
+    circles, nodes = tile["circle"].to_numpy(), tile["node"].to_numpy()
+    return pa.record_batch(
+        {"circle": circles[proposers], "src": nodes[proposers], "dst": nodes[partners], "dst_draw": draws[partners]}
+    )
+
+
+def _classed_rows(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    sketches = stage(_sketches(docs, settings))
+    classed = lookup(sketches.select("row_key", "content"), _classes(docs, sketches, settings), ["content"])
+    return classed.withColumn("kept", F.expr("row_key = keeper"))
 
 
 def _sketches(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -101,7 +137,7 @@ def _sketches(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 
 
 def _classes(docs: DataFrame, sketches: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """For each distinct ``content``: the ``keeper`` and ``class_size`` of its class, and whether it ``is_keeper``."""
+    """For each distinct ``content``: the ``keeper`` and ``class_size`` of its class."""
     distinct = aggregate(
         sketches,
         ["content"],
@@ -114,8 +150,7 @@ def _classes(docs: DataFrame, sketches: DataFrame, settings: NearDuplicateSettin
     labels = _connect(docs, nodes.rows, settings)
     labelled = stage(compact(_with_labels(nodes.rows.drop("bands"), labels), nodes.count))
     classes = aggregate(labelled, ["label"], keeper="min(best).row_key", class_size="sum(n_rows)")
-    described = lookup(labelled, classes, ["label"])
-    return described.selectExpr("content", "keeper", "class_size", "best.row_key = keeper AS is_keeper")
+    return lookup(labelled, classes, ["label"]).select("content", "keeper", "class_size")
 
 
 def _with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -125,103 +160,144 @@ def _with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _connect(docs: DataFrame, nodes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """``(id, label)`` for the nodes that have a link."""
-    members = Staged(_circles(nodes, settings), n_in_large="count_if(n_blocks > 1)")
-    wanted = nodes.join(members.rows, "node", "left_semi").select("node", "best.row_key")
-    texts = stage(fetch_rows(docs.select("doc_id", "text"), wanted, row_key()).select("node", "row.text"))
-
-    def verified(tiles: DataFrame) -> DataFrame:
-        return stage(links_in_tiles(tiles.join(texts, "node"), settings.shingle_words, settings.threshold))
-
-    links = verified(_dealt_tiles(members.rows))
-    # The links of a tile mostly fan out from one member, so a short reach contracts them well.
-    labels = stage(compact(connected_labels(links, radius=1), members.count))
-    if not members["n_in_large"]:
-        return labels
-    in_large = Staged(compact(_with_labels(members.rows.where("n_blocks > 1"), labels), members.count))
-    undecided = _undecided(in_large, texts, settings)
-    if not undecided.count:
-        return labels
-    return connected_labels(links.union(verified(_crossed_tiles(undecided.rows, settings))), radius=1)
-
-
-def _circles(nodes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    members = _circles(nodes, settings)
+    wanted = Staged(compact(members.rows.select("node", "row_key").distinct(), members.count))
+    bags = _stored_bags(docs, wanted, settings)
+    signed = bags.drop("keys", "weights")
+    tiles, unfinished = _dealt_tiles(members.rows), members.rows.where("n_blocks > 1").select("circle")
+    labels, verdicts, quota = literal_rows(docs.sparkSession, [], LABELS), [], FIRST_QUOTA
+    while members.count:
+        proposals = _proposals(tiles.join(signed, "node"), members.count, settings.threshold, quota)
+        if proposals.count:
+            verdicts.append(_verified(_new_pairs(proposals, verdicts), bags, settings.threshold))
+            if verdicts[-1]["n_links"]:
+                # Proposals mostly fan out from one member, so a short reach contracts them well.
+                linked = connected_labels(read_together(verdicts).where("is_link"), radius=1)
+                labels = stage(compact(linked, sum(part.count for part in verdicts)))
+        if quota > FIRST_QUOTA and not proposals["n_held_back"]:
+            break
+        unfinished = unfinished.union(proposals.rows.where("is_held_back").select("circle"))
+        members = _undecided(members, unfinished, labels, bags, settings.threshold)
+        tiles = crossed_tiles(members.rows.withColumn("group", F.col("circle")), settings.block_shingles)
+        unfinished, quota = unfinished.limit(0), quota * QUOTA_GROWTH
+    return labels
+
+
+def _circles(nodes: DataFrame, settings: NearDuplicateSettings) -> Staged:
     """The members of each circle, with the number of blocks that the circle fills.
 
-    Nodes are ranked by a hash of their content, so the circles do not depend on the order of the input.
+    Nodes are ranked by a hash of their content, so the circles do not depend on the order of the input. No load counts
+    as more than half a block, so any two texts may share one, however long they are.
     """
-    ranked = nodes.withColumn("draw", F.xxhash64("content"))
-    entries = ranked.selectExpr("node", "draw", "explode(bands) AS bucket")
-    shared = aggregate(entries, ["bucket"], circle="min(draw)", n="count(*)").where("n > 1").drop("n")
-    memberships = lookup(entries.drop("draw"), shared, ["bucket"]).select("circle", "node").distinct()
-    members = Staged(memberships.join(ranked.select("node", "draw", "load"), "node"))
-    sizes = aggregate(members.rows, ["circle"], n_blocks=_blocks("true", settings))
-    return compact(lookup(members.rows, sizes, ["circle"]), members.count)
+    load = f"least(load, {-(settings.block_shingles // -2)}) AS load"
+    ranked = nodes.selectExpr("node", "best.row_key", "xxhash64(content) AS draw", load, "bands")
+    entries = ranked.selectExpr("* EXCEPT (bands)", "explode(bands) AS bucket")
+    buckets = aggregate(entries, ["bucket"], circle="min(draw)", n="count(*)")
+    shared = Staged(buckets.where("n > 1"), n_entries="coalesce(sum(n), 0)")
+    memberships = join_few(entries, shared.rows.drop("n"), shared.count, ["bucket"]).drop("bucket").distinct()
+    members = Staged(compact(memberships, shared["n_entries"]))
+    sizes = aggregate(members.rows, ["circle"], n_blocks=f"ceil(sum(load) / {settings.block_shingles})")
+    return Staged(compact(lookup(members.rows, sizes, ["circle"]), members.count))
+
+
+def _stored_bags(docs: DataFrame, wanted: Staged, settings: NearDuplicateSettings) -> DataFrame:
+    """The shingle ``keys``, their ``weights`` and the parity signature of each ``node`` whose ``row_key`` is wanted."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for rows in row_slices(batches):
+            bags = shingle_bags(as_strings(rows["text"]), hasher, settings.shingle_words)
+            packed = {name: [getattr(bag, name).tobytes() for bag in bags] for name in Bag._fields}
+            yield pa.record_batch({"node": rows["node"]} | packed | signature_columns(bags))
+
+    texts = join_few(docs.select(row_key(), "text"), wanted.rows, wanted.count, ["row_key"]).select("node", "text")
+    bags = Staged(texts.mapInArrow(pack, f"node BIGINT, keys BINARY, weights BINARY, {SIGNATURE}"))
+    return bags.rows if bags.count == wanted.count else stage(bags.rows.dropDuplicates(["node"]))
 
 
-def _blocks(condition: str, settings: NearDuplicateSettings) -> str:
-    """SQL for the blocks that the rows of a group fill. Any two texts may share a block, however long they are."""
-    return f"ceil(sum(IF({condition}, least(load / {settings.block_shingles}, 0.5D), 0)))"
+def _unpacked(rows: pa.RecordBatch, prefix: str = "") -> Iterator[Bag]:
+    for keys, weights in zip(rows[f"{prefix}keys"], rows[f"{prefix}weights"], strict=True):
+        yield Bag(np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(weights.as_py()))
 
 
 def _dealt_tiles(members: DataFrame) -> DataFrame:
     dealt = members.selectExpr("*", "explode(IF(n_blocks > 1, array(0, 1), array(0))) AS deal")
-    tile = "struct(circle, deal, pmod(xxhash64(circle, deal, draw), n_blocks) AS block) AS tile"
-    return dealt.selectExpr(tile, "node", "node AS label", "true AS on_left", "true AS on_right")
+    tile = tile_name("circle", "deal", "pmod(xxhash64(circle, deal, draw), n_blocks)")
+    return dealt.selectExpr("*", tile, "node AS label", "true AS on_left", "true AS on_right")
 
 
-def _in_divided_circles(members: Staged) -> Staged:
-    divided = aggregate(members.rows, ["circle"], is_divided="min(label) != max(label)").where("is_divided")
-    return Staged(compact(lookup(members.rows, divided.select("circle"), ["circle"], "left_semi"), members.count))
+def _proposals(tiles: DataFrame, n_members: int, threshold: float, quota: int) -> Staged:
+    """The pairs ``(src, dst)`` that the tiles propose. One ``is_held_back`` if ``src`` has its quota of better ones."""
+    narrow = tiles.select("tile", "circle", "node", "draw", "label", "on_left", "on_right", *SIGNATURE_COLUMNS)
+    layout = "circle BIGINT, src BIGINT, dst BIGINT, dst_draw BIGINT"
+    proposed = solve_tiles(narrow, partial(propose_partners, threshold, quota), layout)
+    held_back = f"dense_rank() OVER (PARTITION BY src ORDER BY dst_draw, dst) > {quota} AS is_held_back"
+    return Staged(compact(proposed.selectExpr("*", held_back), n_members * quota), n_held_back="count_if(is_held_back)")
 
 
-def _undecided(members: Staged, texts: DataFrame, settings: NearDuplicateSettings) -> Staged:
-    """The members of large circles that may yet have a link to another class.
+def _new_pairs(proposals: Staged, verdicts: list[Staged]) -> Staged:
+    """The proposed pairs, each in one direction, without those that were verified before."""
+    pair = "struct(least(src, dst) AS low, greatest(src, dst) AS high) AS pair"
+    pairs = aggregate(proposals.rows.where("NOT is_held_back").selectExpr("src", pair), ["pair"], src="min(src)")
+    if verdicts:
+        pairs = pairs.join(read_together(verdicts).selectExpr(pair), "pair", "left_anti")
+    return Staged(compact(pairs.selectExpr("src", "IF(src = pair.low, pair.high, pair.low) AS dst"), proposals.count))
 
-    A text cannot, if more than ``1 - threshold`` of its weight lies on shingles that no other class has. That rules
-    out, at linear cost, the crowds of texts that merely share a passage or a template.
+
+def _verified(pairs: Staged, bags: DataFrame, threshold: float) -> Staged:
+    """Whether each pair ``is_link``, by its exact probability Jaccard similarity."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            similarities = np.fromiter(map(probability_jaccard, _unpacked(batch), _unpacked(batch, "dst_")), float)
+            yield batch.select(["src", "dst"]).append_column("is_link", similarities >= threshold - TOLERANCE)
+
+    proposers = join_few(bags.selectExpr("node AS src", "keys", "weights"), pairs.rows, pairs.count, ["src"])
+    partners = bags.selectExpr("node AS dst", "keys AS dst_keys", "weights AS dst_weights")
+    both = lookup(proposers, join_few(partners, pairs.rows.select("dst").distinct(), pairs.count, ["dst"]), ["dst"])
+    return Staged(both.mapInArrow(verify, "src BIGINT, dst BIGINT, is_link BOOLEAN"), n_links="count_if(is_link)")
+
+
+def _undecided(members: Staged, circles: DataFrame, labels: DataFrame, bags: DataFrame, threshold: float) -> Staged:
+    """The members of ``circles`` that may yet have a link to another class in theirs."""
+    unfinished = lookup(members.rows.drop("label"), circles.distinct(), ["circle"], "left_semi")
+    members = _in_divided_circles(_with_labels(unfinished, labels), members.count)
+    if not members["n_in_crowds"]:
+        return members
+    apart = _set_apart(members.rows.where(f"n_blocks > {CROWD_BLOCKS}"), bags, threshold)
+    is_apart = F.expr(f"node = apart AND n_blocks > {CROWD_BLOCKS}")
+    return _in_divided_circles(members.rows.join(apart, is_apart, "left_anti"), members.count)
+
+
+def _in_divided_circles(members: DataFrame, n_members: int) -> Staged:
+    """The members of circles with several classes. Those of the largest class are passive: they need not meet."""
+    members = stage(compact(members.drop("is_passive"), n_members))
+    class_sizes = members.groupBy("circle", "label").count()
+    circles = aggregate(class_sizes, ["circle"], core="max_by(label, struct(count, label))", n_classes="count(*)")
+    divided = lookup(members, circles.where("n_classes > 1"), ["circle"])
+    marked = divided.selectExpr(*members.columns, "label = core AS is_passive")
+    return Staged(compact(marked, n_members), n_in_crowds=f"count_if(n_blocks > {CROWD_BLOCKS})")
+
+
+def _set_apart(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """The members, as ``apart``, with more than ``1 - threshold`` of their weight on shingles that no other class has.
+
+    They can have no further link. That thins out, at linear cost, a crowd of texts that merely share a passage.
     """
-    members = _in_divided_circles(members)
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for rows in row_slices(batches):
-            bags = shingle_bags(as_strings(rows["text"]), hasher, settings.shingle_words)
-            owners = np.repeat(np.arange(len(bags)), [len(bag.keys) for bag in bags])
+        for rows in (batch[first:end] for batch in batches for first, end in slice_bounds(batch["keys"], SLICE_BYTES)):
+            some = list(_unpacked(rows))
             yield (
                 rows.select(["node", "label"])
-                .take(owners)
-                .append_column("shingle", np.concatenate([bag.keys for bag in bags]).view(np.int64))
-                .append_column("share", np.concatenate([bag.weights / bag.weights.sum() for bag in bags]))
+                .take(np.repeat(np.arange(len(some)), [len(bag.keys) for bag in some]))
+                .append_column("shingle", np.concatenate([bag.keys for bag in some]).view(np.int64))
+                .append_column("share", np.concatenate([bag.weights / bag.weights.sum() for bag in some]))
             )
 
-    labelled_texts = texts.join(members.rows.select("node", "label").distinct(), "node")
-    shingles = labelled_texts.mapInArrow(list_shingles, "node BIGINT, label BIGINT, shingle BIGINT, share DOUBLE")
+    labels = Staged(members.select("node", "label").distinct())
+    labelled = join_few(bags.select("node", "keys", "weights"), labels.rows, labels.count, ["node"])
+    shingles = labelled.mapInArrow(list_shingles, "node BIGINT, label BIGINT, shingle BIGINT, share DOUBLE")
     private = aggregate(shingles, ["shingle"], is_private="min(label) = max(label)").where("is_private")
-    apart = aggregate(lookup(shingles, private, ["shingle"], "left_semi"), ["node"], private_share="sum(share)")
-    apart = apart.where(F.col("private_share") > 1 - settings.threshold + BOUND_TOLERANCE)
-    return _in_divided_circles(Staged(compact(members.rows.join(apart, "node", "left_anti"), members.count)))
-
-
-def _crossed_tiles(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Tiles in which any two members of a circle meet, unless both are in its largest class.
-
-    The other members fill the first blocks. Each of these blocks meets itself and every later block.
-    """
-    class_sizes = members.groupBy("circle", "label").count()
-    largest = aggregate(class_sizes, ["circle"], core="max_by(label, struct(count, label))")
-    members = lookup(members.drop("n_blocks"), largest, ["circle"])
-    sizes = aggregate(
-        members, ["circle"], n_outer=_blocks("label != core", settings), n_core=_blocks("label = core", settings)
-    )
-    return (
-        lookup(members, sizes, ["circle"])
-        .selectExpr("*", "IF(label = core, n_outer + pmod(draw, n_core), pmod(draw, n_outer)) AS own")
-        .selectExpr("*", "explode(sequence(0L, IF(label = core, n_outer, n_outer + n_core) - 1)) AS other")
-        .selectExpr(
-            "struct(circle, least(own, other) AS low, greatest(own, other) AS high) AS tile",
-            "node",
-            "label",
-            "own <= other AS on_left",
-            "own >= other AS on_right",
-        )
-    )
+    shares = aggregate(lookup(shingles, private, ["shingle"], "left_semi"), ["node"], private_share="sum(share)")
+    return shares.where(F.col("private_share") > 1 - threshold + 2 * TOLERANCE).selectExpr("node AS apart")

@@ -1,7 +1,10 @@
-"""Made-up corpora."""
+"""Made-up corpora, and slow models of what the operators make of them."""
 
+import math
 import random
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from decoytrail.frames import literal_rows
+from tests import brute_force
 
 END_ID = 2
 
@@ -58,3 +62,24 @@ def plain_ids(tokenizer: Tokenizer, text: str | None, end_id: int = END_ID) -> l
 def unpacked(ids: bytes) -> list[int]:
     """Unsigned little-endian 32-bit integers."""
     return np.frombuffer(ids, "<u4").tolist()
+
+
+def weighted_shingles(text: str | None) -> dict[tuple, float]:
+    """The runs of five words in a text, with their weights."""
+    words = (text or "").lower().split()
+    counts = Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
+    return {shingle: 1 + math.log(count) for shingle, count in counts.items()}
+
+
+def similarity(x: dict[tuple, float], y: dict[tuple, float]) -> float:
+    """The probability Jaccard similarity, by its definition."""
+    ratios = Counter((x.get(j, 0), y.get(j, 0)) for j in x | y)
+    return sum(n / sum(m * max(a / p, b / q) for (a, b), m in ratios.items()) for (p, q), n in ratios.items() if p * q)
+
+
+def expected_classes(texts: dict[int, str | None]) -> list[tuple]:
+    """The near-duplicate class of each text, from a comparison of all pairs."""
+    bags = {doc_id: weighted_shingles(text) for doc_id, text in texts.items()}
+    overlapping = ((a, b) for a, b in combinations(bags, 2) if not bags[a].keys().isdisjoint(bags[b]))
+    links = [(a, b) for a, b in overlapping if similarity(bags[a], bags[b]) >= 0.8 - 1e-9]
+    return [(n, min(own), len(own), n == min(own)) for n, own in brute_force.weak_components(bags, links).items()]

@@ -1,53 +1,49 @@
 """Signatures, similarities and near-duplicate classes against their definitions."""
 
-import math
 import random
-from collections import Counter
-from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from decoytrail import settings
+from decoytrail.llm import near_dedup
 from decoytrail.llm.batches import WordHasher, scramble
 from decoytrail.llm.near_dedup import NearDuplicateSettings, drop_near_duplicates, near_duplicate_classes
+from decoytrail.llm.parities import signature_columns, similarity_bounds
 from decoytrail.llm.probminhash import Bag, probability_jaccard, shingle_bags, signatures
-from decoytrail.llm.tiles import Member, similarity_bounds, spanning_links
 from tests import brute_force
-from tests.llm.corpora import corpus, edited, prose
-from tests.support import assert_same_rows
-
-
-def weighted_shingles(text):
-    words = (text or "").lower().split()
-    counts = Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
-    return {shingle: 1 + math.log(count) for shingle, count in counts.items()}
-
-
-def similarity(x, y):
-    ratios = Counter((x.get(j, 0), y.get(j, 0)) for j in x | y)
-    return sum(n / sum(m * max(a / p, b / q) for (a, b), m in ratios.items()) for (p, q), n in ratios.items() if p * q)
-
-
-def expected_classes(texts):
-    bags = list(map(weighted_shingles, texts))
-    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if similarity(bags[a], bags[b]) >= 0.8 - 1e-9]
-    classes = brute_force.weak_components(range(len(texts)), links)
-    return [(n, min(own), len(own), n == min(own)) for n, own in classes.items()]
+from tests.llm.corpora import corpus, edited, expected_classes, prose, similarity, weighted_shingles
+from tests.support import assert_same_rows, measured
 
 
 def fresh_words(dice, count):
     return [f"w{dice.getrandbits(40)}" for _ in range(count)]
 
 
+def bounds_of(bags):
+    everyone = np.arange(len(bags))
+    return np.array(list(similarity_bounds(pa.record_batch(signature_columns(bags)), everyone, everyone)))
+
+
 def test_similarity_equals_its_definition_and_stays_below_its_bound():
     dice = random.Random(1)
     texts = ["", "a", "A\u00a0", *(" ".join(dice.choices("ab", [5, 1], k=dice.randrange(80))) for _ in range(25))]
-    bags, everyone = shingle_bags(texts, WordHasher(), 5), np.arange(len(texts))
+    bags = shingle_bags(texts, WordHasher(), 5)
     exact = np.array([[probability_jaccard(x, y) for y in bags] for x in bags])
     plain = list(map(weighted_shingles, texts))
     assert exact == pytest.approx(np.array([[similarity(x, y) for y in plain] for x in plain]))
-    np.fill_diagonal(exact, 0)
-    assert (exact <= similarity_bounds(bags, everyone, everyone) + 1e-5).all()
+    assert (exact <= bounds_of(bags) + 1e-9).all()
+
+
+def test_bounds_are_tight_near_the_threshold_across_widths():
+    dice = random.Random(6)
+    words = fresh_words(dice, 400)
+    texts = [edited(dice, " ".join(words[: dice.randint(320, 400)]), fresh_words(dice, n % 6)) for n in range(60)]
+    bags = shingle_bags(texts, WordHasher(), 5)
+    exact = np.array([[probability_jaccard(x, y) for y in bags] for x in bags])
+    assert len(set(map(len, signature_columns(bags)["parity"]))) == 2
+    assert -1e-9 < (bounds_of(bags) - exact).min() and (bounds_of(bags) - exact)[exact > 0.75].mean() < 0.015
 
 
 def test_slots_agree_with_the_probability_jaccard_and_follow_the_weights():
@@ -65,15 +61,36 @@ def test_stopping_early_loses_no_winner():
     assert (signatures([Bag(whole.keys[won], whole.weights[won]), whole], 64, seed=1) == signature).all()
 
 
-def test_a_tile_of_near_copies_gives_a_tree_not_all_pairs():
+def test_a_tile_of_near_copies_proposes_a_few_pairs_each_not_all():
     dice = random.Random(3)
     base = prose(dice, 300)
     bags = shingle_bags([edited(dice, base, fresh_words(dice, 1)) for _ in range(80)], WordHasher(), 5)
-    assert len(list(spanning_links([Member({}, n, True, True, bag) for n, bag in enumerate(bags)], 0.8))) == 79
+    columns = dict.fromkeys(["circle", "node", "draw", "label"], np.arange(80))
+    tile = pa.record_batch(columns | dict.fromkeys(["on_left", "on_right"], [True] * 80) | signature_columns(bags))
+    assert near_dedup.propose_partners(0.8, 1, tile)["dst"].to_pylist() == [1, 2, 0, 2, *[0, 1] * 78]
+
+
+def test_pages_from_one_template_are_told_apart_without_copying_their_texts(spark):
+    dice = random.Random(7)
+    parts = [(" ".join(fresh_words(dice, 8)), fresh_words(dice, 2)) for _ in range(60)]
+    choices = np.random.default_rng(7).integers(2, size=(1000, 60))
+    choices[-30:, :40] = choices[:30, :40]
+    texts = [" ".join(f"{fixed} {words[n]}" for (fixed, words), n in zip(parts, own, strict=True)) for own in choices]
+    bags = list(map(weighted_shingles, texts))
+    close = zip(*np.nonzero(np.triu((choices[:, None] != choices).sum(axis=2) < 15, 1)), strict=True)
+    links = [(int(a), int(b)) for a, b in close if similarity(bags[a], bags[b]) >= 0.8]
+    classes = brute_force.weak_components(range(1000), links)
+    assert 970 < len(set(map(min, classes.values()))) < 995
+
+    with measured(spark) as work:
+        found = near_duplicate_classes(corpus(spark, enumerate(texts))).select("doc_id", "class_id")
+        assert_same_rows(found, [(n, min(own)) for n, own in classes.items()])
+    assert 0 < work.shuffled_bytes < 3 * sum(map(len, texts))
 
 
-@pytest.mark.parametrize("block_shingles", [1 << 18, 2048])
-def test_classes_equal_brute_force_whatever_the_block_size(spark, block_shingles):
+@pytest.mark.parametrize(("block_shingles", "task_rows"), [(1 << 18, 100_000), (2048, 90)])
+def test_classes_equal_brute_force_whatever_the_block_size(spark, configure, block_shingles, task_rows):
+    configure({settings.TASK_ROWS_KEY: task_rows})
     dice = random.Random(4)
     base, passage, chain = prose(dice, 120), prose(dice, 90), [prose(dice, 100)]
     for _ in range(8):
@@ -82,8 +99,9 @@ def test_classes_equal_brute_force_whatever_the_block_size(spark, block_shingles
     texts += [f"{passage} {prose(dice, dice.randint(6, 40))}" for _ in range(40)]
     texts += [*chain, *[chain[0].upper()] * 60, *(prose(dice, 50) for _ in range(10))]
     dice.shuffle(texts)
-    settings = NearDuplicateSettings(block_shingles=block_shingles)
-    assert_same_rows(near_duplicate_classes(corpus(spark, enumerate(texts)), settings), expected_classes(texts))
+    blocks = NearDuplicateSettings(block_shingles=block_shingles)
+    expected = expected_classes(dict(enumerate(texts)))
+    assert_same_rows(near_duplicate_classes(corpus(spark, enumerate(texts)), blocks), expected)
 
 
 def test_odd_rows(spark):
