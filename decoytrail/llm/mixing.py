@@ -84,7 +84,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = DEFAUL
 
     n_blocks = sources["total_blocks"]
     n_shards = max(math.ceil(n_blocks / settings.shard_blocks), min(settings.min_shards, n_blocks), 1)
-    stretches = split_quotas(sources.rows, n_blocks, n_shards, settings.seed)
+    stretches = split_quotas(sources.rows, sources.count, n_blocks, n_shards, settings.seed)
     blocks = stretches.selectExpr("source_no", "explode(sequence(first, first + count - 1)) AS block", "shard")
     place = f"xxhash64({settings.seed}, 'place', epoch, row_key) AS place"
     draws = _streams(documents, settings).join(blocks, ["source_no", "block"])
@@ -95,13 +95,17 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = DEFAUL
 
 
 @tidy
-def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = DEFAULTS) -> DataFrame:
-    """The rows of ``docs``, with all their columns, as often as ``plan_mix`` draws them.
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, settings: MixSettings = DEFAULTS, layout_names: tuple[str, str] | None = None
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns whatever their names, as often as ``plan_mix`` draws them.
 
-    Each partition holds whole shards in their shuffled order, ready to be written.
+    Each partition holds whole shards in their shuffled order, ready to be written. With ``layout_names``, each row's
+    shard and its place within it are added as two columns of those names.
     """
+    layout = [F.col(own).alias(name) for own, name in zip(("shard", "place"), layout_names or (), strict=False)]
     drawn = fetch_rows(docs, plan_mix(docs, weights, settings).draws, row_key("source"))
-    return drawn.repartition("shard").sortWithinPartitions("shard", "place").select("row.*")
+    return drawn.repartition("shard").sortWithinPartitions("shard", "place").select("row.*", *layout)
 
 
 def cyclic_weights(docs: DataFrame, pattern: list[float]) -> DataFrame:

@@ -13,6 +13,9 @@ from decoytrail.functions.draws import draw, uniform
 # The nodes are spread over the cluster anew after so many doublings.
 LEVELS_PER_SHUFFLE = 6
 
+# Drawing source by source copies the shares so far each time. So more sources than this are first drawn in bundles.
+BUNDLE_SOURCES = 256
+
 
 def hypergeometric(population: str, marked: str, drawn: str, seed: int, *subject: str) -> str:
     """SQL for the number of marked items among ``drawn`` items taken from ``population`` without replacement.
@@ -36,11 +39,11 @@ def hypergeometric(population: str, marked: str, drawn: str, seed: int, *subject
         walk -> walk.best.value)"""
 
 
-def split_quotas(quotas: DataFrame, n_blocks: int, n_shards: int, seed: int) -> DataFrame:
+def split_quotas(quotas: DataFrame, n_sources: int, n_blocks: int, n_shards: int, seed: int) -> DataFrame:
     """Give each shard a stretch ``(shard, source_no, first, count)`` of the blocks of each source that it draws.
 
-    ``quotas`` has a row ``(source_no, n_blocks)`` for each of a bounded number of sources, and ``n_blocks`` is their
-    sum. The stretches of a source cover its blocks exactly once, and the sizes of shards differ by at most one block.
+    ``quotas`` has a row ``(source_no, n_blocks)`` for each of ``n_sources``, a bounded number, and ``n_blocks`` is
+    their sum. A source's stretches cover its blocks exactly once, and the sizes of shards differ by at most one block.
     """
     stretch = "struct(source_no, 0L AS first, bigint(n_blocks) AS count)"
     nodes = quotas.where("n_blocks > 0").agg(F.expr(f"sort_array(collect_list({stretch})) AS quotas"))
@@ -48,23 +51,39 @@ def split_quotas(quotas: DataFrame, n_blocks: int, n_shards: int, seed: int) ->
     for level in range((n_shards - 1).bit_length()):
         if level and level % LEVELS_PER_SHUFFLE == 0:
             nodes = nodes.repartition("low")
-        nodes = _halves(nodes, n_blocks, n_shards, seed)
+        nodes = _halves(nodes, n_sources, n_blocks, n_shards, seed)
     return nodes.selectExpr("low AS shard", "inline(quotas)")
 
 
-def _halves(nodes: DataFrame, n_blocks: int, n_shards: int, seed: int) -> DataFrame:
-    def room(low: str, high: str) -> str:
-        return f"({high} * {n_blocks} DIV {n_shards} - {low} * {n_blocks} DIV {n_shards})"
-
-    # Source by source: given the blocks not yet considered and the room still free, how many of this one go left.
+def _shares(quotas: str, n_blocks: str, n_going_left: str, seed: int) -> str:
+    """SQL for how many blocks of each quota go left, drawn in turn from the blocks and the room that remain."""
     going_left = hypergeometric("urn.rest", "quota.count", "urn.free", seed, "low", "high", "quota.source_no")
-    shares = f"""aggregate(
-        quotas,
-        named_struct('rest', {room('low', 'high')}, 'free', {room('low', 'middle')}, 'shares', array_repeat(0L, 0)),
+    return f"""aggregate(
+        {quotas},
+        named_struct('rest', {n_blocks}, 'free', {n_going_left}, 'shares', array_repeat(0L, 0)),
         (urn, quota) -> transform(array({going_left}), n -> named_struct(
             'rest', urn.rest - quota.count, 'free', urn.free - n, 'shares', concat(urn.shares, array(n))))[0],
         urn -> urn.shares)"""
 
+
+def _bundled_shares(quotas: str, n_blocks: str, n_going_left: str, seed: int) -> str:
+    """Like ``_shares``, and with the same distribution: first among bundles of sources, then within each."""
+    firsts = f"sequence(1, greatest(size({quotas}), 1), {BUNDLE_SOURCES})"
+    members = f"transform({firsts}, at -> slice({quotas}, at, {BUNDLE_SOURCES}))"
+    bundle = "named_struct('source_no', -1 - i, 'count', aggregate(own, 0L, (n, q) -> n + q.count), 'quotas', own)"
+    bundles = f"transform({members}, (own, i) -> {bundle})"
+    within = _shares("bundle.quotas", "bundle.count", "share", seed)
+    among = _shares(bundles, n_blocks, n_going_left, seed)
+    return f"flatten(zip_with({bundles}, {among}, (bundle, share) -> {within}))"
+
+
+def _halves(nodes: DataFrame, n_sources: int, n_blocks: int, n_shards: int, seed: int) -> DataFrame:
+    def room(low: str, high: str) -> str:
+        return f"({high} * {n_blocks} DIV {n_shards} - {low} * {n_blocks} DIV {n_shards})"
+
+    draw_shares = _shares if n_sources <= BUNDLE_SOURCES else _bundled_shares
+    shares = draw_shares("quotas", room("low", "high"), room("low", "middle"), seed)
+
     def half(low: str, high: str, first: str, count: str) -> str:
         stretch = f"named_struct('source_no', q.source_no, 'first', {first}, 'count', {count})"
         own = f"filter(zip_with(quotas, shares, (q, n) -> {stretch}), q -> q.count > 0)"

@@ -38,7 +38,7 @@ def test_the_tree_deals_every_block_once_and_like_a_shuffle(spark):
     quotas, n_shards = {1: 1500, 2: 900, 3: 601, 4: 0}, 1500
     table = literal_rows(spark, quotas.items(), "source_no INT, n_blocks BIGINT")
     blocks, hands = [], defaultdict(tuple)
-    for shard, source_no, first, count in rows_of(split_quotas(table, 3001, n_shards, seed=1)):
+    for shard, source_no, first, count in rows_of(split_quotas(table, len(quotas), 3001, n_shards, seed=1)):
         blocks += [(source_no, block) for block in range(first, first + count)]
         hands[shard] += (source_no,) * count
     assert sorted(blocks) == [(source_no, block) for source_no, n in quotas.items() for block in range(n)]
@@ -47,6 +47,16 @@ def test_the_tree_deals_every_block_once_and_like_a_shuffle(spark):
     assert_frequencies(Counter(hand for hand in hands.values() if len(hand) == 2), chances)
 
 
+def test_very_many_sources_are_dealt_in_bundles_and_still_like_a_shuffle(spark):
+    table = spark.range(40_000).selectExpr("int(id) AS source_no", "2L AS n_blocks")
+    stretches = rows_of(split_quotas(table, 40_000, 80_000, n_shards=2, seed=1))
+    blocks = sorted((source_no, first + n) for _, source_no, first, count in stretches for n in range(count))
+    assert blocks == [(source_no, block) for source_no in range(40_000) for block in (0, 1)]
+    on_left = Counter({source_no: count for shard, source_no, _, count in stretches if shard == 0})
+    assert on_left.total() == 40_000
+    assert_frequencies(Counter(on_left[source_no] for source_no in range(40_000)), {0: 0.25, 1: 0.5, 2: 0.25})
+
+
 def test_sources_meet_their_reshared_targets_under_any_partitioning(spark, as_if_large):
     sources = ["hot"] * 120 + ["small"] * 10 + [None] * 30 + ["middle"] * 35 + ["unweighted"] * 5
     rows = [(n, "one two\tthree\nfour\u00a0four 5 6 7 8 9 10 ", source) for n, source in enumerate(sources)]
@@ -65,9 +75,11 @@ def test_sources_meet_their_reshared_targets_under_any_partitioning(spark, as_if
     assert Counter(shard for shard, *_ in draws) == dict.fromkeys(range(5), 60)
 
     shuffled = corpus(spark, random.Random(1).sample(rows, len(rows)), "source STRING").repartition(5)
-    mixed = mix_sources(shuffled, weights, SETTINGS)
+    mixed = mix_sources(shuffled, weights, SETTINGS, layout_names=("file_no", "turn"))
     assert not any(name in mixed._jdf.queryExecution().executedPlan().toString() for name in ("Python", "Arrow"))
-    order = [doc_id for (doc_id,) in mixed.select("doc_id").collect()]
+    placed = mixed.select("file_no", "turn", "doc_id").collect()
+    assert sorted(placed) == [draw[:3] for draw in draws]
+    order = [doc_id for *_, doc_id in placed]
     shards = [[doc_id for _, _, doc_id, _ in draws[first : first + 60]] for first in range(0, 300, 60)]
     assert sorted(order[first : first + 60] for first in range(0, 300, 60)) == sorted(shards)
 
