@@ -39,7 +39,8 @@ def pack_documents(
 
     A null or empty text is the end id alone, and a long one spans as many sequences as it needs. Equal keys are
     ordered by id. Rows that repeat an id, or lack one, are packed in separate laps along the curve, numbered from 0,
-    so that a document which a mix repeats does not follow itself. An empty table gives no pieces.
+    so that a document which a mix repeats does not follow itself. An empty table gives no pieces, and other columns
+    are ignored whatever their names.
     """
     if sequence_length < 1:
         raise ValueError(f"sequence_length must be at least 1, got {sequence_length}")
@@ -59,12 +60,17 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
-    """Join pieces into ``sequence_id``, ``n_tokens``, ``doc_ids``, their ``offsets`` and the padded ``ids``."""
+    """Join pieces into ``sequence_id``, ``n_tokens``, ``doc_ids``, their ``offsets`` and the padded ``ids``.
+
+    A sequence whose length is a power of two is not padded. No row is longer than a sequence, however long the texts
+    are. Null ids are listed like any other, other columns are ignored, and no pieces give no sequences.
+    """
     grouped = aggregate(
         pieces, ["sequence_id"], n_tokens="sum(length)", parts="sort_array(collect_list(struct(offset, doc_id, ids)))"
     )
     joined = "aggregate(parts.ids, X'', (head, ids) -> concat(head, ids))"
-    padded = f"rpad({joined}, {4 * sequence_length}, X'{pad_id.to_bytes(4, 'little').hex()}') AS ids"
+    n_bytes = f"4 * IF(bit_count(n_tokens) = 1, int(n_tokens), {sequence_length})"
+    padded = f"rpad({joined}, {n_bytes}, X'{pad_id.to_bytes(4, 'little').hex()}') AS ids"
     return grouped.selectExpr("sequence_id", "n_tokens", "parts.doc_id AS doc_ids", "parts.offset AS offsets", padded)
 
 

@@ -7,6 +7,7 @@ from itertools import groupby, product
 import numpy as np
 import pytest
 
+from decoytrail.frames import literal_rows
 from decoytrail.llm.hilbert import hilbert_keys
 from decoytrail.llm.packing import assemble_sequences, pack_documents
 from tests.llm.corpora import SYLLABLES, corpus, plain_ids, prose, unpacked
@@ -48,6 +49,13 @@ def test_every_id_lies_in_one_piece_of_gapless_sequences(spark, as_if_large, tok
     assert in_order(pack_documents(corpus(spark, rows[::-1]).repartition(3), tokenization, length)) == pieces
 
 
+def test_only_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
+    rows = [(n, None, 0, n, bytes(4 * n)) for n in (511, 512, 513)]
+    pieces = literal_rows(spark, rows, "sequence_id BIGINT, doc_id BIGINT, offset BIGINT, length BIGINT, ids BINARY")
+    lengths = {row.n_tokens: len(unpacked(row.ids)) for row in assemble_sequences(pieces).collect()}
+    assert lengths == {511: 1024, 512: 512, 513: 1024}
+
+
 def test_similar_documents_are_neighbours(spark, tokenization):
     dice, languages = random.Random(2), [*SYLLABLES] * 40
     docs = corpus(spark, [(n, prose(dice, 300, language)) for n, language in enumerate(languages)])
