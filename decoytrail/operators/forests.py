@@ -35,7 +35,7 @@ def tree_sizes(parents: DataFrame) -> DataFrame:
     state = Staged(first, n_jumping="count(jump)")
     while state["n_jumping"]:
         jumping = state.rows.where("jump IS NOT NULL")
-        ancestors = jumping.selectExpr("id AS jump", "jump AS further", "n_above")
+        ancestors = state.rows.selectExpr("id AS jump", "jump AS further", "n_above")
         messages = stack(
             state.rows.drop("jump"),
             jumping.selectExpr("jump AS id", "n_within"),

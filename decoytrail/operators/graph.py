@@ -51,6 +51,19 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
 
 
+def neighbor_pairs(edges: DataFrame) -> DataFrame:
+    """``(src, dst)`` in both directions for every two different vertices that an edge joins."""
+    return both_ways(edges.select("src", "dst").where("src != dst")).distinct()
+
+
+def at_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add the columns that ``values`` has for each ``id`` twice, as ``src_`` and ``dst_``. Both ends need a row."""
+    names = [name for name in values.columns if name != "id"]
+    for end in ("src", "dst"):
+        pairs = lookup(pairs, values.selectExpr(f"id AS {end}", *(f"{name} AS {end}_{name}" for name in names)), [end])
+    return pairs
+
+
 def edge_ends(edges: DataFrame) -> DataFrame:
     """Each row once per end: that end as ``id``, the far one as ``neighbor``, and whether it ``is_outgoing``."""
     others = [name for name in edges.columns if name not in ("src", "dst")]

@@ -55,6 +55,17 @@ def similar_pairs(index: SetIndex) -> DataFrame:
     return pairs.select(*index.by, "obs_id", "base_id", "score")
 
 
+def sole_matches(index: SetIndex, matches: DataFrame) -> DataFrame:
+    """Those of the ``best_matches`` of ``index`` in which neither node resembles any other. No crowd is paired up."""
+    sides = (("n_obs", "n_base", index.observed, "obs_id"), ("n_base", "n_obs", index.base, "base_id"))
+    for own, other, nodes, node_id in sides:
+        totals = Search(index, index.sets.where(f"{own} = 1"), index.sets.where(f"{other} > 0")).totals(other)
+        sole_sets = aggregate(totals, ["set_id"], n_partners=f"sum({other})").where("n_partners = 1")
+        sole_nodes = lookup(index.with_set_id(nodes), sole_sets, ["set_id"], "left_semi")
+        matches = lookup(matches, sole_nodes, [node_id, *index.by], "left_semi")
+    return matches
+
+
 def top_candidates(index: SetIndex, limit: int = 3) -> DataFrame:
     """The best few base nodes per observed node: ``(obs_id, place, base_id, score, n_candidates, n_tied)``.
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from decoytrail.frames import aggregate
 from decoytrail.functions.draws import draw
 from decoytrail.operators.components import connected_labels
-from decoytrail.operators.graph import both_ways
-from decoytrail.operators.joins import fan_out_join, lookup
+from decoytrail.operators.graph import at_both_ends, both_ways
+from decoytrail.operators.joins import lookup
 from decoytrail.operators.ordering import OrderedGroups
+from decoytrail.operators.triangles import triangles
 from decoytrail.settings import SEED
 from decoytrail.storage.scratch import Staged, stage, tidy
 
@@ -23,11 +24,6 @@ from decoytrail.storage.scratch import Staged, stage, tidy
 LEAST_GAIN = 0.005
 
 
-def neighbor_pairs(edges: DataFrame) -> DataFrame:
-    """``(src, dst)`` in both directions for every two different vertices that an edge joins."""
-    return both_ways(edges.select("src", "dst").where("src != dst")).distinct()
-
-
 @tidy
 def segment_labels(neighbors: DataFrame, seed: int = SEED) -> DataFrame:
     """``(id, label)`` for every vertex in the stored table ``neighbors``. Equal labels make a segment."""
@@ -49,23 +45,10 @@ def gateways(neighbors: DataFrame, labels: DataFrame) -> DataFrame:
     return across.where("src != dst").select("id")
 
 
-def _at_both_ends(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    for end in ("src", "dst"):
-        pairs = lookup(pairs, values.selectExpr(f"id AS {end}", f"{name} AS {end}_{name}"), [end])
-    return pairs
-
-
 def _closest_neighbors(neighbors: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Link each vertex to the neighbour whose set of neighbours is most like its own, the lowest id on ties.
-
-    Common neighbours are triangles. Each is found once, from its corner of lowest degree, so the neighbours of a hub
-    are never paired with each other.
-    """
-    measured = stage(_at_both_ends(neighbors, degrees, "degree"))
-    upward = measured.where("struct(src_degree, src) < struct(dst_degree, dst)").select("src", "dst")
-    paths = fan_out_join(upward.toDF("low", "middle"), upward.toDF("middle", "high"), ["middle"])
-    triangles = lookup(paths, upward.toDF("low", "high"), ["low", "high"], "left_semi")
-    sides = both_ways(triangles.selectExpr("stack(3, low, middle, middle, high, low, high) AS (src, dst)"))
+    """Link each vertex to the neighbour whose set of neighbours is most like its own, the lowest id on ties."""
+    measured = stage(at_both_ends(neighbors, degrees))
+    sides = both_ways(triangles(measured).selectExpr("stack(3, low, middle, middle, high, low, high) AS (src, dst)"))
     scored = measured.join(aggregate(sides, ["src", "dst"], common="count(*)"), ["src", "dst"], "left").fillna(0)
     return aggregate(scored, ["src"], dst="min_by(dst, struct(-common / (src_degree + dst_degree - common), dst))")
 
@@ -86,7 +69,7 @@ def _wishes(graph: DataFrame, total_degree: int, seed: int, round_no: int) -> Da
     degrees = aggregate(graph, [F.col("src").alias("id")], degree="sum(weight)")
     src_lot, dst_lot = (draw(seed, "merge", str(round_no), end) for end in ("src", "dst"))
     offers = (
-        _at_both_ends(graph, degrees, "degree")
+        at_both_ends(graph, degrees)
         .where(f"struct(src_degree, {src_lot}) < struct(dst_degree, {dst_lot})")
         .selectExpr("*", f"2 * (weight - src_degree / {total_degree} * dst_degree) / {total_degree} AS gain")
     )

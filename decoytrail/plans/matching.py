@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from decoytrail.frames import stack
 from decoytrail.functions.text import joined
 from decoytrail.jobs.network import Network
-from decoytrail.operators import alignment, matching, outcomes, topology
+from decoytrail.operators import alignment, matching, outcomes, topology, witnesses
 from decoytrail.operators.components import describe_groups
 from decoytrail.operators.similarity import value_sets
 from decoytrail.settings import DEFAULTS, AuditSettings
@@ -125,3 +125,14 @@ def simrank_matches(spark: SparkSession, data_dir: str, settings: AuditSettings
     tables = Tables(spark, data_dir)
     pairs = stage(similarity_join(spark, data_dir, settings))
     return topology.simrank(pairs, tables["observed_edges"], tables["base_edges"])
+
+
+@tidy
+def impostor_audit(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
+    """Recognise machines by their links, and unmask look-alikes of machines that stand elsewhere, without any log."""
+    network = Network(spark, data_dir, settings)
+    index = network.index()
+    matches = stage(matching.best_matches(index))
+    snapshots = ((network[f"{name}_nodes"], network[f"{name}_edges"]) for name in ("observed", "base"))
+    aligned = witnesses.align_by_links(matching.sole_matches(index, matches), *snapshots)
+    return witnesses.unmask(network["observed_nodes"], aligned, matches)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from decoytrail.frames import stack
 from decoytrail.jobs.network import Network
-from decoytrail.operators import graph, reach, segments
+from decoytrail.operators import graph, reach, segments, triangles
 from decoytrail.operators.components import connected_labels, describe_groups
 from decoytrail.operators.distances import nearest_targets
+from decoytrail.operators.forests import tree_sizes
+from decoytrail.operators.guards import first_guards
 from decoytrail.operators.joins import with_flag
 from decoytrail.operators.outcomes import valuable_ids
 from decoytrail.operators.sketches import busiest_targets
@@ -52,7 +54,7 @@ def walk_traps(spark: SparkSession, data_dir: str) -> DataFrame:
 @tidy
 def network_segments(spark: SparkSession, data_dir: str, settings: AuditSettings = DEFAULTS) -> DataFrame:
     """Find densely linked segments, the valuable nodes in each, and the gateways by which walks pass between them."""
-    neighbors = stage(segments.neighbor_pairs(Tables(spark, data_dir)["observed_edges"]))
+    neighbors = stage(graph.neighbor_pairs(Tables(spark, data_dir)["observed_edges"]))
     labels = segments.segment_labels(neighbors, settings.seed)
     described = describe_groups(
         graph_vertices(spark, data_dir).select("id", "valuable_data"),
@@ -64,6 +66,27 @@ def network_segments(spark: SparkSession, data_dir: str, settings: AuditSettings
     return with_flag(described, segments.gateways(neighbors, labels), "is_gateway")
 
 
+def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how closely each vertex's neighbours are linked: closely in a subnet, hardly if added at random."""
+    network = Network(spark, data_dir)
+    return triangles.clustering(network.vertices(), network["observed_edges"])
+
+
+@tidy
+def interception_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the machines that every route from a vertex to valuable data must pass, and how many each would cut off."""
+    network = Network(spark, data_dir)
+    guards = stage(first_guards(network["observed_edges"], valuable_ids(network["observed_nodes"])))
+    sizes = tree_sizes(guards.where("guard_id IS NOT NULL").selectExpr("id", "guard_id AS parent"))
+    return (
+        network.vertices()
+        .join(guards.selectExpr("*", "true AS has_route"), "id", "left")
+        .join(sizes, "id", "left")
+        .selectExpr("id", "has_route", "n_above AS n_guards", "guard_id", "n_below AS n_guarded")
+        .fillna({"has_route": False, "n_guards": 0, "n_guarded": 0})
+    )
+
+
 @tidy
 def hops_to_valuable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each vertex's distance to the nearest node that holds valuable data, or null if it can reach none."""

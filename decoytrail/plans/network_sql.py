@@ -28,3 +28,16 @@ WITH RECURSIVE {VERTICES},
         WHERE step < 9 GROUP BY dst, step)
 SELECT id, sum(walks) AS visits, sum(IF(step = 9 OR id NOT IN (SELECT src FROM chances), walks, 0)) AS endings
 FROM standing GROUP BY id"""
+
+TRIANGLE_COUNTS = f"""
+WITH {VERTICES},
+    pairs AS MATERIALIZED (
+        SELECT DISTINCT least(src, dst) AS low, greatest(src, dst) AS high FROM observed_edges WHERE src != dst),
+    degrees AS (SELECT id, count(*) AS n FROM (SELECT unnest([low, high]) AS id FROM pairs) GROUP BY id),
+    corners AS (
+        SELECT unnest([a.low, a.high, b.high]) AS id
+        FROM pairs a JOIN pairs b ON b.low = a.high SEMI JOIN pairs c ON c.low = a.low AND c.high = b.high),
+    closed AS (SELECT id, count(*) AS t FROM corners GROUP BY id)
+SELECT id, coalesce(n, 0) AS n_neighbors, coalesce(t, 0) AS n_triangles,
+       coalesce(t / (n * (n - 1) / 2), 0) AS clustering
+FROM vertices LEFT JOIN degrees USING (id) LEFT JOIN closed USING (id)"""

@@ -139,3 +139,49 @@ def area_under_curve(scored: Iterable[tuple[float, bool]]) -> float:
         n_negative += counts[score, False]
         n_positive += counts[score, True]
     return wins / (n_positive * n_negative)
+
+
+def guards(edges: Iterable[Sequence], targets: set[int]) -> dict[int, set[int]]:
+    """For each vertex with a route to a target, the others without which it has none."""
+    sources = adjacency((dst, src) for src, dst, *_ in edges)
+
+    def with_route(removed: int | None) -> set[int]:
+        reached = set(queue := list(targets - {removed}))
+        for vertex in queue:
+            queue += (new := set(sources[vertex]) - reached - {removed})
+            reached |= new
+        return reached
+
+    found = {vertex: set() for vertex in with_route(None)}
+    for removed in found:
+        for vertex in found.keys() - with_route(removed) - {removed}:
+            found[vertex].add(removed)
+    return found
+
+
+def first_guards(all_guards: dict[int, set[int]]) -> dict[int, int | None]:
+    """The guard of each vertex that is itself guarded by all its others."""
+    return {vertex: max(own, key=lambda x: len(all_guards[x]), default=None) for vertex, own in all_guards.items()}
+
+
+def align_by_links(seeds: Iterable[Sequence], observed: tuple, base: tuple) -> list[tuple[int, int, int]]:
+    """``(obs_id, base_id, round_no)``. A snapshot is its set of node ids and its edges."""
+    around = [adjacency([*edges, *((dst, src) for src, dst in edges)]) for _, edges in (observed, base)]
+    aligned, new, round_no = [], [pair[:2] for pair in seeds], 0
+    while new:
+        aligned += [(*pair, round_no) for pair in new]
+        free = [nodes - {row[side] for row in aligned} for side, (nodes, _) in enumerate((observed, base))]
+        votes = Counter(
+            (o, b)
+            for obs_id, base_id, _ in aligned
+            for o in free[0].intersection(around[0][obs_id])
+            for b in free[1].intersection(around[1][base_id])
+        )
+        strong = {pair: n for pair, n in votes.items() if n >= 3}
+        new = [
+            (o, b)
+            for (o, b), n in strong.items()
+            if all(n > m for (p, c), m in strong.items() if (p == o) != (c == b))
+        ]
+        round_no += 1
+    return aligned

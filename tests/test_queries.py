@@ -305,6 +305,28 @@ def test_network_segments_are_connected_and_beat_joining_closest_neighbours(samp
     assert modularity(segments) >= modularity(brute_force.weak_components(sample.vertices, closest))
 
 
+def test_interception_points_equal_removing_each_vertex(sample):
+    guards = brute_force.guards(sample.edges, sample.valuable)
+    first, guarded = brute_force.first_guards(guards), Counter(guard for own in guards.values() for guard in own)
+    expected = [(v, v in guards, len(guards.get(v, ())), first.get(v), guarded[v]) for v in sample.vertices]
+    assert_same_rows(sample["interception_points"], expected)
+
+
+def test_impostor_audit_equals_brute_force(sample):
+    n_pairs = Counter(end for pair in sample.pairs for end in enumerate(pair[:2]))
+    seeds = [pair for pair in sample.pairs if all(n_pairs[end] == 1 for end in enumerate(pair[:2]))]
+    base = sample.ids("SELECT id FROM base_nodes"), sample.sql("SELECT src, dst FROM base_edges")
+    aligned = {row[0]: row[1:] for row in brute_force.align_by_links(seeds, (sample.nodes, sample.edges), base)}
+    matches = {pair[0]: pair[1] for pair in reversed(brute_force.in_rank_order(sample.pairs))}
+    placed = {base_id for base_id, _ in aligned.values()}
+    expected = [
+        (n, *aligned.get(n, (None, None)), matches.get(n), n not in aligned and matches.get(n) in placed)
+        for n in sample.nodes
+    ]
+    assert sample["impostor_audit"].column_names == ["obs_id", "base_id", "round_no", "matched_id", "is_impostor"]
+    assert_same_rows(sample["impostor_audit"], expected)
+
+
 def test_hops_to_valuable_equal_brute_force(sample):
     nearest = brute_force.nearest_targets(sample.edges, sample.valuable)
     assert_same_rows(sample["hops_to_valuable"], [(v, *nearest.get(v, (None, None))) for v in sample.vertices])
