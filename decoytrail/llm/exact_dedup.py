@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from decoytrail.llm.batches import flat_bytes, offsets_of, row_slices
-from decoytrail.llm.corpus import fetch_rows, row_key
+from decoytrail.llm.corpus import row_key, thin_out
 from decoytrail.storage.scratch import Staged, tidy
 
 # The SHA-256 digest of a text, followed by its length and an independent 64-bit hash, which verify a match.
@@ -42,7 +42,7 @@ def exact_duplicate_groups(
     Returns one row for each row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``, the
     SHA-256 of the whole text as it was compared. A null text counts as empty. Repeated rows each count in the size,
     and are all marked ``kept`` if theirs is the id that stays. A null id stays only if its group has no other. An
-    empty table gives an empty result.
+    empty table gives an empty result, and other columns are ignored whatever their names.
 
     Args:
         docs: The corpus. Only fingerprints of its texts are shuffled.
@@ -50,11 +50,7 @@ def exact_duplicate_groups(
         ignore_ascii_case: Whether A to Z are lower-cased first. No other letter ever is.
         fan_in: How many partitions exchange runs in a round; 2 gives a binomial tree in the strict sense.
     """
-    leaves = _leaves(docs, ignore_ascii_case)
-    # A group's result goes back to each leaf separately, so a huge group is spread like the input was.
-    groups = _merged(leaves, keep, fan_in).where("group_size > 1")
-    results = groups.selectExpr("fingerprint", "explode(leaves) AS leaf", "doc_id AS keep_id", "group_size")
-    return leaves.rows.join(results, ["fingerprint", "leaf"], "left").selectExpr(
+    return _with_groups(_leaves(docs, ignore_ascii_case), keep, fan_in, "left").selectExpr(
         "doc_id",
         "coalesce(keep_id, doc_id) AS keep_id",
         "coalesce(group_size, 1) AS group_size",
@@ -67,9 +63,13 @@ def exact_duplicate_groups(
 def drop_exact_duplicates(
     docs: DataFrame, keep: Keep = "smallest", ignore_ascii_case: bool = False, fan_in: int = 8
 ) -> DataFrame:
-    """Exactly one row of ``docs``, with all its columns, for each group of ``exact_duplicate_groups``."""
-    keepers = _merged(_leaves(docs, ignore_ascii_case), keep, fan_in).selectExpr("struct(doc_id, checksum) AS row_key")
-    return fetch_rows(docs, keepers, row_key()).select("row.*")
+    """Exactly one row of ``docs``, with all its columns, for each group of ``exact_duplicate_groups``.
+
+    Few texts but the dropped ones are shuffled.
+    """
+    members = _with_groups(_leaves(docs, ignore_ascii_case), keep, fan_in, "inner")
+    is_keeper = "doc_id <=> keep_id AND checksum = keep_checksum"
+    return thin_out(docs, members.selectExpr("struct(doc_id, checksum) AS row_key", f"{is_keeper} AS kept"))
 
 
 def fingerprint(text: bytes) -> bytes:
@@ -123,6 +123,14 @@ def _leaves(docs: DataFrame, ignore_ascii_case: bool) -> Staged:
     )
 
 
+def _with_groups(leaves: Staged, keep: Keep, fan_in: int, how: str) -> DataFrame:
+    """Join the rows with the groups of several. A result goes to each leaf separately, which spreads a huge group."""
+    groups = _merged(leaves, keep, fan_in).where("group_size > 1")
+    keeper = ["doc_id AS keep_id", "checksum AS keep_checksum"]
+    results = groups.selectExpr("fingerprint", "explode(leaves) AS leaf", *keeper, "group_size")
+    return leaves.rows.join(results, ["fingerprint", "leaf"], how)
+
+
 def _merged(leaves: Staged, keep: Keep, fan_in: int) -> DataFrame:
     """The entries after the last round: one for each distinct text."""
     if keep not in ("smallest", "largest") or fan_in < 2:

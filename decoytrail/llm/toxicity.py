@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from decoytrail.frames import aggregate, stack
 from decoytrail.llm.batches import WordHasher, as_strings, offsets_of, row_slices, text_slices
-from decoytrail.llm.corpus import ROW_KEY, row_key, sample_per_label
+from decoytrail.llm.corpus import ROW_KEY, drop_rows, row_key, sample_per_label
 from decoytrail.llm.dictionaries import Dictionaries, WindowMeter
 from decoytrail.operators.joins import lookup
 from decoytrail.settings import SEED
-from decoytrail.storage.scratch import stage, tidy
+from decoytrail.storage.scratch import Staged, stage, tidy
 
 WINDOW_WORDS = 16
 
@@ -79,7 +79,9 @@ def score_toxicity(
 
     The scores have ``row_key``, ``doc_id``, ``n_windows``, ``n_hits`` and ``score``, one row for each row of ``docs``,
     repeated or not. All windows of a text count, however long it is. A text without a hit, such as a null or empty
-    one, gets the share of toxic texts among those. Without any toxic label every score is below 0.5.
+    one, gets the share of toxic texts among those. Without any toxic label every score is below 0.5, and without any
+    ordinary one every word of the toxic texts counts as toxic. Labelled texts may be null, empty or of any length.
+    Other columns are ignored whatever their names, and an empty table gives no scores.
 
     Args:
         docs: The corpus.
@@ -105,10 +107,12 @@ def score_toxicity(
 
 
 def drop_toxic(docs: DataFrame, scores: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose score is below ``threshold``."""
-    rejected = scores.where(F.col("score") >= threshold).select("row_key")
-    whole = docs.select(row_key(), F.struct("*").alias("row"))
-    return lookup(whole, rejected, ["row_key"], "left_anti").select("row.*")
+    """The rows of ``docs``, with all their columns whatever their names, unless they score ``threshold`` or more.
+
+    Texts of any length pass unchanged, and few but the dropped ones are shuffled. Repeated rows share their fate, a
+    row without a score stays, and an empty table stays empty.
+    """
+    return drop_rows(docs, Staged(scores.where(F.col("score") >= threshold).select("row_key").distinct()))
 
 
 def word_hasher() -> WordHasher:

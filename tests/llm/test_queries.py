@@ -1,8 +1,10 @@
-"""The named corpus queries on the sample tables, and the pipeline on a corpus with known cases."""
+"""The named corpus queries on the sample tables plus some odd rows, and the pipeline on a corpus with known cases."""
 
 import random
 import zlib
 from collections import Counter
+from itertools import cycle
+from pathlib import Path
 from statistics import fmean
 
 import duckdb
@@ -10,17 +12,37 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from decoytrail.frames import literal_rows
+from decoytrail import settings
+from decoytrail.frames import literal_rows, side_by_side
 from decoytrail.llm import queries, queries_sql
-from tests.llm.corpora import INSULTS, corpus, edited, plain_ids, prose
+from tests.llm.corpora import INSULTS, corpus, edited, expected_classes, plain_ids, prose
 from tests.support import assert_same_rows, rows_of
 
+# Made-up rows that are added to the sample tables.
+ODD_ROWS = {
+    "documents": """(VALUES (-1, NULL, NULL, NULL), (-2, '', 'en', 'empty'), (-3, ' 12 ', NULL, NULL),
+                            (-4, repeat('the very long text ', 9000), 'en', NULL)) odd(doc_id, text, lang, source)""",
+    "labels": "(VALUES (-1, 0), (-2, NULL), (-9, 1)) odd(doc_id, toxic)",
+    "pages": "(VALUES (-1, NULL), (-2, 'example.com/en/'), (-3, 'x://A.NET/es/?a#b')) odd(page_id, url)",
+    "embeddings": """(VALUES (-50, NULL), (-100, ['nan'::FLOAT]), (-1, [1, NULL]::FLOAT[]),
+                             (-2, [1e7::FLOAT FOR n IN range(64)])) odd(vec_id, embedding)""",
+}
+
 
 @pytest.fixture(scope="module")
-def database(sample_dir):
+def data_dir(sample_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("corpus")
+    for name, odd in ODD_ROWS.items():
+        rows = f"FROM '{sample_dir}/{name}.parquet' UNION ALL BY NAME SELECT *, 'extra' AS score FROM {odd}"
+        duckdb.sql(f"COPY ({rows}) TO '{folder}/{name}.parquet'")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def database(data_dir):
     connection = duckdb.connect()
     for name in ("documents", "labels", "pages", "embeddings"):
-        connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{sample_dir}/{name}.parquet')")
+        connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
     return connection
 
 
@@ -34,56 +56,74 @@ def checksum(ids):
 
 
 @pytest.mark.parametrize("name", ["url_verdicts", "exact_duplicates", "nearest_vectors"])
-def test_result_equals_sql(spark, sample_dir, database, name):
-    result = getattr(queries, name)(spark, sample_dir)
+def test_result_equals_sql(spark, data_dir, database, name):
+    result = getattr(queries, name)(spark, data_dir)
     expected = database.sql(getattr(queries_sql, name.upper())).to_arrow_table()
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
 
 
-def test_held_out_languages_are_right(spark, sample_dir, vocabulary_dir, database):
+def test_held_out_languages_are_right(spark, data_dir, vocabulary_dir, database):
     languages = dict(database.sql("SELECT doc_id, lang FROM documents").fetchall())
-    rows = queries.language_id(spark, sample_dir).collect()
+    rows = queries.language_id(spark, data_dir).collect()
     assert {row.doc_id: row.held_out for row in rows} == {n: zlib.crc32(str(n).encode()) % 3 == 1 for n in languages}
     assert fmean(row.lang_pred == languages[row.doc_id] for row in rows if row.held_out) >= 0.95
 
 
-def test_token_files_hold_the_ids_in_order(spark, sample_dir, tokenizer, texts):
+def test_token_files_hold_the_ids_in_order(spark, data_dir, tokenizer, texts):
     expected, start = [], 0
     for doc_id, text in texts.items():
         ids = plain_ids(tokenizer, text, end_id=2)
         expected.append((doc_id, start, len(ids), checksum(ids)))
         start += len(ids)
-    assert_same_rows(queries.token_files(spark, sample_dir), expected)
+    assert_same_rows(queries.token_files(spark, data_dir), expected)
 
 
-def test_packed_pieces_have_the_checksums_of_their_ids(spark, sample_dir, tokenizer, texts):
+def test_packed_pieces_have_the_checksums_of_their_ids(spark, data_dir, tokenizer, texts):
     ids = {doc_id: plain_ids(tokenizer, text, end_id=0) for doc_id, text in texts.items()}
-    pieces, n_ids = queries.packed_pieces(spark, sample_dir).collect(), sum(map(len, ids.values()))
+    pieces, n_ids = queries.packed_pieces(spark, data_dir).collect(), sum(map(len, ids.values()))
     assert all(row.ids_crc32 == checksum(ids[row.doc_id][row.start :][: row.length]) for row in pieces)
     assert sum(row.length for row in pieces) == n_ids
     assert {row.sequence_id for row in pieces} == set(range(-(-n_ids // 1024)))
 
 
-def test_toxicity_scores_flag_no_clean_document(spark, sample_dir, database, texts):
+def test_toxicity_scores_flag_no_clean_document(spark, data_dir, database, texts):
     labels = dict(database.sql("SELECT doc_id, toxic FROM labels").fetchall())
-    rows = queries.toxicity_scores(spark, sample_dir).collect()
+    rows = queries.toxicity_scores(spark, data_dir).collect()
     assert {row.doc_id: row.held_out for row in rows} == {n: zlib.crc32(str(n).encode()) % 5 == 0 for n in texts}
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
     assert {labels[row.doc_id] for row in rows if row.predicted and row.doc_id in labels} == {1}
 
 
-def test_near_duplicates_hold_all_exact_copies(spark, sample_dir, texts):
-    classes = dict(rows_of(queries.near_duplicates(spark, sample_dir).select("doc_id", "class_id")))
-    assert classes.keys() == texts.keys()
-    assert len({(text, classes[doc_id]) for doc_id, text in texts.items()}) == len(set(texts.values()))
+def test_most_held_out_toxic_documents_are_found_in_the_largest_sample(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    judged = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
+    flagged = dict(judged.where("held_out").groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.01
+
 
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, data_dir, texts):
+    assert_same_rows(queries.near_duplicates(spark, data_dir), expected_classes(texts))
 
-def test_the_mix_takes_about_each_target(spark, sample_dir, texts):
-    rows = queries.source_mix(spark, sample_dir).collect()
-    assert {row.doc_id: row.size for row in rows} == {n: len(text.encode().split()) for n, text in texts.items()}
+
+def reshared_targets(sizes):
+    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle([3, 1, 2])))
+    full = {}
+    while True:
+        rate = (1.5 * sizes.total() - sum(full.values())) / sum(weights[source] for source in sizes.keys() - full)
+        targets = {source: weight * rate for source, weight in weights.items()} | full
+        if not (above := {source: 2 * size for source, size in sizes.items() if targets[source] > 2 * size}):
+            return targets
+        full |= above
+
+
+def test_the_mix_takes_about_each_target(spark, data_dir, texts):
+    rows, sizes = queries.source_mix(spark, data_dir).collect(), Counter()
+    assert {row.doc_id: row.size for row in rows} == {n: len((texts[n] or "").encode().split()) for n in texts}
+    for row in rows:
+        sizes[row.source] += row.size
     targets = {row.source: row.target for row in rows}
-    assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in rows))
+    assert targets == pytest.approx(reshared_targets(sizes))
     for source, target in targets.items():
         own = [row for row in rows if row.source == source]
         assert all(row.taken in (0, row.size, 2 * row.size) for row in own)
@@ -111,5 +151,32 @@ def test_the_pipeline_drops_toxic_texts_and_copies_and_packs_the_rest(spark, tok
     assert {packed[n] / len(plain_ids(tokenizer, text)) for n, text in clean.items()} == {1, 2}
 
 
+def test_each_stage_alone_with_several_sources_and_keys_too_many_to_broadcast(spark, configure, tokenizer, tmp_path):
+    configure({settings.TASK_ROWS_KEY: 20})
+    dice, sources = random.Random(2), ["a", "b", None]
+    clean = [(n, prose(dice, 100), sources[n % 3]) for n in range(100, 220)]
+    toxic = [(n, edited(dice, prose(dice, 100), INSULTS), "a") for n in range(300, 330)]
+    copies = [(n - 100, text.upper(), "b") for n, text, _ in clean[:30]] + clean[:2]
+    near_copies = [(n + 300, f"{text} more", "b") for n, text, _ in clean[20:50]]
+    labels = [(row[0], int(row in toxic)) for row in clean + toxic[:20]]
+    literal_rows(spark, labels, "doc_id BIGINT, toxic INT").write.parquet(str(tmp_path / "labels.parquet"))
+
+    def after(stage, rows, columns=("doc_id", "text", "source")):
+        return rows_of(stage(spark, corpus(spark, rows, "source STRING"), str(tmp_path)).select(*columns))
+
+    *filtered, mixed, packed = side_by_side(
+        spark,
+        lambda: after(corpus_pipeline.without_toxic, clean + toxic),
+        lambda: after(corpus_pipeline.without_copies, clean + copies),
+        lambda: after(corpus_pipeline.without_near_copies, clean + near_copies),
+        lambda: after(corpus_pipeline.mixed, clean),
+        lambda: after(corpus_pipeline.packed, [(1, "one id", None), (1, "two texts", None)], ["ids_crc32"]),
+    )
+    assert filtered == [clean] * 3
+    # Of 180 places the first source can fill only 80, and the others share the rest as 1 to 2.
+    assert set(mixed) <= set(clean) and Counter(row[2] for row in mixed) == {"a": 80, "b": 33, None: 67}
+    assert packed == sorted((checksum(plain_ids(tokenizer, text, end_id=0)),) for text in ("one id", "two texts"))
+
+
 def test_the_pipeline_takes_empty_tables(spark, vocabulary_dir, tmp_path):
     assert run_pipeline(spark, tmp_path, [], []).isEmpty()
