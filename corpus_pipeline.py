@@ -22,27 +22,47 @@ from decoytrail.storage.scratch import Staged, scratch_scope
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones finds toxic. A label alone drops nothing."""
+    """Drop the documents that a model of the labelled ones finds toxic. A label alone drops nothing.
+
+    A text of any length is judged whole. Null and empty texts fare like all that have no toxic word, and repeated rows
+    share their fate. Extra columns pass through whatever their names, and an empty table stays empty.
+    """
     return drop_toxic(docs, score_toxicity(docs, read_table(spark, sf_dir, "labels")).scores)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the largest id among texts that differ only in the case of A to Z. A null text counts as empty."""
+    """Keep the largest id among texts that differ only in the case of A to Z. A null text counts as empty.
+
+    A text of any length is compared whole. Of repeated rows one stays, and a null id stays only if it is alone. Extra
+    columns pass through whatever their names, and an empty table stays empty.
+    """
     return drop_exact_duplicates(docs, keep="largest", ignore_ascii_case=True)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of near duplicates. Texts without words are one class."""
+    """Keep the smallest id of each class of near duplicates. Texts without words, also null, are one class.
+
+    A text of any length is compared whole. Of repeated rows one stays, and a null id stays only if it is alone. Extra
+    columns pass through whatever their names, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their weights. Texts without words are left out."""
+    """Repeat or leave out documents so that the sources meet their weights. Texts without words are left out.
+
+    A text of any length is taken whole. A null source is a source like any other, and repeated rows are one document.
+    Extra columns pass through whatever their names, and an empty table stays empty.
+    """
     return mix_sources(docs, cyclic_weights(docs, MIX_WEIGHTS), MIX)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row, repeats included, into the pieces of sequences of 1,024 tokens, with their ids and a checksum."""
+    """Cut every row, repeats included, into the pieces of sequences of 1,024 tokens, with their ids and a checksum.
+
+    A null or empty text is the end id alone, and a long one spans many sequences. Ties on the curve go by id. Extra
+    columns are ignored whatever their names, and an empty table gives no pieces.
+    """
     tokenization = Tokenization.from_file(vocabulary_path(TOKENIZER_FILE), end_id=0)
     return pack_documents(docs, tokenization).withColumn("ids_crc32", F.crc32("ids"))
 
