@@ -1,6 +1,10 @@
 """Settings of an audit, and the size limits that choose between execution strategies."""
 
 import json
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
@@ -17,6 +21,10 @@ HUB_LINKS_KEY = "spark.decoytrail.hubLinks"
 CROWD_SIZE_KEY = "spark.decoytrail.crowdSize"
 TABLE_BUCKETS_KEY = "spark.decoytrail.tableBuckets"
 
+_lock = threading.Lock()
+_n_users: Counter[tuple[SparkSession, str]] = Counter()
+_earlier_values: dict[tuple[SparkSession, str], str] = {}
+
 
 @dataclass(frozen=True)
 class AuditSettings:
@@ -83,3 +91,20 @@ def crowd_size(spark: SparkSession) -> int:
 def table_buckets(spark: SparkSession) -> int:
     """Into how many buckets a new stored table is divided by its first key. A change touches only its own buckets."""
     return int(spark.conf.get(TABLE_BUCKETS_KEY, spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: int | str) -> Iterator[None]:
+    """Change a setting of Spark for the time of a block. If blocks in several threads overlap, the last restores it."""
+    with _lock:
+        if not _n_users[spark, key]:
+            _earlier_values[spark, key] = spark.conf.get(key)
+            spark.conf.set(key, value)
+        _n_users[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _n_users[spark, key] -= 1
+            if not _n_users[spark, key]:
+                spark.conf.set(key, _earlier_values.pop((spark, key)))

@@ -4,13 +4,11 @@ Parquet notes the least and greatest value of every page. In a table that is sor
 filter that names the wanted keys lets the reader skip all row groups and pages but about one page for each key.
 """
 
-import threading
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from decoytrail.settings import session_setting
 from decoytrail.storage.scratch import Staged
 
 SMALL_PAGES = {"parquet.page.row.count.limit": "128", "parquet.page.size.row.check.min": "32"}
@@ -22,10 +20,6 @@ MAX_KEYS = 10_000
 LIST_LENGTH_KEY = "spark.sql.parquet.pushdown.inFilterThreshold"
 LIST_LENGTH = 100
 
-_lock = threading.Lock()
-_n_users: Counter[SparkSession] = Counter()
-_earlier_lengths: dict[SparkSession, str] = {}
-
 
 class SortedTable(Staged):
     """A staged table in the order of the integer column ``key``, for lookups by that key."""
@@ -60,18 +54,6 @@ def _any_of(key: str, values: list[int]) -> str:
     return f"{key} IN ({', '.join(map(str, values))})" if values else "false"
 
 
-@contextmanager
-def page_skipping(spark: SparkSession) -> Iterator[None]:
-    """Let the scans that run inside the block hand each key of a ``key_filter`` to Parquet. Blocks may overlap."""
-    with _lock:
-        if not _n_users[spark]:
-            _earlier_lengths[spark] = spark.conf.get(LIST_LENGTH_KEY)
-            spark.conf.set(LIST_LENGTH_KEY, max(int(_earlier_lengths[spark]), LIST_LENGTH))
-        _n_users[spark] += 1
-    try:
-        yield
-    finally:
-        with _lock:
-            _n_users[spark] -= 1
-            if not _n_users[spark]:
-                spark.conf.set(LIST_LENGTH_KEY, _earlier_lengths.pop(spark))
+def page_skipping(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block inside which scans hand each key of a ``key_filter`` to Parquet."""
+    return session_setting(spark, LIST_LENGTH_KEY, max(int(spark.conf.get(LIST_LENGTH_KEY)), LIST_LENGTH))
