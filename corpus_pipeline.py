@@ -7,6 +7,8 @@ kept, and that folder. All but the last return the columns of the documents.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +20,27 @@ from decoytrail.llm.packing import pack_documents
 from decoytrail.llm.queries import MIX, MIX_WEIGHTS, TOKENIZER_FILE, read_table
 from decoytrail.llm.tokens import Tokenization, vocabulary_path
 from decoytrail.llm.toxicity import drop_toxic, score_toxicity
+from decoytrail.settings import session_setting
 from decoytrail.storage.scratch import Staged, scratch_scope
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# An executor keeps the memory that its largest batches once took, in the JVM and in Python, through all later stages.
+ARROW_BATCH_BYTES = 8 << 20
+
+
+def in_small_batches(apply_stage: Stage) -> Stage:
+    """Make a stage hand its texts to Python in batches of at most ``ARROW_BATCH_BYTES`` plus one text."""
+
+    @wraps(apply_stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        with session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES):
+            return apply_stage(spark, docs, sf_dir)
+
+    return bounded
+
+
+@in_small_batches
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones finds toxic. A label alone drops nothing.
 
@@ -30,6 +50,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_toxic(docs, score_toxicity(docs, read_table(spark, sf_dir, "labels")).scores)
 
 
+@in_small_batches
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the largest id among texts that differ only in the case of A to Z. A null text counts as empty.
 
@@ -39,6 +60,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return drop_exact_duplicates(docs, keep="largest", ignore_ascii_case=True)
 
 
+@in_small_batches
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of near duplicates. Texts without words, also null, are one class.
 
@@ -57,6 +79,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, cyclic_weights(docs, MIX_WEIGHTS), MIX)
 
 
+@in_small_batches
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row, repeats included, into the pieces of sequences of 1,024 tokens, with their ids and a checksum.
 
