@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from decoytrail.frames import aggregate
 from decoytrail.llm.batches import row_slices, text_slices
 from decoytrail.llm.corpus import sample_per_label
-from decoytrail.llm.segmentation import Lattice, Vocabulary, split_words
+from decoytrail.llm.segmentation import Lattice, Vocabulary, WordScorer, split_words
 from decoytrail.settings import SEED
 from decoytrail.storage.scratch import stage, tidy
 
@@ -43,14 +43,6 @@ class LanguageModel:
     n_documents: np.ndarray
     probabilities: np.ndarray
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """The log-likelihood of each text under each language."""
-        words, owners = split_words(texts)
-        words = words.dictionary_encode()
-        per_word = Lattice(self.vocabulary, words.dictionary).log_likelihoods(self.probabilities)
-        indices = words.indices.to_numpy()
-        return np.column_stack([np.bincount(owners, column[indices], len(texts)) for column in per_word.T.copy()])
-
     def identify(self, text: str | Column) -> Column:
         """A struct of the most probable language ``lang`` and its posterior probability ``score``.
 
@@ -64,8 +56,9 @@ class LanguageModel:
 
         @F.arrow_udf("lang STRING, score DOUBLE")
         def most_probable(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            scorer = WordScorer(self.vocabulary, self.probabilities)
             for texts in text_slices(columns, SCORING_CELLS // max(len(self.languages), 4)):
-                joint = self.log_likelihoods(texts) + np.log(self.n_documents)
+                joint = scorer.of_texts(texts) + np.log(self.n_documents)
                 scores = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
                 names = pa.array(self.languages).take(joint.argmax(axis=1))
                 yield pa.StructArray.from_arrays([names, scores], ["lang", "score"])

@@ -11,6 +11,13 @@ import pyarrow.compute as pc
 
 from decoytrail.llm.batches import cut_bytes, flat_bytes, offsets_of
 
+# A transition's key is its state times this plus its byte. With 256, the few common bytes would crowd the hash table.
+STATE_STRIDE = 257
+
+# Bounds on what a ``WordScorer`` remembers: scores in all, and the bytes of one word.
+REMEMBERED_SCORES = 1 << 21
+REMEMBERED_WORD_BYTES = 32
+
 
 class Vocabulary:
     """Pieces of bytes, held as a trie in arrays. Every single byte is a piece, so any word can be cut."""
@@ -20,7 +27,7 @@ class Vocabulary:
         self.pieces = pa.array(ordered)
         prefixes = sorted({piece[:end] for piece in ordered for end in range(1, len(piece) + 1)})
         states = {b"": -1} | {prefix: state for state, prefix in enumerate(prefixes)}
-        self._transitions = pd.Index([states[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes])
+        self._transitions = pd.Index([states[prefix[:-1]] * STATE_STRIDE + prefix[-1] for prefix in prefixes])
         self._piece_at = np.full(len(prefixes), -1, np.int32)
         self._piece_at[[states[piece] for piece in ordered]] = np.arange(len(ordered))
 
@@ -31,10 +38,13 @@ class Vocabulary:
             return cls(base64.b64decode(line.split()[0]) for line in lines)
 
     def matches(self, data: np.ndarray, is_last: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The first byte, last byte and number of all pieces in ``data``. None goes past a byte that ``is_last``."""
+        """The first byte, last byte and number of the pieces in ``data``, for one length of piece after the other.
+
+        No piece goes past a byte that ``is_last``.
+        """
         firsts, states = np.arange(len(data), dtype=np.int32), np.full(len(data), -1)
         for depth in count():
-            states = self._transitions.get_indexer(states * 256 + data[firsts + depth])
+            states = self._transitions.get_indexer(states * STATE_STRIDE + data[firsts + depth])
             firsts, states = firsts[states >= 0], states[states >= 0]
             pieces = self._piece_at[states]
             yield firsts[pieces >= 0], firsts[pieces >= 0] + depth, pieces[pieces >= 0]
@@ -61,13 +71,18 @@ class Lattice:
         cells_before = np.roll(cells, 1) * (places > 0)
         self._ends = cells[offsets[1:] - 1]
 
-        matches = vocabulary.matches(data, np.roll(places, -1) == 0)
-        firsts, lasts, pieces = map(np.concatenate, zip(*matches, strict=True))
-        order = np.argsort(targets := cells[lasts])
-        self._sources, self._targets, self._pieces = cells_before[firsts[order]], targets[order], pieces[order]
+        matches = list(vocabulary.matches(data, np.roll(places, -1) == 0))
+        targets = cells[np.concatenate([lasts for _, lasts, _ in matches])]
         self._first_arcs = offsets_of(np.bincount(targets, minlength=1))
         self._first_cells = offsets_of(np.bincount(places)) + 1
 
+        # The arcs into a cell go by length, so a word's sum is the same to the last bit among any other words.
+        self._sources, self._pieces = np.empty((2, len(targets)), np.int32)
+        next_arcs = self._first_arcs[cells]
+        for firsts, lasts, pieces in matches:
+            arcs = next_arcs[lasts]
+            self._sources[arcs], self._pieces[arcs], next_arcs[lasts] = cells_before[firsts], pieces, arcs + 1
+
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
         """For each word and each column of piece probabilities, the log of the sum over all segmentations."""
         return self._forward(np.log(probabilities))[self._ends]
@@ -76,12 +91,13 @@ class Lattice:
         """How often each piece is used, averaged over the segmentations by their probability (forward-backward)."""
         weights = np.log(probabilities)
         sums = self._forward(weights)
+        targets = np.repeat(np.arange(len(sums)), np.diff(self._first_arcs))
         # Each word's count flows back from its end, and divides among the arcs into a cell by their share of its sum.
-        uses = np.exp(sums[self._sources] + weights[self._pieces] - sums[self._targets])
+        uses = np.exp(sums[self._sources] + weights[self._pieces] - sums[targets])
         flows = np.zeros(len(sums))
         flows[self._ends] = word_counts
         for end, first in pairwise(self._first_arcs[self._first_cells[::-1]]):
-            uses[first:end] *= flows[self._targets[first:end]]
+            uses[first:end] *= flows[targets[first:end]]
             np.add.at(flows, self._sources[first:end], uses[first:end])
         return np.bincount(self._pieces, uses, len(probabilities))
 
@@ -95,6 +111,39 @@ class Lattice:
         return sums
 
 
+class WordScorer:
+    """Gives the log-likelihoods of words under fixed piece probabilities, and remembers those of the latest words.
+
+    Most words of a slice of text were in the slices before it too, so only the others need a lattice.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, probabilities: np.ndarray) -> None:
+        self._vocabulary, self._probabilities = vocabulary, probabilities
+        self._words, self._scores = pa.array([], pa.large_binary()), np.empty((0, probabilities.shape[1]))
+
+    def __call__(self, words: pa.Array) -> np.ndarray:
+        """A row for each of the distinct ``words``, with a score for each column of the probabilities."""
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        recurring, resting = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        scores, is_new = np.empty((len(words), self._scores.shape[1])), np.ones(len(words), bool)
+        scores[places[recurring]], is_new[places[recurring]] = self._scores[recurring], False
+        scores[is_new] = Lattice(self._vocabulary, words.filter(is_new)).log_likelihoods(self._probabilities)
+
+        capacity = REMEMBERED_SCORES // scores.shape[1]
+        latest = np.flatnonzero(pc.binary_length(words).to_numpy() <= REMEMBERED_WORD_BYTES)[:capacity]
+        older = resting[: capacity - len(latest)]
+        self._words = pa.concat_arrays([words.take(latest), self._words.take(older)])
+        self._scores = np.concatenate([scores.take(latest, axis=0), self._scores.take(older, axis=0)])
+        return scores
+
+    def of_texts(self, texts: pa.Array) -> np.ndarray:
+        """The same for whole texts, each of which scores the sum of its words."""
+        words, owners = split_words(texts)
+        words = words.dictionary_encode()
+        indices, columns = words.indices.to_numpy(), self(words.dictionary).T.copy()
+        return np.column_stack([np.bincount(owners, column[indices], len(texts)) for column in columns])
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lower-cased words of all texts, and the text of each. ASCII characters other than letters divide words."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))

@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from decoytrail.llm import segmentation
 from decoytrail.llm.corpus import sample_per_label
 from decoytrail.llm.language import fit_languages
-from decoytrail.llm.segmentation import Lattice, Vocabulary, split_words
+from decoytrail.llm.segmentation import Lattice, Vocabulary, WordScorer, split_words
 from tests.llm.corpora import SYLLABLES, corpus, prose
 from tests.support import rows_of
 
@@ -59,6 +60,27 @@ def test_a_long_run_without_spaces_equals_a_plain_dynamic_program():
     assert uses @ list(map(len, pieces)) == pytest.approx(len(word) + 1)
 
 
+@pytest.mark.parametrize("n_remembered", [0, 30, 1 << 21])
+def test_a_text_scores_exactly_the_same_whatever_came_before_or_with_it(monkeypatch, n_remembered):
+    monkeypatch.setattr(segmentation, "REMEMBERED_SCORES", n_remembered)
+    probabilities = np.random.default_rng(3).dirichlet(np.ones(len(VOCABULARY.pieces)), 3).T
+    dice, scorer = random.Random(3), WordScorer(VOCABULARY, probabilities)
+    words = ["".join(dice.choices("aabbé", k=dice.randrange(1, 40))) for _ in range(60)]
+    slices = [[" ".join(dice.choices(words, k=8)) for _ in range(4)] for _ in range(6)]
+    for texts in [*slices, slices[-1], [None, ""], slices[0]]:
+        alone = [WordScorer(VOCABULARY, probabilities).of_texts(pa.array([text], pa.string())) for text in texts]
+        assert np.array_equal(scorer.of_texts(pa.array(texts)), np.concatenate(alone))
+
+
+def test_only_new_and_long_words_need_a_lattice(monkeypatch):
+    asked = []
+    monkeypatch.setattr(segmentation, "Lattice", lambda pieces, words: asked.append(words) or Lattice(pieces, words))
+    scorer = WordScorer(VOCABULARY, np.full((len(VOCABULARY.pieces), 1), 0.001))
+    for text in (f"ab ba {'a' * 99}", "bbb", f"ba {'a' * 99} aba ab"):
+        scorer.of_texts(pa.array([text]))
+    assert asked[-1].to_pylist() == [b"a" * 99, b"aba"]
+
+
 def test_words_are_lower_cased_and_long_runs_stay_whole():
     words, owners = split_words(pa.array(["Élan, x1Y", None, "", "中" * 1000, "b"]))
     assert words.to_pylist() == ["élan".encode(), b"x", b"y", "中".encode() * 1000, b"b"]
