@@ -4,6 +4,7 @@ A written table survives the loss of any executor and ends the lineage. It also
 the data, so Spark broadcasts it only when it is in fact small; estimates carried through a loop of joins cannot do so.
 """
 
+import logging
 import math
 import tempfile
 import uuid
@@ -13,12 +14,16 @@ from contextvars import ContextVar
 from functools import wraps
 from typing import Any
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from decoytrail.frames import aggregate, partitions_for, spread, stack
 from decoytrail.storage import paths
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 _RUN_ID = uuid.uuid4().hex
@@ -185,7 +190,8 @@ def scratch_scope() -> Iterator[Scope]:
 def tidy(function: Callable[..., Any]) -> Callable[..., Any]:
     """Make a function discard the tables that it staged, except those that its result reads.
 
-    The result is a DataFrame, a tuple that may hold DataFrames, or a value that reads no table.
+    The result is a DataFrame, a tuple that may hold DataFrames, or a value that reads no table. If Spark's plans do not
+    show which tables they read, none is discarded here; they go with the enclosing scope or when the application exits.
     """
 
     @wraps(function)
@@ -193,18 +199,38 @@ def tidy(function: Callable[..., Any]) -> Callable[..., Any]:
         with scratch_scope() as made:
             result = function(*args, **kwargs)
             parts = result if isinstance(result, tuple) else [result]
-            read = {name for part in parts if made and isinstance(part, DataFrame) for name in _folders_read(part)}
-            for staged in [staged for staged in made if staged.name in read]:
+            for staged in _possibly_read(made, [part for part in parts if isinstance(part, DataFrame)]):
                 made.keep(staged)
         return result
 
     return tidied
 
 
+def _possibly_read(tables: Sequence[Staged], readers: Sequence[DataFrame]) -> list[Staged]:
+    """Those of ``tables`` that the readers may need. Absence from a plan counts only if presence would show."""
+    if not tables or not readers:
+        return []
+    one_of_each_kind = {type(staged): staged for staged in tables}.values()
+    try:
+        if all(staged.name in _folders_read(staged.rows) for staged in one_of_each_kind):
+            read = {name for reader in readers for name in _folders_read(reader)}
+            return [staged for staged in tables if staged.name in read]
+    except Py4JError as error:
+        log.debug("a plan could not be inspected: %s", error)
+    log.warning("keeping %d scratch tables, because Spark's plans do not show which are still read", len(tables))
+    return list(tables)
+
+
 def _folders_read(rows: DataFrame) -> Iterator[str]:
-    """The names of the folders that the file scans of the plan read."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    for leaf in map(leaves.apply, range(leaves.size())):
-        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
-            roots = leaf.relation().location().rootPaths().mkString("\n")
-            yield from (root.rpartition("/")[2] for root in roots.split("\n"))
+    """The names of the folders that the file scans of the plan and of its subqueries read."""
+    plan = rows._jdf.queryExecution().analyzed()
+    for part in [plan, *_items(plan.subqueriesAll())]:
+        relations = (leaf.relation() for leaf in _items(part.collectLeaves()) if leaf.nodeName() == "LogicalRelation")
+        for relation in relations:
+            if relation.getClass().getSimpleName() == "HadoopFsRelation":
+                roots = relation.location().rootPaths().mkString("\n")
+                yield from (root.rpartition("/")[2] for root in roots.split("\n"))
+
+
+def _items(sequence: JavaObject) -> Iterator[JavaObject]:
+    return map(sequence.apply, range(sequence.size()))
