@@ -20,10 +20,10 @@ from decoytrail.operators.walks import steps_of
 from decoytrail.schemas import CHANGES, MANIFESTS, SITE
 from decoytrail.settings import DEFAULTS, THRESHOLD, AuditSettings
 from decoytrail.sources import snapshots
-from decoytrail.sources.manifests import manifest_lines, node_changes, read_manifests
+from decoytrail.sources.manifests import SITE_IN_PATH, manifest_lines, node_changes, read_manifests
 from decoytrail.storage.scratch import Staged, stage
 from decoytrail.storage.tables import StoredTable, write_table
-from decoytrail.storage.text_files import write_text_files
+from decoytrail.storage.text_files import files_named, write_text_files
 
 log = logging.getLogger(__name__)
 
@@ -181,9 +181,10 @@ def changed_links(edges: DataFrame, inventory: DataFrame) -> DataFrame:
 def _publish(lines: DataFrame, inventory: DataFrame, output: str, name: str, notice: str) -> None:
     """Write each site's lines and the skipped sites, and put a ``notice`` with the reason into outdated files."""
     spark, file = lines.sparkSession, F.format_string("site_%d/%s", "site_id", F.lit(name))
-    earlier = read_manifests(spark, f"{output}/site_*/{name}", missing_ok=True)
     outdated = (
-        earlier.where(F.col("file_name") == file)
+        files_named(spark, output, name)
+        .withColumn("site_id", F.regexp_extract("file", SITE_IN_PATH, 1).try_cast("bigint"))
+        .where(F.col("file") == file)
         .join(inventory, SITE, "left")
         .where("reason IS NOT NULL OR base_node IS NULL")
         .select("site_id", F.concat(F.lit(notice), F.coalesce("reason", F.lit("not_delivered"))).alias("line"))

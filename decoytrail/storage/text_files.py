@@ -1,10 +1,18 @@
 """Text files with chosen names, on any file system that the session can reach."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+from decoytrail.frames import literal_rows
 from decoytrail.operators.ordering import numbered
+from decoytrail.settings import session_setting
+from decoytrail.storage import paths
 from decoytrail.storage.named_files import written_files
 
+# Left alone, Spark lists up to 10,000 folders with a task for each.
+LISTING_TASKS_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def write_text_files(lines: DataFrame, folder: str) -> None:
     """Write UTF-8 files inside ``folder``, each in place of an earlier file of its name. Every line ends in LF.
@@ -20,6 +28,21 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
     written_files(in_order.selectExpr("*", "true AS note"), folder).write.format("noop").mode("append").save()
 
 
+def files_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Each non-empty ``file`` of this name at any depth, as a path below ``folder``, which need not exist.
+
+    No file is opened, and many subfolders are listed by tasks. A pattern in the path would instead be expanded by the
+    application, with a call to the file system for each match.
+    """
+    if not paths.exists(spark, folder):
+        return literal_rows(spark, [], "file STRING")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", name))
+    with session_setting(spark, LISTING_TASKS_KEY, spark.conf.get("spark.sql.shuffle.partitions")):
+        files = reader.format("binaryFile").load(folder)
+    root = paths.resolve(spark, folder)[1].toUri().getPath().rstrip("/")
+    return files.selectExpr(f"substring(regexp_replace(path, '^[^/]*(//[^/]*)?', ''), {len(root) + 2}) AS file")
+
+
 def read_text_file(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one file as ``(line_no, line)``, numbered from 1. A large file is read by many tasks."""
     lines = spark.read.text(path).selectExpr(
