@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from decoytrail.frames import literal_rows
 from decoytrail.storage import key_lookups, scratch, tables
-from decoytrail.storage.text_files import read_text_file, write_text_files
+from decoytrail.storage.text_files import files_named, read_text_file, write_text_files
 from tests.support import assert_same_rows, id_frame, measured
 
 SCHEMA = "k INT, v STRING"
@@ -31,9 +31,32 @@ def test_a_tidy_function_keeps_only_the_tables_that_its_result_reads(spark):
     def twice_staged():
         return scratch.stage(scratch.stage(spark.range(3)).where("id > 0"))
 
+    @scratch.tidy
+    def from_buckets():
+        return scratch.Bucketed(key_lookups.SortedTable(spark.range(1), "id").rows, ["id"], n_rows=1).rows
+
     with scratch.scratch_scope() as made:
         assert_same_rows(twice_staged(), [(1,), (2,)])
         assert len(made) == 1
+        assert_same_rows(from_buckets(), [(0,)])
+        assert len(made) == 2
+
+
+def test_a_table_that_only_a_subquery_reads_is_kept(spark):
+    @scratch.tidy
+    def above_stored_maximum():
+        maximum = scratch.stage(spark.range(3)).selectExpr("max(id)").scalar()
+        return spark.range(5).withColumn("maximum", maximum).where("id > maximum").select("id")
+
+    assert_same_rows(above_stored_maximum(), [(3,), (4,)])
+
+
+@pytest.mark.parametrize("inspect", [lambda rows: [], lambda rows: rows._jdf.noSuchMethod()], ids=["blind", "failing"])
+def test_no_table_is_discarded_if_plans_do_not_show_what_they_read(spark, monkeypatch, inspect):
+    monkeypatch.setattr(scratch, "_folders_read", inspect)
+    with scratch.scratch_scope() as made:
+        assert_same_rows(scratch.tidy(lambda: scratch.stage(scratch.stage(spark.range(1))))(), [(0,)])
+        assert len(made) == 2
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -106,6 +129,20 @@ def test_text_files_are_sorted_and_replaced_on_any_hadoop_file_system(spark, tmp
     assert_same_rows(read_text_file(spark, f"{folder}/a/attacks.txt"), [(1, "é"), (2, ""), (3, "ids: x, y")])
 
 
+@pytest.mark.parametrize(("root", "name"), [("{}", "r[1]*.txt"), ("viewfs://listed/mount", "é 5%+.txt")])
+def test_files_are_found_by_their_exact_name_in_many_folders(spark, tmp_path, root, name):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.listed.link./mount", tmp_path.as_uri())
+    folder = f"{root.format(tmp_path)}/with space/"
+    assert files_named(spark, folder, name).isEmpty()
+    (tmp_path / "with space").mkdir()
+    assert files_named(spark, folder, name).isEmpty()
+
+    wanted = [name, f"two/deep/{name}", *(f"site_{n}/{name}" for n in range(50))]
+    files = [*wanted, "site_1/r1.txt", f"site_2/old {name}"]
+    write_text_files(literal_rows(spark, [(file, 1, "text") for file in files], LINES), folder)
+    assert_same_rows(files_named(spark, folder, name), zip(wanted))
+
+
 def test_a_text_file_that_cannot_be_written_fails_the_job(spark, tmp_path):
     (tmp_path / "blocked").write_text("")
     with pytest.raises((PySparkException, Py4JJavaError)):
