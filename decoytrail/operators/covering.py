@@ -24,6 +24,7 @@ from decoytrail.frames import aggregate, compact, side_by_side, spread, stack
 from decoytrail.operators.bloom import join_few
 from decoytrail.operators.graph import HOPS_PER_PLAN
 from decoytrail.operators.hubs import HubHops
+from decoytrail.operators.joins import hashing_small_sides
 from decoytrail.operators.menus import Menus
 from decoytrail.operators.tries import first_open
 from decoytrail.operators.walks import NEVER
@@ -126,8 +127,13 @@ class Walks:
             due.append(self._starts.where(f"walk_id > {self.last}L AND walk_id <= {admit_until}L"))
             self._busy_nodes = self._find_busy_nodes(admit_until - self._first + 1) if self.n_admitted else None
             self.last = admit_until
-        with scratch_scope() as spent:
-            changes = Staged(self._redone(stack(*due)), first="min(walk_id)", n_pending="count_if(is_pending)")
+        with scratch_scope() as spent, hashing_small_sides(self._starts.sparkSession):
+            changes = Staged(
+                self._redone(stack(*due)),
+                first="min(walk_id)",
+                n_pending="count_if(is_pending)",
+                n_steps="sum(size(path) + size(old_path))",
+            )
             spent.keep(changes)
         self._changes.append(changes)
         self.are_final = not changes.count
@@ -142,7 +148,7 @@ class Walks:
         if self._menus.hub_slots is not None:
             walks = HubHops(self._menus, self._settings, self._by).with_hops(stage(walks))
         if self._busy_nodes and self._busy_nodes.count:
-            busy = stage(self._menus.of(self._busy_nodes.rows))
+            busy = stage(self._menus.of(self._busy_nodes.rows, self._busy_nodes.count))
         redone = walk_again(walks, self._menus.rows, self._settings, self._by, busy)
         return redone.selectExpr(
             *self._walk,

@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decoytrail.frames import aggregate, stack
-from decoytrail.settings import narrow_rows
+from decoytrail.settings import narrow_rows, session_setting
 from decoytrail.storage.scratch import Staged, stage
 
 
@@ -23,6 +24,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.withColumn("_key", key_copy).join(table.withColumn("_key", key_copy), [*on, "_key"], how).drop("_key")
 
 
+def hashing_small_sides(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block inside which a join sorts neither side if Spark measures every shuffled partition of one as small."""
+    usual_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return session_setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", usual_size)
+
+
 def with_flag(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
     """Add the boolean ``name``: whether ``members`` has a row that agrees in all of its columns."""
     marked = members.distinct().withColumn(name, F.lit(True))

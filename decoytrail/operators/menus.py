@@ -6,7 +6,7 @@ their ``claims``. A hub has too many edges for that; they are kept apart, as ``h
 
 The links are shuffled only here at the start, into two sets of buckets: the menus by node, and the *watchers*, which
 say in whose menus a node stands. From then on only changes travel. A changed claim meets its watchers in their
-bucket, and the resulting notices meet the menus in theirs.
+bucket, and the resulting notices meet the menus in theirs. Few changes are hashed, so the buckets need no sorting.
 """
 
 import math
@@ -78,10 +78,10 @@ class Menus:
         """Over how many tasks a join with the menus is spread."""
         return self._base.n_buckets
 
-    def of(self, nodes: DataFrame) -> DataFrame:
-        """The menus of the ``node`` values given, which may repeat."""
+    def of(self, nodes: DataFrame, n_nodes: float = math.inf) -> DataFrame:
+        """The menus of the ``node`` values given, which may repeat and are at most ``n_nodes``."""
         wanted = self._base.aggregate_alike(nodes, n="count(*)")
-        return self.rows.join(wanted.hint("merge"), self._node, "left_semi")
+        return self.rows.join(self._base.partner(wanted, n_nodes), self._node, "left_semi")
 
     def claimed_by(self, n_nodes: float, last_walk: int) -> int:
         """The first walk by which ``n_nodes`` nodes are claimed, or ``last_walk`` if there is no earlier one."""
@@ -89,9 +89,14 @@ class Menus:
         return order_statistics(self.rows.where(f"own_claim < {last_walk}L"), "own_claim", [rank]).get(rank, last_walk)
 
     def revise(self, changed_walks: Staged, first_unsettled: int) -> None:
-        """Follow walks from their ``old_path`` to a new ``path``. All walks before ``first_unsettled`` are final."""
+        """Follow walks from their ``old_path`` to a new ``path``. All walks before ``first_unsettled`` are final.
+
+        The measure ``n_steps`` of ``changed_walks`` is the number of nodes on all those paths.
+        """
+        n_notices = changed_walks["n_steps"] + self._n_rows // task_rows(self.rows.sparkSession)
+        notices = self._watchers.partner(self._changed_claims(changed_walks), n_notices)
         news = self._base.aggregate_alike(
-            self._watchers.rows.join(self._changed_claims(changed_walks.rows).hint("merge"), self._watchers.keys),
+            self._watchers.rows.join(notices, self._watchers.keys),
             news="map_from_entries(collect_list(struct(dst, claim)) FILTER (WHERE NOT is_hub))",
             stirred_after="min(least(claim, old_claim))",
             stirred_until="max(greatest(claim, old_claim))",
@@ -106,8 +111,9 @@ class Menus:
         if n_revised < MOST_REVISED * self._base.count and self._base.count > task_rows(menus.sparkSession):
             revised = menus.where("is_revised OR news IS NOT NULL")
             revised = revised.select(*self._node, "own_claim", "claims", *stirring)
-            self._revised = written = self._store(revised, n_stirred="count(stirred_after)")
-            self.rows = self._overlaid(self._base.rows.drop(*stirring), written.rows)
+            n_claims = "coalesce(sum(size(claims) + 1), 0)"
+            self._revised = written = self._store(revised, n_stirred="count(stirred_after)", n_claims=n_claims)
+            self.rows = self._overlaid(self._base.rows.drop(*stirring), written)
         else:
             # No walk will ever again leave a node that a final walk holds.
             lists = {x: F.expr(f"IF(own_claim < {first_unsettled}L, array(), {x})") for x in ("dsts", "claims")}
@@ -120,7 +126,7 @@ class Menus:
         for table in spent:
             table.discard()
 
-    def _changed_claims(self, changed_walks: DataFrame) -> DataFrame:
+    def _changed_claims(self, changed_walks: Staged) -> DataFrame:
         """Each ``dst`` whose ``claim`` differs from its ``old_claim``, once for every ``block`` of its watchers.
 
         The walks that a claim shut out have all been redone since. So if the holder of a node leaves, only the fixed
@@ -128,20 +134,21 @@ class Menus:
         """
         left, entered = "explode(array_except(old_path, path))", "explode(array_except(path, old_path))"
         touches = stack(
-            changed_walks.selectExpr(*self._by, f"{left} AS node", "walk_id AS leaving"),
-            changed_walks.selectExpr(*self._by, f"{entered} AS node", "walk_id AS arriving"),
+            changed_walks.rows.selectExpr(*self._by, f"{left} AS node", "walk_id AS leaving"),
+            changed_walks.rows.selectExpr(*self._by, f"{entered} AS node", "walk_id AS arriving"),
         )
         touched = self._base.aggregate_alike(touches, leaving="min(leaving)", arriving="min(arriving)")
         claim = "least(IF(leaving = own_claim, last_claim, own_claim), arriving) AS claim"
         return (
-            self.rows.join(touched.hint("merge"), self._node)
+            self.rows.join(self._base.partner(touched, changed_walks["n_steps"]), self._node)
             .selectExpr(*self._by, "node AS dst", "own_claim AS old_claim", claim, "n_blocks")
             .where("claim != old_claim")
             .selectExpr("*", "explode(sequence(0L, n_blocks - 1)) AS block")
         )
 
-    def _overlaid(self, base: DataFrame, revised: DataFrame) -> DataFrame:
-        newer = revised.selectExpr(*self._node, "struct(own_claim, claims) AS newer").hint("merge")
+    def _overlaid(self, base: DataFrame, revised: Bucketed) -> DataFrame:
+        newer = revised.rows.selectExpr(*self._node, "struct(own_claim, claims) AS newer")
+        newer = self._base.partner(newer, revised["n_claims"])
         columns = {name: F.coalesce(f"newer.{name}", name) for name in ("own_claim", "claims")}
         overlaid = base.join(newer, self._node, "left").withColumns(columns | {"is_revised": F.isnotnull("newer")})
         return overlaid.drop("newer")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from decoytrail.frames import aggregate, partitions_for, spread, stack
+from decoytrail.settings import task_rows
 from decoytrail.storage import paths
 
 log = logging.getLogger(__name__)
@@ -114,6 +115,13 @@ class Bucketed(Staged):
         """Aggregate other rows by this table's keys, so that the result joins it without a further shuffle."""
         return self.aggregate_for(rows, self.keys, self._n_rows, **columns)
 
+    def partner(self, rows: DataFrame, n_rows: float) -> DataFrame:
+        """Mark at most ``n_rows`` narrow rows with distinct keys for a join with this table, bucket by bucket.
+
+        If a bucket's share of them fits a task they are hashed, and this table streams past them without being sorted.
+        """
+        return rows.hint("shuffle_hash" if n_rows <= self.n_buckets * task_rows(rows.sparkSession) else "merge")
+
     def _store(self, rows: DataFrame) -> DataFrame:
         # Spark learns of buckets only from its catalog. A DataFrame keeps that knowledge, so the entry can go at once.
         spark, table = rows.sparkSession, f"spark_catalog.default.decoytrail_{uuid.uuid4().hex}"

@@ -9,7 +9,10 @@ from decoytrail import AuditSettings, settings
 from decoytrail.frames import literal_rows
 from decoytrail.operators import covering
 from decoytrail.operators.covering import covering_walks
+from decoytrail.operators.joins import hashing_small_sides
+from decoytrail.operators.menus import Menus
 from decoytrail.operators.tries import slots_tried
+from decoytrail.storage.scratch import Staged
 from tests import brute_force
 from tests.support import edge_frame, id_frame, measured, rows_of
 
@@ -72,6 +75,24 @@ def test_late_passes_shuffle_next_to_nothing(spark, configure, network, expected
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("decoytrail")]
 
 
+def test_a_few_walks_are_redone_without_sorting_the_menus(spark, configure, network, expected):
+    configure({settings.TASK_ROWS_KEY: 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    edges, order, matched = network
+    starts = literal_rows(spark, enumerate(order, start=1), "walk_id BIGINT, node BIGINT")
+    menus = Menus(edge_frame(spark, edges), id_frame(spark, matched, "node_id"), starts)
+    taken = next(node for node in reversed(order) if node in matched and node > 1)
+    layout = "walk_id BIGINT, old_path ARRAY<BIGINT>, path ARRAY<BIGINT>"
+    menus.revise(Staged(literal_rows(spark, [(2, [order[1]], [order[1], taken])], layout), n_steps="sum(3)"), 1)
+    assert not menus.rows.where("is_revised").isEmpty()
+
+    first = literal_rows(spark, [(1, order[0], [order[0]])], "walk_id BIGINT, start_id BIGINT, path ARRAY<BIGINT>")
+    redone = covering.walk_again(first, menus.rows, SETTINGS).select("walk_id", "path")
+    with hashing_small_sides(spark):
+        assert redone.collect() == expected[:1]
+    final_plan = redone._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert "ShuffledHashJoin" in final_plan and "Sort" not in final_plan
+
+
 def test_no_range_is_admitted_beyond_the_target_even_after_a_stop(spark, configure, network, expected, passes):
     configure({settings.TASK_ROWS_KEY: 30})
     matched = network[2]
