@@ -4,6 +4,9 @@ Each source is read as a stream: its documents in a random order, then again in
 The stream is cut into blocks of equal numbers of words, which gives the source an exact quota of blocks. A splitting
 tree divides the quotas among the shards, each shard draws its own stretch of every source's permuted blocks, and the
 documents are shuffled within the shard. A document returns only after all others of its source have had their turn.
+
+A stretch is a range of turns, and a row can work out its own turns. So the ends of the stretches suffice to send each
+text straight to its shards, without a join against the draws.
 """
 
 import math
@@ -16,8 +19,9 @@ from pyspark.sql import functions as F
 from decoytrail.frames import aggregate
 from decoytrail.llm.corpus import fetch_rows, row_key
 from decoytrail.llm.splitting_tree import split_quotas
+from decoytrail.operators.joins import lookup
 from decoytrail.operators.ordering import OrderedGroups, numbered
-from decoytrail.settings import SEED
+from decoytrail.settings import SEED, narrow_rows
 from decoytrail.storage.scratch import Staged, stage, tidy
 
 # A word, for the size of a document: a run of anything but ASCII white space.
@@ -59,13 +63,16 @@ class MixPlan(NamedTuple):
     """What a mix takes, without any text.
 
     Attributes:
-        documents: ``row_key``, ``source``, ``size``, and the ``source_size`` and ``target`` of the source, in words.
-        draws: ``row_key``, ``size``, ``epoch``, ``shard`` and ``place`` of each use of a document. Ascending places
-            are the order within the shard.
+        documents: ``row_key``, ``source``, ``size``, the ``source_size`` and ``target`` of the source, in words, and
+            the ``n_rows`` that hold the document.
+        draws: ``row_key``, ``source_no``, ``size``, ``epoch``, ``shard`` and ``place`` of each use of a document.
+            Ascending places are the order within the shard.
+        sources: The ``name`` of each ``source_no``.
     """
 
     documents: DataFrame
     draws: DataFrame
+    sources: DataFrame
 
 
 @tidy
@@ -78,7 +85,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = DEFAUL
     empty table gives an empty plan.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    sizes = stage(docs.select(row_key("source"), "source", words.alias("size")).distinct())
+    sized = docs.select(row_key("source"), "source", words.alias("size"))
+    sizes = stage(aggregate(sized, sized.columns, n_rows="count(*)"))
     sources = Staged(_targets(sizes, weights, settings), total_blocks="coalesce(sum(n_blocks), 0)")
     documents = sizes.join(F.broadcast(sources.rows), F.expr("source <=> name"))
 
@@ -86,11 +94,11 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = DEFAUL
     n_shards = max(math.ceil(n_blocks / settings.shard_blocks), min(settings.min_shards, n_blocks), 1)
     stretches = split_quotas(sources.rows, sources.count, n_blocks, n_shards, settings.seed)
     blocks = stretches.selectExpr("source_no", "explode(sequence(first, first + count - 1)) AS block", "shard")
-    place = f"xxhash64({settings.seed}, 'place', epoch, row_key) AS place"
     draws = _streams(documents, settings).join(blocks, ["source_no", "block"])
     return MixPlan(
-        documents.select("row_key", "source", "size", "source_size", "target"),
-        draws.selectExpr("row_key", "size", "epoch", "shard", place),
+        documents.select("row_key", "source", "size", "source_size", "target", "n_rows"),
+        draws.selectExpr("row_key", "source_no", "size", "epoch", "shard", _random("place", settings.seed)),
+        sources.rows.select("name", "source_no"),
     )
 
 
@@ -102,9 +110,17 @@ def mix_sources(
 
     Each partition holds whole shards in their shuffled order, ready to be written. With ``layout_names``, each row's
     shard and its place within it are added as two columns of those names.
+
+    The texts are shuffled once, to their shards. If rows repeat, or the stretches are too many to broadcast, they are
+    first shuffled to their draws, with the same result.
     """
     layout = [F.col(own).alias(name) for own, name in zip(("shard", "place"), layout_names or (), strict=False)]
-    drawn = fetch_rows(docs, plan_mix(docs, weights, settings).draws, row_key("source"))
+    plan = plan_mix(docs, weights, settings)
+    routes = _routes(plan.draws, settings.seed) if plan.documents.where("n_rows > 1").isEmpty() else None
+    if routes and routes.count <= narrow_rows(docs.sparkSession):
+        drawn = _routed(docs, plan.sources, routes.rows, settings.seed)
+    else:
+        drawn = fetch_rows(docs, plan.draws, row_key("source"))
     return drawn.repartition("shard").sortWithinPartitions("shard", "place").select("row.*", *layout)
 
 
@@ -145,7 +161,42 @@ def _streams(documents: DataFrame, settings: MixSettings) -> DataFrame:
     uses = documents.where("size > 0 AND target > 0").selectExpr(
         "row_key", "size", "source_no", "target", "explode(sequence(0, int(ceil(target / source_size)) - 1)) AS epoch"
     )
-    shuffled = uses.selectExpr("*", f"xxhash64({settings.seed}, 'turn', epoch, row_key) AS turn")
+    shuffled = uses.selectExpr("*", _random("turn", settings.seed))
     streams = OrderedGroups.of(shuffled, ["source_no"], ["epoch", "turn", "row_key"]).with_sum_before("before", "size")
     taken = streams.rows.where("before + size / 2 <= target")
     return taken.selectExpr("row_key", "size", "epoch", "source_no", f"before DIV {settings.block_words} AS block")
+
+
+def _random(name: str, seed: int) -> str:
+    """SQL for the column ``name``: a random integer for each use of a document."""
+    return f"xxhash64({seed}, '{name}', epoch, row_key) AS {name}"
+
+
+def _routes(draws: DataFrame, seed: int) -> Staged:
+    """The ``first`` and ``last`` turn that each ``shard`` takes from an ``epoch`` of a source.
+
+    Dropping ``shift`` bits divides the turns of an epoch into about as many cells as it has stretches. A stretch is
+    listed under each ``cell`` that it touches, so that an equi-join finds it.
+    """
+    turns = draws.selectExpr("*", f"struct({_random('turn', seed)}, row_key) AS rank")
+    stretches = stage(aggregate(turns, ["source_no", "epoch", "shard"], first="min(rank)", last="max(rank)"))
+    epochs = aggregate(
+        stretches,
+        ["source_no", "epoch"],
+        shift="int(least(log2((double(max(last.turn)) - min(first.turn)) / count(*) + 1), 63))",
+    )
+    cell = "explode(sequence(shiftright(first.turn, shift), shiftright(last.turn, shift))) AS cell"
+    return Staged(lookup(stretches, epochs, ["source_no", "epoch"]).selectExpr("*", cell))
+
+
+def _routed(docs: DataFrame, sources: DataFrame, routes: DataFrame, seed: int) -> DataFrame:
+    """Each drawn ``row`` with its ``shard`` and ``place``, found without a shuffle. ``routes`` must be counted."""
+    rows = docs.where(F.col("text").rlike(WORD)).select(row_key("source"), "source", F.struct("*").alias("row"))
+    epochs = routes.select("source_no", "epoch", "shift").distinct().join(F.broadcast(sources), "source_no")
+    return (
+        rows.join(F.broadcast(epochs), F.expr("source <=> name"))
+        .selectExpr("*", _random("turn", seed), _random("place", seed))
+        .withColumn("cell", F.expr("shiftright(turn, shift)"))
+        .join(F.broadcast(routes.drop("shift")), ["source_no", "epoch", "cell"])
+        .where("struct(turn, row_key) >= first AND struct(turn, row_key) <= last")
+    )

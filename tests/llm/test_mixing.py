@@ -7,11 +7,13 @@ from dataclasses import replace
 
 import pytest
 
+from decoytrail import settings
 from decoytrail.frames import literal_rows
+from decoytrail.llm.corpus import row_key
 from decoytrail.llm.mixing import MixSettings, cyclic_weights, mix_sources, plan_mix
 from decoytrail.llm.splitting_tree import hypergeometric, split_quotas
-from tests.llm.corpora import corpus
-from tests.support import assert_same_rows, rows_of
+from tests.llm.corpora import corpus, prose
+from tests.support import assert_same_rows, measured, rows_of
 
 SETTINGS = MixSettings(budget=1.5, max_epochs=2, block_words=20, shard_blocks=30, min_shards=1)
 
@@ -84,6 +86,26 @@ def test_sources_meet_their_reshared_targets_under_any_partitioning(spark, as_if
     assert sorted(order[first : first + 60] for first in range(0, 300, 60)) == sorted(shards)
 
 
+@pytest.mark.parametrize(("task_rows", "is_routed"), [(100_000, True), (2, False)])
+def test_texts_reach_the_planned_shards_in_one_shuffle_if_the_routes_are_few(spark, configure, task_rows, is_routed):
+    configure({settings.TASK_ROWS_KEY: task_rows})
+    dice = random.Random(3)
+    rows = [(n, prose(dice, dice.randrange(30)), dice.choice(["hot", "hot", "b", None])) for n in range(600)]
+    rows += [(None, f"no id {n}", "b") for n in range(40)] + [(5, "a second text", "hot"), (600, "alone", "tiny")]
+    rows += [(601, None, "hot"), (602, " \r\n", "hot"), (603, "long " * 2000, "b"), (604, "", "empty")]
+    docs = corpus(spark, rows, "source STRING")
+    weights = weights_of(spark, [("hot", 1), ("b", 3), (None, 0.4), ("tiny", 1), ("empty", 1)])
+    plan = plan_mix(docs, weights, SETTINGS)
+    keyed = docs.select(row_key("source"), "doc_id", "text")
+    expected = rows_of(plan.draws.join(keyed, "row_key").select("shard", "place", "doc_id", "text"))
+
+    mixed = mix_sources(docs, weights, SETTINGS, layout_names=("file_no", "turn"))
+    with measured(spark) as work:
+        assert rows_of(mixed.select("file_no", "turn", "doc_id", "text")) == expected
+    assert mixed.columns == [*docs.columns, "file_no", "turn"]
+    assert (work.shuffled_rows < len(expected) + len(rows) / 10) == is_routed
+
+
 def test_odd_rows_when_the_budget_exceeds_what_the_sources_can_give(spark):
     taken = [(3, "word " * 100_000, "b"), (None, "no id", "B"), (4, "twice", None), (4, "same id", "é")]
     docs = corpus(spark, [(0, None, "b"), (1, "", "empty"), (2, " \r\n", None), *taken, taken[2]], "source STRING")
