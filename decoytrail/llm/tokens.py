@@ -2,7 +2,6 @@
 
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -15,14 +14,13 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from decoytrail.llm.batches import GOLDEN, as_strings, cut_bytes, flat_bytes, per_worker
+from decoytrail.llm.batches import as_strings, cut_bytes, flat_bytes, per_worker
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
-# A worker remembers the ids of fragments of up to so many bytes, in 2 ** MEMO_BITS slots and about 100 MB in all.
+# A worker remembers the ids of so many fragments of up to so many bytes, in about 40 MB.
+MEMO_ENTRIES = 300_000
 MEMO_KEY_BYTES = 15
-MEMO_BITS = 21
-MEMO_ID_BYTES = 24 << 20
 
 # A byte that UTF-8 never uses, so that no merge crosses it, and how many words are joined by it.
 BARRIER = "\xff"
@@ -73,45 +71,24 @@ def encoder_per_worker(spark: SparkSession, tokenization: Tokenization) -> Calla
 
 
 class Memo:
-    """Remembers what a function gives for short byte strings, in a table where a new string takes an old one's slot."""
+    """Remembers what a function gives for short byte strings, and starts afresh when it holds ``MEMO_ENTRIES``."""
 
     def __init__(self, function: Callable[[pa.Array], pa.Array]) -> None:
         self._function = function
-        self._keys = np.zeros((1 << MEMO_BITS, 2), np.uint64)
-        self._entries = np.zeros(1 << MEMO_BITS, np.int32)
-        self._data, self._offsets = bytearray(), array("q", [0])
+        self._known: dict[bytes, bytes] = {}
 
     def __call__(self, strings: pa.Array) -> pa.Array:
         """The function's values, for which it is handed each distinct unknown string once."""
-        if len(self._data) > MEMO_ID_BYTES:
-            self._keys[:], self._data, self._offsets = 0, bytearray(), array("q", [0])
-        keys, is_short = self._as_keys(strings)
-        slots = ((keys[:, 0] * GOLDEN >> 29 ^ keys[:, 0] ^ keys[:, 1]) * GOLDEN >> 64 - MEMO_BITS).view(np.int64)
-        differences = self._keys.take(slots, axis=0) ^ keys
-        unknown = np.flatnonzero(differences[:, 0] | differences[:, 1])
-
-        distinct = strings.take(unknown).dictionary_encode()
-        entries = self._entries[slots]
-        entries[unknown] = len(self._offsets) - 1 + distinct.indices.to_numpy()
-        data, offsets = flat_bytes(self._function(distinct.dictionary))
-        self._offsets.frombytes((len(self._data) + offsets[1:]).tobytes())
-        self._data += data.tobytes()
-
-        newcomers = unknown[is_short[unknown]]
-        newcomers = newcomers[np.unique(slots[newcomers], return_index=True)[1]]
-        self._keys[slots[newcomers]], self._entries[slots[newcomers]] = keys[newcomers], entries[newcomers]
-        return cut_bytes(np.frombuffer(self._data, np.uint8), np.asarray(self._offsets)).take(entries)
-
-    @staticmethod
-    def _as_keys(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Sixteen bytes that hold a short string and its length plus one. No stored key equals that of a long one."""
-        data, offsets = flat_bytes(strings)
-        lengths = np.minimum(np.diff(offsets), MEMO_KEY_BYTES + 1)
-        windows = np.ndarray(len(data) + 1, "V16", np.append(data, np.zeros(16, np.uint8)), strides=1)
-        masks = (np.tri(17, 16, -1, np.uint8) * np.uint8([255] * MEMO_KEY_BYTES + [0])).view("<u8")
-        keys = windows[offsets[:-1]].view("<u8").reshape(-1, 2) & masks.take(lengths, axis=0)
-        keys.view(np.uint8)[:, -1] = lengths + 1
-        return keys, lengths <= MEMO_KEY_BYTES
+        if len(self._known) >= MEMO_ENTRIES:
+            self._known.clear()
+        numbered = strings.dictionary_encode()
+        distinct = numbered.dictionary
+        values = pa.array([*map(self._known.get, distinct.to_numpy(zero_copy_only=False))], pa.large_binary())
+        unknown = distinct.filter(values.is_null())
+        computed = self._function(unknown)
+        learned = zip(unknown.to_numpy(zero_copy_only=False), computed.to_numpy(zero_copy_only=False), strict=True)
+        self._known.update((string, value) for string, value in learned if len(string) <= MEMO_KEY_BYTES)
+        return pc.replace_with_mask(values, values.is_null(), computed).take(numbered.indices)
 
 
 class Encoder:

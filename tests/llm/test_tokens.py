@@ -22,10 +22,23 @@ def encoded(encoder, texts, id_type="<u2"):
     return [np.frombuffer(ids, id_type).tolist() for some in slices for ids in encoder.encode(some).to_pylist()]
 
 
-@pytest.mark.parametrize(("memo_bits", "memo_bytes"), [(3, 5000), (21, 1 << 24)])
-def test_awkward_texts_get_the_ids_of_the_library(tokenizer, tokenization, monkeypatch, memo_bits, memo_bytes):
-    monkeypatch.setattr(tokens, "MEMO_BITS", memo_bits)
-    monkeypatch.setattr(tokens, "MEMO_ID_BYTES", memo_bytes)
+def test_the_memo_asks_once_for_a_short_string_until_it_is_full(monkeypatch):
+    monkeypatch.setattr(tokens, "MEMO_ENTRIES", 3)
+    asked, long = [], b"x" * (tokens.MEMO_KEY_BYTES + 1)
+
+    def doubled(strings):
+        asked.append(strings.to_pylist())
+        return pa.array([string * 2 for string in asked[-1]], pa.large_binary())
+
+    memo = tokens.Memo(doubled)
+    for strings in ([b"a", b"", long, b"a", long], [], [b"", long, b"b", b"a"], [b"a"]):
+        assert memo(pa.array(strings, pa.large_binary())).to_pylist() == [string * 2 for string in strings]
+    assert asked == [[b"a", b"", long], [], [long, b"b"], [b"a"]]
+
+
+@pytest.mark.parametrize("memo_entries", [8, tokens.MEMO_ENTRIES])
+def test_awkward_texts_get_the_ids_of_the_library(tokenizer, tokenization, monkeypatch, memo_entries):
+    monkeypatch.setattr(tokens, "MEMO_ENTRIES", memo_entries)
     dice = random.Random(1)
     texts = [None, "", *("".join(dice.choices(AWKWARD, k=dice.randrange(14))) for _ in range(8000)), "a" * 30_000, ""]
     texts += [("ab" * 9)[:n] + end for n in range(12, 19) for end in ("", "c", "\x00")] * 20
