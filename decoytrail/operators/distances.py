@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from decoytrail.frames import aggregate, solve_groups, stack
+from decoytrail.operators.bloom import join_few, with_suspects
 from decoytrail.operators.components import split_into_pieces
 from decoytrail.operators.graph import degrees, edges_avoiding, induced_edges
 from decoytrail.operators.joins import lookup
@@ -57,15 +58,21 @@ def nearest_targets(link_rows: DataFrame, targets: DataFrame) -> DataFrame:
     return found.rows
 
 
-def _offers_from(settled: DataFrame, link_rows: DataFrame) -> DataFrame:
-    ways = lookup(link_rows, settled.withColumnRenamed("id", "dst"), ["dst"])
+def _offers_from(settled: DataFrame, link_rows: DataFrame, n_few: int | None = None) -> DataFrame:
+    """The ways over one link to ``settled``. If those are at most ``n_few``, no other link is shuffled."""
+    ends = settled.withColumnRenamed("id", "dst")
+    ways = lookup(link_rows, ends, ["dst"]) if n_few is None else join_few(link_rows, ends, n_few, ["dst"])
     return ways.selectExpr("src AS id", "hops + length AS hops", "nearest_id")
 
 
 def _settle_while_wide(
     open_links: DataFrame, offers: DataFrame, min_levels: int
 ) -> tuple[DataFrame, int, DataFrame | None]:
-    """Accept the shortest offers, level by level, until few are left. Returns those, their depth and the others."""
+    """Accept the shortest offers, level by level, until few are left. Returns those, their depth and the others.
+
+    A level shuffles only the links that lead to it and the settled vertices that these come from, so the levels
+    together shuffle about as much as one pass over the links.
+    """
     settled, sizes = GrowingTable(), []
     settled.add(offers.limit(0))
     while (current := Staged(offers, shortest="min(hops)")).count:
@@ -73,11 +80,21 @@ def _settle_while_wide(
             return settled.rows, len(sizes), current.rows
         sizes.append(current.count)
         settled.add(level := current.rows.where(f"hops = {current['shortest']}"))
-        offers = stack(current.rows.where(f"hops > {current['shortest']}"), _offers_from(level, open_links))
-        offers = aggregate(offers, ["id", "hops"], nearest_id="min(nearest_id)").join(settled.rows, "id", "left_anti")
+        longer = current.rows.where(f"hops > {current['shortest']}")
+        offers = _unsettled(stack(longer, _offers_from(level, open_links, current.count)), settled.rows, sum(sizes))
     return settled.rows, len(sizes), None
 
 
+def _unsettled(offers: DataFrame, settled: DataFrame, n_settled: int) -> DataFrame:
+    """The best offer per length for each vertex that is not among the at most ``n_settled`` settled ones."""
+    offers, ids = aggregate(offers, ["id", "hops"], nearest_id="min(nearest_id)"), settled.select("id")
+    if n_settled <= task_rows(offers.sparkSession):
+        return offers.join(ids.hint("broadcast"), "id", "left_anti")
+    stored = Staged(offers)
+    offered_again = with_suspects(ids, stored.rows.select("id"), stored.count, "is_offered").where("is_offered")
+    return stored.rows.join(offered_again, "id", "left_anti")
+
+
 def _bridge_chains(open_links: DataFrame, offers: DataFrame, n_links: int) -> tuple[DataFrame, list[DataFrame]]:
     """Replace vertices that merely pass ways on by direct links, as long as that shrinks the graph markedly.
 

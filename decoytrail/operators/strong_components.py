@@ -7,12 +7,17 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from decoytrail.frames import aggregate, side_by_side, solve_groups, stack
+from decoytrail.operators.bloom import join_few
 from decoytrail.operators.components import LABELS, split_into_pieces
 from decoytrail.operators.distances import nearest_targets
-from decoytrail.operators.graph import degrees, reverse
+from decoytrail.operators.graph import degrees, induced_edges, reverse
 from decoytrail.operators.joins import lookup
+from decoytrail.settings import task_rows
 from decoytrail.storage.scratch import Staged, stage
 
+# Trimming goes on as long as a step leaves at most this share of the links.
+MOST_LEFT_BY_TRIM = 0.8
+
 
 def strong_labels(link_rows: DataFrame) -> DataFrame:
     """Give vertices the same ``label`` exactly if each can reach the other: ``(id, label)``.
@@ -26,9 +31,9 @@ def strong_labels(link_rows: DataFrame) -> DataFrame:
     remaining = Staged(link_rows.where("src != dst").selectExpr("src", "dst", "0L AS piece"))
     found = []
     for attempt in count():
-        regions = stage(_regions(remaining.rows, attempt))
-        found.append(regions.where("is_upstream AND is_downstream").selectExpr("id", "pivot_id AS label"))
-        small, remaining = split_into_pieces(Staged(_links_on_possible_cycles(remaining.rows, regions)))
+        regions = Staged(_regions(remaining.rows, attempt), n_unsolved="count_if(NOT (is_upstream AND is_downstream))")
+        found.append(regions.rows.where("is_upstream AND is_downstream").selectExpr("id", "pivot_id AS label"))
+        small, remaining = split_into_pieces(_trimmed(Staged(_links_on_possible_cycles(remaining.rows, regions))))
         found.append(solve_groups(small, ["bin"], _components_in_memory, LABELS))
         if remaining is None:
             return stack(*found)
@@ -50,14 +55,24 @@ def _regions(link_rows: DataFrame, attempt: int) -> DataFrame:
     )
 
 
-def _links_on_possible_cycles(link_rows: DataFrame, regions: DataFrame) -> DataFrame:
+def _links_on_possible_cycles(link_rows: DataFrame, regions: Staged) -> DataFrame:
     """A cycle that avoids the pivot's component lies wholly upstream of it, downstream of it, or apart from it."""
     region = ["is_upstream", "is_downstream"]
-    unsolved = regions.where("NOT (is_upstream AND is_downstream)")
-    from_unsolved = lookup(link_rows, unsolved.selectExpr("id AS src", *region), ["src"])
+    unsolved = regions.rows.where("NOT (is_upstream AND is_downstream)")
+    from_unsolved = join_few(link_rows, unsolved.selectExpr("id AS src", *region), regions["n_unsolved"], ["src"])
     return lookup(from_unsolved, unsolved.selectExpr("id AS dst", *region), ["dst", *region]).select("src", "dst")
 
 
+def _trimmed(link_rows: Staged) -> Staged:
+    """Peel off vertices without a way in or out. They lie on no cycle, but tie small components into large pieces."""
+    while link_rows.count > task_rows(link_rows.rows.sparkSession):
+        passable = stage(degrees(link_rows.rows).where("n_in > 0 AND n_out > 0").select("id"))
+        n_before, link_rows = link_rows.count, Staged(induced_edges(link_rows.rows, passable))
+        if link_rows.count > MOST_LEFT_BY_TRIM * n_before:
+            break
+    return link_rows
+
+
 def _components_in_memory(link_rows: list[dict]) -> list[tuple[int, int]]:
     """Kosaraju's two depth-first searches."""
     ahead, behind = defaultdict(list), defaultdict(list)

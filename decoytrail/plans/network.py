@@ -40,10 +40,10 @@ def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_traps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the strongly connected regions, and flag those that a walk can never leave."""
     network = Network(spark, data_dir)
-    links = graph.links(network["observed_edges"])
-    labels = stage(strong_labels(links))
+    edges = network["observed_edges"].select("src", "dst")
+    labels = stage(strong_labels(graph.links(edges)))
     return describe_groups(
-        with_flag(network.vertices(), exits(links, labels), "is_exit"),
+        with_flag(network.vertices(), exits(edges, labels), "is_exit"),
         labels,
         component_id="min(id)",
         component_size="count(*)",

@@ -5,11 +5,12 @@ from collections import defaultdict
 from itertools import pairwise
 
 from decoytrail import settings
+from decoytrail.operators import strong_components
 from decoytrail.operators.components import connected_labels
 from decoytrail.operators.distances import nearest_targets
 from decoytrail.operators.strong_components import strong_labels
 from tests import brute_force
-from tests.support import assert_same_rows, edge_frame, id_frame, rows_of
+from tests.support import assert_same_rows, edge_frame, id_frame, measured, rows_of
 
 BIG = 2**62
 
@@ -58,3 +59,25 @@ def test_distances_along_chains_that_fit_no_task(spark, configure):
     configure({settings.TASK_ROWS_KEY: 2000})
     one_way, two_way = list(pairwise(range(3000))), list(pairwise(range(2999, 4000)))
     assert_distances(spark, [*one_way, *two_way, *(pair[::-1] for pair in two_way), (10, 3500)], [1500, 3100, 3900])
+
+
+def test_a_level_of_the_search_shuffles_only_its_own_links(spark, configure):
+    configure({settings.TASK_ROWS_KEY: 30, "spark.sql.autoBroadcastJoinThreshold": -1})
+    levels = [range(100 * depth, 101 * depth + 28) for depth in range(6)]
+    edges = [(src, dst) for near, far in pairwise(levels) for src in far for dst in near]
+    with measured(spark) as work:
+        assert_distances(spark, edges, levels[0])
+    assert work.shuffled_rows < 2 * len(edges)
+
+
+def test_cycles_tied_together_by_dead_ends_need_no_second_pivot(spark, configure, monkeypatch):
+    configure({settings.TASK_ROWS_KEY: 100})
+    attempts, regions = [], strong_components._regions
+    monkeypatch.setattr(strong_components, "_regions", lambda rows, n: attempts.append(n) or regions(rows, n))
+    core = [(src, dst) for src in range(4) for dst in range(4)]
+    cycles = [edge for n in range(100, 110) for edge in [(0, n), (n, -n), (-n, n), (n, 10)]]
+    edges = [*core, *cycles, *(edge for n in range(200, 300) for edge in [(0, n), (n, 10)]), (10, 11)]
+    vertices = set().union(*edges)
+    expected = set(brute_force.strong_components(vertices, edges).values())
+    assert groups_of(strong_labels(edge_frame(spark, edges)), vertices) == expected
+    assert attempts == [0]
