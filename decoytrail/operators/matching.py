@@ -57,11 +57,16 @@ def similar_pairs(index: SetIndex) -> DataFrame:
 
 def sole_matches(index: SetIndex, matches: DataFrame) -> DataFrame:
     """Those of the ``best_matches`` of ``index`` in which neither node resembles any other. No crowd is paired up."""
-    sides = (("n_obs", "n_base", index.observed, "obs_id"), ("n_base", "n_obs", index.base, "base_id"))
-    for own, other, nodes, node_id in sides:
-        totals = Search(index, index.sets.where(f"{own} = 1"), index.sets.where(f"{other} > 0")).totals(other)
-        sole_sets = aggregate(totals, ["set_id"], n_partners=f"sum({other})").where("n_partners = 1")
-        sole_nodes = lookup(index.with_set_id(nodes), sole_sets, ["set_id"], "left_semi")
+
+    def sole_sets(totals: DataFrame, own: str, other: str) -> DataFrame:
+        sole = aggregate(totals, ["set_id"], n_partners=f"sum({other})").where("n_partners = 1")
+        return index.sets.where(f"{own} = 1").join(sole, "set_id", "left_semi")
+
+    search = Search(index, index.sets.where("n_obs > 0"), index.sets.where("n_base > 0"))
+    of_observed, of_base = search.mutual_totals("n_base", "n_obs")
+    observed = lookup(index.observed, sole_sets(of_observed, "n_obs", "n_base"), [*index.by, "features"], "left_semi")
+    base = sole_sets(of_base, "n_base", "n_obs").selectExpr(*index.by, "first_base AS base_id")
+    for sole_nodes, node_id in ((observed, "obs_id"), (base, "base_id")):
         matches = lookup(matches, sole_nodes, [node_id, *index.by], "left_semi")
     return matches
 

@@ -97,16 +97,16 @@ class Search:
     """
 
     def __init__(self, index: SetIndex, asking: DataFrame, partners: DataFrame) -> None:
+        self._keys, self._asking, self._partners = index.keys, asking, partners
         self._own = [*index.by, "set_id", "features"]
         asking = asking.select(*self._own)
         keys = index.keys
         candidates, crowd_ids = _candidates(keys.added_to(asking, ASKING), keys.added_to(partners, PARTNER))
-        self._crowd = None
+        self._crowd = self._crowded_sets = None
         if crowd_ids is not None:
             crowd = stage(with_shared_values(index.sets.join(crowd_ids, "set_id"), index.by).select("set_id", "shared"))
-            self._crowd = SubsetSearch(
-                asking.join(crowd, "set_id"), partners.join(crowd, "set_id"), keys.threshold, keys.sizes, index.by
-            )
+            self._crowded_sets = crowd
+            self._crowd = self._search_crowd(asking, partners)
             # A pair with both sets in the crowd is found there, and must not be counted twice.
             for side in ("set_id", "partner_set"):
                 candidates = with_flag(candidates, crowd.selectExpr(f"set_id AS {side}"), f"{side}_in_crowd")
@@ -137,11 +137,31 @@ class Search:
 
     def totals(self, *counts: str) -> DataFrame:
         """``(set_id, score)`` with the sums of the partners' columns ``counts`` over all partners of that score."""
-        terms = self._listed.select("set_id", "score", *counts)
-        if self._crowd:
-            terms = stack(terms, self._crowd.terms(counts))
-        totals = aggregate(terms, ["set_id", "score"], **{name: f"sum({name})" for name in counts})
-        return totals.where(" OR ".join(f"{name} > 0" for name in counts))
+        return _totals(self._listed, self._crowd, counts)
+
+    def mutual_totals(self, of_partners: str, of_asking: str) -> tuple[DataFrame, DataFrame]:
+        """The ``totals`` of a column of the partners, and those of a column of the asking sets with the roles swapped.
+
+        Similarity is mutual, so the pairs are found and scored only once.
+        """
+        listed = stage(self._listed.select("set_id", "partner_set", "score", of_partners))
+        swapped = lookup(listed.drop(of_partners), self._asking.select("set_id", of_asking), ["set_id"]).selectExpr(
+            "partner_set AS set_id", "score", of_asking
+        )
+        swapped_crowd = self._search_crowd(self._partners, self._asking) if self._crowd else None
+        return _totals(listed, self._crowd, [of_partners]), _totals(swapped, swapped_crowd, [of_asking])
+
+    def _search_crowd(self, asking: DataFrame, partners: DataFrame) -> SubsetSearch:
+        sides = (sets.join(self._crowded_sets, "set_id") for sets in (asking.select(*self._own), partners))
+        return SubsetSearch(*sides, self._keys.threshold, self._keys.sizes, self._keys.by)
+
+
+def _totals(listed: DataFrame, crowd: SubsetSearch | None, counts: Sequence[str]) -> DataFrame:
+    terms = listed.select("set_id", "score", *counts)
+    if crowd:
+        terms = stack(terms, crowd.terms(counts))
+    totals = aggregate(terms, ["set_id", "score"], **{name: f"sum({name})" for name in counts})
+    return totals.where(" OR ".join(f"{name} > 0" for name in counts))
 
 
 def _candidates(probes: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decoytrail.frames import aggregate, stack
-from decoytrail.operators.graph import neighbor_pairs
+from decoytrail.operators.bloom import join_few
+from decoytrail.operators.graph import both_ways
 from decoytrail.operators.joins import fan_out_join, lookup
 from decoytrail.settings import task_rows
 from decoytrail.storage.scratch import GrowingTable, Staged, stage, tidy
@@ -38,18 +39,19 @@ def align_by_links(
     ``observed`` and ``base`` are the nodes and the edges of a snapshot. Only vertices with a node row are aligned,
     edges count once whatever their direction, and equal ids are no evidence. The seeds are round 0.
     """
+    aligned, new = GrowingTable(), Staged(seeds.select("obs_id", "base_id"))
     sides = (
-        lookup(neighbor_pairs(edges), nodes.selectExpr("id AS src"), ["src"], "left_semi").selectExpr(
+        _links_of_unaligned(*snapshot, new.rows.selectExpr(f"{own_id} AS src")).selectExpr(
             f"{is_observed} AS is_observed", "src AS node", "dst AS neighbor", "bigint(NULL) AS witness"
         )
-        for is_observed, (nodes, edges) in ((True, observed), (False, base))
+        for is_observed, own_id, snapshot in ((True, "obs_id", observed), (False, "base_id", base))
     )
-    contacts, aligned, new = stack(*sides), GrowingTable(), Staged(seeds.select("obs_id", "base_id"))
+    contacts = stack(*sides)
     for round_no in count():
         aligned.add(new.rows.withColumn("round_no", F.lit(round_no)))
         if not new.count:
             return aligned.rows
-        contacts = stage(_after_aligning(contacts, new.rows))
+        contacts = stage(_after_aligning(contacts, new))
         new = Staged(_clear_winners(contacts.where("witness IS NOT NULL").drop("neighbor"), min_witnesses))
 
 
@@ -67,9 +69,18 @@ def unmask(observed_ids: DataFrame, aligned: DataFrame, matches: DataFrame) -> D
     return placed.selectExpr(*described.columns, "base_id IS NULL AND holder IS NOT NULL AS is_impostor")
 
 
-def _after_aligning(contacts: DataFrame, pairs: DataFrame) -> DataFrame:
+def _links_of_unaligned(nodes: DataFrame, edges: DataFrame, aligned: DataFrame) -> DataFrame:
+    """``(src, dst)`` for each node ``src`` that is not ``aligned``, and each neighbour. No other edge is shuffled."""
+    unaligned = Staged(nodes.selectExpr("id AS src").join(aligned, "src", "left_anti").distinct())
+    ends = both_ways(edges.select("src", "dst").where("src != dst"))
+    return join_few(ends, unaligned.rows, unaligned.count, ["src"]).distinct()
+
+
+def _after_aligning(contacts: DataFrame, pairs: Staged) -> DataFrame:
     """Drop the contacts of the nodes in ``pairs``, and name each pair as the ``witness`` of the contacts with it."""
-    ends = pairs.selectExpr("stack(2, true, obs_id, false, base_id) AS (is_observed, node)", "obs_id AS pair")
+    ends = pairs.rows.selectExpr("stack(2, true, obs_id, false, base_id) AS (is_observed, node)", "obs_id AS pair")
+    if pairs.count <= task_rows(contacts.sparkSession):
+        ends = F.broadcast(ends)
     unaligned = lookup(contacts, ends, NODE, "left_anti")
     named = lookup(unaligned, ends.withColumnRenamed("node", "neighbor"), ["neighbor", "is_observed"], "left")
     return named.selectExpr(*NODE, "neighbor", "coalesce(witness, pair) AS witness")
