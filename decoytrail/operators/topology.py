@@ -1,51 +1,89 @@
 """Compare look-alike pairs by their connections, which matching on attributes ignores."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from decoytrail.frames import aggregate, stack
 from decoytrail.functions.features import jaccard
 from decoytrail.operators import graph
 from decoytrail.operators.joins import fan_out_join, lookup
+from decoytrail.settings import hub_links, narrow_rows
 from decoytrail.storage.scratch import Staged, stage
 
 PAIR = ["obs_id", "base_id"]
+LIST = ["owner", "kind"]
+
+# The kinds of list: where a node is linked to in its snapshot, and with which nodes of the other one it is paired.
+OBSERVED, BASE, BASE_PARTNERS, OBSERVED_PARTNERS = range(4)
+
+# The most items of a list that travel in one row.
+PACKED_ITEMS = 64
 
 
 class IdLists:
-    """Lists of distinct ids, of several kinds, kept as rows so that a list may be of any length.
+    """Lists of distinct ids, of several kinds and of any length.
 
-    The methods take rows that each name two lists, by ``left_kind`` and ``left_owner`` and likewise on the right. They
-    only ever go through the shorter of the two, so comparing many small nodes with a hub stays cheap.
+    A short list is packed into one row, so two of them are compared in place. A long list has a row for each item and
+    is only probed with the items of a shorter one, so comparing many small nodes with a hub stays cheap.
 
     Args:
-        **kinds: For each kind of list, a table of two columns: the owner of a list and an item on it.
+        kinds: For each kind of list, a table of two columns: the owner of a list and an item on it.
     """
 
-    def __init__(self, **kinds: DataFrame) -> None:
-        tagged = (rows.toDF("owner", "item").selectExpr("*", f"'{kind}' AS kind") for kind, rows in kinds.items())
-        self._items = stage(stack(*tagged).distinct())
-
-    def measure(self, rows: DataFrame) -> Staged:
-        """Store ``rows`` with ``left_length`` and ``right_length``."""
-        lengths = aggregate(self._items, ["owner", "kind"], length="count(*)")
-        for side in ("left", "right"):
-            names = [f"{side}_{name}" for name in lengths.columns]
-            rows = lookup(rows, lengths.toDF(*names), names[:2], "left").fillna(0, names[2:])
-        return Staged(rows, n_items="coalesce(sum(least(left_length, right_length)), 0)")
-
-    def items_of_shorter(self, measured: Staged) -> DataFrame:
-        """Repeat each row for every ``item`` of its shorter list. Adds ``is_left`` and the name of the other list."""
-        chosen = measured.rows.selectExpr("*", "left_length <= right_length AS is_left").selectExpr(
-            "*",
-            *(f"IF(is_left, left_{name}, right_{name}) AS {name}" for name in ("owner", "kind")),
-            *(f"IF(is_left, right_{name}, left_{name}) AS other_{name}" for name in ("owner", "kind")),
+    def __init__(self, kinds: Mapping[int, DataFrame]) -> None:
+        rows = stack(*(rows.toDF("owner", "item").selectExpr("*", f"{kind} AS kind") for kind, rows in kinds.items()))
+        is_long = f"count(*) > {min(PACKED_ITEMS, hub_links(rows.sparkSession))}"
+        long = Staged(aggregate(rows, LIST, is_long=is_long).where("is_long"))
+        long_lists = long.rows.hint("broadcast") if long.count <= narrow_rows(rows.sparkSession) else long.rows
+        marked = lookup(rows, long_lists, LIST, "left").selectExpr("*", "IF(is_long, item, NULL) AS single")
+        keys = [*LIST, "is_long", "single"]
+        length = "size(collect_set(item)) + bigint(any(item IS NULL))"
+        stored = stage(aggregate(marked.repartition(*keys), keys, items="collect_set(item)", length=length))
+        self._long_items = stored.where("is_long").selectExpr(*LIST, "single AS item")
+        self._lists = stack(
+            stored.where("is_long IS NULL").select(*LIST, "length", "items"),
+            aggregate(self._long_items, LIST, length="count(*)"),
         )
-        return fan_out_join(chosen, self._items, ["owner", "kind"], measured["n_items"])
 
-    def common_items(self, measured: Staged) -> DataFrame:
-        """Repeat each row for every ``item`` that is on both of its lists."""
-        others = self._items.selectExpr("item", "owner AS other_owner", "kind AS other_kind")
-        return lookup(self.items_of_shorter(measured), others, others.columns, "left_semi")
+    def attach(self, rows: DataFrame, name: str, owner: str, *kinds: int) -> DataFrame:
+        """Add the list of the column ``owner`` as the struct ``name``. Its ``items`` are null if it is long.
+
+        Among several ``kinds``, the column ``kind`` chooses.
+        """
+        keyed = rows.selectExpr("*", f"{owner} AS owner", *([f"{kinds[0]} AS kind"] if len(kinds) == 1 else []))
+        found = lookup(keyed, self._lists.where(self._lists["kind"].isin(*kinds)), LIST, "left")
+        fields = "owner, kind, coalesce(length, 0) AS length, IF(length IS NULL, array(), items) AS items"
+        return found.selectExpr(*rows.columns, f"struct({fields}) AS {name}")
+
+    def items_of(self, rows: DataFrame, name: str) -> DataFrame:
+        """Repeat each of the stored ``rows`` for every ``item`` of its list ``name``, which is dropped."""
+        others = [column for column in rows.columns if column != name]
+        long = rows.where(f"{name}.length > 0 AND {name}.items IS NULL")
+        [n_items] = long.selectExpr(f"coalesce(sum({name}.length), 0)").first()
+        unpacked = fan_out_join(long.select(*others, f"{name}.owner", f"{name}.kind"), self._long_items, LIST, n_items)
+        return stack(rows.selectExpr(*others, f"explode({name}.items) AS item"), unpacked.drop(*LIST))
+
+    def intersect(self, rows: DataFrame, one: str, other: str) -> tuple[DataFrame, DataFrame]:
+        """Compare the two named lists of each row, and drop them.
+
+        Returns the stored rows with the array ``common``, which is null if either list is long; and the rows with a
+        long list once more, repeated for every ``item`` that is on both.
+        """
+        others = [column for column in rows.columns if column not in (one, other)]
+        probes = f"{one}.items IS NOT NULL OR ({other}.items IS NULL AND {one}.length <= {other}.length)"
+        are_packed = f"{one}.items IS NOT NULL AND {other}.items IS NOT NULL"
+        compared = stage(
+            rows.selectExpr(
+                *others,
+                f"array_intersect({one}.items, {other}.items) AS common",
+                f"IF({are_packed}, NULL, IF({probes}, {one}, {other})) AS probe",
+                *(f"IF({are_packed}, NULL, IF({probes}, {other}.{key}, {one}.{key})) AS probed_{key}" for key in LIST),
+            )
+        )
+        probed = self._long_items.selectExpr("item", *(f"{key} AS probed_{key}" for key in LIST))
+        on_both = lookup(self.items_of(compared.drop("common"), "probe"), probed, probed.columns, "left_semi")
+        return compared.select(*others, "common"), on_both.select(*others, "item")
 
 
 def shared_neighbors(pairs: DataFrame, observed_edges: DataFrame, base_edges: DataFrame) -> DataFrame:
@@ -53,15 +91,17 @@ def shared_neighbors(pairs: DataFrame, observed_edges: DataFrame, base_edges: Da
 
     A neighbour is another node joined by an edge in either direction, in the node's own snapshot.
     """
-    neighbors = IdLists(
-        observed=graph.both_ways(observed_edges.select("src", "dst").where("src != dst")),
-        base=graph.both_ways(base_edges.select("src", "dst").where("src != dst")),
+    edges = {OBSERVED: observed_edges, BASE: base_edges}
+    lists = IdLists({kind: graph.both_ways(edges[kind].select("src", "dst").where("src != dst")) for kind in edges})
+    measured = _with_own_lists(pairs, lists).selectExpr("*", "obs_list.length + base_list.length AS n_both")
+    compared, on_long_lists = lists.intersect(measured, "obs_list", "base_list")
+    counted = stack(
+        compared.where("common IS NOT NULL").selectExpr("*", "bigint(size(common)) AS n_common"),
+        compared.where("common IS NULL").join(aggregate(on_long_lists, PAIR, n_common="count(*)"), PAIR, "left"),
     )
-    measured = neighbors.measure(_naming_own_lists(pairs))
     return (
-        measured.rows.join(aggregate(neighbors.common_items(measured), PAIR, n_common="count(*)"), PAIR, "left")
-        .fillna(0, ["n_common"])
-        .selectExpr(*pairs.columns, "n_common", "left_length + right_length - n_common AS n_union")
+        counted.fillna(0, ["n_common"])
+        .selectExpr(*pairs.columns, "n_common", "n_both - n_common AS n_union")
         .withColumn("neighbor_score", jaccard("n_common", "n_union"))
     )
 
@@ -73,47 +113,51 @@ def simrank(
 
     Only the given pairs have a similarity, at first their score. Each iteration sets it to ``own_share`` of the score
     plus the rest of the mean over all combinations of the two nodes' out-neighbours. Combinations that are not a pair
-    add nothing, so they are counted but never listed.
+    add nothing, so they are counted but never listed. A pair to which none leads is worked out only at the end.
     """
     lists = IdLists(
-        observed=observed_edges.select("src", "dst"),
-        base=base_edges.select("src", "dst"),
-        base_partners=pairs.select("obs_id", "base_id"),
-        observed_partners=pairs.select("base_id", "obs_id"),
+        {
+            OBSERVED: observed_edges.select("src", "dst"),
+            BASE: base_edges.select("src", "dst"),
+            BASE_PARTNERS: pairs.select("obs_id", "base_id"),
+            OBSERVED_PARTNERS: pairs.select("base_id", "obs_id"),
+        }
     )
-    measured = lists.measure(_naming_own_lists(pairs))
+    measured = stage(_with_own_lists(pairs.select(*PAIR, "score"), lists))
     supports = stage(_successor_pairs(measured, lists))
-    own = measured.rows.selectExpr(*PAIR, "score", "double(left_length) * right_length AS n_combinations")
+    own = measured.selectExpr(*PAIR, "score", "double(obs_list.length) * base_list.length AS n_combinations")
+    led_to = stage(own.join(supports.select("next_obs", "next_base").toDF(*PAIR).distinct(), PAIR, "left_semi"))
     mean = "coalesce(try_divide(sum(simrank), max(n_combinations)), 0)"
     update = f"{own_share}D * max(score) + {1 - own_share}D * {mean}"
-    state = pairs.selectExpr(*PAIR, "score", "score AS simrank")
-    for _ in range(iterations):
+    first, *later = [*[led_to] * iterations, own]
+    state = first.selectExpr(*PAIR, "score", "score AS simrank")
+    for wanted in later:
         previous = state.selectExpr("obs_id AS next_obs", "base_id AS next_base", "simrank")
         inbox = lookup(supports, previous, ["next_obs", "next_base"]).select(*PAIR, "simrank")
-        state = aggregate(stack(inbox, own), PAIR, score="max(score)", simrank=update)
+        state = aggregate(stack(inbox, wanted), PAIR, score="max(score)", simrank=update)
     return state
 
 
-def _naming_own_lists(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr(
-        "*", "'observed' AS left_kind", "obs_id AS left_owner", "'base' AS right_kind", "base_id AS right_owner"
-    )
+def _with_own_lists(pairs: DataFrame, lists: IdLists) -> DataFrame:
+    return lists.attach(lists.attach(pairs, "obs_list", "obs_id", OBSERVED), "base_list", "base_id", BASE)
 
 
-def _successor_pairs(measured: Staged, lists: IdLists) -> DataFrame:
+def _successor_pairs(measured: DataFrame, lists: IdLists) -> DataFrame:
     """For each pair, the pairs ``(next_obs, next_base)`` that its two nodes lead to.
 
     The node with fewer successors steps first. The partners of where it lands are then intersected with the
     successors of the other node.
     """
-    stepped = lists.items_of_shorter(measured).selectExpr(
+    ordered = measured.selectExpr("*", "obs_list.length <= base_list.length AS observed_first").selectExpr(
         *PAIR,
-        "is_left AS observed_first",
-        "IF(is_left, 'base_partners', 'observed_partners') AS left_kind",
-        "item AS left_owner",
-        "other_kind AS right_kind",
-        "other_owner AS right_owner",
+        "observed_first",
+        "IF(observed_first, obs_list, base_list) AS fewer",
+        "IF(observed_first, base_list, obs_list) AS more",
     )
-    return lists.common_items(lists.measure(stepped)).selectExpr(
-        *PAIR, "IF(observed_first, left_owner, item) AS next_obs", "IF(observed_first, item, left_owner) AS next_base"
+    stepped = lists.items_of(ordered, "fewer").withColumnRenamed("item", "landing")
+    stepped = stepped.selectExpr("*", f"IF(observed_first, {BASE_PARTNERS}, {OBSERVED_PARTNERS}) AS kind")
+    stepped = lists.attach(stepped, "partners", "landing", BASE_PARTNERS, OBSERVED_PARTNERS).drop("kind")
+    compared, on_long_lists = lists.intersect(stepped, "partners", "more")
+    return stack(compared.selectExpr("*", "explode(common) AS item").drop("common"), on_long_lists).selectExpr(
+        *PAIR, "IF(observed_first, landing, item) AS next_obs", "IF(observed_first, item, landing) AS next_base"
     )
