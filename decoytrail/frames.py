@@ -1,7 +1,8 @@
 """Small helpers for building and running DataFrames."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import reduce
 from typing import Any
@@ -13,11 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from decoytrail.settings import task_rows
+from decoytrail.settings import session_setting, task_rows
 
 # Fewer rows than this are not worth a task of their own.
 SPREAD_ROWS = 25_000
 
+# About what a row of a few numbers takes in a shuffle.
+NARROW_ROW_BYTES = 40
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """Union by column name. A column that a frame lacks is null in its rows."""
@@ -57,6 +61,24 @@ def spread(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(partitions_for(rows.sparkSession, n_rows), *keys)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """A block for work on about ``n_rows`` narrow rows that each become wide in a join, so that few fit a task.
+
+    Inside it the number of shuffle partitions grows with the rows, and Spark merges and splits partitions to the size
+    of a task's narrow rows. Only work that is run inside the block is affected, so its result should be stored there.
+    """
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_rows // task_rows(spark))
+    task_bytes = task_rows(spark) * NARROW_ROW_BYTES
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", n_tasks),
+        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", task_bytes),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", task_bytes // 4),
+        session_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", task_bytes),
+    ):
+        yield
+
+
 def unroll(rows: DataFrame, first: str, count: str, name: str) -> DataFrame:
     """Repeat each row ``count`` times, with ``name`` counting up from ``first``. Both are SQL expressions.
 

@@ -6,7 +6,7 @@ distributed table throughout, whereas Spark's Word2Vec holds all of them in the
 
 from pyspark.sql import DataFrame
 
-from decoytrail.frames import aggregate
+from decoytrail.frames import aggregate, bounded_tasks
 from decoytrail.functions.draws import draw, uniform
 from decoytrail.operators.graph import both_ways, links, propagate
 from decoytrail.operators.walk_log import distinct_steps
@@ -20,6 +20,12 @@ def embed_walks(log: DataFrame, dimensions: int = 16, iterations: int = 3, seed:
     Every node starts with a random direction and is repeatedly averaged with the nodes next to it in some walk. A
     node's pull falls with its number of neighbours, or a few hubs would draw all vectors to one point.
     """
+    # A task holds a whole vector for each link that it follows, which is ten times what Spark sizes it by.
+    with bounded_tasks(log.sparkSession, log.count()):
+        return stage(_embeddings(log, dimensions, iterations, seed))
+
+
+def _embeddings(log: DataFrame, dimensions: int, iterations: int, seed: int) -> DataFrame:
     steps = distinct_steps(log).where("node_id IS NOT NULL")
     following = steps.selectExpr("walk_id", "try_add(step, -1) AS step", "node_id AS dst")
     hops = steps.withColumnRenamed("node_id", "src").join(following, ["walk_id", "step"]).select("src", "dst")

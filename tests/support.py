@@ -87,6 +87,7 @@ class Work:
     read_rows: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
+    rows_per_task: float = 0
 
 
 @contextmanager
@@ -105,6 +106,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.read_rows += stage.inputRecords()
         work.shuffled_rows += stage.shuffleWriteRecords()
         work.shuffled_bytes += stage.shuffleWriteBytes()
+        work.rows_per_task = max(work.rows_per_task, stage.shuffleReadRecords() / max(stage.numTasks(), 1))
 
 
 def add_file(folder: Path, name: str, rows: Iterable[Sequence] | pa.Table) -> None:
