@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame
 from decoytrail.frames import aggregate, stack
 from decoytrail.operators.joins import lookup
 from decoytrail.schemas import ATTRIBUTES
-from decoytrail.storage.scratch import stage
+from decoytrail.settings import task_rows
+from decoytrail.storage.scratch import Staged, stage
 
 # A chain of joins is stored after this many hops, which keeps plans small for any walk length.
 HOPS_PER_PLAN = 10
 
+# Keeping copies of the hubs' states pays only up to so many messages per link.
+MOST_MESSAGES_PER_LINK = 1.25
+
 
 def vertex_ids(nodes: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct ``id`` of all nodes and edge endpoints. An endpoint needs no node record."""
@@ -114,3 +118,34 @@ def propagate(
         if hop % HOPS_PER_PLAN == 0:
             state = stage(state)
     return state
+
+
+def flood(link_rows: Staged, own: DataFrame, hops: int, **combine: str) -> DataFrame:
+    """Like ``propagate``, for a wide state that starts as ``own`` and is sent as it is. Only messages are shuffled.
+
+    A state is sent on from the task that combined it. So that no task serves all links to a hub, a vertex keeps a
+    ``copy`` of its state for each task's worth of them. One that nothing links to gets no message until the last hop.
+    """
+    counted = degrees(link_rows.rows).selectExpr("id", "n_out", f"ceil(n_in / {task_rows(own.sparkSession)}) AS copies")
+    counted = Staged(counted, n_messages="coalesce(sum(double(n_out) * copies), 0)")
+    if counted["n_messages"] > MOST_MESSAGES_PER_LINK * link_rows.count:
+        return propagate(link_rows.rows, own, hops, list(combine), own, **combine)
+
+    copies = counted.rows.select("id", "copies")
+    routes = at_both_ends(link_rows.rows, copies).selectExpr(
+        "src AS id", "src_copies AS copies", "dst", "pmod(xxhash64(src), dst_copies) AS dst_copy"
+    )
+    routes, own = stage(routes), stage(own.join(copies, "id", "left"))
+
+    def addressed(rows: DataFrame, hop: int) -> DataFrame:
+        wanted = "array(0L)" if hop == hops else "IF(copies > 0, sequence(0L, copies - 1), NULL)"
+        return rows.selectExpr("*", f"explode({wanted}) AS copy").drop("copies")
+
+    state = addressed(own, 0)
+    for hop in range(1, hops + 1):
+        senders = state.withColumnsRenamed({"id": "dst", "copy": "dst_copy"}).hint("merge")
+        inbox = addressed(routes, hop).join(senders, ["dst", "dst_copy"]).select("id", "copy", *combine)
+        state = aggregate(stack(inbox, addressed(own, hop)), ["id", "copy"], **combine)
+        if hop % HOPS_PER_PLAN == 0:
+            state = stage(state)
+    return state.drop("copy")

@@ -5,11 +5,11 @@ Each function passes messages along the links once per hop.
 
 from pyspark.sql import DataFrame
 
-from decoytrail.frames import aggregate
+from decoytrail.frames import aggregate, bounded_tasks
 from decoytrail.operators import graph
 from decoytrail.operators.joins import lookup
 from decoytrail.settings import MAX_WALK_LENGTH
-from decoytrail.storage.scratch import stage
+from decoytrail.storage.scratch import Staged, stage
 
 # Sketches of 2 ** 9 registers have a standard error of 4.6% and take about half a kilobyte. Most vertices reach
 # nearly the same targets, so their errors do not average out.
@@ -86,10 +86,11 @@ def estimated_reach(
     The sets themselves grow quadratically, so each is kept as a HyperLogLog sketch of fixed size. Only vertices that
     reach a target have a sketch, which keeps ``reaches_any`` exact.
     """
-    outgoing = stage(graph.links(edges.where("src != dst")))
+    outgoing = Staged(graph.links(edges.where("src != dst")))
     own = stage(aggregate(targets, ["id"], sketch=f"hll_sketch_agg(id, {REACH_SKETCH_BITS})"))
-    state = graph.propagate(outgoing, own, max_length - 1, ["sketch"], own, sketch="hll_union_agg(sketch)")
-    estimates = state.selectExpr("id", "hll_sketch_estimate(sketch) AS estimate")
+    with bounded_tasks(edges.sparkSession, outgoing.count):
+        state = graph.flood(outgoing, own, max_length - 1, sketch="hll_union_agg(sketch)")
+        estimates = stage(state.selectExpr("id", "hll_sketch_estimate(sketch) AS estimate"))
     return vertex_ids.join(estimates, "id", "left").selectExpr(
         "id", "estimate IS NOT NULL AS reaches_any", "coalesce(estimate, 0) AS n_reachable"
     )
