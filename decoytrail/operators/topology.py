@@ -95,12 +95,10 @@ def shared_neighbors(pairs: DataFrame, observed_edges: DataFrame, base_edges: Da
     lists = IdLists({kind: graph.both_ways(edges[kind].select("src", "dst").where("src != dst")) for kind in edges})
     measured = _with_own_lists(pairs, lists).selectExpr("*", "obs_list.length + base_list.length AS n_both")
     compared, on_long_lists = lists.intersect(measured, "obs_list", "base_list")
-    counted = stack(
-        compared.where("common IS NOT NULL").selectExpr("*", "bigint(size(common)) AS n_common"),
-        compared.where("common IS NULL").join(aggregate(on_long_lists, PAIR, n_common="count(*)"), PAIR, "left"),
-    )
     return (
-        counted.fillna(0, ["n_common"])
+        compared.selectExpr("*", "array_size(common) AS n_packed")
+        .join(aggregate(on_long_lists, PAIR, n_probed="count(*)"), PAIR, "left")
+        .selectExpr("*", "coalesce(n_packed, n_probed, 0) AS n_common")
         .selectExpr(*pairs.columns, "n_common", "n_both - n_common AS n_union")
         .withColumn("neighbor_score", jaccard("n_common", "n_union"))
     )
