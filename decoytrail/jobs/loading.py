@@ -41,6 +41,7 @@ def import_network(
     """
 
     def split(snapshot: str, records: DataFrame) -> None:
+        records = snapshots.with_bare_ends(records)
         record_id = F.coalesce("record_id", F.monotonically_increasing_id())
         records = stage(records.withColumns({"record_id": record_id, "snapshot": F.lit(snapshot), "site_id": F.lit(0)}))
         nodes = write_table(snapshots.node_table(records), data_dir, f"{snapshot}_nodes.parquet")

@@ -17,7 +17,7 @@ import logging
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decoytrail.frames import aggregate, compact, side_by_side, spread, stack
@@ -36,10 +36,15 @@ log = logging.getLogger(__name__)
 # The first range has the walks that one task could take. Each further one multiplies the admitted walks by this.
 RANGE_GROWTH = 8
 
+# The first leg of a pass has one hop, and each further one so many more.
+LEG_GROWTH = 2
+
 # What a hop needs to know of a node.
 MENU = ["node", "n_slots", "n_free", "is_hub", "own_claim", "dsts", "claims", "open_until"]
 OPEN_UNTIL = "array_max(slice(claims, int(least(n_free, size(claims))) + 1, size(claims))) AS open_until"
 
+PATH_TO_NEXT = "IF(next IS NULL, path, concat(path, array(next)))"
+
 
 @tidy
 def covering_walks(
@@ -63,7 +68,7 @@ def covering_walks(
         matched: A stored table of the distinct ``node_id`` values that a walk takes by visiting them.
         settings: Gives the walk length and the seed.
         visited: ``(node_id, first_walk)`` from walks that ran before these.
-        enough: The result ends with the range of walks in which so many matched nodes, visited ones included, are held.
+        enough: The result may end with the range of walks in which so many matched nodes, visited ones too, are held.
         by: Integer columns that name separate networks.
     """
     fixed_visits = starts.selectExpr(*by, "start_id AS node", "walk_id")
@@ -145,11 +150,17 @@ class Walks:
     def _redone(self, walks: DataFrame) -> DataFrame:
         """Those of ``walks`` that take another ``path`` now, or whose hop out of a hub ``is_pending``."""
         walks, busy = walks.selectExpr("*", "path AS old_path", "false AS is_pending"), None
-        if self._menus.hub_slots is not None:
-            walks = HubHops(self._menus, self._settings, self._by).with_hops(stage(walks))
-        if self._busy_nodes and self._busy_nodes.count:
+        few = task_rows(walks.sparkSession)
+        is_large, has_hubs = self._menus.count > few, self._menus.hub_slots is not None
+        if is_large or has_hubs:
+            due = Staged(walks)
+            walks = HubHops(self._menus, self._settings, self._by).with_hops(due.rows) if has_hubs else due.rows
+        if is_large and due.count > few and self._busy_nodes and self._busy_nodes.count:
             busy = stage(self._menus.of(self._busy_nodes.rows, self._busy_nodes.count))
-        redone = walk_again(walks, self._menus.rows, self._settings, self._by, busy)
+        if is_large:
+            redone = walk_in_legs(walks, due.count, self._menus.rows, self._settings, self._by, busy)
+        else:
+            redone = walk_again(walks, self._menus.rows, self._settings, self._by, busy)
         return redone.selectExpr(
             *self._walk,
             "old_path",
@@ -189,32 +200,86 @@ def walk_again(
     Adaptive execution cannot split a bucket. So walks at a node whose menu is also in the small table ``busy`` take it
     from there, and do not go to that node's bucket.
     """
-    may_leave = f"next = node AND coalesce(own_claim, {NEVER}) >= walk_id"
-    chosen = first_open(settings.seed, by)
-    carried = {name: name for name in walks.columns if name != "path"}
-    hop = carried | {"path": "IF(next IS NULL, path, concat(path, array(next)))"}
-    if HubHops.COLUMN in carried:
-        chosen = f"IF(is_hub, {HubHops.NEXT_NODE}, {chosen})"
-        hop["is_pending"] = f"is_pending OR ({may_leave} AND {HubHops.IS_PENDING}) IS TRUE"
-    hop["next"] = f"IF({may_leave}, {chosen}, NULL)"
-
-    def with_menus(rows: DataFrame, table: DataFrame, prefix: str, node: str) -> DataFrame:
-        # A walk that needs no menu joins on an arbitrary key, so such walks do not pile up in one task.
-        place = [f"{prefix}node = coalesce({node}, xxhash64(walk_id))", *(f"{x} = {prefix}menu_{x}" for x in by)]
-        return rows.join(table, F.expr(" AND ".join(place)), "left")
-
-    columns = [*MENU[:-1], OPEN_UNTIL, *(f"{name} AS menu_{name}" for name in by)]
-    menus = menus.selectExpr(*columns)
-    if busy is not None:
-        busy = busy.selectExpr(*columns).toDF(*(f"busy_{name}" for name in menus.columns))
-    walks = walks.selectExpr(*carried, "array_repeat(0L, 0) AS path", "start_id AS next")
-    for step in range(1, settings.max_walk_length):
-        if busy is None:
-            walks = with_menus(walks, menus, "", "next")
-        else:
-            walks = with_menus(with_menus(walks, busy, "busy_", "next"), menus, "", "IF(busy_node IS NULL, next, NULL)")
-            walks = walks.withColumns({name: F.coalesce(f"busy_{name}", name) for name in MENU})
-        walks = walks.selectExpr(*(f"{sql} AS {name}" if sql != name else name for name, sql in hop.items()))
-        if step % HOPS_PER_PLAN == 0:
-            walks = stage(walks)
-    return walks.selectExpr(*carried, f"{hop['path']} AS path")
+    hops = Hops(menus, settings.seed, by, busy)
+    return hops.finish(hops.take(hops.begin(walks), settings.max_walk_length - 1))
+
+
+def walk_in_legs(
+    walks: DataFrame,
+    n_walks: int,
+    menus: DataFrame,
+    settings: AuditSettings,
+    by: Sequence[str] = (),
+    busy: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``walk_again``, for ``n_walks`` stored walks through a large network in which every vertex has a menu.
+
+    Most walks end early, and are left behind after each of a few growing legs. Once the others fit a task they are
+    broadcast, so a hop shuffles nothing and unpacks only the menus at which a walk stands.
+    """
+    hops = Hops(menus, settings.seed, by, busy)
+    walks, ended, n_hops, leg = hops.begin(walks), [], settings.max_walk_length - 1, 1
+    while n_hops:
+        are_few = n_walks <= task_rows(walks.sparkSession)
+        leg = n_hops if are_few else min(leg, n_hops)
+        ended.append(walks.where("next IS NULL"))
+        walks = hops.take(walks.where("next IS NOT NULL"), leg, are_few)
+        n_hops, leg = n_hops - leg, leg + LEG_GROWTH
+        if n_hops:
+            stored = Staged(walks, n_under_way="count(next)")
+            walks, n_walks = stored.rows, stored["n_under_way"]
+    return hops.finish(stack(walks, *ended))
+
+
+class Hops:
+    """Moves walks through menus. A walk under way has its ``path`` so far and its ``next`` node, null once it ends."""
+
+    def __init__(self, menus: DataFrame, seed: int, by: Sequence[str], busy: DataFrame | None) -> None:
+        columns = [*MENU[:-1], OPEN_UNTIL, *(f"{name} AS menu_{name}" for name in by)]
+        self._menus, self._seed, self._by, self._busy = menus.selectExpr(*columns), seed, by, None
+        if busy is not None:
+            self._busy = busy.selectExpr(*columns).toDF(*(f"busy_{name}" for name in self._menus.columns))
+
+    @staticmethod
+    def begin(walks: DataFrame) -> DataFrame:
+        """Put the walks in front of their starts."""
+        return walks.drop("path").selectExpr("*", "array_repeat(0L, 0) AS path", "start_id AS next")
+
+    @staticmethod
+    def finish(walks: DataFrame) -> DataFrame:
+        """End the walks on their next node."""
+        return walks.withColumn("path", F.expr(PATH_TO_NEXT)).drop("next")
+
+    def take(self, walks: DataFrame, n_hops: int, are_few: bool = False) -> DataFrame:
+        """Move the walks on, with one join per hop. If they ``are_few``, they are broadcast."""
+        may_leave = f"next = node AND coalesce(own_claim, {NEVER}) >= walk_id"
+        chosen = first_open(self._seed, self._by)
+        hop = {name: name for name in walks.columns} | {"path": PATH_TO_NEXT}
+        if HubHops.COLUMN in hop:
+            chosen = f"IF(is_hub, {HubHops.NEXT_NODE}, {chosen})"
+            hop["is_pending"] = f"is_pending OR ({may_leave} AND {HubHops.IS_PENDING}) IS TRUE"
+        hop["next"] = f"IF({may_leave}, {chosen}, NULL)"
+        for step in range(1, n_hops + 1):
+            walks = self._broadcast_to_menus(walks) if are_few else self._sent_to_menus(walks)
+            walks = walks.selectExpr(*(f"{sql} AS {name}" if sql != name else name for name, sql in hop.items()))
+            if step % HOPS_PER_PLAN == 0:
+                walks = stage(walks)
+        return walks
+
+    def _broadcast_to_menus(self, walks: DataFrame) -> DataFrame:
+        # The outer side of a join cannot be broadcast, so a walk that has ended is kept by meeting its start's menu.
+        return self._menus.join(F.broadcast(walks), self._is_at("coalesce(next, start_id)"))
+
+    def _sent_to_menus(self, walks: DataFrame) -> DataFrame:
+        def with_menus(rows: DataFrame, table: DataFrame, prefix: str, node: str) -> DataFrame:
+            # A walk that needs no menu joins on an arbitrary key, so such walks do not pile up in one task.
+            return rows.join(table, self._is_at(f"coalesce({node}, xxhash64(walk_id))", prefix), "left")
+
+        if self._busy is None:
+            return with_menus(walks, self._menus, "", "next")
+        walks = with_menus(walks, self._busy, "busy_", "next")
+        walks = with_menus(walks, self._menus, "", "IF(busy_node IS NULL, next, NULL)")
+        return walks.withColumns({name: F.coalesce(f"busy_{name}", name) for name in MENU})
+
+    def _is_at(self, node: str, prefix: str = "") -> Column:
+        return F.expr(" AND ".join([f"{prefix}node = {node}", *(f"{x} = {prefix}menu_{x}" for x in self._by)]))

@@ -45,19 +45,22 @@ class Menus:
         stirred: The nodes where the last revision opened or closed something, though only to the walks after
             ``stirred_after`` and up to ``stirred_until``.
         n_stirred: Their number.
+        count: The number of menus.
     """
 
     def __init__(self, edges: DataFrame, matched: DataFrame, fixed_visits: DataFrame, by: Sequence[str] = ()) -> None:
         spark = edges.sparkSession
         self._by, self._node = by, [*by, "node"]
         is_hub = f"n_slots > {hub_links(spark)}"
-        nodes = Staged(self._describe(edges, matched, fixed_visits), n_edges="sum(n_slots)", has_hubs=f"any({is_hub})")
+        described = self._describe(edges, matched, fixed_visits)
+        nodes = Staged(described, n_edges="sum(n_slots)", n_hubs=f"count_if({is_hub})")
+        self.count, self._n_hubs = nodes.count, nodes["n_hubs"]
         self._n_rows = nodes.count + (nodes["n_edges"] or 0)
 
         claim = f"coalesce(last_claim, {NEVER}) AS claim"
         ends = nodes.rows.selectExpr(*by, "node AS dst", "n_blocks", "last_claim IS NOT NULL AS is_claimable", claim)
         link_rows = lookup(weighted_links(edges, by), ends, [*by, "dst"]).withColumnRenamed("src", "node")
-        if nodes["has_hubs"]:
+        if self._n_hubs:
             link_rows = stage(with_flag(link_rows, nodes.rows.where(is_hub).select(*self._node), "is_hub"))
             of_hubs = link_rows.where("is_hub").selectExpr(*by, "node AS src", "dst", "is_claimable", "weight")
             self.hub_slots = stage(edge_slots(of_hubs, ["is_claimable", "dst"], by).withColumnRenamed("src", "node"))

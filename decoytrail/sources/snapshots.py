@@ -1,6 +1,7 @@
 """Raw snapshot files, in which node records and edge records are mixed and edges embed both of their end nodes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from decoytrail import schemas
 from decoytrail.frames import aggregate, stack
@@ -37,6 +38,15 @@ def as_records(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def with_bare_ends(records: DataFrame) -> DataFrame:
+    """Keep only the ids of the nodes that usable edges embed. All other records stay whole."""
+    bare = F.col("edge")
+    for end in ("from_node", "to_node"):
+        fields = ", ".join([f"edge.{end}.id AS id", *(f"NULL AS {name}" for name in ATTRIBUTES)])
+        bare = bare.withField(end, F.expr(f"struct({fields})"))
+    return records.withColumn("edge", F.when(F.expr(IS_EDGE), bare).otherwise(F.col("edge")))
+
+
 def node_table(records: DataFrame) -> DataFrame:
     """One row per site, snapshot and node id. Of several records of a node, the first in the file counts."""
     return aggregate(
