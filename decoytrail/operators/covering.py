@@ -10,7 +10,8 @@ rewritten: each pass adds its changes to a log.
 
 Starts are admitted in growing ranges. The first, small range takes the busiest matched nodes before crowds of walks
 can meet there, and shows which unmatched nodes will be busy. A range that the coverage target may not need waits
-until all before it are final, so no walk is computed beyond the range in which the target is reached.
+until all before it are final or have clearly fallen short, so as a rule no walk is computed beyond the range in which
+the target is reached.
 """
 
 import logging
@@ -86,8 +87,8 @@ def covering_walks(
         if walks.are_final and enough < math.inf:
             # Every start is claimed at the latest by its own walk, so the claims so far bound the walks that count.
             needed = menus.claimed_by(enough, needed)
-        falls_short = walks.are_final or n_visited + walks.n_admitted * settings.max_walk_length < enough
-        if falls_short and walks.last < needed:
+        most_held = n_visited + walks.n_admitted * settings.max_walk_length
+        if walks.last < needed and (walks.are_final or most_held < enough or walks.fall_short_of(enough)):
             n_more = max(task_rows(edges.sparkSession), (RANGE_GROWTH - 1) * walks.n_admitted)
             walks.run_pass(admit_until=min(walks.last + n_more, needed))
         elif not walks.are_final:
@@ -118,6 +119,11 @@ class Walks:
         """The most walks that one network can have among the admitted ones."""
         return self.last - self._first + 1
 
+    def fall_short_of(self, n_nodes: float) -> bool:
+        """Whether the walks would hold fewer nodes even if they gained as many as the last pass moved them by."""
+        n_moved = self._changes[-1]["n_moved"]
+        return n_moved < n_nodes and self._menus.n_claimed(self.last) + n_moved < n_nodes
+
     def paths(self) -> DataFrame:
         """The latest path of each admitted walk."""
         versions = self._starts.where(f"walk_id <= {self.last}L").withColumn("pass_no", F.lit(0))
@@ -138,6 +144,7 @@ class Walks:
                 first="min(walk_id)",
                 n_pending="count_if(is_pending)",
                 n_steps="sum(size(path) + size(old_path))",
+                n_moved="sum(size(array_union(path, old_path)) - size(array_intersect(path, old_path)))",
             )
             spent.keep(changes)
         self._changes.append(changes)

@@ -91,6 +91,10 @@ class Menus:
         rank = math.ceil(n_nodes)
         return order_statistics(self.rows.where(f"own_claim < {last_walk}L"), "own_claim", [rank]).get(rank, last_walk)
 
+    def n_claimed(self, last_walk: int) -> int:
+        """How many nodes the walks up to ``last_walk`` hold."""
+        return self.rows.where(f"own_claim <= {last_walk}L").count()
+
     def revise(self, changed_walks: Staged, first_unsettled: int) -> None:
         """Follow walks from their ``old_path`` to a new ``path``. All walks before ``first_unsettled`` are final.
 
