@@ -103,7 +103,7 @@ class Menus:
         n_notices = changed_walks["n_steps"] + self._n_rows // task_rows(self.rows.sparkSession)
         notices = self._watchers.partner(self._changed_claims(changed_walks), n_notices)
         news = self._base.aggregate_alike(
-            self._watchers.rows.join(notices, self._watchers.keys),
+            self._sparing_hubs(self._watchers.rows.join(notices, self._watchers.keys)),
             news="map_from_entries(collect_list(struct(dst, claim)) FILTER (WHERE NOT is_hub))",
             stirred_after="min(least(claim, old_claim))",
             stirred_until="max(greatest(claim, old_claim))",
@@ -153,6 +153,17 @@ class Menus:
             .selectExpr("*", "explode(sequence(0L, n_blocks - 1)) AS block")
         )
 
+    def _sparing_hubs(self, notices: DataFrame) -> DataFrame:
+        """Drop the notices to a matched hub that open or close nothing for the walk that holds it.
+
+        Some end of a hub changes hands in nearly every pass. Walks that have just reached the hub are redone anyway.
+        """
+        if not self._n_hubs or self._n_hubs > task_rows(notices.sparkSession):
+            return notices
+        holders = self.rows.where("is_hub").selectExpr(*self._node, "is_hub", "own_claim AS holder")
+        held = notices.join(F.broadcast(holders), [*self._node, "is_hub"], "left")
+        return held.where("holder IS NULL OR (claim >= holder) != (old_claim >= holder)")
+
     def _overlaid(self, base: DataFrame, revised: Bucketed) -> DataFrame:
         newer = revised.rows.selectExpr(*self._node, "struct(own_claim, claims) AS newer")
         newer = self._base.partner(newer, revised["n_claims"])
