@@ -1,5 +1,6 @@
 """Small helpers for building and running DataFrames."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from decoytrail.settings import session_setting, task_rows
+from decoytrail.settings import narrow_rows, session_setting, task_rows
 
 # Fewer rows than this are not worth a task of their own.
 SPREAD_ROWS = 25_000
@@ -79,6 +80,22 @@ def bounded_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def few_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """A block for hundreds of short, similar stages over about ``n_rows`` narrow rows, where starting a task is dear.
+
+    Inside it there are only as many shuffle partitions as the rows need, in whole waves over the cores. Equal stages
+    share their generated code, which the JVM then compiles once.
+    """
+    n_cores = spark.sparkContext.defaultParallelism
+    n_tasks = n_cores * math.ceil((n_rows + 1) / narrow_rows(spark) / n_cores)
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", min(n_tasks, partitions_for(spark, math.inf))),
+        session_setting(spark, "spark.sql.codegen.useIdInClassName", "false"),
+    ):
+        yield
+
+
 def unroll(rows: DataFrame, first: str, count: str, name: str) -> DataFrame:
     """Repeat each row ``count`` times, with ``name`` counting up from ``first``. Both are SQL expressions.
 

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from decoytrail.frames import aggregate, compact, side_by_side, spread, stack
+from decoytrail.frames import aggregate, compact, few_tasks, side_by_side, spread, stack
 from decoytrail.operators.bloom import join_few
 from decoytrail.operators.graph import HOPS_PER_PLAN
 from decoytrail.operators.hubs import HubHops
@@ -72,27 +72,29 @@ def covering_walks(
         enough: The result may end with the range of walks in which so many matched nodes, visited ones too, are held.
         by: Integer columns that name separate networks.
     """
-    fixed_visits = starts.selectExpr(*by, "start_id AS node", "walk_id")
-    if visited is not None:
-        fixed_visits = stack(fixed_visits, visited.selectExpr(*by, "node_id AS node", "first_walk AS walk_id"))
-    menus, stored_starts, n_visited = side_by_side(
+    stored_starts, n_visited, n_edges = side_by_side(
         edges.sparkSession,
-        lambda: Menus(edges, matched, fixed_visits, by),
         lambda: Staged(starts.select(*by, "start_id", "walk_id"), first="min(walk_id)", last="max(walk_id)"),
         lambda: 0 if visited is None else visited.count(),
+        edges.count,
     )
-    walks = Walks(stored_starts.rows, stored_starts["first"] or 0, menus, settings, by)
-    needed = stored_starts["last"] if stored_starts.count and n_visited < enough else walks.last
-    while walks.last < needed or not walks.are_final:
-        if walks.are_final and enough < math.inf:
-            # Every start is claimed at the latest by its own walk, so the claims so far bound the walks that count.
-            needed = menus.claimed_by(enough, needed)
-        most_held = n_visited + walks.n_admitted * settings.max_walk_length
-        if walks.last < needed and (walks.are_final or most_held < enough or walks.fall_short_of(enough)):
-            n_more = max(task_rows(edges.sparkSession), (RANGE_GROWTH - 1) * walks.n_admitted)
-            walks.run_pass(admit_until=min(walks.last + n_more, needed))
-        elif not walks.are_final:
-            walks.run_pass(admit_until=walks.last)
+    fixed_visits = stored_starts.rows.selectExpr(*by, "start_id AS node", "walk_id")
+    if visited is not None:
+        fixed_visits = stack(fixed_visits, visited.selectExpr(*by, "node_id AS node", "first_walk AS walk_id"))
+    with few_tasks(edges.sparkSession, stored_starts.count + n_visited + n_edges):
+        menus = Menus(edges, matched, fixed_visits, by)
+        walks = Walks(stored_starts.rows, stored_starts["first"] or 0, menus, settings, by)
+        needed = stored_starts["last"] if stored_starts.count and n_visited < enough else walks.last
+        while walks.last < needed or not walks.are_final:
+            if walks.are_final and enough < math.inf:
+                # Every start is claimed at the latest by its own walk, so the claims so far bound the walks that count.
+                needed = menus.claimed_by(enough, needed)
+            most_held = n_visited + walks.n_admitted * settings.max_walk_length
+            if walks.last < needed and (walks.are_final or most_held < enough or walks.fall_short_of(enough)):
+                n_more = max(task_rows(edges.sparkSession), (RANGE_GROWTH - 1) * walks.n_admitted)
+                walks.run_pass(admit_until=min(walks.last + n_more, needed))
+            elif not walks.are_final:
+                walks.run_pass(admit_until=walks.last)
     return stage(compact(walks.paths(), stored_starts.count))
 
 

@@ -109,7 +109,7 @@ class Menus:
             stirred_until="max(greatest(claim, old_claim))",
         )
         claims = "IF(news IS NULL, claims, zip_with(dsts, claims, (dst, claim) -> coalesce(news[dst], claim)))"
-        menus = self.rows.join(news.hint("merge"), self._node, "left").withColumns(
+        menus = self.rows.join(self._base.partner(news, self._n_rows), self._node, "left").withColumns(
             {"own_claim": F.expr("coalesce(news[node], own_claim)"), "claims": F.expr(claims)}
         )
         stirring = ["stirred_after", "stirred_until"]

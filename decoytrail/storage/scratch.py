@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from decoytrail.frames import aggregate, partitions_for, spread, stack
-from decoytrail.settings import task_rows
+from decoytrail.settings import narrow_rows
 from decoytrail.storage import paths
 
 log = logging.getLogger(__name__)
@@ -120,12 +120,14 @@ class Bucketed(Staged):
 
         If a bucket's share of them fits a task they are hashed, and this table streams past them without being sorted.
         """
-        return rows.hint("shuffle_hash" if n_rows <= self.n_buckets * task_rows(rows.sparkSession) else "merge")
+        return rows.hint("shuffle_hash" if n_rows <= self.n_buckets * narrow_rows(rows.sparkSession) else "merge")
 
     def _store(self, rows: DataFrame) -> DataFrame:
         # Spark learns of buckets only from its catalog. A DataFrame keeps that knowledge, so the entry can go at once.
         spark, table = rows.sparkSession, f"spark_catalog.default.decoytrail_{uuid.uuid4().hex}"
-        rows.write.bucketBy(self.n_buckets, *self.keys).saveAsTable(table, format="parquet", path=self.folder)
+        # Ids rarely repeat within a bucket, so Parquet would build its dictionaries only to give them up.
+        writer = rows.write.option("parquet.enable.dictionary", False)
+        writer.bucketBy(self.n_buckets, *self.keys).saveAsTable(table, format="parquet", path=self.folder)
         try:
             return spark.table(table)
         finally:
