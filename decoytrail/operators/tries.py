@@ -40,11 +40,12 @@ def first_open(seed: int, by: Sequence[str]) -> str:
 
     The node has ``n_slots`` edges, the first ``n_free`` of them to unmatched nodes. The arrays ``dsts`` and ``claims``
     give each slot's end and the last walk to which it is open, and ``open_until`` is the last for any matched end.
-    Longer stretches of the sequence are worked out only if the shorter ones find nothing.
+    Longer stretches of the sequence are listed only if the shorter ones find nothing, and no try follows an open one.
     """
     slot = slot_tried(seed, by, "node", VISIT_NO, "IF(open_until >= walk_id, n_slots, n_free)")
-    tried = f"transform(sequence(0L, last), try_no -> int({slot}))"
-    found = f"get(filter({tried}, slot -> claims[slot] >= walk_id), 0)"
-    chosen = f"""aggregate(array(3L, 4 * n_slots, {TRIES_PER_SLOT} * n_slots), int(NULL),
+    found = f"""aggregate(sequence(0L, last), int(NULL),
+                          (slot, try_no) -> IF(claims[slot] >= walk_id, slot, int({slot})),
+                          slot -> IF(claims[slot] >= walk_id, slot, NULL))"""
+    chosen = f"""aggregate(array(3L, 31L, 8 * n_slots, {TRIES_PER_SLOT} * n_slots), int(NULL),
                            (chosen, last) -> coalesce(chosen, {found}))"""
     return f"IF(open_until >= walk_id OR n_free > 0L, dsts[{chosen}], NULL)"
