@@ -8,7 +8,7 @@ from decoytrail.functions.features import jaccard
 from decoytrail.operators.components import connected_labels
 from decoytrail.operators.joins import fan_out_join, lookup
 from decoytrail.operators.similarity import Search, SetIndex, possible_partners, value_sets
-from decoytrail.settings import THRESHOLD, crowd_size
+from decoytrail.settings import THRESHOLD, crowd_size, task_rows
 from decoytrail.storage.scratch import Staged, stage
 
 
@@ -45,7 +45,19 @@ def match_batch(batch: Staged, base: DataFrame, threshold: float = THRESHOLD) ->
 
 
 def similar_pairs(index: SetIndex) -> DataFrame:
-    """Every pair of an observed and a base node above the threshold: ``(obs_id, base_id, score)``."""
+    """Every pair of an observed and a base node above the threshold: ``(obs_id, base_id, score)``.
+
+    In a large index, the sets that can only resemble themselves are paired where they are, without a search.
+    """
+    if index.n_sets <= task_rows(index.sets.sparkSession):
+        return _searched_pairs(index)
+    lone, others = index.split_off_lone_sets()
+    in_both = lone.where("n_obs > 0 AND n_base > 0")
+    twins = in_both.selectExpr(*index.by, "first_obs AS obs_id", "first_base AS base_id", "1D AS score")
+    return stack(_searched_pairs(others), twins)
+
+
+def _searched_pairs(index: SetIndex) -> DataFrame:
     pairs = Search(index, index.sets.where("n_obs > 0"), index.sets.where("n_base > 0")).all()
     observed = index.with_set_id(index.observed)
     base = index.with_set_id(index.base).selectExpr("set_id AS partner_set", "base_id")

@@ -34,11 +34,12 @@ class PrefixKeys:
     sizes: range = range(1, len(ATTRIBUTES) + 1)
     by: Sequence[str] = ()
 
-    def added_to(self, sets: DataFrame, side: int) -> DataFrame:
-        """Repeat each row for every ``key`` that its ``features`` have on the given side."""
+    def added_to(self, sets: DataFrame, *sides: int) -> DataFrame:
+        """Repeat each row for every ``key`` that its ``features`` have on any of the given sides."""
         cases = []
         for size in self.sizes:
-            keys = (f"named_struct('lane', {lane}, 'i', {i}, 'j', {j})" for lane, i, j in self.places(size, side))
+            chosen = dict.fromkeys(place for side in sides for place in self.places(size, side))
+            keys = (f"named_struct('lane', {lane}, 'i', {i}, 'j', {j})" for lane, i, j in chosen)
             cases.append(f"WHEN {size} THEN array({', '.join(keys)})")
         content = ", ".join([*self.by, "lane", "element_at(features, -i)", "element_at(features, -j)"])
         places = sets.selectExpr("*", f"inline(CASE size(features) {' '.join(cases)} END)")

@@ -8,11 +8,13 @@ subsets, which costs more per set but never forms a pair in vain (see ``subsets`
 """
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
 
 from decoytrail.frames import aggregate, stack
 from decoytrail.functions.features import value_set
+from decoytrail.operators.bloom import join_few, without_few
 from decoytrail.operators.joins import lookup, with_flag
 from decoytrail.operators.prefixes import ASKING, PARTNER, PrefixKeys
 from decoytrail.operators.subsets import SubsetSearch, with_shared_values
@@ -51,7 +53,8 @@ class SetIndex:
         observed: ``(obs_id, features)`` for every observed node.
         base: ``(base_id, features)`` for every base node.
         sets: One row per distinct set: ``set_id``, ``features``, how many nodes have it as ``n_obs`` and ``n_base``,
-            and the lowest such base id as ``first_base``.
+            and the lowest such ids as ``first_obs`` and ``first_base``.
+        n_sets: Their number.
         keys: The join keys that suit these sets.
         most_copies: The largest number of nodes in one snapshot that have the same set.
     """
@@ -69,6 +72,7 @@ class SetIndex:
             [*by, "features"],
             n_obs="count(obs_id)",
             n_base="count(base_id)",
+            first_obs="min(obs_id)",
             first_base="min(base_id)",
         )
         staged = Staged(
@@ -77,14 +81,30 @@ class SetIndex:
             largest="coalesce(max(size(features)), 1)",
             most_copies="coalesce(max(greatest(n_obs, n_base)), 0)",
         )
-        self.sets = staged.rows
+        self.sets, self.n_sets, self._has_all_sets = staged.rows, staged.count, True
         self.keys = PrefixKeys(threshold, range(staged["smallest"], staged["largest"] + 1), by)
         self.most_copies: int = staged["most_copies"]
 
     def with_set_id(self, nodes: DataFrame) -> DataFrame:
         """Replace the ``features`` of ``nodes`` by their ``set_id``."""
         on = [*self.by, "features"]
-        return lookup(nodes, self.sets.select(*on, "set_id"), on).drop("features")
+        ids = self.sets.select(*on, "set_id")
+        found = lookup(nodes, ids, on) if self._has_all_sets else join_few(nodes, ids, self.n_sets, on)
+        return found.drop("features")
+
+    def split_off_lone_sets(self) -> tuple[DataFrame, "SetIndex"]:
+        """The rows of the lone sets, and an index of all others. Only bare keys of the lone sets are shuffled.
+
+        A lone set has at most one node in each snapshot and shares no key, so it resembles nothing but itself.
+        """
+        keyed = self.keys.added_to(self.sets, ASKING, PARTNER).select("set_id", "key")
+        shared = Staged(keyed.groupBy("key").count().where("count > 1").select("key"))
+        sharing = join_few(keyed, shared.rows, shared.count, ["key"])
+        ids = Staged(stack(sharing, self.sets.where("n_obs > 1 OR n_base > 1")).select("set_id").distinct())
+        others = copy(self)
+        others.sets = stage(join_few(self.sets, ids.rows, ids.count, ["set_id"]))
+        others.n_sets, others._has_all_sets = ids.count, False
+        return without_few(self.sets, ids.rows, ids.count), others
 
 
 class Search:
