@@ -157,13 +157,16 @@ def derive_manifests(records: DataFrame, output: str) -> DataFrame:
     """
     inventory = take_inventory(records)
     ids = inventory.where("reason IS NULL").select(SITE)
-    nodes = stage(lookup(snapshots.node_table(records), ids, SITE, "left_semi"))
+    nodes = stage(snapshots.node_table(records).drop("record_id"))
     known, seen = nodes.where("snapshot = 'base'"), nodes.where("snapshot = 'observed'")
+    changed = stage(lookup(node_diff(seen, known, SITE).drop("changed_fields"), ids, SITE, "left_semi"))
     edges = snapshots.edge_table(records)
 
-    from_known = lookup(edges.where("snapshot = 'observed'"), known.selectExpr("site_id", "id AS src"), [*SITE, "src"])
+    added = changed.where("change = 'added'").selectExpr("site_id", "node_id AS dst")
+    to_added = lookup(edges.where("snapshot = 'observed'"), added, [*SITE, "dst"], "left_semi")
+    from_known = lookup(to_added, known.selectExpr("site_id", "id AS src"), [*SITE, "src"])
     anchors = aggregate(from_known, [*SITE, F.col("dst").alias("node_id")], lowest="min(src)")
-    anchored = node_diff(seen, known, SITE).join(anchors, [*SITE, "node_id"], "left")
+    anchored = changed.join(anchors, [*SITE, "node_id"], "left")
     lists = F.when(F.col("change") == "modified", F.lit(list(CHANGES))).otherwise(F.array("change"))
     links = changed_links(edges, inventory).withColumn("change", F.explode(lists))
     lines = stage(manifest_lines(ids, anchored.withColumn("anchor_id", F.coalesce("lowest", "node_id")), links))
@@ -174,8 +177,8 @@ def derive_manifests(records: DataFrame, output: str) -> DataFrame:
 
 def changed_links(edges: DataFrame, inventory: DataFrame) -> DataFrame:
     """The ``link_diff`` of the usable sites. An edge list that was not delivered says nothing about the links."""
-    comparable = lookup(edges, inventory.where(f"reason IS NULL AND {HAS_EDGES}"), SITE, "left_semi")
-    return link_diff(comparable.where("snapshot = 'observed'"), comparable.where("snapshot = 'base'"), SITE)
+    both = edges.where("snapshot IN ('base', 'observed')").selectExpr("*", "snapshot = 'observed' AS is_observed")
+    return lookup(link_diff(both, by=SITE), inventory.where(f"reason IS NULL AND {HAS_EDGES}"), SITE, "left_semi")
 
 
 def _publish(lines: DataFrame, inventory: DataFrame, output: str, name: str, notice: str) -> None:

@@ -26,14 +26,18 @@ def node_diff(observed: DataFrame, base: DataFrame, by: Sequence[str] = ()) -> D
     )
 
 
-def link_diff(observed: DataFrame, base: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def link_diff(observed: DataFrame, base: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """``(src, dst, change, n_base, n_observed)`` for every link whose edges differ as multisets.
 
+    Without ``base``, the first table holds both snapshots, told apart by ``is_observed``, and is read only once.
+
     ``has_lost`` and ``has_gained`` say whether the base, or the observed snapshot, has an edge that the other lacks.
     Equal edges are counted on each side first, so a link's edges are never gathered into a list.
     """
     link = [*by, "src", "dst"]
-    edges = stack(observed.selectExpr("*", "true AS is_observed"), base.selectExpr("*", "false AS is_observed"))
+    edges = observed
+    if base is not None:
+        edges = stack(observed.selectExpr("*", "true AS is_observed"), base.selectExpr("*", "false AS is_observed"))
     per_edge = aggregate(
         edges, [*link, *EDGE_PAYLOAD], n_base="count_if(NOT is_observed)", n_observed="count_if(is_observed)"
     )
