@@ -9,7 +9,7 @@ from decoytrail.functions.features import jaccard
 from decoytrail.operators import graph
 from decoytrail.operators.joins import fan_out_join, lookup
 from decoytrail.settings import hub_links, narrow_rows
-from decoytrail.storage.scratch import Staged, stage
+from decoytrail.storage.scratch import Partitioned, Staged, stage
 
 PAIR = ["obs_id", "base_id"]
 LIST = ["owner", "kind"]
@@ -17,15 +17,16 @@ LIST = ["owner", "kind"]
 # The kinds of list: where a node is linked to in its snapshot, and with which nodes of the other one it is paired.
 OBSERVED, BASE, BASE_PARTNERS, OBSERVED_PARTNERS = range(4)
 
-# The most items of a list that travel in one row.
+# The most items of a list that travel in one row. A longer list is stored in pieces of about this size.
 PACKED_ITEMS = 64
 
 
 class IdLists:
     """Lists of distinct ids, of several kinds and of any length.
 
-    A short list is packed into one row, so two of them are compared in place. A long list has a row for each item and
-    is only probed with the items of a shorter one, so comparing many small nodes with a hub stays cheap.
+    A short list is packed into one row, so two of them are compared in place. A long list is dealt over many rows and
+    is only probed with the items of a shorter one, so comparing many small nodes with a hub stays cheap. The short and
+    the long lists of each kind are stored apart, so a step reads only those that it needs.
 
     Args:
         kinds: For each kind of list, a table of two columns: the owner of a list and an item on it.
@@ -34,16 +35,19 @@ class IdLists:
     def __init__(self, kinds: Mapping[int, DataFrame]) -> None:
         rows = stack(*(rows.toDF("owner", "item").selectExpr("*", f"{kind} AS kind") for kind, rows in kinds.items()))
         is_long = f"count(*) > {min(PACKED_ITEMS, hub_links(rows.sparkSession))}"
-        long = Staged(aggregate(rows, LIST, is_long=is_long).where("is_long"))
+        counted = aggregate(rows, LIST, is_long=is_long, n_pieces=f"ceil(count(*) / {PACKED_ITEMS})")
+        long = Staged(counted.where("is_long").drop("is_long"))
         long_lists = long.rows.hint("broadcast") if long.count <= narrow_rows(rows.sparkSession) else long.rows
-        marked = lookup(rows, long_lists, LIST, "left").selectExpr("*", "IF(is_long, item, NULL) AS single")
-        keys = [*LIST, "is_long", "single"]
+        marked = lookup(rows, long_lists, LIST, "left").selectExpr(*LIST, "item", "pmod(hash(item), n_pieces) AS piece")
+        keys = [*LIST, "piece"]
         length = "size(collect_set(item)) + bigint(any(item IS NULL))"
-        stored = stage(aggregate(marked.repartition(*keys), keys, items="collect_set(item)", length=length))
-        self._long_items = stored.where("is_long").selectExpr(*LIST, "single AS item")
+        packed = aggregate(marked.repartition(*keys), keys, items="collect_set(item)", length=length)
+        packed = packed.selectExpr("owner", "length", "items", "kind", "piece IS NOT NULL AS is_long")
+        stored = Partitioned(packed, ["kind", "is_long"]).rows
+        pieces = stored.where("is_long")
+        self._long_items = pieces.selectExpr(*LIST, "explode(items) AS item")
         self._lists = stack(
-            stored.where("is_long IS NULL").select(*LIST, "length", "items"),
-            aggregate(self._long_items, LIST, length="count(*)"),
+            stored.where("NOT is_long").select(*LIST, "length", "items"), aggregate(pieces, LIST, length="sum(length)")
         )
 
     def attach(self, rows: DataFrame, name: str, owner: str, *kinds: int) -> DataFrame:
@@ -56,11 +60,15 @@ class IdLists:
         fields = "owner, kind, coalesce(length, 0) AS length, IF(length IS NULL, array(), items) AS items"
         return found.selectExpr(*rows.columns, f"struct({fields}) AS {name}")
 
-    def items_of(self, rows: DataFrame, name: str) -> DataFrame:
-        """Repeat each of the stored ``rows`` for every ``item`` of its list ``name``, which is dropped."""
+    def items_of(self, rows: DataFrame, name: str, n_items: int | None = None) -> DataFrame:
+        """Repeat each of the stored ``rows`` for every ``item`` of its list ``name``, which is dropped.
+
+        A caller that knows the total length of the long lists in ``rows`` passes it as ``n_items``, which saves a scan.
+        """
         others = [column for column in rows.columns if column != name]
         long = rows.where(f"{name}.length > 0 AND {name}.items IS NULL")
-        [n_items] = long.selectExpr(f"coalesce(sum({name}.length), 0)").first()
+        if n_items is None:
+            [n_items] = long.selectExpr(f"coalesce(sum({name}.length), 0)").first()
         unpacked = fan_out_join(long.select(*others, f"{name}.owner", f"{name}.kind"), self._long_items, LIST, n_items)
         return stack(rows.selectExpr(*others, f"explode({name}.items) AS item"), unpacked.drop(*LIST))
 
@@ -82,7 +90,9 @@ class IdLists:
             )
         )
         probed = self._long_items.selectExpr("item", *(f"{key} AS probed_{key}" for key in LIST))
-        on_both = lookup(self.items_of(compared.drop("common"), "probe"), probed, probed.columns, "left_semi")
+        n_items = "coalesce(sum(IF(probe.items IS NULL, probe.length, 0)), 0)"
+        probing = Staged(compared.where("probe.length > 0").drop("common"), n_items=n_items)
+        on_both = lookup(self.items_of(probing.rows, "probe", probing["n_items"]), probed, probed.columns, "left_semi")
         return compared.select(*others, "common"), on_both.select(*others, "item")
 
 

@@ -90,6 +90,23 @@ class Staged:
         return rows.sparkSession.read.schema(rows.schema).parquet(self.folder)
 
 
+class Partitioned(Staged):
+    """A staged table with a folder for each value of a few columns, so that a filter on them reads no other rows.
+
+    Args:
+        rows: What to store.
+        by: Columns with only a handful of values, since each task writes a file for each. They come last in ``rows``.
+    """
+
+    def __init__(self, rows: DataFrame, by: Sequence[str]) -> None:
+        self._by = list(by)
+        super().__init__(rows)
+
+    def _store(self, rows: DataFrame) -> DataFrame:
+        rows.write.partitionBy(*self._by).parquet(self.folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.folder)
+
+
 class Bucketed(Staged):
     """A staged table in hash buckets, so that a join on its ``keys`` shuffles only the other side.
 

@@ -1,7 +1,8 @@
 """Neighbours are compared exactly, whether their lists are short, long or empty."""
 
 from decoytrail.frames import literal_rows
-from decoytrail.operators.topology import shared_neighbors
+from decoytrail.operators.topology import shared_neighbors, simrank
+from decoytrail.storage.scratch import stage
 from tests.lookalikes import PAIR_LAYOUT, family_edges, family_pairs, neighbors
 from tests.support import assert_same_rows, edge_frame, measured
 
@@ -15,3 +16,34 @@ def test_shared_neighbors_shuffles_no_row_per_pair_and_neighbor(spark, configure
         found = shared_neighbors(literal_rows(spark, pairs, PAIR_LAYOUT), *(edge_frame(spark, own) for own in edges))
         assert_same_rows(found, [(*row, row[3] / (row[4] or 1)) for row in counts])
     assert work.shuffled_rows < sum(min(len(observed[a]), len(base[b])) for a, b, _ in pairs)
+
+
+def test_stored_lists_and_pairs_are_not_read_over_and_over(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    n_nodes = 1000
+    ring = [(n, (n + 1) % n_nodes) for n in range(n_nodes)]
+    edges = [*ring, *((-1, n) for n in range(n_nodes))]
+    links = stage(edge_frame(spark, edges))
+    pairs = stage(literal_rows(spark, [(n, n, 1.0) for n in range(-1, n_nodes)], PAIR_LAYOUT))
+    expected = [(-1, -1, 1.0, n_nodes, n_nodes, 1.0), *((n, n, 1.0, 3, 3, 1.0) for n in range(n_nodes))]
+    with measured(spark) as work:
+        assert_same_rows(shared_neighbors(pairs, links, links), expected)
+    # Two passes over the edges of each snapshot, and for each node two lists and its pair three times.
+    assert work.read_rows < 4 * len(edges) + 6 * n_nodes
+
+
+def test_null_ids_repeated_edges_and_empty_tables(spark):
+    # Made-up edges with deliberately missing ends. Node 0 has a long list, and node 1 one edge many times over.
+    edges = [*((0, n) for n in range(2, 202)), *[(1, 2)] * 70, (0, None), (None, 2), (3, None), (None, None)]
+    links, none = edge_frame(spark, edges), edge_frame(spark, [])
+    counts = [(0, 0, 200, 200), (0, 1, 1, 200), (1, 1, 1, 1), (2, 3, 1, 2), (None, 0, 0, 200), (None, None, 0, 0)]
+    pairs = literal_rows(spark, [(a, b, 1.0) for a, b, *_ in counts], PAIR_LAYOUT)
+    expected = [(a, b, 1.0, n_common, n_union, n_common / (n_union or 1)) for a, b, n_common, n_union in counts]
+    assert_same_rows(shared_neighbors(pairs, links, links), expected)
+    assert_same_rows(shared_neighbors(pairs, none, none), [(a, b, 1.0, 0, 0, 0.0) for a, b, *_ in counts])
+
+    repeated = literal_rows(spark, [(3, 4, 1.0)] * 2, PAIR_LAYOUT)
+    assert_same_rows(shared_neighbors(repeated, links, links), [(3, 4, 1.0, 1, 1, 1.0)] * 2)
+    # A missing end counts among the successors of node 0, but leads to no pair.
+    ranked = simrank(literal_rows(spark, [(0, 0, 1.0), (2, 2, 1.0)], PAIR_LAYOUT), links, links, iterations=1)
+    assert_same_rows(ranked, [(0, 0, 1.0, 0.2 + 0.8 / 201**2), (2, 2, 1.0, 0.2)])
