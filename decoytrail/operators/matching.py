top_match_candidates: keep a set's match with itself out of the joins

Symptom: Ranking candidates wrote 353 MB of shuffle for 18 MB of nodes, much of it to find that an unchanged machine matches itself.
Evidence: A set met itself under each of its keys and went through the distinct step and both lookups, pairs were scored once for the ranks and again for the counts, and every node was shuffled with its values to find its own set.
Fix: Drop a set's pair with itself in the key join and add it back from the index, score the other pairs once, and join only the nodes that share their set with another, since a set with one node already holds its id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 835 s, shuffle 4.71 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.58 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4179 -> 3149 s, shuffle 28.70 -> 21.86 GB, spill 8.74 -> 9.47 GB, read 14.64 -> 15.42 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 811 -> 741 s, shuffle 4.71 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.58 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -89,14 +89,17 @@ def top_candidates(index: SetIndex, limit: int = 3) -> DataFrame:
     The two counts include the candidates beyond ``limit``. The best nodes are among the first nodes of the best sets.
     """
     search = Search(index, index.sets.where("n_obs > 0"), index.sets.where("n_base > 0"))
-    partners = aggregate(search.leading("first_base", limit), ["set_id", "partner_set"], score="max(score)")
-    leaders = first_rows(index.with_set_id(index.base), ["set_id"], ["base_id"], limit)
+    leading, totals = search.rivals("first_base", limit, "n_base")
+    itself = index.sets.where("n_obs > 0 AND n_base > 0").selectExpr("set_id", "1D AS score", "n_base")
+    rivals = aggregate(leading, ["set_id", "partner_set"], score="max(score)")
+    partners = stack(rivals, itself.selectExpr("set_id", "set_id AS partner_set", "score"))
+    leaders = first_rows(index.members("base"), ["set_id"], ["base_id"], limit)
     offers = lookup(partners, leaders.selectExpr("set_id AS partner_set", "base_id"), ["partner_set"])
     top = first_rows(offers, ["set_id"], [F.desc("score"), "base_id"], limit)
-    counts = search.totals("n_base").selectExpr(
+    counts = stack(totals, itself).selectExpr(
         "set_id", "score", "sum(n_base) OVER (PARTITION BY set_id) AS n_candidates", "n_base AS n_tied"
     )
-    return lookup(index.with_set_id(index.observed), top.join(counts, ["set_id", "score"]), ["set_id"]).select(
+    return lookup(index.members("obs"), top.join(counts, ["set_id", "score"]), ["set_id"]).select(
         "obs_id", "place", "base_id", "score", "n_candidates", "n_tied"
     )
 

@@ -92,6 +92,21 @@ class SetIndex:
         found = lookup(nodes, ids, on) if self._has_all_sets else join_few(nodes, ids, self.n_sets, on)
         return found.drop("features")
 
+    def members(self, side: str) -> DataFrame:
+        """The ``with_set_id`` of all nodes of one ``side``, "obs" or "base". Only those with copies are joined.
+
+        A set with a single node already holds that node's id.
+        """
+        nodes, node_id = {"obs": self.observed, "base": self.base}[side], f"{side}_id"
+        if not nodes.where(f"{node_id} IS NULL").isEmpty():
+            # The sets do not count nodes without an id.
+            return self.with_set_id(nodes)
+        single = self.sets.where(f"n_{side} = 1").dropna(subset=list(self.by))
+        copied = Staged(self.sets.where(f"n_{side} > 1").select(*self.by, "features", "set_id"))
+        copies = copy(self)
+        copies.sets, copies.n_sets, copies._has_all_sets = copied.rows, copied.count, False
+        return stack(single.selectExpr(*self.by, f"first_{side} AS {node_id}", "set_id"), copies.with_set_id(nodes))
+
     def split_off_lone_sets(self) -> tuple[DataFrame, "SetIndex"]:
         """The rows of the lone sets, and an index of all others. Only bare keys of the lone sets are shuffled.
 
@@ -159,6 +174,19 @@ class Search:
         """``(set_id, score)`` with the sums of the partners' columns ``counts`` over all partners of that score."""
         return _totals(self._listed, self._crowd, counts)
 
+    def rivals(self, order: str, limit: int, count: str) -> tuple[DataFrame, DataFrame]:
+        """The ``leading`` partners, without ``features``, and the ``totals``, both leaving out each set itself.
+
+        A set meets itself under every one of its keys. Spark drops those pairs in the join on the keys, before they are
+        shuffled, and the others are found and scored only once for both results.
+        """
+        is_other = "set_id != partner_set"
+        stored = copy(self)
+        stored._own = ["set_id"]
+        stored._listed = stage(self._listed.where(is_other).select("set_id", "partner_set", "score", order, count))
+        # A crowd still yields its sets' pairs with themselves. No other pair scores 1.
+        return stored.leading(order, limit).where(is_other), stored.totals(count).where("score < 1")
+
     def mutual_totals(self, of_partners: str, of_asking: str) -> tuple[DataFrame, DataFrame]:
         """The ``totals`` of a column of the partners, and those of a column of the asking sets with the roles swapped.
 
